@@ -1,0 +1,261 @@
+"""The command line: each stage on its own, all of them in a row, and the ready-made queries."""
+
+import argparse
+import json
+import logging
+from collections.abc import Callable, Sequence
+from pathlib import Path
+
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from gradeflow.clients import MODEL_NAME, MODEL_URL, DigestModel, HostedModel
+from gradeflow.operators.generation import CallPolicy, ClientFactory
+from gradeflow.operators.rendering import DEFAULT_PROMPT, build_prompts
+from gradeflow.operators.reports import performance_report
+from gradeflow.operators.scoring import Gradebook
+from gradeflow.plans.diagnosis import DIAGNOSES, diagnose
+from gradeflow.plans.full_run import StageFailedError, run_all
+from gradeflow.plans.load import Inputs, load
+from gradeflow.plans.reporting import export_sheet, store_report
+from gradeflow.plans.setup import compact_store, create_tables
+from gradeflow.queries.catalog import QUERIES
+from gradeflow.schemas import DEFAULT_STUDENT, STORED_TABLES
+from gradeflow.scheme import DEFAULT_SCHEME, GradingScheme
+from gradeflow.session import build_session
+from gradeflow.sources.exports import FORMATS, Export
+from gradeflow.sources.manifests import ConcurrentWriteError
+from gradeflow.sources.store import Store
+from gradeflow.sources.tables import TableFolder
+from gradeflow.streaming.ingest import ingest_stream
+
+log = logging.getLogger("gradeflow")
+
+Command = Callable[[SparkSession, argparse.Namespace], None]
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and return the exit status."""
+    options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    log.setLevel(logging.INFO)
+    try:
+        options.command(build_session(settings=dict(options.conf)), options)
+    except (StageFailedError, ConcurrentWriteError, OSError, LookupError, ValueError) as error:
+        log.error("%s", error)
+        return 1
+    return 0
+
+
+def _init(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Create the tables that the store lacks."""
+    existing = {}
+    if options.adopt:
+        folder = TableFolder(spark, options.adopt)
+        existing = {name: folder.path(name) for name in STORED_TABLES if name in folder}
+        if not existing:
+            raise FileNotFoundError(f"there are no tables to adopt in {options.adopt}")
+    store = Store(spark, options.store)
+    log.info("%s is at version %d", store.root, create_tables(store, existing).version)
+
+
+def _load(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load the feed, the weights and the corrections."""
+    store = Store(spark, options.store)
+    loaded = load(store, _inputs(options), options.name)
+    log.info("%s is at version %d", store.root, loaded.version)
+
+
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load feed documents as they arrive."""
+    store = Store(spark, options.store)
+    ingest_stream(
+        store, _inputs(options), options.checkpoint, options.interval, options.max_files
+    ).awaitTermination()
+
+
+def _report(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Store the performance report and show its first rows, or show one student's."""
+    store = Store(spark, options.store)
+    if options.student is None:
+        report = store_report(store, options.scheme)
+    else:
+        report = performance_report(Gradebook.read(store.snapshot(), options.scheme))
+        report = report.where(F.col("id_aluno") == options.student)
+    report.orderBy("id_aluno", "cod_disc", "disciplina").show(options.rows, truncate=False)
+
+
+def _export(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Export the grade sheet and print where the files lie."""
+    book = Gradebook.read(Store(spark, options.store).snapshot(), options.scheme)
+    export = Export(spark, options.to)
+    export_sheet(book, export, options.formats, options.by_course)
+    print(*export.folders().values(), sep="\n")
+
+
+def _diagnose(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Ask the model about every student who has no diagnosis of their present report."""
+    client_factory, store = _client_factory(spark, options), Store(spark, options.store)
+    report = performance_report(Gradebook.read(store.snapshot(), options.scheme))
+    prompts = build_prompts(report, options.scheme, options.prompt or DEFAULT_PROMPT)
+    policy = CallPolicy(concurrency=options.concurrency)
+    stored = diagnose(store, prompts, client_factory, policy, _diagnoses_table(options))
+    log.info("%d answered, %d failed", *stored.agg(F.count("diagnosis"), F.count("error")).first())
+    if shown := stored.where(F.col("id_aluno") == options.student).first():
+        print(shown.diagnosis or shown.error)
+
+
+def _run(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Set up, load, report, export and diagnose, stopping at the first failure."""
+    run_all(
+        spark,
+        _inputs(options),
+        options.store,
+        options.to,
+        _client_factory(spark, options),
+        scheme=options.scheme,
+        policy=CallPolicy(concurrency=options.concurrency),
+        template=options.prompt or DEFAULT_PROMPT,
+        diagnoses_table=_diagnoses_table(options),
+        load_name=options.name,
+    )
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rewrite each table as one folder, and print the folders that are no longer needed."""
+    store = Store(spark, options.store)
+    compact_store(store)
+    print(*store.unused_folders(), sep="\n")
+
+
+def _query(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a ready-made query on a store or on a folder of Parquet tables."""
+    result = QUERIES[options.query](spark, options.data)
+    if options.to:
+        result.write.parquet(options.to)
+    else:
+        result.show(options.rows, truncate=False)
+
+
+def _inputs(options: argparse.Namespace) -> Inputs:
+    return Inputs(
+        options.feed, options.weights, options.overrides, options.feed_format, options.student
+    )
+
+
+def _client_factory(spark: SparkSession, options: argparse.Namespace) -> ClientFactory:
+    if options.dry_run:
+        return DigestModel
+    if model := HostedModel.configured(spark):
+        return model.connect
+    raise ValueError(f"name a model in {MODEL_URL} and {MODEL_NAME}, or pass --dry-run")
+
+
+def _diagnoses_table(options: argparse.Namespace) -> str:
+    """Rehearsals have their own table, so that a real run does not take them for answers."""
+    return f"dry_run_{DIAGNOSES}" if options.dry_run else DIAGNOSES
+
+
+def _text_file(path: str) -> str:
+    try:
+        return Path(path).read_text(encoding="utf-8")
+    except OSError as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
+def _scheme_file(path: str) -> GradingScheme:
+    try:
+        return GradingScheme(**json.loads(_text_file(path)))
+    except (TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
+def _setting(text: str) -> tuple[str, str]:
+    key, _, value = text.partition("=")
+    return key, value
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="gradeflow", description="Grade analytics on Spark.")
+    parser.add_argument(
+        "--conf", type=_setting, action="append", default=[], help="a Spark setting, KEY=VALUE"
+    )
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def add(name: str, command: Command, *groups: Callable) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        subparser.set_defaults(command=command)
+        for add_options in groups:
+            add_options(subparser)
+        return subparser
+
+    init = add("init", _init, _store_options)
+    init.add_argument("--adopt", help="a folder of <table>.parquet to start from without copying")
+
+    add("load", _load, _store_options, _input_options, _name_options)
+
+    stream = add("stream", _stream, _store_options, _input_options)
+    stream.add_argument("--checkpoint", required=True, help="the folder that keeps the progress")
+    stream.add_argument("--interval", help='keep running and look every, say, "1 minute"')
+    stream.add_argument("--max-files", type=int, help="the most files in one batch")
+
+    report = add("report", _report, _store_options, _scheme_options, _display_options)
+    report.add_argument("--student", type=int, help="show this student only and store nothing")
+
+    export = add("export", _export, _store_options, _scheme_options, _export_options)
+    export.add_argument("--formats", nargs="+", choices=FORMATS, default=["csv"])
+    export.add_argument("--by-course", action="store_true", help="write one folder per course")
+
+    diagnosis = add("diagnose", _diagnose, _store_options, _scheme_options, _model_options)
+    diagnosis.add_argument(
+        "--student", type=int, default=DEFAULT_STUDENT, help="whose diagnosis to print"
+    )
+
+    stages = (_input_options, _name_options, _scheme_options, _export_options, _model_options)
+    add("run", _run, _store_options, *stages)
+
+    add("compact", _compact, _store_options)
+
+    query = add("query", _query, _display_options)
+    query.add_argument("query", choices=sorted(QUERIES), metavar="QUERY", help="%(choices)s")
+    query.add_argument("--data", required=True, help="a store or a folder of <table>.parquet")
+    query.add_argument("--to", help="a new folder to write the result to, as Parquet")
+    return parser
+
+
+def _store_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--store", required=True, help="the folder of the store")
+
+
+def _input_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--feed", required=True, help="a file or folder of feed documents")
+    parser.add_argument("--feed-format", choices=["documents", "deliveries"], default="documents")
+    parser.add_argument("--weights", help="the weights CSV")
+    parser.add_argument("--overrides", help="the CSV of manual corrections")
+    parser.add_argument(
+        "--student", type=int, default=DEFAULT_STUDENT, help="for files that name no student"
+    )
+
+
+def _name_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--name", help="a load of this name is applied only once")
+
+
+def _scheme_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument(
+        "--scheme", type=_scheme_file, default=DEFAULT_SCHEME, help="a JSON file of grading rules"
+    )
+
+
+def _display_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--rows", type=int, default=50, help="how many rows to show")
+
+
+def _export_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--to", required=True, help="the folder of the export")
+
+
+def _model_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--dry-run", action="store_true", help="ask no model, only rehearse")
+    parser.add_argument("--concurrency", type=int, help="the most model calls at once")
+    parser.add_argument("--prompt", type=_text_file, help="a file with the prompt template")

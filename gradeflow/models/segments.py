@@ -1,5 +1,7 @@
 """Profiles of students by their exam and assignment results."""
 
+from itertools import combinations
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,10 +14,13 @@ from gradeflow.sources.workspace import materialize
 
 _AXES = ("exam_mean", "task_mean")
 
-# The plane of results is cut into this many steps per axis, whatever the number of students.
+# The scale is cut into this many steps per axis, whatever the number of students.
 _GRID_STEPS = 200
 _RANDOM_STARTS = 4
-_MAX_ITERATIONS = 200
+_MAX_ITERATIONS = 100
+
+# Centres have settled once none moves by this share of the distance between the closest two.
+_TOLERANCE = 0.01
 
 
 def student_segments(
@@ -23,9 +28,9 @@ def student_segments(
 ) -> DataFrame:
     """Each student's mean exam and assignment grade, and the ``segment`` that point falls in.
 
-    Segments are k-means clusters, numbered from the weakest exams up. Spark sums the students
-    up per cell of a fine grid, the centres are fitted to those weighted cells, and Spark gives
-    every student the nearest centre. The result does not depend on how the data is partitioned.
+    Segments are k-means clusters, numbered from the weakest exams up. The centres are first
+    fitted to the number of students per cell of a fine grid. That is so close that one pass over
+    the students themselves usually settles them, where a cold start would need dozens.
     """
     grade = on_scale(F.col("nota_obtida"), scheme)
     means = [
@@ -33,30 +38,23 @@ def student_segments(
         for axis, labels in zip(_AXES, (EXAMS, ASSIGNMENTS), strict=True)
     ]
     students = materialize(assessments.groupBy(*STUDENT_KEY).agg(*means).dropna())
-    cells = _grid_cells(students)
+    cells = _grid_cells(students, float(scheme.top_grade) / _GRID_STEPS)
     if not len(cells):
         return students.withColumn("segment", F.lit(1))
-
-    centres = _fit_centres(cells[:, :2], cells[:, 2], min(segments, len(cells)))
-    clustered = students.withColumn("cluster", _nearest(centres))
-    ranking = clustered.groupBy("cluster").agg(F.avg("exam_mean").alias("level"))
-    order = [row.cluster for row in sorted(ranking.collect(), key=lambda row: row[::-1])]
-    segment = F.array_position(F.lit(order), F.col("cluster")).cast("int")
-    return clustered.withColumn("segment", segment).drop("cluster")
+    rough = _fit_to_cells(cells[:, :2], cells[:, 2], min(segments, len(cells)))
+    centres, weakest_first = _settle(students, rough, segments)
+    segment = F.array_position(F.lit(weakest_first), _nearest(centres)["cluster"])
+    return students.withColumn("segment", segment.cast("int"))
 
 
-def _grid_cells(students: DataFrame) -> np.ndarray:
-    """The mean point and the number of students of each occupied cell."""
-    bounds = students.agg(*(F.array(F.min(axis), F.max(axis)) for axis in _AXES)).first()
-    steps = [
-        F.floor(F.try_divide(F.col(axis) - low, F.lit(high) - low) * _GRID_STEPS).alias(f"_{axis}")
-        for axis, (low, high) in zip(_AXES, bounds, strict=True)
-    ]
-    cells = students.groupBy(*steps).agg(*map(F.avg, _AXES), F.count("*"))
-    return np.array(sorted(row[2:] for row in cells.collect()), dtype=float)
+def _grid_cells(students: DataFrame, step: float) -> np.ndarray:
+    """The mean point and the number of students of each occupied cell, by rising exam mean."""
+    cell = F.array(*(F.floor(F.col(axis) / step) for axis in _AXES))
+    cells = students.groupBy(cell).agg(*map(F.avg, _AXES), F.count("*"))
+    return np.array(sorted(row[1:] for row in cells.collect()), dtype=float)
 
 
-def _fit_centres(points: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
+def _fit_to_cells(points: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
     """The best of several k-means runs, one of them from equal groups along the first axis."""
     middles = (np.arange(count) + 0.5) / count * weights.sum()
     starts = [np.searchsorted(np.cumsum(weights), middles)]
@@ -83,10 +81,39 @@ def _k_means(
     return costs.sum(), centres
 
 
+def _settle(students: DataFrame, start: np.ndarray, count: int) -> tuple[np.ndarray, list[int]]:
+    """Lloyd's iterations over all students: the centres, and their order by mean exam grade.
+
+    If the grid was too coarse to yield ``count`` clusters, the point farthest from its centre
+    starts another.
+    """
+    point, nearest = F.array(*_AXES), F.col("nearest")
+    for _ in range(_MAX_ITERATIONS):
+        centres = start
+        summary = (
+            students.withColumn("nearest", _nearest(centres))
+            .groupBy("nearest.cluster")
+            .agg(
+                F.array(*map(F.avg, _AXES)).alias("mean"),
+                F.max(F.struct(nearest["distance"], point)).alias("farthest"),
+                (F.min(point) != F.max(point)).alias("divisible"),
+            )
+        )
+        clusters = sorted(summary.collect(), key=lambda row: row.mean)
+        order, start = [row.cluster for row in clusters], np.array([row.mean for row in clusters])
+        outliers = [row.farthest for row in clusters if row.divisible]
+        closest = min((np.linalg.norm(a - b) for a, b in combinations(start, 2)), default=np.inf)
+        if len(clusters) < count and outliers:
+            start = np.vstack([start, max(outliers)[1]])
+        elif np.linalg.norm(start - centres[order], axis=1).max() <= _TOLERANCE * closest:
+            break
+    return centres, order
+
+
 def _nearest(centres: np.ndarray) -> Column:
     exam, task = map(F.col, _AXES)
     choices = [
         F.struct(F.hypot(exam - x, task - y).alias("distance"), F.lit(index).alias("cluster"))
         for index, (x, y) in enumerate(centres.tolist())
     ]
-    return F.array_min(F.array(*choices))["cluster"]
+    return F.array_min(F.array(*choices))

@@ -4,11 +4,10 @@ import operator
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StructType
+from pyspark.sql.types import DataType, DecimalType, StructType
 
 from gradeflow.functions.numbers import parse_decimal, parse_id
 from gradeflow.schemas import TEXT
@@ -34,12 +33,9 @@ class InputLayout:
     renamed: Mapping[str, str] = field(default_factory=dict)
     missing: tuple[str, ...] = ()
 
-
-class _Cell(NamedTuple):
-    name: str
-    input_name: str
-    value: Column
-    unreadable: Column | None
+    def input_name(self, column: str) -> str:
+        """What the input calls a typed column."""
+        return self.renamed.get(column, column)
 
 
 def coerce(rows: DataFrame, layout: InputLayout) -> DataFrame:
@@ -48,44 +44,51 @@ def coerce(rows: DataFrame, layout: InputLayout) -> DataFrame:
     A number that cannot be read becomes null and marks its row as rejected; the row stays.
     Text is never trimmed or normalized.
     """
-    cells = _cells(rows, layout)
-    failures = [cell.unreadable for cell in cells if cell.unreadable is not None]
-    return rows.select(
-        *(cell.value.alias(cell.name) for cell in cells),
-        reduce(operator.or_, failures, F.lit(False)).alias("rejected"),
-    )
+    numbers = _numbers_in_text(rows, layout)
+    columns, rejected = [], F.lit(False)
+    for column in layout.schema:
+        name = layout.input_name(column.name)
+        value = cell = F.col(name)
+        if name in numbers:
+            value = _parse(cell, column.dataType)
+            rejected |= _is_filled(cell, layout) & value.isNull()
+        elif column.dataType == TEXT and layout.missing:
+            value = F.when(_is_filled(cell, layout), cell)
+        columns.append(value.alias(column.name))
+    return rows.select(*columns, rejected.alias("rejected"))
 
 
 def rejected_cells(rows: DataFrame, layout: InputLayout) -> DataFrame:
     """One row for each cell that `coerce` rejects, saying where to find it in the input."""
-    checked = [cell for cell in _cells(rows, layout) if cell.unreadable is not None]
-    suspects = rows.where(reduce(operator.or_, (cell.unreadable for cell in checked))).select(
+    numbers = _numbers_in_text(rows, layout)
+    place = [
         F.lit(layout.name).alias("source_table"),
         F.col(layout.record_id).alias("record_id"),
         (F.col(layout.position) if layout.position else F.lit(0)).alias("pos"),
-        *(
-            F.when(cell.unreadable, F.col(cell.input_name)).alias(cell.input_name)
-            for cell in checked
-        ),
+    ]
+    text = F.col("raw_text")
+    unreadable = (
+        F.col("column_name").isin([name for name in numbers if numbers[name] == kind])
+        & _parse(text, kind).isNull()
+        for kind in dict.fromkeys(numbers.values())
     )
-    cells = suspects.unpivot(["source_table", "record_id", "pos"], None, "column_name", "raw_text")
-    return cells.where(F.col("raw_text").isNotNull())
+    cells = rows.unpivot(place, list(numbers), "column_name", "raw_text")
+    return cells.where(_is_filled(text, layout) & reduce(operator.or_, unreadable))
 
 
-def _cells(rows: DataFrame, layout: InputLayout) -> list[_Cell]:
-    cells = []
-    for column in layout.schema:
-        input_name = layout.renamed.get(column.name, column.name)
-        given = F.col(input_name)
-        is_text = rows.schema[input_name].dataType == TEXT
-        if is_text and layout.missing:
-            given = F.when(~given.isin(*layout.missing), given)
-        if not is_text or column.dataType == TEXT:
-            cells.append(_Cell(column.name, input_name, given, None))
-            continue
-        if isinstance(column.dataType, DecimalType):
-            number = parse_decimal(given, column.dataType)
-        else:
-            number = parse_id(given)
-        cells.append(_Cell(column.name, input_name, number, given.isNotNull() & number.isNull()))
-    return cells
+def _numbers_in_text(rows: DataFrame, layout: InputLayout) -> dict[str, DataType]:
+    """The input columns that hold numbers as text, with the types they are to become."""
+    kinds = {layout.input_name(column.name): column.dataType for column in layout.schema}
+    return {
+        name: kind
+        for name, kind in kinds.items()
+        if kind != TEXT and rows.schema[name].dataType == TEXT
+    }
+
+
+def _is_filled(text: Column, layout: InputLayout) -> Column:
+    return text.isNotNull() & ~text.isin(list(layout.missing))
+
+
+def _parse(text: Column, kind: DataType) -> Column:
+    return parse_decimal(text, kind) if isinstance(kind, DecimalType) else parse_id(text)

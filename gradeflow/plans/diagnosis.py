@@ -15,7 +15,6 @@ from gradeflow.sources.store import Store
 from gradeflow.sources.workspace import materialize
 
 DIAGNOSES = "diagnoses"
-_RUNS = "diagnosis_runs"
 
 
 def diagnose(
@@ -23,6 +22,7 @@ def diagnose(
     prompts: DataFrame,
     client_factory: ClientFactory,
     policy: CallPolicy = DEFAULT_POLICY,
+    table: str = DIAGNOSES,
 ) -> DataFrame:
     """Bring the stored diagnoses in line with ``prompts``, and return them as stored.
 
@@ -35,15 +35,15 @@ def diagnose(
     """
     require_client(client_factory)
     draft = store.draft()
-    if DIAGNOSES in draft:
-        outdated = materialize(_outdated(prompts, draft.read(DIAGNOSES)))
+    if table in draft:
+        outdated = materialize(_outdated(prompts, draft.read(table)))
         if outdated.isEmpty():
-            return draft.read(DIAGNOSES)
+            return draft.read(table)
         pending = outdated.where(F.col("prompt").isNotNull())
     else:
         outdated, pending = None, prompts.withColumn("earlier_attempts", F.lit(0))
 
-    run = draft.marks[_RUNS] = draft.marks.get(_RUNS, 0) + 1
+    run = draft.marks[f"runs:{table}"] = draft.marks.get(f"runs:{table}", 0) + 1
     answers = generate_text(pending, client_factory, policy).select(
         *STUDENT_KEY,
         "prompt",
@@ -53,8 +53,8 @@ def diagnose(
         F.lit(run).alias("run"),
         (F.col("earlier_attempts") + F.col("attempts")).alias("total_attempts"),
     )
-    draft.patch(DIAGNOSES, answers, STUDENT_KEY, replacing=outdated)
-    return draft.publish().read(DIAGNOSES)
+    draft.patch(table, answers, STUDENT_KEY, replacing=outdated)
+    return draft.publish().read(table)
 
 
 def diagnosis_changes(before: DataFrame, after: DataFrame) -> DataFrame:

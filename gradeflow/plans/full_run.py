@@ -1,5 +1,6 @@
 """All stages in one call."""
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -11,9 +12,9 @@ from gradeflow.operators.generation import (
     ClientFactory,
     require_client,
 )
-from gradeflow.operators.rendering import build_prompts
+from gradeflow.operators.rendering import DEFAULT_PROMPT, build_prompts
 from gradeflow.operators.scoring import Gradebook
-from gradeflow.plans.diagnosis import diagnose
+from gradeflow.plans.diagnosis import DIAGNOSES, diagnose
 from gradeflow.plans.load import Inputs, load
 from gradeflow.plans.reporting import export_sheet, store_report
 from gradeflow.plans.setup import create_tables
@@ -21,6 +22,8 @@ from gradeflow.scheme import DEFAULT_SCHEME, GradingScheme
 from gradeflow.sources.exports import Export
 from gradeflow.sources.store import Store
 
+log = logging.getLogger(__name__)
+
 
 class StageFailedError(RuntimeError):
     """A stage of a full run failed, and the later ones were not started."""
@@ -36,8 +39,11 @@ def run_all(
     store_root: str,
     export_root: str,
     client_factory: ClientFactory,
+    *,
     scheme: GradingScheme = DEFAULT_SCHEME,
     policy: CallPolicy = DEFAULT_POLICY,
+    template: str = DEFAULT_PROMPT,
+    diagnoses_table: str = DIAGNOSES,
     load_name: str | None = None,
 ) -> DataFrame:
     """Set up the store, load, report, export and diagnose. Returns the stored report."""
@@ -52,7 +58,8 @@ def run_all(
     with _stage("export"):
         export_sheet(Gradebook.read(loaded, scheme), Export(spark, export_root))
     with _stage("diagnosis"):
-        diagnose(store, build_prompts(report, scheme), client_factory, policy)
+        prompts = build_prompts(report, scheme, template)
+        diagnose(store, prompts, client_factory, policy, diagnoses_table)
     return report
 
 
@@ -62,3 +69,4 @@ def _stage(name: str) -> Iterator[None]:
         yield
     except Exception as error:
         raise StageFailedError(name, error) from error
+    log.info("The %s stage is done", name)

@@ -1,4 +1,4 @@
-"""Setting up a store."""
+"""Setting up a store and keeping it in shape."""
 
 from collections.abc import Mapping
 from functools import partial
@@ -28,3 +28,10 @@ def create_tables(store: Store, existing: Mapping[str, str] | None = None) -> Sn
 
     concurrently(store.spark, *(partial(create, name) for name in missing))
     return draft.publish()
+
+
+def compact_store(store: Store) -> Snapshot:
+    """Rewrite every table that loads have added folders to. No row changes."""
+    draft = store.draft()
+    concurrently(store.spark, *(partial(draft.compact, name) for name in draft.table_names))
+    return draft.publish()

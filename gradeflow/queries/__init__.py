@@ -1,4 +1,4 @@
-"""Ready-made queries over a folder of Parquet tables.
+"""Ready-made queries over a store or a folder of Parquet tables.
 
 Every query is a function ``(spark, data_dir) -> DataFrame``, and ``python -m gradeflow query``
 runs it by name. The folder is never changed: a query that writes does so in a scratch store

@@ -1,29 +1,31 @@
 """What the queries start from."""
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gradeflow.operators.scoring import Gradebook
 from gradeflow.schemas import STORED_TABLES
 from gradeflow.scheme import DEFAULT_SCHEME, GradingScheme
+from gradeflow.session import concurrently
 from gradeflow.sources.feed import typed_items
 from gradeflow.sources.sheets import typed_overrides
 from gradeflow.sources.store import Store
-from gradeflow.sources.tables import TableFolder
+from gradeflow.sources.tables import TableFolder, open_tables
 from gradeflow.sources.workspace import work_folder
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the folder."""
-    return TableFolder(spark, data_dir).read(name)
+    return open_tables(spark, data_dir).read(name)
 
 
 def gradebook(
     spark: SparkSession, data_dir: str, scheme: GradingScheme = DEFAULT_SCHEME
 ) -> Gradebook:
     """The folder's sections, assessments and weights."""
-    return Gradebook.read(TableFolder(spark, data_dir), scheme)
+    return Gradebook.read(open_tables(spark, data_dir), scheme)
 
 
 def feed_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,10 +41,16 @@ def overrides(spark: SparkSession, data_dir: str) -> DataFrame:
 def scratch_store(
     spark: SparkSession, data_dir: str, names: Iterable[str] = tuple(STORED_TABLES)
 ) -> Store:
-    """A new store that starts from the named tables of the folder, without copying them."""
-    store = Store(spark, work_folder(spark, "store"))
+    """A new store that starts from the named tables. Plain Parquet tables are not copied."""
+    source, store = open_tables(spark, data_dir), Store(spark, work_folder(spark, "store"))
     draft = store.draft()
-    for name in names:
-        draft.adopt(name, TableFolder(spark, data_dir).path(name), STORED_TABLES[name])
+
+    def start(name: str) -> None:
+        if isinstance(source, TableFolder):
+            draft.adopt(name, source.path(name), STORED_TABLES[name])
+        else:
+            draft.replace(name, source.read(name))
+
+    concurrently(spark, *(partial(start, name) for name in names))
     draft.publish()
     return store

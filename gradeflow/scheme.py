@@ -35,6 +35,7 @@ class GradingScheme:
     fail_text: str = "Faltam {gap} pts"
 
     def __post_init__(self) -> None:
+        object.__setattr__(self, "components", tuple(self.components))
         for name in ("pass_mark", "top_grade"):
             object.__setattr__(self, name, Decimal(str(getattr(self, name))))
         if not self.components:

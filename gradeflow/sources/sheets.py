@@ -24,6 +24,7 @@ MISSING_MARKERS = ("", "NA", "N/A", "NaN", "NULL", "null", "None")
 # Standard CSV: quotes are doubled, quoted cells may span lines and spaces are kept.
 CSV_DIALECT = {
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "multiLine": True,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

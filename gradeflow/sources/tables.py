@@ -6,6 +6,8 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from gradeflow.schemas import INPUT_TABLES, STORED_TABLES
+from gradeflow.sources.files import Location
+from gradeflow.sources.store import Store
 
 _SCHEMAS = STORED_TABLES | INPUT_TABLES
 
@@ -24,10 +26,21 @@ class TableFolder:
     spark: SparkSession
     folder: str
 
+    def __contains__(self, name: str) -> bool:
+        return Location(self.spark, self.path(name)).exists()
+
     def path(self, name: str) -> str:
         """Where a table lies."""
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
         """The rows of a table, under its declared schema."""
+        if name not in self:
+            raise LookupError(f"there is no table {name} in {self.folder}")
         return self.spark.read.schema(_SCHEMAS[name]).parquet(self.path(name))
+
+
+def open_tables(spark: SparkSession, path: str) -> TableSource:
+    """The current snapshot if ``path`` is a store, else the tables that lie in it."""
+    snapshot = Store(spark, path).snapshot()
+    return snapshot if snapshot.version else TableFolder(spark, path)

@@ -2,7 +2,9 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from datetime import datetime, timezone
 from decimal import Decimal
 from pathlib import Path
 
@@ -12,7 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DecimalType, StructType
 
-from gradeflow.schemas import INPUT_TABLES, STORED_TABLES
+from gradeflow.operators.scoring import Gradebook
+from gradeflow.schemas import (
+    ASSESSMENTS,
+    INPUT_TABLES,
+    SECTION_KEY,
+    SECTIONS,
+    STORED_TABLES,
+    WEIGHTS,
+)
+from gradeflow.scheme import DEFAULT_SCHEME, GradingScheme
+from gradeflow.sources.store import Store
 
 
 def given_tables(name: str) -> str:
@@ -42,6 +54,77 @@ def values(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, rows.select(*columns or ["*"]).collect()), key=_sort_key)
 
 
+def gradebook(
+    spark: SparkSession,
+    sections: Sequence[Mapping],
+    weights: Sequence[tuple[str | None, Sequence]] = (),
+    scheme: GradingScheme = DEFAULT_SCHEME,
+) -> Gradebook:
+    """A gradebook from sections that carry their ``grades`` by label, and weights by code.
+
+    By default a section is student 1's, of course ``C``, and has its place in the list as id.
+    """
+    section_rows, assessment_rows = [], []
+    for number, section in enumerate(sections, start=1):
+        row = {"id_aluno": 1, "id_turma_disc": number, "cod_disc": "C", **section}
+        key = {name: row[name] for name in SECTION_KEY}
+        for label, grade in row.pop("grades", {}).items():
+            assessment_rows.append(key | {"prova": label, "nota_obtida": grade})
+        section_rows.append(row)
+    weight_rows = [dict(zip(WEIGHTS.names, [code, *row], strict=False)) for code, row in weights]
+    return Gradebook(
+        frame(spark, SECTIONS, section_rows),
+        frame(spark, ASSESSMENTS, assessment_rows),
+        frame(spark, WEIGHTS, weight_rows),
+        scheme,
+    )
+
+
+def fill_store(store: Store, book: Gradebook) -> None:
+    """Publish the three tables of a gradebook."""
+    draft = store.draft()
+    draft.replace("materias", book.sections)
+    draft.replace("avaliacoes", book.assessments)
+    draft.replace("pesos", book.weights)
+    draft.publish()
+
+
+def item(load_id: int, nota: str | None = None, **changes: object) -> dict:
+    """A delivered feed item, by default the first exam of student 1 in section 1 of course C."""
+    return {
+        "load_id": load_id,
+        "pos": 0,
+        "id_aluno": 1,
+        "fetched_at": datetime(2026, 8, 1, tzinfo=timezone.utc),
+        "idturmadisc": 1,
+        "coddisc": "C",
+        "prova": "P1",
+        "nota": nota,
+    } | changes
+
+
+@contextmanager
+def settings(spark: SparkSession, changed: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a ``with`` block."""
+    before = {key: spark.conf.get(key, None) for key in changed}
+    for key, value in changed.items():
+        spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan as it stands after running ``rows``."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB statement over the tables of a folder."""
     with duckdb.connect() as database:
