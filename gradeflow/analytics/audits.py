@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gradeflow.functions.grading import passed, zero_if_null
 from gradeflow.functions.numbers import total
 from gradeflow.functions.text import bare_label
-from gradeflow.operators.joins import join_summary, with_keys_of
+from gradeflow.operators.joins import lookup, with_keys_of
 from gradeflow.operators.scoring import Gradebook, coded_sections, pivot_grades, score_courses
 from gradeflow.operators.upsert import fully_keyed, latest
 from gradeflow.schemas import (
@@ -31,6 +31,7 @@ def store_integrity(sections: DataFrame, assessments: DataFrame, alerts: DataFra
     )
     assessed = assessments.select(*SECTION_KEY).distinct().withColumn("found", F.lit(True))
     keys = assessments.groupBy(*ASSESSMENT_KEY).agg(F.count("*").alias("copies"))
+    alerted = alerts.groupBy(*SECTION_KEY).agg(F.count("*").alias("copies"))
     grade, copies, not_found = F.col("nota_obtida"), F.col("copies"), F.isnull("found")
     tallies = [
         _tally(
@@ -48,7 +49,7 @@ def store_integrity(sections: DataFrame, assessments: DataFrame, alerts: DataFra
             },
         ),
         _tally(keys, {"repeated_key": fully_keyed(ASSESSMENT_KEY) & (copies > 1)}, copies),
-        _tally(alerts.join(known, list(SECTION_KEY), "left"), {"orphan_alert": not_found}),
+        _tally(alerted.join(known, list(SECTION_KEY), "left"), {"orphan_alert": not_found}, copies),
     ]
     return reduce(DataFrame.unionByName, tallies)
 
@@ -117,8 +118,8 @@ def override_audit(overrides: DataFrame, sections: DataFrame, assessments: DataF
         .when(grade > old, "raises")
         .otherwise("lowers")
     )
-    lines = join_summary(overrides, keys, ASSESSMENT_KEY, "left")
-    return join_summary(lines, enrolled, SECTION_KEY, "left").select(
+    lines = lookup(overrides, keys, ASSESSMENT_KEY, "left")
+    return lookup(lines, enrolled, SECTION_KEY, "left").select(
         "line_no", *ASSESSMENT_KEY, "old_grade", grade.alias("new_grade"), effect.alias("effect")
     )
 
@@ -174,7 +175,7 @@ def missing_grades(
         for label in labels
     ]
     return (
-        join_summary(enrolments, classes, ["id_turma_disc"])
+        lookup(enrolments, classes, ["id_turma_disc"])
         .select(*SECTION_KEY, "enrolled", F.inline(F.array(*per_label)))
         .where((F.col("graded") * 2 > F.col("enrolled")) & ~F.col("state").eqNullSafe(True))
         .select(*SECTION_KEY, "prova", "enrolled", "graded", F.isnotnull("state").alias("listed"))

@@ -15,7 +15,7 @@ from gradeflow.functions.grading import grade_literal, passed, round_score, weig
 from gradeflow.functions.numbers import exact_mean
 from gradeflow.functions.text import loose_text
 from gradeflow.operators.components import connected_components
-from gradeflow.operators.joins import join_summary
+from gradeflow.operators.joins import lookup
 from gradeflow.operators.scoring import Gradebook, best_scores, coded_sections
 from gradeflow.schemas import SECTION_KEY
 from gradeflow.scheme import DEFAULT_SCHEME, grade_column
@@ -50,7 +50,7 @@ def course_standing(book: Gradebook) -> DataFrame:
     """Each student's place among all who took the course; equal scores share a place."""
     best = best_scores(book.scores(), ["cod_disc", "id_aluno"])
     rank, size = F.col("rank"), F.col("size")
-    return join_summary(best, _score_counts(best), ["cod_disc", "score"]).select(
+    return lookup(best, _score_counts(best), ["cod_disc", "score"]).select(
         "cod_disc",
         "id_aluno",
         F.col("score").cast("double"),
@@ -178,7 +178,7 @@ def course_families(sections: DataFrame) -> DataFrame:
     names = materialize(spellings.select("cod_disc", loose_text(F.col("disciplina")).alias("name")))
     named = names.where(F.col("name").isNotNull())
     anchors = named.groupBy("name").agg(F.min("cod_disc").alias("anchor"))
-    links = join_summary(named, anchors, ["name"]).select("cod_disc", "anchor").toDF("a", "b")
+    links = lookup(named, anchors, ["name"]).select("cod_disc", "anchor").toDF("a", "b")
     components = connected_components(links).withColumnRenamed("node", "cod_disc")
     codes = materialize(
         names.select("cod_disc")
@@ -194,7 +194,7 @@ def course_families(sections: DataFrame) -> DataFrame:
         .groupBy("component")
         .agg(F.count_distinct("id_aluno").alias("family_students"))
     )
-    return join_summary(codes, families.join(students, "component"), ["component"]).drop(
+    return lookup(codes, families.join(students, "component"), ["component"]).drop(
         "component"
     )
 

@@ -3,22 +3,15 @@
 All functions take typed items in which repeated deliveries may still be present.
 """
 
-from collections.abc import Sequence
-from dataclasses import replace
-from datetime import date
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradeflow.functions.dates import parse_date, utc_date, utc_midnight, utc_week
-from gradeflow.functions.grading import passed
-from gradeflow.functions.numbers import exact_mean
+from gradeflow.functions.dates import parse_date, utc_date, utc_week
 from gradeflow.functions.text import loose_text
-from gradeflow.operators.joins import join_summary
-from gradeflow.operators.scoring import Gradebook
-from gradeflow.operators.sequences import WholeGroups, per_group
+from gradeflow.operators.joins import lookup
+from gradeflow.operators.sequences import Groups, per_group
 from gradeflow.operators.upsert import ITEM_ORDER, fully_keyed, latest
-from gradeflow.schemas import ASSESSMENT_KEY, SECTION_KEY, STUDENT_KEY
+from gradeflow.schemas import ASSESSMENT_KEY, SECTION_KEY
 
 
 def grade_history(items: DataFrame) -> DataFrame:
@@ -67,7 +60,7 @@ def vanished_assessments(items: DataFrame, assessments: DataFrame) -> DataFrame:
     )
     last_seen = F.col("load_id")
     return (
-        join_summary(merged, last_loads, SECTION_KEY)
+        lookup(merged, last_loads, SECTION_KEY)
         .where(~last_seen.eqNullSafe(F.col("last_load")))
         .select(*ASSESSMENT_KEY, "nota_obtida", "last_load", last_seen.alias("last_seen_load"))
     )
@@ -111,32 +104,6 @@ def enrolment_changes(items: DataFrame, sections: DataFrame) -> DataFrame:
     )
 
 
-def score_timeline(book: Gradebook, items: DataFrame, days: Sequence[date]) -> DataFrame:
-    """Each course's results as they stood at the start of each of ``days``, in UTC.
-
-    Feed and store are shuffled once for all days, not once per day.
-    """
-    counts = F.col("id_turma_disc").isNotNull() & F.col("prova").isin(*book.scheme.labels)
-    grades = _states(
-        book.assessments.where(counts), items.where(counts), ASSESSMENT_KEY, ["nota_obtida"], days
-    )
-    # Sections without an id replace nothing; each only adds its course.
-    course = F.when(F.col("id_turma_disc").isNull(), F.struct("cod_disc", "disciplina"))
-    sections = _states(
-        book.sections.withColumn("course_if_no_id", course),
-        items.withColumn("course_if_no_id", course),
-        [*SECTION_KEY, "course_if_no_id"],
-        ["cod_disc", "disciplina"],
-        days,
-    )
-    scores = replace(book, sections=sections, assessments=grades).scores([*STUDENT_KEY, "as_of"])
-    return scores.groupBy("as_of", "cod_disc").agg(
-        F.count("*").alias("report_rows"),
-        F.count_if(passed(F.col("score"), book.scheme)).alias("passed"),
-        exact_mean("score").alias("mean_score"),
-    )
-
-
 def active_students(items: DataFrame, precision: int = 14) -> DataFrame:
     """Estimated students who checked each course per UTC week, and up to that week.
 
@@ -157,7 +124,7 @@ def active_students(items: DataFrame, precision: int = 14) -> DataFrame:
     )
 
 
-def _versions(sightings: DataFrame, keys: WholeGroups) -> DataFrame:
+def _versions(sightings: DataFrame, keys: Groups) -> DataFrame:
     differs = ~F.col("nota_obtida").eqNullSafe(F.col("previous_nota_obtida"))
     starts = (
         keys.walk(sightings.distinct(), ITEM_ORDER, previous=["nota_obtida"])
@@ -173,29 +140,3 @@ def _versions(sightings: DataFrame, keys: WholeGroups) -> DataFrame:
         F.col("fetched_at").alias("first_fetched_at"),
         (F.coalesce("next_start", F.col("items") + 1) - F.col("start")).alias("sightings"),
     )
-
-
-def _states(
-    stored: DataFrame,
-    items: DataFrame,
-    key: Sequence[str],
-    values: Sequence[str],
-    days: Sequence[date],
-) -> DataFrame:
-    """Each key's ``values`` as of each day: the last item's, else the highest stored ones."""
-    rows = items.select(*key, *values, *ITEM_ORDER, "fetched_at").unionByName(
-        stored.select(*key, *values), allowMissingColumns=True
-    )
-
-    def state_on(day: date) -> Column:
-        known = F.col("fetched_at").isNull() | (F.col("fetched_at") < utc_midnight(day))
-        last = F.max(F.when(known, F.struct(*ITEM_ORDER, *values)))
-        return F.struct(F.lit(day).alias("as_of"), last.alias("state"))
-
-    return (
-        rows.groupBy(*key)
-        .agg(F.array(*map(state_on, days)).alias("states"))
-        .select(*key, F.inline("states"))
-        .where(F.col("state").isNotNull())
-        .select(*key, "as_of", *(f"state.{name}" for name in values))
-    )

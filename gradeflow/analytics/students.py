@@ -76,7 +76,7 @@ def required_grade(book: Gradebook) -> DataFrame:
 
 
 def with_outlook(scores: DataFrame, scheme: GradingScheme) -> DataFrame:
-    """Add ``pending_weight``, the average ``needed`` on it, and the ``outlook`` of a failing course.
+    """Add ``pending_weight``, the average ``needed`` on it and, if failing, the ``outlook``.
 
     A component is pending if it has a positive weight and neither it nor its make-up is graded.
     The outlook is ``closed`` if none is, else ``reachable`` or ``out_of_reach``.
@@ -163,11 +163,11 @@ def recovery_plan(book: Gradebook, start: date) -> DataFrame:
     )
     earliest = [F.min(due).alias(due) for due in due_columns.values()]
     heaviest = [F.max(name).alias(name) for name in map(weight_column, scheme.components)]
-    courses = merge_sections(
-        join_assessments(book.sections, sections), scheme.labels, also=earliest
-    ).withColumns(
-        {due: F.when(F.isnull(grade_column(label)), F.col(due)) for label, due in due_columns.items()}
-    )
+    if_ungraded = {
+        due: F.when(F.isnull(grade_column(label)), F.col(due)) for label, due in due_columns.items()
+    }
+    graded = join_assessments(book.sections, sections)
+    courses = merge_sections(graded, scheme.labels, also=earliest).withColumns(if_ungraded)
     open_courses = courses.where(F.coalesce(*due_columns.values()).isNotNull())
     failing = (
         score_courses(open_courses, book.weights, scheme)

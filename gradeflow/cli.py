@@ -40,7 +40,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
-        options.command(build_session(settings=dict(options.conf)), options)
+        options.command(build_session(conf=dict(options.conf)), options)
     except (StageFailedError, ConcurrentWriteError, OSError, LookupError, ValueError) as error:
         log.error("%s", error)
         return 1

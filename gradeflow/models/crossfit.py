@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradeflow.functions.numbers import total
-from gradeflow.operators.joins import join_summary
+from gradeflow.operators.joins import lookup
 
 FOLDS = 10
 
@@ -49,4 +49,4 @@ def with_course_effect(
         .agg((F.sum(error) / (F.sum(weight) + shrinkage)).alias("course_effect"))
         .withColumnRenamed("model", "fold")
     )
-    return join_summary(rows, effects, ["cod_disc", "fold"], "left").fillna(0.0, ["course_effect"])
+    return lookup(rows, effects, ["cod_disc", "fold"], "left").fillna(0.0, ["course_effect"])

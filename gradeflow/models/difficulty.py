@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gradeflow.functions.grading import on_scale, zero_if_null
 from gradeflow.functions.numbers import total
-from gradeflow.operators.joins import join_summary
+from gradeflow.operators.joins import lookup
 from gradeflow.scheme import DEFAULT_SCHEME, GradingScheme, grade_column
 from gradeflow.sources.workspace import materialize
 
@@ -68,7 +68,7 @@ def _sweep_by_shuffle(observations: DataFrame, levels: DataFrame) -> DataFrame:
         .groupBy("id_aluno")
         .agg((F.sum(_surplus()) / (F.count("*") + 1)).alias("ability"))
     )
-    return materialize(_levels(join_summary(observations, abilities, ["id_aluno"])))
+    return materialize(_levels(lookup(observations, abilities, ["id_aluno"])))
 
 
 def _surplus() -> Column:

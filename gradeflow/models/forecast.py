@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gradeflow.functions.grading import on_scale
 from gradeflow.functions.numbers import exact_mean
 from gradeflow.models.crossfit import FOLDS, linear_term, with_course_effect, with_fold
-from gradeflow.operators.joins import join_summary
+from gradeflow.operators.joins import lookup
 from gradeflow.schemas import COURSE_KEY, STUDENT_KEY
 from gradeflow.scheme import DEFAULT_SCHEME, GradingScheme
 from gradeflow.sources.workspace import materialize
@@ -45,7 +45,7 @@ def grade_forecast(courses: DataFrame, scheme: GradingScheme = DEFAULT_SCHEME) -
         return F.coalesce(F.col(name).cast("double") - exam, F.lit(0.0))
 
     values = [F.lit(1.0), exam, above_exam("t1"), above_exam("mean_p1"), above_exam("mean_t1")]
-    rows = with_fold(join_summary(grades, habits, STUDENT_KEY)).withColumns(
+    rows = with_fold(lookup(grades, habits, STUDENT_KEY)).withColumns(
         dict(zip(_FEATURES, values, strict=True))
     )
     known = rows.where(F.col("actual").isNotNull())

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradeflow.operators.joins import without_keys_of
+from gradeflow.operators.joins import lookup, without_keys_of
 from gradeflow.operators.upsert import fully_keyed
 from gradeflow.schemas import ASSESSMENT_KEY
 
@@ -23,7 +23,7 @@ def grade_changes(before: DataFrame, written: DataFrame, at: datetime) -> DataFr
     load does not shuffle it.
     """
     graded = written.where(fully_keyed(_GRADED_KEY))
-    known = before.join(graded.select(*_GRADED_KEY), list(_GRADED_KEY), "semi")
+    known = lookup(before, graded, _GRADED_KEY, "semi")
     return without_keys_of(graded, known, _GRADED_KEY).select(
         *ASSESSMENT_KEY,
         "cod_prova",

@@ -1,8 +1,10 @@
 """Turning delivered text into typed rows, and accounting for every cell that does not read."""
 
+from __future__ import annotations
+
 import operator
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, field, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -37,6 +39,10 @@ class InputLayout:
         """What the input calls a typed column."""
         return self.renamed.get(column, column)
 
+    def only(self, columns: Collection[str]) -> InputLayout:
+        """The layout of an input that has been narrowed to some of the typed columns."""
+        return replace(self, schema=StructType([c for c in self.schema if c.name in columns]))
+
 
 def coerce(rows: DataFrame, layout: InputLayout) -> DataFrame:
     """The typed columns of ``layout``, and ``rejected``.

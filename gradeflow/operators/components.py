@@ -9,7 +9,7 @@ Todor, "In-database connected component analysis", ICDE 2020).
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradeflow.operators.joins import join_summary
+from gradeflow.operators.joins import lookup
 from gradeflow.sources.workspace import materialize
 
 
@@ -25,14 +25,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
         renaming = materialize(_lowest_neighbours(edges, seed=len(renamings)))
         renamings.append(renaming)
         for end in ("a", "b"):
-            renamed = join_summary(edges, renaming.withColumnRenamed("node", end), [end])
+            renamed = lookup(edges, renaming.withColumnRenamed("node", end), [end])
             edges = renamed.drop(end).withColumnRenamed("component", end)
         remaining = edges.where(a != b).select(F.least(a, b), F.greatest(a, b)).toDF("a", "b")
         edges = materialize(remaining.distinct())
 
     labels = renamings.pop() if renamings else edges.toDF("node", "component")
     for renaming in reversed(renamings):
-        chained = join_summary(renaming, labels.toDF("component", "final"), ["component"], "left")
+        chained = lookup(renaming, labels.toDF("component", "final"), ["component"], "left")
         labels = chained.select("node", F.coalesce("final", "component").alias("component"))
     return labels
 

@@ -4,28 +4,30 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-_NO_FEWER_PARTITIONS = 1 << 24
+_NO_FEWER_PARTITIONS = 1 << 22
 
 
-def join_summary(
-    rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join ``rows``, in which a key may be hot, to an aggregate with one row per key.
+def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows``, in which a key may be hot, to a table with one row per key.
 
-    Spark broadcasts the summary if its size is under the broadcast threshold. Beyond that,
-    adaptive execution splits the hot partitions of ``rows`` among many tasks, but only if both
-    sides come straight out of a shuffle, and an aggregate that is already partitioned on the key
-    does not. ``coalesce`` to a huge number moves no data and merely makes Spark forget that
-    partitioning.
+    Spark broadcasts the table if its size is under the broadcast threshold. Beyond that, adaptive
+    execution splits the hot partitions of ``rows`` among many tasks. It declines to when the
+    table is an aggregate already partitioned on the key, or when the next step would reuse the
+    join's partitioning, so both partitionings are hidden from it.
     """
-    return rows.join(summary.coalesce(_NO_FEWER_PARTITIONS), list(key), how)
+    return unpartitioned(rows.join(unpartitioned(table), list(key), how))
 
 
 def with_keys_of(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``others``. Either side may repeat a key any number of times."""
-    return join_summary(rows, others.select(*key).distinct(), key, "semi").select(*rows.columns)
+    return lookup(rows, others.select(*key).distinct(), key, "semi").select(*rows.columns)
 
 
 def without_keys_of(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``others``. A key that holds a null occurs nowhere."""
-    return join_summary(rows, others.select(*key).distinct(), key, "anti").select(*rows.columns)
+    return lookup(rows, others.select(*key).distinct(), key, "anti").select(*rows.columns)
+
+
+def unpartitioned(rows: DataFrame) -> DataFrame:
+    """The same rows in the same tasks, but Spark no longer knows what they are partitioned by."""
+    return rows.coalesce(_NO_FEWER_PARTITIONS)

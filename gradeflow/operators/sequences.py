@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gradeflow.operators.joins import lookup
 from gradeflow.sources.workspace import materialize
 
 # The session setting for the number of rows above which a group is cut into slices.
@@ -23,11 +24,15 @@ _SAMPLED_ROWS = 50
 
 
 @dataclass(frozen=True)
-class WholeGroups:
+class Groups:
     """Walks through groups that each fit one task."""
 
     group: Sequence[str]
 
+    def lookup(self, rows: DataFrame, table: DataFrame) -> DataFrame:
+        """Add the columns of a table that has at most one row per group."""
+        return rows.join(table, list(self.group), "left")
+
     def walk(
         self,
         rows: DataFrame,
@@ -51,9 +56,13 @@ class WholeGroups:
         )
 
 
-class SlicedGroups(WholeGroups):
+class SlicedGroups(Groups):
     """Walks through groups of any size; only one summary row per slice meets in one task."""
 
+    def lookup(self, rows: DataFrame, table: DataFrame) -> DataFrame:
+        """See `Groups.lookup`."""
+        return lookup(rows, table, self.group, "left")
+
     def walk(
         self,
         rows: DataFrame,
@@ -61,7 +70,7 @@ class SlicedGroups(WholeGroups):
         previous: Sequence[str] = (),
         following: Sequence[str] = (),
     ) -> DataFrame:
-        """See `WholeGroups.walk`."""
+        """See `Groups.walk`."""
         slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         # Range bounds come from a sample, so they are fixed by writing the rows once.
         sliced = materialize(
@@ -84,7 +93,7 @@ class SlicedGroups(WholeGroups):
             F.lag("last").over(across).alias("_before"),
             F.lead("first").over(across).alias("_after"),
         )
-        walked = WholeGroups(slice_key).walk(sliced, order, previous, following)
+        walked = Groups(slice_key).walk(sliced, order, previous, following)
         position = F.col("position")
         at_start, at_end = position == 1, position == F.col("group_size")
         patches = [(f"previous_{name}", at_start, f"_before.{name}") for name in previous]
@@ -103,7 +112,7 @@ class SlicedGroups(WholeGroups):
 def per_group(
     rows: DataFrame,
     group: Sequence[str],
-    job: Callable[[DataFrame, WholeGroups], DataFrame],
+    job: Callable[[DataFrame, Groups], DataFrame],
     sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Run ``job(rows, groups)``, giving it the way to walk that suits each group's size.
@@ -116,11 +125,11 @@ def per_group(
     sample = (rows if sized_by is None else sized_by).select(*group).sample(share, seed=0)
     large = sample.groupBy(*group).count().where(F.col("count") > limit * share).select(*group)
     if large.isEmpty():
-        return job(rows.repartition(*group), WholeGroups(group))
+        return job(rows.repartition(*group), Groups(group))
     large = materialize(large)
-    ordinary = rows.join(large, list(group), "anti").repartition(*group)
-    oversized = rows.join(large, list(group), "semi")
-    return job(ordinary, WholeGroups(group)).unionByName(job(oversized, SlicedGroups(group)))
+    ordinary = lookup(rows, large, group, "anti").repartition(*group)
+    oversized = lookup(rows, large, group, "semi")
+    return job(ordinary, Groups(group)).unionByName(job(oversized, SlicedGroups(group)))
 
 
 def number_rows(

@@ -6,12 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gradeflow.operators.generation import (
-    DEFAULT_POLICY,
-    CallPolicy,
-    ClientFactory,
-    require_client,
-)
+from gradeflow.operators.generation import DEFAULT_POLICY, CallPolicy, ClientFactory, require_client
 from gradeflow.operators.rendering import DEFAULT_PROMPT, build_prompts
 from gradeflow.operators.scoring import Gradebook
 from gradeflow.plans.diagnosis import DIAGNOSES, diagnose

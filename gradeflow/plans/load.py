@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from gradeflow.operators.alerts import grade_changes, with_alert_ids
 from gradeflow.operators.coercion import rejected_cells
+from gradeflow.operators.joins import lookup
 from gradeflow.operators.upsert import last_writes
 from gradeflow.schemas import ASSESSMENT_KEY, ASSESSMENTS, DEFAULT_STUDENT, SECTION_KEY
 from gradeflow.session import concurrently
@@ -134,7 +135,7 @@ def apply_inputs(
         writes.append(partial(draft.patch, "materias", sections, SECTION_KEY))
         writes.append(partial(quarantine_payloads, draft, unpacked, at))
         if corrected_keys is not None:
-            items = items.join(corrected_keys, list(ASSESSMENT_KEY), "anti")
+            items = lookup(items, corrected_keys, ASSESSMENT_KEY, "anti")
         assessments.append(_in_order(items, F.lit(0), F.col("payload_id"), F.col("pos")))
         rejected.append(rejected_cells(unpacked, feed.PAYLOAD_LAYOUT))
     if weight_lines is not None:

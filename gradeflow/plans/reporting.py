@@ -43,8 +43,7 @@ def refresh_report(
     before = with_keys_of(draft.read(REPORT), students, STUDENT_KEY)
     after = materialize(performance_report(Gradebook.read(draft, scheme).of_students(students)))
     changes = materialize(row_changes(before, after))
-    changed = changes.select(*STUDENT_KEY).distinct()
-    draft.patch(REPORT, with_keys_of(after, changed, STUDENT_KEY), STUDENT_KEY, replacing=changed)
+    draft.patch(REPORT, with_keys_of(after, changes, STUDENT_KEY), STUDENT_KEY, replacing=changes)
     draft.publish()
     return changes
 

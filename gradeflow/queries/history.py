@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gradeflow.analytics import history
+from gradeflow.analytics import history, timeline
 from gradeflow.queries.context import feed_items, gradebook, table
 
 MONTH_STARTS = (*(date(2026, month, 1) for month in range(9, 13)), date(2027, 1, 1))
@@ -20,7 +20,7 @@ def score_timeline(
     spark: SparkSession, data_dir: str, days: Sequence[date] = MONTH_STARTS
 ) -> DataFrame:
     """Each course's results as they stood at the turn of each month."""
-    return history.score_timeline(gradebook(spark, data_dir), feed_items(spark, data_dir), days)
+    return timeline.score_timeline(gradebook(spark, data_dir), feed_items(spark, data_dir), days)
 
 
 def grading_delay(spark: SparkSession, data_dir: str) -> DataFrame:

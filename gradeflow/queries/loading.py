@@ -1,6 +1,7 @@
 """Checking inputs and merging them into the stored tables."""
 
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,24 +50,23 @@ def rejected_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored sections after merging the item feed."""
-    items, store = feed_items(spark, data_dir), scratch_store(spark, data_dir, ["materias"])
-    return updates.rewrite_table(store, "materias", lambda rows: upsert.upsert_sections(rows, items))
+    store = scratch_store(spark, data_dir, ["materias"])
+    merge = partial(upsert.upsert_sections, items=feed_items(spark, data_dir))
+    return updates.rewrite_table(store, "materias", merge)
 
 
 def upsert_assessments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored assessments after merging the item feed."""
-    items, store = feed_items(spark, data_dir), scratch_store(spark, data_dir, ["avaliacoes"])
-    return updates.rewrite_table(
-        store, "avaliacoes", lambda rows: upsert.upsert_assessments(rows, items)
-    )
+    store = scratch_store(spark, data_dir, ["avaliacoes"])
+    merge = partial(upsert.upsert_assessments, items=feed_items(spark, data_dir))
+    return updates.rewrite_table(store, "avaliacoes", merge)
 
 
 def apply_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored assessments after applying the manual corrections."""
-    lines, store = overrides(spark, data_dir), scratch_store(spark, data_dir, ["avaliacoes"])
-    return updates.rewrite_table(
-        store, "avaliacoes", lambda rows: upsert.apply_overrides(rows, lines)
-    )
+    store = scratch_store(spark, data_dir, ["avaliacoes"])
+    correct = partial(upsert.apply_overrides, overrides=overrides(spark, data_dir))
+    return updates.rewrite_table(store, "avaliacoes", correct)
 
 
 def grade_alerts(spark: SparkSession, data_dir: str, at: datetime = TERM_CLOSED_AT) -> DataFrame:

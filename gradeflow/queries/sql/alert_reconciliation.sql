@@ -12,6 +12,8 @@ FROM (
     ORDER BY id_alerta DESC
 )
 LEFT JOIN (
-    SELECT id_aluno, id_turma_disc, cod_prova, list(nota_obtida) AS grades FROM avaliacoes GROUP BY ALL
+    SELECT id_aluno, id_turma_disc, cod_prova, list(nota_obtida) AS grades
+    FROM avaliacoes
+    GROUP BY ALL
 ) USING (id_aluno, id_turma_disc, cod_prova)
 WHERE NOT coalesce(list_contains(grades, nota_nova), false)

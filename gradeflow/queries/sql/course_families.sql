@@ -9,7 +9,9 @@ reached(cod_disc, relative) AS (
     SELECT reached.cod_disc, other.cod_disc
     FROM reached JOIN names own ON own.cod_disc = relative JOIN names other USING (name)
 ),
-families AS (SELECT cod_disc, min(relative) AS family, count(*) AS family_codes FROM reached GROUP BY ALL)
+families AS (
+    SELECT cod_disc, min(relative) AS family, count(*) AS family_codes FROM reached GROUP BY ALL
+)
 SELECT *
 FROM families
 JOIN (

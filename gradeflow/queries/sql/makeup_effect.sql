@@ -1,6 +1,8 @@
 WITH rescored AS (
     SELECT *, round(coalesce(list_sum(list_transform(labels, lambda label, i:
-        if(makeups[i] IS NULL, grades[label], greatest(grades[label], 0))::DECIMAL(20, 4) * weights[i]
+        if(
+            makeups[i] IS NULL, grades[label], greatest(grades[label], 0)
+        )::DECIMAL(20, 4) * weights[i]
     )), 0), 2)::DECIMAL(18, 2) AS unaided
     FROM ({{scores}})
 )

@@ -8,9 +8,14 @@ tries AS (
     SELECT chance, grade, round(list_sum(list_transform(counted, lambda own, i:
         if(makeups[i] = makeup, greatest(own, grade), own)::DECIMAL(20, 4) * weights[i]
     )), 2) AS result
-    FROM (SELECT chance, counted, weights, makeups, makeup, unnest(range(101)) * 0.1 AS grade FROM chances)
+    FROM (
+        SELECT chance, counted, weights, makeups, makeup, unnest(range(101)) * 0.1 AS grade
+        FROM chances
+    )
 )
-SELECT id_aluno, cod_disc, disciplina, score::DOUBLE AS nota_final_ponderada, makeup, needed, score_with_ten
+SELECT
+    id_aluno, cod_disc, disciplina, score::DOUBLE AS nota_final_ponderada, makeup, needed,
+    score_with_ten
 FROM chances
 JOIN (
     SELECT

@@ -2,7 +2,9 @@ SELECT
     id_aluno, id_turma_disc, prova, count(*) OVER class AS enrolled,
     count(grade) OVER class AS graded, copies IS NOT NULL AS listed
 FROM (
-    SELECT id_aluno, id_turma_disc, unnest(['P1', 'P2', 'P3', 'P4', 'T1', 'T2', 'T3', 'T4']) AS prova
+    SELECT
+        id_aluno, id_turma_disc,
+        unnest(['P1', 'P2', 'P3', 'P4', 'T1', 'T2', 'T3', 'T4']) AS prova
     FROM materias
 )
 LEFT JOIN (

@@ -6,7 +6,9 @@ WITH officially AS (
     FROM materias
     GROUP BY ALL
 )
-SELECT o.*, score::DOUBLE AS score, EXISTS (FROM pesos p WHERE p.cod_disc = o.cod_disc) AS has_weights
+SELECT
+    o.*, score::DOUBLE AS score,
+    EXISTS (FROM pesos p WHERE p.cod_disc = o.cod_disc) AS has_weights
 FROM officially o
 JOIN ({{best_scores}}) s ON o.id_aluno = s.id_aluno AND o.cod_disc = s.cod_disc
     AND o.disciplina IS NOT DISTINCT FROM s.disciplina

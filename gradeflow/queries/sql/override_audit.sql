@@ -2,7 +2,9 @@ SELECT
     line_no, id_aluno, id_turma_disc, prova, old_grade, nota_obtida AS new_grade,
     CASE
         WHEN id_turma_disc IS NULL OR prova IS NULL THEN 'keyless'
-        WHEN line_no < max(line_no) OVER (PARTITION BY id_aluno, id_turma_disc, prova) THEN 'superseded'
+        WHEN line_no < max(line_no) OVER (
+            PARTITION BY id_aluno, id_turma_disc, prova
+        ) THEN 'superseded'
         WHEN enrolled IS NULL THEN 'unknown_section'
         WHEN copies IS NULL THEN 'inserts'
         WHEN old_grade IS NOT DISTINCT FROM nota_obtida THEN 'same'

@@ -11,9 +11,13 @@ lines AS (
     FROM report
 ),
 padded AS (
-    SELECT *, lpad(cell, (max(length(cell)) OVER (PARTITION BY id_aluno, place))::INTEGER, ' ') AS text
+    SELECT
+        *,
+        lpad(cell, (max(length(cell)) OVER (PARTITION BY id_aluno, place))::INTEGER, ' ') AS text
     FROM (SELECT id_aluno, line_no, unnest(cells) AS cell, unnest(range(5)) AS place FROM lines)
 )
 SELECT id_aluno, string_agg(line, chr(10) ORDER BY line_no) AS table_text
-FROM (SELECT id_aluno, line_no, string_agg(text, ' ' ORDER BY place) AS line FROM padded GROUP BY ALL)
+FROM (
+    SELECT id_aluno, line_no, string_agg(text, ' ' ORDER BY place) AS line FROM padded GROUP BY ALL
+)
 GROUP BY id_aluno

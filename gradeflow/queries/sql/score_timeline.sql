@@ -7,8 +7,12 @@ dated_items AS (
     FROM (SELECT *, unnest((FROM days)) AS day FROM feed_items)
     WHERE epoch_us(fetched_at) < epoch_us(day::TIMESTAMP)
 ),
-dated_sections AS (SELECT * REPLACE (unnest((FROM days)) || ' ' || id_aluno AS id_aluno) FROM materias),
-dated_assessments AS (SELECT * REPLACE (unnest((FROM days)) || ' ' || id_aluno AS id_aluno) FROM avaliacoes),
+dated_sections AS (
+    SELECT * REPLACE (unnest((FROM days)) || ' ' || id_aluno AS id_aluno) FROM materias
+),
+dated_assessments AS (
+    SELECT * REPLACE (unnest((FROM days)) || ' ' || id_aluno AS id_aluno) FROM avaliacoes
+),
 merged_sections AS (
     WITH feed_items AS (FROM dated_items), materias AS (FROM dated_sections)
     FROM ({{upsert_sections}})

@@ -7,7 +7,9 @@ WITH verdicts AS (
     FROM materias m
     UNION ALL
     SELECT
-        unnest(['null_key', 'repeated_key', 'orphan', 'negative_grade', 'above_maximum', 'name_differs']),
+        unnest([
+            'null_key', 'repeated_key', 'orphan', 'negative_grade', 'above_maximum', 'name_differs'
+        ]),
         unnest([
             NOT keyed, keyed AND copies > 1, a.id_turma_disc IS NOT NULL AND m.id_aluno IS NULL,
             nota_obtida < 0, nota_obtida > valor_maximo, a.disciplina <> m.disciplina

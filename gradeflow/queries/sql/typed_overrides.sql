@@ -2,7 +2,7 @@ WITH cells AS (
     SELECT
         line_no, id_aluno, id_turma_disc, cod_prova,
         list_filter(
-            [COLUMNS(['disciplina', 'prova', 'etapa', 'valor_maximo', 'nota_obtida', 'data_prova'])],
+            [COLUMNS(* EXCLUDE (line_no, id_aluno, id_turma_disc, cod_prova))],
             lambda cell: cell NOT IN ({{missing_markers}})
         )[1] AS '\0'
     FROM notas_manuais

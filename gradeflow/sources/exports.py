@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gradeflow.session import concurrently
+from gradeflow.session import concurrently, settings
 from gradeflow.sources.manifests import Manifests
 from gradeflow.sources.sheets import CSV_DIALECT
 from gradeflow.sources.workspace import materialize
@@ -20,6 +20,7 @@ _OPTIONS = {
     "json": {"ignoreNullFields": False},
     "parquet": {},
 }
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _READABLE_CHARACTERS = 40
 
 
@@ -47,13 +48,13 @@ class Export:
             raise ValueError(f"formats must be among {FORMATS}, not {tuple(formats)}")
         version = self._manifests.current_version() + 1
         rows, subfolders = report, []
-        if split_by or len(formats) > 1:
-            rows = materialize(report)
         if split_by:
             tasks = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
             subfolders = ["folder"]
             rows = rows.withColumn("folder", folder_name(F.col(split_by)))
             rows = rows.repartitionByRange(tasks, "folder", F.xxhash64(*report.columns))
+        if len(formats) > 1:
+            rows = materialize(rows)
 
         def write(file_format: str) -> str:
             folder = self._manifests.new_folder(file_format)
@@ -88,11 +89,11 @@ class Export:
         if file_format == "csv":
             # A bare empty cell is null regardless. A marker that occurs nowhere leaves "" as text.
             reader = reader.option("nullValue", uuid.uuid4().hex)
-        return (
-            reader.schema(StructType.fromJson(manifest["schema"]))
-            .option("recursiveFileLookup", True)
-            .load(self._manifests.resolve(manifest["folders"][file_format]))
-        )
+        reader = reader.schema(StructType.fromJson(manifest["schema"]))
+        folder = self._manifests.resolve(manifest["folders"][file_format])
+        # By default Spark would start one task per subfolder just to list it.
+        with settings(self._spark, {_LISTING_TASKS: self._spark.sparkContext.defaultParallelism}):
+            return reader.load(folder, recursiveFileLookup=True)
 
     def _current(self) -> dict:
         return self._manifests.read(self._manifests.current_version())

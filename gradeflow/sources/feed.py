@@ -1,6 +1,6 @@
 """The grade feed, which arrives either as whole JSON documents or item by item."""
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -32,7 +32,10 @@ MEMBERS = {
     "DTPROVA": ("data_prova", TEXT),
 }
 
-DOCUMENT_ITEM = schema_of(**dict.fromkeys(MEMBERS, TEXT))
+_LOAD_BUCKETS = 1 << 21
+
+_DELIVERY = schema_of(payload_id=ID, id_aluno=ID, fetched_at=TEXT, body=TEXT, _corrupt_record=TEXT)
+_DOCUMENT_ITEM = schema_of(**dict.fromkeys(MEMBERS, TEXT))
 
 PAYLOAD_LAYOUT = InputLayout(
     name="feed_payloads",
@@ -61,15 +64,11 @@ def scan_deliveries(reader: DataFrameReader | DataStreamReader, path: str) -> Da
     id, which `open_payloads` calls malformed.
     """
     broken = F.col("_corrupt_record")
-    lines = (
-        reader.schema(f"{FEED_PAYLOADS.toDDL()}, _corrupt_record STRING")
-        .option("recursiveFileLookup", True)
-        .json(path)
-    )
+    lines = reader.schema(_DELIVERY).option("recursiveFileLookup", True).json(path)
     return lines.select(
         F.when(broken.isNull(), F.col("payload_id")).alias("payload_id"),
         "id_aluno",
-        "fetched_at",
+        F.col("fetched_at").try_cast(TIME),
         F.coalesce(broken, F.col("body")).alias("body"),
     )
 
@@ -101,7 +100,7 @@ def open_payloads(payloads: DataFrame) -> DataFrame:
     The verdict is ``ok``, ``empty`` or ``malformed``; see `document_items` for the rules.
     """
     addressed = F.col("payload_id").isNotNull() & F.col("id_aluno").isNotNull()
-    items = document_items(F.when(addressed, F.col("body")), DOCUMENT_ITEM)
+    items = document_items(F.when(addressed, F.col("body")), _DOCUMENT_ITEM)
     count = F.array_size("items")
     verdict = F.when(count > 0, "ok").when(count == 0, "empty").otherwise("malformed")
     return payloads.withColumn("items", items).withColumns(
@@ -145,12 +144,34 @@ def read_feed(payloads: DataFrame) -> DataFrame:
 def typed_items(delivered: DataFrame) -> DataFrame:
     """Delivered items under the store's names and types, repeated deliveries still included.
 
-    Merges and most aggregates are unaffected by repeats, so they skip the shuffle that
-    `distinct_items` needs.
+    Merges and most aggregates are unaffected by repeats, so they skip the work that
+    `distinct_items` does.
     """
     return coerce(delivered, ITEM_LAYOUT)
 
 
 def distinct_items(delivered: DataFrame) -> DataFrame:
-    """Typed items, once each. Rows equal in ``load_id`` and ``pos`` are equal throughout."""
-    return typed_items(delivered.distinct())
+    """Typed items, once each. Rows equal in ``load_id`` and ``pos`` are equal throughout.
+
+    Few loads come twice. A pass over two narrow columns finds them, and only their rows are
+    shuffled. They are broadcast as hash buckets, of which there is a fixed number, so the more
+    there are, the more innocent loads share a bucket and are shuffled along.
+    """
+    bucket = F.pmod(F.xxhash64("load_id"), F.lit(_LOAD_BUCKETS))
+    repeats = F.count("*") - F.bit_count(F.bit_or(position_bit()))
+    blocks = delivered.groupBy("load_id", position_block()).agg(repeats.alias("repeats"))
+    suspect = F.broadcast(blocks.where("repeats > 0").select(bucket.alias("bucket")).distinct())
+    single, repeated = (
+        delivered.join(suspect, bucket == F.col("bucket"), how) for how in ("anti", "semi")
+    )
+    return typed_items(single.unionByName(repeated.distinct()))
+
+
+def position_block() -> Column:
+    """The block of 64 positions in which an item lies within its load."""
+    return F.shiftright("pos", 6)
+
+
+def position_bit() -> Column:
+    """A mask with only the item's bit of its block set. Masks merge by OR, so copies vanish."""
+    return F.expr("shiftleft(1L, pos & 63)")

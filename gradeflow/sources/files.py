@@ -39,6 +39,11 @@ class Location:
         """The sorted URIs of a folder's visible entries. A file lists itself."""
         return sorted(status.getPath().toString() for status in self._visible())
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name in this folder that matches a glob pattern."""
+        matches = self._system.globStatus(self._hadoop.fs.Path(self._path, pattern))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
     def fingerprint(self) -> str:
         """A digest that changes whenever a file here is added, removed or saved again."""
         facts = sorted(

@@ -9,7 +9,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -97,16 +97,13 @@ def read_sheet(
             raise UnreadableSheetError(f"{file} lacks the columns {absent}")
         alike[header, None if "line_no" in header else file_no].append(file)
 
+    def cell(name: str, header: Sequence[str]) -> Column:
+        given = F.col(f"cell_{header.index(name)}") if name in header else F.lit(defaults[name])
+        return given.alias(name)
+
     scans = [
         _scan(spark, group, header, file_no).select(
-            "line_no",
-            "well_formed",
-            "source_text",
-            *(
-                (F.col(f"cell_{header.index(name)}") if name in header else F.lit(defaults[name]))
-                .alias(name)
-                for name in columns
-            ),
+            "line_no", "well_formed", "source_text", *(cell(name, header) for name in columns)
         )
         for (header, file_no), group in alike.items()
     ]
@@ -155,10 +152,11 @@ def _scan(
 
 def _check(lines: DataFrame, path: str, files: Sequence[str]) -> None:
     broken = ~F.col("well_formed")
+    garbled = F.concat_ws("", *lines.columns).contains("\N{REPLACEMENT CHARACTER}")
     found = lines.agg(
         F.count_if(broken).alias("broken"),
         F.min(F.when(broken, F.col("line_no"))).alias("first_broken"),
-        F.count_if(F.concat_ws("", *lines.columns).contains("\N{REPLACEMENT CHARACTER}")).alias("garbled"),
+        F.count_if(garbled).alias("garbled"),
     ).first()
     if found.broken:
         raise UnreadableSheetError(

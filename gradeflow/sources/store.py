@@ -9,13 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from gradeflow.operators.joins import unpartitioned
+from gradeflow.session import concurrently
 from gradeflow.sources.files import Location
 from gradeflow.sources.manifests import Manifests
 
@@ -122,7 +124,8 @@ class Snapshot:
         rows = self._stack(table.schema, [(n, part.rows) for n, part in enumerate(table.parts)])
         keys = self._stack(StructType([table.schema[name] for name in table.key]), replacing)
         replaced = [rows[name] == keys[name] for name in table.key]
-        return rows.join(keys, [*replaced, rows["_part"] < keys["_part"]], "anti").drop("_part")
+        current = rows.join(keys, [*replaced, rows["_part"] < keys["_part"]], "anti")
+        return unpartitioned(current.drop("_part"))
 
     def _stack(self, schema: StructType, folders: Sequence[tuple[int, str]]) -> DataFrame:
         scans = (self._scan(schema, folder).withColumn("_part", F.lit(n)) for n, folder in folders)
@@ -166,20 +169,29 @@ class Draft(Snapshot):
 
         A key that holds a null matches nothing, so such rows are simply added. If ``replacing``
         is given, the stored rows with its keys go instead, whether or not new rows take their
-        place.
+        place. Give it also when ``rows`` has many rows per key, which keeps reading cheap.
         """
         if name not in self:
             return self.replace(name, rows)
         if self._tables[name].key not in ((), tuple(key)):
             self.compact(name)
-        folder = self._write(name, self._conform(name, rows))
-        keys = folder if replacing is None else self._write(name, replacing.select(*key))
+        write_rows = partial(self._write, name, self._conform(name, rows))
+        if replacing is None:
+            folder = keys = write_rows()
+        else:
+            write_keys = partial(self._write, name, replacing.select(*key).distinct())
+            folder, keys = concurrently(self.spark, write_rows, write_keys)
         return self._add(name, _Part(folder, keys), tuple(key))
 
     def compact(self, name: str) -> None:
-        """Rewrite a table as a single folder, which makes reading it a plain scan."""
-        if len(self._tables[name].parts) > 1:
-            self.replace(name, self.read(name))
+        """Rewrite a table as a single folder, which makes reading it a plain scan.
+
+        Rows are clustered by key, so that aggregates combine early and filters skip most pages.
+        """
+        table = self._tables[name]
+        if len(table.parts) > 1:
+            rows = self.read(name).hint("rebalance", *table.key[:1])
+            self.replace(name, rows.sortWithinPartitions(*table.key) if table.key else rows)
 
     def publish(self) -> Snapshot:
         """Show readers all tables and marks of this draft at once."""

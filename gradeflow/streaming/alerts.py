@@ -1,18 +1,19 @@
 """Announcing new and changed grades as loads arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gradeflow.operators.joins import with_keys_of
-from gradeflow.operators.sequences import WholeGroups, per_group
-from gradeflow.operators.upsert import fully_keyed, latest
-from gradeflow.schemas import ASSESSMENT_KEY, ID
+from gradeflow.operators.joins import lookup
+from gradeflow.operators.sequences import Groups, per_group
+from gradeflow.operators.upsert import ITEM_ORDER, fully_keyed, latest
+from gradeflow.schemas import ASSESSMENT_KEY, ID, STUDENT_KEY
 from gradeflow.session import concurrently
-from gradeflow.sources.feed import typed_items
 from gradeflow.sources.store import Draft, Store
 from gradeflow.sources.workspace import materialize
-from gradeflow.streaming.sink import publish_batches
+from gradeflow.streaming.sink import publish_item_batches, students_of
 
 ANNOUNCEMENTS = "grade_announcements"
 LAST_GRADES = "last_seen_grades"
@@ -27,22 +28,16 @@ def stream_grade_alerts(
     A key's first load is compared with the stored assessments. A withdrawn grade is not
     announced, but is remembered, so its return is.
     """
-    items = typed_items(delivered).where(fully_keyed(ASSESSMENT_KEY))
-    needed = items.select(
-        *ASSESSMENT_KEY, "load_id", "pos", "cod_prova", "nota_obtida", "fetched_at"
-    )
-    return publish_batches(needed, store, checkpoint, _announce, interval)
+    columns = [*ASSESSMENT_KEY, *ITEM_ORDER, "cod_prova", "nota_obtida", "fetched_at"]
+    return publish_item_batches(delivered, columns, store, checkpoint, _announce, interval)
 
 
 def _announce(draft: Draft, items: DataFrame) -> None:
     if LAST_GRADES not in draft:
         draft.replace(LAST_GRADES, _stored_grades(draft.read("avaliacoes")))
-    readings = materialize(latest(items, ["load_id", *ASSESSMENT_KEY], ["pos"]))
-    known = with_keys_of(draft.read(LAST_GRADES), readings, ASSESSMENT_KEY)
-    unseen = readings.join(known, list(ASSESSMENT_KEY), "left").where(
-        F.col("last_load").isNull() | (F.col("load_id") > F.col("last_load"))
-    )
-    steps = materialize(per_group(unseen, ASSESSMENT_KEY, _notable_steps, sized_by=readings))
+    known = lookup(draft.read(LAST_GRADES), students_of(items), STUDENT_KEY, "semi")
+    keyed = items.where(fully_keyed(ASSESSMENT_KEY))
+    steps = materialize(per_group(keyed, ASSESSMENT_KEY, partial(_notable_steps, known=known)))
     announcements = steps.where("is_news").select(
         *ASSESSMENT_KEY,
         "load_id",
@@ -70,11 +65,13 @@ def _stored_grades(assessments: DataFrame) -> DataFrame:
     )
 
 
-def _notable_steps(readings: DataFrame, keys: WholeGroups) -> DataFrame:
-    """The readings that bring news, and each key's last one."""
+def _notable_steps(items: DataFrame, keys: Groups, known: DataFrame) -> DataFrame:
+    """Of each key's loads that were not seen before, those that bring news and the last."""
+    readings = keys.lookup(latest(items, [*ASSESSMENT_KEY, "load_id"], ["pos"]), known)
+    unseen = readings.where(F.isnull("last_load") | (F.col("load_id") > F.col("last_load")))
     grade, position = F.col("nota_obtida"), F.col("position")
     previous = F.when(position == 1, F.col("last_grade")).otherwise(F.col("previous_nota_obtida"))
-    compared = keys.walk(readings, ["load_id"], previous=["nota_obtida"]).select(
+    compared = keys.walk(unseen, ["load_id"], previous=["nota_obtida"]).select(
         *ASSESSMENT_KEY,
         "load_id",
         "cod_prova",

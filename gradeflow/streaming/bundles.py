@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gradeflow.functions.dates import period_number
-from gradeflow.operators.joins import with_keys_of
+from gradeflow.operators.joins import lookup, with_keys_of
 from gradeflow.schemas import STUDENT_KEY
 from gradeflow.sources.store import Draft, Store
 from gradeflow.streaming.sink import publish_batches
@@ -64,7 +64,7 @@ def bundle_slots(slots: DataFrame, pause: timedelta = DEFAULT_PAUSE) -> DataFram
     numbered = spans.withColumn("opens", silence > pause // timedelta(microseconds=1)).select(
         *_SLOT, F.count_if("opens").over(in_time).alias("bundle")
     )
-    bundles = slots.join(numbered, list(_SLOT)).groupBy(*STUDENT_KEY, "bundle")
+    bundles = lookup(slots, numbered, _SLOT).groupBy(*STUDENT_KEY, "bundle")
     return bundles.agg(
         F.min("first_at").alias("first_at"),
         F.max("last_at").alias("last_at"),
@@ -77,4 +77,4 @@ def bundle_slots(slots: DataFrame, pause: timedelta = DEFAULT_PAUSE) -> DataFram
 def _rebundle(draft: Draft, alerts: DataFrame, pause: timedelta) -> None:
     arrived = draft.append(ALERT_SLOTS, slot_alerts(alerts, pause))
     slots = with_keys_of(draft.read(ALERT_SLOTS), arrived, STUDENT_KEY)
-    draft.patch(ALERT_BUNDLES, bundle_slots(slots, pause), STUDENT_KEY)
+    draft.patch(ALERT_BUNDLES, bundle_slots(slots, pause), STUDENT_KEY, replacing=arrived)

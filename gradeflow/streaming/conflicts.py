@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gradeflow.operators.upsert import ITEM_ORDER, standing_overrides
-from gradeflow.schemas import ASSESSMENT_KEY
-from gradeflow.sources.feed import typed_items
+from gradeflow.operators.joins import lookup, with_keys_of
+from gradeflow.operators.upsert import ITEM_ORDER, latest, standing_overrides
+from gradeflow.schemas import ASSESSMENT_KEY, STUDENT_KEY
 from gradeflow.sources.store import Draft, Store
-from gradeflow.sources.workspace import materialize
-from gradeflow.streaming.sink import publish_batches
+from gradeflow.streaming.sink import publish_item_batches
 
 OVERRIDE_VERDICTS = "override_verdicts"
+WATCHED_OVERRIDES = "watched_overrides"
 
 
 def stream_override_conflicts(
@@ -23,33 +23,32 @@ def stream_override_conflicts(
 ) -> StreamingQuery:
     """Keep ``override_verdicts`` current from feed items that arrive in any order.
 
-    Spark's state store holds the latest portal grade per correction, so the state grows with the
-    corrections and not with the feed.
+    Each correction in force is compared with the last graded item of its key, once there is
+    one. The corrections are read when the job first starts. The verdicts are all that it has to
+    remember, so its state grows with the corrections and not with the feed.
     """
-    verdicts = override_verdicts(typed_items(delivered), materialize(standing_overrides(overrides)))
-
-    def apply(draft: Draft, updated: DataFrame) -> None:
-        draft.patch(OVERRIDE_VERDICTS, updated, ASSESSMENT_KEY)
-
-    return publish_batches(verdicts, store, checkpoint, apply, interval)
-
-
-def override_verdicts(items: DataFrame, standing: DataFrame) -> DataFrame:
-    """Compare each standing correction with the last graded item of its key, if there is one."""
-    corrections = standing.select(
-        "line_no", *ASSESSMENT_KEY, F.col("nota_obtida").alias("manual_grade")
-    )
-    compared = (
-        items.where(F.col("nota_obtida").isNotNull())
-        .join(corrections, list(ASSESSMENT_KEY))
-        .groupBy(*corrections.columns)
-        .agg(F.max(F.struct(*ITEM_ORDER, "nota_obtida")).alias("last"))
-    )
-    portal_grade = F.col("last.nota_obtida")
-    verdict = F.when(portal_grade == F.col("manual_grade"), "confirmed").otherwise("contradicted")
-    return compared.select(
-        *corrections.columns,
-        portal_grade.alias("portal_grade"),
-        "last.load_id",
+    draft = store.draft()
+    if WATCHED_OVERRIDES not in draft:
+        manual_grade = F.col("nota_obtida").alias("manual_grade")
+        watched = standing_overrides(overrides).select("line_no", *ASSESSMENT_KEY, manual_grade)
+        draft.replace(WATCHED_OVERRIDES, watched)
+        draft.publish()
+    columns = [*ASSESSMENT_KEY, *ITEM_ORDER, "nota_obtida"]
+    return publish_item_batches(delivered, columns, store, checkpoint, _judge, interval)
+
+
+def _judge(draft: Draft, items: DataFrame) -> None:
+    watched, grade = draft.read(WATCHED_OVERRIDES), F.col("nota_obtida")
+    verdict = F.when(grade == F.col("manual_grade"), "confirmed").otherwise("contradicted")
+    candidates = lookup(items.where(grade.isNotNull()), watched, ASSESSMENT_KEY).select(
+        *watched.columns,
+        grade.alias("portal_grade"),
+        *ITEM_ORDER,
         verdict.alias("verdict"),
+        F.lit(False).alias("is_stored"),
     )
+    if OVERRIDE_VERDICTS in draft:
+        stored = draft.read(OVERRIDE_VERDICTS).withColumn("is_stored", F.lit(True))
+        candidates = candidates.unionByName(with_keys_of(stored, items, STUDENT_KEY))
+    winners = latest(candidates, ["line_no"], [*ITEM_ORDER, "is_stored"])
+    draft.patch(OVERRIDE_VERDICTS, winners.where("NOT is_stored").drop("is_stored"), ["line_no"])

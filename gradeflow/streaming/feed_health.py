@@ -1,20 +1,21 @@
 """Volume and quality of the item feed per hour."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gradeflow.functions.dates import utc_hour
 from gradeflow.operators.joins import with_keys_of
-from gradeflow.operators.upsert import fully_keyed
+from gradeflow.operators.upsert import ITEM_ORDER, fully_keyed
 from gradeflow.schemas import ASSESSMENT_KEY
-from gradeflow.sources.feed import typed_items
+from gradeflow.sources.feed import position_bit, position_block
 from gradeflow.sources.store import Draft, Store
-from gradeflow.streaming.sink import publish_batches
+from gradeflow.streaming.sink import publish_item_batches
 
 FEED_HEALTH = "feed_health"
 SEEN_ITEMS = "seen_items"
 
+_COLUMNS = (*ASSESSMENT_KEY, *ITEM_ORDER, "fetched_at", "cod_disc", "valor_maximo", "nota_obtida")
 _HOUR = ("hour_start",)
 _BLOCK = ("hour_start", "load_id", "block")
 _COUNTS = ("item_count", "graded", "rejected", "keyless", "uncoded")
@@ -32,25 +33,25 @@ def stream_feed_health(
     load and block of 64 positions. Masks merge by OR, so copies vanish before the shuffle and
     the memory is about one row per load rather than one per item.
     """
-    qualities = {
+    return publish_item_batches(delivered, _COLUMNS, store, checkpoint, _revise_hours, interval)
+
+
+def _item_masks(items: DataFrame) -> DataFrame:
+    """For each item and count, a mask in which the item's bit says whether it is counted."""
+    counted = {
         "item_count": F.lit(True),
         "graded": F.col("nota_obtida").isNotNull(),
         "rejected": F.col("rejected"),
         "keyless": ~fully_keyed(ASSESSMENT_KEY),
         "uncoded": F.col("cod_disc").isNull(),
     }
-    bits = typed_items(delivered).select(
+    return items.select(
         utc_hour(F.col("fetched_at")).alias("hour_start"),
         "load_id",
-        F.shiftright("pos", 6).alias("block"),
-        F.lit(1).cast("long").alias("received"),
-        *(_position_bit(qualities[name]).alias(name) for name in _COUNTS),
+        position_block().alias("block"),
+        F.lit(1).alias("received"),
+        *(F.when(counted[name], position_bit()).otherwise(0).alias(name) for name in _COUNTS),
     )
-    return publish_batches(bits, store, checkpoint, _revise_hours, interval)
-
-
-def _position_bit(condition: Column) -> Column:
-    return F.when(condition, F.expr("shiftleft(1L, pos & 63)")).otherwise(0)
 
 
 def _merge_masks(masks: DataFrame) -> DataFrame:
@@ -59,8 +60,8 @@ def _merge_masks(masks: DataFrame) -> DataFrame:
     )
 
 
-def _revise_hours(draft: Draft, bits: DataFrame) -> None:
-    arrived = draft.append(SEEN_ITEMS, _merge_masks(bits))
+def _revise_hours(draft: Draft, items: DataFrame) -> None:
+    arrived = draft.append(SEEN_ITEMS, _merge_masks(_item_masks(items)))
     seen = _merge_masks(with_keys_of(draft.read(SEEN_ITEMS), arrived, _HOUR))
     hours = seen.groupBy(*_HOUR).agg(
         F.sum("received").alias("received"),

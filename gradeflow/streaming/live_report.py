@@ -6,17 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gradeflow.operators.joins import with_keys_of
+from gradeflow.operators.joins import lookup
 from gradeflow.operators.reports import performance_report
 from gradeflow.operators.scoring import Gradebook
 from gradeflow.operators.upsert import ITEM_ORDER, latest, standing_overrides
 from gradeflow.schemas import ASSESSMENT_KEY, SECTION_KEY, STUDENT_KEY
 from gradeflow.scheme import DEFAULT_SCHEME, GradingScheme
 from gradeflow.session import concurrently
-from gradeflow.sources.feed import typed_items
 from gradeflow.sources.store import Draft, Store
-from gradeflow.sources.workspace import materialize
-from gradeflow.streaming.sink import publish_batches
+from gradeflow.streaming.sink import publish_item_batches, students_of
 
 LIVE_REPORT = "live_report"
 LIVE_SECTIONS = "live_sections"
@@ -49,9 +47,9 @@ def stream_live_report(
     if LIVE_REPORT not in draft:
         _build(draft, overrides, scheme)
         draft.publish()
-    columns = dict.fromkeys([*_SECTION_COLUMNS, *_GRADE_COLUMNS, *ITEM_ORDER])
-    items = typed_items(delivered).select(*columns, F.lit(_FEED).alias("source"))
-    return publish_batches(items, store, checkpoint, partial(_update, scheme=scheme), interval)
+    columns = [*_SECTION_COLUMNS, *_GRADE_COLUMNS, *ITEM_ORDER]
+    update = partial(_update, scheme=scheme)
+    return publish_item_batches(delivered, columns, store, checkpoint, update, interval)
 
 
 def _build(draft: Draft, overrides: DataFrame, scheme: GradingScheme) -> None:
@@ -77,11 +75,11 @@ def _build(draft: Draft, overrides: DataFrame, scheme: GradingScheme) -> None:
 
 
 def _update(draft: Draft, items: DataFrame, scheme: GradingScheme) -> None:
-    students = materialize(items.select(*STUDENT_KEY).distinct())
+    students = students_of(items)
 
     def candidates(table: str) -> DataFrame:
-        known = with_keys_of(draft.read(table), students, STUDENT_KEY)
-        return known.unionByName(items.select(*known.columns))
+        known = lookup(draft.read(table), students, STUDENT_KEY, "semi")
+        return known.unionByName(items.withColumn("source", F.lit(_FEED)).select(*known.columns))
 
     winning_sections = _winning_sections(candidates(LIVE_SECTIONS))
     winning_grades = _winning_grades(candidates(LIVE_GRADES), scheme)

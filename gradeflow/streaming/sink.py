@@ -1,12 +1,16 @@
 """Applying a stream to the store exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from gradeflow.operators.coercion import coerce
+from gradeflow.schemas import STUDENT_KEY
+from gradeflow.sources.feed import ITEM_LAYOUT
 from gradeflow.sources.store import Draft, Store
+from gradeflow.sources.workspace import materialize
 
 
 def arriving_files(
@@ -39,8 +43,6 @@ def publish_batches(
         mark = f"stream:{query_id}"
         draft = store.draft()
         if batch_id <= draft.marks.get(mark, -1):
-            # Stateful operators upstream save their state only if the batch is computed.
-            batch.write.format("noop").mode("append").save()
             return
         apply(draft, batch)
         draft.marks[mark] = batch_id
@@ -48,9 +50,38 @@ def publish_batches(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(on_batch)
+        stream.writeStream.foreachBatch(on_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()
     )
+
+
+def publish_item_batches(
+    delivered: DataFrame,
+    columns: Sequence[str],
+    store: Store,
+    checkpoint: str,
+    apply: Callable[[Draft, DataFrame], None],
+    interval: str | None = None,
+) -> StreamingQuery:
+    """`publish_batches` for delivered feed items, which ``apply`` gets typed.
+
+    Spark cannot prune the source from inside a batch, so the job names the typed ``columns`` it
+    needs. Typing happens inside, so a pass that only wants keys parses no numbers.
+    """
+    layout = ITEM_LAYOUT.only(columns)
+
+    def apply_typed(draft: Draft, batch: DataFrame) -> None:
+        apply(draft, coerce(batch, layout))
+
+    needed = delivered.select(*map(layout.input_name, layout.schema.names))
+    return publish_batches(needed, store, checkpoint, apply_typed, interval)
+
+
+def students_of(batch: DataFrame) -> DataFrame:
+    """The students of a batch, written down so that Spark sees how few they are.
+
+    While they fit a broadcast, finding their rows in a stored table does not shuffle it.
+    """
+    return materialize(batch.select(*STUDENT_KEY).distinct())

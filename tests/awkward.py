@@ -34,11 +34,15 @@ NAMES = [
     "#" + "long " * 300,
 ]
 STATUSES = [None, "", "Aprovado", "Reprovado", "Reprovado", "Reprovado por Falta", " CURSANDO", "É"]
-LABELS = [*DEFAULT_SCHEME.labels, "P1", "P1", "P2", "T1", None, "", "p1", "P-1", "T10", "ſub1", "NA"]
+LABELS = [
+    *DEFAULT_SCHEME.labels,
+    *("P1", "P1", "P2", "T1", None, "", "p1", "P-1", "T10", "ſub1", "NA"),
+]
 GRADES = [None, None, None, 0, 2, 4, 4.25, 5.99, 5.992, 6, 6.6667, 8, 10, 10, -2, 85, 99999.9999]
 GRADE_TEXTS = [
     *(None, None, "4", "4.0", "7.5", "7.5", "10", " 7.5 ", "+7.", ".5", "-0", "-1.25", "7.5E+00"),
-    *("7.50005", "-0.00005", "99999.99995", "1e-9", "7,5", "", "NaN", "NA", "7\n", "\t7", "٧", "7d"),
+    *("7.50005", "-0.00005", "99999.99995", "1e-9", "7,5", "", "NaN", "NA"),
+    *("7\n", "\t7", "\N{ARABIC-INDIC DIGIT SEVEN}", "7d"),
 ]
 WEIGHT_VALUES = [None, 0, 0, 0.1, 0.125, 0.25, 0.25, 0.333333, 0.5, -0.2, -0.5]
 WEIGHT_TEXTS = [None, "0", "0.1", "0.25", " 0.5", "-0.1", "0.3333335", "0,25", "25%", "N/A", "2500"]
@@ -48,7 +52,8 @@ DATES = [
 ]
 UNUSABLE_BODIES = [
     *(None, "", "{}", "[]", "null", '{"data": null}', '{"data": []}', '{"Data": [{}]}'),
-    *('{"data": [{}, null]}', '{"data": {}}', '{"data": "[{}]"}', '{"data": [{}]} {}', '{"data": [{'),
+    *('{"data": [{}, null]}', '{"data": {}}', '{"data": "[{}]"}', '{"data": [{}]} {}'),
+    '{"data": [{',
 ]
 START = datetime(2026, 8, 1, tzinfo=timezone.utc)
 
@@ -84,6 +89,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             data_prova=DATES,
         )
 
+    def weights(numbers: list) -> dict:
+        return draw(cod_disc=CODES, **dict.fromkeys(WEIGHT_COLUMNS, numbers))
+
     def item() -> dict:
         return draw(
             idturmadisc=[*SECTIONS[:6], None, 50],
@@ -120,13 +128,11 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             if chance.random() < 0.9
         ],
         "avaliacoes": with_repeats([assessment(GRADES) for _ in range(1600)]),
-        "pesos": with_repeats(
-            [draw(cod_disc=CODES, **dict.fromkeys(WEIGHT_COLUMNS, WEIGHT_VALUES)) for _ in range(14)]
-        ),
+        "pesos": with_repeats([weights(WEIGHT_VALUES) for _ in range(14)]),
         "historico_alertas": [
             {"id_alerta": number * 7}
-            | draw(id_aluno=STUDENTS, id_turma_disc=[*SECTIONS, None, 77], cod_prova=[None, 1, 2, 9])
-            | draw(nota_nova=GRADES)
+            | draw(id_aluno=STUDENTS, id_turma_disc=[*SECTIONS, None, 77])
+            | draw(cod_prova=[None, 1, 2, 9], nota_nova=GRADES)
             | {"data_alerta": None if number % 17 == 0 else START + timedelta(**moment)}
             for number in range(-20, 300)
             for moment in [draw(minutes=range(0, 900, 15), microseconds=[0, 0, 1])]
@@ -137,8 +143,5 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             for number, body in enumerate([*UNUSABLE_BODIES, *(document() for _ in range(40))])
         ],
         "notas_manuais": [assessment(GRADE_TEXTS) | {"line_no": n * 3} for n in range(-2, 300)],
-        "pesos_csv": [
-            {"line_no": line_no} | draw(cod_disc=CODES, **dict.fromkeys(WEIGHT_COLUMNS, WEIGHT_TEXTS))
-            for line_no in range(12)
-        ],
+        "pesos_csv": [{"line_no": line_no} | weights(WEIGHT_TEXTS) for line_no in range(12)],
     }

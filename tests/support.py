@@ -2,8 +2,7 @@
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime, timezone
 from decimal import Decimal
 from pathlib import Path
@@ -103,22 +102,6 @@ def item(load_id: int, nota: str | None = None, **changes: object) -> dict:
     } | changes
 
 
-@contextmanager
-def settings(spark: SparkSession, changed: Mapping[str, object]) -> Iterator[None]:
-    """Change session settings for the length of a ``with`` block."""
-    before = {key: spark.conf.get(key, None) for key in changed}
-    for key, value in changed.items():
-        spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def final_plan(rows: DataFrame) -> str:
     """The physical plan as it stands after running ``rows``."""
     rows.collect()

@@ -16,7 +16,8 @@ from gradeflow.operators.reports import performance_report
 from gradeflow.plans.diagnosis import diagnose, diagnosis_changes
 from gradeflow.queries.diagnoses import diagnosis_text
 from gradeflow.schemas import ID, TEXT, schema_of
-from tests.support import frame, gradebook, settings, values
+from gradeflow.session import settings
+from tests.support import frame, gradebook, values
 
 UNAVAILABLE = RuntimeError("503 unavailable")
 NO_WAITING = CallPolicy(wait_seconds=0, concurrency=1)

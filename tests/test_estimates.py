@@ -191,7 +191,7 @@ def test_segments_cope_with_degenerate_results(spark, points):
         ("student_segments", "segment", 1, 4),
     ],
 )
-def test_models_cope_with_odd_and_empty_tables(spark, awkward_dir, tmp_path, name, column, low, high):
+def test_models_take_odd_and_empty_tables(spark, awkward_dir, tmp_path, name, column, low, high):
     estimates = QUERIES[name](spark, awkward_dir).toPandas()[column]
     assert len(estimates) > 0
     assert estimates.between(low, high).all()

@@ -14,6 +14,8 @@ from gradeflow.sources.exports import FORMATS, Export
 from tests.awkward import CODES, NAMES
 from tests.support import frame, gradebook, values
 
+CELLS = st.none() | st.text('a ",\\\n\r\t#\x00\x85é', max_size=5)
+
 
 def report(spark, codes, names=("name",)):
     rows = [{"id": 1, "code": code, "name": name} for code in codes for name in names]
@@ -35,7 +37,7 @@ def test_odd_codes_and_names_survive_every_format(spark, tmp_path):
 
 
 @settings(max_examples=8, deadline=None, database=None)
-@given(st.lists(st.none() | st.text('a ",\\\n\r\t#\x00\x85é', max_size=5), min_size=40, max_size=40))
+@given(st.lists(CELLS, min_size=40, max_size=40))
 def test_any_text_survives_csv(spark, tmp_path_factory, texts):
     rows = report(spark, texts[:3], texts).coalesce(1)
     export = Export(spark, str(tmp_path_factory.mktemp("export")))

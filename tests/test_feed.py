@@ -31,7 +31,8 @@ def test_only_one_strict_json_object_with_a_list_of_objects_is_usable(spark):
 
 
 def test_absent_null_and_empty_lists_are_empty(spark):
-    bodies = ["{}", '{"data": null}', ' {"data": []}\n', '{"Data": [{}]}', '{"data": 1, "data": []}']
+    bodies = ["{}", '{"data": null}', ' {"data": []}\n', '{"Data": [{}]}']
+    bodies.append('{"data": 1, "data": []}')
     assert verdicts(spark, bodies) == dict.fromkeys(bodies, "empty")
 
 
@@ -49,7 +50,8 @@ def test_items_keep_their_place_and_survive_a_broken_neighbour(spark):
 
 def test_names_are_case_sensitive_and_the_last_repeat_counts(spark):
     body = '{"data": [{"nota": 1, "OBS": {"NOTA": 2}}, {"NOTA": 3, "NOTA": 4}]}'
-    assert values(feed.read_feed(payloads(spark, body)), "pos", "nota_obtida") == [(0, None), (1, 4)]
+    items = feed.read_feed(payloads(spark, body))
+    assert values(items, "pos", "nota_obtida") == [(0, None), (1, 4)]
 
 
 def test_values_that_are_not_strings_keep_their_written_text(spark):
@@ -69,7 +71,8 @@ def test_unreadable_numbers_are_flagged_and_listed(spark):
         {"IDTURMADISC": 5, "NOTA": "7,5"}
     ]}"""
     unpacked = feed.unpack_payloads(payloads(spark, body))
-    assert values(feed.payload_items(unpacked), "pos", "id_turma_disc", "nota_obtida", "rejected") == [
+    items = feed.payload_items(unpacked)
+    assert values(items, "pos", "id_turma_disc", "nota_obtida", "rejected") == [
         (0, 6199990017, Decimal("7.5"), False),
         (1, None, Decimal("7.5001"), True),
         (2, 5, None, True),

@@ -13,7 +13,8 @@ from gradeflow.functions.dates import parse_date, utc_date, utc_hour, utc_week
 from gradeflow.functions.numbers import parse_decimal, parse_id, short_text
 from gradeflow.functions.text import bare_label, loose_text
 from gradeflow.schemas import GRADE, TEXT, TIME, WEIGHT, schema_of
-from tests.support import frame, settings
+from gradeflow.session import settings
+from tests.support import frame
 
 
 def evaluate(spark, function, inputs, kind=TEXT):
@@ -84,7 +85,8 @@ def test_numbers_print_with_no_exponent_and_no_spare_zeros(spark):
 
 def test_only_real_dates_in_two_exact_forms_are_dates(spark):
     expected = dict.fromkeys(["2026-04-10", "2026-04-10T08:00", "10/04/2026 8h"], date(2026, 4, 10))
-    expected |= dict.fromkeys(["2026-09-31", "29/02/2026", "2026-4-10", " 2026-04-10", "0000-01-01"])
+    expected |= dict.fromkeys(["2026-09-31", "29/02/2026", "2026-4-10", " 2026-04-10"])
+    expected |= dict.fromkeys(["0000-01-01", "soon", None])
     assert evaluate(spark, parse_date, expected) == expected
 
 

@@ -5,11 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from gradeflow.operators.joins import join_summary, without_keys_of
-from gradeflow.operators.sequences import MAX_GROUP_ROWS, SlicedGroups, WholeGroups, number_rows
+from gradeflow.operators.joins import lookup, without_keys_of
+from gradeflow.operators.sequences import MAX_GROUP_ROWS, Groups, SlicedGroups, number_rows
 from gradeflow.operators.upsert import latest
 from gradeflow.queries.catalog import QUERIES
-from tests.support import final_plan, given_tables, settings, values
+from gradeflow.session import settings
+from tests.support import final_plan, given_tables, values
 
 # Makes Spark treat thousands of rows as it would billions.
 AS_IF_HUGE = {
@@ -70,7 +71,7 @@ def test_the_latest_row_is_picked_before_the_shuffle(skewed):
 def test_a_hot_key_is_split_when_it_meets_an_aggregate(spark, skewed):
     summary = skewed.groupBy("key").count()
     with settings(spark, AS_IF_HUGE):
-        assert "skew=true" in final_plan(join_summary(skewed, summary, ["key"]))
+        assert "skew=true" in final_plan(lookup(skewed, summary, ["key"]))
         assert "skew=true" in final_plan(without_keys_of(skewed, summary, ["key"]))
 
 
@@ -84,7 +85,8 @@ def test_a_hot_key_is_split_when_a_patched_table_is_read(spark, store, skewed):
 
 def test_a_hot_group_is_numbered_by_many_tasks(spark, skewed):
     with settings(spark, AS_IF_HUGE | {MAX_GROUP_ROWS: 1000}):
-        numbered = number_rows(skewed, ["key"], ["value"]).withColumn("task", F.spark_partition_id())
+        numbered = number_rows(skewed, ["key"], ["value"])
+        numbered = numbered.withColumn("task", F.spark_partition_id())
         hot = values(numbered.where("key = -1"), "value", "position", "task")
     assert [position for _, position, _ in hot] == list(range(1, 10_001))
     assert len({task for _, _, task in hot}) > 10
@@ -94,7 +96,7 @@ def test_slices_are_stitched_into_what_one_window_gives(spark):
     rows = spark.range(500).selectExpr("id % 3 AS key", "-id AS n", "nullif(id % 4, 0) AS value")
     whole, sliced = (
         groups(["key"]).walk(rows, ["n"], previous=["value"], following=["n", "value"])
-        for groups in (WholeGroups, SlicedGroups)
+        for groups in (Groups, SlicedGroups)
     )
     assert sliced.dtypes == whole.dtypes
     assert values(sliced) == values(whole)

@@ -4,7 +4,8 @@ import pytest
 
 from gradeflow.queries.catalog import QUERIES
 from gradeflow.queries.sql import statement
-from tests.support import assert_same_table, run_sql, settings
+from gradeflow.session import settings
+from tests.support import assert_same_table, run_sql
 
 # Estimates and free text, which have tests of their own.
 WITHOUT_SQL = {

@@ -42,7 +42,8 @@ def test_a_written_sheet_reads_back_unchanged(spark, tmp_path):
     rows = [{"line_no": 10 * number, "a": text} for number, text in enumerate(texts)]
     table = frame(spark, schema_of(a=TEXT, line_no=ID), rows).repartition(3)
     write_sheet(table, str(tmp_path / "sheet"))
-    assert values(read_sheet(spark, str(tmp_path / "sheet"), ["a"])) == values(table, "line_no", "a")
+    read_back = read_sheet(spark, str(tmp_path / "sheet"), ["a"])
+    assert values(read_back) == values(table, "line_no", "a")
 
 
 @pytest.mark.parametrize(

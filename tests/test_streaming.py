@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from gradeflow.schemas import ALERTS, FEED_ITEMS, OVERRIDE_LINES
+from gradeflow.session import settings
 from gradeflow.sources.sheets import typed_overrides
 from gradeflow.streaming.alerts import ANNOUNCEMENTS, stream_grade_alerts
 from gradeflow.streaming.bundles import ALERT_BUNDLES, stream_alert_bundles
@@ -14,7 +15,7 @@ from gradeflow.streaming.conflicts import OVERRIDE_VERDICTS, stream_override_con
 from gradeflow.streaming.feed_health import FEED_HEALTH, stream_feed_health
 from gradeflow.streaming.live_report import LIVE_REPORT, stream_live_report
 from gradeflow.streaming.sink import arriving_files, publish_batches
-from tests.support import arrow_table, fill_store, frame, gradebook, item, settings, values
+from tests.support import arrow_table, fill_store, frame, gradebook, item, values
 
 NOON = datetime(2026, 8, 1, 12, tzinfo=timezone.utc)
 

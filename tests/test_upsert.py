@@ -35,7 +35,8 @@ def test_a_merge_equals_applying_each_row_in_turn(spark, stored, incoming):
 
 def test_only_new_and_changed_grades_alert(spark):
     def assessments(grades):
-        rows = [{"id_aluno": 1, "id_turma_disc": 1, "prova": p, "nota_obtida": g} for p, g in grades]
+        section = {"id_aluno": 1, "id_turma_disc": 1}
+        rows = [section | {"prova": label, "nota_obtida": grade} for label, grade in grades]
         return frame(spark, ASSESSMENTS, rows)
 
     before = assessments([("P1", 4), ("P2", None), ("P3", 5), ("P3", 9), ("P4", 8)])
