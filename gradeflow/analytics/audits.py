@@ -6,11 +6,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gradeflow.analytics.courses import students_per_course
 from gradeflow.functions.grading import passed, zero_if_null
 from gradeflow.functions.numbers import total
 from gradeflow.functions.text import bare_label
 from gradeflow.operators.joins import lookup, with_keys_of
-from gradeflow.operators.scoring import Gradebook, coded_sections, pivot_grades, score_courses
+from gradeflow.operators.scoring import Gradebook, pivot_grades, score_courses
 from gradeflow.operators.upsert import fully_keyed, latest
 from gradeflow.schemas import (
     ASSESSMENT_KEY,
@@ -39,7 +40,7 @@ def store_integrity(sections: DataFrame, assessments: DataFrame, alerts: DataFra
             {"no_code": F.isnull("cod_disc"), "no_assessments": not_found},
         ),
         _tally(
-            assessments.join(known, list(SECTION_KEY), "left"),
+            lookup(assessments, known, SECTION_KEY, "left"),
             {
                 "null_key": ~fully_keyed(ASSESSMENT_KEY),
                 "orphan": F.isnotnull("id_turma_disc") & not_found,
@@ -56,11 +57,7 @@ def store_integrity(sections: DataFrame, assessments: DataFrame, alerts: DataFra
 
 def weights_audit(sections: DataFrame, weights: DataFrame) -> DataFrame:
     """Per course code, its students and the first thing wrong with its weights, or ``ok``."""
-    taken = (
-        coded_sections(sections)
-        .groupBy("cod_disc")
-        .agg(F.count_distinct("id_aluno").alias("students"))
-    )
+    taken = students_per_course(sections)
     row_total = total(zero_if_null(F.col(name), WEIGHT) for name in WEIGHT_COLUMNS)
     weighted = (
         weights.where(F.col("cod_disc").isNotNull())

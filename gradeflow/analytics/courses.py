@@ -24,9 +24,6 @@ from gradeflow.sources.workspace import materialize
 
 def course_results(book: Gradebook) -> DataFrame:
     """Per course code: students, pass rate, and the lowest, mean, median and highest score."""
-    own_rows = Window.partitionBy("cod_disc", "id_aluno").orderBy("score")
-    rows = book.scores().withColumn("is_first", F.row_number().over(own_rows) == 1)
-    counts = _score_counts(rows, F.count_if("is_first").alias("students"))
     score, copies, rank, size = F.col("score"), F.col("copies"), F.col("rank"), F.col("size")
 
     def score_at(place: Column) -> Column:
@@ -34,8 +31,8 @@ def course_results(book: Gradebook) -> DataFrame:
 
     median = (score_at(size / 2) + score_at((size + 1) / 2)) / 2
     passes = F.sum(F.when(passed(score, book.scheme), copies).otherwise(0))
-    return counts.groupBy("cod_disc").agg(
-        F.sum("students").alias("students"),
+    counts = _score_counts(book.scores())
+    results = counts.groupBy("cod_disc").agg(
         F.sum(copies).alias("report_rows"),
         passes.alias("passed"),
         (passes / F.sum(copies)).alias("pass_rate"),
@@ -44,6 +41,13 @@ def course_results(book: Gradebook) -> DataFrame:
         median.cast("double").alias("median_score"),
         F.max(score).cast("double").alias("highest"),
     )
+    return students_per_course(book.sections).join(results, "cod_disc")
+
+
+def students_per_course(sections: DataFrame) -> DataFrame:
+    """The exact number of distinct ``students`` per course code."""
+    students = F.count_distinct("id_aluno").alias("students")
+    return coded_sections(sections).groupBy("cod_disc").agg(students)
 
 
 def course_standing(book: Gradebook) -> DataFrame:
@@ -126,7 +130,7 @@ def grade_rollup(sections: DataFrame, assessments: DataFrame) -> DataFrame:
     levels = ["cod_disc", "cod_turma", "prova"]
     classes = coded_sections(sections).select(*SECTION_KEY, "cod_disc", "cod_turma")
     totals = (
-        assessments.join(classes, list(SECTION_KEY))
+        lookup(assessments, classes, SECTION_KEY)
         .rollup(*levels)
         .agg(
             (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
@@ -190,19 +194,17 @@ def course_families(sections: DataFrame) -> DataFrame:
         F.min("cod_disc").alias("family"), F.count("*").alias("family_codes")
     )
     students = (
-        coded.join(codes, "cod_disc")
+        lookup(coded, codes, ["cod_disc"])
         .groupBy("component")
         .agg(F.count_distinct("id_aluno").alias("family_students"))
     )
-    return lookup(codes, families.join(students, "component"), ["component"]).drop(
-        "component"
-    )
+    return lookup(codes, families.join(students, "component"), ["component"]).drop("component")
 
 
-def _score_counts(scores: DataFrame, *also: Column) -> DataFrame:
+def _score_counts(scores: DataFrame) -> DataFrame:
     """Per course and score: its ``copies``, the ``rank`` of the last, and the course's ``size``."""
     course = Window.partitionBy("cod_disc")
-    counts = scores.groupBy("cod_disc", "score").agg(F.count("*").alias("copies"), *also)
+    counts = scores.groupBy("cod_disc", "score").agg(F.count("*").alias("copies"))
     return counts.withColumns(
         {
             "rank": F.sum("copies").over(course.orderBy("score")),

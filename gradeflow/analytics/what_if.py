@@ -1,24 +1,48 @@
 """What a change would do to the scores, worked out before anything is stored."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradeflow.functions.grading import passed, zero_if_null
+from gradeflow.functions.grading import grade_literal, passed, zero_if_null
 from gradeflow.functions.numbers import exact_mean
+from gradeflow.functions.text import bare_label
 from gradeflow.operators.scoring import Gradebook, join_assessments, score_courses, section_grades
-from gradeflow.schemas import COURSE_KEY, SCORE
+from gradeflow.schemas import COURSE_KEY, GRADE, SCORE
 from gradeflow.scheme import grade_column
 
 
 def override_impact(book: Gradebook, overrides: DataFrame) -> DataFrame:
-    """The courses whose score the corrections would change, and whether the result flips.
+    """The `score_changes` that the corrections would make. Only their students are scored."""
+    concerned = book.of_students(overrides)
+    return score_changes(concerned, concerned.with_overrides(overrides))
+
+
+def label_repair_impact(book: Gradebook) -> DataFrame:
+    """The `score_changes` if labels such as ``p1`` and ``P-1`` counted as the one they resemble."""
+    label, repaired = F.col("prova"), bare_label(F.col("prova"))
+    mistyped = ~label.isin(*book.scheme.labels) & repaired.isin(*book.scheme.labels)
+    return _rewriting_impact(book, "prova", mistyped, repaired)
+
+
+def rescaling_impact(book: Gradebook) -> DataFrame:
+    """The `score_changes` if grades on another scale were converted to the school's.
 
-    Only students who have a correction are scored.
+    Scores take a grade at face value, so 35 out of 100 passes a course and 5 out of 5 does not.
+    A grade outside its own scale is left as it is.
     """
-    concerned = book.of_students(overrides)
-    sides = _side_by_side(concerned.scores(), concerned.with_overrides(overrides).scores())
+    grade, maximum = F.col("nota_obtida"), F.col("valor_maximo")
+    top = grade_literal(book.scheme.top_grade)
+    other_scale = (maximum > 0) & (maximum != top) & grade.between(0, maximum)
+    return _rewriting_impact(book, "nota_obtida", other_scale, (grade * top / maximum).cast(GRADE))
+
+
+def score_changes(old: Gradebook, new: Gradebook) -> DataFrame:
+    """The courses whose score differs between two gradebooks, and whether the result flips."""
+    sides = _side_by_side(*(book.scores().select(*COURSE_KEY, "score") for book in (old, new)))
     before, after = F.col("score_before"), F.col("score_after")
-    passed_before, passes_after = passed(before, book.scheme), passed(after, book.scheme)
+    passed_before, passes_after = passed(before, old.scheme), passed(after, new.scheme)
     effect = (
         F.when(passed_before == passes_after, "same_result")
         .when(passes_after, "now_passes")
@@ -83,6 +107,14 @@ def merged_section_gain(book: Gradebook) -> DataFrame:
     ).where(F.col("sections") > 1)
 
 
+def _rewriting_impact(book: Gradebook, column: str, applies: Column, value: Column) -> DataFrame:
+    """The changes from setting a column of some assessments. Only their students are scored."""
+    concerned = book.of_students(book.assessments.where(applies))
+    rewritten = F.when(applies, value).otherwise(F.col(column))
+    assessments = concerned.assessments.withColumn(column, rewritten)
+    return score_changes(concerned, replace(concerned, assessments=assessments))
+
+
 def _side_by_side(before: DataFrame, after: DataFrame) -> DataFrame:
     return before.withColumn("is_after", F.lit(False)).unionByName(
         after.withColumn("is_after", F.lit(True))

@@ -5,20 +5,16 @@ from pyspark.sql import functions as F
 
 from gradeflow.functions.grading import on_scale, zero_if_null
 from gradeflow.functions.numbers import total
-from gradeflow.operators.joins import lookup
+from gradeflow.operators.joins import lookup, max_broadcast_bytes
 from gradeflow.scheme import DEFAULT_SCHEME, GradingScheme, grade_column
 from gradeflow.sources.workspace import materialize
 
-# The course levels are broadcast while codes and values together stay below this size.
-MAX_BROADCAST_BYTES = 8 << 20
+# What a course's level takes in a broadcast, besides its code.
 _BYTES_PER_LEVEL = 32
 
 
 def course_difficulty(
-    courses: DataFrame,
-    sweeps: int = 10,
-    scheme: GradingScheme = DEFAULT_SCHEME,
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    courses: DataFrame, sweeps: int = 10, scheme: GradingScheme = DEFAULT_SCHEME
 ) -> DataFrame:
     """Per course code, the mean grade as observed and as adjusted; lower means harder.
 
@@ -33,7 +29,7 @@ def course_difficulty(
         )
     )
     level_bytes = observed.agg(F.sum(F.octet_length("cod_disc") + _BYTES_PER_LEVEL)).first()[0]
-    fits = (level_bytes or 0) <= max_broadcast_bytes
+    fits = (level_bytes or 0) <= max_broadcast_bytes(courses.sparkSession)
     sweep = _sweep_by_broadcast if fits else _sweep_by_shuffle
 
     levels = observed.select("cod_disc", F.col("raw_mean").alias("level"))
@@ -64,7 +60,7 @@ def _sweep_by_broadcast(observations: DataFrame, levels: DataFrame) -> DataFrame
 def _sweep_by_shuffle(observations: DataFrame, levels: DataFrame) -> DataFrame:
     """For a catalogue of any size: aggregates and joins that can split hot keys."""
     abilities = (
-        observations.join(levels, "cod_disc")
+        lookup(observations, levels, ["cod_disc"])
         .groupBy("id_aluno")
         .agg((F.sum(_surplus()) / (F.count("*") + 1)).alias("ability"))
     )

@@ -2,19 +2,26 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# The session setting for the size up to which a table is broadcast whatever Spark would choose.
+MAX_BROADCAST_BYTES = "spark.gradeflow.maxBroadcastBytes"
+_DEFAULT_MAX_BROADCAST_BYTES = 1 << 20
 
 _NO_FEWER_PARTITIONS = 1 << 22
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows``, in which a key may be hot, to a table with one row per key.
+    """Join ``rows``, in which a key may be hot, to a table that has few rows per key.
 
-    Spark broadcasts the table if its size is under the broadcast threshold. Beyond that, adaptive
-    execution splits the hot partitions of ``rows`` among many tasks. It declines to when the
-    table is an aggregate already partitioned on the key, or when the next step would reuse the
-    join's partitioning, so both partitionings are hidden from it.
+    A table whose files are small is broadcast. Any other is left to Spark, which broadcasts it if
+    it turns out small and otherwise splits the hot partitions of ``rows`` among many tasks. Spark
+    declines to split when the table is an aggregate already partitioned on the key, or when the
+    next step would reuse the join's partitioning, so both partitionings are hidden from it.
     """
+    if _estimated_bytes(table) <= max_broadcast_bytes(rows.sparkSession):
+        return rows.join(F.broadcast(table), list(key), how)
     return unpartitioned(rows.join(unpartitioned(table), list(key), how))
 
 
@@ -31,3 +38,13 @@ def without_keys_of(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> D
 def unpartitioned(rows: DataFrame) -> DataFrame:
     """The same rows in the same tasks, but Spark no longer knows what they are partitioned by."""
     return rows.coalesce(_NO_FEWER_PARTITIONS)
+
+
+def max_broadcast_bytes(spark: SparkSession) -> int:
+    """The largest size at which a table is broadcast by explicit request."""
+    return int(spark.conf.get(MAX_BROADCAST_BYTES, str(_DEFAULT_MAX_BROADCAST_BYTES)))
+
+
+def _estimated_bytes(table: DataFrame) -> int:
+    """The optimizer's figure, which comes from the sizes of the files read and costs no job."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

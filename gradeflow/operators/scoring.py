@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradeflow.functions.grading import round_score, weighted_score
-from gradeflow.operators.joins import with_keys_of
-from gradeflow.operators.upsert import apply_overrides, upsert_assessments, upsert_sections
+from gradeflow.operators.joins import lookup, with_keys_of
+from gradeflow.operators.upsert import apply_overrides
 from gradeflow.schemas import STUDENT_KEY
 from gradeflow.scheme import DEFAULT_SCHEME, GradingScheme, grade_column
 from gradeflow.sources.tables import TableSource
@@ -85,10 +85,10 @@ def pivot_grades(
 def join_weights(courses: DataFrame, weights: DataFrame) -> DataFrame:
     """Each course once per weights row with its code, or once with null weights if there is none.
 
-    There is no hint: Spark broadcasts the weights after checking their size against its
-    threshold, and beyond that shuffles them and splits the partitions of popular courses.
+    The weights are broadcast after a check of their size. Beyond it they are shuffled, and the
+    partitions of popular courses are split.
     """
-    return courses.join(weights, "cod_disc", "left")
+    return lookup(courses, weights, ["cod_disc"], "left")
 
 
 def score_courses(
@@ -134,14 +134,6 @@ class Gradebook:
             assessments=with_keys_of(self.assessments, students, STUDENT_KEY),
         )
 
-    def with_items(self, items: DataFrame) -> Gradebook:
-        """The gradebook as it would be after merging typed feed items."""
-        return replace(
-            self,
-            sections=upsert_sections(self.sections, items),
-            assessments=upsert_assessments(self.assessments, items),
-        )
-
     def with_overrides(self, overrides: DataFrame) -> Gradebook:
         """The gradebook as it would be after applying typed corrections."""
         return replace(self, assessments=apply_overrides(self.assessments, overrides))

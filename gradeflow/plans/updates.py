@@ -1,14 +1,14 @@
 """Jobs that each bring one input to bear on the store, and screening of inputs on their own."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradeflow.operators.alerts import grade_changes, with_alert_ids
 from gradeflow.operators.coercion import rejected_cells
-from gradeflow.operators.upsert import ITEM_ORDER, last_writes
 from gradeflow.plans.load import quarantine_cells, quarantine_payloads
 from gradeflow.schemas import ASSESSMENT_KEY, SECTION_KEY
 from gradeflow.session import concurrently
@@ -24,38 +24,30 @@ def rewrite_table(store: Store, name: str, change: Callable[[DataFrame], DataFra
     return draft.publish().read(name)
 
 
-def patch_sections(draft: Draft, items: DataFrame) -> DataFrame:
-    """Merge typed feed items into the stored sections, and return the rows written."""
-    return draft.patch("materias", last_writes(items, SECTION_KEY, ITEM_ORDER), SECTION_KEY)
-
-
-def patch_assessments(draft: Draft, items: DataFrame) -> DataFrame:
-    """Merge typed feed items into the stored assessments, and return the rows written."""
-    return draft.patch("avaliacoes", last_writes(items, ASSESSMENT_KEY, ITEM_ORDER), ASSESSMENT_KEY)
-
-
-def merge_items(store: Store, items: DataFrame) -> DataFrame:
-    """Merge typed feed items into sections and assessments together, raising no alerts.
+def merge_items(store: Store, delivered: DataFrame) -> DataFrame:
+    """Merge delivered feed items into sections and assessments together, raising no alerts.
 
     Returns the sections written, which name every student whose report may have changed.
     """
     draft = store.draft()
     sections, _ = concurrently(
-        store.spark, lambda: patch_sections(draft, items), lambda: patch_assessments(draft, items)
+        store.spark,
+        partial(_patch, draft, "materias", SECTION_KEY, delivered),
+        partial(_patch, draft, "avaliacoes", ASSESSMENT_KEY, delivered),
     )
     draft.publish()
     return sections
 
 
-def merge_grades(store: Store, items: DataFrame, at: datetime | None = None) -> DataFrame:
-    """Merge typed feed items into the assessments, with an alert per new or changed grade.
+def merge_grades(store: Store, delivered: DataFrame, at: datetime | None = None) -> DataFrame:
+    """Merge delivered feed items into the assessments, with an alert per new or changed grade.
 
     Grades and alerts are published together, so the same items never alert twice. Returns the
     new alerts with their labels, which the alert history has no column for.
     """
     draft = store.draft()
     before = draft.read("avaliacoes")
-    written = patch_assessments(draft, items)
+    written = _patch(draft, "avaliacoes", ASSESSMENT_KEY, delivered)
     changes = grade_changes(before, written, at or datetime.now(timezone.utc))
     alerts = materialize(with_alert_ids(changes, draft.read("historico_alertas")))
     draft.append("historico_alertas", alerts)
@@ -99,3 +91,7 @@ def screen_cells(
     cells = quarantine_cells(draft, lists, datetime.now(timezone.utc))
     draft.publish()
     return cells.drop("found_at")
+
+
+def _patch(draft: Draft, name: str, key: Sequence[str], delivered: DataFrame) -> DataFrame:
+    return draft.patch(name, feed.last_items(delivered, key), key)

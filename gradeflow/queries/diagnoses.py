@@ -13,7 +13,7 @@ from gradeflow.operators.reports import performance_report
 from gradeflow.operators.scoring import Gradebook
 from gradeflow.plans.diagnosis import diagnose, diagnosis_changes
 from gradeflow.plans.updates import merge_items
-from gradeflow.queries.context import feed_items, gradebook, scratch_store
+from gradeflow.queries.context import gradebook, scratch_store, table
 
 log = logging.getLogger(__name__)
 
@@ -51,7 +51,7 @@ def diagnosis_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the item feed, then ask again only about students whose prompt it changed."""
     store = scratch_store(spark, data_dir, ["materias", "avaliacoes", "pesos"])
     before = diagnose(store, build_prompts(spark, data_dir), DigestModel)
-    merge_items(store, feed_items(spark, data_dir))
+    merge_items(store, table(spark, data_dir, "feed_items"))
     prompts = rendering.build_prompts(performance_report(Gradebook.read(store.snapshot())))
     return diagnosis_changes(before, diagnose(store, prompts, DigestModel))
 

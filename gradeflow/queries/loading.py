@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gradeflow.analytics import repairs
 from gradeflow.analytics.profile import describe_tables
 from gradeflow.operators import upsert
 from gradeflow.plans import updates
@@ -48,6 +49,11 @@ def rejected_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return updates.screen_cells(scratch_store(spark, data_dir, []), *inputs)
 
 
+def repair_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each unreadable text was probably meant to be, and how many cells hold it."""
+    return repairs.repair_suggestions(rejected_cells(spark, data_dir))
+
+
 def upsert_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored sections after merging the item feed."""
     store = scratch_store(spark, data_dir, ["materias"])
@@ -72,7 +78,7 @@ def apply_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
 def grade_alerts(spark: SparkSession, data_dir: str, at: datetime = TERM_CLOSED_AT) -> DataFrame:
     """The alerts that merging the item feed adds to the history."""
     store = scratch_store(spark, data_dir, ["avaliacoes", "historico_alertas"])
-    return updates.merge_grades(store, feed_items(spark, data_dir), at)
+    return updates.merge_grades(store, table(spark, data_dir, "feed_items"), at)
 
 
 def compact_assessments(spark: SparkSession, data_dir: str) -> DataFrame:

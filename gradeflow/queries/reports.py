@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gradeflow.operators import reports
 from gradeflow.plans import reporting
 from gradeflow.plans.updates import merge_items
-from gradeflow.queries.context import feed_items, gradebook, scratch_store
+from gradeflow.queries.context import gradebook, scratch_store, table
 from gradeflow.scheme import EXAMS, GradingScheme
 from gradeflow.sources.exports import FORMATS, Export
 from gradeflow.sources.workspace import work_folder
@@ -61,5 +61,5 @@ def report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the report, merge the item feed, and give the report rows that came and went."""
     store = scratch_store(spark, data_dir, ["materias", "avaliacoes", "pesos"])
     reporting.store_report(store)
-    students = merge_items(store, feed_items(spark, data_dir))
+    students = merge_items(store, table(spark, data_dir, "feed_items"))
     return reporting.refresh_report(store, students).drop("meta_aprovacao")

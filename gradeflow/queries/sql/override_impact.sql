@@ -1,12 +1,2 @@
-WITH corrected AS ({{apply_overrides}}),
-earlier AS ({{best_scores}}),
-later AS (WITH avaliacoes AS (FROM corrected) {{best_scores}})
-SELECT
-    id_aluno, cod_disc, disciplina, was::DOUBLE AS score_before, becomes::DOUBLE AS score_after,
-    CASE
-        WHEN was < 6 AND becomes >= 6 THEN 'now_passes'
-        WHEN was >= 6 AND becomes < 6 THEN 'now_fails'
-        ELSE 'same_result'
-    END AS effect
-FROM ({{compared_scores}})
-WHERE was <> becomes
+WITH changed AS ({{apply_overrides}})
+FROM ({{impact_of_changes}})

@@ -41,6 +41,16 @@ def override_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return what_if.override_impact(gradebook(spark, data_dir), overrides(spark, data_dir))
 
 
+def label_repair_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scores and results that would change if mistyped labels counted."""
+    return what_if.label_repair_impact(gradebook(spark, data_dir))
+
+
+def rescaling_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scores and results that would change if grades out of, say, 100 were put out of 10."""
+    return what_if.rescaling_impact(gradebook(spark, data_dir))
+
+
 def weights_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """What loading the new weights sheet would do to each course."""
     new_weights = typed_weights(table(spark, data_dir, "pesos_csv"))

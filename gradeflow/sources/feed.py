@@ -1,11 +1,14 @@
 """The grade feed, which arrives either as whole JSON documents or item by item."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from gradeflow.functions.documents import document_items
 from gradeflow.operators.coercion import InputLayout, coerce
+from gradeflow.operators.upsert import ITEM_ORDER, last_writes
 from gradeflow.schemas import (
     DEFAULT_STUDENT,
     FEED_PAYLOADS,
@@ -150,6 +153,11 @@ def typed_items(delivered: DataFrame) -> DataFrame:
     return coerce(delivered, ITEM_LAYOUT)
 
 
+def last_items(delivered: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The typed items that a merge on ``key`` stores. Only their numbers are parsed."""
+    return typed_items(last_writes(delivered, list(map(ITEM_LAYOUT.input_name, key)), ITEM_ORDER))
+
+
 def distinct_items(delivered: DataFrame) -> DataFrame:
     """Typed items, once each. Rows equal in ``load_id`` and ``pos`` are equal throughout.
 

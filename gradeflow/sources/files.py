@@ -77,13 +77,6 @@ class Location:
                 raise FileExistsError(str(self)) from error
             raise
 
-    def new_temporary_folder(self, prefix: str) -> Location:
-        """Make a uniquely named folder inside this one, removed when the application ends."""
-        folder = self / f"{prefix}-{uuid.uuid4().hex}"
-        self._system.mkdirs(folder._path)
-        self._system.deleteOnExit(folder._path)
-        return folder
-
     def _visible(self) -> list[JavaObject]:
         if not self.exists():
             return []
@@ -92,3 +85,17 @@ class Location:
             for status in self._system.listStatus(self._path)
             if not status.getPath().getName().startswith(("_", "."))
         ]
+
+
+class TemporaryFolder(Location):
+    """A new, uniquely named folder inside ``parent``, removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        self._system.mkdirs(self._path)
+        self._system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)

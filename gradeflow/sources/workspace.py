@@ -1,17 +1,22 @@
 """Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gradeflow.sources.files import Location
+from gradeflow.sources.files import TemporaryFolder
+
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder that every executor can reach and that lasts as long as the application."""
-    return str(Location(spark, _shared_folder(spark)).new_temporary_folder(purpose))
+    return str(TemporaryFolder(spark, _shared_folder(spark), purpose))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -21,9 +26,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     steps read only the columns they need and plan joins from the table's true size.
     """
     spark = rows.sparkSession
-    path = f"{work_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = TemporaryFolder(spark, _shared_folder(spark), "step")
+    if cleanup := _cleanup.get():
+        cleanup.callback(folder.remove)
+    rows.write.parquet(f"{folder}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+@contextmanager
+def short_lived_steps() -> Iterator[None]:
+    """Remove what the block materializes when it ends, so that an endless job leaves no pile."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -10,7 +10,7 @@ from gradeflow.operators.coercion import coerce
 from gradeflow.schemas import STUDENT_KEY
 from gradeflow.sources.feed import ITEM_LAYOUT
 from gradeflow.sources.store import Draft, Store
-from gradeflow.sources.workspace import materialize
+from gradeflow.sources.workspace import materialize, short_lived_steps
 
 
 def arriving_files(
@@ -44,7 +44,8 @@ def publish_batches(
         draft = store.draft()
         if batch_id <= draft.marks.get(mark, -1):
             return
-        apply(draft, batch)
+        with short_lived_steps():
+            apply(draft, batch)
         draft.marks[mark] = batch_id
         draft.publish()
 

@@ -42,7 +42,7 @@ GRADES = [None, None, None, 0, 2, 4, 4.25, 5.99, 5.992, 6, 6.6667, 8, 10, 10, -2
 GRADE_TEXTS = [
     *(None, None, "4", "4.0", "7.5", "7.5", "10", " 7.5 ", "+7.", ".5", "-0", "-1.25", "7.5E+00"),
     *("7.50005", "-0.00005", "99999.99995", "1e-9", "7,5", "", "NaN", "NA"),
-    *("7\n", "\t7", "\N{ARABIC-INDIC DIGIT SEVEN}", "7d"),
+    *("7\n", "\t7", "15/20", "1/0", "7,5 pts", "80 %", "\N{ARABIC-INDIC DIGIT SEVEN}", "7d"),
 ]
 WEIGHT_VALUES = [None, 0, 0, 0.1, 0.125, 0.25, 0.25, 0.333333, 0.5, -0.2, -0.5]
 WEIGHT_TEXTS = [None, "0", "0.1", "0.25", " 0.5", "-0.1", "0.3333335", "0,25", "25%", "N/A", "2500"]

@@ -13,11 +13,13 @@ from gradeflow.models.difficulty import course_difficulty
 from gradeflow.models.forecast import grade_forecast
 from gradeflow.models.risk import failure_risk
 from gradeflow.models.segments import student_segments
+from gradeflow.operators.joins import MAX_BROADCAST_BYTES
 from gradeflow.queries import context
 from gradeflow.queries.catalog import QUERIES
 from gradeflow.queries.sql import statement
 from gradeflow.schemas import ASSESSMENTS
 from gradeflow.scheme import DEFAULT_SCHEME
+from gradeflow.session import settings
 from tests.awkward import write_tables
 from tests.support import frame, given_tables, run_sql, values
 
@@ -94,7 +96,8 @@ def test_difficulty_equals_the_sweeps_done_one_by_one(spark, data_dir, sweeps, m
             ability[student] = sum(g - level[c] for c, g in seen.items()) / (len(seen) + 1)
 
     courses = context.gradebook(spark, data_dir).courses()
-    result = course_difficulty(courses, sweeps, max_broadcast_bytes=max_broadcast_bytes)
+    with settings(spark, {MAX_BROADCAST_BYTES: max_broadcast_bytes}):
+        result = course_difficulty(courses, sweeps)
     assert {code: rest for code, *rest in result.collect()} == {
         code: pytest.approx([len(seen), fmean(seen.values()), level[code]], abs=1e-9)
         for code, seen in by_course.items()

@@ -5,16 +5,17 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from gradeflow.operators.joins import lookup, without_keys_of
+from gradeflow.operators.joins import MAX_BROADCAST_BYTES, lookup, without_keys_of
 from gradeflow.operators.sequences import MAX_GROUP_ROWS, Groups, SlicedGroups, number_rows
 from gradeflow.operators.upsert import latest
 from gradeflow.queries.catalog import QUERIES
 from gradeflow.session import settings
 from tests.support import final_plan, given_tables, values
 
+NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": -1, MAX_BROADCAST_BYTES: 0}
+
 # Makes Spark treat thousands of rows as it would billions.
-AS_IF_HUGE = {
-    "spark.sql.autoBroadcastJoinThreshold": -1,
+AS_IF_HUGE = NOTHING_IS_SMALL | {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
@@ -52,11 +53,17 @@ def test_asking_for_one_student_filters_both_scans(spark):
     "name", ["course_standing", "missing_grades", "override_impact", "score_timeline"]
 )
 def test_nothing_is_broadcast_unchecked_paired_up_or_sent_to_python(spark, name):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+    with settings(spark, NOTHING_IS_SMALL):
         plan = final_plan(QUERIES[name](spark, given_tables("sf0.001")))
     assert not re.search("Broadcast|Cartesian|Python|SinglePartition", plan)
 
 
+def test_small_weights_are_broadcast_even_where_spark_would_not(spark):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        plan = final_plan(QUERIES["performance_report"](spark, given_tables("sf0.001")))
+    assert re.findall(r"BroadcastHashJoin \[(\w+)", plan) == ["cod_disc"]
+
+
 def test_documents_are_decoded_once_and_without_a_shuffle(spark):
     plan = final_plan(QUERIES["read_feed"](spark, given_tables("sf0.001")))
     assert plan.count("ArrowEvalPython") == 1

@@ -8,9 +8,10 @@ import pytest
 
 from gradeflow.plans.setup import compact_store, create_tables
 from gradeflow.schemas import ID, SECTIONS, STORED_TABLES, TEXT, schema_of
+from gradeflow.sources.files import Location
 from gradeflow.sources.manifests import ConcurrentWriteError
 from gradeflow.sources.store import Store
-from gradeflow.sources.workspace import materialize, work_folder
+from gradeflow.sources.workspace import materialize, short_lived_steps, work_folder
 from tests.support import frame, values
 
 PAIRS = schema_of(key=ID, value=TEXT)
@@ -127,6 +128,18 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert all(shared.removeprefix("file:") in file for file in files)
 
 
+def test_only_the_steps_of_a_short_lived_block_are_removed(spark):
+    def exists(table):
+        return Location(spark, table.inputFiles()[0]).exists()
+
+    before = materialize(spark.range(3))
+    with short_lived_steps():
+        inside = materialize(before)
+        assert exists(inside)
+    after = materialize(before)
+    assert [exists(table) for table in (before, inside, after)] == [True, False, True]
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     session = Mock()

@@ -10,7 +10,6 @@ from gradeflow.operators.upsert import upsert
 from gradeflow.plans.setup import create_tables
 from gradeflow.plans.updates import merge_grades
 from gradeflow.schemas import ALERTS, ASSESSMENTS, FEED_ITEMS, ID, schema_of
-from gradeflow.sources.feed import typed_items
 from tests.support import frame, item, values
 
 NOON = datetime(2026, 8, 1, 12, tzinfo=timezone.utc)
@@ -56,7 +55,7 @@ def test_alert_ids_are_unique_rising_and_independent_of_partitioning(spark):
 
 def test_the_same_items_alert_once_and_earlier_alerts_stay(spark, store):
     def merge(grade):
-        return merge_grades(store, typed_items(frame(spark, FEED_ITEMS, [item(1, grade)])), NOON)
+        return merge_grades(store, frame(spark, FEED_ITEMS, [item(1, grade)]), NOON)
 
     create_tables(store)
     assert [merge(grade).count() for grade in ("4", "4.0", "6")] == [1, 0, 1]
