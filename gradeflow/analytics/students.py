@@ -1,5 +1,6 @@
 """Where each student stands and what would get them through."""
 
+from collections.abc import Iterator, Sequence
 from datetime import date
 from decimal import ROUND_CEILING, Decimal
 
@@ -103,10 +104,6 @@ def makeup_needed(book: Gradebook, step: Decimal = Decimal("0.1")) -> DataFrame:
     """For each failing course and make-up not yet sat, the lowest grade in it that would pass.
 
     Grades are tried in multiples of ``step``; ``needed`` is null if none up to the top passes.
-
-    As the make-up grade rises past each of its exams, the score bends and is otherwise straight.
-    It can therefore first reach the pass mark only where one of those straight pieces does, and
-    only the grades next to these crossings have to be scored, not the whole scale.
     """
     scheme = book.scheme
     if not scheme.makeups:
@@ -120,21 +117,11 @@ def makeup_needed(book: Gradebook, step: Decimal = Decimal("0.1")) -> DataFrame:
         lift = total(weight * (F.greatest(grade, exam) - exam) for exam, weight in exams)
         return round_score(F.col("raw_score") + lift)
 
-    lowest_pass = scheme.pass_mark.quantize(Decimal("0.01"), ROUND_CEILING) - Decimal("0.005")
-    missing = (grade_literal(lowest_pass) - F.col("raw_score")).cast("double")
-    candidates = {}
-    for piece, (bend, _) in enumerate(exams):
-        lifted = [(exam, F.when(exam <= bend, w.cast("double")).otherwise(0)) for exam, w in exams]
-        slope = total(weight for _, weight in lifted)
-        crossing = F.try_divide(missing + total(weight * exam for exam, weight in lifted), slope)
-        for beyond in (0, 1):
-            steps = F.rint(crossing / float(step)) + beyond
-            on_scale = F.when(steps.between(0, int(scheme.top_grade / step)), steps.cast("int"))
-            candidates[f"candidate_{piece}_{beyond}"] = (on_scale * F.lit(step)).cast(GRADE)
-    passing = [F.when(passed(score_with(F.col(name)), scheme), F.col(name)) for name in candidates]
+    tries = {f"try_{n}": grade for n, grade in enumerate(_grades_to_try(exams, scheme, step))}
+    passing = [F.when(passed(score_with(F.col(name)), scheme), F.col(name)) for name in tries]
     return (
         chances.where("is_open")
-        .withColumns(candidates)
+        .withColumns(tries)
         .select(
             *COURSE_KEY,
             F.col("score").cast("double").alias("nota_final_ponderada"),
@@ -151,37 +138,22 @@ def recovery_plan(book: Gradebook, start: date) -> DataFrame:
     Steps are ordered by date and then by ``points``, what a top grade would add to the score.
     """
     scheme = book.scheme
-    due_columns = {label: f"due_{grade_column(label)}" for label in scheme.components}
-    upcoming = F.when(F.col("day") >= F.lit(start), F.col("day"))
-    sections = section_grades(
-        book.assessments.withColumn("day", parse_date(F.col("data_prova"))),
-        scheme.labels,
-        also=[
-            F.min(F.when(F.col("prova") == label, upcoming)).alias(due)
-            for label, due in due_columns.items()
-        ],
-    )
-    earliest = [F.min(due).alias(due) for due in due_columns.values()]
+    dates = [f"due_{label}" for label in scheme.components]
     heaviest = [F.max(name).alias(name) for name in map(weight_column, scheme.components)]
-    if_ungraded = {
-        due: F.when(F.isnull(grade_column(label)), F.col(due)) for label, due in due_columns.items()
-    }
-    graded = join_assessments(book.sections, sections)
-    courses = merge_sections(graded, scheme.labels, also=earliest).withColumns(if_ungraded)
-    open_courses = courses.where(F.coalesce(*due_columns.values()).isNotNull())
+    open_courses = _with_due_dates(book, start).where(F.coalesce(*dates).isNotNull())
     failing = (
         score_courses(open_courses, book.weights, scheme)
-        .groupBy(*COURSE_KEY)
-        .agg(F.max("score").alias("score"), *earliest, *heaviest)
+        .groupBy(*COURSE_KEY, *dates)
+        .agg(F.max("score").alias("score"), *heaviest)
         .where(~passed(F.col("score"), scheme))
     )
     assessments = [
         F.struct(
             F.lit(label).alias("prova"),
-            F.col(due).alias("due"),
+            F.col(f"due_{label}").alias("due"),
             (weight_of(label) * grade_literal(scheme.top_grade)).cast("double").alias("points"),
         )
-        for label, due in due_columns.items()
+        for label in scheme.components
     ]
     steps = (
         failing.select(*COURSE_KEY, F.inline(F.array(*assessments)))
@@ -189,14 +161,9 @@ def recovery_plan(book: Gradebook, start: date) -> DataFrame:
         .withColumns({"fewer_points": -F.col("points"), "unnamed": F.isnull("disciplina")})
     )
     order = ["due", "fewer_points", "cod_disc", "unnamed", "disciplina", "prova"]
+    step_no = F.col("position").cast("int").alias("step_no")
     return number_rows(steps, STUDENT_KEY, order, sized_by=book.sections).select(
-        *STUDENT_KEY,
-        F.col("position").cast("int").alias("step_no"),
-        "cod_disc",
-        "disciplina",
-        "prova",
-        "due",
-        "points",
+        *STUDENT_KEY, step_no, "cod_disc", "disciplina", "prova", "due", "points"
     )
 
 
@@ -215,3 +182,41 @@ def _makeup_option(makeup: str, scheme: GradingScheme, slots: int) -> Column:
         *(grade.alias(f"grade_{slot}") for slot, (grade, _) in enumerate(exams)),
         *(weight.alias(f"weight_{slot}") for slot, (_, weight) in enumerate(exams)),
     )
+
+
+def _grades_to_try(
+    exams: Sequence[tuple[Column, Column]], scheme: GradingScheme, step: Decimal
+) -> Iterator[Column]:
+    """The few make-up grades among which the lowest passing one must be.
+
+    As the make-up grade rises past each of its exams the score bends, and otherwise it is
+    straight. It can therefore first reach the pass mark only where one of those straight pieces
+    does. Two grades are tried at each such crossing, which absorbs any floating-point error.
+    """
+    lowest_pass = scheme.pass_mark.quantize(Decimal("0.01"), ROUND_CEILING) - Decimal("0.005")
+    missing = (grade_literal(lowest_pass) - F.col("raw_score")).cast("double")
+    for bend, _ in exams:
+        lifted = [(exam, F.when(exam <= bend, w.cast("double")).otherwise(0)) for exam, w in exams]
+        slope = total(weight for _, weight in lifted)
+        crossing = F.try_divide(missing + total(weight * exam for exam, weight in lifted), slope)
+        for beyond in (0, 1):
+            steps = F.rint(crossing / float(step)) + beyond
+            on_scale = F.when(steps.between(0, int(scheme.top_grade / step)), steps.cast("int"))
+            yield (on_scale * F.lit(step)).cast(GRADE)
+
+
+def _with_due_dates(book: Gradebook, start: date) -> DataFrame:
+    """The pivoted courses with ``due_<label>``, the next date of each ungraded component."""
+    labels, components = book.scheme.labels, book.scheme.components
+    day = F.col("day")
+    dated = book.assessments.withColumn("day", parse_date(F.col("data_prova")))
+    in_section = [
+        F.min(F.when((F.col("prova") == label) & (day >= start), day)).alias(f"due_{label}")
+        for label in components
+    ]
+    in_course = [
+        F.when(F.max(grade_column(label)).isNull(), F.min(f"due_{label}")).alias(f"due_{label}")
+        for label in components
+    ]
+    graded = join_assessments(book.sections, section_grades(dated, labels, also=in_section))
+    return merge_sections(graded, labels, also=in_course)

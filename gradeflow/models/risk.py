@@ -1,4 +1,4 @@
-"""How likely an enrolment is to fail, judged by its first exam and first assignment."""
+"""How likely an enrolment is to fail, going by its first exam and first assignment."""
 
 import numpy as np
 from pyspark.sql import Column, DataFrame

@@ -92,7 +92,7 @@ def load(
         if f"load:{name}" in draft.marks:
             log.info("Load %s is already in the store", name)
             return store.snapshot(draft.version)
-        draft.marks[f"load:{name}"] = draft.version + 1
+        draft.marks[f"load:{name}"] = inputs.feed
     payloads = inputs.payloads(store.spark)
     weight_lines, override_lines = concurrently(
         store.spark,
@@ -152,9 +152,9 @@ def apply_inputs(
     concurrently(draft.spark, *writes)
 
 
-def quarantine_payloads(draft: Draft, judged: DataFrame, at: datetime) -> DataFrame:
+def quarantine_payloads(draft: Draft, opened: DataFrame, at: datetime) -> DataFrame:
     """Keep the malformed payloads, bodies intact, for someone to look at."""
-    malformed = feed.malformed_payloads(judged).withColumn("found_at", F.lit(at))
+    malformed = feed.malformed_payloads(opened).withColumn("found_at", F.lit(at))
     return draft.append(QUARANTINED_PAYLOADS, malformed)
 
 

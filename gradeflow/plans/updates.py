@@ -71,11 +71,11 @@ def remove_copies(store: Store, name: str = "avaliacoes") -> DataFrame:
 def screen_payloads(store: Store, payloads: DataFrame) -> DataFrame:
     """Give every payload its verdict and quarantine the malformed ones, loading nothing."""
     kept_body = F.when(F.col("verdict") == "malformed", F.col("body"))
-    judged = materialize(feed.open_payloads(payloads).drop("items").withColumn("body", kept_body))
+    opened = materialize(feed.open_payloads(payloads).drop("items").withColumn("body", kept_body))
     draft = store.draft()
-    quarantine_payloads(draft, judged, datetime.now(timezone.utc))
+    quarantine_payloads(draft, opened, datetime.now(timezone.utc))
     draft.publish()
-    return judged.select("payload_id", "id_aluno", "verdict", "item_count")
+    return opened.select("payload_id", "id_aluno", "verdict", "item_count")
 
 
 def screen_cells(

@@ -1,6 +1,6 @@
 """Tables, keys and value types.
 
-Column names are Portuguese because they are the school's data contract. Grades and
+Column names are Portuguese, as the school's systems have them. Grades and
 weights are decimals, so a score is the same on every engine and in every row order.
 """
 

@@ -46,7 +46,7 @@ class Export:
         """
         if not formats or not set(formats) <= set(FORMATS):
             raise ValueError(f"formats must be among {FORMATS}, not {tuple(formats)}")
-        version = self._manifests.current_version() + 1
+        version = self._manifests.current_version()
         rows, subfolders = report, []
         if split_by:
             tasks = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
@@ -63,13 +63,11 @@ class Export:
             return folder
 
         folders = concurrently(self._spark, *(partial(write, name) for name in formats))
-        self._manifests.publish(
-            version,
-            {
-                "schema": report.schema.jsonValue(),
-                "folders": dict(zip(formats, folders, strict=True)),
-            },
-        )
+        edition = {
+            "schema": report.schema.jsonValue(),
+            "folders": dict(zip(formats, folders, strict=True)),
+        }
+        self._manifests.publish(version, {"edition": edition})
 
     def folders(self) -> dict[str, str]:
         """Where the files of the current edition lie, by format."""
@@ -82,21 +80,21 @@ class Export:
 
     def read(self, file_format: str = "csv") -> DataFrame:
         """The current edition as it was given, with null and empty text kept apart."""
-        manifest = self._current()
-        if file_format not in manifest.get("folders", {}):
+        edition = self._current()
+        if file_format not in edition.get("folders", {}):
             raise FileNotFoundError(f"{self._manifests.root} holds no {file_format} export")
         reader = self._spark.read.format(file_format).options(**_OPTIONS[file_format])
         if file_format == "csv":
             # A bare empty cell is null regardless. A marker that occurs nowhere leaves "" as text.
             reader = reader.option("nullValue", uuid.uuid4().hex)
-        reader = reader.schema(StructType.fromJson(manifest["schema"]))
-        folder = self._manifests.resolve(manifest["folders"][file_format])
+        reader = reader.schema(StructType.fromJson(edition["schema"]))
+        folder = self._manifests.resolve(edition["folders"][file_format])
         # By default Spark would start one task per subfolder just to list it.
         with settings(self._spark, {_LISTING_TASKS: self._spark.sparkContext.defaultParallelism}):
             return reader.load(folder, recursiveFileLookup=True)
 
     def _current(self) -> dict:
-        return self._manifests.read(self._manifests.current_version())
+        return self._manifests.read(self._manifests.current_version()).get("edition", {})
 
 
 def folder_name(value: Column) -> Column:

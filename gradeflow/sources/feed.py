@@ -134,9 +134,9 @@ def payload_items(unpacked: DataFrame) -> DataFrame:
     return coerce(unpacked.where(F.col("pos").isNotNull()), PAYLOAD_LAYOUT)
 
 
-def malformed_payloads(judged: DataFrame) -> DataFrame:
+def malformed_payloads(opened: DataFrame) -> DataFrame:
     """The opened or unpacked payloads that belong in quarantine, bodies intact."""
-    return judged.where(F.col("verdict") == "malformed").select(*FEED_PAYLOADS.names)
+    return opened.where(F.col("verdict") == "malformed").select(*FEED_PAYLOADS.names)
 
 
 def read_feed(payloads: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import threading
 import uuid
 from contextlib import closing
 
@@ -10,6 +11,9 @@ from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# Only HDFS refuses an existing target atomically. Elsewhere this keeps at least threads apart.
+_RENAMING = threading.Lock()
+
 
 class Location:
     """A file or folder on a local disk, HDFS or an object store. ``str()`` gives its full URI."""
@@ -71,7 +75,8 @@ class Location:
             self._hadoop.fs.Options.Rename, 0
         )
         try:
-            context.rename(pending, self._path, no_overwrite)
+            with _RENAMING:
+                context.rename(pending, self._path, no_overwrite)
         except Py4JJavaError as error:
             if self.exists():
                 raise FileExistsError(str(self)) from error

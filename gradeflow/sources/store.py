@@ -194,10 +194,20 @@ class Draft(Snapshot):
             self.replace(name, rows.sortWithinPartitions(*table.key) if table.key else rows)
 
     def publish(self) -> Snapshot:
-        """Show readers all tables and marks of this draft at once."""
-        tables = {name: table.to_json() for name, table in self._tables.items()}
-        self._store.manifests.publish(self.version + 1, {"tables": tables, "marks": self.marks})
-        return self._store.snapshot(self.version + 1)
+        """Show readers all tables and marks of this draft at once.
+
+        Raises:
+            ConcurrentWriteError: if another job has meanwhile published one of the same tables.
+        """
+        base = self._store.snapshot(self.version)
+        tables = {
+            name: table.to_json()
+            for name, table in self._tables.items()
+            if table != base._tables.get(name)
+        }
+        marks = {name: mark for name, mark in self.marks.items() if mark != base.marks.get(name)}
+        version = self._store.manifests.publish(self.version, {"tables": tables, "marks": marks})
+        return self._store.snapshot(version)
 
     def _conform(self, name: str, rows: DataFrame) -> DataFrame:
         schema = self._tables[name].schema

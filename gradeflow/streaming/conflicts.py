@@ -34,10 +34,10 @@ def stream_override_conflicts(
         draft.replace(WATCHED_OVERRIDES, watched)
         draft.publish()
     columns = [*ASSESSMENT_KEY, *ITEM_ORDER, "nota_obtida"]
-    return publish_item_batches(delivered, columns, store, checkpoint, _judge, interval)
+    return publish_item_batches(delivered, columns, store, checkpoint, _compare, interval)
 
 
-def _judge(draft: Draft, items: DataFrame) -> None:
+def _compare(draft: Draft, items: DataFrame) -> None:
     watched, grade = draft.read(WATCHED_OVERRIDES), F.col("nota_obtida")
     verdict = F.when(grade == F.col("manual_grade"), "confirmed").otherwise("contradicted")
     candidates = lookup(items.where(grade.isNotNull()), watched, ASSESSMENT_KEY).select(

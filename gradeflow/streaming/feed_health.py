@@ -1,11 +1,11 @@
 """Volume and quality of the item feed per hour."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gradeflow.functions.dates import utc_hour
-from gradeflow.operators.joins import with_keys_of
+from gradeflow.operators.joins import lookup
 from gradeflow.operators.upsert import ITEM_ORDER, fully_keyed
 from gradeflow.schemas import ASSESSMENT_KEY
 from gradeflow.sources.feed import position_bit, position_block
@@ -16,7 +16,6 @@ FEED_HEALTH = "feed_health"
 SEEN_ITEMS = "seen_items"
 
 _COLUMNS = (*ASSESSMENT_KEY, *ITEM_ORDER, "fetched_at", "cod_disc", "valor_maximo", "nota_obtida")
-_HOUR = ("hour_start",)
 _BLOCK = ("hour_start", "load_id", "block")
 _COUNTS = ("item_count", "graded", "rejected", "keyless", "uncoded")
 
@@ -36,35 +35,58 @@ def stream_feed_health(
     return publish_item_batches(delivered, _COLUMNS, store, checkpoint, _revise_hours, interval)
 
 
-def _item_masks(items: DataFrame) -> DataFrame:
-    """For each item and count, a mask in which the item's bit says whether it is counted."""
-    counted = {
+def _revise_hours(draft: Draft, items: DataFrame) -> None:
+    seen = draft.read(SEEN_ITEMS) if SEEN_ITEMS in draft else None
+    arrived = draft.append(SEEN_ITEMS, _masks(items))
+    if seen is None:
+        counts = _gains(arrived, arrived.limit(0))
+    else:
+        # Loads mostly come in order, so this bound skips nearly all of the files.
+        recent = seen.where(F.col("load_id") >= arrived.agg(F.min("load_id")).scalar())
+        gains = _gains(arrived, lookup(recent, arrived, _BLOCK, "semi"))
+        counts = draft.read(FEED_HEALTH).unionByName(gains)
+    totals = (F.sum(name).alias(name) for name in ("received", *_COUNTS))
+    draft.replace(FEED_HEALTH, counts.groupBy("hour_start").agg(*totals))
+
+
+def _masks(items: DataFrame) -> DataFrame:
+    """Per block, the rows received and for each count a mask of the items that it includes."""
+    included = {
         "item_count": F.lit(True),
         "graded": F.col("nota_obtida").isNotNull(),
         "rejected": F.col("rejected"),
         "keyless": ~fully_keyed(ASSESSMENT_KEY),
         "uncoded": F.col("cod_disc").isNull(),
     }
-    return items.select(
-        utc_hour(F.col("fetched_at")).alias("hour_start"),
-        "load_id",
-        position_block().alias("block"),
-        F.lit(1).alias("received"),
-        *(F.when(counted[name], position_bit()).otherwise(0).alias(name) for name in _COUNTS),
+    blocks = {"hour_start": utc_hour(F.col("fetched_at")), "block": position_block()}
+    return (
+        items.withColumns(blocks)
+        .groupBy(*_BLOCK)
+        .agg(
+            F.count("*").alias("received"),
+            *(_union(position_bit(), included[name]).alias(name) for name in _COUNTS),
+        )
     )
 
 
-def _merge_masks(masks: DataFrame) -> DataFrame:
-    return masks.groupBy(*_BLOCK).agg(
-        F.sum("received").alias("received"), *(F.bit_or(name).alias(name) for name in _COUNTS)
-    )
+def _gains(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Per block, what the masks that have just arrived add to the earlier ones."""
+    is_new = F.col("is_new")
 
+    def new_bits(mask: Column) -> Column:
+        return F.bit_count(F.bit_or(mask)) - F.bit_count(_union(mask, ~is_new))
 
-def _revise_hours(draft: Draft, items: DataFrame) -> None:
-    arrived = draft.append(SEEN_ITEMS, _merge_masks(_item_masks(items)))
-    seen = _merge_masks(with_keys_of(draft.read(SEEN_ITEMS), arrived, _HOUR))
-    hours = seen.groupBy(*_HOUR).agg(
-        F.sum("received").alias("received"),
-        *(F.sum(F.bit_count(name)).alias(name) for name in _COUNTS),
+    return (
+        arrived.withColumn("is_new", F.lit(True))
+        .unionByName(earlier.withColumn("is_new", F.lit(False)))
+        .groupBy(*_BLOCK)
+        .agg(
+            F.sum(F.when(is_new, F.col("received"))).alias("received"),
+            *(new_bits(F.col(name)).alias(name) for name in _COUNTS),
+        )
+        .drop("load_id", "block")
     )
-    draft.patch(FEED_HEALTH, hours, _HOUR)
+
+
+def _union(mask: Column, condition: Column) -> Column:
+    return F.bit_or(F.when(condition, mask).otherwise(0))

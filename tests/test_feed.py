@@ -1,4 +1,4 @@
-"""Judging and unpacking feed documents. All documents, the broken ones included, are made up."""
+"""Checking and unpacking feed documents. All documents, the broken ones included, are made up."""
 
 import json
 from decimal import Decimal

@@ -8,6 +8,7 @@ import pytest
 
 from gradeflow.plans.setup import compact_store, create_tables
 from gradeflow.schemas import ID, SECTIONS, STORED_TABLES, TEXT, schema_of
+from gradeflow.session import concurrently
 from gradeflow.sources.files import Location
 from gradeflow.sources.manifests import ConcurrentWriteError
 from gradeflow.sources.store import Store
@@ -57,7 +58,7 @@ def test_readers_see_nothing_of_a_draft_and_keep_their_version(spark, store):
     assert values(store.snapshot(first.version).read("t")) == [(1, "old")]
 
 
-def test_the_second_of_two_writers_is_turned_away(spark, store):
+def test_the_second_of_two_writers_of_a_table_is_turned_away(spark, store):
     slow = store.draft()
     slow.replace("t", pairs(spark, (1, "slow")))
     start_with(store, pairs(spark, (1, "quick")))
@@ -67,6 +68,16 @@ def test_the_second_of_two_writers_is_turned_away(spark, store):
     assert len(store.unused_folders()) == 1
 
 
+def test_jobs_that_write_different_tables_do_not_disturb_each_other(spark, store):
+    drafts = {name: store.draft() for name in "abcdef"}
+    for name, draft in drafts.items():
+        draft.replace(name, pairs(spark, (1, name)))
+        draft.marks[name] = 1
+    published = concurrently(spark, *(draft.publish for draft in drafts.values()))
+    assert sorted(snapshot.version for snapshot in published) == [1, 2, 3, 4, 5, 6]
+    assert store.snapshot().table_names == sorted(store.snapshot().marks) == list(drafts)
+
+
 def test_rows_of_the_wrong_type_are_refused(spark, store):
     start_with(store, pairs(spark))
     with pytest.raises(ValueError):
