@@ -206,14 +206,15 @@ def alert_reconciliation(alerts: DataFrame, assessments: DataFrame) -> DataFrame
     """The latest alerts of assessments whose announced grade the store no longer holds."""
     key = [*SECTION_KEY, "cod_prova"]
     announced = latest(alerts.where(fully_keyed([*key, "nota_nova"])), key, ["id_alerta"])
-    stored = assessments.select(*key, "nota_obtida").distinct().withColumn("found", F.lit(True))
+    stored = assessments.select(*key, "nota_obtida", F.lit(True).alias("found"))
     finding = (
         F.when(F.count("found") == 0, "no_assessment")
         .when(F.count("nota_obtida") == 0, "withdrawn")
         .when(F.count_if(F.col("nota_obtida") == F.col("nota_nova")) == 0, "changed")
     )
     return (
-        announced.join(stored, key, "left")
+        lookup(stored, announced, key)
+        .unionByName(announced, allowMissingColumns=True)
         .groupBy("id_alerta", *key, "nota_nova")
         .agg(F.max("nota_obtida").alias("stored_grade"), finding.alias("finding"))
         .where(F.isnotnull("finding"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -38,7 +38,7 @@ def detail_report(book: Gradebook, by: Sequence[str] = STUDENT_KEY) -> DataFrame
 
     Here the points missing are counted from the rounded score, so the printed figures add up.
     """
-    sheet = _exact_sheet(book, by)
+    sheet = exact_sheet(book, by)
     numbers = [field.name for field in sheet.schema if isinstance(field.dataType, DecimalType)]
     return sheet.withColumns({name: F.col(name).cast("double") for name in numbers})
 
@@ -68,25 +68,30 @@ def unlabel_columns(sheet: DataFrame, scheme: GradingScheme = DEFAULT_SCHEME) ->
 
 
 def column_widths(book: Gradebook, by: Sequence[str] = STUDENT_KEY) -> DataFrame:
-    """The display width each column of the grade sheet needs. Nulls and zeros take no room."""
-    sheet = _exact_sheet(book, by)
-    widths = []
-    for number, (name, header) in enumerate(display_headers(book.scheme).items(), start=1):
-        text = F.col(name)
-        if sheet.schema[name].dataType != TEXT:
-            text = F.when(text != 0, short_text(text))
-        longest = F.greatest(F.max(F.length(text)), F.lit(len(header)))
-        widths.append(
-            F.struct(
-                F.lit(number).alias("column_no"),
-                F.lit(header).alias("header"),
-                F.greatest(longest + WIDTH_PADDING, F.lit(MINIMUM_WIDTH)).alias("width"),
-            )
+    """The display width that each column of the grade sheet needs, over all students."""
+    sheet = exact_sheet(book, by)
+    widths = [
+        F.struct(
+            F.lit(number).alias("column_no"),
+            F.lit(header).alias("header"),
+            column_width(sheet, name, header).alias("width"),
         )
+        for number, (name, header) in enumerate(display_headers(book.scheme).items(), start=1)
+    ]
     return sheet.agg(F.array(*widths).alias("widths")).select(F.inline("widths"))
 
 
-def _exact_sheet(book: Gradebook, by: Sequence[str]) -> DataFrame:
+def column_width(sheet: DataFrame, name: str, header: str) -> Column:
+    """Aggregate: the width of a column of `exact_sheet`. Nulls and zeros take no room."""
+    text = F.col(name)
+    if sheet.schema[name].dataType != TEXT:
+        text = F.when(text != 0, short_text(text))
+    longest = F.greatest(F.max(F.length(text)), F.lit(len(header)))
+    return F.greatest(longest + WIDTH_PADDING, F.lit(MINIMUM_WIDTH))
+
+
+def exact_sheet(book: Gradebook, by: Sequence[str] = STUDENT_KEY) -> DataFrame:
+    """`detail_report` with its numbers still decimals."""
     scheme, score = book.scheme, F.col("score")
     return book.scores(by).select(
         *by,

@@ -4,7 +4,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gradeflow.operators import reports
+from gradeflow.operators import reports, workbooks
 from gradeflow.plans import reporting
 from gradeflow.plans.updates import merge_items
 from gradeflow.queries.context import gradebook, scratch_store, table
@@ -57,6 +57,11 @@ def report_column_widths(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.column_widths(gradebook(spark, data_dir))
 
 
+def student_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each student's grade sheet as the bytes of a formatted spreadsheet file."""
+    return workbooks.student_workbooks(gradebook(spark, data_dir))
+
+
 def report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the report, merge the item feed, and give the report rows that came and went."""
     store = scratch_store(spark, data_dir, ["materias", "avaliacoes", "pesos"])

@@ -7,7 +7,7 @@ from gradeflow.queries.sql import statement
 from gradeflow.session import settings
 from tests.support import assert_same_table, run_sql
 
-# Estimates and free text, which have tests of their own.
+# Estimates, free text and files, which have tests of their own.
 WITHOUT_SQL = {
     "approx_active_students",
     "approx_grade_quantiles",
@@ -17,6 +17,7 @@ WITHOUT_SQL = {
     "grade_alerts",
     "grade_forecast",
     "student_segments",
+    "student_workbooks",
 }
 
 
