@@ -18,12 +18,24 @@ MINIMUM_WIDTH = 10
 
 
 def performance_report(book: Gradebook, by: Sequence[str] = STUDENT_KEY) -> DataFrame:
-    """Each course's weighted score after make-up exams, and the points missing to pass.
+    """Each course's weighted score after make-up exams, and the points missing to pass."""
+    return report_rows(book.scores(by), book.scheme, by)
+
+
+def detail_report(book: Gradebook, by: Sequence[str] = STUDENT_KEY) -> DataFrame:
+    """The grade sheet: every component as it counts, the pass mark, the score and the status."""
+    return as_doubles(sheet_rows(book.scores(by), book.scheme, by))
+
+
+def report_rows(
+    scores: DataFrame, scheme: GradingScheme, by: Sequence[str] = STUDENT_KEY
+) -> DataFrame:
+    """Scored courses as the performance report.
 
     The pass test uses the rounded score; the points missing are counted from the raw one.
     """
-    scheme, score = book.scheme, F.col("score")
-    return book.scores(by).select(
+    score = F.col("score")
+    return scores.select(
         *by,
         "cod_disc",
         "disciplina",
@@ -33,12 +45,27 @@ def performance_report(book: Gradebook, by: Sequence[str] = STUDENT_KEY) -> Data
     )
 
 
-def detail_report(book: Gradebook, by: Sequence[str] = STUDENT_KEY) -> DataFrame:
-    """The grade sheet: every component as it counts, the pass mark, the score and the status.
+def sheet_rows(
+    scores: DataFrame, scheme: GradingScheme, by: Sequence[str] = STUDENT_KEY
+) -> DataFrame:
+    """Scored courses as the grade sheet, its numbers still decimals.
 
     Here the points missing are counted from the rounded score, so the printed figures add up.
     """
-    sheet = exact_sheet(book, by)
+    score = F.col("score")
+    return scores.select(
+        *by,
+        F.col("cod_disc").alias("codigo"),
+        "disciplina",
+        *(counted_grade(label, scheme).alias(grade_column(label)) for label in scheme.components),
+        grade_literal(scheme.pass_mark).alias("meta"),
+        score.alias("nota_atual"),
+        status_text(score, points_missing(score, scheme), scheme).alias("status"),
+    )
+
+
+def as_doubles(sheet: DataFrame) -> DataFrame:
+    """Decimals as the plain numbers that other programs expect."""
     numbers = [field.name for field in sheet.schema if isinstance(field.dataType, DecimalType)]
     return sheet.withColumns({name: F.col(name).cast("double") for name in numbers})
 
@@ -69,7 +96,7 @@ def unlabel_columns(sheet: DataFrame, scheme: GradingScheme = DEFAULT_SCHEME) ->
 
 def column_widths(book: Gradebook, by: Sequence[str] = STUDENT_KEY) -> DataFrame:
     """The display width that each column of the grade sheet needs, over all students."""
-    sheet = exact_sheet(book, by)
+    sheet = sheet_rows(book.scores(by), book.scheme, by)
     widths = [
         F.struct(
             F.lit(number).alias("column_no"),
@@ -82,23 +109,9 @@ def column_widths(book: Gradebook, by: Sequence[str] = STUDENT_KEY) -> DataFrame
 
 
 def column_width(sheet: DataFrame, name: str, header: str) -> Column:
-    """Aggregate: the width of a column of `exact_sheet`. Nulls and zeros take no room."""
+    """Aggregate: the width of a column of `sheet_rows`. Nulls and zeros take no room."""
     text = F.col(name)
     if sheet.schema[name].dataType != TEXT:
         text = F.when(text != 0, short_text(text))
     longest = F.greatest(F.max(F.length(text)), F.lit(len(header)))
     return F.greatest(longest + WIDTH_PADDING, F.lit(MINIMUM_WIDTH))
-
-
-def exact_sheet(book: Gradebook, by: Sequence[str] = STUDENT_KEY) -> DataFrame:
-    """`detail_report` with its numbers still decimals."""
-    scheme, score = book.scheme, F.col("score")
-    return book.scores(by).select(
-        *by,
-        F.col("cod_disc").alias("codigo"),
-        "disciplina",
-        *(counted_grade(label, scheme).alias(grade_column(label)) for label in scheme.components),
-        grade_literal(scheme.pass_mark).alias("meta"),
-        score.alias("nota_atual"),
-        status_text(score, points_missing(score, scheme), scheme).alias("status"),
-    )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradeflow.functions.archives import zipped
-from gradeflow.operators.reports import column_width, display_headers, exact_sheet
+from gradeflow.operators.reports import column_width, display_headers, sheet_rows
 from gradeflow.operators.scoring import Gradebook
 from gradeflow.schemas import STUDENT_KEY, TEXT
 
@@ -71,7 +71,7 @@ def student_workbooks(book: Gradebook) -> DataFrame:
 
     The header is set off, courses are ordered by code, and columns are as wide as they need.
     """
-    sheet, headers = exact_sheet(book), display_headers(book.scheme)
+    sheet, headers = sheet_rows(book.scores(), book.scheme), display_headers(book.scheme)
     texts = {field.name for field in sheet.schema if field.dataType == TEXT}
     cells = [(_text_cell if name in texts else _number_cell)(F.col(name)) for name in headers]
     widths = [

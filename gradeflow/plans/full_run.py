@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gradeflow.operators.generation import DEFAULT_POLICY, CallPolicy, ClientFactory, require_client
 from gradeflow.operators.rendering import DEFAULT_PROMPT, build_prompts
+from gradeflow.operators.reports import as_doubles, label_columns, report_rows, sheet_rows
 from gradeflow.operators.scoring import Gradebook
 from gradeflow.plans.diagnosis import DIAGNOSES, diagnose
 from gradeflow.plans.load import Inputs, load
-from gradeflow.plans.reporting import export_sheet, store_report
+from gradeflow.plans.reporting import REPORT
 from gradeflow.plans.setup import create_tables
 from gradeflow.scheme import DEFAULT_SCHEME, GradingScheme
 from gradeflow.sources.exports import Export
 from gradeflow.sources.store import Store
+from gradeflow.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -41,17 +43,24 @@ def run_all(
     diagnoses_table: str = DIAGNOSES,
     load_name: str | None = None,
 ) -> DataFrame:
-    """Set up the store, load, report, export and diagnose. Returns the stored report."""
+    """Set up the store, load, report, export and diagnose. Returns the stored report.
+
+    The loaded store is scored once, for all three later stages.
+    """
     require_client(client_factory)
     store = Store(spark, store_root)
     with _stage("set-up"):
         create_tables(store)
     with _stage("load"):
-        loaded = load(store, inputs, load_name)
+        load(store, inputs, load_name)
     with _stage("report"):
-        report = store_report(store, scheme)
+        draft = store.draft()
+        scores = materialize(Gradebook.read(draft, scheme).scores())
+        report = draft.replace(REPORT, report_rows(scores, scheme))
+        draft.publish()
     with _stage("export"):
-        export_sheet(Gradebook.read(loaded, scheme), Export(spark, export_root))
+        sheet = as_doubles(sheet_rows(scores, scheme))
+        Export(spark, export_root).publish(label_columns(sheet, scheme))
     with _stage("diagnosis"):
         prompts = build_prompts(report, scheme, template)
         diagnose(store, prompts, client_factory, policy, diagnoses_table)

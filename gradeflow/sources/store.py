@@ -7,7 +7,7 @@ Folders are folded together before the list grows long.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import NamedTuple
@@ -114,21 +114,28 @@ class Snapshot:
         return self._rows(self._tables[name])
 
     def _rows(self, table: _Table) -> DataFrame:
-        replacing = [
-            (number, part.replaced_keys)
+        """The rows of all parts, less those whose key a later part replaces."""
+        folders = [part.rows for part in table.parts]
+        replacing = {
+            number: part.replaced_keys
             for number, part in enumerate(table.parts)
             if number > 0 and part.replaced_keys
-        ]
+        }
+        last = max(replacing, default=0)
+        newest = self._scan(table.schema, *folders[last:])
         if not replacing:
-            return self._scan(table.schema, *(part.rows for part in table.parts))
-        rows = self._stack(table.schema, [(n, part.rows) for n, part in enumerate(table.parts)])
+            return newest
+        older = self._stack(table.schema, dict(enumerate(folders[:last])))
         keys = self._stack(StructType([table.schema[name] for name in table.key]), replacing)
-        replaced = [rows[name] == keys[name] for name in table.key]
-        current = rows.join(keys, [*replaced, rows["_part"] < keys["_part"]], "anti")
-        return unpartitioned(current.drop("_part"))
-
-    def _stack(self, schema: StructType, folders: Sequence[tuple[int, str]]) -> DataFrame:
-        scans = (self._scan(schema, folder).withColumn("_part", F.lit(n)) for n, folder in folders)
+        same_key = [older[name] == keys[name] for name in table.key]
+        surviving = older.join(keys, [*same_key, older["_part"] < keys["_part"]], "anti")
+        return unpartitioned(surviving.drop("_part")).unionByName(newest)
+
+    def _stack(self, schema: StructType, folders: Mapping[int, str]) -> DataFrame:
+        scans = (
+            self._scan(schema, folder).withColumn("_part", F.lit(number))
+            for number, folder in folders.items()
+        )
         return reduce(DataFrame.unionByName, scans)
 
     def _scan(self, schema: StructType, *folders: str) -> DataFrame:
