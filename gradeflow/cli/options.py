@@ -8,6 +8,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from gradeflow.cli import commands
+from gradeflow.plans.load import FEED_FORMATS
 from gradeflow.queries.catalog import QUERIES
 from gradeflow.schemas import DEFAULT_STUDENT
 from gradeflow.scheme import DEFAULT_SCHEME, GradingScheme
@@ -82,7 +83,7 @@ def _store_options(parser: argparse.ArgumentParser) -> None:
 
 def _input_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--feed", required=True, help="a file or folder of feed documents")
-    parser.add_argument("--feed-format", choices=["documents", "deliveries"], default="documents")
+    parser.add_argument("--feed-format", choices=FEED_FORMATS, default="documents")
     parser.add_argument("--weights", help="the weights CSV")
     parser.add_argument("--overrides", help="the CSV of manual corrections")
     parser.add_argument(

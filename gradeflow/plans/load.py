@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import partial, reduce
-from typing import Literal
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +23,7 @@ from gradeflow.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
+FEED_FORMATS = ("documents", "deliveries")
 QUARANTINED_PAYLOADS = "quarantined_payloads"
 REJECTED_CELLS = "rejected_cells"
 
@@ -44,9 +44,13 @@ class Inputs:
     feed: str
     weights: str | None = None
     overrides: str | None = None
-    feed_format: Literal["documents", "deliveries"] = "documents"
+    feed_format: str = "documents"
     student: int = DEFAULT_STUDENT
 
+    def __post_init__(self) -> None:
+        if self.feed_format not in FEED_FORMATS:
+            raise ValueError(f"feed_format must be one of {FEED_FORMATS}")
+
     def payloads(
         self, spark: SparkSession, reader: DataFrameReader | DataStreamReader | None = None
     ) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gradeflow.session import concurrently, settings
+from gradeflow.sources.files import literal_path
 from gradeflow.sources.manifests import Manifests
 from gradeflow.sources.sheets import CSV_DIALECT
 from gradeflow.sources.workspace import materialize
@@ -91,7 +92,7 @@ class Export:
         folder = self._manifests.resolve(edition["folders"][file_format])
         # By default Spark would start one task per subfolder just to list it.
         with settings(self._spark, {_LISTING_TASKS: self._spark.sparkContext.defaultParallelism}):
-            return reader.load(folder, recursiveFileLookup=True)
+            return reader.load(literal_path(folder), recursiveFileLookup=True)
 
     def _current(self) -> dict:
         return self._manifests.read(self._manifests.current_version()).get("edition", {})

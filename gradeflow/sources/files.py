@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 import threading
 import uuid
 from contextlib import closing
@@ -15,6 +16,11 @@ from pyspark.sql import SparkSession
 _RENAMING = threading.Lock()
 
 
+def literal_path(path: str) -> str:
+    """A path as Spark's readers must be given it, lest they take ``notes [1]`` for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 class Location:
     """A file or folder on a local disk, HDFS or an object store. ``str()`` gives its full URI."""
 
@@ -45,7 +51,7 @@ class Location:
 
     def last_name(self, pattern: str) -> str | None:
         """The greatest name in this folder that matches a glob pattern."""
-        matches = self._system.globStatus(self._hadoop.fs.Path(self._path, pattern))
+        matches = self._system.globStatus(self._hadoop.fs.Path(literal_path(str(self)), pattern))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
     def fingerprint(self) -> str:
@@ -57,9 +63,9 @@ class Location:
         return hashlib.sha256(repr(facts).encode()).hexdigest()
 
     def first_line(self, max_bytes: int = 1 << 26) -> str:
-        """The first line of a UTF-8 file, without a byte-order mark."""
-        line = self._hadoop.io.Text()
-        with closing(self._hadoop.util.LineReader(self._system.open(self._path))) as reader:
+        """A UTF-8 file up to its first line feed, without a byte-order mark."""
+        line, stream = self._hadoop.io.Text(), self._system.open(self._path)
+        with closing(self._hadoop.util.LineReader(stream, bytearray(b"\n"))) as reader:
             reader.readLine(line, max_bytes, max_bytes)
         return line.toString().removeprefix("\N{BYTE ORDER MARK}")
 

@@ -8,6 +8,7 @@ import csv
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql.types import StructField, StructType
 from gradeflow.functions.numbers import parse_id
 from gradeflow.operators.coercion import InputLayout, coerce
 from gradeflow.schemas import ASSESSMENTS, DEFAULT_STUDENT, ID, TEXT, WEIGHTS, schema_of
-from gradeflow.sources.files import Location
+from gradeflow.sources.files import Location, literal_path
 
 # What people and spreadsheet programs write in a cell that has no value.
 MISSING_MARKERS = ("", "NA", "N/A", "NaN", "NULL", "null", "None")
@@ -43,6 +44,7 @@ WEIGHT_LAYOUT = InputLayout(
 
 # The lines of a folder's second file are numbered from here, those of its third from twice this.
 _LINES_PER_FILE = 10**10
+_MAX_HEADER_BYTES = 1 << 16
 _CELL = r'(?:"(?:[^"]++|"")*+"[^,]*+|[^",][^,]*+|)'
 
 
@@ -50,6 +52,14 @@ class UnreadableSheetError(ValueError):
     """A sheet lacks a column, is not UTF-8, or has a line that cannot be split into cells."""
 
 
+class _Form(NamedTuple):
+    """How a file is laid out. ``line_offset`` is None if it numbers its own lines."""
+
+    header: tuple[str, ...]
+    line_end: str
+    line_offset: int | None
+
+
 def read_weight_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a weights sheet, as text."""
     return read_sheet(spark, path, WEIGHTS.names)
@@ -92,20 +102,20 @@ def read_sheet(
         raise FileNotFoundError(f"there is no sheet at {path}")
     alike = defaultdict(list)
     for file_no, file in enumerate(files):
-        header = _header(spark, file)
-        if absent := [name for name in columns if name not in header and name not in defaults]:
+        form = _form_of(spark, file, file_no)
+        if absent := [name for name in columns if name not in (*form.header, *defaults)]:
             raise UnreadableSheetError(f"{file} lacks the columns {absent}")
-        alike[header, None if "line_no" in header else file_no].append(file)
+        alike[form].append(file)
 
     def cell(name: str, header: Sequence[str]) -> Column:
         given = F.col(f"cell_{header.index(name)}") if name in header else F.lit(defaults[name])
         return given.alias(name)
 
     scans = [
-        _scan(spark, group, header, file_no).select(
-            "line_no", "well_formed", "source_text", *(cell(name, header) for name in columns)
+        _scan(spark, group, form).select(
+            "line_no", "well_formed", "source_text", *(cell(name, form.header) for name in columns)
         )
-        for (header, file_no), group in alike.items()
+        for form, group in alike.items()
     ]
     lines = reduce(DataFrame.unionByName, scans)
     _check(lines, path, files)
@@ -117,37 +127,44 @@ def write_sheet(rows: DataFrame, path: str) -> None:
     rows.write.options(header=True, **CSV_DIALECT).csv(path)
 
 
-def _header(spark: SparkSession, file: str) -> tuple[str, ...]:
-    try:
-        return tuple(next(csv.reader([Location(spark, file).first_line()])))
-    except csv.Error as error:
-        raise UnreadableSheetError(f"{file} has no readable header") from error
+def _form_of(spark: SparkSession, file: str, file_no: int) -> _Form:
+    first_line, _, rest = Location(spark, file).first_line(_MAX_HEADER_BYTES).partition("\r")
+    header = tuple(next(csv.reader([first_line])))
+    line_offset = None if "line_no" in header else file_no * _LINES_PER_FILE
+    return _Form(header, "\r" if rest else "\n", line_offset)
 
 
-def _scan(
-    spark: SparkSession, files: Sequence[str], header: Sequence[str], file_no: int | None
-) -> DataFrame:
-    """The cells of files with one header, by position, with each line's number and source text.
+def _scan(spark: SparkSession, files: Sequence[str], form: _Form) -> DataFrame:
+    """The data lines of files of one form, each with its number and whether it is sound."""
+    lines = _split_lines(spark, files, form)
+    if form.line_offset is None:
+        written = F.col(f"cell_{form.header.index('line_no')}")
+        lines = lines.where(~written.eqNullSafe("line_no")).withColumn("line_no", parse_id(written))
+    else:
+        # A file whose cells may span lines is read by one task, from top to bottom.
+        lines = lines.withColumn("line_no", F.monotonically_increasing_id() + form.line_offset)
+        lines = lines.where(F.col("line_no") > form.line_offset)
+    fits = F.col("source_text").rlike(rf"\A{_CELL}(?:,{_CELL}){{0,{len(form.header) - 1}}}+\z")
+    return lines.withColumn("well_formed", fits.eqNullSafe(True) & F.col("line_no").isNotNull())
+
+
+def _split_lines(spark: SparkSession, files: Sequence[str], form: _Form) -> DataFrame:
+    """The cells, by position, and the ``source_text`` of every line that is not blank.
 
     Spark lets an unclosed quote swallow the rest of a file without complaint, and shows a line's
     source only if it does not fit the schema. One spare column makes it show that of every line.
+    A file edited by several hands mixes LF and CRLF, so the CR is trimmed here line by line.
     """
-    cells = [f"cell_{index}" for index in range(len(header) + 1)]
+    cells = [f"cell_{index}" for index in range(len(form.header) + 1)]
     lines = (
         spark.read.schema(schema_of(**dict.fromkeys([*cells, "source_text"], TEXT)))
-        .options(columnNameOfCorruptRecord="source_text", **CSV_DIALECT)
-        .csv(list(files))
+        .options(columnNameOfCorruptRecord="source_text", lineSep=form.line_end, **CSV_DIALECT)
+        .csv(list(map(literal_path, files)))
     )
-    if file_no is None:
-        written = F.col(f"cell_{header.index('line_no')}")
-        lines = lines.where(~written.eqNullSafe("line_no")).withColumn("line_no", parse_id(written))
-    else:
-        # A file whose cells may span lines is read by one task, from top to bottom.
-        first = file_no * _LINES_PER_FILE
-        lines = lines.withColumn("line_no", F.monotonically_increasing_id() + first)
-        lines = lines.where(F.col("line_no") > first)
-    fits = F.col("source_text").rlike(rf"\A{_CELL}(?:,{_CELL}){{0,{len(header) - 1}}}+\z")
-    return lines.withColumn("well_formed", fits.eqNullSafe(True) & F.col("line_no").isNotNull())
+    source = F.col("source_text")
+    stray = F.when(source.contains('\r"'), "").otherwise("\r")
+    filled = lines.where(~F.trim(source).eqNullSafe(""))
+    return filled.withColumns({name: F.rtrim(name, stray) for name in cells})
 
 
 def _check(lines: DataFrame, path: str, files: Sequence[str]) -> None:
@@ -164,6 +181,6 @@ def _check(lines: DataFrame, path: str, files: Sequence[str]) -> None:
             f" see line {found.first_broken}"
         )
     if found.garbled:
-        undecodable = lines.sparkSession.read.text(list(files)).where(~F.is_valid_utf8("value"))
-        if not undecodable.isEmpty():
+        text = lines.sparkSession.read.text(list(map(literal_path, files)))
+        if not text.where(~F.is_valid_utf8("value")).isEmpty():
             raise UnreadableSheetError(f"{path} is not UTF-8 text")

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructField, StructType
 
 from gradeflow.operators.joins import unpartitioned
 from gradeflow.session import concurrently
-from gradeflow.sources.files import Location
+from gradeflow.sources.files import Location, literal_path
 from gradeflow.sources.manifests import Manifests
 
 # Later parts are folded into the first once they reach this share of its size.
@@ -139,7 +139,8 @@ class Snapshot:
         return reduce(DataFrame.unionByName, scans)
 
     def _scan(self, schema: StructType, *folders: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*map(self._store.manifests.resolve, folders))
+        paths = (literal_path(self._store.manifests.resolve(folder)) for folder in folders)
+        return self.spark.read.schema(schema).parquet(*paths)
 
 
 class Draft(Snapshot):

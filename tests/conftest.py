@@ -42,7 +42,7 @@ def data_dir(request, awkward_dir):
 @pytest.fixture
 def store(spark, tmp_path):
     """A store without tables."""
-    return Store(spark, str(tmp_path / "the store"))
+    return Store(spark, str(tmp_path / "the store [1]"))
 
 
 @pytest.fixture

@@ -10,7 +10,7 @@ from tests.support import frame, values
 
 
 def read(spark, tmp_path, content):
-    file = tmp_path / "sheet.csv"
+    file = tmp_path / "sheet [1].csv"
     file.write_bytes(content if isinstance(content, bytes) else content.encode())
     return values(read_sheet(spark, str(file), ["a", "b"]))
 
@@ -30,6 +30,20 @@ def test_a_spreadsheet_export_with_byte_order_mark_is_read(spark, tmp_path, head
     assert read(spark, tmp_path, content) == [(1, "1", "é")]
 
 
+def test_line_endings_may_be_mixed_and_those_inside_cells_are_kept(spark, tmp_path):
+    content = 'a,b\r\n1,2\r\n3,4\n"x\r\ny","z\r"\r\n\r\n  \n5\r\n'
+    assert [line[1:] for line in read(spark, tmp_path, content)] == [
+        ("1", "2"),
+        ("3", "4"),
+        ("x\r\ny", "z\r"),
+        ("5", None),
+    ]
+
+
+def test_lines_may_end_in_a_bare_carriage_return(spark, tmp_path):
+    assert read(spark, tmp_path, "a,b\r1,2\r3,4\r") == [(1, "1", "2"), (2, "3", "4")]
+
+
 def test_files_of_a_folder_follow_in_name_order_each_under_its_own_header(spark, tmp_path):
     (tmp_path / "2.csv").write_text("b,a\n,third\n")
     (tmp_path / "1.csv").write_text("a,b\nfirst,\nsecond,\n")
