@@ -1,5 +1,7 @@
 """Every query with a fixed result returns what its SQL statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from gradeflow.queries.catalog import QUERIES
@@ -25,9 +27,20 @@ def assert_matches_sql(spark, name, data_dir):
     assert_same_table(QUERIES[name](spark, data_dir).toArrow(), run_sql(statement(name), data_dir))
 
 
+@pytest.fixture(scope="module")
+def results(spark, data_dir, request):
+    """The selected queries, run side by side because on small tables planning takes the time."""
+    tests = [test for test in request.session.items if test.function is test_query_matches_sql]
+    with ThreadPoolExecutor(6) as pool:
+        return {
+            name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name])
+            for name in {test.callspec.params["name"] for test in tests}
+        }
+
+
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - WITHOUT_SQL))
-def test_query_matches_sql(spark, data_dir, name):
-    assert_matches_sql(spark, name, data_dir)
+def test_query_matches_sql(results, data_dir, name):
+    assert_same_table(results[name].result(), run_sql(statement(name), data_dir))
 
 
 def test_alerts_match_sql_and_get_fresh_ids(spark, data_dir):
