@@ -1,4 +1,4 @@
-"""The performance report as it stood on several past days, from one pass over the feed.
+"""The performance report as it stood on several past days, from one shuffle of the feed.
 
 The feed shrinks inside each task to one row per section and period, which holds the last course
 and the last grade per label with the time of their arrival. A running maximum over a section's
@@ -21,12 +21,10 @@ from gradeflow.operators.scoring import (
     score_courses,
     section_grades,
 )
+from gradeflow.operators.upsert import ITEM_ORDER
 from gradeflow.schemas import SECTION_KEY, STUDENT_KEY
 from gradeflow.scheme import grade_column
 
-# Load and position as one number, which unlike a struct can be aggregated without sorting.
-_ARRIVAL = "decimal(31,0)"
-
 
 def score_timeline(book: Gradebook, items: DataFrame, days: Sequence[date]) -> DataFrame:
     """Each course's results at the start of each of ``days``, in UTC.
@@ -51,19 +49,30 @@ def score_timeline(book: Gradebook, items: DataFrame, days: Sequence[date]) -> D
 
 def _version(arrival: Column, value: Column) -> Column:
     """A value that sorts by when it arrived. Stored values have no arrival and sort first."""
-    return F.struct(arrival.cast(_ARRIVAL).alias("arrival"), value.alias("value"))
+    return F.struct(arrival.alias("arrival"), value.alias("value"))
 
 
 def _course() -> Column:
     return F.struct("cod_disc", "disciplina")
 
 
+def _arrival_number(items: DataFrame) -> Column:
+    """Load and position as one number, which unlike a struct is aggregated without sorting.
+
+    It is a 64-bit integer if the feed's ids leave room for that, else a slower decimal.
+    """
+    extremes = [bound(name) for name in ITEM_ORDER for bound in (F.min, F.max)]
+    first_load, last_load, first_pos, last_pos = items.agg(*extremes).fillna(0).first()
+    positions = last_pos - first_pos + 1
+    largest = max(abs(first_load), abs(last_load)) * positions + 2**31
+    kind = "long" if largest < 2**63 else "decimal(19,0)"
+    return F.col("load_id").cast(kind) * positions + F.col("pos")
+
+
 def _feed_changes(items: DataFrame, days: Sequence[date], labels: Sequence[str]) -> DataFrame:
     """What the items say last about each section, per day ``since`` which they count."""
     since = F.coalesce(*(F.when(F.col("fetched_at") < utc_midnight(day), day) for day in days))
-    dated = items.withColumns(
-        {"since": since, "arrival": F.col("load_id").cast("decimal(19,0)") * 2**32 + F.col("pos")}
-    )
+    dated = items.withColumns({"since": since, "arrival": _arrival_number(items)})
 
     def last_grade(label: str) -> Column:
         arrival = F.when(F.col("prova") == label, F.col("arrival"))

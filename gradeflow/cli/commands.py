@@ -123,8 +123,7 @@ def diagnose_command(spark: SparkSession, options: argparse.Namespace) -> None:
     client_factory, store = _client_factory(spark, options), Store(spark, options.store)
     report = performance_report(Gradebook.read(store.snapshot(), options.scheme))
     prompts = build_prompts(report, options.scheme, options.prompt or DEFAULT_PROMPT)
-    policy = CallPolicy(concurrency=options.concurrency)
-    stored = diagnose(store, prompts, client_factory, policy, _diagnoses_table(options))
+    stored = diagnose(store, prompts, client_factory, _policy(options), _diagnoses_table(options))
     log.info("%d answered, %d failed", *stored.agg(F.count("diagnosis"), F.count("error")).first())
     if shown := stored.where(F.col("id_aluno") == options.student).first():
         print(shown.diagnosis or shown.error)
@@ -139,7 +138,7 @@ def run_command(spark: SparkSession, options: argparse.Namespace) -> None:
         options.to,
         _client_factory(spark, options),
         scheme=options.scheme,
-        policy=CallPolicy(concurrency=options.concurrency),
+        policy=_policy(options),
         template=options.prompt or DEFAULT_PROMPT,
         diagnoses_table=_diagnoses_table(options),
         load_name=options.name,
@@ -176,6 +175,10 @@ def _client_factory(spark: SparkSession, options: argparse.Namespace) -> ClientF
     raise ValueError(f"name a model in {MODEL_URL} and {MODEL_NAME}, or pass --dry-run")
 
 
+def _policy(options: argparse.Namespace) -> CallPolicy:
+    return CallPolicy(concurrency=options.concurrency, instalments=options.instalments)
+
+
 def _diagnoses_table(options: argparse.Namespace) -> str:
     """Rehearsals have their own table, so that a real run does not take them for answers."""
     return f"dry_run_{DIAGNOSES}" if options.dry_run else DIAGNOSES

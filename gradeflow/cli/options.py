@@ -118,6 +118,7 @@ def _export_options(parser: argparse.ArgumentParser) -> None:
 def _model_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--dry-run", action="store_true", help="ask no model, only rehearse")
     parser.add_argument("--concurrency", type=int, help="the most model calls at once")
+    parser.add_argument("--instalments", type=int, default=1, help="save answers this many times")
     parser.add_argument("--prompt", type=_text_file, help="a file with the prompt template")
 
 

@@ -26,16 +26,19 @@ class CallPolicy:
         wait_seconds: the pause before calling again.
         retry_on: only errors whose text contains this are worth another call.
         concurrency: the most calls in flight at once; by default one per executor core.
+        instalments: in how many steps a job saves its answers. A job that is killed loses only
+            those of the step under way.
     """
 
     attempts: int = 3
     wait_seconds: float = 5
     retry_on: str = "503"
     concurrency: int | None = None
+    instalments: int = 1
 
     def __post_init__(self) -> None:
-        if self.attempts < 1:
-            raise ValueError("a prompt needs at least one attempt")
+        if min(self.attempts, self.instalments) < 1:
+            raise ValueError("attempts and instalments must be at least 1")
 
 
 DEFAULT_POLICY = CallPolicy()

@@ -34,27 +34,31 @@ def diagnose(
     last asked, its ``attempts`` in that run and its ``total_attempts`` on this prompt.
     """
     require_client(client_factory)
-    draft = store.draft()
-    if table in draft:
-        outdated = materialize(_outdated(prompts, draft.read(table)))
-        if outdated.isEmpty():
-            return draft.read(table)
-        pending = outdated.where(F.col("prompt").isNotNull())
+    start = store.snapshot()
+    run = start.marks.get(f"runs:{table}", 0) + 1
+    if table in start:
+        work = materialize(_outdated(prompts, start.read(table)))
+        if work.isEmpty():
+            return start.read(table)
     else:
-        outdated, pending = None, prompts.withColumn("earlier_attempts", F.lit(0))
+        work = prompts.withColumn("earlier_attempts", F.lit(0))
 
-    run = draft.marks[f"runs:{table}"] = draft.marks.get(f"runs:{table}", 0) + 1
-    answers = generate_text(pending, client_factory, policy).select(
-        *STUDENT_KEY,
-        "prompt",
-        "diagnosis",
-        "attempts",
-        "error",
-        F.lit(run).alias("run"),
-        (F.col("earlier_attempts") + F.col("attempts")).alias("total_attempts"),
-    )
-    draft.patch(table, answers, STUDENT_KEY, replacing=outdated)
-    return draft.publish().read(table)
+    for students in _instalments(work, policy.instalments):
+        pending = students.where(F.col("prompt").isNotNull())
+        answers = generate_text(pending, client_factory, policy).select(
+            *STUDENT_KEY,
+            "prompt",
+            "diagnosis",
+            "attempts",
+            "error",
+            F.lit(run).alias("run"),
+            (F.col("earlier_attempts") + F.col("attempts")).alias("total_attempts"),
+        )
+        draft = store.draft()
+        draft.patch(table, answers, STUDENT_KEY, replacing=students)
+        draft.marks[f"runs:{table}"] = run
+        draft.publish()
+    return store.read(table)
 
 
 def diagnosis_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -96,3 +100,11 @@ def _outdated(prompts: DataFrame, stored: DataFrame) -> DataFrame:
             F.when(unchanged, F.col("total_attempts")).otherwise(0).alias("earlier_attempts"),
         )
     )
+
+
+def _instalments(work: DataFrame, count: int) -> list[DataFrame]:
+    """All of the students, dealt into ``count`` parts."""
+    if count == 1:
+        return [work]
+    work, part = materialize(work), F.pmod(F.xxhash64(*STUDENT_KEY), F.lit(count))
+    return [work.where(part == number) for number in range(count)]

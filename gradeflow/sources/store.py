@@ -139,8 +139,10 @@ class Snapshot:
         return reduce(DataFrame.unionByName, scans)
 
     def _scan(self, schema: StructType, *folders: str) -> DataFrame:
+        """Each folder is read on its own, since an adopted one may be partitioned."""
         paths = (literal_path(self._store.manifests.resolve(folder)) for folder in folders)
-        return self.spark.read.schema(schema).parquet(*paths)
+        scans = (self.spark.read.schema(schema).parquet(path) for path in paths)
+        return reduce(DataFrame.union, (scan.select(*schema.names) for scan in scans))
 
 
 class Draft(Snapshot):

@@ -9,7 +9,14 @@ from urllib.error import HTTPError
 import pytest
 
 from gradeflow.analytics.advice import rule_based_advice
-from gradeflow.clients import KEY_VARIABLE, MODEL_NAME, MODEL_URL, HostedModel, UnreliableModel
+from gradeflow.clients import (
+    KEY_VARIABLE,
+    MODEL_NAME,
+    MODEL_URL,
+    DigestModel,
+    HostedModel,
+    UnreliableModel,
+)
 from gradeflow.operators.generation import CallPolicy, ask, generate_text
 from gradeflow.operators.rendering import build_prompts, render_tables
 from gradeflow.operators.reports import performance_report
@@ -132,6 +139,19 @@ def test_each_answer_is_paid_for_once(spark, store, tmp_path):
     ]
 
 
+def test_a_killed_run_keeps_its_finished_instalments(spark, store, monkeypatch):
+    asked = prompts(spark, {student: str(student) for student in range(30)})
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(store, "draft", Mock(side_effect=[store.draft(), InterruptedError]))
+        diagnose(store, asked, DigestModel, CallPolicy(instalments=3))
+    saved = store.read("diagnoses").count()
+    assert 0 < saved < 30
+
+    finished = diagnose(store, asked, DigestModel, CallPolicy(instalments=2))
+    assert values(finished, "id_aluno") == [(student,) for student in range(30)]
+    assert values(finished.groupBy("run").count()) == [(1, saved), (2, 30 - saved)]
+
+
 def test_the_hosted_model_is_sent_the_prompt_and_retried_on_503(monkeypatch):
     reply = io.BytesIO(b'{"choices": [{"message": {"content": "Study."}}]}')
     send = Mock(side_effect=[HTTPError(MODEL.url, 503, "Service Unavailable", {}, None), reply])

@@ -46,6 +46,17 @@ def test_existing_files_are_adopted_only_with_the_right_columns(spark, store, aw
     assert adopted.inputFiles() == spark.read.parquet(path).inputFiles()
 
 
+def test_a_partitioned_table_can_be_adopted_and_changed(spark, store, tmp_path):
+    old = pairs(spark, (1, "old"), (2, "kept")).selectExpr("*", "2024 AS year")
+    old.write.partitionBy("year", "value").parquet(str(tmp_path / "old"))
+    draft = store.draft()
+    draft.adopt("t", str(tmp_path / "old"), PAIRS)
+    draft.append("t", pairs(spark, (3, "added")))
+    assert draft.read("t").count() == 3
+    draft.patch("t", pairs(spark, (1, "new")), ["key"])
+    assert values(draft.read("t")) == [(1, "new"), (2, "kept"), (3, "added")]
+
+
 def test_readers_see_nothing_of_a_draft_and_keep_their_version(spark, store):
     first = start_with(store, pairs(spark, (1, "old")))
     draft = store.draft()
