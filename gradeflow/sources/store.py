@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import lru_cache, partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +23,7 @@ from gradeflow.sources.manifests import Manifests
 
 # Later parts are folded into the first once they reach this share of its size.
 _REWRITE_SHARE = 0.25
+_REMEMBERED_SCANS = 256
 
 
 class _Part(NamedTuple):
@@ -55,6 +56,8 @@ class Store:
         self.manifests = Manifests(spark, root)
         self.root = self.manifests.root
         self.max_parts = max_parts
+        # A folder never changes, so a stream need not list its files again in every batch.
+        self.scan = lru_cache(_REMEMBERED_SCANS)(self._scan)
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """All tables as of one version, by default the current one."""
@@ -75,6 +78,10 @@ class Store:
         """
         return self.manifests.folders_besides(self.snapshot().folders)
 
+    def _scan(self, schema: StructType, folder: str) -> DataFrame:
+        path = literal_path(self.manifests.resolve(folder))
+        return self.spark.read.schema(schema).parquet(path).select(*schema.names)
+
 
 class Snapshot:
     """One version of the store; later writes do not affect it.
@@ -139,10 +146,7 @@ class Snapshot:
         return reduce(DataFrame.unionByName, scans)
 
     def _scan(self, schema: StructType, *folders: str) -> DataFrame:
-        """Each folder is read on its own, since an adopted one may be partitioned."""
-        paths = (literal_path(self._store.manifests.resolve(folder)) for folder in folders)
-        scans = (self.spark.read.schema(schema).parquet(path) for path in paths)
-        return reduce(DataFrame.union, (scan.select(*schema.names) for scan in scans))
+        return reduce(DataFrame.union, (self._store.scan(schema, folder) for folder in folders))
 
 
 class Draft(Snapshot):
