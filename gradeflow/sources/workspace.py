@@ -1,7 +1,7 @@
 """Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -9,8 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gradeflow.session import settings
 from gradeflow.sources.files import TemporaryFolder
 
+_PROMPT_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
@@ -41,6 +44,20 @@ def short_lived_steps() -> Iterator[None]:
         yield
 
 
+def materialize_outcome(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the rows that ``steps`` returns, and free the disk that it used on the way.
+
+    What it materialized goes at the end, and each job's shuffle files as soon as that job ends.
+    """
+    with ExitStack() as cleanup, settings(spark, {_PROMPT_SHUFFLE_CLEANUP: "true"}):
+        outer = _cleanup.set(cleanup)
+        try:
+            rows = steps()
+        finally:
+            _cleanup.reset(outer)
+        return materialize(rows)
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows, which the optimizer knows to be empty."""
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
