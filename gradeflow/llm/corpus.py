@@ -17,7 +17,8 @@ from gradeflow.sources.workspace import materialize
 KEY = ["doc", "version"]
 KEY_SCHEMA = "doc long, version int"
 
-WORD = r"[^\x20\x09-\x0D]+"
+SPACE = r"\x20\x09-\x0D"
+WORD = f"[^{SPACE}]+"
 
 _LAST_ID = (1 << 63) - 1
 

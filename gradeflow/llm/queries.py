@@ -4,11 +4,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradeflow.llm import pii, secret_scan
+from gradeflow.llm.corpus import SPACE
 from gradeflow.llm.decontamination import find_leaks
 from gradeflow.llm.findings import summarize
 from gradeflow.llm.licenses import find_licenses
 from gradeflow.llm.mixing import plan_mix
+from gradeflow.llm.near_dedup import duplicate_classes
+from gradeflow.llm.neighbour_graph import build_index
+from gradeflow.llm.neighbour_search import search
 from gradeflow.llm.quality import QualityModel, fit_quality_model, score_quality
+from gradeflow.llm.substring_dedup import remove_repeated_passages
+from gradeflow.llm.suffix_dedup import remove_repeated_bytes
 from gradeflow.sources.files import literal_path
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -27,6 +33,33 @@ def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
     return fit_quality_model(table(spark, data_dir, "documents"), labels)
 
 
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many words repeat 50 or more of an earlier one, and a digest of the rest."""
+    single_spaced = F.trim(F.regexp_replace("text", rf"[{SPACE}]{{2,}}|[{SPACE}&&[^ ]]", " "))
+    return remove_repeated_passages(table(spark, data_dir, "documents"), min_words=50).select(
+        "doc_id",
+        "n_words",
+        _total_length("removed").alias("n_removed"),
+        F.sha2(single_spaced, 256).alias("kept_sha256"),
+    )
+
+
+def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many bytes lie in repeats of 400 or more, and a digest of the rest."""
+    return remove_repeated_bytes(table(spark, data_dir, "documents"), min_bytes=400).select(
+        "doc_id",
+        "n_bytes",
+        _total_length("removed").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the lowest id among those linked to it by a similarity of 0.8 or more."""
+    return duplicate_classes(table(spark, data_dir, "documents"))
+
+
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, whether it holds a copy of a benchmark item, and the best such match."""
     found = find_leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
@@ -45,6 +78,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_mix(table(spark, data_dir, "documents"), SOURCE_WEIGHTS)
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the largest inner product found."""
+    embeddings = table(spark, data_dir, "embeddings")
+    return search(build_index(embeddings), embeddings.where(F.col("vec_id") % 20 == 0), k=20)
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its quality score, the verdict, and whether its label was held out."""
     scored = score_quality(table(spark, data_dir, "documents"), quality_model(spark, data_dir))
@@ -76,3 +115,8 @@ def licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def _total_length(spans: str) -> Column:
+    zero = F.lit(0).cast("long")
+    return F.aggregate(spans, zero, lambda total, span: total + span["end"] - span["start"])
