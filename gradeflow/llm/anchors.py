@@ -104,7 +104,8 @@ def _cut_segments(
 
 def _route(segments: DataFrame, window: int, max_group: int) -> DataFrame:
     segments = materialize(segments)
-    repeated = segments.groupBy("anchor").agg(F.count("*").alias("copies")).where("copies > 1")
+    copies = F.sum(F.least("repeats", F.lit(2))).alias("copies")
+    repeated = segments.groupBy("anchor").agg(copies).where("copies > 1")
     segments = materialize(lookup(segments, materialize(repeated), ["anchor"]))
 
     place = F.struct(*KEY, "first")
