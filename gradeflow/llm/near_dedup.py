@@ -25,7 +25,7 @@ from gradeflow.llm.corpus import KEY, KEY_SCHEMA, keyed_rows, keyed_texts, map_t
 from gradeflow.llm.kernels.arrays import bounds_of, owners_of, rows_of, to_lists
 from gradeflow.llm.kernels.bags import bag_min_hash, shingle_bags, similar_groups
 from gradeflow.llm.kernels.text import blocks, gram_hashes
-from gradeflow.operators.components import connected_components
+from gradeflow.llm.linking import linked_groups
 from gradeflow.operators.joins import lookup, with_keys_of
 from gradeflow.sources.workspace import materialize, materialize_outcome
 
@@ -102,13 +102,13 @@ def _link_nodes(nodes: DataFrame, texts: DataFrame, likeness: Likeness) -> DataF
     pools = materialize(lookup(pools, tile_counts, ["leader"]))
     tiles = F.when(F.col("node") == F.col("leader"), _all_of("tiles")).otherwise(_own_of("tiles"))
     tiled = pools.select("node", F.xxhash64("leader").alias("pool"), F.explode(tiles).alias("tile"))
-    components = materialize(connected_components(_verify(tiled, texts, likeness)))
+    components = linked_groups(_verify(tiled, texts, likeness))
 
     split = pools.where((F.col("tiles") > 1) & (F.col("node") != F.col("leader")))
     if split.isEmpty():
         return components
     links = _links_across_tiles(_with_class(split, components), texts, likeness)
-    return connected_components(components.toDF("a", "b").unionByName(links))
+    return linked_groups(components.toDF("a", "b").unionByName(links))
 
 
 def _pools(nodes: DataFrame) -> DataFrame:
