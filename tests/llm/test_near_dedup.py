@@ -11,6 +11,7 @@ import pytest
 from gradeflow.llm import queries
 from gradeflow.llm.kernels.arrays import mix
 from gradeflow.llm.kernels.bags import Bags, bag_min_hash, shingle_bags
+from gradeflow.llm.linking import linked_groups
 from gradeflow.llm.near_dedup import Likeness, drop_near_duplicates, duplicate_classes
 from tests.llm.support import documents, edited, given_rows, prose
 from tests.support import given_tables, values
@@ -73,6 +74,13 @@ def test_an_empty_table_has_no_classes(spark):
     assert duplicate_classes(documents(spark)).collect() == []
 
 
+def test_groups_that_span_several_tasks_are_united(spark):
+    links = spark.range(12).selectExpr("id AS a", "id + 2 AS b")
+    labels = values(linked_groups(links, links_per_task=5))
+    assert [node for node, _ in labels] == list(range(14))
+    assert len({(node % 2, label) for node, label in labels}) == len({x for _, x in labels}) == 2
+
+
 @pytest.mark.parametrize("left, right", [([1, 1, 1], [1, 2, 3]), ([5, 100, 37], [7, 61, 37])])
 def test_registers_agree_as_often_as_the_weighted_jaccard_similarity(left, right):
     shingles = mix(np.arange(300, dtype=np.uint64)).reshape(100, 3).repeat(2, axis=0).ravel()

@@ -6,6 +6,7 @@ import random
 from collections import Counter
 from os.path import commonprefix
 
+import duckdb
 import numpy as np
 import pytest
 import zstandard
@@ -17,6 +18,7 @@ from gradeflow.llm.kernels import suffix_runs
 from gradeflow.llm.kernels.arrays import mix
 from gradeflow.llm.kernels.minimizers import Segmenter
 from gradeflow.llm.kernels.suffix_automaton import build_automaton, earlier_spans
+from gradeflow.llm.sql import WORDS_LEFT_AFTER_EARLIER_WINDOWS
 from gradeflow.llm.substring_dedup import remove_repeated_passages
 from gradeflow.llm.suffix_dedup import remove_repeated_bytes
 from tests.llm.support import documents, edited, given_rows, prose, runs_of
@@ -104,6 +106,9 @@ def test_the_word_query_digests_what_is_left(spark):
         kept = b" ".join(word for place, word in enumerate(words) if place not in gone)
         expected.append((id, len(words), len(gone), hashlib.sha256(kept).hexdigest()))
     assert values(queries.substring_dedup(spark, given_tables("sf0.001"))) == sorted(expected)
+    table = duckdb.read_parquet(f"{given_tables('sf0.001')}/documents.parquet")
+    stated = table.query("documents", WORDS_LEFT_AFTER_EARLIER_WINDOWS).fetchall()
+    assert sorted(stated) == sorted(expected)
 
 
 def test_the_byte_query_digests_what_is_left(spark):
