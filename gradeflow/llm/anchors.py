@@ -5,16 +5,17 @@ consecutive windows with one minimizer anchor form a segment, and only segments
 again go on. This decides where text is compared, never whether it is equal, and loses no window.
 
 Two kinds of hot anchor are split. One with very many copies is dealt into slices. One with very
-many different segments, as at the edge of a boilerplate passage, is given up, and each of its
-windows becomes its own anchor.
+many different segments, as at the edge of a boilerplate passage, is given up, and its windows are
+anchored again by longer n-grams. At the last a window is its own anchor, which cannot be crowded.
 """
 
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradeflow.llm.corpus import KEY, KEY_SCHEMA, shuffle_partitions
@@ -22,7 +23,7 @@ from gradeflow.llm.kernels.arrays import tuple_lists, window_starts
 from gradeflow.llm.kernels.minimizers import MAX_WINDOW, Segmenter
 from gradeflow.llm.kernels.text import blocks
 from gradeflow.operators.joins import lookup
-from gradeflow.sources.workspace import materialize
+from gradeflow.sources.workspace import materialize, materialize_outcome
 
 # From texts, a well-mixed hash of each of their units, and the bounds of the texts.
 Units = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -33,58 +34,87 @@ SPANS_TYPE = "array<struct<start: int, end: int>>"
 _PLACE = ["first", "count", "offset", "repeats"]
 _SEGMENT_SCHEMA = f"{KEY_SCHEMA}, anchor long, content long, {' int, '.join(_PLACE)} int"
 _WINDOWS_PER_HOME = 8
+_REFINEMENT = 16
 
 
-def shared_segments(texts: DataFrame, units: Units, window: int, max_group: int) -> DataFrame:
-    """The segments of `keyed_texts` that may share a window of ``window`` units with another.
+class Segment(NamedTuple):
+    """Consecutive windows of a text that share an anchor with others.
 
-    A segment has its document's key and the columns of `Segmenter.segments`, and:
-
-    - ``home``: the same for all segments that share a window. It stands for a short stretch of the
-      first document with the anchor, so the segments of a copied passage stay together.
-    - ``original``: whether it is the first of its content. An anchor has ``max_group`` at most.
-    - ``slices``: among how many tasks the other segments of the home should be dealt.
-    - ``first_doc`` and ``last_doc``: the range of the documents with the anchor.
+    Attributes:
+        first, count, offset, repeats: where it lies; see `Segmenter.segments`.
+        home: the same for all segments that share a window. It stands for a short stretch of the
+            first document with the anchor, so the segments of a copied passage stay together.
+        slices: among how many tasks the segments of the home that are not original are dealt.
+        original: whether it is the first of its content. An anchor has few of those.
+        has_earlier, has_later: whether a document with a lower or higher id has the anchor.
+        crowded: whether it is still to be anchored again; never so in a result.
     """
-    if not 2 <= window <= MAX_WINDOW or max_group < 1:
-        raise ValueError(f"the length must be from 2 to {MAX_WINDOW}, and max_group positive")
 
-    def routed(rows: DataFrame, gram: int) -> DataFrame:
-        cut = partial(_cut_segments, units=units, window=window, gram=gram)
-        return materialize(_route(rows.mapInArrow(cut, _SEGMENT_SCHEMA), window, max_group))
+    first: int
+    count: int
+    offset: int
+    repeats: int
+    home: int
+    slices: int
+    original: bool
+    has_earlier: bool
+    has_later: bool
+    crowded: bool
 
-    segments = routed(texts, gram=(window + 1) // 2)
-    is_crowded = F.col("variants") > max_group
-    crowded = segments.where(is_crowded)
-    if crowded.isEmpty():
-        return segments
-    single_windows = routed(lookup(texts, per_document(crowded, *_PLACE), KEY), gram=window)
-    return segments.where(~is_crowded).unionByName(single_windows)
 
+def with_shared_segments(texts: DataFrame, units: Units, window: int, max_group: int) -> DataFrame:
+    """The `keyed_texts` that may hold a repeated window, each with its `Segment` list ``parts``.
 
-def per_document(rows: DataFrame, *fields: str | Column) -> DataFrame:
+    A window is ``window`` units long, and no anchor has more than ``max_group`` originals.
+    """
+    if not 2 <= window <= MAX_WINDOW or max_group < 1:
+        raise ValueError(f"the length must be from 2 to {MAX_WINDOW}, and max_group positive")
+    spark = texts.sparkSession
+
+    def anchored(rows: DataFrame, slack: int) -> DataFrame:
+        cut = partial(_cut_segments, units=units, window=window, gram=window - slack)
+        route = partial(_route, rows.mapInArrow(cut, _SEGMENT_SCHEMA), window, max_group)
+        return materialize_outcome(spark, route)
+
+    def refined(rows: DataFrame, slack: int) -> DataFrame:
+        finer = anchored(rows, slack).withColumnRenamed("parts", "finer")
+        settled = F.filter("parts", lambda part: ~part["crowded"])
+        parts = F.concat(settled, F.coalesce("finer", F.array()))
+        return lookup(rows, finer, KEY, "left").withColumn("parts", parts).drop("finer")
+
+    slack, finished = window // 2, []
+    marked = materialize_outcome(spark, lambda: lookup(texts, anchored(texts, slack), KEY))
+    is_crowded = F.array_contains("parts.crowded", True)
+    while True:
+        finished.append(marked.where(~is_crowded))
+        if marked.where(is_crowded).isEmpty():
+            return reduce(DataFrame.unionByName, finished)
+        slack = slack // _REFINEMENT if slack >= 2 * _REFINEMENT else 0
+        marked = materialize_outcome(spark, partial(refined, marked.where(is_crowded), slack))
+
+
+def per_document(rows: DataFrame, *fields: str) -> DataFrame:
     """The distinct ``parts`` of each document, which its length bounds."""
-    parts = F.collect_set(F.struct(*fields)).alias("parts")
-    return rows.groupBy(*KEY).agg(parts)
+    return rows.groupBy(*KEY).agg(F.collect_set(F.struct(*fields)).alias("parts"))
 
 
-def texts_with_parts(
+def segmented_texts(
     batches: Iterator[pa.RecordBatch],
-) -> Iterator[tuple[tuple[int, int], bytes, list[tuple], bool]]:
-    """Each row's key, text and `per_document` parts, and whether it repeats the row before."""
+) -> Iterator[tuple[tuple[int, int], bytes, Iterator[Segment], bool]]:
+    """Each row's key, text and segments, and whether it repeats the row before."""
     previous = None
     for block in blocks(batches):
         keys = zip(*(block[name].to_pylist() for name in KEY), strict=True)
         texts = block["text"].cast(pa.large_binary()).to_pylist()
         for key, text, parts in zip(keys, texts, tuple_lists(block["parts"]), strict=True):
-            yield key, text, parts, key == previous
+            yield key, text, map(Segment._make, parts), key == previous
             previous = key
 
 
 def _cut_segments(
     batches: Iterator[pa.RecordBatch], units: Units, window: int, gram: int
 ) -> Iterator[pa.RecordBatch]:
-    """The segments of all windows or, where the rows have ``parts``, of the windows of those."""
+    """The segments of all windows or, where the rows have ``parts``, of the crowded ones."""
     segmenter = Segmenter(window, gram)
     for block in blocks(batches):
         hashes, bounds = units(block["text"])
@@ -92,8 +122,9 @@ def _cut_segments(
         if "parts" in block.schema.names:
             wanted[:] = False
             for start, parts in zip(bounds[:-1], tuple_lists(block["parts"]), strict=True):
-                for first, count, _, repeats in parts:
-                    wanted[start + first : start + first + count * repeats] = True
+                for segment in map(Segment._make, parts):
+                    first = start + segment.first
+                    wanted[first : first + segment.count * segment.repeats] = segment.crowded
         for found in segmenter.segments(hashes, wanted):
             rows = np.searchsorted(bounds, found["first"], "right") - 1
             found["first"] -= bounds[rows]
@@ -103,6 +134,7 @@ def _cut_segments(
 
 
 def _route(segments: DataFrame, window: int, max_group: int) -> DataFrame:
+    """Per document, the segments whose anchor occurs more than once."""
     segments = materialize(segments)
     copies = F.sum(F.least("repeats", F.lit(2))).alias("copies")
     repeated = segments.groupBy("anchor").agg(copies).where("copies > 1")
@@ -124,13 +156,14 @@ def _route(segments: DataFrame, window: int, max_group: int) -> DataFrame:
     doublings = F.greatest(F.ceil(F.log2(F.col("copies") / max_group)), F.lit(0))
     slices = F.least(F.pow(2, doublings), F.lit(shuffle_partitions(segments))).cast("int")
     stretch = F.floor(F.col("owner.first") / (window * _WINDOWS_PER_HOME))
-    return lookup(segments, routes, ["anchor", "content"]).select(
+    routed = lookup(segments, routes, ["anchor", "content"]).select(
         *KEY,
         *_PLACE,
         F.xxhash64("owner.doc", "owner.version", stretch, slices).alias("home"),
         (place == F.col("original")).alias("original"),
         slices.alias("slices"),
-        F.col("owner.doc").alias("first_doc"),
-        "last_doc",
-        "variants",
+        (F.col("doc") > F.col("owner.doc")).alias("has_earlier"),
+        (F.col("doc") < F.col("last_doc")).alias("has_later"),
+        (F.col("variants") > max_group).alias("crowded"),
     )
+    return per_document(routed, *Segment._fields)

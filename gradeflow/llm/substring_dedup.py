@@ -26,8 +26,8 @@ from gradeflow.llm.anchors import (
     SPAN_SCHEMA,
     SPANS_TYPE,
     per_document,
-    shared_segments,
-    texts_with_parts,
+    segmented_texts,
+    with_shared_segments,
 )
 from gradeflow.llm.corpus import KEY, KEY_SCHEMA, keyed_texts, map_to_rows
 from gradeflow.llm.kernels.arrays import rows_of, tuple_lists
@@ -75,15 +75,8 @@ def remove_repeated_passages(
     """
     spark, texts = docs.sparkSession, keyed_texts(docs)
 
-    def wanted_parts() -> DataFrame:
-        doc, segments = F.col("doc"), shared_segments(texts, _word_hashes, min_words, max_group)
-        is_reference = (F.col("original") & (doc < F.col("last_doc"))).alias("is_reference")
-        is_later = (doc > F.col("first_doc")).alias("is_later")
-        fields = ("home", "slices", "first", "count", "repeats", is_reference, is_later)
-        return per_document(segments.where(is_reference | is_later), *fields)
-
     def repeated_spans() -> DataFrame:
-        wanted = lookup(texts, materialize_outcome(spark, wanted_parts), KEY)
+        wanted = with_shared_segments(texts, _word_hashes, min_words, max_group)
         cut = partial(_cut_passages, window=min_words)
         passages = materialize(map_to_rows(wanted, cut, _PASSAGE_SCHEMA))
         size = passages.where("is_reference").agg(F.sum(F.col("end") - F.col("start"))).first()[0]
@@ -102,15 +95,17 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _cut_passages(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[tuple]:
     """Join each document's neighbouring segments with the same shard and role into passages."""
-    for key, text, parts, is_repeated_row in texts_with_parts(batches):
+    for key, text, segments, is_repeated_row in segmented_texts(batches):
         if is_repeated_row:
             continue
         words, spans = text.split(), defaultdict(list)
-        for shard, slices, first, count, repeats, is_reference, is_later in parts:
-            if is_reference:
-                spans[shard, slices, True].append((first, first + count + window - 1))
-            if is_later:
-                spans[shard, slices, False].append((first, first + count * repeats + window - 1))
+        for segment in segments:
+            shard, first = (segment.home, segment.slices), segment.first
+            if segment.original and segment.has_later:
+                spans[(*shard, True)].append((first, first + segment.count + window - 1))
+            if segment.has_earlier:
+                end = first + segment.count * segment.repeats + window - 1
+                spans[(*shard, False)].append((first, end))
         for destination, found in spans.items():
             for start, end in merged(found):
                 yield *destination, *key, start, end, b" ".join(words[start:end])

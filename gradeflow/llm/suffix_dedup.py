@@ -24,8 +24,8 @@ from gradeflow.llm.anchors import (
     SPAN_SCHEMA,
     SPANS_TYPE,
     per_document,
-    shared_segments,
-    texts_with_parts,
+    segmented_texts,
+    with_shared_segments,
 )
 from gradeflow.llm.corpus import KEY, keyed_texts, map_to_rows, shuffle_partitions
 from gradeflow.llm.kernels.arrays import mix, rows_of, tuple_lists
@@ -60,17 +60,12 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 400, max_group: int
     """
     spark, texts = docs.sparkSession, keyed_texts(docs)
 
-    def wanted_parts() -> DataFrame:
-        segments = shared_segments(texts, _byte_hashes, min_bytes, max_group)
-        fields = ("home", "slices", "original", "first", "count", "offset", "repeats")
-        return per_document(segments, *fields)
-
     def repeated_spans() -> DataFrame:
-        parts = materialize_outcome(spark, wanted_parts)
-        suffixes = parts.agg(F.sum(F.size("parts"))).first()[0] or 0
+        wanted = with_shared_segments(texts, _byte_hashes, min_bytes, max_group)
+        suffixes = wanted.agg(F.sum(F.size("parts"))).first()[0] or 0
         buckets = max(2 * min_bytes * suffixes // _BYTES_IN_MEMORY, shuffle_partitions(texts))
         sort = partial(_sorted_runs, window=min_bytes, buckets=buckets)
-        runs = map_to_rows(lookup(texts, parts, KEY), sort, "bucket long, run binary", batch_rows=64)
+        runs = map_to_rows(wanted, sort, "bucket long, run binary", batch_rows=64)
         exchanged = runs.repartition(buckets, "bucket").sortWithinPartitions("bucket")
         spans = map_to_rows(exchanged, partial(_merge_buckets, window=min_bytes), SPAN_SCHEMA)
         return per_document(spans, "start", "end")
@@ -102,8 +97,8 @@ def _sorted_runs(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -
 
 def _suffixes(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Iterator[tuple]:
     """Each segment's suffix and label, for its slice's bucket or, if original, for every slice's."""
-    for key, text, parts, is_repeated_row in texts_with_parts(batches):
-        for home, slices, original, first, count, offset, repeats in parts:
+    for key, text, segments, is_repeated_row in segmented_texts(batches):
+        for first, count, offset, repeats, home, slices, original, *_ in segments:
             chosen = range(slices) if original and not is_repeated_row else [hash(key) % slices]
             # Of a periodic stretch, the second period stands for all that follow.
             periods = [(first, 0), (first + count, (repeats - 2) * count)][:repeats]

@@ -87,12 +87,12 @@ def test_words_go_that_an_earlier_document_holds(spark, rows, limits):
     assert {row.text for row in found if not row.removed} <= {text or "" for _, text in rows}
 
 
-@pytest.mark.parametrize("max_group", [256, 3])
-def test_bytes_go_that_occur_anywhere_else(spark, rows, max_group):
-    found = remove_repeated_bytes(documents(spark, rows), 24, max_group).collect()
+@pytest.mark.parametrize("window, max_group", [(24, 256), (24, 3), (64, 2)])
+def test_bytes_go_that_occur_anywhere_else(spark, rows, window, max_group):
+    found = remove_repeated_bytes(documents(spark, rows), window, max_group).collect()
     assert Counter(
         (id, bytes(kept), count, tuple(map(tuple, spans))) for id, kept, count, spans in found
-    ) == Counter(removed_bytes(rows, 24))
+    ) == Counter(removed_bytes(rows, window))
 
 
 @pytest.mark.parametrize("remove", [remove_repeated_passages, remove_repeated_bytes])
