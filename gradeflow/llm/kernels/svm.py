@@ -36,6 +36,8 @@ def log_count_ratios(rows: list[np.ndarray], labels: np.ndarray, dimensions: int
     counts = np.zeros((2, dimensions))
     for features, label in zip(rows, labels, strict=True):
         counts[int(label), features] += 1
+    if labels.all() or not labels.any():
+        return np.zeros(dimensions, np.float32)
     totals = np.maximum(counts.sum(axis=1, keepdims=True), 1)
     shares = counts / totals + 1 / totals.min()
     return np.log(shares[1] / shares[0]).astype(np.float32)

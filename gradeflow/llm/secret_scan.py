@@ -62,13 +62,14 @@ class NoveltyRule:
             lower with upper case, which no ordinary word does.
         reach: how many characters before it a sensitive word may begin.
         context: how many characters on each side are compressed with it.
-        min_ratio: the fewest added bytes per character.
+        min_ratio: the fewest added bytes per character. Random letters and digits add 0.84 or more,
+            and names made of known words about 0.5.
     """
 
     min_length: int = 16
     reach: int = 80
     context: int = 1024
-    min_ratio: float = 0.7
+    min_ratio: float = 0.8
 
 
 def find_secrets(
