@@ -1,15 +1,18 @@
 """Reports as files for other programs: CSV, JSON Lines and Parquet."""
 
+import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import ExitStack
 from functools import partial
+from pathlib import PurePosixPath
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gradeflow.session import concurrently, settings
-from gradeflow.sources.files import literal_path
+from gradeflow.sources.files import Location, NewFolder, literal_path
 from gradeflow.sources.manifests import Manifests
 from gradeflow.sources.sheets import CSV_DIALECT
 from gradeflow.sources.workspace import materialize
@@ -21,21 +24,29 @@ _OPTIONS = {
     "json": {"ignoreNullFields": False},
     "parquet": {},
 }
+_NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _READABLE_CHARACTERS = 40
+# Spark puts one random id into the names of all files of a write.
+_WRITE_ID = re.compile(r"part-\d+-([0-9a-f-]{36})")
 
 
 class Export:
-    """A folder to which a report is published again and again.
+    """A folder that holds the current edition of a report, at the fixed path ``<root>/<format>``.
 
-    Each edition is written to new folders and then takes the place of the one before in a single
-    step. Nothing of an earlier edition shows in it, and a failed export leaves the earlier one
-    in force.
+    An edition is written out of sight and then renamed into the place of the one before, so a
+    failed export leaves that one readable. Files that others have put there stay where they are.
+
+    An edition that this object wrote is deleted once it has failed or been replaced. One from an
+    earlier run of the program is only moved to ``<root>/_editions``, which Spark's readers skip.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._spark = spark
+        self._root = Location(spark, root)
+        self._editions = self._root / "_editions"
         self._manifests = Manifests(spark, root)
+        self._own_writes: set[str] = set()
 
     def publish(
         self, report: DataFrame, formats: Sequence[str] = ("csv",), split_by: str | None = None
@@ -48,55 +59,69 @@ class Export:
         if not formats or not set(formats) <= set(FORMATS):
             raise ValueError(f"formats must be among {FORMATS}, not {tuple(formats)}")
         version = self._manifests.current_version()
-        rows, subfolders = report, []
-        if split_by:
-            tasks = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
-            subfolders = ["folder"]
-            rows = rows.withColumn("folder", folder_name(F.col(split_by)))
-            rows = rows.repartitionByRange(tasks, "folder", F.xxhash64(*report.columns))
-        if len(formats) > 1:
-            rows = materialize(rows)
-
-        def write(file_format: str) -> str:
-            folder = self._manifests.new_folder(file_format)
-            writer = rows.write.format(file_format).options(**_OPTIONS[file_format])
-            writer.partitionBy(*subfolders).save(self._manifests.resolve(folder))
-            return folder
-
-        folders = concurrently(self._spark, *(partial(write, name) for name in formats))
-        edition = {
-            "schema": report.schema.jsonValue(),
-            "folders": dict(zip(formats, folders, strict=True)),
-        }
-        self._manifests.publish(version, {"edition": edition})
+        earlier = set(self._manifests.read(version).get("edition", {}).get("writes", []))
+        staged = NewFolder(self._spark, str(self._editions), "next")
+        try:
+            _write(report, staged, formats, split_by)
+            writes = set(filter(None, map(_write_id, staged.all_files())))
+            self._own_writes |= writes
+            # Recorded first, so that the next run knows these files even if this one is killed.
+            claim = {"edition": {"writes": sorted(earlier | writes)}}
+            version = self._manifests.publish(version, claim)
+            retired = NewFolder(self._spark, str(self._editions), "replaced")
+            with ExitStack() as undo:
+                for source, target in self._moves(staged, retired, earlier):
+                    source.move_to(target)
+                    undo.callback(target.move_to, source)
+                schema = report.schema.jsonValue()
+                edition = {"schema": schema, "formats": list(formats), "writes": sorted(writes)}
+                self._manifests.publish(version, {"edition": edition})
+                undo.pop_all()
+            if earlier <= self._own_writes:
+                retired.remove()
+        finally:
+            staged.remove()
+
+    def path(self, file_format: str = "csv") -> str:
+        """Where the files of a format lie, in this edition and in every later one."""
+        return str(self._root / file_format)
 
     def folders(self) -> dict[str, str]:
-        """Where the files of the current edition lie, by format."""
-        folders = self._current().get("folders", {})
-        return {name: self._manifests.resolve(folder) for name, folder in folders.items()}
+        """The `path` of each format of the current edition."""
+        return {name: self.path(name) for name in self._current().get("formats", [])}
 
     def unused_folders(self) -> list[str]:
-        """The folders of earlier or unfinished editions, for the operator's retention job."""
-        return self._manifests.folders_besides(self.folders().values())
+        """Replaced or unfinished editions of earlier runs, for the operator's retention job."""
+        return self._editions.entries()
 
     def read(self, file_format: str = "csv") -> DataFrame:
         """The current edition as it was given, with null and empty text kept apart."""
         edition = self._current()
-        if file_format not in edition.get("folders", {}):
-            raise FileNotFoundError(f"{self._manifests.root} holds no {file_format} export")
+        if file_format not in edition.get("formats", []):
+            raise FileNotFoundError(f"{self._root} holds no {file_format} export")
         reader = self._spark.read.format(file_format).options(**_OPTIONS[file_format])
         if file_format == "csv":
             # A bare empty cell is null regardless. A marker that occurs nowhere leaves "" as text.
             reader = reader.option("nullValue", uuid.uuid4().hex)
         reader = reader.schema(StructType.fromJson(edition["schema"]))
-        folder = self._manifests.resolve(edition["folders"][file_format])
         # By default Spark would start one task per subfolder just to list it.
         with settings(self._spark, {_LISTING_TASKS: self._spark.sparkContext.defaultParallelism}):
-            return reader.load(literal_path(folder), recursiveFileLookup=True)
+            return reader.load(literal_path(self.path(file_format)), recursiveFileLookup=True)
 
     def _current(self) -> dict:
         return self._manifests.read(self._manifests.current_version()).get("edition", {})
 
+    def _moves(
+        self, staged: Location, retired: Location, earlier: Collection[str]
+    ) -> Iterator[tuple[Location, Location]]:
+        """The renames that switch editions: two per format, unless others keep files there."""
+        for name in FORMATS:
+            files = [f"{name}/{file}" for file in (self._root / name).all_files()]
+            for part in _own_parts(files, earlier):
+                yield self._root / part, retired / part
+            if (staged / name).exists():
+                yield from _into(staged / name, self._root / name)
+
 
 def folder_name(value: Column) -> Column:
     """A folder name that is safe on any file system and different for every value.
@@ -109,3 +134,44 @@ def folder_name(value: Column) -> Column:
     is_plain = text.rlike(rf"\A[A-Z0-9]{{1,{_READABLE_CHARACTERS}}}\z")
     digest = F.sha2(text, 256).substr(1, 16)
     return F.when(is_plain, text).otherwise(F.concat(readable, F.lit("-"), digest))
+
+
+def _write(report: DataFrame, folder: Location, formats: Sequence[str], split_by: str | None) -> None:
+    spark, rows, subfolders = report.sparkSession, report, []
+    if split_by:
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        subfolders = ["folder"]
+        rows = rows.withColumn("folder", folder_name(F.col(split_by)))
+        rows = rows.repartitionByRange(tasks, "folder", F.xxhash64(*report.columns))
+    if len(formats) > 1:
+        rows = materialize(rows)
+
+    def write(name: str) -> None:
+        writer = rows.write.format(name).options(**_OPTIONS[name], **_NO_SUCCESS_FILE)
+        writer.partitionBy(*subfolders).save(f"{folder}/{name}")
+
+    concurrently(spark, *(partial(write, name) for name in formats))
+
+
+def _write_id(file: str) -> str | None:
+    found = _WRITE_ID.search(file)
+    return found[1] if found else None
+
+
+def _own_parts(files: Sequence[str], writes: Collection[str]) -> set[str]:
+    """The largest subfolders, and else single files, that hold nothing but files of ``writes``."""
+    own = {PurePosixPath(file) for file in files if _write_id(file) in writes}
+    shared = {folder for file in set(map(PurePosixPath, files)) - own for folder in file.parents}
+    return {
+        str(next(part for part in [*file.parents[-2::-1], file] if part not in shared))
+        for file in own
+    }
+
+
+def _into(source: Location, target: Location) -> Iterator[tuple[Location, Location]]:
+    if not target.exists():
+        yield source, target
+        return
+    for entry in source.entries():
+        name = entry.rpartition("/")[2]
+        yield from _into(source / name, target / name)

@@ -49,6 +49,21 @@ class Location:
         """The sorted URIs of a folder's visible entries. A file lists itself."""
         return sorted(status.getPath().toString() for status in self._visible())
 
+    def all_files(self) -> list[str]:
+        """The paths of all files below this folder, hidden ones too, relative to it."""
+        if not self.exists():
+            return []
+        found, prefix, files = self._system.listFiles(self._path, True), f"{self}/", []
+        while found.hasNext():
+            files.append(found.next().getPath().toString().removeprefix(prefix))
+        return files
+
+    def move_to(self, target: Location) -> None:
+        """Give this file or folder a name that is still free."""
+        self._system.mkdirs(target._path.getParent())
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise OSError(f"could not move {self} to {target}")
+
     def last_name(self, pattern: str) -> str | None:
         """The greatest name in this folder that matches a glob pattern."""
         matches = self._system.globStatus(self._hadoop.fs.Path(literal_path(str(self)), pattern))
@@ -62,8 +77,8 @@ class Location:
         )
         return hashlib.sha256(repr(facts).encode()).hexdigest()
 
-    def first_line(self, max_bytes: int = 1 << 26) -> str:
-        """A UTF-8 file up to its first line feed, without a byte-order mark."""
+    def first_line(self, max_bytes: int = (1 << 31) - 1) -> str:
+        """A UTF-8 file up to its first line feed or ``max_bytes``, without a byte-order mark."""
         line, stream = self._hadoop.io.Text(), self._system.open(self._path)
         with closing(self._hadoop.util.LineReader(stream, bytearray(b"\n"))) as reader:
             reader.readLine(line, max_bytes, max_bytes)
@@ -98,15 +113,23 @@ class Location:
         ]
 
 
-class TemporaryFolder(Location):
-    """A new, uniquely named folder inside ``parent``, removed when the application ends."""
+class NewFolder(Location):
+    """A new, uniquely named folder inside ``parent``. Only such folders are ever removed."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
-        super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
-        self._system.mkdirs(self._path)
-        self._system.deleteOnExit(self._path)
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent}/{self.name}")
 
     def remove(self) -> None:
         """Remove the folder now."""
         self._system.delete(self._path, True)
         self._system.cancelDeleteOnExit(self._path)
+
+
+class TemporaryFolder(NewFolder):
+    """A `NewFolder` that exists at once and is removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        super().__init__(spark, parent, prefix)
+        self._system.mkdirs(self._path)
+        self._system.deleteOnExit(self._path)

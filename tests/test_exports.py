@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from gradeflow.plans.reporting import export_sheet
 from gradeflow.schemas import ID, TEXT, schema_of
 from gradeflow.sources.exports import FORMATS, Export
+from gradeflow.sources.files import Location
 from tests.awkward import CODES, NAMES
 from tests.support import frame, gradebook, values
 
@@ -48,11 +49,43 @@ def test_any_text_survives_csv(spark, tmp_path_factory, texts):
 def test_a_new_edition_has_no_folder_of_a_vanished_course(spark, tmp_path):
     export = Export(spark, str(tmp_path))
     export.publish(report(spark, ["A", "B"]), split_by="code")
-    earlier = export.folders()["csv"]
+    earlier = export.path()
     export.publish(report(spark, ["B"]), split_by="code")
-    assert [path.name for path in folder(export).glob("folder=*")] == ["folder=B"]
-    assert values(export.read(), "code") == [("B",)]
-    assert export.unused_folders() == [earlier]
+    assert export.folders() == {"csv": earlier}
+    assert [path.name for path in tmp_path.rglob("folder=*")] == ["folder=B"]
+    plain = spark.read.csv(str(tmp_path), header=True, recursiveFileLookup=True)
+    assert values(plain, "code") == values(export.read(), "code") == [("B",)]
+    assert export.unused_folders() == []
+
+
+def test_an_earlier_runs_edition_is_set_aside_and_files_of_others_stay(spark, tmp_path):
+    Export(spark, str(tmp_path)).publish(report(spark, ["A", "B"]), ["csv", "json"], "code")
+    notes = [tmp_path / "notes.txt", tmp_path / "csv/folder=B/_notes.txt"]
+    for note in notes:
+        note.write_text("not the export's")
+    export = Export(spark, str(tmp_path))
+    export.publish(report(spark, ["B", "C"], ["new"]), split_by="code")
+    assert values(export.read(), "code", "name") == [("B", "new"), ("C", "new")]
+    assert sorted(path.name for path in folder(export).iterdir()) == ["folder=B", "folder=C"]
+    assert not (tmp_path / "json").exists()
+    assert all(note.exists() for note in notes)
+    (earlier,) = export.unused_folders()
+    assert spark.read.json(f"{earlier}/json").count() == 2
+
+
+def test_a_switch_that_fails_halfway_is_undone(spark, tmp_path, monkeypatch):
+    export, move = Export(spark, str(tmp_path)), Location.move_to
+    export.publish(report(spark, ["A"]))
+
+    def refuse_new_files(source, target):
+        if "/next-" in str(source):
+            raise InterruptedError
+        move(source, target)
+
+    monkeypatch.setattr(Location, "move_to", refuse_new_files)
+    with pytest.raises(InterruptedError):
+        export.publish(report(spark, ["B"]))
+    assert values(export.read(), "code") == [("A",)]
 
 
 def test_a_failed_export_leaves_the_earlier_one_in_force(spark, tmp_path):
@@ -61,6 +94,7 @@ def test_a_failed_export_leaves_the_earlier_one_in_force(spark, tmp_path):
     with pytest.raises(PySparkException):
         export.publish(report(spark, ["B"]).withColumn("id", F.col("code").cast("long")))
     assert values(export.read(), "code") == [("A",)]
+    assert export.unused_folders() == []
     with pytest.raises(FileNotFoundError):
         export.read("json")
 
