@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gradeflow.scheme import DEFAULT_SCHEME, GradingScheme
 
-_NUMBER = r"[+-]?[0-9]{1,5}(?:[.,][0-9]{1,9})?"
+_NUMBER = r"[+-]?[0-9]++(?:[.,][0-9]++)?"
 
 
 def repair_suggestions(cells: DataFrame, scheme: GradingScheme = DEFAULT_SCHEME) -> DataFrame:

@@ -8,15 +8,23 @@ from pyspark.sql import functions as F
 from gradeflow.functions.grading import grade_literal, passed, zero_if_null
 from gradeflow.functions.numbers import exact_mean
 from gradeflow.functions.text import bare_label
+from gradeflow.operators.joins import lookup
 from gradeflow.operators.scoring import Gradebook, join_assessments, score_courses, section_grades
-from gradeflow.schemas import COURSE_KEY, GRADE, SCORE
+from gradeflow.operators.upsert import standing_overrides
+from gradeflow.schemas import ASSESSMENT_KEY, COURSE_KEY, GRADE, SCORE, STUDENT_KEY
 from gradeflow.scheme import grade_column
+from gradeflow.sources.workspace import materialize
 
 
 def override_impact(book: Gradebook, overrides: DataFrame) -> DataFrame:
     """The `score_changes` that the corrections would make. Only their students are scored."""
-    concerned = book.of_students(overrides)
-    return score_changes(concerned, concerned.with_overrides(overrides))
+    grades = [*ASSESSMENT_KEY, "nota_obtida"]
+    corrected = materialize(standing_overrides(overrides).select(*grades))
+    corrected = corrected.withColumn("is_after", F.lit(True))
+    concerned = book.of_students(corrected)
+    stored = _on_both_sides(concerned.assessments.select(*grades))
+    kept = lookup(stored, corrected, [*ASSESSMENT_KEY, "is_after"], "anti")
+    return score_changes(replace(concerned, assessments=kept.unionByName(corrected)))
 
 
 def label_repair_impact(book: Gradebook) -> DataFrame:
@@ -38,11 +46,15 @@ def rescaling_impact(book: Gradebook) -> DataFrame:
     return _rewriting_impact(book, "nota_obtida", other_scale, (grade * top / maximum).cast(GRADE))
 
 
-def score_changes(old: Gradebook, new: Gradebook) -> DataFrame:
-    """The courses whose score differs between two gradebooks, and whether the result flips."""
-    sides = _side_by_side(*(book.scores().select(*COURSE_KEY, "score") for book in (old, new)))
+def score_changes(book: Gradebook) -> DataFrame:
+    """The courses whose score a change moves, and whether the result flips.
+
+    The book's assessments are those before and after the change, told apart by ``is_after``. Both
+    sides are pivoted and scored in one pass.
+    """
+    sides = replace(book, sections=_on_both_sides(book.sections)).scores([*STUDENT_KEY, "is_after"])
     before, after = F.col("score_before"), F.col("score_after")
-    passed_before, passes_after = passed(before, old.scheme), passed(after, new.scheme)
+    passed_before, passes_after = passed(before, book.scheme), passed(after, book.scheme)
     effect = (
         F.when(passed_before == passes_after, "same_result")
         .when(passes_after, "now_passes")
@@ -109,10 +121,15 @@ def merged_section_gain(book: Gradebook) -> DataFrame:
 
 def _rewriting_impact(book: Gradebook, column: str, applies: Column, value: Column) -> DataFrame:
     """The changes from setting a column of some assessments. Only their students are scored."""
-    concerned = book.of_students(book.assessments.where(applies))
-    rewritten = F.when(applies, value).otherwise(F.col(column))
-    assessments = concerned.assessments.withColumn(column, rewritten)
-    return score_changes(concerned, replace(concerned, assessments=assessments))
+    students = materialize(book.assessments.where(applies).select(*STUDENT_KEY).distinct())
+    concerned = book.of_students(students)
+    rewritten = F.when(F.col("is_after") & applies, value).otherwise(F.col(column))
+    assessments = _on_both_sides(concerned.assessments).withColumn(column, rewritten)
+    return score_changes(replace(concerned, assessments=assessments))
+
+
+def _on_both_sides(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("is_after", F.explode(F.lit([False, True])))
 
 
 def _side_by_side(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Text models for the diagnosis job: a hosted one, and two offline ones for rehearsals.
 
 A client is any callable from prompt to answer. Jobs take a function that makes one, and call it
-once per task.
+once per thread of a task.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MODEL_URL = "spark.gradeflow.model.url"
 MODEL_NAME = "spark.gradeflow.model.name"
+ANSWER_STORE = "spark.gradeflow.model.store"
 KEY_VARIABLE = "GRADEFLOW_MODEL_KEY"
 
 

@@ -29,7 +29,8 @@ def document_items(body: Column, item_schema: StructType) -> Column:
     """The items of a document as an array of ``item_schema``, whose fields are all text.
 
     The array is empty if ``data`` is absent, null or empty. It is null if the body is not
-    exactly one strict JSON object, or if ``data`` is anything but a list of objects.
+    exactly one strict JSON object, or if ``data`` is anything but a list of objects. JSON that
+    is nested more deeply than Python's decoder can follow, a thousand levels or more, is null too.
     """
     members = item_schema.names
 

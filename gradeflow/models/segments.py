@@ -1,5 +1,6 @@
 """Profiles of students by their exam and assignment results."""
 
+import logging
 from itertools import combinations
 
 import numpy as np
@@ -12,6 +13,8 @@ from gradeflow.schemas import STUDENT_KEY
 from gradeflow.scheme import ASSIGNMENTS, DEFAULT_SCHEME, EXAMS, GradingScheme
 from gradeflow.sources.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 _AXES = ("exam_mean", "task_mean")
 
 # The scale is cut into this many steps per axis, whatever the number of students.
@@ -107,6 +110,8 @@ def _settle(students: DataFrame, start: np.ndarray, count: int) -> tuple[np.ndar
             start = np.vstack([start, max(outliers)[1]])
         elif np.linalg.norm(start - centres[order], axis=1).max() <= _TOLERANCE * closest:
             break
+    else:
+        log.warning("The segments were still moving after %d passes", _MAX_ITERATIONS)
     return centres, order
 
 

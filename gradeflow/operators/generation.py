@@ -1,8 +1,10 @@
 """Sending a column of prompts to a text model that the caller supplies."""
 
 import sys
+import threading
 import time
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -25,20 +27,24 @@ class CallPolicy:
         attempts: the most calls made for one prompt.
         wait_seconds: the pause before calling again.
         retry_on: only errors whose text contains this are worth another call.
-        concurrency: the most calls in flight at once; by default one per executor core.
-        instalments: in how many steps a job saves its answers. A job that is killed loses only
-            those of the step under way.
+        concurrency: the most calls in flight at once; by default ``threads`` per executor core.
+        threads: the most calls that one task has in flight.
+        instalments: the fewest steps in which a job saves its answers. A job that is killed loses
+            only those of the step under way.
+        instalment_size: about the most prompts of one such step.
     """
 
     attempts: int = 3
     wait_seconds: float = 5
     retry_on: str = "503"
     concurrency: int | None = None
+    threads: int = 4
     instalments: int = 1
+    instalment_size: int = 50_000
 
     def __post_init__(self) -> None:
-        if min(self.attempts, self.instalments) < 1:
-            raise ValueError("attempts and instalments must be at least 1")
+        if min(self.attempts, self.threads, self.instalments, self.instalment_size) < 1:
+            raise ValueError("attempts, threads and instalments must be at least 1")
 
 
 DEFAULT_POLICY = CallPolicy()
@@ -49,7 +55,7 @@ def generate_text(
 ) -> DataFrame:
     """Add the model's ``diagnosis`` of each ``prompt``, the ``attempts`` made and the ``error``.
 
-    Each task makes one client. A prompt that fails keeps its error and stops no other. Spark
+    Each thread makes one client. A prompt that fails keeps its error and stops no other. Spark
     runs a task again if its executor is lost, and on every action, so write the result once
     and read it from there.
     """
@@ -57,18 +63,28 @@ def generate_text(
     schema = StructType(list(prompts.schema))
     schema.add("diagnosis", "string").add("attempts", "integer").add("error", "string")
 
+    threads = min(policy.threads, policy.concurrency or policy.threads)
+
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        client = client_factory()
-        for batch in filter(len, batches):
-            results = [ask(client, prompt, policy) for prompt in batch["prompt"].to_pylist()]
-            texts, attempts, errors = zip(*results, strict=True)
-            yield (
-                batch.append_column("diagnosis", pa.array(texts, pa.string()))
-                .append_column("attempts", pa.array(attempts, pa.int32()))
-                .append_column("error", pa.array(errors, pa.string()))
-            )
-
-    tasks = policy.concurrency or prompts.sparkSession.sparkContext.defaultParallelism
+        own = threading.local()
+
+        def reply(prompt: str) -> tuple[str | None, int, str | None]:
+            if not hasattr(own, "client"):
+                own.client = client_factory()
+            return ask(own.client, prompt, policy)
+
+        with ThreadPoolExecutor(threads) as pool:
+            for batch in filter(len, batches):
+                results = pool.map(reply, batch["prompt"].to_pylist())
+                texts, attempts, errors = zip(*results, strict=True)
+                yield (
+                    batch.append_column("diagnosis", pa.array(texts, pa.string()))
+                    .append_column("attempts", pa.array(attempts, pa.int32()))
+                    .append_column("error", pa.array(errors, pa.string()))
+                )
+
+    cores = prompts.sparkSession.sparkContext.defaultParallelism
+    tasks = policy.concurrency // threads if policy.concurrency else cores
     return prompts.repartition(tasks).mapInArrow(answer, schema)
 
 

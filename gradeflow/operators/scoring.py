@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from gradeflow.functions.grading import round_score, weighted_score
 from gradeflow.operators.joins import lookup, with_keys_of
-from gradeflow.operators.upsert import apply_overrides
 from gradeflow.schemas import STUDENT_KEY
 from gradeflow.scheme import DEFAULT_SCHEME, GradingScheme, grade_column
 from gradeflow.sources.tables import TableSource
@@ -133,7 +132,3 @@ class Gradebook:
             sections=with_keys_of(self.sections, students, STUDENT_KEY),
             assessments=with_keys_of(self.assessments, students, STUDENT_KEY),
         )
-
-    def with_overrides(self, overrides: DataFrame) -> Gradebook:
-        """The gradebook as it would be after applying typed corrections."""
-        return replace(self, assessments=apply_overrides(self.assessments, overrides))

@@ -1,5 +1,7 @@
 """Keeping one written diagnosis per student, paying for each answer only once."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,9 +43,9 @@ def diagnose(
         if work.isEmpty():
             return start.read(table)
     else:
-        work = prompts.withColumn("earlier_attempts", F.lit(0))
+        work = materialize(prompts.withColumn("earlier_attempts", F.lit(0)))
 
-    for students in _instalments(work, policy.instalments):
+    for students in _instalments(work, policy):
         pending = students.where(F.col("prompt").isNotNull())
         answers = generate_text(pending, client_factory, policy).select(
             *STUDENT_KEY,
@@ -102,9 +104,8 @@ def _outdated(prompts: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def _instalments(work: DataFrame, count: int) -> list[DataFrame]:
-    """All of the students, dealt into ``count`` parts."""
-    if count == 1:
-        return [work]
-    work, part = materialize(work), F.pmod(F.xxhash64(*STUDENT_KEY), F.lit(count))
+def _instalments(work: DataFrame, policy: CallPolicy) -> list[DataFrame]:
+    """All of the students, dealt into parts of bounded size."""
+    count = max(math.ceil(work.count() / policy.instalment_size), policy.instalments)
+    part = F.pmod(F.xxhash64(*STUDENT_KEY), F.lit(count))
     return [work.where(part == number) for number in range(count)]

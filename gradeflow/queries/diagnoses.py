@@ -1,19 +1,20 @@
-"""Written diagnoses. All but `diagnosis_text` rehearse the job with an offline model."""
+"""Written diagnoses: by a hosted model, by fixed rules, and rehearsed with an offline model."""
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradeflow.analytics.advice import rule_based_advice
-from gradeflow.clients import MODEL_URL, DigestModel, HostedModel, UnreliableModel
+from gradeflow.analytics import advice
+from gradeflow.clients import ANSWER_STORE, MODEL_URL, DigestModel, HostedModel, UnreliableModel
 from gradeflow.operators import rendering
-from gradeflow.operators.generation import CallPolicy
+from gradeflow.operators.generation import CallPolicy, ClientFactory
 from gradeflow.operators.reports import performance_report
 from gradeflow.operators.scoring import Gradebook
 from gradeflow.plans.diagnosis import diagnose, diagnosis_changes
 from gradeflow.plans.updates import merge_items
 from gradeflow.queries.context import gradebook, scratch_store, table
+from gradeflow.sources.store import Store
 
 log = logging.getLogger(__name__)
 
@@ -56,17 +57,32 @@ def diagnosis_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnosis_changes(before, diagnose(store, prompts, DigestModel))
 
 
-def diagnosis_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each student's overview, risk analysis and action plan, from the hosted model.
+def rule_based_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each student's overview, risk analysis and action plan, written by fixed rules."""
+    return advice.rule_based_advice(gradebook(spark, data_dir))
 
-    If the session names no model, fixed rules write the text instead; ``written_by`` says which.
+
+def diagnosis_text(
+    spark: SparkSession,
+    data_dir: str,
+    client_factory: ClientFactory | None = None,
+    store_root: str | None = None,
+) -> DataFrame:
+    """Each student's overview, risk analysis and action plan, from a language model.
+
+    The model is that of ``client_factory``, else the hosted one that the session names. Its answers
+    are kept in the store at ``store_root``, else at ``spark.gradeflow.model.store``, else in the
+    warehouse, so a later call pays only for reports that have changed. If there is no model at all,
+    `rule_based_advice` stands in, with a warning; ``written_by`` says which it was.
     """
-    model = HostedModel.configured(spark)
-    if model is None:
+    if client_factory is None and (model := HostedModel.configured(spark)):
+        client_factory = model.connect
+    if client_factory is None:
         log.warning("%s is not set; diagnoses are written by fixed rules", MODEL_URL)
-        advice = rule_based_advice(gradebook(spark, data_dir))
-        texts, author = advice.withColumn("error", F.lit(None).cast("string")), "rules"
+        texts = rule_based_advice(spark, data_dir).withColumn("error", F.lit(None).cast("string"))
     else:
-        store = scratch_store(spark, data_dir, [])
-        texts, author = diagnose(store, build_prompts(spark, data_dir), model.connect), model.name
-    return texts.select("id_aluno", "diagnosis", F.lit(author).alias("written_by"), "error")
+        in_warehouse = f"{spark.conf.get('spark.sql.warehouse.dir')}/gradeflow-answers"
+        store = Store(spark, store_root or spark.conf.get(ANSWER_STORE, in_warehouse))
+        texts = diagnose(store, build_prompts(spark, data_dir), client_factory)
+    author = F.lit("rules" if client_factory is None else "model").alias("written_by")
+    return texts.select("id_aluno", "diagnosis", author, "error")

@@ -1,7 +1,7 @@
 WITH typed AS (
     SELECT source_table, column_name, raw_text, count(*) AS cells, regexp_extract(
         replace(raw_text, ',', '.'),
-        '^ *([+-]?\d{1,5}(?:\.\d{1,9})?)( *%| +[A-Za-z]+| */ *([+-]?\d{1,5}(?:\.\d{1,9})?))? *$',
+        '^ *([+-]?\d+(?:\.\d+)?)( *%| +[A-Za-z]+| */ *([+-]?\d+(?:\.\d+)?))? *$',
         ['value', 'rest', 'divisor']
     ) AS parts
     FROM ({{rejected_cells}})

@@ -202,3 +202,26 @@ def test_without_a_hosted_model_the_text_says_that_rules_wrote_it(spark, awkward
     texts = diagnosis_text(spark, awkward_dir).collect()
     assert {(row.written_by, row.diagnosis[:8]) for row in texts} == {("rules", "Overview")}
     assert MODEL_URL in caplog.text
+
+
+def test_a_model_writes_the_text_and_a_second_call_pays_nothing(spark, awkward_dir, tmp_path):
+    ledger = tmp_path / "calls"
+
+    def client(prompt):
+        with ledger.open("a") as calls:
+            calls.write(".")
+        return f"Advice on {len(prompt)} characters"
+
+    first, second = (
+        values(diagnosis_text(spark, awkward_dir, lambda: client, str(tmp_path / "answers")))
+        for _ in range(2)
+    )
+    assert first == second
+    assert {(text[:9], *rest) for _, text, *rest in first} == {("Advice on", "model", None)}
+    assert len(ledger.read_text()) == len(first)
+
+
+def test_answers_are_saved_in_instalments_of_bounded_size(spark, store):
+    asked = prompts(spark, {student: str(student) for student in range(30)})
+    assert diagnose(store, asked, DigestModel, CallPolicy(instalment_size=15)).count() == 30
+    assert store.snapshot().version == 2

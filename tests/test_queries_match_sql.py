@@ -18,6 +18,7 @@ WITHOUT_SQL = {
     "failure_risk",
     "grade_alerts",
     "grade_forecast",
+    "rule_based_advice",
     "student_segments",
     "student_workbooks",
 }
