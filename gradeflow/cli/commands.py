@@ -2,34 +2,36 @@
 
 import argparse
 import logging
+from dataclasses import fields
 from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from gradeflow.clients import MODEL_NAME, MODEL_URL, DigestModel, HostedModel
+from gradeflow.functions.numbers import parse_id
 from gradeflow.operators.generation import CallPolicy, ClientFactory
 from gradeflow.operators.rendering import DEFAULT_PROMPT, build_prompts
 from gradeflow.operators.reports import performance_report
 from gradeflow.operators.scoring import Gradebook
 from gradeflow.operators.workbooks import student_workbooks
 from gradeflow.plans.diagnosis import DIAGNOSES, diagnose
+from gradeflow.plans.erasure import erase_students
 from gradeflow.plans.full_run import run_all
-from gradeflow.plans.load import Inputs, load, optional_overrides
+from gradeflow.plans.load import Inputs, load
 from gradeflow.plans.reporting import export_sheet, store_report
 from gradeflow.plans.setup import compact_store, create_tables
 from gradeflow.queries.catalog import QUERIES
-from gradeflow.schemas import ALERTS, DEFAULT_STUDENT, FEED_ITEMS, OVERRIDE_LINES, STORED_TABLES
+from gradeflow.schemas import ALERTS, FEED_ITEMS, STORED_TABLES, STUDENT_KEY
 from gradeflow.sources.exports import Export
-from gradeflow.sources.sheets import typed_overrides
+from gradeflow.sources.sheets import read_sheet
 from gradeflow.sources.store import Store
 from gradeflow.sources.tables import TableFolder
-from gradeflow.sources.workspace import empty_table
 from gradeflow.streaming.alerts import stream_grade_alerts
 from gradeflow.streaming.bundles import stream_alert_bundles
 from gradeflow.streaming.conflicts import stream_override_conflicts
 from gradeflow.streaming.feed_health import stream_feed_health
-from gradeflow.streaming.ingest import ingest_stream
+from gradeflow.streaming.ingest import ingest_items, ingest_stream
 from gradeflow.streaming.live_report import stream_live_report
 from gradeflow.streaming.sink import arriving_files
 
@@ -68,14 +70,14 @@ def watch_command(spark: SparkSession, options: argparse.Namespace) -> None:
     schema = ALERTS if options.job == "bundles" else FEED_ITEMS
     rows = arriving_files(spark, options.inbox, schema, options.max_files)
     target = (Store(spark, options.store), options.checkpoint, options.interval)
-    lines = optional_overrides(spark, options.overrides, DEFAULT_STUDENT)
-    overrides = typed_overrides(empty_table(spark, OVERRIDE_LINES) if lines is None else lines)
+    scheme = {"scheme": options.scheme}
     starters = {
-        "grades": partial(stream_grade_alerts, rows),
-        "report": partial(stream_live_report, rows, overrides, scheme=options.scheme),
+        "items": partial(ingest_items, rows, options.weights, options.overrides, **scheme),
+        "grades": partial(stream_grade_alerts, rows, set_aside_late=options.set_aside_late),
+        "report": partial(stream_live_report, rows, options.overrides, **scheme),
         "health": partial(stream_feed_health, rows),
         "bundles": partial(stream_alert_bundles, rows),
-        "conflicts": partial(stream_override_conflicts, rows, overrides),
+        "conflicts": partial(stream_override_conflicts, rows, options.overrides),
     }
     starters[options.job](*target).awaitTermination()
 
@@ -152,6 +154,18 @@ def compact_command(spark: SparkSession, options: argparse.Namespace) -> None:
     print(*store.unused_folders(), sep="\n")
 
 
+def erase_command(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Erase students from every table, and print the old folders that you must then delete."""
+    listed = read_sheet(spark, options.students, STUDENT_KEY)
+    students = listed.withColumn("id_aluno", parse_id(F.col("id_aluno")))
+    if unreadable := students.where(F.isnull("id_aluno")).first():
+        raise ValueError(f"line {unreadable.line_no} of {options.students} holds no student id")
+    erasure = erase_students(Store(spark, options.store), students)
+    if options.receipt:
+        erasure.receipt.write.parquet(options.receipt)
+    print(*erasure.to_delete, sep="\n")
+
+
 def query_command(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query on a store or on a folder of Parquet tables."""
     result = QUERIES[options.query](spark, options.data)
@@ -162,9 +176,7 @@ def query_command(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _inputs(options: argparse.Namespace) -> Inputs:
-    return Inputs(
-        options.feed, options.weights, options.overrides, options.feed_format, options.student
-    )
+    return Inputs(**{field.name: getattr(options, field.name) for field in fields(Inputs)})
 
 
 def _client_factory(spark: SparkSession, options: argparse.Namespace) -> ClientFactory:

@@ -13,6 +13,7 @@ from gradeflow.queries.catalog import QUERIES
 from gradeflow.schemas import DEFAULT_STUDENT
 from gradeflow.scheme import DEFAULT_SCHEME, GradingScheme
 from gradeflow.sources.exports import FORMATS
+from gradeflow.sources.feed import FILE_ORDERS
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
@@ -41,9 +42,14 @@ def build_parser() -> argparse.ArgumentParser:
     add(commands.stream_command, _store_options, _input_options, _stream_options)
 
     watch = add(commands.watch_command, _store_options, _stream_options, _scheme_options)
-    watch.add_argument("job", choices=["grades", "report", "health", "bundles", "conflicts"])
+    jobs = ["items", "grades", "report", "health", "bundles", "conflicts"]
+    watch.add_argument("job", choices=jobs)
     watch.add_argument("--inbox", required=True, help="the folder in which the files arrive")
-    watch.add_argument("--overrides", help="the CSV of corrections, for report and conflicts")
+    watch.add_argument("--overrides", help="the CSV of corrections, for items, report and conflicts")
+    watch.add_argument("--weights", help="the weights CSV, for items")
+    watch.add_argument(
+        "--set-aside-late", action="store_true", help="for grades: list late items and go on"
+    )
 
     show = add(commands.show_command, _store_options, _display_options)
     show.add_argument("table", nargs="?")
@@ -70,6 +76,10 @@ def build_parser() -> argparse.ArgumentParser:
 
     add(commands.compact_command, _store_options)
 
+    erase = add(commands.erase_command, _store_options)
+    erase.add_argument("--students", required=True, help="a CSV with the column id_aluno")
+    erase.add_argument("--receipt", help="a new folder to write the receipt to, as Parquet")
+
     query = add(commands.query_command, _display_options)
     query.add_argument("query", choices=sorted(QUERIES), metavar="QUERY", help="%(choices)s")
     query.add_argument("--data", required=True, help="a store or a folder of <table>.parquet")
@@ -84,6 +94,9 @@ def _store_options(parser: argparse.ArgumentParser) -> None:
 def _input_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--feed", required=True, help="a file or folder of feed documents")
     parser.add_argument("--feed-format", choices=FEED_FORMATS, default="documents")
+    parser.add_argument(
+        "--feed-order", choices=FILE_ORDERS, default="path", help="what makes a document the newer"
+    )
     parser.add_argument("--weights", help="the weights CSV")
     parser.add_argument("--overrides", help="the CSV of manual corrections")
     parser.add_argument(
@@ -118,7 +131,7 @@ def _export_options(parser: argparse.ArgumentParser) -> None:
 def _model_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--dry-run", action="store_true", help="ask no model, only rehearse")
     parser.add_argument("--concurrency", type=int, help="the most model calls at once")
-    parser.add_argument("--instalments", type=int, default=1, help="save answers this many times")
+    parser.add_argument("--instalments", type=int, default=1, help="save at least this often")
     parser.add_argument("--prompt", type=_text_file, help="a file with the prompt template")
 
 

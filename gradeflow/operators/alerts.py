@@ -32,12 +32,11 @@ def grade_changes(before: DataFrame, written: DataFrame, at: datetime) -> DataFr
     )
 
 
-def with_alert_ids(alerts: DataFrame, history: DataFrame) -> DataFrame:
-    """Give new alerts unique ids above all those in ``history``.
+def with_alert_ids(alerts: DataFrame, highest: int) -> DataFrame:
+    """Give new alerts unique ids above ``highest``.
 
     Ids have gaps, but need no global counter and come out the same when a task is retried.
     """
-    highest = history.agg(F.coalesce(F.max("id_alerta"), F.lit(0))).scalar()
     series = F.pmod(F.xxhash64(*ASSESSMENT_KEY), F.lit(_ID_SERIES))
     turn = F.row_number().over(Window.partitionBy(series).orderBy(*ASSESSMENT_KEY)).cast("long")
     placed = alerts.withColumn("_offset", (turn - 1) * _ID_SERIES + series + 1)

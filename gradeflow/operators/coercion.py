@@ -44,8 +44,8 @@ class InputLayout:
         return replace(self, schema=StructType([c for c in self.schema if c.name in columns]))
 
 
-def coerce(rows: DataFrame, layout: InputLayout) -> DataFrame:
-    """The typed columns of ``layout``, and ``rejected``.
+def coerce(rows: DataFrame, layout: InputLayout, *also: Column) -> DataFrame:
+    """The typed columns of ``layout``, ``rejected``, and the columns in ``also``.
 
     A number that cannot be read becomes null and marks its row as rejected; the row stays.
     Text is never trimmed or normalized.
@@ -61,7 +61,7 @@ def coerce(rows: DataFrame, layout: InputLayout) -> DataFrame:
         elif column.dataType == TEXT and layout.missing:
             value = F.when(_is_filled(cell, layout), cell)
         columns.append(value.alias(column.name))
-    return rows.select(*columns, rejected.alias("rejected"))
+    return rows.select(*columns, rejected.alias("rejected"), *also)
 
 
 def rejected_cells(rows: DataFrame, layout: InputLayout) -> DataFrame:

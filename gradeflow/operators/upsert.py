@@ -12,8 +12,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradeflow.operators.joins import without_keys_of
+from gradeflow.operators.joins import lookup
 from gradeflow.schemas import ASSESSMENT_KEY, SECTION_KEY
+from gradeflow.sources.workspace import materialize
 
 ITEM_ORDER = ("load_id", "pos")
 LINE_ORDER = ("line_no",)
@@ -47,9 +48,9 @@ def last_writes(incoming: DataFrame, key: Sequence[str], order: Sequence[str]) -
 def upsert(
     stored: DataFrame, incoming: DataFrame, key: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
-    """The stored table after applying ``incoming`` in the given order."""
-    written = last_writes(incoming, key, order).select(*stored.columns)
-    return without_keys_of(stored, incoming, key).unionByName(written)
+    """The stored table after applying ``incoming`` in the given order. That is read only once."""
+    written = materialize(last_writes(incoming, key, order).select(*stored.columns))
+    return written.unionByName(lookup(stored, written.select(*key).dropna(), key, "anti"))
 
 
 def upsert_sections(

@@ -6,17 +6,17 @@ from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from gradeflow.operators.alerts import grade_changes, with_alert_ids
 from gradeflow.operators.coercion import rejected_cells
-from gradeflow.operators.joins import lookup
 from gradeflow.operators.upsert import last_writes
 from gradeflow.schemas import ASSESSMENT_KEY, ASSESSMENTS, DEFAULT_STUDENT, SECTION_KEY
 from gradeflow.session import concurrently
 from gradeflow.sources import feed, sheets
+from gradeflow.sources.buckets import Selection
 from gradeflow.sources.files import Location
 from gradeflow.sources.store import Draft, Snapshot, Store
 from gradeflow.sources.workspace import materialize
@@ -26,6 +26,9 @@ log = logging.getLogger(__name__)
 FEED_FORMATS = ("documents", "deliveries")
 QUARANTINED_PAYLOADS = "quarantined_payloads"
 REJECTED_CELLS = "rejected_cells"
+FEED_FILES = "feed_files"
+
+_LAST_ALERT_ID = "last_alert_id"
 
 
 @dataclass(frozen=True)
@@ -39,6 +42,8 @@ class Inputs:
         feed_format: ``documents`` for one portal document per file, ``deliveries`` for JSON Lines
             files of many documents each, which is the form to use at scale.
         student: whose grades these are, where a file does not say.
+        feed_order: which of two ``documents`` is the newer: that with the later ``path``, or the
+            one ``modified`` later.
     """
 
     feed: str
@@ -46,6 +51,7 @@ class Inputs:
     overrides: str | None = None
     feed_format: str = "documents"
     student: int = DEFAULT_STUDENT
+    feed_order: str = "path"
 
     def __post_init__(self) -> None:
         if self.feed_format not in FEED_FORMATS:
@@ -59,7 +65,7 @@ class Inputs:
             raise FileNotFoundError(f"there is no feed at {self.feed}")
         if self.feed_format == "deliveries":
             return feed.scan_deliveries(reader or spark.read, self.feed)
-        return feed.scan_documents(reader or spark.read, self.feed, self.student)
+        return feed.scan_documents(reader or spark.read, self.feed, self.student, self.feed_order)
 
 
 def optional_weights(spark: SparkSession, path: str | None) -> DataFrame | None:
@@ -122,42 +128,63 @@ def apply_inputs(
     payloads: DataFrame | None = None,
     weight_lines: DataFrame | None = None,
     override_lines: DataFrame | None = None,
-    corrected_keys: DataFrame | None = None,
     at: datetime | None = None,
 ) -> None:
     """Write to ``draft`` everything that follows from the given inputs.
 
-    The feed leaves the assessments named by ``corrected_keys`` alone. Documents are decoded once,
-    and only the rows that change are written, whatever the size of the stored tables.
+    Documents are decoded once, and only the rows that change are written, whatever the size of
+    the stored tables.
     """
     at = at or datetime.now(timezone.utc)
-    writes, assessments, rejected = [], [], []
+    writes, assessments, rejected, order = [], [], [], []
+    if override_lines is not None:
+        assessments.append(sheets.typed_overrides(override_lines))
+        rejected.append(rejected_cells(override_lines, sheets.OVERRIDE_LAYOUT))
+        order.append("line_no")
     if payloads is not None:
         unpacked = materialize(feed.unpack_payloads(payloads))
-        items = feed.payload_items(unpacked)
-        sections = last_writes(items, SECTION_KEY, ["payload_id", "pos"])
+        items = feed.payload_items(unpacked, feed.payload_arrival())
+        sections = last_writes(items, SECTION_KEY, ["arrival"])
         writes.append(partial(draft.patch, "materias", sections, SECTION_KEY))
         writes.append(partial(quarantine_payloads, draft, unpacked, at))
-        if corrected_keys is not None:
-            items = lookup(items, corrected_keys, ASSESSMENT_KEY, "anti")
-        assessments.append(_in_order(items, F.lit(0), F.col("payload_id"), F.col("pos")))
+        assessments.append(items.select(*ASSESSMENTS.names, "arrival"))
         rejected.append(rejected_cells(unpacked, feed.PAYLOAD_LAYOUT))
+        order.append("arrival")
     if weight_lines is not None:
         writes.append(partial(draft.replace, "pesos", sheets.typed_weights(weight_lines)))
         rejected.append(rejected_cells(weight_lines, sheets.WEIGHT_LAYOUT))
-    if override_lines is not None:
-        overrides = sheets.typed_overrides(override_lines)
-        assessments.append(_in_order(overrides, F.lit(1), F.col("line_no"), F.lit(0)))
-        rejected.append(rejected_cells(override_lines, sheets.OVERRIDE_LAYOUT))
     if assessments:
-        writes.append(partial(_merge_assessments, draft, assessments, at))
+        # Items have a null line number, which sorts before every correction's.
+        incoming = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), assessments)
+        winners = last_writes(incoming, ASSESSMENT_KEY, order)
+        writes.append(partial(write_assessments, draft, winners, at))
     if rejected:
         writes.append(partial(quarantine_cells, draft, rejected, at))
     concurrently(draft.spark, *writes)
 
 
+def write_assessments(
+    draft: Draft, rows: DataFrame, at: datetime, students: Selection | None = None
+) -> DataFrame:
+    """Store assessments, at most one per key, with an alert for each new or changed grade.
+
+    Naming their ``students`` spares reading the others' grades. The history is read only for the
+    first alert ever; after that the store remembers the last id. Returns the alerts with their
+    labels, which the history has no column for.
+    """
+    before = draft.read("avaliacoes", students)
+    changes = grade_changes(before, draft.patch("avaliacoes", rows, ASSESSMENT_KEY), at)
+    if _LAST_ALERT_ID not in draft.marks:
+        draft.marks[_LAST_ALERT_ID] = _highest_id(draft.read("historico_alertas"), 0)
+    alerts = draft.append("historico_alertas", with_alert_ids(changes, draft.marks[_LAST_ALERT_ID]))
+    draft.marks[_LAST_ALERT_ID] = _highest_id(alerts, draft.marks[_LAST_ALERT_ID])
+    return alerts
+
+
 def quarantine_payloads(draft: Draft, opened: DataFrame, at: datetime) -> DataFrame:
-    """Keep the malformed payloads, bodies intact, for someone to look at."""
+    """Keep the malformed payloads, bodies intact, and note which file each payload id stands for."""
+    if "file" in opened.columns:
+        draft.append(FEED_FILES, opened.select("payload_id", "id_aluno", "file").distinct())
     malformed = feed.malformed_payloads(opened).withColumn("found_at", F.lit(at))
     return draft.append(QUARANTINED_PAYLOADS, malformed)
 
@@ -168,15 +195,5 @@ def quarantine_cells(draft: Draft, lists: Sequence[DataFrame], at: datetime) ->
     return draft.append(REJECTED_CELLS, cells)
 
 
-def _in_order(rows: DataFrame, *order: Column) -> DataFrame:
-    """Assessments with one ``arrival`` value that sorts feed items and corrections together."""
-    arrival = F.struct(*(part.alias(f"part_{index}") for index, part in enumerate(order)))
-    return rows.select(*ASSESSMENTS.names, arrival.alias("arrival"))
-
-
-def _merge_assessments(draft: Draft, sources: Sequence[DataFrame], at: datetime) -> None:
-    before = draft.read("avaliacoes")
-    winners = last_writes(reduce(DataFrame.unionByName, sources), ASSESSMENT_KEY, ["arrival"])
-    written = draft.patch("avaliacoes", winners, ASSESSMENT_KEY)
-    alerts = with_alert_ids(grade_changes(before, written, at), draft.read("historico_alertas"))
-    draft.append("historico_alertas", alerts)
+def _highest_id(alerts: DataFrame, at_least: int) -> int:
+    return alerts.agg(F.greatest(F.max("id_alerta"), F.lit(at_least))).first()[0]

@@ -7,9 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradeflow.operators.alerts import grade_changes, with_alert_ids
 from gradeflow.operators.coercion import rejected_cells
-from gradeflow.plans.load import quarantine_cells, quarantine_payloads
+from gradeflow.plans.load import quarantine_cells, quarantine_payloads, write_assessments
 from gradeflow.schemas import ASSESSMENT_KEY, SECTION_KEY
 from gradeflow.session import concurrently
 from gradeflow.sources import feed, sheets
@@ -24,6 +23,13 @@ def rewrite_table(store: Store, name: str, change: Callable[[DataFrame], DataFra
     return draft.publish().read(name)
 
 
+def merge_into(store: Store, name: str, key: Sequence[str], delivered: DataFrame) -> DataFrame:
+    """Merge delivered feed items into one table, reading them once, and return it as stored."""
+    draft = store.draft()
+    _patch(draft, name, key, delivered)
+    return draft.publish().read(name)
+
+
 def merge_items(store: Store, delivered: DataFrame) -> DataFrame:
     """Merge delivered feed items into sections and assessments together, raising no alerts.
 
@@ -46,11 +52,8 @@ def merge_grades(store: Store, delivered: DataFrame, at: datetime | None = None)
     new alerts with their labels, which the alert history has no column for.
     """
     draft = store.draft()
-    before = draft.read("avaliacoes")
-    written = _patch(draft, "avaliacoes", ASSESSMENT_KEY, delivered)
-    changes = grade_changes(before, written, at or datetime.now(timezone.utc))
-    alerts = materialize(with_alert_ids(changes, draft.read("historico_alertas")))
-    draft.append("historico_alertas", alerts)
+    last_items = feed.last_items(delivered, ASSESSMENT_KEY)
+    alerts = write_assessments(draft, last_items, at or datetime.now(timezone.utc))
     draft.publish()
     return alerts
 

@@ -39,14 +39,17 @@ def overrides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scratch_store(
-    spark: SparkSession, data_dir: str, names: Iterable[str] = tuple(STORED_TABLES)
+    spark: SparkSession,
+    data_dir: str,
+    names: Iterable[str] = tuple(STORED_TABLES),
+    copy: bool = False,
 ) -> Store:
-    """A new store that starts from the named tables. Plain Parquet tables are not copied."""
+    """A new store that starts from the named tables. Plain ones are copied only on request."""
     source, store = open_tables(spark, data_dir), Store(spark, work_folder(spark, "store"))
     draft = store.draft()
 
     def start(name: str) -> None:
-        if isinstance(source, TableFolder):
+        if isinstance(source, TableFolder) and not copy:
             draft.adopt(name, source.path(name), STORED_TABLES[name])
         else:
             draft.replace(name, source.read(name))

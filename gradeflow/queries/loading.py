@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from gradeflow.analytics import repairs
 from gradeflow.analytics.profile import describe_tables
 from gradeflow.operators import upsert
-from gradeflow.plans import updates
+from gradeflow.plans import erasure, updates
 from gradeflow.plans.setup import create_tables
-from gradeflow.queries.context import feed_items, overrides, scratch_store, table
-from gradeflow.schemas import STORED_TABLES
+from gradeflow.queries.context import overrides, scratch_store, table
+from gradeflow.schemas import ASSESSMENT_KEY, SECTION_KEY, STORED_TABLES
 from gradeflow.sources import feed
 
 TERM_CLOSED_AT = datetime(2027, 1, 1, tzinfo=timezone.utc)
@@ -57,15 +57,14 @@ def repair_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored sections after merging the item feed."""
     store = scratch_store(spark, data_dir, ["materias"])
-    merge = partial(upsert.upsert_sections, items=feed_items(spark, data_dir))
-    return updates.rewrite_table(store, "materias", merge)
+    return updates.merge_into(store, "materias", SECTION_KEY, table(spark, data_dir, "feed_items"))
 
 
 def upsert_assessments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored assessments after merging the item feed."""
     store = scratch_store(spark, data_dir, ["avaliacoes"])
-    merge = partial(upsert.upsert_assessments, items=feed_items(spark, data_dir))
-    return updates.rewrite_table(store, "avaliacoes", merge)
+    items = table(spark, data_dir, "feed_items")
+    return updates.merge_into(store, "avaliacoes", ASSESSMENT_KEY, items)
 
 
 def apply_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,3 +83,9 @@ def grade_alerts(spark: SparkSession, data_dir: str, at: datetime = TERM_CLOSED_
 def compact_assessments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored assessments with identical rows collapsed, and how many each stands for."""
     return updates.remove_copies(scratch_store(spark, data_dir, ["avaliacoes"]))
+
+
+def erase_students(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase from a copy of the store everyone with no section under way, and give the receipt."""
+    store = scratch_store(spark, data_dir, copy=True)
+    return erasure.erase_students(store, erasure.former_students(store.read("materias"))).receipt

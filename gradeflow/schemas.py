@@ -84,6 +84,8 @@ STORED_TABLES = {
 
 FEED_PAYLOADS = schema_of(payload_id=ID, id_aluno=ID, fetched_at=TIME, body=TEXT)
 
+FEED_ARRIVALS = StructType([StructField("arrival_no", ID), *FEED_PAYLOADS])
+
 FEED_ITEMS = schema_of(
     load_id=ID,
     pos=POSITION,
@@ -119,6 +121,7 @@ WEIGHT_LINES = schema_of(line_no=ID, cod_disc=TEXT, **dict.fromkeys(WEIGHT_COLUM
 
 INPUT_TABLES = {
     "feed_payloads": FEED_PAYLOADS,
+    "feed_arrivals": FEED_ARRIVALS,
     "feed_items": FEED_ITEMS,
     "notas_manuais": OVERRIDE_LINES,
     "pesos_csv": WEIGHT_LINES,

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -50,5 +51,7 @@ def concurrently(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Resul
     Returns their results in order. If one fails, its error is raised once all have ended.
     """
     with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs
+        ]
     return [job.result() for job in running]

@@ -19,6 +19,7 @@ from gradeflow.schemas import (
     TIME,
     schema_of,
 )
+from gradeflow.sources.workspace import materialize
 
 # The members of a portal item, each with the column and the type it is stored under.
 MEMBERS = {
@@ -35,9 +36,14 @@ MEMBERS = {
     "DTPROVA": ("data_prova", TEXT),
 }
 
+FILE_ORDERS = ("path", "modified")
+
 _LOAD_BUCKETS = 1 << 21
+_NUMBER_WIDTH = 20
 
-_DELIVERY = schema_of(payload_id=ID, id_aluno=ID, fetched_at=TEXT, body=TEXT, _corrupt_record=TEXT)
+_DELIVERY = schema_of(
+    arrival_no=ID, payload_id=ID, id_aluno=ID, fetched_at=TEXT, body=TEXT, _corrupt_record=TEXT
+)
 _DOCUMENT_ITEM = schema_of(**dict.fromkeys(MEMBERS, TEXT))
 
 PAYLOAD_LAYOUT = InputLayout(
@@ -62,9 +68,10 @@ ITEM_LAYOUT = InputLayout(
 def scan_deliveries(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """Payloads from JSON Lines files, in batch or as a stream.
 
-    Each line holds ``payload_id`` (arrival order), ``id_aluno``, ``fetched_at`` and the portal's
-    document as the text ``body``. A broken line comes out as the body of a payload without an
-    id, which `open_payloads` calls malformed.
+    Each line holds ``payload_id`` (order of sending), ``id_aluno``, ``fetched_at``, the portal's
+    document as the text ``body`` and, if documents can come twice, ``arrival_no``. A broken line
+    comes out as the body of a payload without an id, which `open_payloads` calls malformed. The
+    added column ``sent`` sorts the payloads from oldest to newest.
     """
     broken = F.col("_corrupt_record")
     lines = reader.schema(_DELIVERY).option("recursiveFileLookup", True).json(path)
@@ -73,27 +80,40 @@ def scan_deliveries(reader: DataFrameReader | DataStreamReader, path: str) -> Da
         "id_aluno",
         F.col("fetched_at").try_cast(TIME),
         F.coalesce(broken, F.col("body")).alias("body"),
+        "arrival_no",
+        _sent(F.col("payload_id"), F.lit("")),
     )
 
 
 def scan_documents(
-    reader: DataFrameReader | DataStreamReader, path: str, student: int = DEFAULT_STUDENT
+    reader: DataFrameReader | DataStreamReader,
+    path: str,
+    student: int = DEFAULT_STUDENT,
+    order: str = "path",
 ) -> DataFrame:
-    """Payloads from files that each hold one document as the portal gave it.
+    """Payloads as `scan_deliveries` gives them, from files that each hold one portal document.
 
     A file belongs to the student named by a folder ``id_aluno=<id>`` above it, else to
-    ``student``. Its place in the arrival order is the number that the digits of its name make,
-    such as a counter or a timestamp, else its modification time.
+    ``student``. Its ``payload_id`` is a hash of its full path, the ``file``, and says nothing of
+    order. With the ``order`` ``path``, later paths are newer, and ``page10`` follows ``page9``.
+    With ``modified``, the modification time decides first; use it for names such as ``31-08-2026``.
     """
+    if order not in FILE_ORDERS:
+        raise ValueError(f"the order of feed files must be one of {FILE_ORDERS}")
     files = reader.option("recursiveFileLookup", True).text(path, wholetext=True)
-    modified = F.col("_metadata.file_modification_time")
-    number = F.regexp_replace("_metadata.file_name", "%..|[^0-9]", "").try_cast(ID)
-    owner = F.regexp_extract("_metadata.file_path", "/id_aluno=(-?[0-9]+)/", 1).try_cast(ID)
+    file, modified = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
+    padded = F.regexp_replace(file, "[0-9]+", "0" * _NUMBER_WIDTH + "$0")
+    sortable = F.regexp_replace(padded, f"0*([0-9]{{{_NUMBER_WIDTH},}})", "$1")
+    time = F.unix_millis(modified) if order == "modified" else F.lit(0)
+    owner = F.regexp_extract(file, "/id_aluno=(-?[0-9]+)/", 1).try_cast(ID)
     return files.select(
-        F.coalesce(number, F.unix_millis(modified)).alias("payload_id"),
+        F.xxhash64(file).alias("payload_id"),
         F.coalesce(owner, F.lit(student).cast(ID)).alias("id_aluno"),
         modified.alias("fetched_at"),
         F.col("value").alias("body"),
+        F.lit(None).cast(ID).alias("arrival_no"),
+        _sent(time, F.concat_ws(" ", sortable, file)),
+        file.alias("file"),
     )
 
 
@@ -117,21 +137,25 @@ def unpack_payloads(payloads: DataFrame) -> DataFrame:
     Only malformed payloads keep their ``body``. This is the form to write down when items,
     rejected cells and the quarantine are all wanted from a single decoding.
     """
-    rows = open_payloads(payloads).select(
-        "payload_id",
-        "id_aluno",
-        "fetched_at",
-        "verdict",
-        F.when(F.col("verdict") == "malformed", F.col("body")).alias("body"),
-        "items",
-    )
+    kept_body = F.when(F.col("verdict") == "malformed", F.col("body"))
+    rows = open_payloads(payloads).withColumn("body", kept_body).drop("item_count")
     exploded = rows.select("*", F.posexplode_outer("items").alias("pos", "item"))
     return exploded.select("*", "item.*").drop("items", "item")
 
 
-def payload_items(unpacked: DataFrame) -> DataFrame:
-    """The typed items of unpacked payloads, ordered by ``payload_id`` and ``pos``."""
-    return coerce(unpacked.where(F.col("pos").isNotNull()), PAYLOAD_LAYOUT)
+def payload_items(unpacked: DataFrame, *also: Column) -> DataFrame:
+    """The typed items of unpacked payloads, and the columns in ``also``."""
+    return coerce(unpacked.where(F.col("pos").isNotNull()), PAYLOAD_LAYOUT, *also)
+
+
+def payload_arrival() -> Column:
+    """``arrival``: one value that sorts the unpacked items of scanned payloads, oldest first."""
+    return F.struct("sent", "pos").alias("arrival")
+
+
+def item_arrival() -> Column:
+    """`payload_arrival` for items that are delivered one by one."""
+    return F.struct(_sent(F.col("load_id"), F.lit("")), "pos").alias("arrival")
 
 
 def malformed_payloads(opened: DataFrame) -> DataFrame:
@@ -168,7 +192,8 @@ def distinct_items(delivered: DataFrame) -> DataFrame:
     bucket = F.pmod(F.xxhash64("load_id"), F.lit(_LOAD_BUCKETS))
     repeats = F.count("*") - F.bit_count(F.bit_or(position_bit()))
     blocks = delivered.groupBy("load_id", position_block()).agg(repeats.alias("repeats"))
-    suspect = F.broadcast(blocks.where("repeats > 0").select(bucket.alias("bucket")).distinct())
+    suspect = blocks.where("repeats > 0").select(bucket.alias("bucket")).distinct()
+    suspect = F.broadcast(materialize(suspect))
     single, repeated = (
         delivered.join(suspect, bucket == F.col("bucket"), how) for how in ("anti", "semi")
     )
@@ -183,3 +208,7 @@ def position_block() -> Column:
 def position_bit() -> Column:
     """A mask with only the item's bit of its block set. Masks merge by OR, so copies vanish."""
     return F.expr("shiftleft(1L, pos & 63)")
+
+
+def _sent(number: Column, name: Column) -> Column:
+    return F.struct(number.cast(ID).alias("number"), name.alias("name")).alias("sent")

@@ -18,6 +18,7 @@ from gradeflow.functions.numbers import parse_id
 from gradeflow.operators.coercion import InputLayout, coerce
 from gradeflow.schemas import ASSESSMENTS, DEFAULT_STUDENT, ID, TEXT, WEIGHTS, schema_of
 from gradeflow.sources.files import Location, literal_path
+from gradeflow.sources.workspace import materialize
 
 # What people and spreadsheet programs write in a cell that has no value.
 MISSING_MARKERS = ("", "NA", "N/A", "NaN", "NULL", "null", "None")
@@ -89,8 +90,8 @@ def read_sheet(
 
     A sheet may number its lines itself in a column ``line_no``, which suits one that a job
     writes in many parts. Otherwise lines count from 1 after the header, and files in name order.
-    A column with an entry in ``defaults`` may be absent. The whole sheet is checked before it is
-    returned, so that it is never half applied.
+    A column with an entry in ``defaults`` may be absent. The sheet is parsed once and checked
+    whole before it is returned, so that it is never half applied, even if it is saved again.
 
     Raises:
         FileNotFoundError: if there is no such sheet.
@@ -118,8 +119,10 @@ def read_sheet(
         for form, group in alike.items()
     ]
     lines = reduce(DataFrame.unionByName, scans)
+    garbled = F.concat_ws("", *lines.columns).contains("\N{REPLACEMENT CHARACTER}")
+    lines = materialize(lines.withColumn("garbled", garbled).drop("source_text"))
     _check(lines, path, files)
-    return lines.drop("well_formed", "source_text")
+    return lines.drop("well_formed", "garbled")
 
 
 def write_sheet(rows: DataFrame, path: str) -> None:
@@ -128,7 +131,9 @@ def write_sheet(rows: DataFrame, path: str) -> None:
 
 
 def _form_of(spark: SparkSession, file: str, file_no: int) -> _Form:
-    first_line, _, rest = Location(spark, file).first_line(_MAX_HEADER_BYTES).partition("\r")
+    first_line, _, rest = Location(spark, file).first_line(2 * _MAX_HEADER_BYTES).partition("\r")
+    if len(first_line.encode()) > _MAX_HEADER_BYTES:
+        raise UnreadableSheetError(f"the header of {file} is longer than {_MAX_HEADER_BYTES} bytes")
     header = tuple(next(csv.reader([first_line])))
     line_offset = None if "line_no" in header else file_no * _LINES_PER_FILE
     return _Form(header, "\r" if rest else "\n", line_offset)
@@ -169,11 +174,10 @@ def _split_lines(spark: SparkSession, files: Sequence[str], form: _Form) -> Data
 
 def _check(lines: DataFrame, path: str, files: Sequence[str]) -> None:
     broken = ~F.col("well_formed")
-    garbled = F.concat_ws("", *lines.columns).contains("\N{REPLACEMENT CHARACTER}")
     found = lines.agg(
         F.count_if(broken).alias("broken"),
         F.min(F.when(broken, F.col("line_no"))).alias("first_broken"),
-        F.count_if(garbled).alias("garbled"),
+        F.count_if("garbled").alias("garbled"),
     ).first()
     if found.broken:
         raise UnreadableSheetError(

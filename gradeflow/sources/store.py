@@ -2,13 +2,14 @@
 
 A table is a list of Parquet folders. A load adds one folder with the rows it changes instead
 of rewriting the table, and reading is an anti-join that hides the rows a later folder replaces.
-Folders are folded together before the list grows long.
+Folders are folded together before the list grows long. The tables that streams work on are also
+partitioned by a hash bucket, so that a batch reads only the buckets of its own keys.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import lru_cache, partial, reduce
 from typing import NamedTuple
 
@@ -16,13 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from gradeflow.operators.joins import unpartitioned
+from gradeflow.operators.joins import max_broadcast_bytes, unpartitioned
 from gradeflow.session import concurrently
+from gradeflow.sources.buckets import BUCKET, Selection, bucket_count, bucket_of
 from gradeflow.sources.files import Location, literal_path
 from gradeflow.sources.manifests import Manifests
 
 # Later parts are folded into the first once they reach this share of its size.
 _REWRITE_SHARE = 0.25
+# Patches of this many times the broadcast limit have too many keys for Spark to broadcast.
+_FOLD_BROADCASTS = 32
 _REMEMBERED_SCANS = 256
 
 
@@ -33,19 +37,28 @@ class _Part(NamedTuple):
     replaced_keys: str | None = None
 
 
+class _Bucketing(NamedTuple):
+    """How all folders of a table are partitioned."""
+
+    column: str
+    buckets: int
+
+
 @dataclass(frozen=True)
 class _Table:
     schema: StructType
     parts: tuple[_Part, ...]
     key: tuple[str, ...] = ()
+    bucketing: _Bucketing | None = None
 
     def to_json(self) -> dict:
-        return {"schema": self.schema.jsonValue(), "parts": self.parts, "key": self.key}
+        return vars(self) | {"schema": self.schema.jsonValue()}
 
     @classmethod
     def from_json(cls, entry: dict) -> _Table:
         parts = tuple(_Part(*part) for part in entry["parts"])
-        return cls(StructType.fromJson(entry["schema"]), parts, tuple(entry["key"]))
+        bucketing = _Bucketing(*entry["bucketing"]) if entry.get("bucketing") else None
+        return cls(StructType.fromJson(entry["schema"]), parts, tuple(entry["key"]), bucketing)
 
 
 class Store:
@@ -80,7 +93,7 @@ class Store:
 
     def _scan(self, schema: StructType, folder: str) -> DataFrame:
         path = literal_path(self.manifests.resolve(folder))
-        return self.spark.read.schema(schema).parquet(path).select(*schema.names)
+        return self.spark.read.schema(schema).parquet(path)
 
 
 class Snapshot:
@@ -111,42 +124,55 @@ class Snapshot:
     @property
     def folders(self) -> set[str]:
         """Every folder that some table is read from."""
-        parts = [part for table in self._tables.values() for part in table.parts]
-        return {folder for part in parts for folder in part if folder}
+        return {folder for name in self._tables for folder in self.folders_of(name)}
 
-    def read(self, name: str) -> DataFrame:
-        """The rows of a table."""
+    def folders_of(self, name: str) -> list[str]:
+        """The folders that a table is read from. They change whenever its rows do."""
+        return sorted({folder for part in self._tables[name].parts for folder in part if folder})
+
+    def read(self, name: str, only: Selection | None = None) -> DataFrame:
+        """The rows of a table, or ``only`` those with the selected values."""
         if name not in self:
             raise LookupError(f"the store at {self._store.root} has no table {name}")
-        return self._rows(self._tables[name])
+        return self._rows(self._tables[name], only)
+
+    def _rows(self, table: _Table, only: Selection | None = None) -> DataFrame:
+        """The rows of all parts, less those whose key a later part replaces.
+
+        A selection narrows both sides before they meet, so the rest of the table is not shuffled.
+        """
 
-    def _rows(self, table: _Table) -> DataFrame:
-        """The rows of all parts, less those whose key a later part replaces."""
-        folders = [part.rows for part in table.parts]
+        def stack(folders: Mapping[int, str], columns: Sequence[str]) -> DataFrame:
+            scans = (
+                self._scan(table, folder, only).select(*columns, F.lit(number).alias("_part"))
+                for number, folder in folders.items()
+            )
+            rows = reduce(DataFrame.union, scans)
+            return only.narrow(rows) if only and only.column in columns else rows
+
+        folders = list(enumerate(part.rows for part in table.parts))
         replacing = {
             number: part.replaced_keys
             for number, part in enumerate(table.parts)
             if number > 0 and part.replaced_keys
         }
         last = max(replacing, default=0)
-        newest = self._scan(table.schema, *folders[last:])
+        newest = stack(dict(folders[last:]), table.schema.names).drop("_part")
         if not replacing:
             return newest
-        older = self._stack(table.schema, dict(enumerate(folders[:last])))
-        keys = self._stack(StructType([table.schema[name] for name in table.key]), replacing)
-        same_key = [older[name] == keys[name] for name in table.key]
-        surviving = older.join(keys, [*same_key, older["_part"] < keys["_part"]], "anti")
+        older, keys = stack(dict(folders[:last]), table.schema.names), stack(replacing, table.key)
+        keys = keys.toDF(*(f"_later_{name}" for name in keys.columns))
+        same_key = [F.col(name) == F.col(f"_later_{name}") for name in table.key]
+        surviving = older.join(keys, [*same_key, F.col("_part") < F.col("_later__part")], "anti")
         return unpartitioned(surviving.drop("_part")).unionByName(newest)
 
-    def _stack(self, schema: StructType, folders: Mapping[int, str]) -> DataFrame:
-        scans = (
-            self._scan(schema, folder).withColumn("_part", F.lit(number))
-            for number, folder in folders.items()
-        )
-        return reduce(DataFrame.unionByName, scans)
-
-    def _scan(self, schema: StructType, *folders: str) -> DataFrame:
-        return reduce(DataFrame.union, (self._store.scan(schema, folder) for folder in folders))
+    def _scan(self, table: _Table, folder: str, only: Selection | None = None) -> DataFrame:
+        if not table.bucketing:
+            return self._store.scan(table.schema, folder)
+        rows = self._store.scan(StructType(list(table.schema)).add(BUCKET, "integer"), folder)
+        if only and only.column == table.bucketing.column:
+            return rows.where(only.in_its_buckets(table.bucketing.buckets))
+        return rows
 
 
 class Draft(Snapshot):
@@ -163,49 +189,80 @@ class Draft(Snapshot):
             raise ValueError(f"{path} cannot be table {name}: missing or mistyped columns {wrong}")
         self._tables[name] = _Table(schema, (_Part(str(Location(self.spark, path))),))
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole content of a table, creating it if need be."""
-        schema = StructType([StructField(field.name, field.dataType) for field in rows.schema])
-        self._tables[name] = _Table(schema, (_Part(self._write(name, rows)),))
-        return self.read(name)
+    def replace(self, name: str, rows: DataFrame, bucket_by: str | None = None) -> DataFrame:
+        """Make ``rows`` the whole content of a table, creating it if need be.
+
+        With ``bucket_by``, which must be part of any key that the table is patched on, it is
+        partitioned so that a `Selection` of that column reads little of it.
+        """
+        bucketing = _Bucketing(bucket_by, bucket_count(self.spark)) if bucket_by else None
+        return self._replace(name, rows, bucketing)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table, creating it if need be."""
+    def append(self, name: str, rows: DataFrame, bucket_by: str | None = None) -> DataFrame:
+        """Add rows to a table, creating it if need be as `replace` does.
+
+        Columns that the table lacks are written and returned, but do not become part of it.
+        """
         if name not in self:
-            return self.replace(name, rows)
-        part = _Part(self._write(name, self._conform(name, rows)))
-        return self._add(name, part, self._tables[name].key)
+            return self.replace(name, rows, bucket_by)
+        self._conform(name, rows)
+        table = self._tables[name]
+        part = _Part(self._write(name, rows, table.bucketing))
+        self._add(name, part, table.key)
+        return self._scan(replace(table, schema=rows.schema), part.rows).select(*rows.columns)
 
     def patch(
-        self, name: str, rows: DataFrame, key: Sequence[str], replacing: DataFrame | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        key: Sequence[str],
+        replacing: DataFrame | None = None,
+        bucket_by: str | None = None,
     ) -> DataFrame:
         """Put ``rows`` in place of all stored rows with the same key, writing only ``rows``.
 
         A key that holds a null matches nothing, so such rows are simply added. If ``replacing``
         is given, the stored rows with its keys go instead, whether or not new rows take their
         place. Give it also when ``rows`` has many rows per key, which keeps reading cheap.
+        A table that does not exist yet is created as `replace` does.
         """
         if name not in self:
-            return self.replace(name, rows)
+            return self.replace(name, rows, bucket_by)
         if self._tables[name].key not in ((), tuple(key)):
             self.compact(name)
-        write_rows = partial(self._write, name, self._conform(name, rows))
+        table = self._tables[name]
+        write = partial(self._write, name, bucketing=table.bucketing)
+        write_rows = partial(write, self._conform(name, rows))
         if replacing is None:
             folder = keys = write_rows()
         else:
-            write_keys = partial(self._write, name, replacing.select(*key).distinct())
+            write_keys = partial(write, replacing.select(*key).distinct())
             folder, keys = concurrently(self.spark, write_rows, write_keys)
-        return self._add(name, _Part(folder, keys), tuple(key))
+        self._add(name, _Part(folder, keys), tuple(key))
+        return self._scan(table, folder).select(*table.schema.names)
+
+    def bucket(self, name: str, column: str = "id_aluno") -> None:
+        """Partition a table as `replace` does, unless it is so already. No row changes."""
+        bucketing = self._tables[name].bucketing
+        if not bucketing or bucketing.column != column:
+            self._replace(name, self.read(name), self._bucketing(name, column))
+
+    def rewrite(self, name: str, rows: DataFrame) -> DataFrame:
+        """`replace` an existing table, keeping it partitioned if it is."""
+        bucketing = self._tables[name].bucketing
+        return self._replace(name, rows, bucketing and self._bucketing(name, bucketing.column))
 
     def compact(self, name: str) -> None:
         """Rewrite a table as a single folder, which makes reading it a plain scan.
 
         Rows are clustered by key, so that aggregates combine early and filters skip most pages.
         """
-        table = self._tables[name]
+        table, rows = self._tables[name], self.read(name)
+        if not table.bucketing:
+            rows = rows.hint("rebalance", *table.key[:1])
+            rows = rows.sortWithinPartitions(*table.key) if table.key else rows
         if len(table.parts) > 1:
-            rows = self.read(name).hint("rebalance", *table.key[:1])
-            self.replace(name, rows.sortWithinPartitions(*table.key) if table.key else rows)
+            self.rewrite(name, rows)
 
     def publish(self) -> Snapshot:
         """Show readers all tables and marks of this draft at once.
@@ -220,6 +277,8 @@ class Draft(Snapshot):
             if table != base._tables.get(name)
         }
         marks = {name: mark for name, mark in self.marks.items() if mark != base.marks.get(name)}
+        if not (tables or marks):
+            return base
         version = self._store.manifests.publish(self.version, {"tables": tables, "marks": marks})
         return self._store.snapshot(version)
 
@@ -230,31 +289,45 @@ class Draft(Snapshot):
             raise ValueError(f"{name} is {schema.simpleString()}, not {rows.schema.simpleString()}")
         return rows
 
-    def _write(self, name: str, rows: DataFrame) -> str:
-        folder = self._store.manifests.new_folder(name)
-        rows.write.parquet(self._store.manifests.resolve(folder))
+    def _replace(self, name: str, rows: DataFrame, bucketing: _Bucketing | None) -> DataFrame:
+        schema = StructType([StructField(field.name, field.dataType) for field in rows.schema])
+        part = _Part(self._write(name, rows, bucketing))
+        self._tables[name] = _Table(schema, (part,), bucketing=bucketing)
+        return self.read(name)
+
+    def _bucketing(self, name: str, column: str) -> _Bucketing:
+        size = sum(map(self._size, self._tables[name].parts))
+        return _Bucketing(column, bucket_count(self.spark, size))
+
+    def _write(self, name: str, rows: DataFrame, bucketing: _Bucketing | None) -> str:
+        folder, writer = self._store.manifests.new_folder(name), rows.write
+        if bucketing:
+            rows = rows.withColumn(BUCKET, bucket_of(*bucketing)).hint("rebalance", BUCKET)
+            writer = rows.sortWithinPartitions(BUCKET, bucketing.column).write.partitionBy(BUCKET)
+        writer.parquet(self._store.manifests.resolve(folder))
         return folder
 
-    def _add(self, name: str, part: _Part, key: tuple[str, ...]) -> DataFrame:
-        table = self._tables[name]
-        self._tables[name] = _Table(table.schema, (*table.parts, part), key)
-        if len(table.parts) >= self._store.max_parts:
+    def _add(self, name: str, part: _Part, key: tuple[str, ...]) -> None:
+        """Add a part. Parts are folded when they are many, or large enough to slow every read."""
+        first, *later = parts = (*self._tables[name].parts, part)
+        self._tables[name] = replace(self._tables[name], parts=parts, key=key)
+        is_long, added = len(parts) > self._store.max_parts, sum(map(self._size, later))
+        shuffles = part.replaced_keys and added > _FOLD_BROADCASTS * max_broadcast_bytes(self.spark)
+        if (is_long or shuffles) and added >= _REWRITE_SHARE * self._size(first):
+            self.compact(name)
+        elif is_long:
             self._fold(name)
-        return self._scan(table.schema, part.rows)
 
     def _fold(self, name: str) -> None:
-        """Shorten a table's list of parts, leaving a large first part alone if possible."""
+        """Make one part of all but a table's large first one."""
         table = self._tables[name]
         first, *later = table.parts
-        if sum(map(self._size, later)) >= _REWRITE_SHARE * self._size(first):
-            self.compact(name)
-            return
-        rows = self._write(name, self._rows(_Table(table.schema, tuple(later), table.key)))
-        keys = None
+        write = partial(self._write, name, bucketing=table.bucketing)
+        rows, keys = write(self._rows(replace(table, parts=tuple(later)))), None
         if folders := [part.replaced_keys for part in later if part.replaced_keys]:
-            replaced = self._scan(table.schema, *folders).select(*table.key).dropna().distinct()
-            keys = self._write(name, replaced)
-        self._tables[name] = _Table(table.schema, (first, _Part(rows, keys)), table.key)
+            scans = (self._scan(table, folder).select(*table.key) for folder in folders)
+            keys = write(reduce(DataFrame.union, scans).dropna().distinct())
+        self._tables[name] = replace(table, parts=(first, _Part(rows, keys)))
 
     def _size(self, part: _Part) -> int:
         return Location(self.spark, self._store.manifests.resolve(part.rows)).size()

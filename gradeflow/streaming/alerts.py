@@ -9,35 +9,61 @@ from pyspark.sql.streaming import StreamingQuery
 from gradeflow.operators.joins import lookup
 from gradeflow.operators.sequences import Groups, per_group
 from gradeflow.operators.upsert import ITEM_ORDER, fully_keyed, latest
-from gradeflow.schemas import ASSESSMENT_KEY, ID, STUDENT_KEY
+from gradeflow.schemas import ASSESSMENT_KEY, ID
 from gradeflow.session import concurrently
+from gradeflow.sources.buckets import Selection
+from gradeflow.sources.feed import position_bit, position_block
 from gradeflow.sources.store import Draft, Store
 from gradeflow.sources.workspace import materialize
-from gradeflow.streaming.sink import publish_item_batches, students_of
+from gradeflow.streaming.sink import publish_item_batches
 
 ANNOUNCEMENTS = "grade_announcements"
 LAST_GRADES = "last_seen_grades"
+APPLIED_ITEMS = "items_checked_for_grades"
+LATE_GRADES = "late_grades"
+
+_BLOCK = ("id_aluno", "load_id", "block")
+
+
+class LateLoadError(RuntimeError):
+    """A load came after a newer one, whose announcements can no longer be taken back."""
 
 
 def stream_grade_alerts(
-    delivered: DataFrame, store: Store, checkpoint: str, interval: str | None = None
+    delivered: DataFrame,
+    store: Store,
+    checkpoint: str,
+    interval: str | None = None,
+    set_aside_late: bool = False,
 ) -> StreamingQuery:
     """Append to ``grade_announcements`` each grade that differs from the one seen before it.
 
     ``delivered`` is a stream of whole loads in ``load_id`` order; a load sent again is ignored.
     A key's first load is compared with the stored assessments. A withdrawn grade is not
     announced, but is remembered, so its return is.
+
+    The job remembers each item as one bit, so it tells a repeat from an item that comes too late:
+    in a later batch than a newer load, or than another part of its own load, with the same key.
+    Such an item stops the job with a `LateLoadError` before its batch has any effect. With
+    ``set_aside_late`` it goes to the table ``late_grades`` instead.
     """
     columns = [*ASSESSMENT_KEY, *ITEM_ORDER, "cod_prova", "nota_obtida", "fetched_at"]
-    return publish_item_batches(delivered, columns, store, checkpoint, _announce, interval)
+    announce = partial(_announce, set_aside_late=set_aside_late)
+    return publish_item_batches(delivered, columns, store, checkpoint, announce, interval)
 
 
-def _announce(draft: Draft, items: DataFrame) -> None:
-    if LAST_GRADES not in draft:
-        draft.replace(LAST_GRADES, _stored_grades(draft.read("avaliacoes")))
-    known = lookup(draft.read(LAST_GRADES), students_of(items), STUDENT_KEY, "semi")
+def _announce(draft: Draft, items: DataFrame, set_aside_late: bool) -> None:
+    def start_from_store() -> None:
+        if LAST_GRADES not in draft:
+            draft.replace(LAST_GRADES, _stored_grades(draft.read("avaliacoes")), "id_aluno")
+
+    students, _ = concurrently(draft.spark, partial(Selection.of, items), start_from_store)
     keyed = items.where(fully_keyed(ASSESSMENT_KEY))
-    steps = materialize(per_group(keyed, ASSESSMENT_KEY, partial(_notable_steps, known=known)))
+    walk = partial(_notable_steps, known=draft.read(LAST_GRADES, students))
+    steps = materialize(per_group(keyed, ASSESSMENT_KEY, walk))
+    applied = draft.read(APPLIED_ITEMS, students) if APPLIED_ITEMS in draft else None
+    blocks = items.withColumn("block", position_block()).groupBy(*_BLOCK)
+    masks = blocks.agg(F.bit_or(position_bit()).alias("mask"))
     announcements = steps.where("is_news").select(
         *ASSESSMENT_KEY,
         "load_id",
@@ -55,9 +81,30 @@ def _announce(draft: Draft, items: DataFrame) -> None:
         draft.spark,
         lambda: draft.append(ANNOUNCEMENTS, announcements),
         lambda: draft.patch(LAST_GRADES, last_grades, ASSESSMENT_KEY),
+        lambda: draft.append(APPLIED_ITEMS, masks, bucket_by="id_aluno"),
+        lambda: _account_for_old(draft, steps.where("is_old"), applied, set_aside_late),
     )
 
 
+def _account_for_old(
+    draft: Draft, old: DataFrame, applied: DataFrame | None, set_aside_late: bool
+) -> None:
+    """Make sure that the readings which are not newer than their key's last are only repeats."""
+    if applied is None or old.isEmpty():
+        return
+    masks = applied.groupBy(*_BLOCK).agg(F.bit_or("mask").alias("mask"))
+    marked = lookup(old.withColumn("block", position_block()), masks, _BLOCK, "left")
+    late = marked.where(F.coalesce("mask", F.lit(0)).bitwiseAND(position_bit()) == 0)
+    late = late.select(*ASSESSMENT_KEY, *ITEM_ORDER, "nota_obtida", "fetched_at")
+    if set_aside_late:
+        draft.append(LATE_GRADES, late)
+    elif example := late.first():
+        raise LateLoadError(
+            f"load {example.load_id} is out of order or split across batches. Deliver whole loads"
+            " in order and lift any cap on files per batch; to go on now, set late items aside"
+        )
+
+
 def _stored_grades(assessments: DataFrame) -> DataFrame:
     graded = assessments.where(fully_keyed([*ASSESSMENT_KEY, "nota_obtida"]))
     return graded.groupBy(*ASSESSMENT_KEY).agg(
@@ -66,19 +113,21 @@ def _stored_grades(assessments: DataFrame) -> DataFrame:
 
 
 def _notable_steps(items: DataFrame, keys: Groups, known: DataFrame) -> DataFrame:
-    """Of each key's loads that were not seen before, those that bring news and the last."""
+    """Of each key's loads, the old ones, those that bring news, and the last."""
     readings = keys.lookup(latest(items, [*ASSESSMENT_KEY, "load_id"], ["pos"]), known)
-    unseen = readings.where(F.isnull("last_load") | (F.col("load_id") > F.col("last_load")))
-    grade, position = F.col("nota_obtida"), F.col("position")
-    previous = F.when(position == 1, F.col("last_grade")).otherwise(F.col("previous_nota_obtida"))
-    compared = keys.walk(unseen, ["load_id"], previous=["nota_obtida"]).select(
+    grade, last_load = F.col("nota_obtida"), F.col("last_load")
+    is_old = (F.col("load_id") <= last_load).eqNullSafe(True)
+    is_first = (F.col("position") == 1) | (F.col("previous_load_id") <= last_load)
+    previous = F.when(is_first, F.col("last_grade")).otherwise(F.col("previous_nota_obtida"))
+    compared = keys.walk(readings, ["load_id"], previous=["nota_obtida", "load_id"]).select(
         *ASSESSMENT_KEY,
-        "load_id",
+        *ITEM_ORDER,
         "cod_prova",
         "nota_obtida",
         "fetched_at",
         previous.alias("previous_grade"),
-        (grade.isNotNull() & ~grade.eqNullSafe(previous)).alias("is_news"),
-        (position == F.col("group_size")).alias("is_last"),
+        is_old.alias("is_old"),
+        (~is_old & grade.isNotNull() & ~grade.eqNullSafe(previous)).alias("is_news"),
+        (~is_old & (F.col("position") == F.col("group_size"))).alias("is_last"),
     )
-    return compared.where(F.col("is_news") | F.col("is_last"))
+    return compared.where("is_old OR is_news OR is_last")

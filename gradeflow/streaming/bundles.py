@@ -8,15 +8,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gradeflow.functions.dates import period_number
-from gradeflow.operators.joins import lookup, with_keys_of
+from gradeflow.operators.joins import lookup
 from gradeflow.schemas import STUDENT_KEY
+from gradeflow.sources.buckets import Selection
 from gradeflow.sources.store import Draft, Store
+from gradeflow.sources.workspace import materialize
 from gradeflow.streaming.sink import publish_batches
 
 ALERT_BUNDLES = "alert_bundles"
 ALERT_SLOTS = "alert_slots"
 
 DEFAULT_PAUSE = timedelta(minutes=30)
+_BUNDLE = (*STUDENT_KEY, "first_at")
 _SLOT = (*STUDENT_KEY, "slot")
 
 
@@ -30,7 +33,8 @@ def stream_alert_bundles(
     """Keep ``alert_bundles`` current; a silence longer than ``pause`` starts a new bundle.
 
     An alert counts however late it comes and may unite two bundles, which a session window with
-    a watermark would not allow. Each batch bundles only its own students again.
+    a watermark would not allow. A batch reopens only its own students' bundles, from their
+    earliest new alert on.
     """
     dated = alerts.where(F.col("data_alerta").isNotNull()).drop("id_alerta", "cod_prova")
     return publish_batches(dated, store, checkpoint, partial(_rebundle, pause=pause), interval)
@@ -75,6 +79,18 @@ def bundle_slots(slots: DataFrame, pause: timedelta = DEFAULT_PAUSE) -> DataFram
 
 
 def _rebundle(draft: Draft, alerts: DataFrame, pause: timedelta) -> None:
-    arrived = draft.append(ALERT_SLOTS, slot_alerts(alerts, pause))
-    slots = with_keys_of(draft.read(ALERT_SLOTS), arrived, STUDENT_KEY)
-    draft.patch(ALERT_BUNDLES, bundle_slots(slots, pause), STUDENT_KEY, replacing=arrived)
+    arrived = draft.append(ALERT_SLOTS, slot_alerts(alerts, pause), bucket_by="id_aluno")
+    if ALERT_BUNDLES not in draft:
+        draft.replace(ALERT_BUNDLES, bundle_slots(arrived, pause), bucket_by="id_aluno")
+        return
+
+    def ending_after_start_of(rows: DataFrame, others: DataFrame, slack: timedelta) -> DataFrame:
+        starts = others.groupBy(*STUDENT_KEY).agg(F.min("first_at").alias("since"))
+        return lookup(rows, starts, STUDENT_KEY).where(F.col("last_at") >= F.col("since") - slack)
+
+    students = Selection.of(arrived)
+    reopened = ending_after_start_of(draft.read(ALERT_BUNDLES, students), arrived, pause)
+    reopened = materialize(reopened.select(*_BUNDLE))
+    starts = reopened.union(arrived.select(*_BUNDLE))
+    slots = ending_after_start_of(draft.read(ALERT_SLOTS, students), starts, timedelta(0))
+    draft.patch(ALERT_BUNDLES, bundle_slots(slots, pause), _BUNDLE, replacing=reopened)

@@ -4,19 +4,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gradeflow.operators.joins import lookup, with_keys_of
-from gradeflow.operators.upsert import ITEM_ORDER, latest, standing_overrides
+from gradeflow.operators.joins import lookup
+from gradeflow.operators.upsert import ITEM_ORDER, fully_keyed, latest
 from gradeflow.schemas import ASSESSMENT_KEY, STUDENT_KEY
+from gradeflow.sources.buckets import Selection
 from gradeflow.sources.store import Draft, Store
+from gradeflow.streaming.edits import CorrectionsInForce
 from gradeflow.streaming.sink import publish_item_batches
 
 OVERRIDE_VERDICTS = "override_verdicts"
 WATCHED_OVERRIDES = "watched_overrides"
+PORTAL_GRADES = "portal_grades"
+
+_COLUMNS = (*ASSESSMENT_KEY, *ITEM_ORDER, "nota_obtida")
 
 
 def stream_override_conflicts(
     delivered: DataFrame,
-    overrides: DataFrame,
+    overrides: DataFrame | str | None,
     store: Store,
     checkpoint: str,
     interval: str | None = None,
@@ -24,31 +29,36 @@ def stream_override_conflicts(
     """Keep ``override_verdicts`` current from feed items that arrive in any order.
 
     Each correction in force is compared with the last graded item of its key, once there is
-    one. The corrections are read when the job first starts. The verdicts are all that it has to
-    remember, so its state grows with the corrections and not with the feed.
+    one. The job remembers that item for every key, so a correction that is added or edited later
+    gets its verdict at once; see `CorrectionsInForce`.
     """
-    draft = store.draft()
-    if WATCHED_OVERRIDES not in draft:
-        manual_grade = F.col("nota_obtida").alias("manual_grade")
-        watched = standing_overrides(overrides).select("line_no", *ASSESSMENT_KEY, manual_grade)
-        draft.replace(WATCHED_OVERRIDES, watched)
-        draft.publish()
-    columns = [*ASSESSMENT_KEY, *ITEM_ORDER, "nota_obtida"]
-    return publish_item_batches(delivered, columns, store, checkpoint, _compare, interval)
-
-
-def _compare(draft: Draft, items: DataFrame) -> None:
-    watched, grade = draft.read(WATCHED_OVERRIDES), F.col("nota_obtida")
+    corrections = CorrectionsInForce(WATCHED_OVERRIDES, overrides)
+
+    def catch_up(draft: Draft) -> None:
+        changes = corrections.follow(draft)
+        if changes is not None and PORTAL_GRADES in draft:
+            _judge(draft, Selection.of(changes))
+
+    return publish_item_batches(delivered, _COLUMNS, store, checkpoint, _apply, interval, catch_up)
+
+
+def _apply(draft: Draft, items: DataFrame) -> None:
+    students = Selection.of(items)
+    graded = items.where(fully_keyed(_COLUMNS)).select(*_COLUMNS, F.lit(False).alias("is_stored"))
+    if PORTAL_GRADES in draft:
+        stored = draft.read(PORTAL_GRADES, students)
+        graded = graded.unionByName(stored.withColumn("is_stored", F.lit(True)))
+    newer = latest(graded, ASSESSMENT_KEY, [*ITEM_ORDER, "is_stored"]).where("NOT is_stored")
+    draft.patch(PORTAL_GRADES, newer.drop("is_stored"), ASSESSMENT_KEY, bucket_by="id_aluno")
+    _judge(draft, students)
+
+
+def _judge(draft: Draft, students: Selection) -> None:
+    grade = F.col("nota_obtida")
+    watched = draft.read(WATCHED_OVERRIDES, students)
+    watched = watched.select("line_no", *ASSESSMENT_KEY, grade.alias("manual_grade"))
     verdict = F.when(grade == F.col("manual_grade"), "confirmed").otherwise("contradicted")
-    candidates = lookup(items.where(grade.isNotNull()), watched, ASSESSMENT_KEY).select(
-        *watched.columns,
-        grade.alias("portal_grade"),
-        *ITEM_ORDER,
-        verdict.alias("verdict"),
-        F.lit(False).alias("is_stored"),
+    verdicts = lookup(draft.read(PORTAL_GRADES, students), watched, ASSESSMENT_KEY).select(
+        *watched.columns, grade.alias("portal_grade"), *ITEM_ORDER, verdict.alias("verdict")
     )
-    if OVERRIDE_VERDICTS in draft:
-        stored = draft.read(OVERRIDE_VERDICTS).withColumn("is_stored", F.lit(True))
-        candidates = candidates.unionByName(with_keys_of(stored, items, STUDENT_KEY))
-    winners = latest(candidates, ["line_no"], [*ITEM_ORDER, "is_stored"])
-    draft.patch(OVERRIDE_VERDICTS, winners.where("NOT is_stored").drop("is_stored"), ["line_no"])
+    draft.patch(OVERRIDE_VERDICTS, verdicts, STUDENT_KEY, students.values, bucket_by="id_aluno")

@@ -1,60 +1,189 @@
-"""The load as a stream of arriving feed documents."""
+"""The load as a stream: of feed documents, or of single feed items.
+
+Neither stream depends on the order of arrival or on how batches are cut. The store remembers where
+in the feed each assessment was last written from, and an item that is not newer changes nothing.
+Edited sheets take effect with the next batch. The feed leaves corrected assessments alone, so
+corrections stay in force without being written again.
+"""
+
+from dataclasses import dataclass
+from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gradeflow.plans.load import Inputs, apply_inputs, optional_overrides, optional_weights
-from gradeflow.schemas import ASSESSMENT_KEY, ASSESSMENTS
-from gradeflow.sources.files import Location
-from gradeflow.sources.sheets import typed_overrides
+from gradeflow.operators.coercion import InputLayout, rejected_cells
+from gradeflow.operators.joins import lookup
+from gradeflow.operators.scoring import Gradebook
+from gradeflow.operators.upsert import fully_keyed, last_writes
+from gradeflow.plans import load
+from gradeflow.plans.reporting import REPORT, row_changes
+from gradeflow.schemas import ASSESSMENT_KEY, ASSESSMENTS, SECTION_KEY
+from gradeflow.scheme import DEFAULT_SCHEME, GradingScheme
+from gradeflow.session import concurrently
+from gradeflow.sources import feed, sheets
+from gradeflow.sources.buckets import Selection
 from gradeflow.sources.store import Draft, Store
-from gradeflow.sources.workspace import empty_table
-from gradeflow.streaming.sink import publish_batches
+from gradeflow.sources.workspace import materialize
+from gradeflow.streaming.edits import CorrectionsInForce, KeptReport, was_saved
+from gradeflow.streaming.sink import publish_batches, publish_item_batches
 
-CORRECTED_KEYS = "corrected_keys"
+STANDING_CORRECTIONS = "standing_corrections"
+KEYLESS_CORRECTIONS = "keyless_corrections"
+COUNTED_PAYLOADS = "counted_payloads"
+LAST_ARRIVALS = "last_arrivals"
+
+# What an item competes for: its assessment or, if its key holds a null, a place of its own.
+_SLOT = ("id_aluno", "slot")
 
 
 def ingest_stream(
     store: Store,
-    inputs: Inputs,
+    inputs: load.Inputs,
     checkpoint: str,
     interval: str | None = None,
     max_files: int | None = None,
 ) -> StreamingQuery:
-    """Load documents as they arrive in the feed folder, which they must in ``payload_id`` order.
+    """Load documents as they arrive in the feed folder, in any order and any number of times.
 
-    However the batches are cut, the store ends as after one load of the same inputs. A sheet is
-    loaded when the stream starts, if it has changed since the last start. From then on the feed
-    leaves corrected assessments alone, so corrections stay in force without being written again.
+    Of the deliveries of one ``payload_id``, the first usable one counts. The store ends as after
+    one load of the documents that count.
     """
     reader = store.spark.readStream
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     payloads = inputs.payloads(store.spark, reader)
-    _load_changed_sheets(store, inputs)
+    corrections = CorrectionsInForce(STANDING_CORRECTIONS, inputs.overrides, inputs.student)
+    catch_up = _Sheets(inputs.weights, corrections).apply_edits
+    return publish_batches(payloads, store, checkpoint, _apply_payloads, interval, catch_up)
+
+
+def ingest_items(
+    delivered: DataFrame,
+    weights: str | None,
+    overrides: str | None,
+    store: Store,
+    checkpoint: str,
+    interval: str | None = None,
+    scheme: GradingScheme = DEFAULT_SCHEME,
+) -> StreamingQuery:
+    """Load feed items and the sheets at the two paths, and keep ``performance_report`` current.
+
+    Items may come in any order and more than once. Each batch publishes the tables together with
+    the report rows of everyone whom its items, or an edit of a sheet, concern.
+    """
+
+    def gradebook(draft: Draft, students: Selection | None) -> Gradebook:
+        tables = (draft.read(name, students) for name in ("materias", "avaliacoes"))
+        return Gradebook(*tables, draft.read("pesos"), scheme)
+
+    both = _Sheets(weights, CorrectionsInForce(STANDING_CORRECTIONS, overrides))
+    report = KeptReport(REPORT, gradebook)
+
+    def catch_up(draft: Draft) -> None:
+        report.catch_up(draft, both.apply_edits(draft))
+
+    def apply(draft: Draft, items: DataFrame) -> None:
+        report.rescore(draft, _merge_newer(draft, items.select("*", feed.item_arrival())))
+
+    columns = feed.ITEM_LAYOUT.schema.names
+    return publish_item_batches(delivered, columns, store, checkpoint, apply, interval, catch_up)
+
+
+def _apply_payloads(draft: Draft, payloads: DataFrame) -> None:
+    delivery = F.struct("arrival_no", F.xxhash64("id_aluno", "body").alias("digest"))
+    unpacked = materialize(feed.unpack_payloads(payloads.withColumn("delivery", delivery)))
+    firsts = unpacked.where("pos = 0").groupBy("payload_id").agg(F.min("delivery").alias("delivery"))
+    if COUNTED_PAYLOADS in draft:
+        known = draft.read(COUNTED_PAYLOADS, Selection.of(unpacked, "payload_id"))
+        firsts = lookup(firsts, known, ["payload_id"], "anti")
+    firsts = draft.append(COUNTED_PAYLOADS, firsts, bucket_by="payload_id")
+    counted = lookup(unpacked, firsts, ["payload_id", "delivery"], "semi")
+    cells, now = rejected_cells(counted, feed.PAYLOAD_LAYOUT).distinct(), _now()
+    concurrently(
+        draft.spark,
+        partial(_merge_newer, draft, feed.payload_items(counted, feed.payload_arrival())),
+        partial(load.quarantine_payloads, draft, unpacked, now),
+        partial(load.quarantine_cells, draft, [cells], now),
+    )
+
+
+def _merge_newer(draft: Draft, items: DataFrame) -> Selection:
+    """Store the items whose ``arrival`` is the highest so far. Returns the batch's students."""
+    students, arrival = Selection.of(items), F.col("arrival")
+    own_place = F.when(~fully_keyed(ASSESSMENT_KEY), arrival).alias("arrival")
+    slot = F.to_json(F.struct("id_turma_disc", "prova", own_place))
+    news = last_writes(items, ASSESSMENT_KEY, ["arrival"]).withColumn("slot", slot)
+    known = draft.read(LAST_ARRIVALS, students) if LAST_ARRIVALS in draft else news.limit(0)
+
+    def newer_than_known(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
+        highest = known.groupBy(*key).agg(F.max(arrival).alias("highest"))
+        compared = lookup(rows, highest, key, "left")
+        return compared.where(F.isnull("highest") | (arrival > F.col("highest"))).drop("highest")
+
+    news = materialize(newer_than_known(news, _SLOT))
+    sections = newer_than_known(last_writes(news, SECTION_KEY, ["arrival"]), SECTION_KEY)
+    grades = lookup(news, draft.read(STANDING_CORRECTIONS, students), ASSESSMENT_KEY, "anti")
+    arrivals = news.select(*_SLOT, "id_turma_disc", "arrival")
+    concurrently(
+        draft.spark,
+        partial(draft.patch, "materias", sections, SECTION_KEY),
+        partial(load.write_assessments, draft, grades, _now(), students),
+        partial(draft.patch, LAST_ARRIVALS, arrivals, _SLOT, bucket_by="id_aluno"),
+    )
+    return students
+
+
+@dataclass(frozen=True)
+class _Sheets:
+    weights: str | None
+    corrections: CorrectionsInForce
+
+    def apply_edits(self, draft: Draft) -> DataFrame | None:
+        """Store what is new in the sheets. Returns the assessments written, if any were."""
+        concurrently(draft.spark, *(partial(draft.bucket, t) for t in ("materias", "avaliacoes")))
+        if was_saved(draft, "sheet:pesos", self.weights):
+            self._apply_weights(draft, load.optional_weights(draft.spark, self.weights))
+        lines = self.corrections.saved_lines(draft)
+        if lines is None:
+            return self.corrections.adopt(draft, None)
+        _quarantine_new_cells(draft, lines, sheets.OVERRIDE_LAYOUT)
+        return self._apply_corrections(draft, sheets.typed_overrides(lines))
 
-    def apply(draft: Draft, batch: DataFrame) -> None:
-        apply_inputs(draft, batch, corrected_keys=draft.read(CORRECTED_KEYS))
+    @staticmethod
+    def _apply_weights(draft: Draft, lines: DataFrame | None) -> None:
+        if lines is None:
+            return
+        _quarantine_new_cells(draft, lines, sheets.WEIGHT_LAYOUT)
+        weights = sheets.typed_weights(lines)
+        if not row_changes(draft.read("pesos"), weights).isEmpty():
+            draft.replace("pesos", weights)
 
-    return publish_batches(payloads, store, checkpoint, apply, interval)
+    def _apply_corrections(self, draft: Draft, overrides: DataFrame) -> DataFrame | None:
+        """A keyless line is known by its content, so it is added once wherever it moves."""
+        news = overrides.where(~fully_keyed(ASSESSMENT_KEY)).select(*ASSESSMENTS.names)
+        if KEYLESS_CORRECTIONS in draft:
+            news = news.exceptAll(draft.read(KEYLESS_CORRECTIONS))
+        changes = self.corrections.adopt(draft, overrides)
+        if changes is None and news.isEmpty():
+            return None
+        news = draft.append(KEYLESS_CORRECTIONS, news)
+        if changes is not None:
+            news = news.unionByName(changes.where("delta > 0").select(*ASSESSMENTS.names))
+        load.write_assessments(draft, news, _now(), Selection.of(news))
+        return news
 
 
-def _load_changed_sheets(store: Store, inputs: Inputs) -> None:
-    spark, draft = store.spark, store.draft()
+def _quarantine_new_cells(draft: Draft, lines: DataFrame, layout: InputLayout) -> None:
+    cells = rejected_cells(lines, layout)
+    if load.REJECTED_CELLS in draft:
+        listed = draft.read(load.REJECTED_CELLS).where(F.col("source_table") == layout.name)
+        cells = cells.exceptAll(listed.select(*cells.columns))
+    if not (cells := materialize(cells)).isEmpty():
+        load.quarantine_cells(draft, [cells], _now())
 
-    def has_changed(mark: str, path: str | None) -> bool:
-        loaded = draft.marks.get(mark)
-        draft.marks[mark] = Location(spark, path).fingerprint() if path else ""
-        return draft.marks[mark] != loaded
 
-    new_weights = has_changed("weights_sheet", inputs.weights)
-    new_overrides = has_changed("overrides_sheet", inputs.overrides)
-    if not (new_weights or new_overrides):
-        return
-    weight_lines = optional_weights(spark, inputs.weights) if new_weights else None
-    lines = optional_overrides(spark, inputs.overrides, inputs.student) if new_overrides else None
-    apply_inputs(draft, weight_lines=weight_lines, override_lines=lines)
-    if new_overrides:
-        overrides = empty_table(spark, ASSESSMENTS) if lines is None else typed_overrides(lines)
-        draft.replace(CORRECTED_KEYS, overrides.select(*ASSESSMENT_KEY).dropna().distinct())
-    draft.publish()
+def _now() -> datetime:
+    return datetime.now(timezone.utc)

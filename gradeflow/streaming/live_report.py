@@ -7,21 +7,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gradeflow.operators.joins import lookup
-from gradeflow.operators.reports import performance_report
 from gradeflow.operators.scoring import Gradebook
-from gradeflow.operators.upsert import ITEM_ORDER, latest, standing_overrides
+from gradeflow.operators.upsert import ITEM_ORDER, latest
 from gradeflow.schemas import ASSESSMENT_KEY, SECTION_KEY, STUDENT_KEY
 from gradeflow.scheme import DEFAULT_SCHEME, GradingScheme
 from gradeflow.session import concurrently
+from gradeflow.sources.buckets import Selection
 from gradeflow.sources.store import Draft, Store
-from gradeflow.streaming.sink import publish_item_batches, students_of
+from gradeflow.streaming.edits import CorrectionsInForce, KeptReport
+from gradeflow.streaming.sink import publish_item_batches
 
 LIVE_REPORT = "live_report"
 LIVE_SECTIONS = "live_sections"
 LIVE_GRADES = "live_grades"
+LIVE_CORRECTIONS = "live_corrections"
 
 # Where a row came from. A higher source wins, and within the feed the later item.
-_STORED, _FEED, _CORRECTION = range(3)
+_STORED, _FEED = range(2)
 _PRECEDENCE = ("source", *ITEM_ORDER)
 
 _SECTION_COLUMNS = (*SECTION_KEY, "cod_disc", "disciplina")
@@ -30,7 +32,7 @@ _GRADE_COLUMNS = (*ASSESSMENT_KEY, "nota_obtida")
 
 def stream_live_report(
     delivered: DataFrame,
-    overrides: DataFrame,
+    overrides: DataFrame | str | None,
     store: Store,
     checkpoint: str,
     interval: str | None = None,
@@ -40,56 +42,64 @@ def stream_live_report(
 
     The job keeps its own narrow copy of sections and grades, in which each row remembers where
     it came from. An old item that arrives late therefore loses to the newer one already there.
-    Each batch scores only its own students again. The store and the corrections are read when
-    the report is first built.
+    Each batch scores only its own students again, and those whom changed weights in the store or
+    changed ``overrides`` concern; see `CorrectionsInForce`. The stored sections and assessments
+    are read when the report is first built.
     """
-    draft = store.draft()
-    if LIVE_REPORT not in draft:
-        _build(draft, overrides, scheme)
-        draft.publish()
+    corrections = CorrectionsInForce(LIVE_CORRECTIONS, overrides)
+    report = KeptReport(LIVE_REPORT, partial(_gradebook, scheme=scheme))
+
+    def catch_up(draft: Draft) -> None:
+        if LIVE_GRADES not in draft:
+            _copy_stored(draft, scheme)
+        report.catch_up(draft, corrections.follow(draft))
+
+    def apply(draft: Draft, items: DataFrame) -> None:
+        students = Selection.of(items)
+        _merge(draft, items, students, scheme)
+        report.rescore(draft, students)
+
     columns = [*_SECTION_COLUMNS, *_GRADE_COLUMNS, *ITEM_ORDER]
-    update = partial(_update, scheme=scheme)
-    return publish_item_batches(delivered, columns, store, checkpoint, update, interval)
+    return publish_item_batches(delivered, columns, store, checkpoint, apply, interval, catch_up)
 
 
-def _build(draft: Draft, overrides: DataFrame, scheme: GradingScheme) -> None:
-    def sourced(rows: DataFrame, columns: tuple[str, ...], source: int) -> DataFrame:
-        return rows.select(
+def _copy_stored(draft: Draft, scheme: GradingScheme) -> None:
+    def stored(table: str, columns: tuple[str, ...]) -> DataFrame:
+        return draft.read(table).select(
             *columns,
-            F.lit(source).alias("source"),
+            F.lit(_STORED).alias("source"),
             F.lit(None).cast("long").alias("load_id"),
             F.lit(None).cast("int").alias("pos"),
         )
 
-    stored_sections = sourced(draft.read("materias"), _SECTION_COLUMNS, _STORED)
-    candidates = sourced(draft.read("avaliacoes"), _GRADE_COLUMNS, _STORED).unionByName(
-        sourced(standing_overrides(overrides), _GRADE_COLUMNS, _CORRECTION)
-    )
-    sections, grades = concurrently(
+    grades = _winning_grades(stored("avaliacoes", _GRADE_COLUMNS), scheme)
+    concurrently(
         draft.spark,
-        lambda: draft.replace(LIVE_SECTIONS, stored_sections),
-        lambda: draft.replace(LIVE_GRADES, _winning_grades(candidates, scheme)),
+        lambda: draft.replace(LIVE_SECTIONS, stored("materias", _SECTION_COLUMNS), "id_aluno"),
+        lambda: draft.replace(LIVE_GRADES, grades, "id_aluno"),
     )
-    book = Gradebook(sections, grades, draft.read("pesos"), scheme)
-    draft.replace(LIVE_REPORT, performance_report(book))
 
 
-def _update(draft: Draft, items: DataFrame, scheme: GradingScheme) -> None:
-    students = students_of(items)
-
+def _merge(draft: Draft, items: DataFrame, students: Selection, scheme: GradingScheme) -> None:
     def candidates(table: str) -> DataFrame:
-        known = lookup(draft.read(table), students, STUDENT_KEY, "semi")
+        known = draft.read(table, students)
         return known.unionByName(items.withColumn("source", F.lit(_FEED)).select(*known.columns))
 
-    winning_sections = _winning_sections(candidates(LIVE_SECTIONS))
-    winning_grades = _winning_grades(candidates(LIVE_GRADES), scheme)
-    sections, grades = concurrently(
+    sections = _winning_sections(candidates(LIVE_SECTIONS))
+    grades = _winning_grades(candidates(LIVE_GRADES), scheme)
+    concurrently(
         draft.spark,
-        lambda: draft.patch(LIVE_SECTIONS, winning_sections, STUDENT_KEY, replacing=students),
-        lambda: draft.patch(LIVE_GRADES, winning_grades, STUDENT_KEY, replacing=students),
+        lambda: draft.patch(LIVE_SECTIONS, sections, STUDENT_KEY, replacing=students.values),
+        lambda: draft.patch(LIVE_GRADES, grades, STUDENT_KEY, replacing=students.values),
     )
-    report = performance_report(Gradebook(sections, grades, draft.read("pesos"), scheme))
-    draft.patch(LIVE_REPORT, report, STUDENT_KEY, replacing=students)
+
+
+def _gradebook(draft: Draft, students: Selection | None, scheme: GradingScheme) -> Gradebook:
+    """Corrections are laid over the grades only here, so that one can also be taken back."""
+    corrected = draft.read(LIVE_CORRECTIONS, students).select(*_GRADE_COLUMNS)
+    others = lookup(draft.read(LIVE_GRADES, students), corrected, ASSESSMENT_KEY, "anti")
+    grades = corrected.unionByName(others.select(*_GRADE_COLUMNS))
+    return Gradebook(draft.read(LIVE_SECTIONS, students), grades, draft.read("pesos"), scheme)
 
 
 def _winning_sections(candidates: DataFrame) -> DataFrame:

@@ -7,10 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from gradeflow.operators.coercion import coerce
-from gradeflow.schemas import STUDENT_KEY
 from gradeflow.sources.feed import ITEM_LAYOUT
 from gradeflow.sources.store import Draft, Store
-from gradeflow.sources.workspace import materialize, short_lived_steps
+from gradeflow.sources.workspace import short_lived_steps
 
 
 def arriving_files(
@@ -29,6 +28,7 @@ def publish_batches(
     checkpoint: str,
     apply: Callable[[Draft, DataFrame], None],
     interval: str | None = None,
+    catch_up: Callable[[Draft], None] = lambda draft: None,
 ) -> StreamingQuery:
     """Start a query that calls ``apply(draft, batch)`` and publishes once per batch.
 
@@ -36,7 +36,14 @@ def publish_batches(
     is recognised and skipped. With an ``interval`` such as ``"1 minute"`` the query keeps
     running; without, it works off what has arrived and stops. Either way the next start with the
     same ``checkpoint`` resumes where it left off.
+
+    ``catch_up`` takes in what has changed outside the stream, such as an edited sheet. It runs
+    once at the start, and again as the first step of every batch.
     """
+    start = store.draft()
+    with short_lived_steps():
+        catch_up(start)
+    start.publish()
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
@@ -45,6 +52,7 @@ def publish_batches(
         if batch_id <= draft.marks.get(mark, -1):
             return
         with short_lived_steps():
+            catch_up(draft)
             apply(draft, batch)
         draft.marks[mark] = batch_id
         draft.publish()
@@ -65,6 +73,7 @@ def publish_item_batches(
     checkpoint: str,
     apply: Callable[[Draft, DataFrame], None],
     interval: str | None = None,
+    catch_up: Callable[[Draft], None] = lambda draft: None,
 ) -> StreamingQuery:
     """`publish_batches` for delivered feed items, which ``apply`` gets typed.
 
@@ -77,12 +86,4 @@ def publish_item_batches(
         apply(draft, coerce(batch, layout))
 
     needed = delivered.select(*map(layout.input_name, layout.schema.names))
-    return publish_batches(needed, store, checkpoint, apply_typed, interval)
-
-
-def students_of(batch: DataFrame) -> DataFrame:
-    """The students of a batch, written down so that Spark sees how few they are.
-
-    While they fit a broadcast, finding their rows in a stored table does not shuffle it.
-    """
-    return materialize(batch.select(*STUDENT_KEY).distinct())
+    return publish_batches(needed, store, checkpoint, apply_typed, interval, catch_up)

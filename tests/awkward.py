@@ -59,14 +59,14 @@ START = datetime(2026, 8, 1, tzinfo=timezone.utc)
 
 
 def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
-    """Write all eight tables to ``folder``; those not given are empty."""
+    """Write all nine tables to ``folder``; those not given are empty."""
     for name, schema in (STORED_TABLES | INPUT_TABLES).items():
         pq.write_table(arrow_table(schema, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
 
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
-    """The rows of all eight tables, drawn from few enough values to collide often."""
+    """The rows of all nine tables, drawn from few enough values to collide often."""
     chance = random.Random(seed)
 
     def draw(**choices: list) -> dict:
@@ -144,4 +144,10 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         ],
         "notas_manuais": [assessment(GRADE_TEXTS) | {"line_no": n * 3} for n in range(-2, 300)],
         "pesos_csv": [{"line_no": line_no} | weights(WEIGHT_TEXTS) for line_no in range(12)],
+        "feed_arrivals": [
+            {"arrival_no": number, "fetched_at": START}
+            | draw(payload_id=range(-3, 25), id_aluno=STUDENTS[:6])
+            | {"body": document() if number % 3 else chance.choice(UNUSABLE_BODIES)}
+            for number in range(60)
+        ],
     }

@@ -18,8 +18,7 @@ class Inbox:
 
     def deliver(self, *items: dict) -> None:
         """Add a document with these items, which arrives after all earlier ones."""
-        data = [{"IDTURMADISC": 1, "CODDISC": "C"} | item for item in items]
-        self.deliver_text(json.dumps({"data": data}))
+        self.deliver_text(document(*items))
 
     def deliver_text(self, body: str) -> None:
         """Add a document with this text."""
@@ -36,6 +35,11 @@ class Inbox:
         self.overrides.write_text("\n".join([",".join(ASSESSMENTS.names[1:]), *lines]))
 
 
+def document(*items: dict) -> str:
+    """The text of a feed document, whose items are by default of section 1 of course C."""
+    return json.dumps({"data": [{"IDTURMADISC": 1, "CODDISC": "C"} | item for item in items]})
+
+
 def graded(label: str | None, grade: object) -> dict:
     """A feed item with a label and a grade."""
     return {"PROVA": label, "NOTA": grade}

@@ -4,6 +4,8 @@ import json
 from decimal import Decimal
 
 from gradeflow.operators.coercion import rejected_cells
+from gradeflow.plans.load import QUARANTINED_PAYLOADS
+from gradeflow.plans.updates import screen_payloads
 from gradeflow.schemas import FEED_PAYLOADS
 from gradeflow.sources import feed
 from tests.support import frame, values
@@ -88,13 +90,26 @@ def test_document_files_take_student_and_order_from_their_paths(spark, tmp_path)
     for name in ("id_aluno=7/read 10.json", "id_aluno=7/read 9.json", "2026-08-01.json"):
         (tmp_path / name).write_text('{\n"data": [{}]\n}')
     scanned = feed.scan_documents(spark.read, str(tmp_path), student=3)
-    assert values(feed.open_payloads(scanned), "payload_id", "id_aluno", "verdict") == [
-        (9, 7, "ok"),
-        (10, 7, "ok"),
-        (20260801, 3, "ok"),
+    in_order = feed.open_payloads(scanned).orderBy("sent").collect()
+    assert [(row.file.rpartition("/")[2], row.id_aluno, row.verdict) for row in in_order] == [
+        ("2026-08-01.json", 3, "ok"),
+        ("read%209.json", 7, "ok"),
+        ("read%2010.json", 7, "ok"),
     ]
 
 
+def test_screening_keeps_malformed_bodies_intact_in_the_quarantine(spark, store):
+    verdicts = screen_payloads(store, payloads(spark, '{"data": [{}, {}]}', "{}", ' {"da\n', None))
+    assert values(verdicts) == [
+        (0, 1, "ok", 2),
+        (1, 1, "empty", 0),
+        (2, 1, "malformed", 0),
+        (3, 1, "malformed", 0),
+    ]
+    quarantined = store.read(QUARANTINED_PAYLOADS)
+    assert values(quarantined, "payload_id", "body") == [(2, ' {"da\n'), (3, None)]
+
+
 def test_a_document_that_is_not_utf8_is_malformed(spark, tmp_path):
     (tmp_path / "feed.json").write_bytes('{"data": [{"ETAPA": "é"}]}'.encode("latin-1"))
     opened = feed.open_payloads(feed.scan_documents(spark.read, str(tmp_path)))

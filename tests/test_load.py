@@ -1,16 +1,18 @@
 """The load, in batch and as a stream. The damaged inputs are made up for the tests."""
 
+import json
+import os
 from dataclasses import replace
 
 import pytest
 
-from gradeflow.plans.load import QUARANTINED_PAYLOADS, REJECTED_CELLS, load, load_weights
+from gradeflow.plans.load import FEED_FILES, QUARANTINED_PAYLOADS, REJECTED_CELLS, load, load_weights
 from gradeflow.plans.setup import create_tables
 from gradeflow.schemas import STORED_TABLES
 from gradeflow.sources.sheets import UnreadableSheetError
 from gradeflow.sources.store import Draft, Store
 from gradeflow.streaming.ingest import ingest_stream
-from tests.inbox import graded
+from tests.inbox import document, graded
 from tests.support import values
 
 
@@ -59,8 +61,9 @@ def test_bad_input_is_set_aside_and_the_rest_is_loaded(store, inbox, caplog):
     load(store, inbox.inputs)
     assert grades(store) == [("P1", None), ("P2", 8)]
     assert values(store.read(QUARANTINED_PAYLOADS), "body") == [('{"data": [{"PROVA": "cut o',)]
+    ((second_file,),) = values(store.read(FEED_FILES).where("file LIKE '%/2.json'"), "payload_id")
     assert values(store.read(REJECTED_CELLS).drop("found_at")) == [
-        ("feed_payloads", 2, 0, "NOTA", "7,5"),
+        ("feed_payloads", second_file, 0, "NOTA", "7,5"),
         ("pesos_csv", 1, 0, "peso_p1", "25%"),
     ]
     assert "Skipping all manual corrections" in caplog.text
@@ -140,3 +143,62 @@ def test_a_restarted_stream_takes_up_an_edited_corrections_sheet(store, inbox, t
         inbox.deliver(graded("T1", feed_grade), graded("T2", feed_grade))
         ingest_stream(store, inbox.inputs, str(tmp_path / "progress")).awaitTermination()
     assert grades(store) == [("T1", 9), ("T2", 6.5)]
+
+
+def save(file, text, modified):
+    file.parent.mkdir(parents=True, exist_ok=True)
+    file.write_text(text)
+    os.utime(file, (modified, modified))
+
+
+@pytest.mark.parametrize(
+    ("order", "older", "newer", "delay"),
+    [
+        ("path", "2026-08-03/page1.json", "2026-08-04/page1.json", -1),
+        ("modified", "31-08-2026.json", "01-09-2026.json", 1),
+    ],
+)
+def test_the_chosen_order_of_files_decides_and_loses_no_item(store, inbox, order, older, newer, delay):
+    save(inbox.feed / older, document(graded("P1", 4), graded(None, 1)), 1000)
+    save(inbox.feed / newer, document(graded("P1", 9), graded(None, 2)), 1000 + delay)
+    load(store, replace(inbox.inputs, feed_order=order))
+    assert grades(store) == [("P1", 9), (None, 1), (None, 2)]
+
+
+@pytest.mark.parametrize("max_files", [1, 2, None])
+def test_a_cap_on_files_changes_nothing_when_file_times_are_reversed(store, inbox, tmp_path, max_files):
+    for number, items in enumerate([("P1", "P2", None), ("P2", None), ("P1",)], start=1):
+        body = document(*(graded(label, number) | {"SITUACAO": number} for label in items))
+        save(inbox.feed / f"{number}.json", body, 1000 - number)
+    ingest_stream(store, inbox.inputs, str(tmp_path / "at"), max_files=max_files).awaitTermination()
+    assert grades(store) == [("P1", 3), ("P2", 2), (None, 1), (None, 2)]
+    assert values(store.read("materias"), "situacao") == [("3",)]
+    assert sorted(announced(store)) == [2, 3]
+
+
+def test_only_the_first_usable_delivery_of_a_document_counts(store, inbox, tmp_path):
+    def deliver(first_number, *payloads):
+        lines = [
+            json.dumps({"arrival_no": number, "payload_id": id, "id_aluno": student, "body": body})
+            for number, (id, student, body) in enumerate(payloads, start=first_number)
+        ]
+        inbox.deliver_text("\n".join(reversed(lines)))
+        inputs = replace(inbox.inputs, feed_format="deliveries")
+        ingest_stream(store, inputs, str(tmp_path / "progress")).awaitTermination()
+
+    first, other = document(graded("P1", 7), graded(None, 1)), document(graded("P1", 0), {}, {})
+    deliver(1, (5, 1, '{"data": ['), (5, 1, first), (5, 1, other), (6, 1, "{}"))
+    deliver(5, (5, 2, other), (6, 1, document(graded("P2", 8))), (4, 1, first.replace("7", "3")))
+    assert grades(store) == [("P1", 7), ("P2", 8), (None, 1), (None, 1)]
+    assert announced(store) == [7, 8]
+    assert values(store.read(QUARANTINED_PAYLOADS), "payload_id") == [(5,)]
+
+
+def test_saving_or_extending_the_corrections_duplicates_nothing(store, inbox, tmp_path):
+    inbox.feed.mkdir()
+    first = [("T1", 5), ("", 2), ("", "x")]
+    for lines in (first, first, [("", 3), *first, ("", 2)]):
+        inbox.correct(*lines)
+        ingest_stream(store, inbox.inputs, str(tmp_path / "progress")).awaitTermination()
+    assert grades(store) == [("T1", 5), (None, 2), (None, 2), (None, 3), (None, None)]
+    assert announced(store) == [5]

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from gradeflow.operators.joins import MAX_BROADCAST_BYTES, lookup, without_keys_of
 from gradeflow.operators.sequences import MAX_GROUP_ROWS, Groups, SlicedGroups, number_rows
-from gradeflow.operators.upsert import latest
+from gradeflow.operators.upsert import latest, upsert
 from gradeflow.queries.catalog import QUERIES
 from gradeflow.session import settings
+from gradeflow.sources.buckets import Selection
+from gradeflow.sources.sheets import read_sheet
 from tests.support import final_plan, given_tables, values
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": -1, MAX_BROADCAST_BYTES: 0}
@@ -90,6 +92,33 @@ def test_a_hot_key_is_split_when_a_patched_table_is_read(spark, store, skewed):
         assert "skew=true" in final_plan(draft.read("t"))
 
 
+def test_one_key_of_a_patched_table_is_read_from_its_bucket_alone(spark, store):
+    draft, rows = store.draft(), spark.range(32_000).selectExpr("id AS key", "0L AS value")
+    draft.replace("t", rows, bucket_by="key")
+    draft.patch("t", rows.where("key % 2 = 0").withColumn("value", F.col("key")), ["key"])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        chosen = draft.publish().read("t", Selection.of(rows.where("key = 8"), "key"))
+        plan = final_plan(chosen)
+    assert values(chosen) == [(8, 8)]
+    assert len(re.findall(r"PartitionFilters: \[[^]]*bucket#\d+ = \d+", plan)) == 3
+    assert not re.search("Exchange hashpartitioning((?!LeftSemi).)*?FileScan", plan, re.DOTALL)
+
+
+def test_a_merge_and_a_sheet_go_back_to_their_inputs_no_second_time(spark, skewed, tmp_path):
+    (tmp_path / "sheet.csv").write_text("a\n1")
+    assert "csv" not in final_plan(read_sheet(spark, str(tmp_path / "sheet.csv"), ["a"]))
+    stored = spark.sql("SELECT 1L AS key, 2L AS value")
+    assert "Range" not in final_plan(upsert(stored, skewed, ["key"], ["value"]))
+
+
+@pytest.mark.parametrize("name", ["override_impact", "label_repair_impact", "rescaling_impact"])
+def test_a_preview_pivots_the_grades_once(spark, name):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        preview = QUERIES[name](spark, given_tables("sf0.001"))
+        plan = preview._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("avaliacoes.parquet") == 1
+
+
 def test_a_hot_group_is_numbered_by_many_tasks(spark, skewed):
     with settings(spark, AS_IF_HUGE | {MAX_GROUP_ROWS: 1000}):
         numbered = number_rows(skewed, ["key"], ["value"])

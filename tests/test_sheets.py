@@ -72,6 +72,7 @@ def test_a_written_sheet_reads_back_unchanged(spark, tmp_path):
         "line_no,a,b\nten,1,2\n",
         "a,b\n1,é\n".encode("latin-1"),
         bytes(range(256)),
+        pytest.param("a,b" + ",c" * 40_000 + "\n1,2\n", id="endless header"),
     ],
 )
 def test_a_damaged_sheet_is_refused_whole(spark, tmp_path, content):

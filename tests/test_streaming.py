@@ -6,13 +6,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from gradeflow.plans.load import load_weights
+from gradeflow.plans.reporting import REPORT
+from gradeflow.plans.setup import create_tables
 from gradeflow.schemas import ALERTS, FEED_ITEMS, OVERRIDE_LINES
 from gradeflow.session import settings
 from gradeflow.sources.sheets import typed_overrides
-from gradeflow.streaming.alerts import ANNOUNCEMENTS, stream_grade_alerts
+from gradeflow.streaming.alerts import ANNOUNCEMENTS, LATE_GRADES, stream_grade_alerts
 from gradeflow.streaming.bundles import ALERT_BUNDLES, stream_alert_bundles
 from gradeflow.streaming.conflicts import OVERRIDE_VERDICTS, stream_override_conflicts
 from gradeflow.streaming.feed_health import FEED_HEALTH, stream_feed_health
+from gradeflow.streaming.ingest import ingest_items
 from gradeflow.streaming.live_report import LIVE_REPORT, stream_live_report
 from gradeflow.streaming.sink import arriving_files, publish_batches
 from tests.support import arrow_table, fill_store, frame, gradebook, item, values
@@ -164,3 +168,73 @@ def test_verdicts_follow_the_last_graded_item(spark, store, tmp_path):
     feed.replay_last_batch()
     feed.send(item(8, "7.0"), item(9), item(1, "3", prova="P2"))
     assert verdicts() == [(1, 8, "confirmed"), (2, 6, "contradicted")]
+
+
+@pytest.mark.parametrize("late", [item(1, "4"), item(2, "4", pos=1)], ids=["older", "split"])
+def test_an_item_that_comes_too_late_is_never_taken_for_a_repeat(spark, store, tmp_path, late):
+    fill_store(store, gradebook(spark, []))
+    options = {}
+    feed = Conveyor(spark, tmp_path, lambda rows, at: stream_grade_alerts(rows, store, at, **options))
+    feed.send(item(2, "9"))
+    with pytest.raises(StreamingQueryException, match="out of order or split"):
+        feed.send(late)
+    options["set_aside_late"] = True
+    feed.resume()
+    assert values(store.read(ANNOUNCEMENTS), "nota_nova") == [(9,)]
+    assert values(store.read(LATE_GRADES), "load_id", "nota_obtida") == [(late["load_id"], 4)]
+
+
+def test_the_live_report_follows_new_weights_and_corrections(spark, store, inbox, tmp_path):
+    sections = [{"id_aluno": student, "grades": {"P1": 8}} for student in range(3)]
+    fill_store(store, gradebook(spark, sections, [("C", [0.5])]))
+    sheet = str(inbox.overrides)
+    feed = Conveyor(spark, tmp_path, lambda rows, at: stream_live_report(rows, sheet, store, at))
+
+    def scores():
+        return [row[1] for row in values(store.read(LIVE_REPORT), "id_aluno", "nota_final_ponderada")]
+
+    inbox.correct(("P1", 2))
+    feed.resume()
+    assert scores() == [1, 4, 4]
+    inbox.correct()
+    inbox.weigh("C", 1)
+    load_weights(store, str(inbox.weights))
+    feed.resume()
+    assert scores() == [8, 8, 8]
+
+
+def test_a_later_correction_is_judged_by_items_that_came_before_it(spark, store, inbox, tmp_path):
+    sheet = str(inbox.overrides)
+    feed = Conveyor(
+        spark, tmp_path, lambda rows, at: stream_override_conflicts(rows, sheet, store, at)
+    )
+    inbox.correct(("P1", 1))
+    feed.send(item(1, "6", id_aluno=0), item(2, "7", id_aluno=0, prova="P2"))
+    inbox.correct(("P3", 1), ("P2", 7))
+    feed.resume()
+    assert values(store.read(OVERRIDE_VERDICTS), "line_no", "verdict") == [(2, "confirmed")]
+
+
+def test_sheets_edited_beside_a_running_ingest_reach_every_student(spark, store, inbox, tmp_path):
+    fill_store(store, gradebook(spark, [{"id_aluno": 5, "grades": {"P1": 8}}], [("C", [0.5])]))
+    create_tables(store)
+    (items := tmp_path / "items").mkdir()
+    rows, sheets = arriving_files(spark, str(items), FEED_ITEMS), (inbox.weights, inbox.overrides)
+    query = ingest_items(rows, *map(str, sheets), store, str(tmp_path / "at"), "100 milliseconds")
+
+    def scores_after(name, *delivered):
+        pq.write_table(arrow_table(FEED_ITEMS, delivered), tmp_path / name)
+        (tmp_path / name).rename(items / name)
+        query.processAllAvailable()
+        return values(store.read(REPORT), "id_aluno", "nota_final_ponderada")
+
+    newest, keyless = item(9, "4", id_aluno=0), item(3, "1", id_aluno=0, prova=None)
+    try:
+        assert scores_after("first", newest, keyless) == [(0, 2), (5, 4)]
+        inbox.weigh("C", 1, 1)
+        inbox.correct(("P2", 3))
+        late = [item(1, "10", id_aluno=0), item(10, "10", id_aluno=0, prova="P2"), keyless]
+        assert scores_after("second", *late) == [(0, 7), (5, 8)]
+    finally:
+        query.stop()
+    assert store.read("avaliacoes").where("prova IS NULL").count() == 1
