@@ -51,13 +51,10 @@ def map_to_rows(
     table: DataFrame,
     produce: Callable[[Iterator[pa.RecordBatch]], Iterable[tuple]],
     schema: str,
-    batch_rows: int = 1024,
 ) -> DataFrame:
     """Like ``mapInArrow``, for a function that yields its results as tuples."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-    return table.mapInArrow(
-        lambda batches: batches_of(produce(batches), arrow_schema, batch_rows), schema
-    )
+    return table.mapInArrow(lambda batches: batches_of(produce(batches), arrow_schema), schema)
 
 
 def numbered(rows: DataFrame, order: Column, name: str) -> DataFrame:
@@ -65,7 +62,8 @@ def numbered(rows: DataFrame, order: Column, name: str) -> DataFrame:
     ranges = materialize(rows.repartitionByRange(order).withColumn("range", F.spark_partition_id()))
     before = F.sum("count").over(Window.orderBy("range")) - F.col("count")
     offsets = ranges.groupBy("range").count().select("range", before.alias("before"))
-    placed = ranges.withColumn(name, F.row_number().over(Window.partitionBy("range").orderBy(order)))
+    in_range = Window.partitionBy("range").orderBy(order)
+    placed = ranges.withColumn(name, F.row_number().over(in_range))
     number = F.col("before") + F.col(name) - 1
     return lookup(placed, offsets, ["range"]).withColumn(name, number).drop("range", "before")
 

@@ -5,7 +5,7 @@ training passage that holds a seed is joined to the items with that seed, and a
 alignment scores the pair, allowing for changed, added and dropped words.
 
 An n-gram is rare if its words are rare in the corpus, so that it is unlikely to arise by chance.
-How often the n-gram itself occurs plays no part, or an item that leaked widely would lose its seeds.
+How often the n-gram itself occurs plays no part, or a widely leaked item would lose its seeds.
 """
 
 from collections.abc import Iterator
@@ -65,7 +65,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     """
     texts = keyed_texts(docs)
     leak = F.struct((-F.col("similarity")).alias("order"), "item_id", "similarity", "end_word")
-    per_item = _leaks(texts, benchmark, rule).groupBy(*KEY, "item_id").agg(F.min(leak).alias("best"))
+    found = _leaks(texts, benchmark, rule)
+    per_item = found.groupBy(*KEY, "item_id").agg(F.min(leak).alias("best"))
     leaks = F.transform(F.sort_array(F.collect_list("best")), lambda best: best.dropFields("order"))
     per_document = per_item.groupBy(*KEY).agg(leaks.alias("leaks"))
     reported = lookup(texts.drop("text"), per_document, KEY, "left")

@@ -4,12 +4,15 @@ Many short sequences are held as one flat array with ``bounds``: sequence ``i``
 ``values[bounds[i]:bounds[i + 1]]``.
 """
 
+import sys
 from collections.abc import Iterable, Iterator
-from itertools import islice, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
+_BATCH_BYTES = 4 << 20
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers one to one, with the finalizer of SplitMix64."""
@@ -86,8 +89,18 @@ def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         yield from zip(*(column.to_pylist() for column in batch.columns), strict=True)
 
 
-def batches_of(rows: Iterable[tuple], schema: pa.Schema, size: int) -> Iterator[pa.RecordBatch]:
-    """Tuples as Arrow batches of at most ``size`` rows."""
-    rows = iter(rows)
-    while portion := list(islice(rows, size)):
-        yield pa.record_batch(list(map(list, zip(*portion, strict=True))), schema)
+def batches_of(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Tuples as Arrow batches of a few megabytes, however long their texts are."""
+    portion, size = [], 0
+    for row in rows:
+        portion.append(row)
+        size += sum(map(sys.getsizeof, row))
+        if size >= _BATCH_BYTES:
+            yield _batch(portion, schema)
+            portion, size = [], 0
+    if portion:
+        yield _batch(portion, schema)
+
+
+def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    return pa.record_batch(list(map(list, zip(*rows, strict=True))), schema)

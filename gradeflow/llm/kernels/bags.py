@@ -85,13 +85,13 @@ def bag_min_hash(bags: Bags, registers: int) -> np.ndarray:
         cells = (rows * registers + register).ravel()
         np.minimum.at(earliest.ravel(), cells, np.where(counts, points, np.inf).ravel())
         running = np.flatnonzero(points[-1] < earliest.max(axis=1)[rows])
-        rows, rates, levels, states = rows[running], rates[running], levels[running], states[running]
+        rows, rates, levels, states = (column[running] for column in (rows, rates, levels, states))
         times, drawn = points[-1][running], drawn + count
     return earliest.view(np.uint64)
 
 
 def similar_groups(bags: Bags, threshold: float) -> np.ndarray:
-    """For each bag, the first one that a chain of exact similarities of ``threshold`` links it to."""
+    """For each bag, the first that a chain of similarities of ``threshold`` links it to."""
     tokens, bounds = bags.occurrences()
     order = np.argsort(tokens)
     holders = np.diff(run_starts(tokens[order]), append=len(tokens))

@@ -1,4 +1,4 @@
-"""A suffix automaton over words (Blumer and others, 1985) that knows who wrote each phrase first."""
+"""A suffix automaton over words (Blumer and others, 1985) that knows where each run came first."""
 
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
@@ -48,7 +48,8 @@ def build_automaton(passages: Iterable[tuple[int, Sequence[bytes]]]) -> SuffixAu
             if lengths[known] == lengths[state] + 1:
                 links[last] = known
                 continue
-            clone = add_state(moves[known].copy(), links[known], lengths[state] + 1, first_docs[known])
+            length = lengths[state] + 1
+            clone = add_state(moves[known].copy(), links[known], length, first_docs[known])
             while state >= 0 and moves[state][word] == known:
                 moves[state][word] = clone
                 state = links[state]

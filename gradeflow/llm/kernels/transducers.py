@@ -41,18 +41,19 @@ _GAP = r"[ ().-]{0,3}"
 
 # An RE2 pattern for the texts in which the transducers can uncover anything.
 MAY_BE_DISGUISED = (
-    rf"(?i)[0-9@]|(?-i:[^\x00-\xFF]|[\xA0\xAD])|[\[({{<_] ?(?:{_AT}|{_DOT})| (?:{_DOT}) "
-    rf"| (?:{_AT}) [a-z-]+(?:\.[a-z]| *[\[({{<_] ?\.)|(?:(?:{_NAME}){_GAP}){{4}}"
+    rf"(?i)[0-9@]|(?-i:[^\x00-\xFF]|[\xA0\xAD])|[\[({{<_] ?(?:{_AT}|{_DOT}|\.)| (?:{_DOT})[ _]"
+    rf"| (?:{_AT})[ _][a-z-]+\.[a-z-]|(?:(?:{_NAME}){_GAP}){{4}}"
 )
 
 _UNUSUAL = re.compile(r"[^\x00-\x9F\xA1-\xAC\xAE-\xFF]")
-_BRACKETED = re.compile(rf"[\[({{<_] ?(?:({_AT}|@)|{_DOT}|\.) ?[\])}}>_] {{0,3}}", re.IGNORECASE)
+_BRACKETED = re.compile(rf"[\[({{<] ?(?:({_AT}|@)|{_DOT}|\.) ?[\])}}>] {{0,3}}", re.IGNORECASE)
 _NUMBER_PART = rf"(?:[0-9]|\b(?:{_NAME})\b)"
 _NUMBER = re.compile(rf"{_NUMBER_PART}(?:{_GAP}{_NUMBER_PART}){{3,}}", re.IGNORECASE)
 _SPACED_WORD = re.compile(r"( ?)([^\W\d_]+)( ?)")
-_WORDED_DOT = re.compile(rf" (?:{_DOT}) ", re.IGNORECASE)
+_WORDED_DOT = re.compile(rf"[ _](?:{_DOT})[ _]", re.IGNORECASE)
 _WORDED_DOMAIN = re.compile(
-    rf"( (?:{_AT}) | ?@ ?)(?:[a-z0-9-]{{1,63}}(?:\.| (?:{_DOT}) )){{1,8}}(?:{_ENDINGS})\b",
+    rf"([ _](?:{_AT})[ _]| ?@ ?)"
+    rf"(?:[a-z0-9-]{{1,63}}(?:\.|{_WORDED_DOT.pattern})){{1,8}}(?:{_ENDINGS})\b",
     re.IGNORECASE,
 )
 _WORDED_MAILBOX = re.compile(
@@ -139,7 +140,7 @@ def worded_addresses(text: str) -> Iterator[Edit]:
             for part in (mailbox.span(), (domain.end(1), domain.end()))
             for dot in _WORDED_DOT.finditer(text, *part)
         ]
-        if dots or "@" in domain[1] or _NOT_A_PLAIN_WORD.search(mailbox[0]):
+        if dots or not domain[1].strip().isalpha() or _NOT_A_PLAIN_WORD.search(mailbox[0]):
             yield from sorted([*dots, (*domain.span(1), "@")])
             done = domain.end()
 

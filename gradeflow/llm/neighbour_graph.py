@@ -2,8 +2,8 @@
 
 A neighbour of a neighbour is likely to be a neighbour. From a random graph, each pass joins every
 node's neighbourhood with the vectors of its members, introduces the members to each other, and lets
-every node keep the best that it has met. Nodes are worked on in blocks of bounded size, and a vector
-travels to a block once, however many of the block's neighbourhoods it is in.
+every node keep the best that it has met. Nodes are worked on in blocks of bounded size, and a
+vector travels to a block once, however many of the block's neighbourhoods it is in.
 """
 
 import math
@@ -80,12 +80,13 @@ def build_index(embeddings: DataFrame, degree: int = 32, settled: float = 0.3) -
     nodes = numbered(rows.groupBy("vector").agg(order), F.col("order"), "node")
     nodes = materialize(nodes.drop("order"))
     largest = F.greatest(F.array_max("vector"), -F.array_min("vector"))
-    size, dimensions, scale = nodes.agg(F.count("*"), F.max(F.size("vector")), F.max(largest)).first()
+    extent = nodes.agg(F.count("*"), F.max(F.size("vector")), F.max(largest))
+    size, dimensions, scale = extent.first()
     block_size = min(
         _BLOCK_BYTES // (2 * degree * 4 * max(dimensions or 0, 2 * degree)),
         math.ceil(size / spark.sparkContext.defaultParallelism),
     )
-    links = nodes.select("node", _with_itself(random_nodes("node", 2 * degree, size)).alias("links"))
+    links = nodes.select("node", _with_itself(random_nodes("node", 2 * degree, size)))
     index = NeighbourIndex(rows, nodes, links, size, dimensions or 1, max(block_size, 1))
     if size <= 2 * degree:
         return index
@@ -101,7 +102,7 @@ def build_index(embeddings: DataFrame, degree: int = 32, settled: float = 0.3) -
 
 
 def random_nodes(seed: str, count: int, size: int) -> Column:
-    """``count`` different nodes, one from each of as many equal ranges, or all if there are fewer."""
+    """``count`` different nodes, one from each of as many ranges, or all if there are fewer."""
     if size <= count:
         return F.lit(list(range(size))).cast("array<long>")
     width = size // count
@@ -110,7 +111,7 @@ def random_nodes(seed: str, count: int, size: int) -> Column:
 
 
 def _with_itself(*links: Column | str) -> Column:
-    return F.array_distinct(F.concat(F.array("node"), *links))
+    return F.array_distinct(F.concat(F.array("node"), *links)).alias("links")
 
 
 def _neighbourhoods(graph: DataFrame, degree: int, size: int) -> DataFrame:
@@ -120,8 +121,9 @@ def _neighbourhoods(graph: DataFrame, degree: int, size: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("score"), "admirer"))
     admirers = edges.withColumn("rank", rank).where(F.col("rank") <= degree)
     admirers = admirers.groupBy("node").agg(F.collect_list("admirer").alias("admirers"))
-    links = _with_itself("neighbours", F.coalesce("admirers", F.array()), random_nodes("node", 2, size))
-    return graph.join(admirers, "node", "left").select("node", links.alias("links"))
+    ways_out = random_nodes("node", 2, size)
+    links = _with_itself("neighbours", F.coalesce("admirers", F.array()), ways_out)
+    return graph.join(admirers, "node", "left").select("node", links)
 
 
 def _descend(
@@ -145,7 +147,8 @@ def _descend(
     def choose(table: pa.Table) -> pa.Table:
         return _choose(table, degree)
 
-    return index.with_block(both).groupBy("block").applyInArrow(choose, f"{_LISTS_SCHEMA}, replaced long")
+    blocks = index.with_block(both).groupBy("block")
+    return blocks.applyInArrow(choose, f"{_LISTS_SCHEMA}, replaced long")
 
 
 def _introduce(neighbourhoods: pa.Table, members: pa.Table, *, degree: int) -> pa.Table:
@@ -167,8 +170,8 @@ def _introduce(neighbourhoods: pa.Table, members: pa.Table, *, degree: int) -> p
             best = scores.argmax(axis=2)[:, :, None]
             score = np.take_along_axis(scores, best, 2)[:, :, 0]
             np.put_along_axis(scores, best, -np.inf, 2)
-            good = score > bar
-            offers.append((present[good], np.take_along_axis(present, best[:, :, 0], 1)[good], score[good]))
+            other, good = np.take_along_axis(present, best[:, :, 0], 1), score > bar
+            offers.append((present[good], other[good], score[good]))
     to, of, scores = map(np.concatenate, zip(*offers, strict=True))
     kept = best_per_owner(to, nodes[of], scores, degree)
     return _as_lists(nodes[to[kept]], nodes[of[kept]], scores[kept])
@@ -180,7 +183,8 @@ def _choose(table: pa.Table, degree: int) -> pa.Table:
     nodes, is_new = (table[name].to_numpy()[owners_of(bounds)] for name in ("node", "is_new"))
     kept = best_per_owner(nodes - nodes.min(), neighbours, scores, degree)
     replaced = np.add.reduceat(is_new[kept].astype(np.int64), run_starts(nodes[kept]))
-    return _as_lists(nodes[kept], neighbours[kept], scores[kept]).append_column("replaced", [replaced])
+    lists = _as_lists(nodes[kept], neighbours[kept], scores[kept])
+    return lists.append_column("replaced", [replaced])
 
 
 def _as_lists(nodes: np.ndarray, neighbours: np.ndarray, scores: np.ndarray) -> pa.Table:

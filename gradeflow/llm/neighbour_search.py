@@ -1,12 +1,13 @@
 """Greedy search of a neighbour graph, for many queries at once.
 
 Each query keeps a beam of the best nodes that it has met. In every step it follows the links of the
-best ones not followed yet, the blocks that hold the linked nodes score them, and those that beat the
-beam's worst enter it. Neither the graph nor the queries are broadcast or gathered anywhere.
+best ones not followed yet, the blocks that hold the linked nodes score them, and those that beat
+the beam's worst enter it. Neither the graph nor the queries are broadcast or gathered anywhere,
+and queries with equal vectors share one search.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 from itertools import pairwise
 
@@ -57,7 +58,8 @@ def search(index: NeighbourIndex, queries: DataFrame, k: int, beam: int = 256) -
         ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score``; ties go to the lower id.
     """
     spark, beam = queries.sparkSession, max(beam, 2 * (k + 1))
-    asked = lookup(usable_vectors(queries), index.nodes, ["vector"], "left")
+    queries = usable_vectors(queries)
+    asked = lookup(queries.select("vector").distinct(), index.nodes, ["vector"], "left")
     asked = materialize(asked.withColumn("query", F.monotonically_increasing_id()))
     groups = math.ceil(asked.count() / _QUERIES_PER_GROUP) or 1
     beams = asked.select(
@@ -78,7 +80,8 @@ def search(index: NeighbourIndex, queries: DataFrame, k: int, beam: int = 256) -
         finished.append(beams.where(F.size("frontier") == 0))
         beams, breadth = beams.where(F.size("frontier") > 0), breadth * _WIDENING
         if beams.isEmpty():
-            return _rank(index, asked, reduce(DataFrame.union, finished), k)
+            askers = lookup(queries, asked.select("vector", "query"), ["vector"])
+            return _rank(index, askers, reduce(DataFrame.union, finished), k)
         frontier = beams.select("group", "query", F.explode("frontier").alias("node"))
         reached = lookup(frontier, index.links, ["node"]).drop("node")
 
@@ -91,10 +94,12 @@ def inner_product(left: str, right: str) -> Column:
 
 def _entry_points(index: NeighbourIndex, count: int) -> Column:
     """Random nodes, and the node of the query's own vector if the index has one."""
-    return F.concat(F.array_compact(F.array("node")), random_nodes("vec_id", count, index.size))
+    return F.concat(F.array_compact(F.array("node")), random_nodes("vector", count, index.size))
 
 
-def _step(index: NeighbourIndex, beams: DataFrame, reached: DataFrame, update: partial) -> DataFrame:
+def _step(
+    index: NeighbourIndex, beams: DataFrame, reached: DataFrame, update: Callable[..., pa.Table]
+) -> DataFrame:
     """The beams after the ``links`` that they have reached were scored."""
     ask = partial(_ask, block_size=index.block_size)
     askers = beams.select("group", "query", "vector", "to_beat").groupBy("group")
@@ -104,8 +109,8 @@ def _step(index: NeighbourIndex, beams: DataFrame, reached: DataFrame, update: p
     rows = index.with_block(index.nodes).unionByName(requests, allowMissingColumns=True)
     rows = rows.repartition("block").sortWithinPartitions("block", F.asc_nulls_last("node"))
     answer = partial(_answer, block_size=index.block_size, dimensions=index.dimensions)
-    replies = rows.mapInArrow(answer, _REPLY_SCHEMA)
-    return beams.groupBy("group").cogroup(replies.groupBy("group")).applyInArrow(update, _BEAM_SCHEMA)
+    replies = rows.mapInArrow(answer, _REPLY_SCHEMA).groupBy("group")
+    return beams.groupBy("group").cogroup(replies).applyInArrow(update, _BEAM_SCHEMA)
 
 
 def _ask(askers: pa.Table, reached: pa.Table, *, block_size: int) -> pa.Table:
@@ -138,18 +143,22 @@ def _answer(
                 scores[first:last] = held.take(nodes[first:last] % block_size, axis=0) @ vector
             good = np.flatnonzero(scores >= np.repeat(rows["to_beat"].to_numpy(), np.diff(bounds)))
             bounds = np.searchsorted(good, bounds)
-            found = {"nodes": to_lists(nodes[good], bounds), "scores": to_lists(scores[good], bounds)}
-            yield pa.record_batch({"group": rows["group"], "query": rows["query"]} | found)
+            reply = rows.select(["group", "query"])
+            reply = reply.append_column("nodes", to_lists(nodes[good], bounds))
+            yield reply.append_column("scores", to_lists(scores[good], bounds))
 
 
-def _update(beams: pa.Table, replies: pa.Table, *, beam: int, breadth: int, watched: int) -> pa.Table:
+def _update(
+    beams: pa.Table, replies: pa.Table, *, beam: int, breadth: int, watched: int
+) -> pa.Table:
     """Merge replies into the beams, and put up to ``breadth`` new nodes on each ``frontier``.
 
     A search has ended when the links of its ``watched`` best nodes, and of half of its beam, have
     been followed.
     """
     beams = beams.sort_by("query")
-    both = pa.concat_tables([beams.select(replies.column_names), replies], promote_options="permissive")
+    earlier = beams.select(replies.column_names)
+    both = pa.concat_tables([earlier, replies], promote_options="permissive")
     (nodes, bounds), (scores, _) = from_lists(both["nodes"]), from_lists(both["scores"])
     rows = np.searchsorted(beams["query"].to_numpy(), both["query"].to_numpy())[owners_of(bounds)]
     followed = from_lists(beams["followed"])[0]
@@ -178,7 +187,7 @@ def _update(beams: pa.Table, replies: pa.Table, *, beam: int, breadth: int, watc
     )
 
 
-def _rank(index: NeighbourIndex, asked: DataFrame, beams: DataFrame, k: int) -> DataFrame:
+def _rank(index: NeighbourIndex, askers: DataFrame, beams: DataFrame, k: int) -> DataFrame:
     """Score the rows of each beam's best nodes exactly, and keep the best ``k``.
 
     Of equal vectors only the ``k + 1`` lowest ids can be in any result.
@@ -186,11 +195,10 @@ def _rank(index: NeighbourIndex, asked: DataFrame, beams: DataFrame, k: int) ->
     copy = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
     lowest = index.rows.withColumn("copy", copy).where(F.col("copy") <= k + 1)
     rows = lowest.join(index.nodes, "vector").select("node", "vec_id", "vector")
-    asked = asked.select("query", F.col("vec_id").alias("query_id"), F.col("vector").alias("wanted"))
-    best = beams.join(asked, "query").select(
-        "query", "query_id", "wanted", F.explode(F.slice("nodes", 1, 2 * k)).alias("node")
-    )
-    found = lookup(best, rows, ["node"]).where(F.col("vec_id") != F.col("query_id"))
+    askers = askers.withColumnsRenamed({"vec_id": "query_id", "vector": "wanted"})
+    best = beams.select("query", F.explode(F.slice("nodes", 1, 2 * k)).alias("node"))
+    found = lookup(lookup(askers, best, ["query"]), rows, ["node"]).where("vec_id <> query_id")
     scored = found.withColumn("score", inner_product("wanted", "vector"))
-    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
-    return scored.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    best_first = Window.partitionBy("query", "query_id").orderBy(F.desc("score"), "vec_id")
+    ranked = scored.withColumn("rank", F.row_number().over(best_first))
+    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

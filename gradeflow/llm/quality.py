@@ -70,7 +70,8 @@ def fit_quality_model(
     with short_lived_steps():
         texts = docs.select("doc_id", whole_text()).join(F.broadcast(chosen), "doc_id")
         rows = texts.select("doc_id", "good", indicators("text").alias("features"))
-        sample = materialize(rows.groupBy("doc_id", "good").agg(F.max("features").alias("features")))
+        one_per_id = rows.groupBy("doc_id", "good").agg(F.max("features").alias("features"))
+        sample = materialize(one_per_id)
         total = sample.agg(F.sum(F.size("features"))).first()[0] or 1
         sample = sample.where(F.pmod(draw, F.lit(total)) < max_indicators)
         table = sample.toArrow().sort_by("doc_id")

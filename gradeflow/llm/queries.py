@@ -34,7 +34,7 @@ def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, how many words repeat 50 or more of an earlier one, and a digest of the rest."""
+    """Per document, the words in runs of 50 from an earlier one, and a digest of the rest."""
     single_spaced = F.trim(F.regexp_replace("text", rf"[{SPACE}]{{2,}}|[{SPACE}&&[^ ]]", " "))
     return remove_repeated_passages(table(spark, data_dir, "documents"), min_words=50).select(
         "doc_id",

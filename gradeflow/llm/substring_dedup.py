@@ -121,7 +121,8 @@ def _match_by_broadcast(passages: DataFrame, min_words: int) -> DataFrame:
             automaton = SuffixAutomaton(*pickle.loads(automata.value[shard]))
             yield from _spans(automaton, later, min_words)
 
-    shards = passages.where("is_reference").repartition("shard").sortWithinPartitions("shard", "doc")
+    shards = passages.where("is_reference").repartition("shard")
+    shards = shards.sortWithinPartitions("shard", "doc")
     built = map_to_rows(shards, build, "shard long, automaton binary")
     automata = passages.sparkSession.sparkContext.broadcast(dict(built.collect()))
     later = passages.where(~F.col("is_reference")).sortWithinPartitions("shard")
@@ -156,7 +157,9 @@ def _automaton_of(reference: Iterable[_Passage]) -> SuffixAutomaton:
     return build_automaton((passage.doc, passage.words.split()) for passage in reference)
 
 
-def _spans(automaton: SuffixAutomaton, later: Iterable[_Passage], min_words: int) -> Iterator[tuple]:
+def _spans(
+    automaton: SuffixAutomaton, later: Iterable[_Passage], min_words: int
+) -> Iterator[tuple]:
     for passage in later:
         for start, end in earlier_spans(automaton, passage.doc, passage.words.split(), min_words):
             yield passage.doc, passage.version, passage.start + start, passage.start + end

@@ -65,7 +65,7 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 400, max_group: int
         suffixes = wanted.agg(F.sum(F.size("parts"))).first()[0] or 0
         buckets = max(2 * min_bytes * suffixes // _BYTES_IN_MEMORY, shuffle_partitions(texts))
         sort = partial(_sorted_runs, window=min_bytes, buckets=buckets)
-        runs = map_to_rows(wanted, sort, "bucket long, run binary", batch_rows=64)
+        runs = map_to_rows(wanted, sort, "bucket long, run binary")
         exchanged = runs.repartition(buckets, "bucket").sortWithinPartitions("bucket")
         spans = map_to_rows(exchanged, partial(_merge_buckets, window=min_bytes), SPAN_SCHEMA)
         return per_document(spans, "start", "end")
@@ -96,7 +96,7 @@ def _sorted_runs(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Iterator[tuple]:
-    """Each segment's suffix and label, for its slice's bucket or, if original, for every slice's."""
+    """Each segment's suffix and label, for the bucket of its slice or, if original, of all."""
     for key, text, segments, is_repeated_row in segmented_texts(batches):
         for first, count, offset, repeats, home, slices, original, *_ in segments:
             chosen = range(slices) if original and not is_repeated_row else [hash(key) % slices]

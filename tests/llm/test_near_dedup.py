@@ -41,9 +41,10 @@ def rows():
     base, chain, chance = prose("base", 200), prose("chain", 200), random.Random(3)
     texts = [edited(base, chance.sample(range(200), chance.randrange(2, 5)), n) for n in range(50)]
     texts += [edited(chain, range(0, 20 * step, 7)) for step in range(8)]
-    texts += [prose("boilerplate", 70) + " " + prose(n // 2, 25) + " x" * (n % 2) for n in range(20)]
+    texts += [f"{prose('boilerplate', 70)} {prose(n // 2, 25)}" + " x" * (n % 2) for n in range(20)]
     verse, very_long = prose("verse", 12) + " ", prose("long", 120_000)
-    texts += [verse * 3, verse * 10, verse * 11, very_long, edited(very_long, range(0, 120_000, 99))]
+    texts += [verse * 3, verse * 10, verse * 11]
+    texts += [very_long, edited(very_long, range(0, 120_000, 99))]
     texts += [prose("edge", 104), prose("edge", 84), prose("under", 104), prose("under", 83)]
     texts += ["Two words", "two\tWORDS ", "two other", "", " \n", None, *[prose("copy", 30)] * 9]
     odd = [(None, chain), (None, prose("alone", 20)), (500, "same row"), (500, "same row")]
@@ -58,12 +59,13 @@ def test_classes_are_the_components_of_all_similar_pairs(spark, rows, tile_nodes
 
 def test_the_query_finds_the_classes_of_realistic_documents(spark):
     found = queries.near_duplicates(spark, given_tables("sf0.001"))
-    assert Counter(values(found)) == classes_by_brute_force(given_rows("documents", "doc_id", "text"))
+    rows = given_rows("documents", "doc_id", "text")
+    assert Counter(values(found)) == classes_by_brute_force(rows)
 
 
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     text = prose("kept", 100)
-    rows = [(7, text), (3, edited(text, [50])), (None, text), (9, "twice"), (9, "twice"), (None, "x")]
+    rows = [(7, text), (3, edited(text, [50])), (None, text), *[(9, "twice")] * 2, (None, "x")]
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -54,7 +54,8 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_lower_id(spark):
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (4, [2.0, 5.0]), (3, [2.0]), (2, [-1.0, 0.0])]
     table = embeddings(spark, [*rows, (5, [1.0, 0.0]), (None, [9.0]), *enumerate(unusable, 10)])
     found = search(build_index(table), table.where("vec_id NOT BETWEEN 2 AND 5"), k=20)
-    assert found.schema.simpleString() == "struct<query_id:bigint,rank:int,vec_id:bigint,score:double>"
+    assert found.columns == ["query_id", "rank", "vec_id", "score"]
+    assert [kind for _, kind in found.dtypes] == ["bigint", "int", "bigint", "double"]
     assert values(found) == [(1, 1, 3, 2), (1, 2, 4, 2), (1, 3, 5, 1), (1, 4, 2, -1)]
 
 

@@ -42,7 +42,8 @@ def test_the_query_is_accurate_on_held_out_documents(spark):
 
 def test_unseen_junk_goes_and_other_rows_keep_their_columns(spark, model):
     good = [(1, prose("new", 50)), (1, prose("new", 50)), (None, prose("long", 150_000))]
-    kept = keep_good_documents(documents(spark, [*good, (2, junk(1001)), (3, junk(1002))]), model, 0.3)
+    docs = documents(spark, [*good, (2, junk(1001)), (3, junk(1002))])
+    kept = keep_good_documents(docs, model, 0.3)
     assert values(kept) == values(documents(spark, good))
 
 

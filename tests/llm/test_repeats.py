@@ -38,10 +38,11 @@ def removed_words(rows: list[tuple], window: int) -> list[tuple]:
     first: dict[tuple, float] = {}
     for (id, _), own in zip(texts, windows, strict=True):
         first |= {run: min(id, first.get(run, id)) for run in own}
-    return [
-        (row[0], words, {s + n for s, run in enumerate(own) if first[run] < id for n in range(window)})
-        for row, (id, words), own in zip(rows, texts, windows, strict=True)
-    ]
+    results = []
+    for row, (id, words), own in zip(rows, texts, windows, strict=True):
+        starts = [start for start, run in enumerate(own) if first[run] < id]
+        results.append((row[0], words, {start + n for start in starts for n in range(window)}))
+    return results
 
 
 def removed_bytes(rows: list[tuple], window: int) -> list[tuple]:

@@ -48,13 +48,17 @@ DISGUISED = [
     ("email", "\N{MATHEMATICAL BOLD SMALL A}nn [at] mail (DOT) example{.}org"),
     ("email", "ann dot lee AT example dot co dot uk"),
     ("email", "ann.90 at mail2.example.com"),
+    ("email", "ann_at_example_dot_com"),
     ("ip", "192[.]0[.]2[.]17"),
     ("ip", "one nine two dot zero dot two dot seven"),
     ("card", "four 111 １１１１ 1111 one one one one"),
     ("phone", "plus one (two zero two) five five five-0143"),
     ("phone", "+33 un deux trois quatre cinq six sept huit neuf"),
 ]
-INNOCENT = ["look at example.com at one or two", "version 1.2.3.400", "1234 5678 9012 3456", "мир"]
+INNOCENT = [
+    *("look at example.com at one or two", "created_at_time.value"),
+    *("version 1.2.3.400", "1234 5678 9012 3456", "мир"),
+]
 
 
 def base_summary(id: int | None, text: str | None, rules: dict) -> tuple:
@@ -68,7 +72,9 @@ def base_summary(id: int | None, text: str | None, rules: dict) -> tuple:
     return id, *counts, hashlib.sha256(",".join(span for *_, span in found).encode()).hexdigest()
 
 
-@pytest.mark.parametrize("query, rules", [(queries.personal_data, PERSONAL), (queries.secrets, SECRET)])
+@pytest.mark.parametrize(
+    "query, rules", [(queries.personal_data, PERSONAL), (queries.secrets, SECRET)]
+)
 def test_base_findings_in_realistic_documents_equal_the_plain_patterns(spark, query, rules):
     rows = given_rows("documents", "doc_id", "text", folder="sf0.01")
     found = query(spark, given_tables("sf0.01")).drop("spans")
@@ -108,7 +114,8 @@ def test_masking_takes_crowded_numbers_and_leaves_everything_else(spark):
 
 
 def test_base_secrets_in_odd_texts_equal_the_plain_patterns(spark):
-    pieces = ["Token", "api_KEY", "ſecret", "passwd", "AKIA", "A1B2C3D4", "0a1b2c3d4e5f", *"=:'\" é"]
+    pieces = ["Token", "api_KEY", "ſecret", "passwd", "AKIA", "A1B2C3D4", "0a1b2c3d4e5f"]
+    pieces += "=:'\" é"
     chance = random.Random(2)
     rows = [(id, "".join(chance.choices(pieces, k=60))) for id in range(400)]
     rows += [(400, "f" * 600_000), (401, ""), rows[0], (None, None)]
@@ -118,8 +125,8 @@ def test_base_secrets_in_odd_texts_equal_the_plain_patterns(spark):
 
 
 def test_random_keys_near_a_sensitive_word_are_novel_and_names_are_not(spark):
-    chance = random.Random(4)
-    keys = ["".join(chance.choices(string.ascii_letters + string.digits, k=n)) for n in range(20, 60)]
+    chance, alphabet = random.Random(4), string.ascii_letters + string.digits
+    keys = ["".join(chance.choices(alphabet, k=n)) for n in range(20, 60)]
     settings = ["Authorization: Bearer {}", prose(1, 300) + " signing_key('{0}') or '{0}'"]
     secret = [settings[len(key) % 2].format(key) for key in keys]
     harmless = [
