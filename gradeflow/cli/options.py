@@ -45,7 +45,7 @@ def build_parser() -> argparse.ArgumentParser:
     jobs = ["items", "grades", "report", "health", "bundles", "conflicts"]
     watch.add_argument("job", choices=jobs)
     watch.add_argument("--inbox", required=True, help="the folder in which the files arrive")
-    watch.add_argument("--overrides", help="the CSV of corrections, for items, report and conflicts")
+    watch.add_argument("--overrides", help="the corrections, for items, report and conflicts")
     watch.add_argument("--weights", help="the weights CSV, for items")
     watch.add_argument(
         "--set-aside-late", action="store_true", help="for grades: list late items and go on"

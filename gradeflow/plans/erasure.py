@@ -39,7 +39,7 @@ def erase_students(store: Store, students: DataFrame) -> Erasure:
     """Remove all rows of ``students`` from every table that has an ``id_aluno``, in one step.
 
     Unknown and repeated ids do no harm, and a table without such rows is not rewritten. So a second
-    call changes nothing, or finishes an erasure that was stopped. Stop other jobs on the store first.
+    call changes nothing, or finishes an erasure that was stopped. No other job may be writing.
 
     The folders of earlier versions and failed attempts are then deleted, as far as this ``store``
     object wrote them. Files from other runs, and adopted ones, are never deleted by the library;

@@ -182,7 +182,7 @@ def write_assessments(
 
 
 def quarantine_payloads(draft: Draft, opened: DataFrame, at: datetime) -> DataFrame:
-    """Keep the malformed payloads, bodies intact, and note which file each payload id stands for."""
+    """Keep the malformed payloads, bodies intact, and note the file of each payload id."""
     if "file" in opened.columns:
         draft.append(FEED_FILES, opened.select("payload_id", "id_aluno", "file").distinct())
     malformed = feed.malformed_payloads(opened).withColumn("found_at", F.lit(at))

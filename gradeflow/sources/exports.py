@@ -136,7 +136,9 @@ def folder_name(value: Column) -> Column:
     return F.when(is_plain, text).otherwise(F.concat(readable, F.lit("-"), digest))
 
 
-def _write(report: DataFrame, folder: Location, formats: Sequence[str], split_by: str | None) -> None:
+def _write(
+    report: DataFrame, folder: Location, formats: Sequence[str], split_by: str | None
+) -> None:
     spark, rows, subfolders = report.sparkSession, report, []
     if split_by:
         tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -100,7 +100,8 @@ class KeptReport:
         concerned = [] if corrected is None else [corrected]
         if is_reweighted:
             changed = row_changes(draft.read(used), weights)
-            concerned.append(with_keys_of(self.gradebook(draft, None).sections, changed, ["cod_disc"]))
+            sections = self.gradebook(draft, None).sections
+            concerned.append(with_keys_of(sections, changed, ["cod_disc"]))
             draft.replace(used, weights)
         if concerned:
             students = reduce(DataFrame.union, (rows.select(*STUDENT_KEY) for rows in concerned))

@@ -95,7 +95,8 @@ def ingest_items(
 def _apply_payloads(draft: Draft, payloads: DataFrame) -> None:
     delivery = F.struct("arrival_no", F.xxhash64("id_aluno", "body").alias("digest"))
     unpacked = materialize(feed.unpack_payloads(payloads.withColumn("delivery", delivery)))
-    firsts = unpacked.where("pos = 0").groupBy("payload_id").agg(F.min("delivery").alias("delivery"))
+    usable = unpacked.where(F.col("pos") == 0)
+    firsts = usable.groupBy("payload_id").agg(F.min("delivery").alias("delivery"))
     if COUNTED_PAYLOADS in draft:
         known = draft.read(COUNTED_PAYLOADS, Selection.of(unpacked, "payload_id"))
         firsts = lookup(firsts, known, ["payload_id"], "anti")

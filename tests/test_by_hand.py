@@ -250,7 +250,7 @@ CASES = {
         ("line_no", "effect"),
     ),
     "ignored_labels": Case(
-        {"avaliacoes": [grade(1), grade(1, None), grade(1, "p-1"), grade(None, "p-1"), grade(1, "")]},
+        {"avaliacoes": [grade(None, "p-1"), *(grade(1, x) for x in ("P1", None, "p-1", ""))]},
         [("", 1, 1, 1, None), ("p-1", 2, 1, 1, "P1")],
     ),
     "missing_grades": Case(

@@ -27,7 +27,7 @@ def test_a_stopped_erasure_is_finished_and_leaves_no_row_in_any_file(
     def power_cut(_):
         raise InterruptedError
 
-    fill_store(store, gradebook(spark, [{"grades": {"P1": 1}}, {"id_aluno": 2, "grades": {"P1": 2}}]))
+    fill_store(store, gradebook(spark, [{"id_aluno": id, "grades": {"P1": 7}} for id in (1, 2)]))
     store_report(store)
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
         patched.setattr(store.manifests, "remove_own", power_cut)

@@ -6,7 +6,13 @@ from dataclasses import replace
 
 import pytest
 
-from gradeflow.plans.load import FEED_FILES, QUARANTINED_PAYLOADS, REJECTED_CELLS, load, load_weights
+from gradeflow.plans.load import (
+    FEED_FILES,
+    QUARANTINED_PAYLOADS,
+    REJECTED_CELLS,
+    load,
+    load_weights,
+)
 from gradeflow.plans.setup import create_tables
 from gradeflow.schemas import STORED_TABLES
 from gradeflow.sources.sheets import UnreadableSheetError
@@ -158,7 +164,7 @@ def save(file, text, modified):
         ("modified", "31-08-2026.json", "01-09-2026.json", 1),
     ],
 )
-def test_the_chosen_order_of_files_decides_and_loses_no_item(store, inbox, order, older, newer, delay):
+def test_the_chosen_file_order_decides_and_loses_nothing(store, inbox, order, older, newer, delay):
     save(inbox.feed / older, document(graded("P1", 4), graded(None, 1)), 1000)
     save(inbox.feed / newer, document(graded("P1", 9), graded(None, 2)), 1000 + delay)
     load(store, replace(inbox.inputs, feed_order=order))
@@ -166,7 +172,7 @@ def test_the_chosen_order_of_files_decides_and_loses_no_item(store, inbox, order
 
 
 @pytest.mark.parametrize("max_files", [1, 2, None])
-def test_a_cap_on_files_changes_nothing_when_file_times_are_reversed(store, inbox, tmp_path, max_files):
+def test_a_cap_on_files_with_reversed_times_changes_nothing(store, inbox, tmp_path, max_files):
     for number, items in enumerate([("P1", "P2", None), ("P2", None), ("P1",)], start=1):
         body = document(*(graded(label, number) | {"SITUACAO": number} for label in items))
         save(inbox.feed / f"{number}.json", body, 1000 - number)

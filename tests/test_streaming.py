@@ -174,7 +174,9 @@ def test_verdicts_follow_the_last_graded_item(spark, store, tmp_path):
 def test_an_item_that_comes_too_late_is_never_taken_for_a_repeat(spark, store, tmp_path, late):
     fill_store(store, gradebook(spark, []))
     options = {}
-    feed = Conveyor(spark, tmp_path, lambda rows, at: stream_grade_alerts(rows, store, at, **options))
+    feed = Conveyor(
+        spark, tmp_path, lambda rows, at: stream_grade_alerts(rows, store, at, **options)
+    )
     feed.send(item(2, "9"))
     with pytest.raises(StreamingQueryException, match="out of order or split"):
         feed.send(late)
@@ -191,7 +193,8 @@ def test_the_live_report_follows_new_weights_and_corrections(spark, store, inbox
     feed = Conveyor(spark, tmp_path, lambda rows, at: stream_live_report(rows, sheet, store, at))
 
     def scores():
-        return [row[1] for row in values(store.read(LIVE_REPORT), "id_aluno", "nota_final_ponderada")]
+        rows = values(store.read(LIVE_REPORT), "id_aluno", "nota_final_ponderada")
+        return [score for _, score in rows]
 
     inbox.correct(("P1", 2))
     feed.resume()
