@@ -10,7 +10,7 @@ How often the n-gram itself occurs plays no part, or a widely leaked item would
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +31,9 @@ _CHUNK_WORDS = 64
 _MARGIN_WORDS = 96
 _PASSAGE_KEY = [*KEY, "stretch"]
 _PAIRS_AT_ONCE = 256
-_FILTER_BITS_PER_HASH = 1024
-_MAX_FILTER_BITS = 1 << 28
+_MAX_FILTER_CELLS = 1 << 22
+# Where in a hash lie the numbers of the bits that it sets in its cell of the filter.
+_FILTER_SHIFTS = (34, 40, 46, 52, 58)
 
 
 @dataclass(frozen=True)
@@ -125,21 +126,23 @@ def _rare_grams(chunks: DataFrame, texts: DataFrame, rule: LeakRule) -> DataFram
 
 
 def _hash_filter(hashes: DataFrame) -> Broadcast:
-    """A bit set of at most 32 MiB that passes all these hashes and few others.
+    """A Bloom filter of at most 32 MiB that passes all these hashes and few others.
 
     It only spares the joins that follow most of their input; they decide exactly.
     """
-    size = min(1 << (_FILTER_BITS_PER_HASH * (hashes.count() + 1)).bit_length(), _MAX_FILTER_BITS)
-    bit = F.pmod(hashes.columns[0], F.lit(size))
-    mask = F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
-    cells = hashes.groupBy(F.shiftright(bit, 6)).agg(F.bit_or(mask)).toArrow()
-    bits = np.zeros(size // 64, np.int64)
-    bits[cells[0].to_numpy()] = cells[1].to_numpy()
-    return hashes.sparkSession.sparkContext.broadcast(bits)
-
-
-def _passes(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    return (bits[(hashes >> 6) & (len(bits) - 1)] >> (hashes & 63)) & 1 == 1
+    size = min(2 << hashes.count().bit_length(), _MAX_FILTER_CELLS)
+    (name,) = hashes.columns
+    bits = (F.expr(f"shiftleft(1L, int(({name} >> {shift}) & 63))") for shift in _FILTER_SHIFTS)
+    mask = reduce(lambda some, bit: some.bitwiseOR(bit), bits)
+    filled = hashes.groupBy(F.pmod(name, F.lit(size))).agg(F.bit_or(mask)).toArrow()
+    cells = np.zeros(size, np.int64)
+    cells[filled[0].to_numpy()] = filled[1].to_numpy()
+    return hashes.sparkSession.sparkContext.broadcast(cells)
+
+
+def _passes(cells: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    mask = reduce(np.bitwise_or, (1 << (hashes >> shift & 63) for shift in _FILTER_SHIFTS))
+    return cells[hashes & (len(cells) - 1)] & mask == mask
 
 
 def _cut_items(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[tuple]:
