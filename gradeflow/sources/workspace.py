@@ -45,9 +45,11 @@ def short_lived_steps() -> Iterator[None]:
 
 
 def materialize_outcome(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
-    """Materialize the rows that ``steps`` returns, and free the disk that it used on the way.
+    """Materialize the rows that ``steps`` returns, and free what it used on the way.
 
     What it materialized goes at the end, and each job's shuffle files as soon as that job ends.
+    Spark lets go of broadcasts and plans only when the JVM collects garbage, so that is asked for
+    too; otherwise they pile up over the many short jobs of an iterative algorithm.
     """
     with ExitStack() as cleanup, settings(spark, {_PROMPT_SHUFFLE_CLEANUP: "true"}):
         outer = _cleanup.set(cleanup)
@@ -55,7 +57,9 @@ def materialize_outcome(spark: SparkSession, steps: Callable[[], DataFrame]) ->
             rows = steps()
         finally:
             _cleanup.reset(outer)
-        return materialize(rows)
+        outcome = materialize(rows)
+    spark._jvm.System.gc()
+    return outcome
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
