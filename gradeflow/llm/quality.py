@@ -6,7 +6,8 @@ log-count ratio, and a linear model with hinge loss is fitted by dual coordinate
 uses a bounded sample. Scoring reads every whole text once and shuffles nothing.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +22,9 @@ from gradeflow.llm.kernels.text import Words, block_ranges, gram_hashes, split_w
 from gradeflow.operators.joins import with_keys_of
 from gradeflow.sources.workspace import materialize, short_lived_steps
 
+_MODEL_SCHEMA = (
+    "ratios array<float>, weights array<float>, bias double, slope double, intercept double"
+)
 _FEATURE_BITS = 20
 _ENDING_BYTES = 3
 _SHAPE_RUNS = (2, 4)
@@ -74,10 +78,10 @@ def fit_quality_model(
         sample = materialize(one_per_id)
         total = sample.agg(F.sum(F.size("features"))).first()[0] or 1
         sample = sample.where(F.pmod(draw, F.lit(total)) < max_indicators)
-        table = sample.toArrow().sort_by("doc_id")
-    good = table["good"].to_numpy().astype(bool)
-    features, bounds = from_lists(table["features"])
-    return QualityModel(*fit_calibrated(features, bounds, good, 1 << _FEATURE_BITS, cost))
+        fitted = sample.coalesce(1).mapInArrow(partial(_fit, cost=cost), _MODEL_SCHEMA).toArrow()
+    ratios, weights = (from_lists(fitted[name])[0] for name in ("ratios", "weights"))
+    bias, slope, intercept = (fitted[name][0].as_py() for name in ("bias", "slope", "intercept"))
+    return QualityModel(LinearModel(ratios, weights, bias), slope, intercept)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -93,6 +97,20 @@ def keep_good_documents(docs: DataFrame, model: QualityModel, min_score: float)
     return docs.where(_scorer(docs.sparkSession, model)(whole_text()) >= min_score)
 
 
+def _fit(batches: Iterator[pa.RecordBatch], cost: float) -> Iterator[pa.RecordBatch]:
+    """The model of the sample, taken in the order of its ids so that reruns agree."""
+    examples = {}
+    for batch in batches:
+        features, bounds = from_lists(batch["features"])
+        rows = zip(np.split(features, bounds[1:])[:-1], batch["good"].to_pylist(), strict=True)
+        examples.update(zip(batch["doc_id"].to_pylist(), rows, strict=True))
+    ordered = [examples[doc_id] for doc_id in sorted(examples)]
+    rows, labels = [row for row, _ in ordered], np.array([good for _, good in ordered], bool)
+    linear, slope, intercept = fit_calibrated(rows, labels, 1 << _FEATURE_BITS, cost)
+    fields = linear._asdict() | {"slope": slope, "intercept": intercept}
+    yield pa.record_batch({name: [value] for name, value in fields.items()})
+
+
 def _scorer(spark: SparkSession, model: QualityModel) -> Callable[[Column], Column]:
     shared = spark.sparkContext.broadcast(tuple(model.linear))
     slope, intercept = model.slope, model.intercept
