@@ -21,7 +21,8 @@ from gradeflow.llm.kernels.ranking import best_per_owner
 from gradeflow.operators.joins import lookup
 from gradeflow.sources.workspace import materialize, materialize_outcome
 
-_LISTS_SCHEMA = "node long, neighbours array<long>, scores array<float>"
+_GRAPH_SCHEMA = "node long, neighbours array<long>, scores array<float>, replaced long"
+_OFFERS_SCHEMA = "block long, nodes array<long>, neighbours array<long>, scores array<float>"
 _BLOCK_BYTES = 64 << 20
 _NEIGHBOURHOODS_AT_ONCE = 128
 _INTRODUCTIONS = 4
@@ -93,7 +94,12 @@ def build_index(embeddings: DataFrame, degree: int = 32, settled: float = 0.3) -
 
     # Single precision is enough to find the way; scaling keeps its products in range.
     single = F.transform("vector", lambda value: (value / scale).cast("float")).alias("vector")
-    points, graph, replaced = materialize(nodes.select("node", single)), None, 1.0
+    points, replaced = materialize(nodes.select("node", single)), 1.0
+    graph = nodes.select(
+        "node",
+        F.array().cast("array<long>").alias("neighbours"),
+        F.array().cast("array<float>").alias("scores"),
+    )
     while replaced >= settled:
         graph = materialize_outcome(spark, partial(_descend, index, points, graph, degree))
         index = replace(index, links=materialize(_neighbourhoods(graph, degree, size)))
@@ -126,37 +132,31 @@ def _neighbourhoods(graph: DataFrame, degree: int, size: int) -> DataFrame:
     return graph.join(admirers, "node", "left").select("node", links)
 
 
-def _descend(
-    index: NeighbourIndex, points: DataFrame, graph: DataFrame | None, degree: int
-) -> DataFrame:
+def _descend(index: NeighbourIndex, points: DataFrame, graph: DataFrame, degree: int) -> DataFrame:
     """One pass: the best ``neighbours`` of each node so far, and how many it ``replaced``."""
-    if graph is None:
-        graph = points.select("node", F.array().alias("neighbours"), F.array().alias("scores"))
-    lists = ("node", F.col("neighbours").cast("array<long>"), F.col("scores").cast("array<float>"))
-    graph = graph.select(*lists)
     to_beat = F.coalesce(F.get("scores", degree - 1), F.lit(-math.inf)).alias("to_beat")
     known = points.join(graph.select("node", to_beat), "node")
-
     members = index.with_block(index.links).select("block", F.explode("links").alias("node"))
     vectors = lookup(members.distinct(), known, ["node"]).groupBy("block")
-    introduce = partial(_introduce, degree=degree)
-    neighbourhoods = index.with_block(index.links).groupBy("block")
-    offers = neighbourhoods.cogroup(vectors).applyInArrow(introduce, _LISTS_SCHEMA)
-    both = offers.withColumn("is_new", F.lit(True)).union(graph.withColumn("is_new", F.lit(False)))
 
-    def choose(table: pa.Table) -> pa.Table:
-        return _choose(table, degree)
+    introduce = partial(_introduce, degree=degree, block_size=index.block_size)
+    gathered = index.with_block(index.links).groupBy("block").cogroup(vectors)
+    offers = gathered.applyInArrow(introduce, _OFFERS_SCHEMA)
+    met = index.with_block(graph).groupBy("block").cogroup(offers.groupBy("block"))
+    return met.applyInArrow(partial(_choose, degree=degree), _GRAPH_SCHEMA)
 
-    blocks = index.with_block(both).groupBy("block")
-    return blocks.applyInArrow(choose, f"{_LISTS_SCHEMA}, replaced long")
 
+def _introduce(
+    neighbourhoods: pa.Table, members: pa.Table, *, degree: int, block_size: int
+) -> pa.Table:
+    """Offer each member of each neighbourhood the best few others that beat its worst neighbour.
 
-def _introduce(neighbourhoods: pa.Table, members: pa.Table, *, degree: int) -> pa.Table:
-    """Offer each member of each neighbourhood the best few others that beat its worst neighbour."""
-    order = np.argsort(members["node"].to_numpy())
+    All offers to the nodes of one block travel as one row.
+    """
+    members = members.sort_by("node")
     nodes, to_beat = members["node"].to_numpy(), members["to_beat"].to_numpy().astype(np.float32)
     vectors, links = to_matrix(members["vector"], 0), to_matrix(neighbourhoods["links"], -1, 2)
-    places = order[np.searchsorted(nodes[order], links)]
+    places = np.searchsorted(nodes, links)
     seats, offers = np.arange(links.shape[1]), []
     for first in range(0, len(links), _NEIGHBOURHOODS_AT_ONCE):
         some = slice(first, first + _NEIGHBOURHOODS_AT_ONCE)
@@ -174,21 +174,22 @@ def _introduce(neighbourhoods: pa.Table, members: pa.Table, *, degree: int) -> p
             offers.append((present[good], other[good], score[good]))
     to, of, scores = map(np.concatenate, zip(*offers, strict=True))
     kept = best_per_owner(to, nodes[of], scores, degree)
-    return _as_lists(nodes[to[kept]], nodes[of[kept]], scores[kept])
-
-
-def _choose(table: pa.Table, degree: int) -> pa.Table:
-    table = table.sort_by("is_new")
-    (neighbours, bounds), (scores, _) = from_lists(table["neighbours"]), from_lists(table["scores"])
-    nodes, is_new = (table[name].to_numpy()[owners_of(bounds)] for name in ("node", "is_new"))
+    to, of, scores = nodes[to[kept]], nodes[of[kept]], scores[kept]
+    bounds = np.append(run_starts(to // block_size), len(to))
+    lists = [to_lists(values, bounds) for values in (to, of, scores)]
+    blocks = to[bounds[:-1]] // block_size
+    return pa.table([blocks, *lists], ["block", "nodes", "neighbours", "scores"])
+
+
+def _choose(graph: pa.Table, offers: pa.Table, *, degree: int) -> pa.Table:
+    old, bounds = from_lists(graph["neighbours"])
+    nodes = np.append(graph["node"].to_numpy()[owners_of(bounds)], from_lists(offers["nodes"])[0])
+    neighbours = np.append(old, from_lists(offers["neighbours"])[0])
+    scores = np.append(from_lists(graph["scores"])[0], from_lists(offers["scores"])[0])
     kept = best_per_owner(nodes - nodes.min(), neighbours, scores, degree)
-    replaced = np.add.reduceat(is_new[kept].astype(np.int64), run_starts(nodes[kept]))
-    lists = _as_lists(nodes[kept], neighbours[kept], scores[kept])
-    return lists.append_column("replaced", [replaced])
-
-
-def _as_lists(nodes: np.ndarray, neighbours: np.ndarray, scores: np.ndarray) -> pa.Table:
-    firsts = run_starts(nodes)
-    bounds = np.append(firsts, len(nodes))
-    lists = {"neighbours": to_lists(neighbours, bounds), "scores": to_lists(scores, bounds)}
-    return pa.table({"node": nodes[firsts]} | lists)
+    firsts = run_starts(nodes[kept])
+    bounds = np.append(firsts, len(kept))
+    lists = [to_lists(values[kept], bounds) for values in (neighbours, scores)]
+    replaced = np.add.reduceat((kept >= len(old)).astype(np.int64), firsts)
+    names = ["node", "neighbours", "scores", "replaced"]
+    return pa.table([nodes[kept[firsts]], *lists, replaced], names)
