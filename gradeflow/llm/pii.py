@@ -52,7 +52,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 def mask_personal_data(docs: DataFrame) -> DataFrame:
     """The documents with ``[EMAIL]``, ``[IP]``, ``[CARD]`` or ``[PHONE]`` for each finding.
 
-    All other texts, null ones included, and all other columns stay as they are.
+    A column ``n_chars`` gets the new length of a masked text. All other texts, null ones included,
+    and all other columns stay as they are.
     """
 
     @F.arrow_udf("string")
@@ -63,7 +64,15 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
                 changed[place] = masked(text, findings)
         return pa.array(changed, pa.string())
 
-    return docs.withColumn("text", F.coalesce(masked_or_null(whole_text()), "text"))
+    text = masked_or_null(whole_text())
+    changes = {"text": text, "n_chars": F.length(text)}
+    return docs.withColumns(
+        {
+            name: F.coalesce(value.cast(docs.schema[name].dataType), name)
+            for name, value in changes.items()
+            if name in docs.columns
+        }
+    )
 
 
 def scan_text(text: str) -> list[Finding]:
