@@ -12,7 +12,6 @@ import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gradeflow.llm.decontamination import drop_contaminated
 from gradeflow.llm.mixing import mix_sources
@@ -25,27 +24,42 @@ from gradeflow.sources.workspace import materialize_outcome
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier taught by the folder's labelled documents rejects."""
+    """Drop the documents that the classifier taught by the folder's labelled documents rejects.
+
+    Each row is judged by its text alone; null and empty texts all share one verdict.
+    """
     return keep_good_documents(docs, quality_model(spark, sf_dir), MIN_QUALITY)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each group of near duplicates, once."""
+    """Keep the document with the lowest id of each group of near duplicates, once.
+
+    Repeated rows are duplicates, null and blank texts form one group, and a null id comes last.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a copy, edited or not, of an item of the folder's benchmark."""
+    """Drop the documents that hold a copy, edited or not, of an item of the folder's benchmark.
+
+    Each row is judged by its own text; null and empty texts stay.
+    """
     return drop_contaminated(docs, table(spark, sf_dir, "benchmark"))
 
 
 def mask(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put a mark in place of all personal data, and count each text's characters anew."""
-    return mask_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Put a mark such as ``[EMAIL]`` in place of all personal data. No document is dropped.
+
+    Null and empty texts stay as they are, and so does every text in which nothing is found.
+    """
+    return mask_personal_data(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources meet their weights; ``copy`` counts."""
+    """Repeat or leave out documents so that the sources meet their weights; ``copy`` counts.
+
+    A null source is a source of its own, and texts without words are left out.
+    """
     return mix_sources(docs, SOURCE_WEIGHTS)
 
 
