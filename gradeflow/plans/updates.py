@@ -1,6 +1,6 @@
 """Jobs that each bring one input to bear on the store, and screening of inputs on their own."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import datetime, timezone
 from functools import partial
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradeflow.operators.coercion import rejected_cells
+from gradeflow.operators.upsert import LINE_ORDER, last_writes
 from gradeflow.plans.load import quarantine_cells, quarantine_payloads, write_assessments
 from gradeflow.schemas import ASSESSMENT_KEY, SECTION_KEY
 from gradeflow.session import concurrently
@@ -16,11 +17,11 @@ from gradeflow.sources.store import Draft, Store
 from gradeflow.sources.workspace import materialize
 
 
-def rewrite_table(store: Store, name: str, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Publish ``change(table)`` in place of a stored table, and return it as stored."""
+def merge_overrides(store: Store, overrides: DataFrame) -> DataFrame:
+    """Merge typed corrections into the assessments, and return those as stored."""
     draft = store.draft()
-    draft.replace(name, change(draft.read(name)))
-    return draft.publish().read(name)
+    draft.patch("avaliacoes", last_writes(overrides, ASSESSMENT_KEY, LINE_ORDER), ASSESSMENT_KEY)
+    return draft.publish().read("avaliacoes")
 
 
 def merge_into(store: Store, name: str, key: Sequence[str], delivered: DataFrame) -> DataFrame:

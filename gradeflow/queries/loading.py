@@ -1,13 +1,11 @@
 """Checking inputs and merging them into the stored tables."""
 
 from datetime import datetime, timezone
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gradeflow.analytics import repairs
 from gradeflow.analytics.profile import describe_tables
-from gradeflow.operators import upsert
 from gradeflow.plans import erasure, updates
 from gradeflow.plans.setup import create_tables
 from gradeflow.queries.context import overrides, scratch_store, table
@@ -70,8 +68,7 @@ def upsert_assessments(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored assessments after applying the manual corrections."""
     store = scratch_store(spark, data_dir, ["avaliacoes"])
-    correct = partial(upsert.apply_overrides, overrides=overrides(spark, data_dir))
-    return updates.rewrite_table(store, "avaliacoes", correct)
+    return updates.merge_overrides(store, overrides(spark, data_dir))
 
 
 def grade_alerts(spark: SparkSession, data_dir: str, at: datetime = TERM_CLOSED_AT) -> DataFrame:

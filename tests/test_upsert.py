@@ -6,10 +6,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gradeflow.operators.alerts import grade_changes, with_alert_ids
-from gradeflow.operators.upsert import upsert
+from gradeflow.operators.upsert import apply_overrides, upsert, upsert_assessments, upsert_sections
 from gradeflow.plans.setup import create_tables
 from gradeflow.plans.updates import merge_grades
-from gradeflow.schemas import ALERTS, ASSESSMENTS, FEED_ITEMS, ID, schema_of
+from gradeflow.schemas import ASSESSMENTS, FEED_ITEMS, ID, OVERRIDE_LINES, SECTIONS, schema_of
+from gradeflow.sources.feed import typed_items
+from gradeflow.sources.sheets import typed_overrides
 from tests.support import frame, item, values
 
 NOON = datetime(2026, 8, 1, 12, tzinfo=timezone.utc)
@@ -46,11 +48,10 @@ def test_only_new_and_changed_grades_alert(spark):
 
 def test_alert_ids_are_unique_rising_and_independent_of_partitioning(spark):
     alerts = spark.range(3000).selectExpr("id AS id_aluno", "1L AS id_turma_disc", "'P1' AS prova")
-    history = frame(spark, ALERTS, [{"id_alerta": 10**12}])
-    numbered = values(with_alert_ids(alerts, history))
+    numbered = values(with_alert_ids(alerts, 10))
     assert len({row[0] for row in numbered}) == 3000
     assert numbered[0][0] > 10**12
-    assert values(with_alert_ids(alerts.repartition(3), history)) == numbered
+    assert values(with_alert_ids(alerts.repartition(3), 10)) == numbered
 
 
 def test_the_same_items_alert_once_and_earlier_alerts_stay(spark, store):
@@ -62,3 +63,12 @@ def test_the_same_items_alert_once_and_earlier_alerts_stay(spark, store):
     history = store.read("historico_alertas")
     assert history.schema == ALERTS
     assert [grade for _, grade in values(history, "id_alerta", "nota_nova")] == [4, 6]
+
+
+def test_plain_tables_are_merged_without_a_store(spark):
+    items = typed_items(frame(spark, FEED_ITEMS, [item(2, "7", prova="P2"), item(1, "4")]))
+    line = {"line_no": 1, "id_aluno": 1, "id_turma_disc": 1, "prova": "P2", "nota_obtida": "5"}
+    merged = upsert_assessments(frame(spark, ASSESSMENTS), items)
+    corrected = apply_overrides(merged, typed_overrides(frame(spark, OVERRIDE_LINES, [line])))
+    assert values(corrected, "prova", "nota_obtida") == [("P1", 4), ("P2", 5)]
+    assert values(upsert_sections(frame(spark, SECTIONS), items), "cod_disc") == [("C",)]
