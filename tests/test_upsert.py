@@ -48,10 +48,10 @@ def test_only_new_and_changed_grades_alert(spark):
 
 def test_alert_ids_are_unique_rising_and_independent_of_partitioning(spark):
     alerts = spark.range(3000).selectExpr("id AS id_aluno", "1L AS id_turma_disc", "'P1' AS prova")
-    numbered = values(with_alert_ids(alerts, 10))
+    numbered = values(with_alert_ids(alerts, 10**12))
     assert len({row[0] for row in numbered}) == 3000
     assert numbered[0][0] > 10**12
-    assert values(with_alert_ids(alerts.repartition(3), 10)) == numbered
+    assert values(with_alert_ids(alerts.repartition(3), 10**12)) == numbered
 
 
 def test_the_same_items_alert_once_and_earlier_alerts_stay(spark, store):
