@@ -71,6 +71,7 @@ class Store:
         self.max_parts = max_parts
         # A folder never changes, so a stream need not list its files again in every batch.
         self.scan = lru_cache(_REMEMBERED_SCANS)(self._scan)
+        self.size = lru_cache(_REMEMBERED_SCANS)(self._size)
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """All tables as of one version, by default the current one."""
@@ -95,6 +96,9 @@ class Store:
         path = literal_path(self.manifests.resolve(folder))
         return self.spark.read.schema(schema).parquet(path)
 
+    def _size(self, folder: str) -> int:
+        return Location(self.spark, self.manifests.resolve(folder)).size()
+
 
 class Snapshot:
     """One version of the store; later writes do not affect it.
@@ -330,4 +334,4 @@ class Draft(Snapshot):
         self._tables[name] = replace(table, parts=(first, _Part(rows, keys)))
 
     def _size(self, part: _Part) -> int:
-        return Location(self.spark, self._store.manifests.resolve(part.rows)).size()
+        return self._store.size(part.rows)

@@ -22,7 +22,7 @@ LAST_GRADES = "last_seen_grades"
 APPLIED_ITEMS = "items_checked_for_grades"
 LATE_GRADES = "late_grades"
 
-_BLOCK = ("id_aluno", "load_id", "block")
+_BLOCK = ("load_id", "block")
 
 
 class LateLoadError(RuntimeError):
@@ -61,7 +61,7 @@ def _announce(draft: Draft, items: DataFrame, set_aside_late: bool) -> None:
     keyed = items.where(fully_keyed(ASSESSMENT_KEY))
     walk = partial(_notable_steps, known=draft.read(LAST_GRADES, students))
     steps = materialize(per_group(keyed, ASSESSMENT_KEY, walk))
-    applied = draft.read(APPLIED_ITEMS, students) if APPLIED_ITEMS in draft else None
+    applied = draft.read(APPLIED_ITEMS) if APPLIED_ITEMS in draft else None
     blocks = items.withColumn("block", position_block()).groupBy(*_BLOCK)
     masks = blocks.agg(F.bit_or(position_bit()).alias("mask"))
     announcements = steps.where("is_news").select(
@@ -81,7 +81,7 @@ def _announce(draft: Draft, items: DataFrame, set_aside_late: bool) -> None:
         draft.spark,
         lambda: draft.append(ANNOUNCEMENTS, announcements),
         lambda: draft.patch(LAST_GRADES, last_grades, ASSESSMENT_KEY),
-        lambda: draft.append(APPLIED_ITEMS, masks, bucket_by="id_aluno"),
+        lambda: draft.append(APPLIED_ITEMS, masks),
         lambda: _account_for_old(draft, steps.where("is_old"), applied, set_aside_late),
     )
 
@@ -90,9 +90,14 @@ def _account_for_old(
     draft: Draft, old: DataFrame, applied: DataFrame | None, set_aside_late: bool
 ) -> None:
     """Make sure that the readings which are not newer than their key's last are only repeats."""
-    if applied is None or old.isEmpty():
+    if applied is None:
         return
-    masks = applied.groupBy(*_BLOCK).agg(F.bit_or("mask").alias("mask"))
+    lowest, highest = old.agg(F.min("load_id"), F.max("load_id")).first()
+    if lowest is None:
+        return
+    # Loads are stored in order, so these bounds skip nearly all of the files.
+    nearby = applied.where(F.col("load_id").between(lowest, highest))
+    masks = nearby.groupBy(*_BLOCK).agg(F.bit_or("mask").alias("mask"))
     marked = lookup(old.withColumn("block", position_block()), masks, _BLOCK, "left")
     late = marked.where(F.coalesce("mask", F.lit(0)).bitwiseAND(position_bit()) == 0)
     late = late.select(*ASSESSMENT_KEY, *ITEM_ORDER, "nota_obtida", "fetched_at")
