@@ -89,16 +89,16 @@ class Rewritten:
         return copied_from, copied_from + 1
 
 
-def homoglyphs(text: str) -> Iterator[Edit]:
-    """Turn lookalike, wide and styled characters into ASCII, and drop invisible ones."""
-    for match in _UNUSUAL.finditer(text):
-        character = match[0]
-        if unicodedata.category(character) in ("Cf", "Mn"):
-            yield *match.span(), ""
-        elif character.isdecimal():
-            yield *match.span(), str(int(character))
-        elif (plain := unicodedata.normalize("NFKC", character).translate(_LOOKALIKES)).isascii():
-            yield *match.span(), plain
+def unmask_homoglyphs(text: str) -> Rewritten:
+    """Turn lookalike, wide and styled characters into ASCII, and drop invisible ones.
+
+    Most stand for exactly one character. Those move no offset, and so need no edit each.
+    """
+    plain = {character: _plain(character) for character in filter(_UNUSUAL.match, set(text))}
+    text = text.translate({ord(old): new for old, new in plain.items() if len(new) == 1})
+    resized = "".join(old for old, new in plain.items() if len(new) != 1)
+    matches = re.finditer(f"[{resized}]", text) if resized else ()
+    return Rewritten(text, ((*match.span(), plain[match[0]]) for match in matches))
 
 
 def bracketed_signs(text: str) -> Iterator[Edit]:
@@ -147,8 +147,16 @@ def worded_addresses(text: str) -> Iterator[Edit]:
 
 def undisguise(text: str) -> list[Rewritten]:
     """The text after each transducer in turn. Map a span back through them in reverse order."""
-    steps = []
-    for transducer in (homoglyphs, bracketed_signs, spelled_digits, worded_addresses):
-        steps.append(Rewritten(text, transducer(text)))
-        text = steps[-1].text
+    steps = [unmask_homoglyphs(text)]
+    for transducer in (bracketed_signs, spelled_digits, worded_addresses):
+        steps.append(Rewritten(steps[-1].text, transducer(steps[-1].text)))
     return steps
+
+
+def _plain(character: str) -> str:
+    if unicodedata.category(character) in ("Cf", "Mn"):
+        return ""
+    if character.isdecimal():
+        return str(int(character))
+    plain = unicodedata.normalize("NFKC", character).translate(_LOOKALIKES)
+    return plain if plain.isascii() else character

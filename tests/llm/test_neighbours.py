@@ -8,7 +8,9 @@ import pytest
 
 from gradeflow.llm import queries
 from gradeflow.llm.neighbour_graph import build_index
+from gradeflow.llm.neighbour_recall import measure_recall
 from gradeflow.llm.neighbour_search import search
+from gradeflow.sources.workspace import materialize
 from tests.llm.support import given_rows
 from tests.support import given_tables, values
 
@@ -45,8 +47,12 @@ def test_a_sparse_graph_serves_clusters_unequal_lengths_and_a_third_of_copies(sp
     vectors = 3 * chance.normal(size=(8, 12))[np.arange(3000) % 8] + chance.normal(size=(3000, 12))
     vectors[::3] = vectors[0]
     table = embeddings(spark, list(enumerate(vectors.tolist())))
-    found = search(build_index(table, degree=12), table.where("vec_id % 20 = 0"), k=5, beam=48)
-    assert recall(values(found), vectors, 5) >= 0.95
+    index, asked = build_index(table, degree=12), table.where("vec_id % 20 = 0")
+    found = materialize(search(index, asked, k=5, beam=48))
+    share = recall(values(found), vectors, 5)
+    assert share >= 0.95
+    assert measure_recall(index, asked, found, k=5) == pytest.approx(share)
+    assert measure_recall(index, asked, found.where("rank > 1"), k=5) <= 0.8
 
 
 def test_odd_vectors_take_no_part_and_ties_go_to_the_lower_id(spark):
