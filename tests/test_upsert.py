@@ -9,7 +9,15 @@ from gradeflow.operators.alerts import grade_changes, with_alert_ids
 from gradeflow.operators.upsert import apply_overrides, upsert, upsert_assessments, upsert_sections
 from gradeflow.plans.setup import create_tables
 from gradeflow.plans.updates import merge_grades
-from gradeflow.schemas import ASSESSMENTS, FEED_ITEMS, ID, OVERRIDE_LINES, SECTIONS, schema_of
+from gradeflow.schemas import (
+    ALERTS,
+    ASSESSMENTS,
+    FEED_ITEMS,
+    ID,
+    OVERRIDE_LINES,
+    SECTIONS,
+    schema_of,
+)
 from gradeflow.sources.feed import typed_items
 from gradeflow.sources.sheets import typed_overrides
 from tests.support import frame, item, values
