@@ -80,10 +80,10 @@ def with_shared_segments(texts: DataFrame, units: Units, window: int, max_group:
         finer = anchored(rows, slack).withColumnRenamed("parts", "finer")
         settled = F.filter("parts", lambda part: ~part["crowded"])
         parts = F.concat(settled, F.coalesce("finer", F.array()))
-        return lookup(rows, finer, KEY, "left").withColumn("parts", parts).drop("finer")
+        return with_parts(rows, finer, "left").withColumn("parts", parts).drop("finer")
 
     slack, finished = window // 2, []
-    marked = materialize_outcome(spark, lambda: lookup(texts, anchored(texts, slack), KEY))
+    marked = materialize_outcome(spark, lambda: with_parts(texts, anchored(texts, slack)))
     is_crowded = F.array_contains("parts.crowded", True)
     while True:
         finished.append(marked.where(~is_crowded))
@@ -98,6 +98,15 @@ def per_document(rows: DataFrame, *fields: str) -> DataFrame:
     return rows.groupBy(*KEY).agg(F.collect_set(F.struct(*fields)).alias("parts"))
 
 
+def with_parts(texts: DataFrame, parts: DataFrame, how: str = "inner") -> DataFrame:
+    """Join texts to a `per_document` table by the same plan at every size.
+
+    That table grows with the corpus, so it is never broadcast. It is hashed partition by
+    partition, which spares sorting the texts.
+    """
+    return texts.join(parts.hint("shuffle_hash"), KEY, how)
+
+
 def segmented_texts(
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[tuple[tuple[int, int], bytes, Iterator[Segment], bool]]:

@@ -36,7 +36,7 @@ def plan_mix(
     Args:
         docs: documents that also have a ``source``. Null is a source of its own.
         weights: a weight by source, 0 for those not named; or a sequence of weights that is dealt
-            round and round to the sources in order of code points, null last.
+            in rotation to the sources in order of code points, null last.
         share: the size of the mix, relative to the words of all documents.
         max_copies: no document is taken more often, so a target stops at this multiple of its
             source's size. The excess goes to the other sources by their weights.

@@ -27,6 +27,7 @@ from gradeflow.llm.anchors import (
     SPANS_TYPE,
     per_document,
     segmented_texts,
+    with_parts,
     with_shared_segments,
 )
 from gradeflow.llm.corpus import KEY, KEY_SCHEMA, keyed_texts, map_to_rows
@@ -34,7 +35,6 @@ from gradeflow.llm.kernels.arrays import rows_of, tuple_lists
 from gradeflow.llm.kernels.spans import merged, without
 from gradeflow.llm.kernels.suffix_automaton import SuffixAutomaton, build_automaton, earlier_spans
 from gradeflow.llm.kernels.text import blocks, split_words
-from gradeflow.operators.joins import lookup
 from gradeflow.sources.workspace import materialize, materialize_outcome
 
 _PASSAGE_SCHEMA = (
@@ -83,7 +83,7 @@ def remove_repeated_passages(
         match = _match_by_broadcast if (size or 0) <= max_broadcast_words else _match_by_shuffle
         return per_document(match(passages, min_words), "start", "end")
 
-    marked = lookup(texts, materialize_outcome(spark, repeated_spans), KEY, "left")
+    marked = with_parts(texts, materialize_outcome(spark, repeated_spans), "left")
     schema = f"doc_id long, text string, n_words long, removed {SPANS_TYPE}"
     return map_to_rows(marked, _remove_words, schema)
 

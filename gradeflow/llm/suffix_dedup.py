@@ -25,6 +25,7 @@ from gradeflow.llm.anchors import (
     SPANS_TYPE,
     per_document,
     segmented_texts,
+    with_parts,
     with_shared_segments,
 )
 from gradeflow.llm.corpus import KEY, keyed_texts, map_to_rows, shuffle_partitions
@@ -32,7 +33,6 @@ from gradeflow.llm.kernels.arrays import mix, rows_of, tuple_lists
 from gradeflow.llm.kernels.spans import merged, without
 from gradeflow.llm.kernels.suffix_runs import Entry, decode_run, encode_run, merge_runs
 from gradeflow.llm.kernels.text import blocks, utf8_bytes
-from gradeflow.operators.joins import lookup
 from gradeflow.sources.workspace import materialize_outcome
 
 # A suffix's label is this record followed by its lead-in: the document's key, where the suffix
@@ -70,7 +70,7 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 400, max_group: int
         spans = map_to_rows(exchanged, partial(_merge_buckets, window=min_bytes), SPAN_SCHEMA)
         return per_document(spans, "start", "end")
 
-    marked = lookup(texts, materialize_outcome(spark, repeated_spans), KEY, "left")
+    marked = with_parts(texts, materialize_outcome(spark, repeated_spans), "left")
     schema = f"doc_id long, kept binary, n_bytes long, removed {SPANS_TYPE}"
     return map_to_rows(marked, _remove_bytes, schema)
 
