@@ -28,7 +28,7 @@ from gradeflow.llm.anchors import (
     with_parts,
     with_shared_segments,
 )
-from gradeflow.llm.corpus import KEY, keyed_texts, map_to_rows, shuffle_partitions
+from gradeflow.llm.corpus import keyed_texts, map_to_rows, shuffle_partitions
 from gradeflow.llm.kernels.arrays import mix, rows_of, tuple_lists
 from gradeflow.llm.kernels.spans import merged, without
 from gradeflow.llm.kernels.suffix_runs import Entry, decode_run, encode_run, merge_runs
