@@ -5,9 +5,10 @@ from collections import Counter
 
 import pytest
 
+from gradeflow.llm import queries
 from gradeflow.llm.mixing import mix_sources, plan_mix
-from tests.llm.support import documents
-from tests.support import final_plan, values
+from tests.llm.support import documents, given_rows
+from tests.support import final_plan, given_tables, values
 
 
 def text_of(words: int) -> str:
@@ -69,3 +70,12 @@ def test_the_mix_holds_each_copy_and_no_source_without_a_weight(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None, "wordless")]], ids=["no rows", "no words"])
 def test_nothing_is_taken_from_nothing(spark, rows):
     assert values(plan_mix(documents(spark, rows), [1]), "target", "taken") == [(0, 0)] * len(rows)
+
+
+def test_the_query_shares_all_words_of_realistic_documents(spark):
+    plan = queries.source_mix(spark, given_tables("sf0.001")).toPandas()
+    words = sum(len(text.encode().split()) for (text,) in given_rows("documents", "text"))
+    sources = plan.groupby("source").agg({"target": "max", "taken": "sum", "size": "max"})
+    assert sources["target"].sum() == pytest.approx(words)
+    assert ((sources["taken"] - sources["target"]).abs() <= sources["size"] / 2).all()
+    assert (plan["taken"] <= 3 * plan["size"]).all()
