@@ -5,8 +5,10 @@ consecutive windows with one minimizer anchor form a segment, and only segments
 again go on. This decides where text is compared, never whether it is equal, and loses no window.
 
 Two kinds of hot anchor are split. One with very many copies is dealt into slices. One with very
-many different segments, as at the edge of a boilerplate passage, is given up, and its windows are
-anchored again by longer n-grams. At the last a window is its own anchor, which cannot be crowded.
+many different segments, as at the edge of a boilerplate passage, is given up. Its equal segments
+then meet by their whole content, and the first of each content stands for the rest: only its
+windows are anchored again, by longer n-grams. At the last a window is its own anchor, which cannot
+be crowded.
 """
 
 from collections.abc import Callable, Iterator
@@ -15,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradeflow.llm.corpus import KEY, KEY_SCHEMA, shuffle_partitions
@@ -62,10 +64,14 @@ class Segment(NamedTuple):
     crowded: bool
 
 
-def with_shared_segments(texts: DataFrame, units: Units, window: int, max_group: int) -> DataFrame:
+def with_shared_segments(
+    texts: DataFrame, units: Units, window: int, max_group: int, *, within_documents: bool
+) -> DataFrame:
     """The `keyed_texts` that may hold a repeated window, each with its `Segment` list ``parts``.
 
     A window is ``window`` units long, and no anchor has more than ``max_group`` originals.
+    ``within_documents`` says whether a repeat under the same id counts. If it does, every repeated
+    window meets one of its copies; if not, one under a lower id, where there is any.
     """
     if not 2 <= window <= MAX_WINDOW or max_group < 1:
         raise ValueError(f"the length must be from 2 to {MAX_WINDOW}, and max_group positive")
@@ -73,7 +79,8 @@ def with_shared_segments(texts: DataFrame, units: Units, window: int, max_group:
 
     def anchored(rows: DataFrame, slack: int) -> DataFrame:
         cut = partial(_cut_segments, units=units, window=window, gram=window - slack)
-        route = partial(_route, rows.mapInArrow(cut, _SEGMENT_SCHEMA), window, max_group)
+        segments = rows.mapInArrow(cut, _SEGMENT_SCHEMA)
+        route = partial(_route, segments, window, max_group, within_documents)
         return materialize_outcome(spark, route)
 
     def refined(rows: DataFrame, slack: int) -> DataFrame:
@@ -133,7 +140,7 @@ def _cut_segments(
             for start, parts in zip(bounds[:-1], tuple_lists(block["parts"]), strict=True):
                 for segment in map(Segment._make, parts):
                     first = start + segment.first
-                    wanted[first : first + segment.count * segment.repeats] = segment.crowded
+                    wanted[first : first + segment.count * segment.repeats] |= segment.crowded
         for found in segmenter.segments(hashes, wanted):
             rows = np.searchsorted(bounds, found["first"], "right") - 1
             found["first"] -= bounds[rows]
@@ -142,37 +149,72 @@ def _cut_segments(
             yield pa.record_batch(keys | found | places)
 
 
-def _route(segments: DataFrame, window: int, max_group: int) -> DataFrame:
-    """Per document, the segments whose anchor occurs more than once."""
+def _route(segments: DataFrame, window: int, max_group: int, within_documents: bool) -> DataFrame:
+    """Per document, the segments that have others to meet or are to be anchored again.
+
+    A segment of which both is true is listed twice.
+    """
     segments = materialize(segments)
-    copies = F.sum(F.least("repeats", F.lit(2))).alias("copies")
-    repeated = segments.groupBy("anchor").agg(copies).where("copies > 1")
+    repeated = segments.groupBy("anchor").agg(_copies()).where("copies > 1").select("anchor")
     segments = materialize(lookup(segments, materialize(repeated), ["anchor"]))
+    grouped = lookup(segments, _groups(segments, max_group), ["anchor", "content"])
 
-    place = F.struct(*KEY, "first")
-    variants = segments.groupBy("anchor", "content").agg(
-        F.min(place).alias("original"), F.max("doc").alias("last_doc")
-    )
-    variants = materialize(variants)
-    anchors = variants.groupBy("anchor").agg(
-        F.min("original").alias("owner"),
-        F.max("last_doc").alias("last_doc"),
-        F.count("*").alias("variants"),
+    is_original = _place() == F.col("original")
+    stands_for_rest = is_original if within_documents else F.col("doc") == F.col("original.doc")
+    listings = F.array(
+        F.when(F.col("copies") > 1, False), F.when(F.col("given_up") & stands_for_rest, True)
     )
-    routes = lookup(variants.drop("last_doc"), anchors, ["anchor"])
+    listed = grouped.withColumn("crowded", F.explode(listings)).where("crowded IS NOT NULL")
+    one_period_is_enough = F.col("crowded") & F.lit(within_documents)
 
     # Powers of two, so that the neighbouring anchors of a much copied passage mostly agree.
     doublings = F.greatest(F.ceil(F.log2(F.col("copies") / max_group)), F.lit(0))
     slices = F.least(F.pow(2, doublings), F.lit(shuffle_partitions(segments))).cast("int")
     stretch = F.floor(F.col("owner.first") / (window * _WINDOWS_PER_HOME))
-    routed = lookup(segments, routes, ["anchor", "content"]).select(
+    routed = listed.select(
         *KEY,
-        *_PLACE,
+        "first",
+        "count",
+        F.when(F.col("given_up"), 0).otherwise(F.col("offset")).alias("offset"),
+        F.when(one_period_is_enough, 1).otherwise(F.col("repeats")).alias("repeats"),
         F.xxhash64("owner.doc", "owner.version", stretch, slices).alias("home"),
-        (place == F.col("original")).alias("original"),
+        is_original.alias("original"),
         slices.alias("slices"),
         (F.col("doc") > F.col("owner.doc")).alias("has_earlier"),
         (F.col("doc") < F.col("last_doc")).alias("has_later"),
-        (F.col("variants") > max_group).alias("crowded"),
+        "crowded",
     )
     return per_document(routed, *Segment._fields)
+
+
+def _groups(segments: DataFrame, max_group: int) -> DataFrame:
+    """Per anchor and content: its ``original``, and the group of segments that it is to meet.
+
+    That is all of the anchor or, if the anchor is ``given_up``, those of the same content. A group
+    has an ``owner``, which is its first segment, a ``last_doc`` and a number of ``copies``.
+    """
+    last_doc = F.max("last_doc").alias("last_doc")
+    variants = segments.groupBy("anchor", "content").agg(
+        F.min(_place()).alias("owner"), F.max("doc").alias("last_doc"), _copies()
+    )
+    variants = materialize(variants)
+    of_anchor = F.struct(F.min("owner").alias("owner"), last_doc, F.sum("copies").alias("copies"))
+    anchors = variants.groupBy("anchor").agg(
+        of_anchor.alias("of_anchor"), (F.count("*") > max_group).alias("given_up")
+    )
+    of_content = F.struct("owner", "last_doc", "copies")
+    group = F.when(F.col("given_up"), of_content).otherwise(F.col("of_anchor"))
+    return (
+        lookup(variants, anchors, ["anchor"])
+        .withColumn("group", group)
+        .select("anchor", "content", F.col("owner").alias("original"), "given_up", "group.*")
+    )
+
+
+def _place() -> Column:
+    return F.struct(*KEY, "first")
+
+
+def _copies() -> Column:
+    """How many segments there are, with a periodic one counted as two."""
+    return F.sum(F.least("repeats", F.lit(2))).alias("copies")

@@ -76,7 +76,9 @@ def remove_repeated_passages(
     spark, texts = docs.sparkSession, keyed_texts(docs)
 
     def repeated_spans() -> DataFrame:
-        wanted = with_shared_segments(texts, _word_hashes, min_words, max_group)
+        wanted = with_shared_segments(
+            texts, _word_hashes, min_words, max_group, within_documents=False
+        )
         cut = partial(_cut_passages, window=min_words)
         passages = materialize(map_to_rows(wanted, cut, _PASSAGE_SCHEMA))
         size = passages.where("is_reference").agg(F.sum(F.col("end") - F.col("start"))).first()[0]

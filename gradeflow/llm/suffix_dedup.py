@@ -61,7 +61,9 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 400, max_group: int
     spark, texts = docs.sparkSession, keyed_texts(docs)
 
     def repeated_spans() -> DataFrame:
-        wanted = with_shared_segments(texts, _byte_hashes, min_bytes, max_group)
+        wanted = with_shared_segments(
+            texts, _byte_hashes, min_bytes, max_group, within_documents=True
+        )
         suffixes = wanted.agg(F.sum(F.size("parts"))).first()[0] or 0
         buckets = max(2 * min_bytes * suffixes // _BYTES_IN_MEMORY, shuffle_partitions(texts))
         sort = partial(_sorted_runs, window=min_bytes, buckets=buckets)
@@ -154,7 +156,8 @@ def _split_copies(entries: Iterable[Entry]) -> tuple[list[Entry], list[tuple]]:
 def _overlaps(run: list[Entry], window: int) -> Iterator[tuple]:
     """For each entry, how far to the left and right it matches others over ``window`` bytes.
 
-    The common prefix with later entries only shrinks, so the look ahead ends with the anchor.
+    The common prefix with later entries only shrinks, so the look ahead ends with the anchor. An
+    entry without a lead-in matches nothing further than it matches its neighbours.
     """
     lead_lengths = [len(label) - _ORIGIN_BYTES for _, _, label in run]
     lead_ins = [int.from_bytes(label[_ORIGIN_BYTES:], "big") for _, _, label in run]
@@ -171,6 +174,8 @@ def _overlaps(run: list[Entry], window: int) -> Iterator[tuple]:
             if left + right >= window:
                 for entry in (one, other):
                     lefts[entry], rights[entry] = max(lefts[entry], left), max(rights[entry], right)
+            if not lead_lengths[one]:
+                break
         if rights[one]:
             yield label, lefts[one], rights[one]
 

@@ -14,13 +14,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gradeflow.llm import queries
+from gradeflow.llm.anchors import with_shared_segments
+from gradeflow.llm.corpus import keyed_texts
 from gradeflow.llm.kernels import suffix_runs
 from gradeflow.llm.kernels.arrays import mix
 from gradeflow.llm.kernels.minimizers import Segmenter
 from gradeflow.llm.kernels.suffix_automaton import build_automaton, earlier_spans
 from gradeflow.llm.sql import WORDS_LEFT_AFTER_EARLIER_WINDOWS
 from gradeflow.llm.substring_dedup import remove_repeated_passages
-from gradeflow.llm.suffix_dedup import remove_repeated_bytes
+from gradeflow.llm.suffix_dedup import _byte_hashes, remove_repeated_bytes
 from tests.llm.support import documents, edited, given_rows, prose, runs_of
 from tests.support import given_tables, values
 
@@ -70,6 +72,8 @@ def rows():
     texts += [prose("copy", 30)] * 25 + ["ha " * 200, "ha ho " * 90, "ha " * 9, "z" * 5000]
     texts += [" ".join(chance.choices("ab", k=chance.randrange(90))) for _ in range(30)]
     texts += [very_long + " " + base, very_long[400_000:], base.replace(" ", "\xa0"), "", " ", None]
+    texts += [f"{prose(n, 2)} {'tra la la ' * (3 + n % 7)}{prose(-n, 2)}" for n in range(50, 70)]
+    texts += [f"{prose(n % 5, 3)} {boilerplate} {prose(n % 3, 2)} " * 2 for n in range(20)]
     twice = prose("twice", 40)
     odd = [(None, base), (None, prose("a", 30)), (None, prose("a", 31)), (-3, base[200:])]
     return [*enumerate(texts), *odd, (900, twice), (900, twice), (900, twice + " " + boilerplate)]
@@ -147,6 +151,15 @@ def test_the_loser_tree_sorts_and_matches_no_byte_twice(runs):
     assert sum(matched) == sum(shared) - sum(entry[0] for run in decoded for entry in run)
 
 
+def test_periodic_text_under_a_crowded_anchor_is_not_unrolled(spark):
+    rows = [(n, f"{prose(n, 3)} {'ha ho ' * 500}{prose(-n, 3)}") for n in range(1, 21)]
+    texts = keyed_texts(documents(spark, rows))
+    found = with_shared_segments(texts, _byte_hashes, 24, 2, within_documents=True).collect()
+    assert len(found) == len(rows)
+    assert any(part["count"] == 1 for row in found for part in row.parts)
+    assert max(len(row.parts) for row in found) < 60
+
+
 def test_periodic_text_makes_few_segments():
     units = mix(np.arange(300_000, dtype=np.uint64) % 3 + 1)
     (found,) = Segmenter(400, 200).segments(units, np.ones(len(units), bool))
