@@ -6,16 +6,19 @@ name, so their order does not matter and extra ones are ignored.
 
 import csv
 from collections import defaultdict
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from gradeflow.functions.numbers import parse_id
 from gradeflow.operators.coercion import InputLayout, coerce
+from gradeflow.operators.joins import lookup
 from gradeflow.schemas import ASSESSMENTS, DEFAULT_STUDENT, ID, TEXT, WEIGHTS, schema_of
 from gradeflow.sources.files import Location, literal_path
 from gradeflow.sources.workspace import materialize
@@ -46,6 +49,7 @@ WEIGHT_LAYOUT = InputLayout(
 # The lines of a folder's second file are numbered from here, those of its third from twice this.
 _LINES_PER_FILE = 10**10
 _MAX_HEADER_BYTES = 1 << 16
+_HEADERS_AT_ONCE = 16
 _CELL = r'(?:"(?:[^"]++|"")*+"[^,]*+|[^",][^,]*+|)'
 
 
@@ -54,11 +58,10 @@ class UnreadableSheetError(ValueError):
 
 
 class _Form(NamedTuple):
-    """How a file is laid out. ``line_offset`` is None if it numbers its own lines."""
+    """How a file is laid out. All files of one form are read by one scan."""
 
     header: tuple[str, ...]
     line_end: str
-    line_offset: int | None
 
 
 def read_weight_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -101,12 +104,13 @@ def read_sheet(
     files = Location(spark, path).entries()
     if not files:
         raise FileNotFoundError(f"there is no sheet at {path}")
-    alike = defaultdict(list)
-    for file_no, file in enumerate(files):
-        form = _form_of(spark, file, file_no)
+    with ThreadPoolExecutor(_HEADERS_AT_ONCE) as pool:
+        forms = list(pool.map(partial(_form_of, spark), files))
+    alike = defaultdict(dict)
+    for file_no, (file, form) in enumerate(zip(files, forms, strict=True)):
         if absent := [name for name in columns if name not in (*form.header, *defaults)]:
             raise UnreadableSheetError(f"{file} lacks the columns {absent}")
-        alike[form].append(file)
+        alike[form][file] = file_no * _LINES_PER_FILE
 
     def cell(name: str, header: Sequence[str]) -> Column:
         given = F.col(f"cell_{header.index(name)}") if name in header else F.lit(defaults[name])
@@ -130,29 +134,47 @@ def write_sheet(rows: DataFrame, path: str) -> None:
     rows.write.options(header=True, **CSV_DIALECT).csv(path)
 
 
-def _form_of(spark: SparkSession, file: str, file_no: int) -> _Form:
+def _form_of(spark: SparkSession, file: str) -> _Form:
     first_line, _, rest = Location(spark, file).first_line(2 * _MAX_HEADER_BYTES).partition("\r")
     if len(first_line.encode()) > _MAX_HEADER_BYTES:
         raise UnreadableSheetError(f"the header of {file} is longer than {_MAX_HEADER_BYTES} bytes")
-    header = tuple(next(csv.reader([first_line])))
-    line_offset = None if "line_no" in header else file_no * _LINES_PER_FILE
-    return _Form(header, "\r" if rest else "\n", line_offset)
+    return _Form(tuple(next(csv.reader([first_line]))), "\r" if rest else "\n")
 
 
-def _scan(spark: SparkSession, files: Sequence[str], form: _Form) -> DataFrame:
-    """The data lines of files of one form, each with its number and whether it is sound."""
-    lines = _split_lines(spark, files, form)
-    if form.line_offset is None:
+def _scan(spark: SparkSession, offsets: Mapping[str, int], form: _Form) -> DataFrame:
+    """The data lines of files of one form, each with its number and whether it is sound.
+
+    ``offsets`` names the files, and for each the number from which unnumbered lines count.
+    """
+    lines = _split_lines(spark, list(offsets), form)
+    if "line_no" in form.header:
         written = F.col(f"cell_{form.header.index('line_no')}")
         lines = lines.where(~written.eqNullSafe("line_no")).withColumn("line_no", parse_id(written))
     else:
-        # A file whose cells may span lines is read by one task, from top to bottom.
-        lines = lines.withColumn("line_no", F.monotonically_increasing_id() + form.line_offset)
-        lines = lines.where(F.col("line_no") > form.line_offset)
+        lines = _numbered_by_position(lines, offsets)
     fits = F.col("source_text").rlike(rf"\A{_CELL}(?:,{_CELL}){{0,{len(form.header) - 1}}}+\z")
     return lines.withColumn("well_formed", fits.eqNullSafe(True) & F.col("line_no").isNotNull())
 
 
+def _numbered_by_position(lines: DataFrame, offsets: Mapping[str, int]) -> DataFrame:
+    """The lines below each file's header, with a ``line_no`` that counts from the file's offset."""
+    # A file whose cells may span lines is read by one task, from top to bottom.
+    placed = lines.withColumn("place", F.monotonically_increasing_id())
+    if len(offsets) == 1:
+        placed = placed.withColumns({"top": F.lit(0), "offset": F.lit(*offsets.values())})
+    else:
+        # Spark gives the name as in a URI, where a plus sign stands for itself.
+        name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+        placed = materialize(placed.withColumn("file", name))
+        names = [file.rpartition("/")[2] for file in offsets]
+        files = pa.table({"file": names, "offset": list(offsets.values())})
+        tops = placed.groupBy("file").agg(F.min("place").alias("top"))
+        tops = tops.join(lines.sparkSession.createDataFrame(files), "file")
+        placed = lookup(placed, tops, ["file"])
+    position = F.col("place") - F.col("top")
+    return placed.where(position > 0).withColumn("line_no", position + F.col("offset"))
+
+
 def _split_lines(spark: SparkSession, files: Sequence[str], form: _Form) -> DataFrame:
     """The cells, by position, and the ``source_text`` of every line that is not blank.
 

@@ -1,5 +1,7 @@
 """Reading hand-kept CSV files. The damaged ones are made up for the tests."""
 
+from unittest import mock
+
 import pytest
 
 from gradeflow.schemas import ID, TEXT, schema_of
@@ -51,6 +53,25 @@ def test_files_of_a_folder_follow_in_name_order_each_under_its_own_header(spark,
     assert [text for _, text in lines] == ["first", "second", "third"]
 
 
+def test_many_unnumbered_files_share_one_scan_and_keep_their_own_numbers(spark, tmp_path):
+    names = sorted(f"{stem}{n}.csv" for stem in ("a b", "a+b", "a%20b", "é [x]") for n in range(10))
+    expected = []
+    for file_no, name in enumerate(names):
+        lines = {file_no * 10**10 + n: f"{name}:{n}" for n in range(1, file_no % 4 + 1)}
+        (tmp_path / name).write_text("\n".join(["a", *lines.values()]), encoding="utf-8")
+        expected += lines.items()
+    with mock.patch.object(sheets, "_split_lines", wraps=sheets._split_lines) as scan:
+        assert values(read_sheet(spark, str(tmp_path), ["a"])) == expected
+    assert scan.call_count == 1
+
+
+def test_one_damaged_file_among_alike_ones_spoils_the_sheet(spark, tmp_path):
+    (tmp_path / "1.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "2.csv").write_text("a,b\n1,2\n7,5,3\n")
+    with pytest.raises(UnreadableSheetError, match="line 10000000002"):
+        read_sheet(spark, str(tmp_path), ["a"])
+
+
 def test_a_written_sheet_reads_back_unchanged(spark, tmp_path):
     texts = [name for name in NAMES if name != ""] + ["line_no", "\N{REPLACEMENT CHARACTER}", '"']
     rows = [{"line_no": 10 * number, "a": text} for number, text in enumerate(texts)]
