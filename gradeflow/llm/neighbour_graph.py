@@ -7,6 +7,7 @@ vector travels to a block once, however many of the block's neighbourhoods it is
 """
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -116,6 +117,32 @@ def random_nodes(seed: str, count: int, size: int) -> Column:
     return F.transform(starts, lambda start: start + F.pmod(F.xxhash64(seed, start), F.lit(width)))
 
 
+def best_neighbours(
+    portions: Iterable[pa.RecordBatch], degree: int, block_size: int
+) -> pa.RecordBatch:
+    """The best ``neighbours`` of each node of one block, and how many of them are new.
+
+    A hub gets offers from every block of the graph. They are folded in a portion at a time and
+    in any order, so no more than one portion and the best so far are ever held.
+    """
+    best: list[list[np.ndarray]] = []
+    for portion in portions:
+        nodes, bounds = from_lists(portion["nodes"])
+        is_new = portion["is_new"].to_numpy(zero_copy_only=False)[owners_of(bounds)]
+        met = [nodes, *(from_lists(portion[name])[0] for name in ("neighbours", "scores")), is_new]
+        nodes, neighbours, scores, is_new = map(np.concatenate, zip(*best, met, strict=True))
+        old_first = np.argsort(is_new, kind="stable")
+        ranked = (values[old_first] for values in (nodes % block_size, neighbours, scores))
+        kept = old_first[best_per_owner(*ranked, degree)]
+        best = [[values[kept] for values in (nodes, neighbours, scores, is_new)]]
+    ((nodes, neighbours, scores, is_new),) = best
+    firsts = run_starts(nodes)
+    lists = [to_lists(values, np.append(firsts, len(nodes))) for values in (neighbours, scores)]
+    replaced = np.add.reduceat(is_new.astype(np.int64), firsts)
+    names = ["node", "neighbours", "scores", "replaced"]
+    return pa.record_batch([nodes[firsts], *lists, replaced], names)
+
+
 def _with_itself(*links: Column | str) -> Column:
     return F.array_distinct(F.concat(F.array("node"), *links)).alias("links")
 
@@ -142,8 +169,15 @@ def _descend(index: NeighbourIndex, points: DataFrame, graph: DataFrame, degree:
     introduce = partial(_introduce, degree=degree, block_size=index.block_size)
     gathered = index.with_block(index.links).groupBy("block").cogroup(vectors)
     offers = gathered.applyInArrow(introduce, _OFFERS_SCHEMA)
-    met = index.with_block(graph).groupBy("block").cogroup(offers.groupBy("block"))
-    return met.applyInArrow(partial(_choose, degree=degree), _GRAPH_SCHEMA)
+    owners = F.array_repeat("node", F.size("neighbours")).alias("nodes")
+    held = index.with_block(graph).select("block", owners, "neighbours", "scores")
+    met = held.withColumn("is_new", F.lit(False)).union(offers.withColumn("is_new", F.lit(True)))
+    keep_best = partial(best_neighbours, degree=degree, block_size=index.block_size)
+
+    def choose(portions: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield keep_best(portions)
+
+    return met.groupBy("block").applyInArrow(choose, _GRAPH_SCHEMA)
 
 
 def _introduce(
@@ -179,17 +213,3 @@ def _introduce(
     lists = [to_lists(values, bounds) for values in (to, of, scores)]
     blocks = to[bounds[:-1]] // block_size
     return pa.table([blocks, *lists], ["block", "nodes", "neighbours", "scores"])
-
-
-def _choose(graph: pa.Table, offers: pa.Table, *, degree: int) -> pa.Table:
-    old, bounds = from_lists(graph["neighbours"])
-    nodes = np.append(graph["node"].to_numpy()[owners_of(bounds)], from_lists(offers["nodes"])[0])
-    neighbours = np.append(old, from_lists(offers["neighbours"])[0])
-    scores = np.append(from_lists(graph["scores"])[0], from_lists(offers["scores"])[0])
-    kept = best_per_owner(nodes - nodes.min(), neighbours, scores, degree)
-    firsts = run_starts(nodes[kept])
-    bounds = np.append(firsts, len(kept))
-    lists = [to_lists(values[kept], bounds) for values in (neighbours, scores)]
-    replaced = np.add.reduceat((kept >= len(old)).astype(np.int64), firsts)
-    names = ["node", "neighbours", "scores", "replaced"]
-    return pa.table([nodes[kept[firsts]], *lists, replaced], names)

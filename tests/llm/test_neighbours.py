@@ -1,13 +1,14 @@
 """Graph search, against scoring every row."""
 
 import math
+from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from gradeflow.llm import queries
-from gradeflow.llm.neighbour_graph import build_index
+from gradeflow.llm.neighbour_graph import best_neighbours, build_index
 from gradeflow.llm.neighbour_recall import measure_recall
 from gradeflow.llm.neighbour_search import search
 from gradeflow.sources.workspace import materialize
@@ -55,6 +56,21 @@ def test_a_sparse_graph_serves_clusters_unequal_lengths_and_a_third_of_copies(sp
     assert measure_recall(index, asked, found.where("rank > 1"), k=5) <= 0.8
 
 
+def test_the_offers_to_a_hub_are_folded_alike_in_any_order():
+    def portion(nodes, neighbours, scores, is_new):
+        lists = {"nodes": [nodes], "neighbours": [neighbours], "scores": [scores]}
+        return pa.record_batch(lists | {"is_new": [is_new]})
+
+    held = portion([8, 8, 9], [1, 2, 1], [5.0, 1.0, 2.0], is_new=False)
+    offered_again = portion([8, 8], [1, 4], [5.0, 3.0], is_new=True)
+    tied = portion([8, 9], [3, 8], [3.0, 7.0], is_new=True)
+    for portions in permutations([held, offered_again, tied]):
+        assert best_neighbours(portions, degree=2, block_size=4).to_pylist() == [
+            {"node": 8, "neighbours": [1, 3], "scores": [5.0, 3.0], "replaced": 1},
+            {"node": 9, "neighbours": [8, 1], "scores": [7.0, 2.0], "replaced": 1},
+        ]
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_lower_id(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (4, [2.0, 5.0]), (3, [2.0]), (2, [-1.0, 0.0])]
