@@ -1,6 +1,14 @@
-"""Measuring how many of the true nearest neighbours a graph search has found."""
+"""Measuring how many of the true nearest neighbours a graph search finds, and holding it to that.
 
+A beam of fixed width finds less as a table grows. A bounded number of the queries are therefore
+also answered by brute force, and the search is repeated with a wider beam while it misses too much.
+"""
+
+import math
+import warnings
 from collections.abc import Iterator
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -9,8 +17,47 @@ from pyspark.sql import functions as F
 
 from gradeflow.llm.kernels.arrays import to_matrix
 from gradeflow.llm.neighbour_graph import NeighbourIndex, usable_vectors
+from gradeflow.llm.neighbour_search import search
 from gradeflow.operators.joins import with_keys_of
-from gradeflow.sources.workspace import materialize
+from gradeflow.sources.workspace import materialize, materialize_outcome
+
+
+class MeasuredSearch(NamedTuple):
+    """The rows that `search` has ``found``, their measured ``recall``, and the ``beam`` it took."""
+
+    found: DataFrame
+    recall: float
+    beam: int
+
+
+def search_with_recall(
+    index: NeighbourIndex,
+    queries: DataFrame,
+    k: int,
+    min_recall: float = 0.92,
+    beam: int = 256,
+    max_beam: int = 4096,
+    max_probes: int = 256,
+) -> MeasuredSearch:
+    """`search` for all queries, doubling the beam until `measure_recall` reaches ``min_recall``.
+
+    The default leaves room for the sampling error of the probes above a true recall of 0.9. Start
+    later searches of the same index from the beam returned. ``max_beam`` bounds a task's memory;
+    if even that is too narrow, the last result comes with a warning, and the index needs a higher
+    degree. Odd rows and empty tables are treated as by `search`.
+    """
+    if not 0 <= min_recall <= 1 or min(k, beam, max_probes) < 1:
+        raise ValueError("min_recall must be a share, and k, beam and max_probes positive")
+    nearest, widest = _true_nearest(index, queries, k, max_probes), min(max_beam, index.size)
+    while True:
+        found = materialize_outcome(queries.sparkSession, partial(search, index, queries, k, beam))
+        recall = _share_found(found, nearest)
+        if recall >= min_recall or beam >= widest:
+            break
+        beam = min(2 * beam, widest)
+    if recall < min_recall:
+        warnings.warn(f"recall is only {recall:.3f} with the widest beam, {beam}", stacklevel=2)
+    return MeasuredSearch(found, recall, beam)
 
 
 def measure_recall(
@@ -21,6 +68,15 @@ def measure_recall(
     At most ``max_probes`` of the queries, drawn repeatably, are broadcast and scored against every
     indexed row. If there is nothing to find, the recall is 1.
     """
+    return _share_found(found, _true_nearest(index, queries, k, max_probes))
+
+
+def _share_found(found: DataFrame, nearest: DataFrame) -> float:
+    total = nearest.count()
+    return with_keys_of(found, nearest, ["query_id", "vec_id"]).count() / total if total else 1.0
+
+
+def _true_nearest(index: NeighbourIndex, queries: DataFrame, k: int, max_probes: int) -> DataFrame:
     drawn = usable_vectors(queries).orderBy(F.xxhash64("vec_id")).limit(max_probes).toArrow()
     width = index.dimensions
     probes = queries.sparkSession.sparkContext.broadcast(
@@ -40,9 +96,9 @@ def measure_recall(
                 }
             )
 
-    scored = index.rows.mapInArrow(best_of_each_batch, "query_id long, vec_id long, score double")
+    # Every batch reports its best for every probe, so small files are read together.
+    rows = index.rows.coalesce(math.ceil(index.size / index.block_size) or 1)
+    scored = rows.mapInArrow(best_of_each_batch, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     ranked = scored.where("vec_id <> query_id").withColumn("rank", rank)
-    nearest = materialize(ranked.where(F.col("rank") <= k))
-    total = nearest.count()
-    return with_keys_of(found, nearest, ["query_id", "vec_id"]).count() / total if total else 1.0
+    return materialize(ranked.where(F.col("rank") <= k))

@@ -11,7 +11,7 @@ from gradeflow.llm.licenses import find_licenses
 from gradeflow.llm.mixing import plan_mix
 from gradeflow.llm.near_dedup import duplicate_classes
 from gradeflow.llm.neighbour_graph import build_index
-from gradeflow.llm.neighbour_search import search
+from gradeflow.llm.neighbour_recall import search_with_recall
 from gradeflow.llm.quality import QualityModel, fit_quality_model, score_quality
 from gradeflow.llm.substring_dedup import remove_repeated_passages
 from gradeflow.llm.suffix_dedup import remove_repeated_bytes
@@ -81,7 +81,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth embedding, the 20 others with the largest inner product found."""
     embeddings = table(spark, data_dir, "embeddings")
-    return search(build_index(embeddings), embeddings.where(F.col("vec_id") % 20 == 0), k=20)
+    asked = embeddings.where(F.col("vec_id") % 20 == 0)
+    return search_with_recall(build_index(embeddings), asked, k=20).found
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

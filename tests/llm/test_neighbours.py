@@ -9,7 +9,7 @@ import pytest
 
 from gradeflow.llm import queries
 from gradeflow.llm.neighbour_graph import best_neighbours, build_index
-from gradeflow.llm.neighbour_recall import measure_recall
+from gradeflow.llm.neighbour_recall import measure_recall, search_with_recall
 from gradeflow.llm.neighbour_search import search
 from gradeflow.sources.workspace import materialize
 from tests.llm.support import given_rows
@@ -56,6 +56,18 @@ def test_a_sparse_graph_serves_clusters_unequal_lengths_and_a_third_of_copies(sp
     assert measure_recall(index, asked, found.where("rank > 1"), k=5) <= 0.8
 
 
+def test_a_beam_that_misses_too_much_is_widened_or_reported(spark):
+    vectors = np.random.default_rng(1).normal(size=(3000, 32))
+    table = embeddings(spark, list(enumerate(vectors.tolist())))
+    index, asked = build_index(table, degree=8), table.where("vec_id % 20 = 0")
+    with pytest.warns(UserWarning, match="widest beam, 22"):
+        narrow = search_with_recall(index, asked, k=10, min_recall=0.9, beam=22, max_beam=22)
+    wide = search_with_recall(index, asked, k=10, min_recall=0.9, beam=22)
+    assert narrow.recall < 0.9 <= wide.recall
+    assert wide.beam > narrow.beam
+    assert recall(values(wide.found), vectors, 10) == pytest.approx(wide.recall)
+
+
 def test_the_offers_to_a_hub_are_folded_alike_in_any_order():
     def portion(nodes, neighbours, scores, is_new):
         lists = {"nodes": [nodes], "neighbours": [neighbours], "scores": [scores]}
@@ -85,3 +97,5 @@ def test_either_table_may_be_empty(spark):
     empty, single = embeddings(spark, []), embeddings(spark, [(1, [1.0])])
     assert values(search(build_index(empty), single, k=3)) == []
     assert values(search(build_index(single), empty, k=3)) == []
+    found, share, _ = search_with_recall(build_index(empty), empty, k=3)
+    assert (values(found), share) == ([], 1.0)
