@@ -19,7 +19,7 @@ from gradeflow.sources import feed, sheets
 from gradeflow.sources.buckets import Selection
 from gradeflow.sources.files import Location
 from gradeflow.sources.store import Draft, Snapshot, Store
-from gradeflow.sources.workspace import materialize
+from gradeflow.sources.workspace import materialize, short_lived_steps
 
 log = logging.getLogger(__name__)
 
@@ -88,6 +88,7 @@ def optional_overrides(spark: SparkSession, path: str | None, student: int) -> D
         return None
 
 
+@short_lived_steps()
 def load(
     store: Store, inputs: Inputs, name: str | None = None, at: datetime | None = None
 ) -> Snapshot:
@@ -96,6 +97,8 @@ def load(
     A load that fails or is stopped changes nothing and can simply be started again. Give it a
     ``name`` to make that safe even when it is unknown whether it finished: a name that has been
     published is not applied twice. ``at`` is the time put on alerts, by default now.
+
+    The decoded copy of the inputs leaves the shared folder when the load ends, well or badly.
     """
     draft = store.draft()
     if name is not None:
@@ -113,6 +116,7 @@ def load(
     return draft.publish()
 
 
+@short_lived_steps()
 def load_weights(store: Store, path: str) -> Snapshot:
     """Replace all stored weights with a sheet, even those of courses that it leaves out."""
     draft = store.draft()

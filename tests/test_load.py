@@ -15,6 +15,7 @@ from gradeflow.plans.load import (
 )
 from gradeflow.plans.setup import create_tables
 from gradeflow.schemas import STORED_TABLES
+from gradeflow.sources import workspace
 from gradeflow.sources.sheets import UnreadableSheetError
 from gradeflow.sources.store import Draft, Store
 from gradeflow.streaming.ingest import ingest_stream
@@ -35,6 +36,18 @@ def announced(store):
     return [grade for _, grade in values(store.read("historico_alertas"), "id_alerta", "nota_nova")]
 
 
+def test_a_load_leaves_no_copy_of_its_inputs_behind(store, inbox, tmp_path, monkeypatch):
+    inbox.deliver(graded("P1", 9))
+    inbox.correct(("T1", 8))
+    inbox.weigh("C", 0.5)
+    of_another_job = tmp_path / "shared" / "step-of-another-job"
+    of_another_job.mkdir(parents=True)
+    monkeypatch.setattr(workspace, "_shared_folder", lambda _: str(of_another_job.parent))
+    loaded = load(store, inbox.inputs)
+    assert list(of_another_job.parent.iterdir()) == [of_another_job]
+    assert values(loaded.read("avaliacoes"), "prova", "nota_obtida") == [("P1", 9), ("T1", 8)]
+
+
 def test_the_last_item_wins_whole_and_corrections_beat_the_feed(store, inbox):
     inbox.deliver(graded("P1", 9), graded("P2", 9), graded("T1", 9), graded("P1", 4))
     inbox.deliver({"PROVA": "P2", "CODDISC": None, "SITUACAO": "Trancado"})
