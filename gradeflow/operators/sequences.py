@@ -109,6 +109,36 @@ class SlicedGroups(Groups):
         )
 
 
+@dataclass(frozen=True)
+class GroupSplit:
+    """Which groups are too ``large`` for one task, if any.
+
+    These are the two halves of `per_group`, for jobs that look for large groups while they do
+    something else.
+    """
+
+    group: Sequence[str]
+    large: DataFrame | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, group: Sequence[str]) -> "GroupSplit":
+        """Recognise the large groups in a sample of ``rows``."""
+        limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, str(_DEFAULT_MAX_GROUP_ROWS)))
+        share = min(1.0, _SAMPLED_ROWS / limit)
+        sample = rows.select(*group).sample(share, seed=0)
+        large = sample.groupBy(*group).count().where(F.col("count") > limit * share).select(*group)
+        return cls(group, None if large.isEmpty() else materialize(large))
+
+    def run(self, rows: DataFrame, job: Callable[[DataFrame, Groups], DataFrame]) -> DataFrame:
+        """Run ``job`` on the ordinary groups and on the large ones, and unite the results."""
+        group = self.group
+        if self.large is None:
+            return job(rows.repartition(*group), Groups(group))
+        ordinary = lookup(rows, self.large, group, "anti").repartition(*group)
+        oversized = lookup(rows, self.large, group, "semi")
+        return job(ordinary, Groups(group)).unionByName(job(oversized, SlicedGroups(group)))
+
+
 def per_group(
     rows: DataFrame,
     group: Sequence[str],
@@ -120,16 +150,7 @@ def per_group(
     The group columns must not be null. Large groups are recognised in a sample of ``rows``, or
     of ``sized_by`` if that table is cheaper to read and its groups are about as large.
     """
-    limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, str(_DEFAULT_MAX_GROUP_ROWS)))
-    share = min(1.0, _SAMPLED_ROWS / limit)
-    sample = (rows if sized_by is None else sized_by).select(*group).sample(share, seed=0)
-    large = sample.groupBy(*group).count().where(F.col("count") > limit * share).select(*group)
-    if large.isEmpty():
-        return job(rows.repartition(*group), Groups(group))
-    large = materialize(large)
-    ordinary = lookup(rows, large, group, "anti").repartition(*group)
-    oversized = lookup(rows, large, group, "semi")
-    return job(ordinary, Groups(group)).unionByName(job(oversized, SlicedGroups(group)))
+    return GroupSplit.of(rows if sized_by is None else sized_by, group).run(rows, job)
 
 
 def number_rows(

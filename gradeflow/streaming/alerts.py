@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gradeflow.operators.joins import lookup
-from gradeflow.operators.sequences import Groups, per_group
+from gradeflow.operators.sequences import Groups, GroupSplit
 from gradeflow.operators.upsert import ITEM_ORDER, fully_keyed, latest
 from gradeflow.schemas import ASSESSMENT_KEY, ID
 from gradeflow.session import concurrently
@@ -57,10 +57,14 @@ def _announce(draft: Draft, items: DataFrame, set_aside_late: bool) -> None:
         if LAST_GRADES not in draft:
             draft.replace(LAST_GRADES, _stored_grades(draft.read("avaliacoes")), "id_aluno")
 
-    students, _ = concurrently(draft.spark, partial(Selection.of, items), start_from_store)
+    def known_grades() -> DataFrame:
+        students, _ = concurrently(draft.spark, partial(Selection.of, items), start_from_store)
+        return draft.read(LAST_GRADES, students)
+
     keyed = items.where(fully_keyed(ASSESSMENT_KEY))
-    walk = partial(_notable_steps, known=draft.read(LAST_GRADES, students))
-    steps = materialize(per_group(keyed, ASSESSMENT_KEY, walk))
+    find_large_keys = partial(GroupSplit.of, keyed, ASSESSMENT_KEY)
+    known, split = concurrently(draft.spark, known_grades, find_large_keys)
+    steps = materialize(split.run(keyed, partial(_notable_steps, known=known)))
     applied = draft.read(APPLIED_ITEMS) if APPLIED_ITEMS in draft else None
     blocks = items.withColumn("block", position_block()).groupBy(*_BLOCK)
     masks = blocks.agg(F.bit_or(position_bit()).alias("mask"))
