@@ -62,7 +62,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     ``benchmark`` has ``item_id`` and ``text``; it may be empty and may hold nulls and repeats. A
     leak has the ``item_id``, the ``similarity`` of the best alignment, which is 1 for an exact
     copy of the item or of 64 of its words, and ``end_word``, the number of the document's words up
-    to the end of that alignment. Null and empty texts have no leaks.
+    to the end of that alignment. Null and empty texts have no leaks, and long ones are searched
+    whole. Null ids are kept, repeated rows each get a result row, other columns are ignored, and
+    no documents give an empty result.
     """
     texts = keyed_texts(docs)
     leak = F.struct((-F.col("similarity")).alias("order"), "item_id", "similarity", "end_word")

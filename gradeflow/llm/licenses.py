@@ -62,7 +62,9 @@ def find_licenses(
     """Per document: ``doc_id`` and its ``matches``, each a ``license`` with its ``containment``.
 
     Args:
-        docs: the documents. Null, empty and very short texts match nothing.
+        docs: the documents. Null, empty and very short texts match nothing, and long ones are
+            searched whole. Null ids are kept, repeated rows each get a result row, other columns
+            are ignored, and an empty table gives an empty result.
         templates: the wordings to look for, each of at least three words.
         min_containment: the share of a template's shingles that a text must hold. Of the licenses
             of one family only the best is reported, or all that tie for best, ordered by name.

@@ -48,7 +48,8 @@ def plan_mix(
         Per document: ``doc_id``, ``size`` in words, its source's ``source_size`` and ``target``,
         the words ``taken``, ``copies`` and ``source``. A source misses its target by at most
         half a document. Documents without words are never taken. Repeated rows have the same
-        rank, and the sample may end between them.
+        rank, and the sample may end between them. Null ids are kept, other columns are ignored,
+        and an empty table gives an empty result.
     """
     plan = _allocate(docs, F.col("doc_id"), weights, share, max_copies, preference, seed)
     taken = (F.col("copies") * F.col("size")).alias("taken")

@@ -62,6 +62,8 @@ def duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataF
 
     Being a near duplicate is carried along chains. A text shorter than a shingle matches only the
     same words, and null and blank texts are one class. A class of null ids only has a null id.
+    Texts of any length are compared whole, repeated rows each get a result row, other columns are
+    ignored, and an empty table gives an empty result.
     """
     return _classified(docs, likeness).select("doc_id", F.col("kept.doc_id").alias("class_id"))
 

@@ -39,7 +39,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """Per document: ``doc_id`` and its ``findings``, ordered by start and then as in `KINDS`.
 
     A finding has ``kind``, ``start`` and ``end`` in code points, and ``base``. Findings may
-    overlap. Null and empty texts have none; repeated rows each get their own result.
+    overlap. Null and empty texts have none; repeated rows each get their own result. Long texts
+    are scanned whole, null ids are kept, other columns are ignored, and an empty table stays empty.
     """
 
     @F.arrow_udf(FINDINGS_TYPE)

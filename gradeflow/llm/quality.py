@@ -87,7 +87,9 @@ def fit_quality_model(
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Per document: ``doc_id`` and ``score``, the estimated probability that the text is good.
 
-    The score depends on the text alone. Null and empty texts all get the score of no n-grams.
+    The score depends on the text alone. Null and empty texts all get the score of no n-grams, and
+    long ones are scored whole. Null ids are kept, repeated rows each get a result row, other
+    columns are ignored, and an empty table gives an empty result.
     """
     return docs.select("doc_id", _scorer(docs.sparkSession, model)(whole_text()).alias("score"))
 

@@ -79,7 +79,8 @@ def find_secrets(
 
     A finding has ``kind``, ``start`` and ``end`` in code points, and ``base``; it never holds the
     secret itself. ``identifiers``, such as those of `frequent_identifiers`, extend the dictionary.
-    Null and empty texts have no findings; repeated rows each get their own result.
+    Null and empty texts have no findings; repeated rows each get their own result. Long texts are
+    scanned whole, null ids are kept, other columns are ignored, and an empty table stays empty.
     """
     words = [*reversed(identifiers), *COMMON_IDENTIFIERS, *_KEYBOARD_RUNS]
     spellings = ("_".join(words).upper(), "".join(map(str.title, words)), "_".join(words))

@@ -63,7 +63,8 @@ def remove_repeated_passages(
     loses what any other id holds, and takes nothing from anyone.
 
     Args:
-        docs: the documents.
+        docs: the documents, of any length. Repeated rows each get a result row, other columns are
+            ignored, and an empty table gives an empty result.
         min_words: the shortest run that counts.
         max_broadcast_words: the largest reference whose automata are broadcast.
         max_group: from how many stretches on a shared phrase is split among tasks. Like the

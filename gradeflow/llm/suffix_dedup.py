@@ -49,7 +49,8 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 400, max_group: int
     document, may overlap, and goes as well. Ids play no part, so repeated rows remove each other.
 
     Args:
-        docs: the documents.
+        docs: the documents, of any length. A null text is empty, null ids are kept, other columns
+            are ignored, and an empty table gives an empty result.
         min_bytes: the shortest string that counts.
         max_group: from how many suffixes on a shared prefix is split among tasks. It does not
             affect the result.
