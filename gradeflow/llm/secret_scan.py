@@ -4,10 +4,14 @@ Patterns give the base findings: assignments to names such as ``password``, acce
 hexadecimal strings. Beyond those, every long token shortly after a sensitive word is a candidate.
 Zstandard, primed with a dictionary of identifiers, compresses the candidate's surroundings with
 and without it. A name or a phrase adds few bytes, because it is made of pieces already seen. A
-random key adds about its own length, and is reported as ``novel``.
+random key adds at least the entropy of its alphabet, and is reported as ``novel``. A key that is
+wrapped over several lines, as in a PEM file, is one candidate and one finding.
 """
 
+import math
+import random
 import re
+import string
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -51,6 +55,29 @@ _IDENTIFIER = re.compile(r"\b[A-Za-z_]{4,64}\b")
 _IDENTIFIER_PART = re.compile("[A-Z]?[a-z]{3,}|[A-Z]{4,}")
 _MIXED_CHARACTERS = re.compile("[a-z][A-Z]|[A-Za-z][0-9]|[0-9][A-Za-z]")
 _KEYBOARD_RUNS = ("abcdefghijklmnopqrstuvwxyz", "01234567890", "qwertyuiop")
+_KEY_CHARACTER = "[A-Za-z0-9+/_-]"
+# Line breaks may be escaped, and lines indented, quoted or commented out.
+_LINE_BREAK = r"""(?:(?:\\r)?(?:\\n)?(?:["'][ ,+\\]*|[ \t]*)\r?\n[ \t"'#>*]*|(?:\\r)?\\n)"""
+_NEXT_LINE = re.compile(
+    rf"""{_LINE_BREAK}(?P<line>{_KEY_CHARACTER}+={{0,2}})(?=[ \t]*(?:[\r\n\\"'`<]|$))"""
+)
+_END_OF_KEY = re.compile(f"(?<==)|{_LINE_BREAK}-----END")
+# The kinds of character in hexadecimal, in base32 and in any wider alphabet.
+_ENCODINGS = (
+    (string.digits, "abcdef", "ABCDEF"),
+    ("234567", string.ascii_uppercase),
+    ("234567", string.ascii_lowercase),
+    (string.digits, string.ascii_lowercase, string.ascii_uppercase),
+)
+# A token of fewer different characters is a filler, not a key in an alphabet of its own.
+_SMALLEST_ALPHABET = len(string.digits)
+# When each character has come this often on average, hardly any of the alphabet is still unseen.
+_SHOWS_ALPHABET = 4
+_CONTROL_KEYS = 4
+# Zstandard's own headers and tables can shrink by a few bytes when the candidate is added.
+_HEADER_SLACK = 4
+
+_Span = tuple[int, int]
 
 
 @dataclass(frozen=True)
@@ -62,14 +89,18 @@ class NoveltyRule:
             lower with upper case, which no ordinary word does.
         reach: how many characters before it a sensitive word may begin.
         context: how many characters on each side are compressed with it.
-        min_ratio: the fewest added bytes per character. Random letters and digits add 0.84 or more,
-            and names made of known words about 0.5.
+        min_ratio: the added bytes per character that suffice in any alphabet. Short keys in prose
+            reach it, and names made of known words add about 0.5.
+        min_entropy_share: the share of its entropy that any other candidate must add. Long keys,
+            and keys among other keys, add little more than that entropy, which in base64 is 0.75
+            bytes per character.
     """
 
     min_length: int = 16
     reach: int = 80
     context: int = 1024
     min_ratio: float = 0.8
+    min_entropy_share: float = 0.9
 
 
 def find_secrets(
@@ -126,29 +157,89 @@ def _scan_text(text: str, compressor: zstandard.ZstdCompressor, rule: NoveltyRul
     reported = bytearray(len(text))
     for _, start, end, _ in findings:
         reported[start:end] = b"\1" * (end - start)
-    for start, end in _candidates(text, rule):
-        if 0 in reported[start:end]:
-            around = text[max(start - rule.context, 0) : start] + text[end : end + rule.context]
-            if _added_bytes(text[start:end], around, compressor) >= rule.min_ratio * (end - start):
-                findings.append(Finding("novel", start, end, base=False))
+    for lines in _candidates(text, rule):
+        unreported = [(start, end) for start, end in lines if 0 in reported[start:end]]
+        # Key files repeat their public parts, so one novel line also tells a key.
+        singly = ([line] for line in unreported if len(lines) > 1 and _is_token(text, line, rule))
+        if unreported and any(_is_novel(text, part, compressor, rule) for part in (lines, *singly)):
+            findings.append(Finding("novel", lines[0][0], lines[-1][1], base=False))
     return arranged(findings, KINDS)
 
 
-def _candidates(text: str, rule: NoveltyRule) -> Iterator[tuple[int, int]]:
-    """Long mixed tokens near a sensitive word, or on the line after one, as in a key file."""
-    last_end = None
-    for token in re.finditer(f"[A-Za-z0-9+/_-]{{{rule.min_length},}}", text):
+def _candidates(text: str, rule: NoveltyRule) -> Iterator[list[_Span]]:
+    """The lines of each long mixed token near a sensitive word or right after another candidate."""
+    tokens = re.compile(f"{_KEY_CHARACTER}{{{rule.min_length},}}")
+    last_end, end = None, 0
+    while token := tokens.search(text, end):
         start, end = token.span()
         continues = last_end is not None and start - last_end <= len("\r\n")
-        if _MIXED_CHARACTERS.search(token[0]) and (
+        if _is_token(text, (start, end), rule) and (
             continues or _SENSITIVE.search(text, max(start - rule.reach, 0), end)
         ):
-            yield start, end
-            last_end = end
+            lines = _wrapped_lines(text, start, end)
+            yield lines
+            last_end = end = lines[-1][1]
+
+
+def _is_token(text: str, span: _Span, rule: NoveltyRule) -> bool:
+    return span[1] - span[0] >= rule.min_length and bool(_MIXED_CHARACTERS.search(text, *span))
+
+
+def _wrapped_lines(text: str, start: int, end: int) -> list[_Span]:
+    """A token, the equally wide lines below it, and a shorter last one if it ends as keys do."""
+    first = start + 1 if text.endswith("\\n", 0, start + 1) else start
+    lines, width = [(first, end)], end - first
+    while (below := _NEXT_LINE.match(text, lines[-1][1])) and len(below["line"]) == width:
+        lines.append(below.span("line"))
+    if below and len(below["line"]) < width:
+        goes_on = len(lines) > 1 and _MIXED_CHARACTERS.search(below["line"])
+        if goes_on or _END_OF_KEY.match(text, below.end()):
+            lines.append(below.span("line"))
+    return lines if len(lines) > 1 else [(start, end)]
+
+
+def _is_novel(
+    text: str, lines: list[_Span], compressor: zstandard.ZstdCompressor, rule: NoveltyRule
+) -> bool:
+    """Whether these lines together add about as many bytes as random characters would.
+
+    Coding overhead lifts a short name to the entropy of its alphabet too. Where random keys put in
+    the candidate's place show such overhead, it must also come as close to the least that they add.
+    """
+    candidate = "".join(text[start:end] for start, end in lines)
+    around = _surroundings(text, lines[0][0], lines[-1][1], rule.context)
+    added, length = _added_bytes(candidate, around, compressor), len(candidate)
+    if added >= rule.min_ratio * length:
+        return True
+    alphabet, chance = _alphabet(candidate), random.Random(0)
+    if added + _HEADER_SLACK < rule.min_entropy_share * length * math.log2(len(alphabet)) / 8:
+        return False
+    keys = ("".join(chance.choices(alphabet, k=length)) for _ in range(_CONTROL_KEYS))
+    costs = [_added_bytes(key, around, compressor) for key in keys]
+    has_overhead = max(costs) >= rule.min_ratio * length
+    return not has_overhead or added >= rule.min_entropy_share * min(costs)
+
+
+def _alphabet(candidate: str) -> list[str]:
+    """A long candidate shows its whole alphabet; a short one only the kinds of character in it."""
+    used = set(candidate)
+    if not _SMALLEST_ALPHABET <= len(used) <= len(candidate) / _SHOWS_ALPHABET:
+        plain = set(filter(str.isalnum, used))
+        kinds = next(kinds for kinds in _ENCODINGS if plain.issubset("".join(kinds)))
+        used = used.union(*(kind for kind in kinds if not used.isdisjoint(kind)))
+    return sorted(used)
+
+
+def _surroundings(text: str, start: int, end: int, context: int) -> str:
+    """The text on both sides, less copies of the candidate, even those that reach beyond it."""
+    candidate, blank = text[start:end], "\0" * (end - start)
+    before = text[max(start - context - len(blank), 0) : start].replace(candidate, blank)
+    after = text[end : end + context + len(blank)].replace(candidate, blank)
+    return (before[max(len(before) - context, 0) :] + after[:context]).replace("\0", "")
 
 
 def _added_bytes(candidate: str, around: str, compressor: zstandard.ZstdCompressor) -> int:
-    """What the candidate adds to its compressed surroundings, from which its copies are cut."""
-    context = around.replace(candidate, "").encode()
+    """What the candidate adds to its compressed surroundings."""
+    context = around.encode()
     with_it = compressor.compress(context + b" " + candidate.encode())
     return len(with_it) - len(compressor.compress(context + b" "))

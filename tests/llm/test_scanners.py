@@ -1,5 +1,6 @@
 """Personal data and secrets. Every address, number and credential is made up for the tests."""
 
+import base64
 import hashlib
 import random
 import re
@@ -142,6 +143,61 @@ def test_random_keys_near_a_sensitive_word_are_novel_and_names_are_not(spark):
     assert texts == [{key} for key in keys] + [set()] * len(harmless)
 
 
+def novel_texts(spark, texts: list[str]) -> list[list[str]]:
+    found = values(secret_scan.find_secrets(documents(spark, enumerate(texts))))
+    return [[texts[id][x.start : x.end] for x in findings if not x.base] for id, findings in found]
+
+
+def wrapped(key: bytes, line_break: str = "\n") -> str:
+    return line_break.join(re.findall(".{1,64}", base64.b64encode(key).decode()))
+
+
+def test_a_key_file_is_one_finding_from_its_first_line_to_its_last(spark):
+    # Random bytes, made up for the test, of the sizes of Ed448, EC and RSA keys.
+    chance, texts, expected = random.Random(5), [], []
+    keys = [chance.randbytes(size) for size in (73, 121, 1155, 1190, 1218, 2349)]
+    keys.append(chance.randbytes(288) * 2 + bytes(96) + chance.randbytes(200))
+    edge = "-----{} PRIVATE KEY-----"
+    for key in keys:
+        for line_break in ("\n", "\r\n", "\n    ", "\\n", '\\n" +\n  "'):
+            body = wrapped(key, line_break)
+            pem = line_break.join([edge.format("BEGIN"), body, edge.format("END")])
+            texts += [pem, f"{prose(1, 300)}\n{pem}\n{prose(2, 300)}", f"{pem}\n{pem}"]
+            expected += [[body], [body], [body, body]]
+    assert novel_texts(spark, texts) == expected
+
+
+@pytest.mark.parametrize(
+    "alphabet",
+    [
+        string.ascii_letters + string.digits + "+/",
+        string.ascii_letters + string.digits,
+        string.ascii_lowercase + string.digits,
+        string.ascii_uppercase + "234567",
+        string.digits + "ABCDEF",
+    ],
+    ids=len,
+)
+def test_long_keys_and_keys_among_keys_are_novel_in_any_alphabet(spark, alphabet):
+    # Keys made up for the test.
+    chance = random.Random(6)
+    long = ["".join(chance.choices(alphabet, k=n)) for n in range(800, 2001, 200)]
+    short = ["".join(chance.choices(alphabet, k=40)) for _ in range(60)]
+    expected = [*([key] * copies for key in long for copies in (1, 3)), short]
+    texts = ["\n".join(f"Bearer {key}" for key in keys) for keys in expected]
+    assert novel_texts(spark, texts) == expected
+
+
+def test_long_names_fillers_and_the_line_after_a_key_are_not_novel(spark):
+    # A key and placeholders made up for the test.
+    chance = random.Random(7)
+    key = wrapped(chance.randbytes(144))
+    name = "".join(map(str.title, chance.choices(secret_scan.COMMON_IDENTIFIERS, k=200)))
+    harmless = [name, "x1" * 500, wrapped(b"placeholder!" * 100)]
+    texts = [f"key:\n{text}\nThanks\n" for text in (key, *harmless)]
+    assert novel_texts(spark, texts) == [[key], [], [], []]
+
+
 def test_the_dictionary_learns_names_but_no_keys(spark):
     texts = ["secret wumpusGizmo abcdef1abcdef"] * 3 + ["plain words"] * 3 + ["token once", None]
     found = secret_scan.frequent_identifiers(documents(spark, enumerate(texts)))
