@@ -4,11 +4,15 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """One wording of a license. Licenses of one ``family`` are worded much alike."""
+    """One wording of a license. Licenses of one ``family`` are worded much alike.
+
+    A ``generic`` wording is shared by several of them and does not tell which one is meant.
+    """
 
     license: str
     family: str
     text: str
+    generic: bool = False
 
 
 # SPDX identifier, family and the names that the license goes by.
@@ -48,6 +52,7 @@ _NOTICES = (
     Template("AGPL-3.0", "GNU", _GNU_NOTICE.format("Affero General", "3")),
     Template("GPL-2.0", "GNU", _GNU_NOTICE.format("General", "2")),
     Template("GPL-3.0", "GNU", _GNU_NOTICE.format("General", "3")),
+    Template("LGPL-2.0", "GNU", _GNU_NOTICE.format("Library General", "2")),
     Template("LGPL-2.1", "GNU", _GNU_NOTICE.format("Lesser General", "2.1")),
     Template("LGPL-3.0", "GNU", _GNU_NOTICE.format("Lesser General", "3")),
     Template(
@@ -56,7 +61,7 @@ _NOTICES = (
         'under the Apache License, Version 2.0 (the "License"); you may not use this file except '
         "in compliance with the License",
     ),
-    Template("BSD", "BSD", _BSD_GRANT),
+    Template("BSD", "BSD", _BSD_GRANT, generic=True),
     Template(
         "ISC",
         "ISC",
@@ -83,6 +88,62 @@ _NOTICES = (
     Template("All-Rights-Reserved", "Proprietary", "All rights reserved"),
 )
 
+# The BSD licenses differ in what follows their second clause. The passages are kept short, so that
+# the shared words alone are too few to match.
+_BSD_SEQUELS = (
+    ("BSD-2-Clause", "This software is provided"),
+    *(
+        ("BSD-3-Clause", f"{number} {opening}")
+        for number in ("*", "3.")
+        for opening in ("Neither the", "The name of", "The names of")
+    ),
+    *(("BSD-4-Clause", f"{number} All advertising materials") for number in ("*", "3.")),
+)
+_CC_TERMS = {
+    "BY": "Attribution",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-SA": "Attribution-ShareAlike",
+}
+# SPDX identifier, family and a passage that sets the license's full text apart from all others.
+_FULL_TEXTS = (
+    ("AGPL-3.0", "GNU", "GNU Affero General Public License Version 3, 19 November 2007"),
+    ("Apache-2.0", "Apache", "Apache License Version 2.0, January 2004"),
+    (
+        "Artistic",
+        "Artistic",
+        "The intent of this document is to state the conditions under which a Package may be "
+        "copied, such that the Copyright Holder maintains some semblance of artistic control",
+    ),
+    *(
+        (spdx, "BSD", f"other materials provided with the distribution. {sequel}")
+        for spdx, sequel in _BSD_SEQUELS
+    ),
+    *(
+        (f"CC-{code}-4.0", "CC", f"Creative Commons {terms} 4.0 International Public License")
+        for code, terms in _CC_TERMS.items()
+    ),
+    (
+        "CC0-1.0",
+        "CC",
+        "Affirmer hereby overtly, fully, permanently, irrevocably and unconditionally waives, "
+        "abandons, and surrenders all of Affirmer's Copyright and Related Rights",
+    ),
+    ("EPL-2.0", "EPL", "Eclipse Public License - v 2.0 The accompanying program"),
+    ("GFDL-1.2", "GFDL", "GNU Free Documentation License Version 1.2, November 2002"),
+    ("GFDL-1.3", "GFDL", "GNU Free Documentation License Version 1.3, 3 November 2008"),
+    ("GPL-1.0", "GNU", "GNU General Public License Version 1, February 1989"),
+    ("GPL-2.0", "GNU", "GNU General Public License Version 2, June 1991"),
+    ("GPL-3.0", "GNU", "GNU General Public License Version 3, 29 June 2007"),
+    ("LGPL-2.0", "GNU", "GNU Library General Public License Version 2, June 1991"),
+    ("LGPL-2.1", "GNU", "GNU Lesser General Public License Version 2.1, February 1999"),
+    ("LGPL-3.0", "GNU", "GNU Lesser General Public License Version 3, 29 June 2007"),
+    ("MPL-1.1", "MPL", 'Mozilla Public License Version 1.1 1. Definitions. 1.0.1. "Commercial'),
+    ("MPL-2.0", "MPL", "Mozilla Public License Version 2.0 1. Definitions"),
+)
+
 TEMPLATES = (
     *_NOTICES,
     *(Template(spdx, family, f"SPDX-License-Identifier: {spdx}") for spdx, family, *_ in _NAMES),
@@ -92,4 +153,5 @@ TEMPLATES = (
         for name in names
         for verb in _VERBS
     ),
+    *(Template(spdx, family, passage) for spdx, family, passage in _FULL_TEXTS),
 )

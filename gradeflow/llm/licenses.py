@@ -4,6 +4,8 @@ Texts and templates become shingles of three words, without case or punctuation.
 into pieces of ``stride`` shingles, and a text into windows of twice as many that overlap by half,
 so a copied piece lies wholly within some window. A window that shares a MinHash band with a piece
 retrieves its template, and the exact share of the template's shingles in the text decides.
+A full license text holds the shingles of its relatives' notices too, but scattered, so a tie goes
+to the templates that are the best reading of some passage.
 
 Everything here is built from Spark's own functions. Texts are read once and never shuffled.
 """
@@ -27,6 +29,8 @@ SHINGLE_WORDS = 3
 
 _SEPARATOR = r"[^\p{L}\p{N}]+"
 _AFFORDABLE_HASHES = 128
+# By how many words either way an edit may shift a shingle that still counts to the same passage.
+_DRIFT = 3
 
 
 class Banding(NamedTuple):
@@ -68,6 +72,7 @@ def find_licenses(
         templates: the wordings to look for, each of at least three words.
         min_containment: the share of a template's shingles that a text must hold. Of the licenses
             of one family only the best is reported, or all that tie for best, ordered by name.
+            In a tie, scattered wordings yield to coherent ones, and generic ones to specific ones.
         probability: how surely a template that is copied to that extent is retrieved, even if it
             is the shortest one and the rest of its window is full of other license words.
         stride: the number of shingles from one window to the next.
@@ -75,7 +80,7 @@ def find_licenses(
     if not (0 < min_containment <= 1 and 0 < probability < 1 and stride >= 1):
         raise ValueError("min_containment and probability must be shares, and stride positive")
     wordings = _template_table(docs.sparkSession, templates)
-    known = materialize(_shingles(wordings, ["template", "license", "family"]))
+    known = materialize(_shingles(wordings, ["template", "license", "family", "generic"]))
     sizes = known.groupBy("template").agg(F.count_distinct("shingle").alias("size"))
     usable, shortest = sizes.agg(F.count("*"), F.min("size")).first()
     if not templates or usable < len(templates):
@@ -93,14 +98,16 @@ def find_licenses(
     retrieved = lookup(windows, materialize(pieces.distinct()), ["band"])
 
     wanted = materialize(known.drop("place").distinct().join(sizes, "template"))
-    matches = _verify(retrieved.select(*KEY, "template").distinct(), wanted, found, min_containment)
+    best = _verify(retrieved.select(*KEY, "template").distinct(), wanted, found, min_containment)
+    matches = _settle_ties(materialize(best), known, found, min_containment)
     reported = lookup(texts.drop("text"), matches, KEY, "left")
     return reported.select("doc_id", F.coalesce("matches", F.array()).alias("matches"))
 
 
 def _template_table(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
     rows = [{"template": number, **template._asdict()} for number, template in enumerate(templates)]
-    schema = "array<struct<template: int, license: string, family: string, text: string>>"
+    fields = "template: int, license: string, family: string, text: string, generic: boolean"
+    schema = f"array<struct<{fields}>>"
     return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), schema)))
 
 
@@ -139,16 +146,54 @@ def _bands(shingles: DataFrame, key: list[str], banding: Banding) -> DataFrame:
 def _verify(
     candidates: DataFrame, wanted: DataFrame, found: DataFrame, min_containment: float
 ) -> DataFrame:
-    """The ``matches`` of the documents that hold enough of a retrieved template's shingles."""
+    """Each family's best retrieved templates, where a document holds enough of their shingles."""
     needed = lookup(candidates, wanted, ["template"])
     present = needed.join(found.select(*KEY, "shingle").distinct(), [*KEY, "shingle"], "semi")
     containment = F.col("containment")
     return (
-        present.groupBy(*KEY, "template", "license", "family")
+        present.groupBy(*KEY, "template", "license", "family", "generic")
         .agg((F.count("*") / F.max("size")).alias("containment"))
         .where(containment >= min_containment)
         .withColumn("best", F.max(containment).over(Window.partitionBy(*KEY, "family")))
         .where(containment == F.col("best"))
+        .drop("best")
+    )
+
+
+def _settle_ties(
+    best: DataFrame, known: DataFrame, found: DataFrame, min_containment: float
+) -> DataFrame:
+    """Each document's ``matches``, less those that a coherent or more specific relative beats."""
+    rank = F.struct(F.col("coherent").isNotNull(), ~F.col("generic"))
+    return (
+        best.join(_coherent(best, known, found, min_containment), [*KEY, "template"], "left")
+        .withColumn("top", F.max(rank).over(Window.partitionBy(*KEY, "family")))
+        .where(rank == F.col("top"))
         .groupBy(*KEY)
         .agg(F.sort_array(F.collect_set(F.struct("license", "containment"))).alias("matches"))
     )
+
+
+def _coherent(
+    best: DataFrame, known: DataFrame, found: DataFrame, min_containment: float
+) -> DataFrame:
+    """The templates held within one passage, unless relatives that fit better cover all of it."""
+    length = F.count("*").over(Window.partitionBy("template")).alias("length")
+    steps = known.select("template", "shingle", F.col("place").alias("step"), length)
+    start, share = F.col("place") - F.col("step"), F.col("share")
+    return (
+        lookup(best.select(*KEY, "template", "family"), steps, ["template"])
+        .join(found, [*KEY, "shingle"])
+        .withColumn("start", F.explode(F.sequence(start - _DRIFT, start + _DRIFT)))
+        .groupBy(*KEY, "template", "family", "start")
+        .agg(
+            (F.size(F.collect_set("step")) / F.max("length")).alias("share"),
+            F.collect_set("place").alias("places"),
+        )
+        .where(share >= min_containment)
+        .select(*KEY, "template", "family", "share", F.explode("places").alias("place"))
+        .withColumn("best", F.max(share).over(Window.partitionBy(*KEY, "family", "place")))
+        .where(share == F.col("best"))
+        .select(*KEY, "template", F.lit(True).alias("coherent"))
+        .distinct()
+    )

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -48,6 +49,55 @@ def test_the_query_names_the_licenses_of_realistic_documents(spark):
     assert {"MIT", "GPL-3.0", "CC-BY-NC-4.0"} <= {names for _, names in found}
 
 
+def licenses_in(spark, texts: list[str]) -> list[str]:
+    found = values(find_licenses(documents(spark, enumerate(texts))))
+    return [",".join(match.license for match in matches) for _, matches in found]
+
+
+def test_related_licenses_are_told_apart_and_all_reported_when_they_stand_together(spark):
+    # Documents made up for the test from excerpts of the licenses.
+    bsd = (
+        "Redistribution and use in source and binary forms, with or without modification, are "
+        "permitted provided that the following conditions are met: ... in the documentation and/or "
+        "other materials provided with the distribution. {} THIS SOFTWARE IS PROVIDED AS IS"
+    ).format
+    notice = (
+        " you can redistribute it and/or modify it under the terms of the GNU {} Public License as "
+        "published by the Free Software Foundation, either version 3 of the License"
+    ).format
+    gpl = (
+        "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007 ... Use with the GNU Affero General "
+        f"Public License ... {notice('General')} ... use the GNU Lesser General Public License."
+    )
+    endorsing = "Neither the name of Wumpus nor the names of its contributors may be used"
+    cases = {
+        bsd(""): "BSD-2-Clause",
+        bsd(f"3. {endorsing}"): "BSD-3-Clause",
+        bsd(f"3. All advertising materials mentioning ... 4. {endorsing}"): "BSD-4-Clause",
+        bsd("3. Send us a postcard."): "BSD",
+        bsd("") + "\n" + bsd(f"- {endorsing}"): "BSD-2-Clause,BSD-3-Clause",
+        gpl: "GPL-3.0",
+        gpl + notice("Lesser General"): "GPL-3.0,LGPL-3.0",
+        gpl + notice("General").replace("3 of", "2, or later. See version 2 of"): "GPL-2.0,GPL-3.0",
+    }
+    assert licenses_in(spark, list(cases)) == list(cases.values())
+
+
+def test_whole_license_texts_are_reported_as_themselves(spark):
+    expected = {
+        **{name: name for name in ("Apache-2.0", "Artistic", "CC0-1.0", "GFDL-1.2", "GFDL-1.3")},
+        **{name: f"{name}.0" for name in ("GPL-1", "GPL-2", "GPL-3", "LGPL-2", "LGPL-3")},
+        "BSD": "All-Rights-Reserved,BSD-3-Clause",
+        "LGPL-2.1": "LGPL-2.1",
+        "MPL-1.1": "All-Rights-Reserved,MPL-1.1",
+        "MPL-2.0": "MPL-2.0",
+    }
+    files = [Path("/usr/share/common-licenses", name) for name in expected]
+    if not all(file.exists() for file in files):
+        pytest.skip("this system does not ship the common license texts")
+    assert licenses_in(spark, [file.read_text() for file in files]) == list(expected.values())
+
+
 def test_an_empty_table_stays_empty_and_a_template_needs_three_words(spark):
     assert find_licenses(documents(spark)).collect() == []
     with pytest.raises(ValueError):
