@@ -1,7 +1,7 @@
 """Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names."""
 
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -28,12 +28,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors. It also lets later
     steps read only the columns they need and plan joins from the table's true size.
     """
-    spark = rows.sparkSession
-    folder = TemporaryFolder(spark, _shared_folder(spark), "step")
-    if cleanup := _cleanup.get():
-        cleanup.callback(folder.remove)
-    rows.write.parquet(f"{folder}/rows")
-    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    path = _step_path(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_portions(rows: DataFrame, key: Sequence[str], count: int) -> Iterator[DataFrame]:
+    """Deal ``rows`` into ``count`` portions by a hash of ``key``, for a job to work off in turn.
+
+    Each portion is a partition of one written table, so reading them all reads every row once.
+    """
+    if count == 1:
+        yield rows
+        return
+    path = _step_path(rows.sparkSession)
+    dealt = rows.withColumn("_portion", F.pmod(F.xxhash64(*key), F.lit(count)))
+    dealt.hint("rebalance", "_portion").write.partitionBy("_portion").parquet(path)
+    written = rows.sparkSession.read.schema(dealt.schema).parquet(path)
+    for number in range(count):
+        yield written.where(F.col("_portion") == number).drop("_portion")
 
 
 @contextmanager
@@ -68,6 +81,13 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*columns).limit(0)
 
 
+def _step_path(spark: SparkSession) -> str:
+    folder = TemporaryFolder(spark, _shared_folder(spark), "step")
+    if cleanup := _cleanup.get():
+        cleanup.callback(folder.remove)
+    return f"{folder}/rows"
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
