@@ -3,22 +3,25 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradeflow.llm import pii, secret_scan
+from gradeflow.llm import merkle, pii, secret_scan
 from gradeflow.llm.corpus import SPACE
 from gradeflow.llm.decontamination import find_leaks
 from gradeflow.llm.findings import summarize
+from gradeflow.llm.lexical_search import build_lexical_index, rank_documents
 from gradeflow.llm.licenses import find_licenses
 from gradeflow.llm.mixing import plan_mix
 from gradeflow.llm.near_dedup import duplicate_classes
 from gradeflow.llm.neighbour_graph import build_index
 from gradeflow.llm.neighbour_recall import search_with_recall
 from gradeflow.llm.quality import QualityModel, fit_quality_model, score_quality
+from gradeflow.llm.sharding import assign_shards
 from gradeflow.llm.substring_dedup import remove_repeated_passages
 from gradeflow.llm.suffix_dedup import remove_repeated_bytes
 from gradeflow.sources.files import literal_path
 
 SOURCE_WEIGHTS = (5, 2, 1)
 MIN_QUALITY = 0.3
+RECORD_HEADER_BYTES = 16
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -114,8 +117,51 @@ def licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its place in the manifest and whether the row as presented passes its proof.
+
+    As a drill, about every seventh row is presented with ``n_chars`` one too high.
+    """
+    fields = {name: F.col(name) for name in merkle.LEAF_FIELDS}
+    fields["n_chars"] = F.col("n_chars").cast("decimal(20)") + 1
+    tampered = F.when(_id_checksum() % 7 == 0, merkle.leaf_digest(list(fields.values())))
+    manifest = merkle.build_manifest(table(spark, data_dir, "documents"), note=tampered)
+    siblings = F.transform("proof", lambda step: F.concat(step["left"], step["right"]))
+    folded = merkle.inclusion_proofs(manifest).select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"),
+        merkle.fold_proof(F.coalesce("note", "leaf"), F.col("proof")).alias("folded_root"),
+    )
+    return folded.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its size as a record and its place among 40 shards of equal row counts."""
+    data = F.coalesce("text", F.lit("")).cast("binary")
+    records = table(spark, data_dir, "documents").select(
+        "doc_id",
+        (F.length(data).cast("long") + RECORD_HEADER_BYTES).alias("size"),
+        F.crc32(data).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+    )
+    return assign_shards(records, shards=40).withColumn("grown_shard", F.lit(None).cast("int"))
+
+
+def lexical_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each benchmark item, the ten documents with the highest BM25 scores."""
+    index = build_lexical_index(table(spark, data_dir, "documents"))
+    return rank_documents(index, table(spark, data_dir, "benchmark"), k=10)
+
+
+def _id_checksum() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary"))
+
+
 def _is_held_out() -> Column:
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    return _id_checksum() % 5 == 0
 
 
 def _total_length(spans: str) -> Column:
