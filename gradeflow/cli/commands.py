@@ -13,16 +13,16 @@ from gradeflow.functions.numbers import parse_id
 from gradeflow.operators.generation import CallPolicy, ClientFactory
 from gradeflow.operators.rendering import DEFAULT_PROMPT, build_prompts
 from gradeflow.operators.reports import performance_report
-from gradeflow.operators.scoring import Gradebook
 from gradeflow.operators.workbooks import student_workbooks
+from gradeflow.plans.clustering import cluster_gradebook, scoring_gradebook
 from gradeflow.plans.diagnosis import DIAGNOSES, diagnose
 from gradeflow.plans.erasure import erase_students
 from gradeflow.plans.full_run import run_all
-from gradeflow.plans.load import Inputs, load
+from gradeflow.plans.load import LAST_FEED_COUNTS, Inputs, load
 from gradeflow.plans.reporting import export_sheet, store_report
 from gradeflow.plans.setup import compact_store, create_tables
 from gradeflow.queries.catalog import QUERIES
-from gradeflow.schemas import ALERTS, FEED_ITEMS, STORED_TABLES, STUDENT_KEY
+from gradeflow.schemas import ALERTS, FEED_ARRIVALS, FEED_ITEMS, STORED_TABLES, STUDENT_KEY
 from gradeflow.sources.exports import Export
 from gradeflow.sources.sheets import read_sheet
 from gradeflow.sources.store import Store
@@ -33,6 +33,7 @@ from gradeflow.streaming.conflicts import stream_override_conflicts
 from gradeflow.streaming.feed_health import stream_feed_health
 from gradeflow.streaming.ingest import ingest_items, ingest_stream
 from gradeflow.streaming.live_report import stream_live_report
+from gradeflow.streaming.retractions import stream_alert_retractions
 from gradeflow.streaming.sink import arriving_files
 
 log = logging.getLogger(__name__)
@@ -54,7 +55,8 @@ def load_command(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the feed, the weights and the corrections."""
     store = Store(spark, options.store)
     loaded = load(store, _inputs(options), options.name)
-    log.info("%s is at version %d", store.root, loaded.version)
+    counts = ", ".join(f"{n} {name}" for name, n in loaded.marks[LAST_FEED_COUNTS].items())
+    log.info("%s is at version %d; the last load had %s", store.root, loaded.version, counts)
 
 
 def stream_command(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -66,14 +68,15 @@ def stream_command(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def watch_command(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Keep a table current from Parquet files of feed items, or of alerts, as they arrive."""
-    schema = ALERTS if options.job == "bundles" else FEED_ITEMS
+    """Keep a table current from arriving Parquet files of feed items, deliveries or alerts."""
+    schema = {"bundles": ALERTS, "retractions": FEED_ARRIVALS}.get(options.job, FEED_ITEMS)
     rows = arriving_files(spark, options.inbox, schema, options.max_files)
     target = (Store(spark, options.store), options.checkpoint, options.interval)
     scheme = {"scheme": options.scheme}
     starters = {
         "items": partial(ingest_items, rows, options.weights, options.overrides, **scheme),
-        "grades": partial(stream_grade_alerts, rows, set_aside_late=options.set_aside_late),
+        "grades": partial(stream_grade_alerts, rows),
+        "retractions": partial(stream_alert_retractions, rows),
         "report": partial(stream_live_report, rows, options.overrides, **scheme),
         "health": partial(stream_feed_health, rows),
         "bundles": partial(stream_alert_bundles, rows),
@@ -84,7 +87,7 @@ def watch_command(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def show_command(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show the first rows of a stored table, or list the tables."""
-    snapshot = Store(spark, options.store).snapshot(options.version)
+    snapshot = Store(spark, options.store).snapshot()
     if options.table:
         snapshot.read(options.table).show(options.rows, truncate=False)
     else:
@@ -97,22 +100,22 @@ def report_command(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.student is None:
         report = store_report(store, options.scheme)
     else:
-        report = performance_report(Gradebook.read(store.snapshot(), options.scheme))
+        report = performance_report(scoring_gradebook(store.snapshot(), options.scheme))
         report = report.where(F.col("id_aluno") == options.student)
     report.orderBy("id_aluno", "cod_disc", "disciplina").show(options.rows, truncate=False)
 
 
 def export_command(spark: SparkSession, options: argparse.Namespace) -> None:
     """Export the grade sheet and print where the files lie."""
-    book = Gradebook.read(Store(spark, options.store).snapshot(), options.scheme)
-    export = Export(spark, options.to)
+    book = scoring_gradebook(Store(spark, options.store).snapshot(), options.scheme)
+    export = Export(spark, options.to, options.backstage)
     export_sheet(book, export, options.formats, options.by_course)
     print(*export.folders().values(), sep="\n")
 
 
 def workbook_command(spark: SparkSession, options: argparse.Namespace) -> None:
     """Save one student's grade sheet as a spreadsheet file."""
-    book = Gradebook.read(Store(spark, options.store).snapshot(), options.scheme)
+    book = scoring_gradebook(Store(spark, options.store).snapshot(), options.scheme)
     found = student_workbooks(book).where(F.col("id_aluno") == options.student).first()
     if found is None:
         raise LookupError(f"student {options.student} has no courses")
@@ -123,7 +126,7 @@ def workbook_command(spark: SparkSession, options: argparse.Namespace) -> None:
 def diagnose_command(spark: SparkSession, options: argparse.Namespace) -> None:
     """Ask the model about every student who has no diagnosis of their present report."""
     client_factory, store = _client_factory(spark, options), Store(spark, options.store)
-    report = performance_report(Gradebook.read(store.snapshot(), options.scheme))
+    report = performance_report(scoring_gradebook(store.snapshot(), options.scheme))
     prompts = build_prompts(report, options.scheme, options.prompt or DEFAULT_PROMPT)
     stored = diagnose(store, prompts, client_factory, _policy(options), _diagnoses_table(options))
     log.info("%d answered, %d failed", *stored.agg(F.count("diagnosis"), F.count("error")).first())
@@ -147,23 +150,31 @@ def run_command(spark: SparkSession, options: argparse.Namespace) -> None:
     )
 
 
+def cluster_command(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write a bucketed copy of the gradebook, which speeds up reports until the next load."""
+    cluster_gradebook(Store(spark, options.store))
+
+
 def compact_command(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Rewrite each table as one folder, and print the folders that are no longer needed."""
+    """Gather each table's appended files, and print the folders that are no longer needed."""
     store = Store(spark, options.store)
     compact_store(store)
     print(*store.unused_folders(), sep="\n")
 
 
 def erase_command(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Erase students from every table, and print the old folders that you must then delete."""
+    """Erase students from every table. Fails, printing them, while old folders are left."""
     listed = read_sheet(spark, options.students, STUDENT_KEY)
     students = listed.withColumn("id_aluno", parse_id(F.col("id_aluno")))
     if unreadable := students.where(F.isnull("id_aluno")).first():
         raise ValueError(f"line {unreadable.line_no} of {options.students} holds no student id")
     erasure = erase_students(Store(spark, options.store), students)
     if options.receipt:
-        erasure.receipt.write.parquet(options.receipt)
-    print(*erasure.to_delete, sep="\n")
+        is_final = F.lit(not erasure.to_delete)
+        erasure.receipt.withColumn("is_final", is_final).write.parquet(options.receipt)
+    for folder in erasure.to_delete:
+        print(folder)
+    erasure.final_receipt()
 
 
 def query_command(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -188,7 +199,8 @@ def _client_factory(spark: SparkSession, options: argparse.Namespace) -> ClientF
 
 
 def _policy(options: argparse.Namespace) -> CallPolicy:
-    return CallPolicy(concurrency=options.concurrency, instalments=options.instalments)
+    chosen = ("concurrency", "instalments", "calls_per_second", "burst")
+    return CallPolicy(**{name: getattr(options, name) for name in chosen})
 
 
 def _diagnoses_table(options: argparse.Namespace) -> str:

@@ -42,18 +42,14 @@ def build_parser() -> argparse.ArgumentParser:
     add(commands.stream_command, _store_options, _input_options, _stream_options)
 
     watch = add(commands.watch_command, _store_options, _stream_options, _scheme_options)
-    jobs = ["items", "grades", "report", "health", "bundles", "conflicts"]
+    jobs = ["items", "grades", "retractions", "report", "health", "bundles", "conflicts"]
     watch.add_argument("job", choices=jobs)
     watch.add_argument("--inbox", required=True, help="the folder in which the files arrive")
     watch.add_argument("--overrides", help="the corrections, for items, report and conflicts")
     watch.add_argument("--weights", help="the weights CSV, for items")
-    watch.add_argument(
-        "--set-aside-late", action="store_true", help="for grades: list late items and go on"
-    )
 
     show = add(commands.show_command, _store_options, _display_options)
     show.add_argument("table", nargs="?")
-    show.add_argument("--version", type=int, help="an earlier version of the store")
 
     report = add(commands.report_command, _store_options, _scheme_options, _display_options)
     report.add_argument("--student", type=int, help="show this student only and store nothing")
@@ -61,6 +57,7 @@ def build_parser() -> argparse.ArgumentParser:
     export = add(commands.export_command, _store_options, _scheme_options, _export_options)
     export.add_argument("--formats", nargs="+", choices=FORMATS, default=["csv"])
     export.add_argument("--by-course", action="store_true", help="write one folder per course")
+    export.add_argument("--backstage", help="where new and old editions lie; beside it by default")
 
     workbook = add(commands.workbook_command, _store_options, _scheme_options)
     workbook.add_argument("--student", type=int, default=DEFAULT_STUDENT)
@@ -74,6 +71,8 @@ def build_parser() -> argparse.ArgumentParser:
     stages = (_input_options, _name_options, _scheme_options, _export_options, _model_options)
     add(commands.run_command, _store_options, *stages)
 
+    add(commands.cluster_command, _store_options)
+
     add(commands.compact_command, _store_options)
 
     erase = add(commands.erase_command, _store_options)
@@ -131,6 +130,8 @@ def _export_options(parser: argparse.ArgumentParser) -> None:
 def _model_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--dry-run", action="store_true", help="ask no model, only rehearse")
     parser.add_argument("--concurrency", type=int, help="the most model calls at once")
+    parser.add_argument("--calls-per-second", type=float, help="the most that all tasks start")
+    parser.add_argument("--burst", type=int, default=1, help="how many may start after a lull")
     parser.add_argument("--instalments", type=int, default=1, help="save at least this often")
     parser.add_argument("--prompt", type=_text_file, help="a file with the prompt template")
 

@@ -1,7 +1,7 @@
 """Text models for the diagnosis job: a hosted one, and two offline ones for rehearsals.
 
-A client is any callable from prompt to answer. Jobs take a function that makes one, and call it
-once per thread of a task.
+A client is any callable from prompt to answer, which may also take an ``idempotency_key``. Jobs
+take a function that makes one, and call it once per thread of a task.
 """
 
 from __future__ import annotations
@@ -49,13 +49,15 @@ class HostedModel:
             raise RuntimeError(f"set {self.key_variable} to the key for {self.url}")
         return self
 
-    def __call__(self, prompt: str) -> str:
+    def __call__(self, prompt: str, idempotency_key: str | None = None) -> str:
         """Ask the model. A refusal raises an error whose text holds the HTTP status."""
         message = {"model": self.name, "messages": [{"role": "user", "content": prompt}]}
         request = urllib.request.Request(
             self.url, json.dumps(message).encode(), {"Content-Type": "application/json"}
         )
         request.add_unredirected_header("Authorization", f"Bearer {os.environ[self.key_variable]}")
+        if idempotency_key:
+            request.add_header("Idempotency-Key", idempotency_key)
         with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
             return json.load(response)["choices"][0]["message"]["content"]
 

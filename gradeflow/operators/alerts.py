@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradeflow.operators.joins import lookup, without_keys_of
+from gradeflow.operators.joins import lookup
 from gradeflow.operators.upsert import fully_keyed
 from gradeflow.schemas import ASSESSMENT_KEY
 
@@ -18,13 +18,14 @@ _ID_SERIES = 1 << 16
 def grade_changes(before: DataFrame, written: DataFrame, at: datetime) -> DataFrame:
     """One alert, noticed ``at``, for each written grade that ``before`` did not hold.
 
-    ``written`` has at most one row per complete key. Withdrawn grades and rows whose key holds
-    a null raise no alert. The stored table is first narrowed to the written grades, so a small
-    load does not shuffle it.
+    Withdrawn grades and rows whose key holds a null raise no alert. The stored table is first
+    narrowed to the written grades, so a small load does not shuffle it.
     """
-    graded = written.where(fully_keyed(_GRADED_KEY))
-    known = lookup(before, graded, _GRADED_KEY, "semi")
-    return without_keys_of(graded, known, _GRADED_KEY).select(
+    graded = written.where(fully_keyed(_GRADED_KEY)).select(*_GRADED_KEY, "cod_prova")
+    known = lookup(before, graded, _GRADED_KEY, "semi").select(*_GRADED_KEY)
+    both = graded.unionByName(known.withColumn("known", F.lit(1)), allowMissingColumns=True)
+    grades = both.groupBy(*_GRADED_KEY).agg(*(F.max(n).alias(n) for n in ("cod_prova", "known")))
+    return grades.where(F.isnull("known")).select(
         *ASSESSMENT_KEY,
         "cod_prova",
         F.col("nota_obtida").alias("nota_nova"),
@@ -38,6 +39,6 @@ def with_alert_ids(alerts: DataFrame, highest: int) -> DataFrame:
     Ids have gaps, but need no global counter and come out the same when a task is retried.
     """
     series = F.pmod(F.xxhash64(*ASSESSMENT_KEY), F.lit(_ID_SERIES))
-    turn = F.row_number().over(Window.partitionBy(series).orderBy(*ASSESSMENT_KEY)).cast("long")
+    turn = F.row_number().over(Window.partitionBy(series).orderBy(*alerts.columns)).cast("long")
     placed = alerts.withColumn("_offset", (turn - 1) * _ID_SERIES + series + 1)
     return placed.select((highest + F.col("_offset")).alias("id_alerta"), *alerts.columns)

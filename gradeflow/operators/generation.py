@@ -1,15 +1,19 @@
 """Sending a column of prompts to a text model that the caller supplies."""
 
+import inspect
+import math
 import sys
 import threading
 import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Ship this module with its tasks, so that executors need not have the package installed.
@@ -32,6 +36,8 @@ class CallPolicy:
         instalments: the fewest steps in which a job saves its answers. A job that is killed loses
             only those of the step under way.
         instalment_size: about the most prompts of one such step.
+        calls_per_second: the most calls that all tasks together start, repeated ones included.
+        burst: how many calls may start at once after a lull, under that limit.
     """
 
     attempts: int = 3
@@ -41,51 +47,96 @@ class CallPolicy:
     threads: int = 4
     instalments: int = 1
     instalment_size: int = 50_000
+    calls_per_second: float | None = None
+    burst: int = 1
 
     def __post_init__(self) -> None:
         if min(self.attempts, self.threads, self.instalments, self.instalment_size) < 1:
             raise ValueError("attempts, threads and instalments must be at least 1")
+        if self.burst < 1 or (self.calls_per_second is not None and self.calls_per_second <= 0):
+            raise ValueError("the rate must be positive and the burst at least 1")
 
 
 DEFAULT_POLICY = CallPolicy()
 
 
+class TokenBucket:
+    """One task's share of a token bucket that all tasks draw on without talking to each other.
+
+    Token ``n`` is minted ``n / rate`` seconds after the epoch, belongs to task ``n % tasks``, and
+    lapses once ``burst`` newer ones are due. So ``t`` seconds see at most ``rate * t + burst``
+    calls. If the executors' clocks disagree, the rate still holds but each may add to the burst.
+    """
+
+    def __init__(self, rate: float, burst: int, task: int, tasks: int) -> None:
+        self._rate, self._burst, self._task, self._tasks = rate, burst, task, tasks
+        # A repeated task does not know what its first attempt has spent, so it starts with nothing.
+        self._next = self._own_token(time.time() * rate)
+        self._drawing = threading.Lock()
+
+    def take(self) -> None:
+        """Wait until a token is due, and spend it."""
+        with self._drawing:
+            token = max(self._next, self._own_token(time.time() * self._rate - self._burst + 1))
+            self._next = token + self._tasks
+        time.sleep(max(token / self._rate - time.time(), 0))
+
+    def _own_token(self, at_least: float) -> int:
+        return math.ceil((at_least - self._task) / self._tasks) * self._tasks + self._task
+
+
 def generate_text(
-    prompts: DataFrame, client_factory: ClientFactory, policy: CallPolicy = DEFAULT_POLICY
+    prompts: DataFrame,
+    client_factory: ClientFactory,
+    policy: CallPolicy = DEFAULT_POLICY,
+    scope: str = "",
 ) -> DataFrame:
     """Add the model's ``diagnosis`` of each ``prompt``, the ``attempts`` made and the ``error``.
 
     Each thread makes one client. A prompt that fails keeps its error and stops no other. Spark
     runs a task again if its executor is lost, and on every action, so write the result once
     and read it from there.
+
+    A client that has the parameter ``idempotency_key`` is given a digest of ``scope`` and the whole
+    input row. It is the same for every attempt and in a repeated task, so the model's host can
+    answer a repeat from memory and need not charge for it.
     """
     require_client(client_factory)
     schema = StructType(list(prompts.schema))
     schema.add("diagnosis", "string").add("attempts", "integer").add("error", "string")
 
     threads = min(policy.threads, policy.concurrency or policy.threads)
+    cores = prompts.sparkSession.sparkContext.defaultParallelism
+    tasks = policy.concurrency // threads if policy.concurrency else cores
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = threading.local()
+        own, rate = threading.local(), policy.calls_per_second
+        bucket = rate and TokenBucket(rate, policy.burst, TaskContext.get().partitionId(), tasks)
 
-        def reply(prompt: str) -> tuple[str | None, int, str | None]:
+        def call(prompt: str, key: str) -> str:
+            if bucket:
+                bucket.take()
+            return own.client(prompt, idempotency_key=key) if own.takes_key else own.client(prompt)
+
+        def reply(prompt: str, key: str) -> tuple[str | None, int, str | None]:
             if not hasattr(own, "client"):
                 own.client = client_factory()
-            return ask(own.client, prompt, policy)
+                own.takes_key = _takes_key(own.client)
+            return ask(lambda text: call(text, key), prompt, policy)
 
         with ThreadPoolExecutor(threads) as pool:
             for batch in filter(len, batches):
-                results = pool.map(reply, batch["prompt"].to_pylist())
+                results = pool.map(reply, batch["prompt"].to_pylist(), batch["_key"].to_pylist())
                 texts, attempts, errors = zip(*results, strict=True)
                 yield (
-                    batch.append_column("diagnosis", pa.array(texts, pa.string()))
+                    batch.drop_columns("_key")
+                    .append_column("diagnosis", pa.array(texts, pa.string()))
                     .append_column("attempts", pa.array(attempts, pa.int32()))
                     .append_column("error", pa.array(errors, pa.string()))
                 )
 
-    cores = prompts.sparkSession.sparkContext.defaultParallelism
-    tasks = policy.concurrency // threads if policy.concurrency else cores
-    return prompts.repartition(tasks).mapInArrow(answer, schema)
+    key = F.sha2(F.concat(F.lit(scope), F.to_json(F.struct("*"))), 256)
+    return prompts.repartition(tasks).withColumn("_key", key).mapInArrow(answer, schema)
 
 
 def require_client(client_factory: ClientFactory | None) -> None:
@@ -111,6 +162,12 @@ def ask(client: Client, prompt: str, policy: CallPolicy) -> tuple[str | None, in
         attempt += 1
 
 
+def _takes_key(client: Client) -> bool:
+    with suppress(ValueError):
+        return "idempotency_key" in inspect.signature(client).parameters
+    return False
+
+
 def _storable(text: str) -> str:
     """Text without the halves of surrogate pairs that a cut-off reply can end in."""
     return text.encode(errors="replace").decode()

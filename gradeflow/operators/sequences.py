@@ -9,7 +9,7 @@ Both are exact; the split only decides where the work is done.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gradeflow.operators.joins import lookup
@@ -123,7 +123,7 @@ class GroupSplit:
     @classmethod
     def of(cls, rows: DataFrame, group: Sequence[str]) -> "GroupSplit":
         """Recognise the large groups in a sample of ``rows``."""
-        limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, str(_DEFAULT_MAX_GROUP_ROWS)))
+        limit = max_group_rows(rows.sparkSession)
         share = min(1.0, _SAMPLED_ROWS / limit)
         sample = rows.select(*group).sample(share, seed=0)
         large = sample.groupBy(*group).count().where(F.col("count") > limit * share).select(*group)
@@ -139,6 +139,11 @@ class GroupSplit:
         return job(ordinary, Groups(group)).unionByName(job(oversized, SlicedGroups(group)))
 
 
+def max_group_rows(spark: SparkSession) -> int:
+    """The most rows of one group that a task is meant to take."""
+    return int(spark.conf.get(MAX_GROUP_ROWS, str(_DEFAULT_MAX_GROUP_ROWS)))
+
+
 def per_group(
     rows: DataFrame,
     group: Sequence[str],

@@ -13,11 +13,14 @@ from gradeflow.operators.generation import (
     require_client,
 )
 from gradeflow.schemas import STUDENT_KEY
-from gradeflow.sources.store import Store
-from gradeflow.sources.workspace import materialize
+from gradeflow.sources.buckets import Selection
+from gradeflow.sources.store import Snapshot, Store
+from gradeflow.sources.workspace import Tally, materialize, materialize_portions
 
 DIAGNOSES = "diagnoses"
 
+_PENDING = "_pending"
+
 
 def diagnose(
     store: Store,
@@ -34,20 +37,26 @@ def diagnose(
 
     Besides ``prompt``, ``diagnosis`` and ``error``, a row holds the number of the ``run`` that
     last asked, its ``attempts`` in that run and its ``total_attempts`` on this prompt.
+
+    The work is a queue with one partition per instalment, so each prompt is read once however many
+    there are. Each instalment's answers are published at once. Where they replace stored rows, they
+    wait in ``<table>_pending`` to be merged in together, at the end or by the next run.
     """
     require_client(client_factory)
-    start = store.snapshot()
+    start = _merge_pending(store, table)
     run = start.marks.get(f"runs:{table}", 0) + 1
     if table in start:
-        work = materialize(_outdated(prompts, start.read(table)))
-        if work.isEmpty():
-            return start.read(table)
+        work, target = _outdated(prompts, start.read(table)), table + _PENDING
     else:
-        work = materialize(prompts.withColumn("earlier_attempts", F.lit(0)))
+        work, target = prompts.withColumn("earlier_attempts", F.lit(0)), table
+    tally = Tally(students=F.count("*"), prompts=F.count("prompt"))
+    work = materialize(tally.on(work))
+    if table in start and not tally["students"]:
+        return start.read(table)
 
-    for students in _instalments(work, policy):
-        pending = students.where(F.col("prompt").isNotNull())
-        answers = generate_text(pending, client_factory, policy).select(
+    count = max(math.ceil((tally["prompts"] or 0) / policy.instalment_size), policy.instalments)
+    for instalment in materialize_portions(work.dropna(subset="prompt"), STUDENT_KEY, count):
+        answers = generate_text(instalment, client_factory, policy, f"{store.root}/{table}").select(
             *STUDENT_KEY,
             "prompt",
             "diagnosis",
@@ -57,10 +66,10 @@ def diagnose(
             (F.col("earlier_attempts") + F.col("attempts")).alias("total_attempts"),
         )
         draft = store.draft()
-        draft.patch(table, answers, STUDENT_KEY, replacing=students)
+        draft.append(target, answers)
         draft.marks[f"runs:{table}"] = run
         draft.publish()
-    return store.read(table)
+    return _merge_pending(store, table, outdated=work).read(table)
 
 
 def diagnosis_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -104,8 +113,14 @@ def _outdated(prompts: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def _instalments(work: DataFrame, policy: CallPolicy) -> list[DataFrame]:
-    """All of the students, dealt into parts of bounded size."""
-    count = max(math.ceil(work.count() / policy.instalment_size), policy.instalments)
-    part = F.pmod(F.xxhash64(*STUDENT_KEY), F.lit(count))
-    return [work.where(part == number) for number in range(count)]
+def _merge_pending(store: Store, table: str, outdated: DataFrame | None = None) -> Snapshot:
+    """Put any waiting answers in place of their students' rows, or of all ``outdated`` ones."""
+    snapshot, pending = store.snapshot(), table + _PENDING
+    if pending not in snapshot or not snapshot.folders_of(pending):
+        return snapshot
+    draft = store.draft()
+    answers = draft.read(pending)
+    students = answers if outdated is None else outdated
+    draft.merge(table, answers, STUDENT_KEY, students, Selection(students))
+    draft.clear(pending)
+    return draft.publish()

@@ -21,6 +21,10 @@ log = logging.getLogger(__name__)
 _RELEASED = "released:"
 
 
+class UnfinishedErasureError(OSError):
+    """No table holds the erased rows any more, but files that may hold them are still there."""
+
+
 class Erasure(NamedTuple):
     """The outcome of an erasure.
 
@@ -34,6 +38,13 @@ class Erasure(NamedTuple):
     receipt: DataFrame
     to_delete: list[str]
 
+    def final_receipt(self) -> DataFrame:
+        """The receipt, or an `UnfinishedErasureError` while there is anything left to delete."""
+        if self.to_delete:
+            count = len(self.to_delete)
+            raise UnfinishedErasureError(f"the erasure is not final: {count} folders are left")
+        return self.receipt
+
 
 def erase_students(store: Store, students: DataFrame) -> Erasure:
     """Remove all rows of ``students`` from every table that has an ``id_aluno``, in one step.
@@ -41,9 +52,10 @@ def erase_students(store: Store, students: DataFrame) -> Erasure:
     Unknown and repeated ids do no harm, and a table without such rows is not rewritten. So a second
     call changes nothing, or finishes an erasure that was stopped. No other job may be writing.
 
-    The folders of earlier versions and failed attempts are then deleted, as far as this ``store``
-    object wrote them. Files from other runs, and adopted ones, are never deleted by the library;
-    they are reported, with a warning, for the operator to delete.
+    Snapshots and drafts from before can then be neither read nor published. The folders of earlier
+    versions and failed attempts are deleted, as far as this ``store`` object wrote them. Files from
+    other runs, and adopted ones, are never deleted by the library; they are reported, with a
+    warning, for the operator to delete.
     """
     students, draft = materialize(students.select(*STUDENT_KEY).distinct()), store.draft()
     names = [name for name in draft.table_names if "id_aluno" in draft.read(name).columns]
@@ -54,10 +66,11 @@ def erase_students(store: Store, students: DataFrame) -> Erasure:
         if not lookup(rows, students, STUDENT_KEY, "semi").isEmpty():
             adopted = (f for f in draft.folders_of(name) if store.manifests.resolve(f) == f)
             draft.marks.update({_RELEASED + folder: folder for folder in adopted})
-            draft.rewrite(name, lookup(rows, students, STUDENT_KEY, "anti").select(*rows.columns))
+            draft.overwrite(name, lookup(rows, students, STUDENT_KEY, "anti"))
 
     concurrently(store.spark, *(partial(erase, name) for name in names))
     published = draft.publish()
+    store.manifests.withdraw_before(published.version)
     released = [folder for mark, folder in published.marks.items() if mark.startswith(_RELEASED)]
     to_delete = store.manifests.remove_own(store.unused_folders())
     to_delete += [folder for folder in released if Location(store.spark, folder).exists()]

@@ -9,17 +9,25 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructField, StructType
 
 from gradeflow.operators.alerts import grade_changes, with_alert_ids
 from gradeflow.operators.coercion import rejected_cells
 from gradeflow.operators.upsert import last_writes
-from gradeflow.schemas import ASSESSMENT_KEY, ASSESSMENTS, DEFAULT_STUDENT, SECTION_KEY
+from gradeflow.schemas import (
+    ASSESSMENT_KEY,
+    ASSESSMENTS,
+    DEFAULT_STUDENT,
+    FEED_PAYLOADS,
+    SECTION_KEY,
+    TIME,
+)
 from gradeflow.session import concurrently
 from gradeflow.sources import feed, sheets
-from gradeflow.sources.buckets import Selection
+from gradeflow.sources.buckets import Selection, buckets_in
 from gradeflow.sources.files import Location
 from gradeflow.sources.store import Draft, Snapshot, Store
-from gradeflow.sources.workspace import materialize, short_lived_steps
+from gradeflow.sources.workspace import Tally, materialize, short_lived_steps
 
 log = logging.getLogger(__name__)
 
@@ -27,8 +35,11 @@ FEED_FORMATS = ("documents", "deliveries")
 QUARANTINED_PAYLOADS = "quarantined_payloads"
 REJECTED_CELLS = "rejected_cells"
 FEED_FILES = "feed_files"
+# The mark that holds the `DecodedFeed.counts` of the last load or stream batch.
+LAST_FEED_COUNTS = "last_feed_counts"
 
 _LAST_ALERT_ID = "last_alert_id"
+_QUARANTINE = StructType([*FEED_PAYLOADS, StructField("found_at", TIME)])
 
 
 @dataclass(frozen=True)
@@ -67,6 +78,18 @@ class Inputs:
             return feed.scan_deliveries(reader or spark.read, self.feed)
         return feed.scan_documents(reader or spark.read, self.feed, self.student, self.feed_order)
 
+    def with_empty_files(self, payloads: DataFrame, besides: DataFrame | None = None) -> DataFrame:
+        """Add a payload for each document file of zero bytes whose ``file`` is not in ``besides``.
+
+        An empty file of deliveries is no fault: it holds no deliveries.
+        """
+        if self.feed_format == "deliveries":
+            return payloads
+        empty = feed.empty_documents(payloads.sparkSession, self.feed, self.student)
+        if besides is not None:
+            empty = empty.join(besides.select("file"), "file", "anti")
+        return payloads.unionByName(empty)
+
 
 def optional_weights(spark: SparkSession, path: str | None) -> DataFrame | None:
     """The lines of the weights sheet. A missing sheet only warns; an unreadable one raises."""
@@ -104,9 +127,9 @@ def load(
     if name is not None:
         if f"load:{name}" in draft.marks:
             log.info("Load %s is already in the store", name)
-            return store.snapshot(draft.version)
+            return draft.publish()
         draft.marks[f"load:{name}"] = inputs.feed
-    payloads = inputs.payloads(store.spark)
+    payloads = inputs.with_empty_files(inputs.payloads(store.spark))
     weight_lines, override_lines = concurrently(
         store.spark,
         partial(optional_weights, store.spark, inputs.weights),
@@ -122,7 +145,7 @@ def load_weights(store: Store, path: str) -> Snapshot:
     draft = store.draft()
     lines = optional_weights(store.spark, path)
     if lines is None:
-        return store.snapshot(draft.version)
+        return draft.publish()
     apply_inputs(draft, weight_lines=lines)
     return draft.publish()
 
@@ -136,8 +159,7 @@ def apply_inputs(
 ) -> None:
     """Write to ``draft`` everything that follows from the given inputs.
 
-    Documents are decoded once, and only the rows that change are written, whatever the size of
-    the stored tables.
+    Documents are decoded once, and only the buckets of the students concerned are rewritten.
     """
     at = at or datetime.now(timezone.utc)
     writes, assessments, rejected, order = [], [], [], []
@@ -146,13 +168,13 @@ def apply_inputs(
         rejected.append(rejected_cells(override_lines, sheets.OVERRIDE_LAYOUT))
         order.append("line_no")
     if payloads is not None:
-        unpacked = materialize(feed.unpack_payloads(payloads))
-        items = feed.payload_items(unpacked, feed.payload_arrival())
+        decoded = feed.DecodedFeed.of(payloads)
+        items = decoded.items.select("*", feed.payload_arrival())
         sections = last_writes(items, SECTION_KEY, ["arrival"])
-        writes.append(partial(draft.patch, "materias", sections, SECTION_KEY))
-        writes.append(partial(quarantine_payloads, draft, unpacked, at))
+        writes.append(partial(draft.merge, "materias", sections, SECTION_KEY))
+        writes.append(partial(account_for_documents, draft, decoded, at))
         assessments.append(items.select(*ASSESSMENTS.names, "arrival"))
-        rejected.append(rejected_cells(unpacked, feed.PAYLOAD_LAYOUT))
+        rejected.append(rejected_cells(items.where("rejected"), feed.PAYLOAD_LAYOUT))
         order.append("arrival")
     if weight_lines is not None:
         writes.append(partial(draft.replace, "pesos", sheets.typed_weights(weight_lines)))
@@ -167,28 +189,48 @@ def apply_inputs(
     concurrently(draft.spark, *writes)
 
 
-def write_assessments(
-    draft: Draft, rows: DataFrame, at: datetime, students: Selection | None = None
-) -> DataFrame:
-    """Store assessments, at most one per key, with an alert for each new or changed grade.
+def write_assessments(draft: Draft, rows: DataFrame, at: datetime) -> DataFrame:
+    """Store assessments, at most one per key, and return what `raise_alerts` does for them."""
+    tally = Tally(buckets=buckets_in("id_aluno"))
+    rows = materialize(tally.on(rows.select(*ASSESSMENTS.names)))
+    students = Selection(rows, buckets=tally["buckets"])
+    alerts, _ = concurrently(
+        draft.spark,
+        partial(raise_alerts, draft, draft.read_around("avaliacoes", students), rows, at),
+        partial(draft.merge, "avaliacoes", rows, ASSESSMENT_KEY, within=students),
+    )
+    return alerts
+
 
-    Naming their ``students`` spares reading the others' grades. The history is read only for the
-    first alert ever; after that the store remembers the last id. Returns the alerts with their
-    labels, which the history has no column for.
+def raise_alerts(draft: Draft, before: DataFrame, written: DataFrame, at: datetime) -> DataFrame:
+    """Add an alert to the history for each written grade that ``before`` did not hold.
+
+    The history is read only for the first alert ever; after that the store remembers the last id.
+    Returns the alerts with their labels, which the history has no column for.
     """
-    before = draft.read("avaliacoes", students)
-    changes = grade_changes(before, draft.patch("avaliacoes", rows, ASSESSMENT_KEY), at)
-    if _LAST_ALERT_ID not in draft.marks:
-        draft.marks[_LAST_ALERT_ID] = _highest_id(draft.read("historico_alertas"), 0)
-    alerts = draft.append("historico_alertas", with_alert_ids(changes, draft.marks[_LAST_ALERT_ID]))
-    draft.marks[_LAST_ALERT_ID] = _highest_id(alerts, draft.marks[_LAST_ALERT_ID])
+    highest = draft.marks.get(_LAST_ALERT_ID)
+    if highest is None:
+        highest = max(draft.read("historico_alertas").agg(F.max("id_alerta")).first()[0] or 0, 0)
+    tally = Tally(highest=F.max("id_alerta"))
+    alerts = with_alert_ids(grade_changes(before, written, at), highest)
+    alerts = draft.append("historico_alertas", tally.on(alerts))
+    draft.marks[_LAST_ALERT_ID] = tally["highest"] or highest
     return alerts
 
 
+def account_for_documents(draft: Draft, decoded: feed.DecodedFeed, at: datetime) -> None:
+    """Note the counts and the file of each payload id, and quarantine the malformed payloads."""
+    draft.marks[LAST_FEED_COUNTS] = decoded.counts
+    if "file" in decoded.rows.columns:
+        documents = decoded.rows.where(F.coalesce("pos", F.lit(0)) == 0)
+        draft.append(FEED_FILES, documents.select("payload_id", "id_aluno", "file"))
+    draft.create(QUARANTINED_PAYLOADS, _QUARANTINE)
+    if decoded.counts["malformed"]:
+        quarantine_payloads(draft, decoded.rows, at)
+
+
 def quarantine_payloads(draft: Draft, opened: DataFrame, at: datetime) -> DataFrame:
-    """Keep the malformed payloads, bodies intact, and note the file of each payload id."""
-    if "file" in opened.columns:
-        draft.append(FEED_FILES, opened.select("payload_id", "id_aluno", "file").distinct())
+    """Keep the malformed payloads, bodies intact."""
     malformed = feed.malformed_payloads(opened).withColumn("found_at", F.lit(at))
     return draft.append(QUARANTINED_PAYLOADS, malformed)
 
@@ -197,7 +239,3 @@ def quarantine_cells(draft: Draft, lists: Sequence[DataFrame], at: datetime) ->
     """Keep lists of rejected cells, so that they can be repaired at the source."""
     cells = reduce(DataFrame.unionByName, lists).withColumn("found_at", F.lit(at))
     return draft.append(REJECTED_CELLS, cells)
-
-
-def _highest_id(alerts: DataFrame, at_least: int) -> int:
-    return alerts.agg(F.greatest(F.max("id_alerta"), F.lit(at_least))).first()[0]

@@ -15,6 +15,7 @@ from gradeflow.operators.reports import (
     unlabel_columns,
 )
 from gradeflow.operators.scoring import Gradebook
+from gradeflow.plans.clustering import scoring_gradebook
 from gradeflow.schemas import SCORE, STUDENT_KEY
 from gradeflow.scheme import DEFAULT_SCHEME, GradingScheme
 from gradeflow.sources.exports import Export
@@ -27,7 +28,7 @@ REPORT = "performance_report"
 def store_report(store: Store, scheme: GradingScheme = DEFAULT_SCHEME) -> DataFrame:
     """Compute the performance report of all students and keep it as a table of the store."""
     draft = store.draft()
-    draft.replace(REPORT, performance_report(Gradebook.read(draft, scheme)))
+    draft.replace(REPORT, performance_report(scoring_gradebook(draft, scheme)))
     return draft.publish().read(REPORT)
 
 
@@ -37,13 +38,13 @@ def refresh_report(
     """Score ``students`` again and merge what changed into the stored report.
 
     Returns the changes: each distinct report row whose number of copies moved, with that
-    ``delta``. Only the students who have such a row are written.
+    ``delta``. Only the buckets of the students who have such a row are written.
     """
     draft = store.draft()
     before = with_keys_of(draft.read(REPORT), students, STUDENT_KEY)
     after = materialize(performance_report(Gradebook.read(draft, scheme).of_students(students)))
     changes = materialize(row_changes(before, after))
-    draft.patch(REPORT, with_keys_of(after, changes, STUDENT_KEY), STUDENT_KEY, replacing=changes)
+    draft.merge(REPORT, with_keys_of(after, changes, STUDENT_KEY), STUDENT_KEY, replacing=changes)
     draft.publish()
     return changes
 

@@ -6,7 +6,6 @@ from functools import partial
 from gradeflow.schemas import STORED_TABLES
 from gradeflow.session import concurrently
 from gradeflow.sources.store import Snapshot, Store
-from gradeflow.sources.workspace import empty_table
 
 
 def create_tables(store: Store, existing: Mapping[str, str] | None = None) -> Snapshot:
@@ -16,22 +15,18 @@ def create_tables(store: Store, existing: Mapping[str, str] | None = None) -> Sn
     """
     existing = existing or {}
     draft = store.draft()
-    missing = [name for name in STORED_TABLES if name not in draft]
-    if not missing:
-        return store.snapshot(draft.version)
 
     def create(name: str) -> None:
-        if name in existing:
+        if name in existing and name not in draft:
             draft.adopt(name, existing[name], STORED_TABLES[name])
-        else:
-            draft.replace(name, empty_table(store.spark, STORED_TABLES[name]))
+        draft.create(name, STORED_TABLES[name])
 
-    concurrently(store.spark, *(partial(create, name) for name in missing))
+    concurrently(store.spark, *(partial(create, name) for name in STORED_TABLES))
     return draft.publish()
 
 
 def compact_store(store: Store) -> Snapshot:
-    """Rewrite every table that loads have added folders to. No row changes."""
+    """Rewrite every table that jobs have appended to. No row changes."""
     draft = store.draft()
     concurrently(store.spark, *(partial(draft.compact, name) for name in draft.table_names))
     return draft.publish()

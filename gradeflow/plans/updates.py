@@ -20,14 +20,14 @@ from gradeflow.sources.workspace import materialize
 def merge_overrides(store: Store, overrides: DataFrame) -> DataFrame:
     """Merge typed corrections into the assessments, and return those as stored."""
     draft = store.draft()
-    draft.patch("avaliacoes", last_writes(overrides, ASSESSMENT_KEY, LINE_ORDER), ASSESSMENT_KEY)
+    draft.merge("avaliacoes", last_writes(overrides, ASSESSMENT_KEY, LINE_ORDER), ASSESSMENT_KEY)
     return draft.publish().read("avaliacoes")
 
 
 def merge_into(store: Store, name: str, key: Sequence[str], delivered: DataFrame) -> DataFrame:
     """Merge delivered feed items into one table, reading them once, and return it as stored."""
     draft = store.draft()
-    _patch(draft, name, key, delivered)
+    _merge(draft, name, key, delivered)
     return draft.publish().read(name)
 
 
@@ -39,8 +39,8 @@ def merge_items(store: Store, delivered: DataFrame) -> DataFrame:
     draft = store.draft()
     sections, _ = concurrently(
         store.spark,
-        partial(_patch, draft, "materias", SECTION_KEY, delivered),
-        partial(_patch, draft, "avaliacoes", ASSESSMENT_KEY, delivered),
+        partial(_merge, draft, "materias", SECTION_KEY, delivered),
+        partial(_merge, draft, "avaliacoes", ASSESSMENT_KEY, delivered),
     )
     draft.publish()
     return sections
@@ -97,5 +97,5 @@ def screen_cells(
     return cells.drop("found_at")
 
 
-def _patch(draft: Draft, name: str, key: Sequence[str], delivered: DataFrame) -> DataFrame:
-    return draft.patch(name, feed.last_items(delivered, key), key)
+def _merge(draft: Draft, name: str, key: Sequence[str], delivered: DataFrame) -> DataFrame:
+    return draft.merge(name, feed.last_items(delivered, key), key)

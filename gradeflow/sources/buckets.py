@@ -1,26 +1,27 @@
 """Hash buckets, by which a job reaches a few keys of a large table without scanning all of it."""
 
-from __future__ import annotations
-
-from dataclasses import dataclass
+import threading
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradeflow.operators.joins import lookup
-from gradeflow.sources.workspace import materialize
+from gradeflow.sources.workspace import Tally, materialize
 
 BUCKET = "bucket"
 
+# The session setting for the size that a bucket should not exceed.
+BUCKET_BYTES = "spark.gradeflow.bucketBytes"
+_DEFAULT_BUCKET_BYTES = 64 << 20
 # Bucket counts are powers of two, so a key's bucket among the most tells that among any fewer.
-_MIN_BUCKETS, _MAX_BUCKETS = 1 << 4, 1 << 16
-_BUCKET_BYTES = 32 << 20
+_MAX_BUCKETS = 1 << 16
 
 
-def bucket_count(spark: SparkSession, table_bytes: int = 0) -> int:
-    """Enough buckets to keep each of them small and every core busy."""
-    wanted = max(table_bytes // _BUCKET_BYTES, spark.sparkContext.defaultParallelism, _MIN_BUCKETS)
-    return min(1 << (wanted - 1).bit_length(), _MAX_BUCKETS)
+def bucket_count(spark: SparkSession, table_bytes: int) -> int:
+    """Enough buckets to keep each of them small."""
+    limit = int(spark.conf.get(BUCKET_BYTES, str(_DEFAULT_BUCKET_BYTES)))
+    return min(1 << (table_bytes // limit).bit_length(), _MAX_BUCKETS)
 
 
 def bucket_of(column: str, buckets: int) -> Column:
@@ -28,26 +29,46 @@ def bucket_of(column: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(buckets)).cast("int")
 
 
-@dataclass(frozen=True)
-class Selection:
-    """Some values of one column, such as the students of a batch, and the buckets they lie in."""
-
-    column: str
-    values: DataFrame
-    buckets: frozenset[int]
+def buckets_in(column: str) -> Column:
+    """Aggregate: the buckets that a column's values lie in, as a `Selection` takes them."""
+    return F.collect_set(bucket_of(column, _MAX_BUCKETS))
 
-    @classmethod
-    def of(cls, rows: DataFrame, column: str = "id_aluno") -> Selection:
-        """The values in ``rows``, written down so that Spark sees how few they are."""
-        values = materialize(rows.select(column).distinct())
-        buckets = values.agg(F.collect_set(bucket_of(column, _MAX_BUCKETS))).first()[0]
-        return cls(column, values, frozenset(buckets))
 
-    def in_its_buckets(self, buckets: int) -> Column:
-        """The partition filter for a table that has this many buckets of the column."""
-        wanted = ", ".join(map(str, sorted({bucket % buckets for bucket in self.buckets})))
-        return F.expr(f"{BUCKET} IN ({wanted or 'NULL'})")
+class Selection:
+    """The values that ``rows`` have in one column, such as the students of a batch.
+
+    They are looked for only once something needs them. A job that has tallied `buckets_in` the
+    column while writing the rows can hand those over as ``buckets``.
+    """
+
+    def __init__(
+        self, rows: DataFrame, column: str = "id_aluno", buckets: Collection[int] | None = None
+    ) -> None:
+        self.column = column
+        self._rows, self._buckets, self._values = rows, buckets, None
+        self._looking = threading.Lock()
+
+    @property
+    def values(self) -> DataFrame:
+        """The distinct values, written down so that Spark sees how few they are."""
+        self._look()
+        return self._values
+
+    def buckets_among(self, count: int) -> set[int]:
+        """Where the values lie in a table that has this many buckets of the column."""
+        if count == 1:
+            return {0}
+        if self._buckets is None:
+            self._look()
+        return {bucket % count for bucket in self._buckets}
 
     def narrow(self, rows: DataFrame) -> DataFrame:
         """The rows with a selected value."""
         return lookup(rows, self.values, [self.column], "semi").select(*rows.columns)
+
+    def _look(self) -> None:
+        with self._looking:
+            if self._values is None:
+                tally = Tally(buckets=buckets_in(self.column))
+                self._values = materialize(tally.on(self._rows.select(self.column).distinct()))
+                self._buckets = tally["buckets"] or ()

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import ExitStack
 from functools import partial
+from itertools import islice
 from pathlib import PurePosixPath
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from gradeflow.session import concurrently, settings
 from gradeflow.sources.files import Location, NewFolder, literal_path
-from gradeflow.sources.manifests import Manifests
+from gradeflow.sources.manifests import Manifests, Version
 from gradeflow.sources.sheets import CSV_DIALECT
 from gradeflow.sources.workspace import materialize
 
@@ -34,18 +35,23 @@ _WRITE_ID = re.compile(r"part-\d+-([0-9a-f-]{36})")
 class Export:
     """A folder that holds the current edition of a report, at the fixed path ``<root>/<format>``.
 
-    An edition is written out of sight and then renamed into the place of the one before, so a
-    failed export leaves that one readable. Files that others have put there stay where they are.
+    Nothing else of the job's ever lies below ``root``, so any program may read all files there. An
+    edition is written in the ``backstage`` folder and then renamed into the place of the one
+    before, so a failed export leaves that one readable. Files that others have put there stay.
 
-    An edition that this object wrote is deleted once it has failed or been replaced. One from an
-    earlier run of the program is only moved to ``<root>/_editions``, which Spark's readers skip.
+    ``backstage`` must be on the same file system; by default it is ``_<name>-editions`` beside
+    ``root``. An edition that this object wrote is deleted once it has failed or been replaced. One
+    from an earlier run of the program is only moved backstage.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, backstage: str | None = None) -> None:
         self._spark = spark
         self._root = Location(spark, root)
-        self._editions = self._root / "_editions"
-        self._manifests = Manifests(spark, root)
+        parent, _, name = str(self._root).rpartition("/")
+        self._editions = Location(spark, backstage or f"{parent}/_{name}-editions")
+        if f"{self._editions}/".startswith(f"{str(self._root).removesuffix('/')}/"):
+            raise ValueError(f"name a backstage folder outside {self._root}")
+        self._manifests = Manifests(spark, str(self._editions))
         self._own_writes: set[str] = set()
 
     def publish(
@@ -54,31 +60,26 @@ class Export:
         """Write ``report`` in each format, optionally with a subfolder per value of a column.
 
         Rows are spread by range over subfolder and content, so a large subfolder is written by
-        many tasks and a small one gets a single file.
+        many tasks and a small one gets a single file. If an earlier run was killed while it
+        switched editions, its switch is finished first.
         """
         if not formats or not set(formats) <= set(FORMATS):
             raise ValueError(f"formats must be among {FORMATS}, not {tuple(formats)}")
-        version = self._manifests.current_version()
-        earlier = set(self._manifests.read(version).get("edition", {}).get("writes", []))
+        version = self._manifests.current()
+        if self._unfinished(version) in self._editions.entries():
+            version = self._switch(version)
         staged = NewFolder(self._spark, str(self._editions), "next")
         try:
             _write(report, staged, formats, split_by)
-            writes = set(filter(None, map(_write_id, staged.all_files())))
-            self._own_writes |= writes
-            # Recorded first, so that the next run knows these files even if this one is killed.
-            claim = {"edition": {"writes": sorted(earlier | writes)}}
-            version = self._manifests.publish(version, claim)
-            retired = NewFolder(self._spark, str(self._editions), "replaced")
-            with ExitStack() as undo:
-                for source, target in self._moves(staged, retired, earlier):
-                    source.move_to(target)
-                    undo.callback(target.move_to, source)
-                schema = report.schema.jsonValue()
-                edition = {"schema": schema, "formats": list(formats), "writes": sorted(writes)}
-                self._manifests.publish(version, {"edition": edition})
-                undo.pop_all()
-            if earlier <= self._own_writes:
-                retired.remove()
+            samples = (next((staged / name).all_files(), "") for name in formats)
+            edition = {
+                "folder": staged.name,
+                "schema": report.schema.jsonValue(),
+                "formats": {name: (staged / name).extent() for name in formats},
+                "writes": sorted(filter(None, map(_write_id, samples))),
+            }
+            self._own_writes.update(edition["writes"])
+            self._switch(self._manifests.publish(version, {"editions": {"next": edition}}))
         finally:
             staged.remove()
 
@@ -91,8 +92,9 @@ class Export:
         return {name: self.path(name) for name in self._current().get("formats", [])}
 
     def unused_folders(self) -> list[str]:
-        """Replaced or unfinished editions of earlier runs, for the operator's retention job."""
-        return self._editions.entries()
+        """Replaced or half-written editions of earlier runs, for the operator's retention job."""
+        needed = self._unfinished(self._manifests.current())
+        return [folder for folder in self._editions.entries() if folder != needed]
 
     def read(self, file_format: str = "csv") -> DataFrame:
         """The current edition as it was given, with null and empty text kept apart."""
@@ -109,18 +111,45 @@ class Export:
             return reader.load(literal_path(self.path(file_format)), recursiveFileLookup=True)
 
     def _current(self) -> dict:
-        return self._manifests.read(self._manifests.current_version()).get("edition", {})
+        return self._manifests.current().section("editions").get("current", {})
+
+    def _unfinished(self, version: Version) -> str | None:
+        """The folder of an edition that was written whole but is not yet known to be in place."""
+        edition = version.section("editions").get("next")
+        return edition and str(self._editions / edition["folder"])
+
+    def _switch(self, version: Version) -> Version:
+        """Rename the recorded next edition into place, or put everything back and forget it."""
+        current, edition = (version.section("editions").get(n, {}) for n in ("current", "next"))
+        retired = NewFolder(self._spark, str(self._editions), "replaced")
+        with ExitStack() as undo:
+            undo.callback(self._manifests.publish, version, {"editions": {"next": None}})
+            for source, target in self._moves(self._editions / edition["folder"], retired, current):
+                source.move_to(target)
+                undo.callback(target.move_to, source)
+            switched = {"editions": {"current": edition, "next": None}}
+            version = self._manifests.publish(version, switched)
+            undo.pop_all()
+        if self._own_writes.issuperset(current.get("writes", [])):
+            retired.remove()
+        return version
 
     def _moves(
-        self, staged: Location, retired: Location, earlier: Collection[str]
+        self, staged: Location, retired: Location, current: dict
     ) -> Iterator[tuple[Location, Location]]:
-        """The renames that switch editions: two per format, unless others keep files there."""
+        """The renames that switch editions: two per format, unless others keep files there.
+
+        Files are listed only in that case, which shows in a folder's extent.
+        """
         for name in FORMATS:
-            files = [f"{name}/{file}" for file in (self._root / name).all_files()]
-            for part in _own_parts(files, earlier):
+            folder, extent = self._root / name, current.get("formats", {}).get(name)
+            files = (f"{name}/{file}" for file in folder.all_files())
+            if folder.exists() and folder.extent() == extent:
+                files = islice(files, 1)
+            for part in _own_parts(list(files), current.get("writes", [])):
                 yield self._root / part, retired / part
             if (staged / name).exists():
-                yield from _into(staged / name, self._root / name)
+                yield from _into(staged / name, folder)
 
 
 def folder_name(value: Column) -> Column:

@@ -1,8 +1,11 @@
 """The grade feed, which arrives either as whole JSON documents or item by item."""
 
-from collections.abc import Sequence
+from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -19,7 +22,9 @@ from gradeflow.schemas import (
     TIME,
     schema_of,
 )
-from gradeflow.sources.workspace import materialize
+from gradeflow.sources.buckets import Selection, buckets_in
+from gradeflow.sources.listing import list_files
+from gradeflow.sources.workspace import Tally, materialize
 
 # The members of a portal item, each with the column and the type it is stored under.
 MEMBERS = {
@@ -38,6 +43,9 @@ MEMBERS = {
 
 FILE_ORDERS = ("path", "modified")
 
+# The type of the one value that sorts the items of a feed, oldest first.
+ARRIVAL = schema_of(sent=schema_of(number=ID, name=TEXT), pos=POSITION)
+
 _LOAD_BUCKETS = 1 << 21
 _NUMBER_WIDTH = 20
 
@@ -65,6 +73,50 @@ ITEM_LAYOUT = InputLayout(
 )
 
 
+@dataclass(frozen=True)
+class DecodedFeed:
+    """Payloads that have been decoded, typed and written down once, for all steps of a load.
+
+    Attributes:
+        rows: as from `unpack_payloads`, but typed. A ``rejected`` item keeps its numbers' texts.
+        counts: how many ``documents``, ``malformed`` ones, ``items`` and ``rejected`` ones came.
+        students: whose payloads these are.
+        payloads: their ids.
+    """
+
+    rows: DataFrame
+    counts: dict[str, int]
+    students: Selection
+    payloads: Selection
+
+    @classmethod
+    def of(
+        cls, payloads: DataFrame, write: Callable[[DataFrame], DataFrame] = materialize
+    ) -> DecodedFeed:
+        """Decode in a single job, on which the counts and both selections ride."""
+        unpacked = unpack_payloads(payloads)
+        numbers = [member for member, (_, kind) in MEMBERS.items() if kind != TEXT]
+        others = unpacked.drop(*MEMBERS, *PAYLOAD_LAYOUT.schema.names).columns
+        typed = coerce(unpacked, PAYLOAD_LAYOUT, *map(F.col, [*others, *numbers]))
+        typed = typed.withColumns({n: F.when(F.col("rejected"), F.col(n)) for n in numbers})
+        counts = {
+            "documents": F.count_if(F.coalesce("pos", F.lit(0)) == 0),
+            "malformed": F.count_if(F.col("verdict") == "malformed"),
+            "items": F.count("pos"),
+            "rejected": F.count_if("rejected"),
+        }
+        columns = ("id_aluno", "payload_id")
+        tally = Tally(**counts, **{column: buckets_in(column) for column in columns})
+        rows = write(tally.on(typed))
+        selections = (Selection(rows, column, tally[column]) for column in columns)
+        return cls(rows, {name: tally[name] or 0 for name in counts}, *selections)
+
+    @property
+    def items(self) -> DataFrame:
+        """The rows that stand for items."""
+        return self.rows.where(F.col("pos").isNotNull())
+
+
 def scan_deliveries(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """Payloads from JSON Lines files, in batch or as a stream.
 
@@ -98,23 +150,16 @@ def scan_documents(
     order. With the ``order`` ``path``, later paths are newer, and ``page10`` follows ``page9``.
     With ``modified``, the modification time decides first; use it for names such as ``31-08-2026``.
     """
-    if order not in FILE_ORDERS:
-        raise ValueError(f"the order of feed files must be one of {FILE_ORDERS}")
     files = reader.option("recursiveFileLookup", True).text(path, wholetext=True)
-    file, modified = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
-    padded = F.regexp_replace(file, "[0-9]+", "0" * _NUMBER_WIDTH + "$0")
-    sortable = F.regexp_replace(padded, f"0*([0-9]{{{_NUMBER_WIDTH},}})", "$1")
-    time = F.unix_millis(modified) if order == "modified" else F.lit(0)
-    owner = F.regexp_extract(file, "/id_aluno=(-?[0-9]+)/", 1).try_cast(ID)
-    return files.select(
-        F.xxhash64(file).alias("payload_id"),
-        F.coalesce(owner, F.lit(student).cast(ID)).alias("id_aluno"),
-        modified.alias("fetched_at"),
-        F.col("value").alias("body"),
-        F.lit(None).cast(ID).alias("arrival_no"),
-        _sent(time, F.concat_ws(" ", sortable, file)),
-        file.alias("file"),
-    )
+    files = files.select("_metadata.file_path", "_metadata.file_modification_time", "value")
+    return _as_payloads(files.toDF("file", "modified", "body"), student, order)
+
+
+def empty_documents(spark: SparkSession, path: str, student: int = DEFAULT_STUDENT) -> DataFrame:
+    """The files of zero bytes, which `scan_documents` cannot see, as payloads of no known time."""
+    files = list_files(spark, path).where(F.col("size") == 0)
+    unread = {"modified": F.lit(None).cast(TIME), "body": F.lit("")}
+    return _as_payloads(files.withColumns(unread), student, "path")
 
 
 def open_payloads(payloads: DataFrame) -> DataFrame:
@@ -210,5 +255,23 @@ def position_bit() -> Column:
     return F.expr("shiftleft(1L, pos & 63)")
 
 
+def _as_payloads(files: DataFrame, student: int, order: str) -> DataFrame:
+    if order not in FILE_ORDERS:
+        raise ValueError(f"the order of feed files must be one of {FILE_ORDERS}")
+    padded = F.regexp_replace("file", "[0-9]+", "0" * _NUMBER_WIDTH + "$0")
+    sortable = F.regexp_replace(padded, f"0*([0-9]{{{_NUMBER_WIDTH},}})", "$1")
+    time = F.unix_millis("modified") if order == "modified" else F.lit(0)
+    owner = F.regexp_extract("file", "/id_aluno=(-?[0-9]+)/", 1).try_cast(ID)
+    return files.select(
+        F.xxhash64("file").alias("payload_id"),
+        F.coalesce(owner, F.lit(student).cast(ID)).alias("id_aluno"),
+        F.col("modified").alias("fetched_at"),
+        "body",
+        F.lit(None).cast(ID).alias("arrival_no"),
+        _sent(time, F.concat_ws(" ", sortable, "file")),
+        "file",
+    )
+
+
 def _sent(number: Column, name: Column) -> Column:
     return F.struct(number.cast(ID).alias("number"), name.alias("name")).alias("sent")

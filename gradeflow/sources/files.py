@@ -6,6 +6,7 @@ import hashlib
 import re
 import threading
 import uuid
+from collections.abc import Iterator
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
@@ -49,14 +50,17 @@ class Location:
         """The sorted URIs of a folder's visible entries. A file lists itself."""
         return sorted(status.getPath().toString() for status in self._visible())
 
-    def all_files(self) -> list[str]:
+    def extent(self) -> list[int]:
+        """How many folders, files and bytes lie here, as the file system sums them up."""
+        summary = self._system.getContentSummary(self._path)
+        return [summary.getDirectoryCount(), summary.getFileCount(), summary.getLength()]
+
+    def all_files(self) -> Iterator[str]:
         """The paths of all files below this folder, hidden ones too, relative to it."""
-        if not self.exists():
-            return []
-        found, prefix, files = self._system.listFiles(self._path, True), f"{self}/", []
-        while found.hasNext():
-            files.append(found.next().getPath().toString().removeprefix(prefix))
-        return files
+        if self.exists():
+            found, prefix = self._system.listFiles(self._path, True), f"{self}/"
+            while found.hasNext():
+                yield found.next().getPath().toString().removeprefix(prefix)
 
     def move_to(self, target: Location) -> None:
         """Give this file or folder a name that is still free."""
@@ -125,6 +129,10 @@ class NewFolder(Location):
         self._system.delete(self._path, True)
         self._system.cancelDeleteOnExit(self._path)
 
+    def remove_entry(self, name: str) -> None:
+        """Remove one of the subfolders that were written into this folder."""
+        self._system.delete((self / name)._path, True)
+
 
 class TemporaryFolder(NewFolder):
     """A `NewFolder` that exists at once and is removed when the application ends."""

@@ -1,81 +1,63 @@
 """The store: Parquet tables that change together or not at all.
 
-A table is a list of Parquet folders. A load adds one folder with the rows it changes instead
-of rewriting the table, and reading is an anti-join that hides the rows a later folder replaces.
-Folders are folded together before the list grows long. The tables that streams work on are also
-partitioned by a hash bucket, so that a batch reads only the buckets of its own keys.
+A table is a list of Parquet folders, and reading it is a plain scan of them. A large table that
+jobs merge into is partitioned by a hash bucket of one column. A merge is an anti-join and a union
+that writes the touched buckets anew and leaves the others' files alone.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass, replace
-from functools import lru_cache, partial, reduce
-from typing import NamedTuple
+from functools import reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from gradeflow.operators.joins import max_broadcast_bytes, unpartitioned
-from gradeflow.session import concurrently
+from gradeflow.operators.joins import lookup
 from gradeflow.sources.buckets import BUCKET, Selection, bucket_count, bucket_of
 from gradeflow.sources.files import Location, literal_path
-from gradeflow.sources.manifests import Manifests
-
-# Later parts are folded into the first once they reach this share of its size.
-_REWRITE_SHARE = 0.25
-# Patches of this many times the broadcast limit have too many keys for Spark to broadcast.
-_FOLD_BROADCASTS = 32
-_REMEMBERED_SCANS = 256
-
-
-class _Part(NamedTuple):
-    """A folder of rows and, if they replace earlier rows, a folder with the keys of those."""
-
-    rows: str
-    replaced_keys: str | None = None
-
-
-class _Bucketing(NamedTuple):
-    """How all folders of a table are partitioned."""
-
-    column: str
-    buckets: int
+from gradeflow.sources.manifests import Manifests, Version
+from gradeflow.sources.workspace import empty_table, materialize
 
 
 @dataclass(frozen=True)
 class _Table:
+    """A schema and the folders of each bucket. A small table is a single bucket."""
+
     schema: StructType
-    parts: tuple[_Part, ...]
-    key: tuple[str, ...] = ()
-    bucketing: _Bucketing | None = None
+    buckets: tuple[tuple[str, ...], ...] = ((),)
+    bucket_by: str | None = None
 
     def to_json(self) -> dict:
         return vars(self) | {"schema": self.schema.jsonValue()}
 
     @classmethod
     def from_json(cls, entry: dict) -> _Table:
-        parts = tuple(_Part(*part) for part in entry["parts"])
-        bucketing = _Bucketing(*entry["bucketing"]) if entry.get("bucketing") else None
-        return cls(StructType.fromJson(entry["schema"]), parts, tuple(entry["key"]), bucketing)
+        buckets = tuple(map(tuple, entry["buckets"]))
+        return cls(StructType.fromJson(entry["schema"]), buckets, entry["bucket_by"])
+
+    def buckets_of(self, only: Selection | None = None) -> set[int]:
+        if only and only.column == self.bucket_by:
+            return only.buckets_among(len(self.buckets))
+        return set(range(len(self.buckets)))
+
+    def folders_of(self, buckets: Iterable[int]) -> list[str]:
+        return [folder for number in sorted(buckets) for folder in self.buckets[number]]
 
 
 class Store:
-    """The tables kept under ``root``. A table is read from at most ``max_parts`` folders."""
+    """The tables kept under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, max_parts: int = 12) -> None:
+    def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.manifests = Manifests(spark, root)
         self.root = self.manifests.root
-        self.max_parts = max_parts
-        # A folder never changes, so a stream need not list its files again in every batch.
-        self.scan = lru_cache(_REMEMBERED_SCANS)(self._scan)
-        self.size = lru_cache(_REMEMBERED_SCANS)(self._size)
 
-    def snapshot(self, version: int | None = None) -> Snapshot:
-        """All tables as of one version, by default the current one."""
-        return Snapshot(self, self.manifests.current_version() if version is None else version)
+    def snapshot(self) -> Snapshot:
+        """All tables as they are now."""
+        return Snapshot(self, self.manifests.current())
 
     def read(self, name: str) -> DataFrame:
         """The current rows of one table. Take a snapshot to read several consistently."""
@@ -83,7 +65,7 @@ class Store:
 
     def draft(self) -> Draft:
         """Begin the next version."""
-        return Draft(self, self.manifests.current_version())
+        return Draft(self, self.manifests.current())
 
     def unused_folders(self) -> list[str]:
         """Data folders outside the current version, for the operator's retention job.
@@ -92,29 +74,21 @@ class Store:
         """
         return self.manifests.folders_besides(self.snapshot().folders)
 
-    def _scan(self, schema: StructType, folder: str) -> DataFrame:
-        path = literal_path(self.manifests.resolve(folder))
-        return self.spark.read.schema(schema).parquet(path)
-
-    def _size(self, folder: str) -> int:
-        return Location(self.spark, self.manifests.resolve(folder)).size()
-
 
 class Snapshot:
-    """One version of the store; later writes do not affect it.
+    """One version of the store. Later writes do not affect it, but an erasure makes it unreadable.
 
     Attributes:
         marks: small facts published with the tables, such as the last stream batch applied.
     """
 
-    def __init__(self, store: Store, version: int) -> None:
-        manifest = store.manifests.read(version)
+    def __init__(self, store: Store, version: Version) -> None:
         self.spark = store.spark
-        self.version = version
-        self.marks: dict[str, int | str] = manifest.get("marks", {})
-        self._store = store
+        self.version = version.number
+        self.marks: dict = dict(version.section("marks"))
+        self._store, self._base = store, version
         self._tables = {
-            name: _Table.from_json(entry) for name, entry in manifest.get("tables", {}).items()
+            name: _Table.from_json(entry) for name, entry in version.section("tables").items()
         }
 
     def __contains__(self, name: str) -> bool:
@@ -132,141 +106,146 @@ class Snapshot:
 
     def folders_of(self, name: str) -> list[str]:
         """The folders that a table is read from. They change whenever its rows do."""
-        return sorted({folder for part in self._tables[name].parts for folder in part if folder})
+        return sorted(chain.from_iterable(self._table(name).buckets))
+
+    def locations_of(self, name: str) -> list[Location]:
+        """Where the `folders_of` a table lie."""
+        return list(map(self._locate, self.folders_of(name)))
 
     def read(self, name: str, only: Selection | None = None) -> DataFrame:
         """The rows of a table, or ``only`` those with the selected values."""
+        rows = self.read_around(name, only)
+        return only.narrow(rows) if only else rows
+
+    def read_around(self, name: str, selection: Selection | None) -> DataFrame:
+        """All rows of the buckets that hold the selected values."""
+        table = self._table(name)
+        self._store.manifests.require_readable(self.version)
+        return self._scan(table.schema, table.folders_of(table.buckets_of(selection)))
+
+    def _table(self, name: str) -> _Table:
         if name not in self:
             raise LookupError(f"the store at {self._store.root} has no table {name}")
-        return self._rows(self._tables[name], only)
+        return self._tables[name]
 
-    def _rows(self, table: _Table, only: Selection | None = None) -> DataFrame:
-        """The rows of all parts, less those whose key a later part replaces.
+    def _locate(self, folder: str) -> Location:
+        return Location(self.spark, self._store.manifests.resolve(folder))
 
-        A selection narrows both sides before they meet, so the rest of the table is not shuffled.
-        """
-
-        def stack(folders: Mapping[int, str], columns: Sequence[str]) -> DataFrame:
-            scans = (
-                self._scan(table, folder, only).select(*columns, F.lit(number).alias("_part"))
-                for number, folder in folders.items()
-            )
-            rows = reduce(DataFrame.union, scans)
-            return only.narrow(rows) if only and only.column in columns else rows
-
-        folders = list(enumerate(part.rows for part in table.parts))
-        replacing = {
-            number: part.replaced_keys
-            for number, part in enumerate(table.parts)
-            if number > 0 and part.replaced_keys
-        }
-        last = max(replacing, default=0)
-        newest = stack(dict(folders[last:]), table.schema.names).drop("_part")
-        if not replacing:
-            return newest
-        older, keys = stack(dict(folders[:last]), table.schema.names), stack(replacing, table.key)
-        keys = keys.toDF(*(f"_later_{name}" for name in keys.columns))
-        same_key = [F.col(name) == F.col(f"_later_{name}") for name in table.key]
-        surviving = older.join(keys, [*same_key, F.col("_part") < F.col("_later__part")], "anti")
-        return unpartitioned(surviving.drop("_part")).unionByName(newest)
-
-    def _scan(self, table: _Table, folder: str, only: Selection | None = None) -> DataFrame:
-        if not table.bucketing:
-            return self._store.scan(table.schema, folder)
-        rows = self._store.scan(StructType(list(table.schema)).add(BUCKET, "integer"), folder)
-        if only and only.column == table.bucketing.column:
-            return rows.where(only.in_its_buckets(table.bucketing.buckets))
-        return rows
+    def _scan(self, schema: StructType, folders: Collection[str]) -> DataFrame:
+        """An adopted folder may be partitioned in its own way, so it gets a scan of its own."""
+        resolve = self._store.manifests.resolve
+        adopted = [[folder] for folder in folders if resolve(folder) == folder]
+        written = [resolve(folder) for folder in folders if resolve(folder) != folder]
+        scans = [
+            self.spark.read.schema(schema).parquet(*map(literal_path, paths)).select(*schema.names)
+            for paths in filter(None, [*adopted, written])
+        ]
+        return reduce(DataFrame.union, scans) if scans else empty_table(self.spark, schema)
 
 
 class Draft(Snapshot):
     """The next version in the making. It reads its own writes; others see none until `publish`.
 
-    The writing methods return the rows they wrote, read back from the store. Different tables
-    may be written from different threads.
+    The writing methods return the rows they wrote, read back. Different tables may be written
+    from different threads.
     """
 
+    def create(self, name: str, schema: StructType, bucket_by: str | None = None) -> None:
+        """Start an empty table, unless there is one of this name.
+
+        With ``bucket_by`` it is partitioned once it is large, so that a `Selection` of that column
+        reads little of it.
+        """
+        self._tables.setdefault(name, _Table(_nullable(schema), bucket_by=bucket_by))
+
     def adopt(self, name: str, path: str, schema: StructType) -> None:
         """Start a table from existing Parquet files, which are neither copied nor ever changed."""
         found = {field.name: field.dataType for field in self.spark.read.parquet(path).schema}
         if wrong := [field.name for field in schema if found.get(field.name) != field.dataType]:
             raise ValueError(f"{path} cannot be table {name}: missing or mistyped columns {wrong}")
-        self._tables[name] = _Table(schema, (_Part(str(Location(self.spark, path))),))
+        self._tables[name] = _Table(schema, ((str(Location(self.spark, path)),),))
 
-    def replace(self, name: str, rows: DataFrame, bucket_by: str | None = None) -> DataFrame:
-        """Make ``rows`` the whole content of a table, creating it if need be.
+    def replace(
+        self,
+        name: str,
+        rows: DataFrame,
+        bucket_by: str | None = None,
+        save: Callable[[DataFrame, str], None] = lambda rows, path: rows.write.parquet(path),
+    ) -> DataFrame:
+        """Make ``rows`` the whole content of a table, which ``save`` writes to a new folder."""
+        folder = self._new_folder(name)
+        save(rows, self._store.manifests.resolve(folder))
+        self._tables[name] = _Table(_nullable(rows.schema), ((folder,),), bucket_by)
+        self._spread(name)
+        return self.read(name)
 
-        With ``bucket_by``, which must be part of any key that the table is patched on, it is
-        partitioned so that a `Selection` of that column reads little of it.
-        """
-        bucketing = _Bucketing(bucket_by, bucket_count(self.spark)) if bucket_by else None
-        return self._replace(name, rows, bucketing)
+    def clear(self, name: str) -> None:
+        """Leave a table without rows."""
+        self._tables[name] = replace(self._table(name), buckets=((),))
 
     def append(self, name: str, rows: DataFrame, bucket_by: str | None = None) -> DataFrame:
-        """Add rows to a table, creating it if need be as `replace` does.
+        """Add rows to a table, creating it if need be.
 
         Columns that the table lacks are written and returned, but do not become part of it.
         """
-        if name not in self:
-            return self.replace(name, rows, bucket_by)
+        self.create(name, rows.schema, bucket_by)
+        self._conform(name, rows)
+        self._spread(name)
+        table = self._tables[name]
+        return self._add(name, rows, table, table.buckets_of())
+
+    def overwrite(self, name: str, rows: DataFrame, around: Selection | None = None) -> DataFrame:
+        """Put ``rows`` in place of a table's, or of those that `read_around` gives.
+
+        Extra columns are treated as in `append`. If the table has outgrown its buckets, the rest
+        of it is written and returned too, with nulls in those columns.
+        """
         self._conform(name, rows)
         table = self._tables[name]
-        part = _Part(self._write(name, rows, table.bucketing))
-        self._add(name, part, table.key)
-        return self._scan(replace(table, schema=rows.schema), part.rows).select(*rows.columns)
+        touched, count = table.buckets_of(around), self._fitting_count(table)
+        if count == len(table.buckets):
+            kept = tuple(() if n in touched else folders for n, folders in enumerate(table.buckets))
+        else:
+            rest = self._scan(table.schema, table.folders_of(table.buckets_of() - touched))
+            rows = rows.unionByName(rest, allowMissingColumns=True)
+            touched, kept = range(count), ((),) * count
+        return self._add(name, rows, replace(table, buckets=kept), touched)
 
-    def patch(
+    def merge(
         self,
         name: str,
         rows: DataFrame,
         key: Sequence[str],
         replacing: DataFrame | None = None,
-        bucket_by: str | None = None,
+        within: Selection | None = None,
     ) -> DataFrame:
-        """Put ``rows`` in place of all stored rows with the same key, writing only ``rows``.
+        """Put ``rows`` in place of all stored rows with the same key, and return ``rows``.
 
         A key that holds a null matches nothing, so such rows are simply added. If ``replacing``
         is given, the stored rows with its keys go instead, whether or not new rows take their
-        place. Give it also when ``rows`` has many rows per key, which keeps reading cheap.
-        A table that does not exist yet is created as `replace` does.
+        place. The table is created if need be, and is partitioned by the key's first column.
+
+        The inputs are first written down, to find the buckets that they touch. A caller who knows
+        that they lie ``within`` a selection spares that.
         """
         if name not in self:
-            return self.replace(name, rows, bucket_by)
-        if self._tables[name].key not in ((), tuple(key)):
-            self.compact(name)
-        table = self._tables[name]
-        write = partial(self._write, name, bucketing=table.bucketing)
-        write_rows = partial(write, self._conform(name, rows))
-        if replacing is None:
-            folder = keys = write_rows()
-        else:
-            write_keys = partial(write, replacing.select(*key).distinct())
-            folder, keys = concurrently(self.spark, write_rows, write_keys)
-        self._add(name, _Part(folder, keys), tuple(key))
-        return self._scan(table, folder).select(*table.schema.names)
-
-    def bucket(self, name: str, column: str = "id_aluno") -> None:
-        """Partition a table as `replace` does, unless it is so already. No row changes."""
-        bucketing = self._tables[name].bucketing
-        if not bucketing or bucketing.column != column:
-            self._replace(name, self.read(name), self._bucketing(name, column))
-
-    def rewrite(self, name: str, rows: DataFrame) -> DataFrame:
-        """`replace` an existing table, keeping it partitioned if it is."""
-        bucketing = self._tables[name].bucketing
-        return self._replace(name, rows, bucketing and self._bucketing(name, bucketing.column))
+            return self.replace(name, rows, key[0])
+        column = self._tables[name].bucket_by or key[0]
+        self._tables[name] = replace(self._tables[name], bucket_by=column)
+        rows = self._conform(name, rows) if within else materialize(self._conform(name, rows))
+        keys = (rows if replacing is None else replacing).select(*key)
+        if not within and replacing is not None:
+            keys = materialize(keys.distinct())
+        if not within and column in key:
+            within = Selection(rows.select(column).union(keys.select(column)), column)
+        kept = lookup(self.read_around(name, within), keys, key, "anti")
+        self.overwrite(name, rows.unionByName(kept), within)
+        return rows
 
     def compact(self, name: str) -> None:
-        """Rewrite a table as a single folder, which makes reading it a plain scan.
-
-        Rows are clustered by key, so that aggregates combine early and filters skip most pages.
-        """
-        table, rows = self._tables[name], self.read(name)
-        if not table.bucketing:
-            rows = rows.hint("rebalance", *table.key[:1])
-            rows = rows.sortWithinPartitions(*table.key) if table.key else rows
-        if len(table.parts) > 1:
-            self.rewrite(name, rows)
+        """Rewrite a table that rows have been appended to, so that it has few and large files."""
+        if any(len(folders) > 1 for folders in self._table(name).buckets):
+            self.overwrite(name, self.read(name).hint("rebalance"))
 
     def publish(self) -> Snapshot:
         """Show readers all tables and marks of this draft at once.
@@ -274,7 +253,7 @@ class Draft(Snapshot):
         Raises:
             ConcurrentWriteError: if another job has meanwhile published one of the same tables.
         """
-        base = self._store.snapshot(self.version)
+        base = Snapshot(self._store, self._base)
         tables = {
             name: table.to_json()
             for name, table in self._tables.items()
@@ -283,55 +262,49 @@ class Draft(Snapshot):
         marks = {name: mark for name, mark in self.marks.items() if mark != base.marks.get(name)}
         if not (tables or marks):
             return base
-        version = self._store.manifests.publish(self.version, {"tables": tables, "marks": marks})
-        return self._store.snapshot(version)
+        changes = {"tables": tables, "marks": marks}
+        return Snapshot(self._store, self._store.manifests.publish(self._base, changes))
 
     def _conform(self, name: str, rows: DataFrame) -> DataFrame:
-        schema = self._tables[name].schema
+        schema = self._table(name).schema
         rows = rows.select(*schema.names)
         if rows.schema.simpleString() != schema.simpleString():
             raise ValueError(f"{name} is {schema.simpleString()}, not {rows.schema.simpleString()}")
         return rows
 
-    def _replace(self, name: str, rows: DataFrame, bucketing: _Bucketing | None) -> DataFrame:
-        schema = StructType([StructField(field.name, field.dataType) for field in rows.schema])
-        part = _Part(self._write(name, rows, bucketing))
-        self._tables[name] = _Table(schema, (part,), bucketing=bucketing)
-        return self.read(name)
+    def _fitting_count(self, table: _Table) -> int:
+        """The buckets a table should have. Of two, the smaller tells its size: one may be hot."""
+        count = len(table.buckets)
+        if not table.bucket_by:
+            return count
+        sizes = (sum(self._locate(f).size() for f in folders) for folders in table.buckets[:2])
+        return max(bucket_count(self.spark, min(sizes) * count), count)
 
-    def _bucketing(self, name: str, column: str) -> _Bucketing:
-        size = sum(map(self._size, self._tables[name].parts))
-        return _Bucketing(column, bucket_count(self.spark, size))
-
-    def _write(self, name: str, rows: DataFrame, bucketing: _Bucketing | None) -> str:
-        folder, writer = self._store.manifests.new_folder(name), rows.write
-        if bucketing:
-            rows = rows.withColumn(BUCKET, bucket_of(*bucketing)).hint("rebalance", BUCKET)
-            writer = rows.sortWithinPartitions(BUCKET, bucketing.column).write.partitionBy(BUCKET)
-        writer.parquet(self._store.manifests.resolve(folder))
-        return folder
-
-    def _add(self, name: str, part: _Part, key: tuple[str, ...]) -> None:
-        """Add a part. Parts are folded when they are many, or large enough to slow every read."""
-        first, *later = parts = (*self._tables[name].parts, part)
-        self._tables[name] = replace(self._tables[name], parts=parts, key=key)
-        is_long, added = len(parts) > self._store.max_parts, sum(map(self._size, later))
-        shuffles = part.replaced_keys and added > _FOLD_BROADCASTS * max_broadcast_bytes(self.spark)
-        if (is_long or shuffles) and added >= _REWRITE_SHARE * self._size(first):
-            self.compact(name)
-        elif is_long:
-            self._fold(name)
-
-    def _fold(self, name: str) -> None:
-        """Make one part of all but a table's large first one."""
+    def _spread(self, name: str) -> None:
         table = self._tables[name]
-        first, *later = table.parts
-        write = partial(self._write, name, bucketing=table.bucketing)
-        rows, keys = write(self._rows(replace(table, parts=tuple(later)))), None
-        if folders := [part.replaced_keys for part in later if part.replaced_keys]:
-            scans = (self._scan(table, folder).select(*table.key) for folder in folders)
-            keys = write(reduce(DataFrame.union, scans).dropna().distinct())
-        self._tables[name] = replace(table, parts=(first, _Part(rows, keys)))
-
-    def _size(self, part: _Part) -> int:
-        return self._store.size(part.rows)
+        if self._fitting_count(table) > len(table.buckets):
+            self.overwrite(name, self.read(name))
+
+    def _new_folder(self, name: str) -> str:
+        return self._store.manifests.new_folder(name)
+
+    def _add(self, name: str, rows: DataFrame, table: _Table, into: Collection[int]) -> DataFrame:
+        """Write rows that belong ``into`` some buckets, and keep ``table`` with these added."""
+        folder = self._new_folder(name)
+        path = self._locate(folder)
+        if len(into) == 1:
+            rows.write.parquet(str(path))
+            added = dict.fromkeys(into, (folder,))
+        else:
+            dealt = rows.withColumn(BUCKET, bucket_of(table.bucket_by, len(table.buckets)))
+            dealt = dealt.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, table.bucket_by)
+            dealt.write.partitionBy(BUCKET).parquet(str(path))
+            numbers = (int(entry.rpartition("=")[2]) for entry in path.entries())
+            added = {number: (f"{folder}/{BUCKET}={number}",) for number in numbers}
+        buckets = tuple(folders + added.get(n, ()) for n, folders in enumerate(table.buckets))
+        self._tables[name] = replace(table, buckets=buckets)
+        return self._scan(rows.schema, [folder for (folder,) in added.values()])
+
+
+def _nullable(schema: StructType) -> StructType:
+    return StructType([StructField(field.name, field.dataType) for field in schema])

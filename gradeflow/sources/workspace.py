@@ -4,8 +4,10 @@ import tempfile
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import cached_property
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,6 +19,28 @@ _PROMPT_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabl
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
+class Tally:
+    """Aggregates that ride on the writing of some rows, and so cost no job of their own.
+
+    Read them by name once the rows from `on` have been written. Without rows they may be ``None``.
+    """
+
+    def __init__(self, **aggregates: Column) -> None:
+        self._aggregates, self._observation = aggregates, Observation()
+
+    def __getitem__(self, name: str) -> Any:
+        return self._results.get(name)
+
+    def on(self, rows: DataFrame) -> DataFrame:
+        """The same rows, to be written once."""
+        named = (aggregate.alias(name) for name, aggregate in self._aggregates.items())
+        return rows.observe(self._observation, *named)
+
+    @cached_property
+    def _results(self) -> dict[str, Any]:
+        return self._observation.get
+
+
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder that every executor can reach and that lasts as long as the application."""
     return str(TemporaryFolder(spark, _shared_folder(spark), purpose))

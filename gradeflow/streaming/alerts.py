@@ -1,4 +1,4 @@
-"""Announcing new and changed grades as loads arrive."""
+"""Announcing new and changed grades as loads arrive, and retracting what a late load disproves."""
 
 from functools import partial
 
@@ -6,137 +6,134 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gradeflow.operators.joins import lookup
-from gradeflow.operators.sequences import Groups, GroupSplit
+from gradeflow.operators.changelog import net_changes, stored_grades
+from gradeflow.operators.joins import lookup, without_keys_of
+from gradeflow.operators.sequences import Groups, GroupSplit, per_group
 from gradeflow.operators.upsert import ITEM_ORDER, fully_keyed, latest
 from gradeflow.schemas import ASSESSMENT_KEY, ID
 from gradeflow.session import concurrently
 from gradeflow.sources.buckets import Selection
-from gradeflow.sources.feed import position_bit, position_block
 from gradeflow.sources.store import Draft, Store
-from gradeflow.sources.workspace import materialize
+from gradeflow.sources.workspace import Tally, materialize
 from gradeflow.streaming.sink import publish_item_batches
 
 ANNOUNCEMENTS = "grade_announcements"
 LAST_GRADES = "last_seen_grades"
-APPLIED_ITEMS = "items_checked_for_grades"
-LATE_GRADES = "late_grades"
+LOAD_READINGS = "load_readings"
 
-_BLOCK = ("load_id", "block")
-
-
-class LateLoadError(RuntimeError):
-    """A load came after a newer one, whose announcements can no longer be taken back."""
+_ITEM = (*ASSESSMENT_KEY, *ITEM_ORDER)
+_READING = (*_ITEM, "cod_prova", "nota_obtida", "fetched_at")
 
 
 def stream_grade_alerts(
-    delivered: DataFrame,
-    store: Store,
-    checkpoint: str,
-    interval: str | None = None,
-    set_aside_late: bool = False,
+    delivered: DataFrame, store: Store, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Append to ``grade_announcements`` each grade that differs from the one seen before it.
+    """Log in ``grade_announcements`` each grade that differs from that of the load before it.
 
-    ``delivered`` is a stream of whole loads in ``load_id`` order; a load sent again is ignored.
     A key's first load is compared with the stored assessments. A withdrawn grade is not
-    announced, but is remembered, so its return is.
+    announced, but is remembered, so its return is. An item that is sent again changes nothing.
 
-    The job remembers each item as one bit, so it tells a repeat from an item that comes too late:
-    in a later batch than a newer load, or than another part of its own load, with the same key.
-    Such an item stops the job with a `LateLoadError` before its batch has any effect. With
-    ``set_aside_late`` it goes to the table ``late_grades`` instead.
+    The log only grows. An entry has the ``delta`` 1, or -1 if it retracts an earlier one, and the
+    ``version`` of the store that added it. Whole loads in order never cause a retraction. If an
+    item comes after a newer load or after another part of its own, its key's loads are compared
+    again and the difference is logged, so `standing_announcements` is the same for any order.
     """
-    columns = [*ASSESSMENT_KEY, *ITEM_ORDER, "cod_prova", "nota_obtida", "fetched_at"]
-    announce = partial(_announce, set_aside_late=set_aside_late)
-    return publish_item_batches(delivered, columns, store, checkpoint, announce, interval)
+    return publish_item_batches(delivered, _READING, store, checkpoint, _announce, interval)
+
+
+def standing_announcements(log: DataFrame) -> DataFrame:
+    """The announcements of the log that have not been retracted."""
+    return net_changes(log.drop("version")).drop("delta")
 
 
-def _announce(draft: Draft, items: DataFrame, set_aside_late: bool) -> None:
+def _announce(draft: Draft, items: DataFrame) -> None:
     def start_from_store() -> None:
         if LAST_GRADES not in draft:
-            draft.replace(LAST_GRADES, _stored_grades(draft.read("avaliacoes")), "id_aluno")
+            first = stored_grades(draft.read("avaliacoes")).toDF(*ASSESSMENT_KEY, "first_grade")
+            draft.replace(LAST_GRADES, _before_any_load(first), "id_aluno")
 
-    def known_grades() -> DataFrame:
-        students, _ = concurrently(draft.spark, partial(Selection.of, items), start_from_store)
-        return draft.read(LAST_GRADES, students)
-
-    keyed = items.where(fully_keyed(ASSESSMENT_KEY))
+    keyed, students = items.where(fully_keyed(ASSESSMENT_KEY)), Selection(items)
     find_large_keys = partial(GroupSplit.of, keyed, ASSESSMENT_KEY)
-    known, split = concurrently(draft.spark, known_grades, find_large_keys)
-    steps = materialize(split.run(keyed, partial(_notable_steps, known=known)))
-    applied = draft.read(APPLIED_ITEMS) if APPLIED_ITEMS in draft else None
-    blocks = items.withColumn("block", position_block()).groupBy(*_BLOCK)
-    masks = blocks.agg(F.bit_or(position_bit()).alias("mask"))
-    announcements = steps.where("is_news").select(
-        *ASSESSMENT_KEY,
-        "load_id",
-        "cod_prova",
-        "previous_grade",
-        F.col("nota_obtida").alias("nota_nova"),
-        "fetched_at",
-    )
+    split, _ = concurrently(draft.spark, find_large_keys, start_from_store)
+    draft.create(LOAD_READINGS, keyed.select(*_READING).schema, "id_aluno")
+    known, earlier = (draft.read_around(name, students) for name in (LAST_GRADES, LOAD_READINGS))
+
+    old_load = F.when(F.col("is_old"), F.col("load_id"))
+    old = Tally(lowest=F.min(old_load), highest=F.max(old_load))
+    steps = draft.append(LOAD_READINGS, old.on(split.run(keyed, partial(_steps, known=known))))
+    entries = _announced(steps)
+    if old["lowest"] is not None:
+        nearby = earlier.where(F.col("load_id").between(old["lowest"], old["highest"]))
+        if (late := _late_keys(steps.where("is_old"), nearby)) is not None:
+            steps, entries = _revised(draft, steps, late)
+
     last_grades = steps.where("is_last").select(
         *ASSESSMENT_KEY,
+        "first_grade",
         F.col("load_id").alias("last_load"),
         F.col("nota_obtida").alias("last_grade"),
     )
+    entries = entries.withColumn("version", F.lit(draft.version + 1))
     concurrently(
         draft.spark,
-        lambda: draft.append(ANNOUNCEMENTS, announcements),
-        lambda: draft.patch(LAST_GRADES, last_grades, ASSESSMENT_KEY),
-        lambda: draft.append(APPLIED_ITEMS, masks),
-        lambda: _account_for_old(draft, steps.where("is_old"), applied, set_aside_late),
+        partial(draft.append, ANNOUNCEMENTS, entries, "id_aluno"),
+        partial(draft.merge, LAST_GRADES, last_grades, ASSESSMENT_KEY, within=students),
     )
 
 
-def _account_for_old(
-    draft: Draft, old: DataFrame, applied: DataFrame | None, set_aside_late: bool
-) -> None:
-    """Make sure that the readings which are not newer than their key's last are only repeats."""
-    if applied is None:
-        return
-    lowest, highest = old.agg(F.min("load_id"), F.max("load_id")).first()
-    if lowest is None:
-        return
-    # Loads are stored in order, so these bounds skip nearly all of the files.
-    nearby = applied.where(F.col("load_id").between(lowest, highest))
-    masks = nearby.groupBy(*_BLOCK).agg(F.bit_or("mask").alias("mask"))
-    marked = lookup(old.withColumn("block", position_block()), masks, _BLOCK, "left")
-    late = marked.where(F.coalesce("mask", F.lit(0)).bitwiseAND(position_bit()) == 0)
-    late = late.select(*ASSESSMENT_KEY, *ITEM_ORDER, "nota_obtida", "fetched_at")
-    if set_aside_late:
-        draft.append(LATE_GRADES, late)
-    elif example := late.first():
-        raise LateLoadError(
-            f"load {example.load_id} is out of order or split across batches. Deliver whole loads"
-            " in order and lift any cap on files per batch; to go on now, set late items aside"
-        )
-
-
-def _stored_grades(assessments: DataFrame) -> DataFrame:
-    graded = assessments.where(fully_keyed([*ASSESSMENT_KEY, "nota_obtida"]))
-    return graded.groupBy(*ASSESSMENT_KEY).agg(
-        F.lit(None).cast(ID).alias("last_load"), F.max("nota_obtida").alias("last_grade")
+def _late_keys(old: DataFrame, earlier: DataFrame) -> DataFrame | None:
+    """The keys of the ``old`` readings that are not mere repeats, if there are any."""
+    repeats = lookup(earlier, old.select(*_ITEM), _ITEM, "semi")
+    keys = without_keys_of(old, repeats, _ITEM).select(*ASSESSMENT_KEY).distinct()
+    tally = Tally(keys=F.count("*"))
+    keys = materialize(tally.on(keys))
+    return keys if tally["keys"] else None
+
+
+def _revised(draft: Draft, steps: DataFrame, late: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A batch's steps and log entries, with the ``late`` keys gone through from the start."""
+    students = Selection(late)
+    history, known, logged = (
+        lookup(draft.read_around(name, students), late, ASSESSMENT_KEY, "semi")
+        for name in (LOAD_READINGS, LAST_GRADES, ANNOUNCEMENTS)
     )
+    from_the_start = partial(_steps, known=_before_any_load(known))
+    redone = materialize(per_group(history, ASSESSMENT_KEY, from_the_start))
+    undone = logged.drop("version").withColumn("delta", -F.col("delta"))
+    corrections = net_changes(_announced(redone).unionByName(undone))
+    timely = lookup(steps, late, ASSESSMENT_KEY, "anti")
+    return timely.unionByName(redone), _announced(timely).unionByName(corrections)
 
 
-def _notable_steps(items: DataFrame, keys: Groups, known: DataFrame) -> DataFrame:
-    """Of each key's loads, the old ones, those that bring news, and the last."""
+def _before_any_load(known: DataFrame) -> DataFrame:
+    start = {"last_load": F.lit(None).cast(ID), "last_grade": F.col("first_grade")}
+    return known.withColumns(start)
+
+
+def _steps(items: DataFrame, keys: Groups, known: DataFrame) -> DataFrame:
+    """Each load's reading of each key, and whether it is old, brings news or is the last."""
     readings = keys.lookup(latest(items, [*ASSESSMENT_KEY, "load_id"], ["pos"]), known)
     grade, last_load = F.col("nota_obtida"), F.col("last_load")
     is_old = (F.col("load_id") <= last_load).eqNullSafe(True)
     is_first = (F.col("position") == 1) | (F.col("previous_load_id") <= last_load)
     previous = F.when(is_first, F.col("last_grade")).otherwise(F.col("previous_nota_obtida"))
-    compared = keys.walk(readings, ["load_id"], previous=["nota_obtida", "load_id"]).select(
-        *ASSESSMENT_KEY,
-        *ITEM_ORDER,
-        "cod_prova",
-        "nota_obtida",
-        "fetched_at",
+    return keys.walk(readings, ["load_id"], previous=["nota_obtida", "load_id"]).select(
+        *_READING,
+        "first_grade",
         previous.alias("previous_grade"),
         is_old.alias("is_old"),
         (~is_old & grade.isNotNull() & ~grade.eqNullSafe(previous)).alias("is_news"),
         (~is_old & (F.col("position") == F.col("group_size"))).alias("is_last"),
     )
-    return compared.where("is_old OR is_news OR is_last")
+
+
+def _announced(steps: DataFrame) -> DataFrame:
+    return steps.where("is_news").select(
+        *ASSESSMENT_KEY,
+        "load_id",
+        "cod_prova",
+        "previous_grade",
+        F.col("nota_obtida").alias("nota_nova"),
+        "fetched_at",
+        F.lit(1).alias("delta"),
+    )

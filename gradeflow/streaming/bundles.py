@@ -88,9 +88,9 @@ def _rebundle(draft: Draft, alerts: DataFrame, pause: timedelta) -> None:
         starts = others.groupBy(*STUDENT_KEY).agg(F.min("first_at").alias("since"))
         return lookup(rows, starts, STUDENT_KEY).where(F.col("last_at") >= F.col("since") - slack)
 
-    students = Selection.of(arrived)
+    students = Selection(arrived)
     reopened = ending_after_start_of(draft.read(ALERT_BUNDLES, students), arrived, pause)
     reopened = materialize(reopened.select(*_BUNDLE))
     starts = reopened.union(arrived.select(*_BUNDLE))
     slots = ending_after_start_of(draft.read(ALERT_SLOTS, students), starts, timedelta(0))
-    draft.patch(ALERT_BUNDLES, bundle_slots(slots, pause), _BUNDLE, replacing=reopened)
+    draft.merge(ALERT_BUNDLES, bundle_slots(slots, pause), _BUNDLE, replacing=reopened)

@@ -37,19 +37,19 @@ def stream_override_conflicts(
     def catch_up(draft: Draft) -> None:
         changes = corrections.follow(draft)
         if changes is not None and PORTAL_GRADES in draft:
-            _judge(draft, Selection.of(changes))
+            _judge(draft, Selection(changes))
 
     return publish_item_batches(delivered, _COLUMNS, store, checkpoint, _apply, interval, catch_up)
 
 
 def _apply(draft: Draft, items: DataFrame) -> None:
-    students = Selection.of(items)
+    students = Selection(items)
     graded = items.where(fully_keyed(_COLUMNS)).select(*_COLUMNS, F.lit(False).alias("is_stored"))
     if PORTAL_GRADES in draft:
         stored = draft.read(PORTAL_GRADES, students)
         graded = graded.unionByName(stored.withColumn("is_stored", F.lit(True)))
     newer = latest(graded, ASSESSMENT_KEY, [*ITEM_ORDER, "is_stored"]).where("NOT is_stored")
-    draft.patch(PORTAL_GRADES, newer.drop("is_stored"), ASSESSMENT_KEY, bucket_by="id_aluno")
+    draft.merge(PORTAL_GRADES, newer.drop("is_stored"), ASSESSMENT_KEY)
     _judge(draft, students)
 
 
@@ -61,4 +61,4 @@ def _judge(draft: Draft, students: Selection) -> None:
     verdicts = lookup(draft.read(PORTAL_GRADES, students), watched, ASSESSMENT_KEY).select(
         *watched.columns, grade.alias("portal_grade"), *ITEM_ORDER, verdict.alias("verdict")
     )
-    draft.patch(OVERRIDE_VERDICTS, verdicts, STUDENT_KEY, students.values, bucket_by="id_aluno")
+    draft.merge(OVERRIDE_VERDICTS, verdicts, STUDENT_KEY, students.values, students)

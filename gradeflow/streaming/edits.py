@@ -18,7 +18,7 @@ from gradeflow.sources.buckets import Selection
 from gradeflow.sources.files import Location
 from gradeflow.sources.sheets import OVERRIDE_LAYOUT, typed_overrides
 from gradeflow.sources.store import Draft
-from gradeflow.sources.workspace import empty_table, materialize
+from gradeflow.sources.workspace import materialize
 
 
 def is_new(draft: Draft, mark: str, state: str) -> bool:
@@ -62,8 +62,7 @@ class CorrectionsInForce:
 
     def adopt(self, draft: Draft, overrides: DataFrame | None) -> DataFrame | None:
         """Put typed corrections in force. Returns the `row_changes`, if there are any."""
-        if self._table not in draft:
-            draft.replace(self._table, empty_table(draft.spark, OVERRIDE_LAYOUT.schema))
+        draft.create(self._table, OVERRIDE_LAYOUT.schema)
         if overrides is None:
             return None
         standing = standing_overrides(overrides).select(*OVERRIDE_LAYOUT.schema.names)
@@ -84,7 +83,7 @@ class KeptReport:
     def rescore(self, draft: Draft, students: Selection) -> None:
         """Replace the rows of some students."""
         report = performance_report(self.gradebook(draft, students))
-        draft.patch(self.table, report, STUDENT_KEY, replacing=students.values)
+        draft.merge(self.table, report, STUDENT_KEY, students.values, students)
 
     def catch_up(self, draft: Draft, corrected: DataFrame | None) -> None:
         """Build the report, or rescore the ``corrected`` students and those with new weights.
@@ -105,4 +104,4 @@ class KeptReport:
             draft.replace(used, weights)
         if concerned:
             students = reduce(DataFrame.union, (rows.select(*STUDENT_KEY) for rows in concerned))
-            self.rescore(draft, Selection.of(students))
+            self.rescore(draft, Selection(students))

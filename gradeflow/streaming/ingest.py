@@ -1,7 +1,6 @@
 """The load as a stream: of feed documents, or of single feed items.
 
-Neither stream depends on the order of arrival or on how batches are cut. The store remembers where
-in the feed each assessment was last written from, and an item that is not newer changes nothing.
+Neither stream depends on the order of arrival or on how batches are cut; see `precedence`.
 Edited sheets take effect with the next batch. The feed leaves corrected assessments alone, so
 corrections stay in force without being written again.
 """
@@ -17,26 +16,24 @@ from pyspark.sql.streaming import StreamingQuery
 from gradeflow.operators.coercion import InputLayout, rejected_cells
 from gradeflow.operators.joins import lookup
 from gradeflow.operators.scoring import Gradebook
-from gradeflow.operators.upsert import fully_keyed, last_writes
+from gradeflow.operators.upsert import fully_keyed
 from gradeflow.plans import load
 from gradeflow.plans.reporting import REPORT, row_changes
-from gradeflow.schemas import ASSESSMENT_KEY, ASSESSMENTS, SECTION_KEY
+from gradeflow.schemas import ASSESSMENT_KEY, ASSESSMENTS
 from gradeflow.scheme import DEFAULT_SCHEME, GradingScheme
 from gradeflow.session import concurrently
 from gradeflow.sources import feed, sheets
 from gradeflow.sources.buckets import Selection
 from gradeflow.sources.store import Draft, Store
 from gradeflow.sources.workspace import materialize
+from gradeflow.streaming.deliveries import DELIVERY_KEY, admit, with_delivery
 from gradeflow.streaming.edits import CorrectionsInForce, KeptReport, was_saved
+from gradeflow.streaming.precedence import STANDING_CORRECTIONS, merge_newer, take_back
 from gradeflow.streaming.sink import publish_batches, publish_item_batches
 
-STANDING_CORRECTIONS = "standing_corrections"
 KEYLESS_CORRECTIONS = "keyless_corrections"
 COUNTED_PAYLOADS = "counted_payloads"
-LAST_ARRIVALS = "last_arrivals"
-
-# What an item competes for: its assessment or, if its key holds a null, a place of its own.
-_SLOT = ("id_aluno", "slot")
+DELIVERED_ITEMS = "delivered_items"
 
 
 def ingest_stream(
@@ -48,8 +45,10 @@ def ingest_stream(
 ) -> StreamingQuery:
     """Load documents as they arrive in the feed folder, in any order and any number of times.
 
-    Of the deliveries of one ``payload_id``, the first usable one counts. The store ends as after
-    one load of the documents that count.
+    Of the deliveries of one ``payload_id``, the usable one with the lowest ``arrival_no`` counts,
+    even if it is read after another. The job keeps all items in ``delivered_items``, so that it can
+    then take the other back. Sections, assessments and weights end as after one load of the
+    documents that count, whatever ``max_files`` is.
     """
     reader = store.spark.readStream
     if max_files:
@@ -57,7 +56,8 @@ def ingest_stream(
     payloads = inputs.payloads(store.spark, reader)
     corrections = CorrectionsInForce(STANDING_CORRECTIONS, inputs.overrides, inputs.student)
     catch_up = _Sheets(inputs.weights, corrections).apply_edits
-    return publish_batches(payloads, store, checkpoint, _apply_payloads, interval, catch_up)
+    apply = partial(_apply_payloads, inputs=inputs)
+    return publish_batches(payloads, store, checkpoint, apply, interval, catch_up)
 
 
 def ingest_items(
@@ -86,55 +86,53 @@ def ingest_items(
         report.catch_up(draft, both.apply_edits(draft))
 
     def apply(draft: Draft, items: DataFrame) -> None:
-        report.rescore(draft, _merge_newer(draft, items.select("*", feed.item_arrival())))
+        students = Selection(items)
+        merge_newer(draft, items.select("*", feed.item_arrival()), students, _now())
+        report.rescore(draft, students)
 
     columns = feed.ITEM_LAYOUT.schema.names
     return publish_item_batches(delivered, columns, store, checkpoint, apply, interval, catch_up)
 
 
-def _apply_payloads(draft: Draft, payloads: DataFrame) -> None:
-    delivery = F.struct("arrival_no", F.xxhash64("id_aluno", "body").alias("digest"))
-    unpacked = materialize(feed.unpack_payloads(payloads.withColumn("delivery", delivery)))
-    usable = unpacked.where(F.col("pos") == 0)
-    firsts = usable.groupBy("payload_id").agg(F.min("delivery").alias("delivery"))
-    if COUNTED_PAYLOADS in draft:
-        known = draft.read(COUNTED_PAYLOADS, Selection.of(unpacked, "payload_id"))
-        firsts = lookup(firsts, known, ["payload_id"], "anti")
-    firsts = draft.append(COUNTED_PAYLOADS, firsts, bucket_by="payload_id")
-    counted = lookup(unpacked, firsts, ["payload_id", "delivery"], "semi")
-    cells, now = rejected_cells(counted, feed.PAYLOAD_LAYOUT).distinct(), _now()
+def _apply_payloads(draft: Draft, payloads: DataFrame, inputs: load.Inputs) -> None:
+    def keep(rows: DataFrame) -> DataFrame:
+        lasting = rows.select(*feed.PAYLOAD_LAYOUT.schema.names, "delivery", "sent")
+        draft.create(DELIVERED_ITEMS, lasting.schema)
+        return draft.append(DELIVERED_ITEMS, rows)
+
+    known_files = draft.read(load.FEED_FILES) if load.FEED_FILES in draft else None
+    payloads = with_delivery(inputs.with_empty_files(payloads, besides=known_files))
+    batch, now = feed.DecodedFeed.of(payloads, keep), _now()
+    items, revoked = admit(draft, COUNTED_PAYLOADS, batch)
+    if revoked is not None:
+        _revoke(draft, revoked.select(*DELIVERY_KEY), now)
+
+    def list_rejected_cells() -> None:
+        cells = rejected_cells(items.where("rejected"), feed.PAYLOAD_LAYOUT).distinct()
+        if batch.counts["rejected"] or load.REJECTED_CELLS not in draft:
+            load.quarantine_cells(draft, [cells], now)
+
+    in_order = items.select("*", feed.payload_arrival())
     concurrently(
         draft.spark,
-        partial(_merge_newer, draft, feed.payload_items(counted, feed.payload_arrival())),
-        partial(load.quarantine_payloads, draft, unpacked, now),
-        partial(load.quarantine_cells, draft, [cells], now),
+        partial(merge_newer, draft, in_order, batch.students, now, undoable=True),
+        partial(load.account_for_documents, draft, batch, now),
+        list_rejected_cells,
     )
 
 
-def _merge_newer(draft: Draft, items: DataFrame) -> Selection:
-    """Store the items whose ``arrival`` is the highest so far. Returns the batch's students."""
-    students, arrival = Selection.of(items), F.col("arrival")
-    own_place = F.when(~fully_keyed(ASSESSMENT_KEY), arrival).alias("arrival")
-    slot = F.to_json(F.struct("id_turma_disc", "prova", own_place))
-    news = last_writes(items, ASSESSMENT_KEY, ["arrival"]).withColumn("slot", slot)
-    known = draft.read(LAST_ARRIVALS, students) if LAST_ARRIVALS in draft else news.limit(0)
-
-    def newer_than_known(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
-        highest = known.groupBy(*key).agg(F.max(arrival).alias("highest"))
-        compared = lookup(rows, highest, key, "left")
-        return compared.where(F.isnull("highest") | (arrival > F.col("highest"))).drop("highest")
-
-    news = materialize(newer_than_known(news, _SLOT))
-    sections = newer_than_known(last_writes(news, SECTION_KEY, ["arrival"]), SECTION_KEY)
-    grades = lookup(news, draft.read(STANDING_CORRECTIONS, students), ASSESSMENT_KEY, "anti")
-    arrivals = news.select(*_SLOT, "id_turma_disc", "arrival")
+def _revoke(draft: Draft, deliveries: DataFrame, at: datetime) -> None:
+    """Take back the rows and the rejected cells of deliveries that no longer count."""
+    items = draft.read(DELIVERED_ITEMS).dropna(subset="pos").select("*", feed.payload_arrival())
+    standing = lookup(items, draft.read(COUNTED_PAYLOADS), DELIVERY_KEY, "semi")
+    source = F.lit(feed.PAYLOAD_LAYOUT.name).alias("source_table")
+    records = deliveries.select(F.col("payload_id").alias("record_id"), source)
+    no_cells = draft.read(load.REJECTED_CELLS).limit(0)
     concurrently(
         draft.spark,
-        partial(draft.patch, "materias", sections, SECTION_KEY),
-        partial(load.write_assessments, draft, grades, _now(), students),
-        partial(draft.patch, LAST_ARRIVALS, arrivals, _SLOT, bucket_by="id_aluno"),
+        partial(take_back, draft, lookup(items, deliveries, DELIVERY_KEY, "semi"), standing, at),
+        partial(draft.merge, load.REJECTED_CELLS, no_cells, records.columns, records),
     )
-    return students
 
 
 @dataclass(frozen=True)
@@ -144,7 +142,6 @@ class _Sheets:
 
     def apply_edits(self, draft: Draft) -> DataFrame | None:
         """Store what is new in the sheets. Returns the assessments written, if any were."""
-        concurrently(draft.spark, *(partial(draft.bucket, t) for t in ("materias", "avaliacoes")))
         if was_saved(draft, "sheet:pesos", self.weights):
             self._apply_weights(draft, load.optional_weights(draft.spark, self.weights))
         lines = self.corrections.saved_lines(draft)
@@ -173,7 +170,7 @@ class _Sheets:
         news = draft.append(KEYLESS_CORRECTIONS, news)
         if changes is not None:
             news = news.unionByName(changes.where("delta > 0").select(*ASSESSMENTS.names))
-        load.write_assessments(draft, news, _now(), Selection.of(news))
+        load.write_assessments(draft, news, _now())
         return news
 
 

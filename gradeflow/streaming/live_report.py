@@ -55,7 +55,7 @@ def stream_live_report(
         report.catch_up(draft, corrections.follow(draft))
 
     def apply(draft: Draft, items: DataFrame) -> None:
-        students = Selection.of(items)
+        students = Selection(items)
         _merge(draft, items, students, scheme)
         report.rescore(draft, students)
 
@@ -89,8 +89,8 @@ def _merge(draft: Draft, items: DataFrame, students: Selection, scheme: GradingS
     grades = _winning_grades(candidates(LIVE_GRADES), scheme)
     concurrently(
         draft.spark,
-        lambda: draft.patch(LIVE_SECTIONS, sections, STUDENT_KEY, replacing=students.values),
-        lambda: draft.patch(LIVE_GRADES, grades, STUDENT_KEY, replacing=students.values),
+        lambda: draft.merge(LIVE_SECTIONS, sections, STUDENT_KEY, students.values, students),
+        lambda: draft.merge(LIVE_GRADES, grades, STUDENT_KEY, students.values, students),
     )
 
 

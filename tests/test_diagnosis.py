@@ -2,11 +2,13 @@
 
 import io
 import json
+import time
 import urllib.request
 from unittest.mock import Mock
 from urllib.error import HTTPError
 
 import pytest
+from pyspark.sql import functions as F
 
 from gradeflow.analytics.advice import rule_based_advice
 from gradeflow.clients import (
@@ -17,7 +19,7 @@ from gradeflow.clients import (
     HostedModel,
     UnreliableModel,
 )
-from gradeflow.operators.generation import CallPolicy, ask, generate_text
+from gradeflow.operators.generation import CallPolicy, TokenBucket, ask, generate_text
 from gradeflow.operators.rendering import build_prompts, render_tables
 from gradeflow.operators.reports import performance_report
 from gradeflow.plans.diagnosis import diagnose, diagnosis_changes
@@ -166,6 +168,14 @@ def test_the_hosted_model_is_sent_the_prompt_and_retried_on_503(monkeypatch):
     }
 
 
+def test_the_hosted_model_is_sent_the_idempotency_key(monkeypatch):
+    send = Mock(return_value=io.BytesIO(b'{"choices": [{"message": {"content": "Study."}}]}'))
+    monkeypatch.setattr(urllib.request, "urlopen", send)
+    monkeypatch.setenv(KEY_VARIABLE, KEY)
+    MODEL("Olá", idempotency_key="once")
+    assert send.call_args.args[0].get_header("Idempotency-key") == "once"
+
+
 def test_the_hosted_model_needs_settings_and_a_key(spark, monkeypatch):
     monkeypatch.delenv(KEY_VARIABLE, raising=False)
     assert HostedModel.configured(spark) is None
@@ -225,3 +235,83 @@ def test_answers_are_saved_in_instalments_of_bounded_size(spark, store):
     asked = prompts(spark, {student: str(student) for student in range(30)})
     assert diagnose(store, asked, DigestModel, CallPolicy(instalment_size=15)).count() == 30
     assert store.snapshot().version == 2
+
+
+def test_twenty_instalments_read_each_prompt_once(spark, store, monkeypatch):
+    scanned = []
+
+    def answer_after_measuring(instalment, *_):
+        instalment.collect()
+        scan = instalment._jdf.queryExecution().executedPlan().collectLeaves().head()
+        scanned.append(scan.metrics().apply("numOutputRows").value())
+        return instalment.withColumns(dict.fromkeys(["diagnosis", "attempts", "error"], F.lit(1)))
+
+    monkeypatch.setattr("gradeflow.plans.diagnosis.generate_text", answer_after_measuring)
+    asked = prompts(spark, {student: str(student) for student in range(400)})
+    assert diagnose(store, asked, DigestModel, CallPolicy(instalment_size=20)).count() == 400
+    assert (len(scanned), sum(scanned)) == (20, 400)
+
+
+def test_a_killed_refresh_keeps_the_old_answers_and_pays_for_no_new_one_twice(
+    spark, store, monkeypatch
+):
+    old, new = (prompts(spark, {n: f"{age} {n}" for n in range(30)}) for age in ("old", "new"))
+    before = values(diagnose(store, old, DigestModel, NO_WAITING))
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(store, "draft", Mock(side_effect=[store.draft(), InterruptedError]))
+        diagnose(store, new, DigestModel, CallPolicy(instalments=3))
+    assert values(store.read("diagnoses")) == before
+    saved = store.read("diagnoses_pending").count()
+
+    finished = diagnose(store, new, DigestModel, NO_WAITING)
+    assert values(finished, "id_aluno", "prompt") == values(new)
+    assert values(finished.groupBy("run").count()) == [(2, saved), (3, 30 - saved)]
+    assert store.read("diagnoses_pending").isEmpty()
+
+
+@pytest.mark.parametrize("burst", [1, 6])
+def test_tasks_share_one_bucket_of_tokens_without_talking(monkeypatch, burst):
+    def starts_of(task):
+        clock = [1000.0]
+        timer = Mock(time=lambda: clock[-1], sleep=lambda wait: clock.append(clock[-1] + wait))
+        monkeypatch.setattr("gradeflow.operators.generation.time", timer)
+        bucket = TokenBucket(rate=4, burst=burst, task=task, tasks=3)
+        timer.sleep(100)
+        for _ in range(5):
+            bucket.take()
+        return clock[2:]
+
+    starts = sorted(start - 1100 for task in range(3) for start in starts_of(task))
+    assert starts == [0] * burst + [number / 4 for number in range(1, 16 - burst)]
+
+
+def test_all_tasks_together_keep_to_the_rate_retries_included(spark):
+    def connect():
+        failed = {}
+
+        def client(prompt):
+            if prompt not in failed:
+                failed[prompt] = time.time()
+                raise RuntimeError("503")
+            return f"{failed[prompt]} {time.time()}"
+
+        return client
+
+    asked, start = prompts(spark, {student: str(student) for student in range(24)}), time.time()
+    answers = generate_text(asked, connect, CallPolicy(wait_seconds=0, calls_per_second=16))
+    calls = sorted(float(at) for (text,) in values(answers, "diagnosis") for at in text.split())
+    assert all(at - start >= number / 16 for number, at in enumerate(calls))
+    # A thread may wake a little late, which moves its call towards the next ones.
+    assert min(later - at for at, later in zip(calls, calls[16:], strict=False)) > 0.7
+
+
+def test_a_repeated_task_sends_the_same_key_and_no_two_rows_share_one(spark):
+    def connect():
+        return lambda prompt, idempotency_key: idempotency_key
+
+    asked = prompts(spark, {1: "same", 2: "same", 3: "other"})
+    answers = generate_text(asked, connect, NO_WAITING)
+    keys = values(answers, "id_aluno", "diagnosis")
+    assert values(answers, "id_aluno", "diagnosis") == keys
+    elsewhere = values(generate_text(asked, connect, NO_WAITING, "another job"), "diagnosis")
+    assert len({key for *_, key in keys + elsewhere}) == 6

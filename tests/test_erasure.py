@@ -1,14 +1,19 @@
 """Erasing students for good."""
 
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from gradeflow.plans.erasure import erase_students
+from gradeflow.plans.erasure import UnfinishedErasureError, erase_students
 from gradeflow.plans.reporting import store_report
 from gradeflow.plans.setup import create_tables
 from gradeflow.schemas import ID, schema_of
+from gradeflow.session import settings
+from gradeflow.sources.buckets import BUCKET_BYTES
+from gradeflow.sources.manifests import WithdrawnVersionError
+from gradeflow.sources.store import Store
 from tests.support import fill_store, frame, gradebook, values
 
 
@@ -50,3 +55,34 @@ def test_adopted_files_are_reported_and_never_deleted(spark, store, awkward_dir,
     assert to_delete == [f"file:{adopted}"]
     assert Path(adopted).exists()
     assert "Erased rows may remain" in caplog.text
+
+
+def test_an_erasure_by_a_later_run_is_final_only_once_the_old_folders_are_gone(
+    spark, store, tmp_path
+):
+    fill_store(store, gradebook(spark, [{"id_aluno": id, "grades": {"P1": 7}} for id in (1, 2)]))
+    held, under_way = store.snapshot(), store.draft()
+    under_way.append("copy", under_way.read("avaliacoes"))
+    erasure = erase_students(Store(spark, store.root), students(spark, 1))
+    with pytest.raises(UnfinishedErasureError):
+        erasure.final_receipt()
+    with pytest.raises(WithdrawnVersionError):
+        held.read("avaliacoes")
+    with pytest.raises(WithdrawnVersionError):
+        under_way.publish()
+
+    for folder in erasure.to_delete:
+        shutil.rmtree(folder.removeprefix("file:"))
+    receipt = erase_students(Store(spark, store.root), students(spark, 1)).final_receipt()
+    assert set(values(receipt, "id_aluno")) == {(2,)}
+    assert students_in_files(tmp_path) == {2}
+
+
+def test_buckets_that_a_merge_has_replaced_are_erased_too(spark, store, tmp_path):
+    draft, everyone = store.draft(), spark.range(3000, numPartitions=1).toDF("id_aluno")
+    with settings(spark, {BUCKET_BYTES: 5000}):
+        draft.replace("members", everyone, "id_aluno")
+        draft.merge("members", students(spark), ["id_aluno"], replacing=students(spark, 1))
+    assert len(draft.publish().folders) > 1
+    assert erase_students(store, students(spark, 1)).to_delete == []
+    assert students_in_files(tmp_path) == set(range(3000)) - {1}

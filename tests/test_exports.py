@@ -1,7 +1,9 @@
 """Exports read back as written and replace one another whole."""
 
+import shutil
 from pathlib import Path
 
+import duckdb
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -73,6 +75,47 @@ def test_an_earlier_runs_edition_is_set_aside_and_files_of_others_stay(spark, tm
     assert spark.read.json(f"{earlier}/json").count() == 2
 
 
+def test_after_separate_runs_any_program_finds_only_the_new_rows_below_the_path(spark, tmp_path):
+    root = tmp_path / "sheet"
+    for codes in (["A", "B", "C"], ["D"]):
+        Export(spark, str(root)).publish(report(spark, codes).coalesce(1), FORMATS)
+    for file_format in FORMATS:
+        assert duckdb.sql(f"SELECT code FROM '{root}/**/*.{file_format}'").fetchall() == [("D",)]
+    assert sorted(path.name for path in root.iterdir()) == sorted(FORMATS)
+
+
+def test_the_backstage_folder_may_be_anywhere_but_below_the_path(spark, tmp_path):
+    root, backstage = str(tmp_path / "sheet"), str(tmp_path / "sheet.old")
+    for _ in range(2):
+        Export(spark, root, backstage).publish(report(spark, ["A"]))
+    (replaced,) = Export(spark, root, backstage).unused_folders()
+    assert backstage in replaced
+    with pytest.raises(ValueError, match="outside"):
+        Export(spark, root, f"{root}/_old")
+
+
+def test_a_run_killed_between_its_renames_is_finished_even_by_one_that_fails(
+    spark, tmp_path, monkeypatch
+):
+    live, frozen, move = tmp_path / "live", tmp_path / "as the kill left it", Location.move_to
+    Export(spark, f"{live}/sheet").publish(report(spark, ["A"]))
+
+    def freeze_before_new_files(source, target):
+        if "/next-" in str(source):
+            shutil.copytree(live, frozen)
+        move(source, target)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(Location, "move_to", freeze_before_new_files)
+        Export(spark, f"{live}/sheet").publish(report(spark, ["B"]))
+    export = Export(spark, f"{frozen}/sheet")
+    assert not (frozen / "sheet/csv").exists()
+    assert ["/next-" in folder for folder in export.unused_folders()] == [False]
+    with pytest.raises(PySparkException):
+        export.publish(report(spark, ["C"]).withColumn("id", F.col("code").cast("long")))
+    assert values(export.read(), "code") == [("B",)]
+
+
 def test_a_switch_that_fails_halfway_is_undone(spark, tmp_path, monkeypatch):
     export, move = Export(spark, str(tmp_path)), Location.move_to
     export.publish(report(spark, ["A"]))

@@ -8,6 +8,7 @@ import pytest
 
 from gradeflow.plans.load import (
     FEED_FILES,
+    LAST_FEED_COUNTS,
     QUARANTINED_PAYLOADS,
     REJECTED_CELLS,
     load,
@@ -15,12 +16,14 @@ from gradeflow.plans.load import (
 )
 from gradeflow.plans.setup import create_tables
 from gradeflow.schemas import STORED_TABLES
+from gradeflow.session import settings
 from gradeflow.sources import workspace
+from gradeflow.sources.buckets import BUCKET_BYTES
 from gradeflow.sources.sheets import UnreadableSheetError
 from gradeflow.sources.store import Draft, Store
 from gradeflow.streaming.ingest import ingest_stream
 from tests.inbox import document, graded
-from tests.support import values
+from tests.support import fill_store, gradebook, values
 
 
 @pytest.fixture(autouse=True)
@@ -213,6 +216,82 @@ def test_only_the_first_usable_delivery_of_a_document_counts(store, inbox, tmp_p
     assert values(store.read(QUARANTINED_PAYLOADS), "payload_id") == [(5,)]
 
 
+def delivery(number, payload_id, *items, student=1):
+    line = {"arrival_no": number, "payload_id": payload_id, "id_aluno": student}
+    return json.dumps(line | {"body": document(*items)})
+
+
+def stream_deliveries(store, inbox, tmp_path, max_files=None):
+    inputs = replace(inbox.inputs, feed_format="deliveries")
+    ingest_stream(store, inputs, str(tmp_path / "at"), max_files=max_files).awaitTermination()
+
+
+@pytest.mark.parametrize(("max_files", "bucket_bytes"), [(None, 1 << 30), (1, 1 << 30), (1, 6000)])
+def test_an_earlier_delivery_that_is_read_later_takes_the_other_back(
+    spark, store, inbox, tmp_path, max_files, bucket_bytes
+):
+    book = gradebook(spark, [{"situacao": "stored", "grades": {"T1": 3}}])
+    fill_store(store, replace(book, assessments=book.assessments.union(book.assessments)))
+    first = delivery(1, 5, graded("P1", 9), graded(None, 1))
+    second = delivery(
+        2,
+        5,
+        *(graded(label, 4) for label in ("P1", None, None, "P2", "T1", "T2", "T3")),
+        graded("P3", "x") | {"IDTURMADISC": None},
+        {"IDTURMADISC": 2},
+    )
+    older = delivery(3, 4, graded("P2", 7), graded(None, 4))
+    newer = delivery(4, 6, graded("T3", 8) | {"SITUACAO": "newest"})
+    save(inbox.feed / "1.json", first, 2000)
+    save(inbox.feed / "2.json", "\n".join([second, older, newer]), 1000)
+    with settings(spark, {BUCKET_BYTES: bucket_bytes}):
+        stream_deliveries(store, inbox, tmp_path, max_files)
+    keyed, keyless = [("P1", 9), ("P2", 7), ("T1", 3), ("T1", 3), ("T3", 8)], [(None, 1), (None, 4)]
+    assert grades(store) == keyed + keyless
+    assert values(store.read("materias"), "id_turma_disc", "situacao") == [(1, "newest")]
+    assert store.read(REJECTED_CELLS).isEmpty()
+    assert sorted(announced(store)[-3:]) == ([3, 7, 9] if max_files else [7, 8, 9])
+
+
+def test_a_document_can_be_taken_back_twice_and_corrections_stay(store, inbox, tmp_path):
+    inbox.correct(("P2", 5))
+    for number, student in ((3, 0), (2, 7), (1, 0)):
+        items = graded("P2", number), graded(f"T{number}", number)
+        inbox.deliver_text(delivery(number, 5, *items, student=student))
+        stream_deliveries(store, inbox, tmp_path)
+        delivered = {(student, f"T{number}", number), (student, "P2", number if student else 5)}
+        stored = values(store.read("avaliacoes"), "id_aluno", "prova", "nota_obtida")
+        assert stored == sorted({(0, "P2", 5), *delivered})
+        assert values(store.read("materias"), "id_aluno") == [(student,)]
+
+
+def test_a_batch_of_one_item_takes_at_most_twenty_jobs(spark, store, inbox, tmp_path):
+    inbox.correct(("T1", 5))
+    for label in ("P1", "P2"):
+        inbox.deliver(graded(label, 7))
+        query = ingest_stream(store, inbox.inputs, str(tmp_path / "at"))
+        query.awaitTermination()
+    assert grades(store) == [("P1", 7), ("P2", 7), ("T1", 5)]
+    assert 10 < len(spark.sparkContext.statusTracker().getJobIdsForGroup(query.runId)) <= 20
+
+
+def test_a_load_quarantines_a_file_of_zero_bytes_and_counts_what_came(store, inbox):
+    inbox.deliver(graded("P1", 7), graded("P2", "7,5"))
+    save(inbox.feed / "id_aluno=7" / "cut off é%20.json", "", 1000)
+    counts = load(store, inbox.inputs).marks[LAST_FEED_COUNTS]
+    assert counts == {"documents": 2, "malformed": 1, "items": 2, "rejected": 1}
+    assert values(store.read(QUARANTINED_PAYLOADS), "id_aluno", "body") == [(7, "")]
+    assert store.read(FEED_FILES).count() == 2
+
+
+def test_a_stream_quarantines_each_file_of_zero_bytes_once(store, inbox, tmp_path):
+    for number, body in enumerate(["", document(graded("P1", 7))]):
+        save(inbox.feed / f"page é%20{number}.json", body, 1000)
+        ingest_stream(store, inbox.inputs, str(tmp_path / "at")).awaitTermination()
+        assert values(store.read(QUARANTINED_PAYLOADS), "body") == [("",)]
+    assert grades(store) == [("P1", 7)]
+
+
 def test_saving_or_extending_the_corrections_duplicates_nothing(store, inbox, tmp_path):
     inbox.feed.mkdir()
     first = [("T1", 5), ("", 2), ("", "x")]

@@ -1,18 +1,26 @@
 """Properties of the physical plans that decide whether a job scales."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from gradeflow.operators.joins import MAX_BROADCAST_BYTES, lookup, without_keys_of
+from gradeflow.operators.reports import performance_report
+from gradeflow.operators.scoring import join_assessments, section_grades
 from gradeflow.operators.sequences import MAX_GROUP_ROWS, Groups, SlicedGroups, number_rows
 from gradeflow.operators.upsert import latest, upsert
+from gradeflow.plans.clustering import cluster_gradebook, scoring_gradebook
+from gradeflow.plans.reporting import store_report
+from gradeflow.plans.setup import create_tables
 from gradeflow.queries.catalog import QUERIES
+from gradeflow.schemas import STORED_TABLES
 from gradeflow.session import settings
-from gradeflow.sources.buckets import Selection
+from gradeflow.sources.buckets import BUCKET_BYTES, Selection
 from gradeflow.sources.sheets import read_sheet
-from tests.support import final_plan, given_tables, values
+from gradeflow.sources.store import Store
+from tests.support import fill_store, final_plan, given_tables, gradebook, values
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": -1, MAX_BROADCAST_BYTES: 0}
 
@@ -84,24 +92,53 @@ def test_a_hot_key_is_split_when_it_meets_an_aggregate(spark, skewed):
         assert "skew=true" in final_plan(without_keys_of(skewed, summary, ["key"]))
 
 
-def test_a_hot_key_is_split_when_a_patched_table_is_read(spark, store, skewed):
+def test_a_hot_key_is_split_in_a_merge_and_reading_is_a_plain_scan(spark, store, skewed):
     draft = store.draft()
     draft.replace("t", skewed)
-    draft.patch("t", skewed.where("key = 1"), ["key"])
+    draft.overwrite = Mock(wraps=draft.overwrite)
     with settings(spark, AS_IF_HUGE):
-        assert "skew=true" in final_plan(draft.read("t"))
+        draft.merge("t", skewed.where("key = 1"), ["key"])
+        assert "skew=true" in final_plan(draft.overwrite.call_args.args[1])
+        assert not re.search("Join|Exchange|Union", final_plan(draft.read("t")))
 
 
-def test_one_key_of_a_patched_table_is_read_from_its_bucket_alone(spark, store):
+def test_one_key_of_a_merged_table_is_read_from_its_bucket_alone(spark, store):
     draft, rows = store.draft(), spark.range(32_000).selectExpr("id AS key", "0L AS value")
-    draft.replace("t", rows, bucket_by="key")
-    draft.patch("t", rows.where("key % 2 = 0").withColumn("value", F.col("key")), ["key"])
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
-        chosen = draft.publish().read("t", Selection.of(rows.where("key = 8"), "key"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, BUCKET_BYTES: 10_000}):
+        draft.replace("t", rows, bucket_by="key")
+        draft.merge("t", rows.where("key % 2 = 0").withColumn("value", F.col("key")), ["key"])
+        chosen = draft.publish().read("t", Selection(rows.where("key = 8"), "key"))
         plan = final_plan(chosen)
     assert values(chosen) == [(8, 8)]
-    assert len(re.findall(r"PartitionFilters: \[[^]]*bucket#\d+ = \d+", plan)) == 3
-    assert not re.search("Exchange hashpartitioning((?!LeftSemi).)*?FileScan", plan, re.DOTALL)
+    all_files = set(store.read("t").inputFiles())
+    assert (len(all_files), len(all_files.intersection(chosen.inputFiles()))) == (16, 1)
+    assert "Exchange hashpartitioning" not in plan
+
+
+def test_a_clustered_gradebook_is_aggregated_and_joined_without_a_shuffle(spark, store):
+    folder = given_tables("sf0.001")
+    create_tables(store, {name: f"{folder}/{name}.parquet" for name in STORED_TABLES})
+    version = cluster_gradebook(store).version
+    assert cluster_gradebook(store).version == version
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        book = scoring_gradebook(Store(spark, store.root).snapshot())
+        grades = section_grades(book.assessments, book.scheme.labels)
+        plan = final_plan(join_assessments(book.sections, grades))
+        report = performance_report(book)
+        assert final_plan(report).count("Exchange hashpartitioning") == 1
+    assert (plan.count("SortMergeJoin"), plan.count("Exchange")) == (1, 0)
+    assert values(report) == values(QUERIES["performance_report"](spark, folder))
+
+
+def test_a_clustered_copy_is_not_used_once_the_grades_have_changed(spark, store):
+    def score():
+        return values(store_report(store), "nota_final_ponderada")
+
+    for grade in (4, 9):
+        fill_store(store, gradebook(spark, [{"grades": {"P1": grade}}], [("C", [1])]))
+        assert score() == [(grade,)]
+        cluster_gradebook(store)
+    assert score() == [(9,)]
 
 
 def test_a_merge_and_a_sheet_go_back_to_their_inputs_no_second_time(spark, skewed, tmp_path):

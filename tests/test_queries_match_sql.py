@@ -7,6 +7,7 @@ import pytest
 from gradeflow.queries.catalog import QUERIES
 from gradeflow.queries.sql import statement
 from gradeflow.session import settings
+from gradeflow.sources.buckets import BUCKET_BYTES
 from tests.support import assert_same_table, run_sql
 
 # Estimates, free text and files, which have tests of their own.
@@ -60,6 +61,12 @@ def test_slicing_large_groups_changes_no_result(spark, awkward_dir, name):
         assert_matches_sql(spark, name, awkward_dir)
 
 
+@pytest.mark.parametrize("name", ["upsert_assessments", "report_refresh"])
+def test_partitioning_the_store_changes_no_result(spark, awkward_dir, name):
+    with settings(spark, {BUCKET_BYTES: 4000}):
+        assert_matches_sql(spark, name, awkward_dir)
+
+
 @pytest.mark.parametrize("name", ["grading_delay", "score_timeline", "makeup_needed"])
 def test_results_ignore_time_zone_and_sql_mode(spark, awkward_dir, name):
     foreign = {"spark.sql.session.timeZone": "Asia/Kathmandu", "spark.sql.ansi.enabled": "false"}

@@ -5,14 +5,16 @@ import shutil
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from gradeflow.plans.setup import compact_store, create_tables
 from gradeflow.schemas import ID, SECTIONS, STORED_TABLES, TEXT, schema_of
-from gradeflow.session import concurrently
+from gradeflow.session import concurrently, settings
+from gradeflow.sources.buckets import BUCKET_BYTES, Selection
 from gradeflow.sources.files import Location
 from gradeflow.sources.manifests import ConcurrentWriteError
 from gradeflow.sources.store import Store
-from gradeflow.sources.workspace import materialize, short_lived_steps, work_folder
+from gradeflow.sources.workspace import Tally, materialize, short_lived_steps, work_folder
 from tests.support import frame, values
 
 PAIRS = schema_of(key=ID, value=TEXT)
@@ -53,20 +55,20 @@ def test_a_partitioned_table_can_be_adopted_and_changed(spark, store, tmp_path):
     draft.adopt("t", str(tmp_path / "old"), PAIRS)
     draft.append("t", pairs(spark, (3, "added")))
     assert draft.read("t").count() == 3
-    draft.patch("t", pairs(spark, (1, "new")), ["key"])
+    draft.merge("t", pairs(spark, (1, "new")), ["key"])
     assert values(draft.read("t")) == [(1, "new"), (2, "kept"), (3, "added")]
 
 
 def test_readers_see_nothing_of_a_draft_and_keep_their_version(spark, store):
     first = start_with(store, pairs(spark, (1, "old")))
     draft = store.draft()
-    draft.patch("t", pairs(spark, (1, "new")), ["key"])
+    draft.merge("t", pairs(spark, (1, "new")), ["key"])
     draft.append("u", pairs(spark, (2, "added")))
     assert values(store.read("t")) == [(1, "old")]
     assert "u" not in store.snapshot()
     draft.publish()
     assert values(store.read("t")) + values(store.read("u")) == [(1, "new"), (2, "added")]
-    assert values(store.snapshot(first.version).read("t")) == [(1, "old")]
+    assert values(first.read("t")) == [(1, "old")]
 
 
 def test_the_second_of_two_writers_of_a_table_is_turned_away(spark, store):
@@ -97,41 +99,71 @@ def test_rows_of_the_wrong_type_are_refused(spark, store):
         store.read("absent")
 
 
+def ballast(spark, rows):
+    return spark.range(100, 100 + rows, 1, 1).selectExpr("id AS key", "'ballast' AS value")
+
+
+@pytest.fixture
+def small_buckets(spark):
+    with settings(spark, {BUCKET_BYTES: 20_000}):
+        yield
+
+
 @pytest.mark.parametrize("untouched_rows", [0, 50_000])
-def test_any_run_of_writes_reads_like_a_list_and_stays_in_few_folders(
-    spark, tmp_path, untouched_rows
+def test_any_run_of_writes_reads_like_a_list_and_leaves_other_buckets_alone(
+    spark, store, small_buckets, untouched_rows
 ):
-    chance, store = random.Random(3), Store(spark, str(tmp_path), max_parts=3)
+    chance, draft = random.Random(3), store.draft()
     expected = [(1, "first"), (1, "first"), (2, "first"), (5, "first"), (None, "first")]
-    ballast = spark.range(100, 100 + untouched_rows).selectExpr("id AS key", "'ballast' AS value")
-    first = start_with(store, pairs(spark, *expected).union(ballast).coalesce(1))
-    for step, kind in enumerate(["patch", "append", "delete"] * 3):
+    draft.replace("t", pairs(spark, *expected).union(ballast(spark, untouched_rows)), "key")
+    first = draft.publish()
+    for step, kind in enumerate(["merge", "append", "delete"] * 3):
         rows = [(chance.choice([1, 2, 3, 4, None]), f"step {step}") for _ in range(2)]
         draft, gone = store.draft(), set()
         if kind == "append":
             draft.append("t", pairs(spark, *rows))
-        elif kind == "patch":
+        elif kind == "merge":
             gone = {key for key, _ in rows} - {None}
-            draft.patch("t", pairs(spark, *rows), ["key"])
+            draft.merge("t", pairs(spark, *rows), ["key"])
         else:
             gone = {chance.choice([1, 2, 3, 4])}
-            draft.patch("t", pairs(spark, *rows), ["key"], pairs(spark, (*gone, None)))
+            draft.merge("t", pairs(spark, *rows), ["key"], pairs(spark, (*gone, None)))
         expected = [row for row in expected if row[0] not in gone] + rows
         stored = draft.publish().read("t")
         assert values(stored.where("value <> 'ballast'")) == values(pairs(spark, *expected))
-        assert len(store.snapshot().folders) <= 5
+        assert len(store.snapshot().folders) <= len(first.folders) + 3
     assert stored.count() == len(expected) + untouched_rows
-    assert (first.folders <= store.snapshot().folders) == bool(untouched_rows)
+    assert len(first.folders) == (16 if untouched_rows else 1)
+    assert len(first.folders - store.snapshot().folders) <= len([1, 2, 3, 4, None])
+
+
+def test_a_growing_table_gets_more_buckets_and_loses_no_row(spark, store, small_buckets):
+    draft, folders = store.draft(), []
+    for rows in (10, 10_000, 10, 60_000, 10):
+        draft.merge("t", ballast(spark, rows), ["key"])
+        folders.append(len(draft.folders))
+    assert folders[1] == 1 < folders[3] < folders[4]
+    assert draft.read("t").agg(F.count("*"), F.count_distinct("key")).first() == (60_000, 60_000)
+    assert values(draft.read("t", Selection(ballast(spark, 1), "key"))) == [(100, "ballast")]
+
+
+def test_a_tally_rides_on_any_write_even_of_no_rows(spark, store, small_buckets):
+    draft = store.draft()
+    draft.replace("t", ballast(spark, 10_000), "key")
+    for limit, highest in ((105, 104), (0, None)):
+        tally = Tally(highest=F.max("key"))
+        draft.append("t", tally.on(draft.read("t").where(F.col("key") < limit).distinct()))
+        assert tally["highest"] == highest
 
 
 def test_compacting_changes_no_row_and_frees_the_old_folders(spark, store):
     start_with(store, pairs(spark, (1, "old"), (2, "kept")))
     draft = store.draft()
-    draft.patch("t", pairs(spark, (1, "new")), ["key"])
+    draft.append("t", pairs(spark, (1, "new")))
     draft.publish()
     assert store.unused_folders() == []
     compacted = compact_store(store)
-    assert values(compacted.read("t")) == [(1, "new"), (2, "kept")]
+    assert values(compacted.read("t")) == [(1, "new"), (1, "old"), (2, "kept")]
     assert (len(compacted.folders), len(store.unused_folders())) == (1, 2)
 
 

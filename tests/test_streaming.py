@@ -12,45 +12,19 @@ from gradeflow.plans.setup import create_tables
 from gradeflow.schemas import ALERTS, FEED_ITEMS, OVERRIDE_LINES
 from gradeflow.session import settings
 from gradeflow.sources.sheets import typed_overrides
-from gradeflow.streaming.alerts import ANNOUNCEMENTS, LATE_GRADES, stream_grade_alerts
+from gradeflow.streaming.alerts import ANNOUNCEMENTS, standing_announcements, stream_grade_alerts
 from gradeflow.streaming.bundles import ALERT_BUNDLES, stream_alert_bundles
 from gradeflow.streaming.conflicts import OVERRIDE_VERDICTS, stream_override_conflicts
 from gradeflow.streaming.feed_health import FEED_HEALTH, stream_feed_health
 from gradeflow.streaming.ingest import ingest_items
 from gradeflow.streaming.live_report import LIVE_REPORT, stream_live_report
 from gradeflow.streaming.sink import arriving_files, publish_batches
+from tests.conveyor import Conveyor
 from tests.support import arrow_table, fill_store, frame, gradebook, item, values
 
 NOON = datetime(2026, 8, 1, 12, tzinfo=timezone.utc)
 
 
-class Conveyor:
-    """Hands batches of rows to a streaming job, which it starts anew for each."""
-
-    def __init__(self, spark, folder, start, schema=FEED_ITEMS):
-        self._spark, self._start, self._schema = spark, start, schema
-        self._inbox, self._progress = folder / "inbox", folder / "progress"
-        self._inbox.mkdir()
-        self._batches = 0
-
-    def send(self, *rows):
-        pq.write_table(arrow_table(self._schema, rows), self._inbox / f"{self._batches}.parquet")
-        self._batches += 1
-        self.resume()
-
-    def resume(self):
-        stream = arriving_files(self._spark, str(self._inbox), self._schema)
-        self._start(stream, str(self._progress)).awaitTermination()
-
-    def replay_last_batch(self):
-        """Act as if the job had died between publishing a batch and recording that it had."""
-        commit = self._progress / "commits" / str(self._batches - 1)
-        for record in commit.parent.glob(f"*{commit.name}*"):
-            record.unlink()
-        self.resume()
-        assert commit.exists()
-
-
 def corrections(spark, *grades):
     rows = [
         {"line_no": number, "id_aluno": 1, "id_turma_disc": 1, "prova": label, "nota_obtida": grade}
@@ -170,20 +144,25 @@ def test_verdicts_follow_the_last_graded_item(spark, store, tmp_path):
     assert verdicts() == [(1, 8, "confirmed"), (2, 6, "contradicted")]
 
 
-@pytest.mark.parametrize("late", [item(1, "4"), item(2, "4", pos=1)], ids=["older", "split"])
-def test_an_item_that_comes_too_late_is_never_taken_for_a_repeat(spark, store, tmp_path, late):
-    fill_store(store, gradebook(spark, []))
-    options = {}
-    feed = Conveyor(
-        spark, tmp_path, lambda rows, at: stream_grade_alerts(rows, store, at, **options)
-    )
+@pytest.mark.parametrize(
+    ("late", "standing"),
+    [
+        (item(1, "4"), [(1, 3, 4), (2, 4, 9)]),
+        (item(2, "4", pos=1), [(2, 3, 4), (3, 4, 9)]),
+    ],
+    ids=["older", "split"],
+)
+def test_a_late_item_retracts_what_it_disproves(spark, store, tmp_path, late, standing):
+    fill_store(store, gradebook(spark, [{"grades": {"P1": 3}}]))
+    feed = Conveyor(spark, tmp_path, lambda rows, at: stream_grade_alerts(rows, store, at))
     feed.send(item(2, "9"))
-    with pytest.raises(StreamingQueryException, match="out of order or split"):
-        feed.send(late)
-    options["set_aside_late"] = True
-    feed.resume()
-    assert values(store.read(ANNOUNCEMENTS), "nota_nova") == [(9,)]
-    assert values(store.read(LATE_GRADES), "load_id", "nota_obtida") == [(late["load_id"], 4)]
+    first_entries = values(store.read(ANNOUNCEMENTS))
+    feed.send(late, item(3, "9"))
+    feed.send(late, item(2, "9"), item(4, "9"))
+    log, shown = store.read(ANNOUNCEMENTS), ("load_id", "previous_grade", "nota_nova")
+    assert values(standing_announcements(log), *shown) == standing
+    assert values(log.where("delta < 0"), *shown) == [(2, 3, 9)]
+    assert set(first_entries) < set(values(log))
 
 
 def test_the_live_report_follows_new_weights_and_corrections(spark, store, inbox, tmp_path):
