@@ -9,6 +9,7 @@ member as the text that was written. Typing that text is left to Spark.
 import json
 import re
 import sys
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -20,6 +21,17 @@ from pyspark.sql.types import ArrayType, StructType
 # Ship this module with its tasks, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+ITEM_PATH = "$.data[]"
+
+_JSON_TYPES = {
+    dict: "object",
+    list: "list",
+    str: "string",
+    float: "number",
+    bool: "boolean",
+    type(None): "null",
+}
+_SHAPE = pa.struct({"path": pa.string(), "json_type": pa.string(), "occurrences": pa.int64()})
 # Documents held as Python objects at one time.
 _CHUNK = 128
 _BETWEEN_VALUES = re.compile(r"[ \t\r\n,:]*")
@@ -44,6 +56,47 @@ def document_items(body: Column, item_schema: StructType) -> Column:
     return decode_documents(body.cast("binary"))
 
 
+def document_shape(body: Column, members: list[str]) -> Column:
+    """The ``occurrences`` of each ``path`` and ``json_type`` in a document; null if malformed.
+
+    A path is ``$`` for the document, plus ``.name`` for a member and ``[]`` for a list's element.
+    Names are unescaped, and of a repeated one the last counts. An item that lacks one of
+    ``members`` counts under that member's path with the type ``absent``.
+    """
+
+    @F.arrow_udf("array<struct<path: string, json_type: string, occurrences: long>>")
+    def describe_documents(bodies: pa.Array) -> pa.Array:
+        decoder = json.JSONDecoder(parse_int=float, parse_constant=_refuse)
+        documents = (_document(decoder, body.as_py()) for body in bodies)
+        shapes = [None if found is None else _shape(found, members) for found in documents]
+        return pa.array(shapes, pa.list_(_SHAPE))
+
+    return describe_documents(body.cast("binary"))
+
+
+def _shape(document: dict, members: list[str]) -> list[tuple[str, str, int]]:
+    counts, unvisited = Counter(), [("$", [document])]
+    while unvisited:
+        path, values = unvisited.pop()
+        below = defaultdict(list)
+        for value in values:
+            counts[path, _JSON_TYPES[type(value)]] += 1
+            if isinstance(value, list):
+                below["[]"] += value
+            elif isinstance(value, dict):
+                for name, member in value.items():
+                    below[f".{name}"].append(member)
+        unvisited += [(path + _storable(step), found) for step, found in below.items()]
+    for item in document.get("data") or []:
+        counts.update((f"{ITEM_PATH}.{name}", "absent") for name in members if name not in item)
+    return [(path, kind, count) for (path, kind), count in counts.items()]
+
+
+def _storable(text: str) -> str:
+    """An escape can stand for half of a surrogate pair, which UTF-8 cannot hold."""
+    return text.encode(errors="replace").decode()
+
+
 def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
 
@@ -64,7 +117,8 @@ def _to_arrow(bodies: list[bytes | None], members: list[str]) -> pa.Array:
         return pa.array([_items_as_written(decoder, bodies[0].decode())], kind)
 
 
-def _items(decoder: json.JSONDecoder, body: bytes | None) -> list[dict] | None:
+def _document(decoder: json.JSONDecoder, body: bytes | None) -> dict | None:
+    """The decoded body, unless it is malformed."""
     try:
         document = decoder.decode((body or b"").decode())
     except (ValueError, RecursionError):
@@ -72,13 +126,16 @@ def _items(decoder: json.JSONDecoder, body: bytes | None) -> list[dict] | None:
     if not isinstance(document, dict):
         return None
     items = document.get("data")
-    if items is None:
-        return []
-    if isinstance(items, list) and all(isinstance(item, dict) for item in items):
-        return items
+    if items is None or isinstance(items, list) and all(isinstance(item, dict) for item in items):
+        return document
     return None
 
 
+def _items(decoder: json.JSONDecoder, body: bytes | None) -> list[dict] | None:
+    document = _document(decoder, body)
+    return None if document is None else document.get("data") or []
+
+
 def _items_as_written(decoder: json.JSONDecoder, body: str) -> list[dict]:
     """The items of a valid document, every value cut out of the source text."""
 
@@ -91,7 +148,7 @@ def _items_as_written(decoder: json.JSONDecoder, body: str) -> list[dict]:
 
     def text_of(value: str) -> str | None:
         if value.startswith('"'):
-            return decoder.decode(value).encode(errors="replace").decode()
+            return _storable(decoder.decode(value))
         return None if value == "null" else value
 
     def members_of(container: str) -> dict:

@@ -9,6 +9,7 @@ from gradeflow.operators.scoring import Gradebook
 from gradeflow.schemas import STORED_TABLES
 from gradeflow.scheme import DEFAULT_SCHEME, GradingScheme
 from gradeflow.session import concurrently
+from gradeflow.sources.exports import Export
 from gradeflow.sources.feed import typed_items
 from gradeflow.sources.sheets import typed_overrides
 from gradeflow.sources.store import Store
@@ -38,6 +39,11 @@ def overrides(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed_overrides(table(spark, data_dir, "notas_manuais"))
 
 
+def scratch_export(spark: SparkSession) -> Export:
+    """A new export that lasts as long as the application."""
+    return Export(spark, f"{work_folder(spark, 'export')}/sheet")
+
+
 def scratch_store(
     spark: SparkSession,
     data_dir: str,

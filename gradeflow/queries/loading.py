@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gradeflow.analytics import repairs
 from gradeflow.analytics.profile import describe_tables
+from gradeflow.analytics.structure import schema_drift
 from gradeflow.plans import erasure, updates
 from gradeflow.plans.setup import create_tables
 from gradeflow.queries.context import overrides, scratch_store, table
@@ -36,6 +37,16 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.read_feed(table(spark, data_dir, "feed_payloads"))
 
 
+def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every path and JSON type in the feed documents, and whether the load expects the path."""
+    numbered_by = {"feed_payloads": "payload_id", "feed_arrivals": "arrival_no"}
+    sources = {
+        name: table(spark, data_dir, name).withColumnRenamed(number, "document")
+        for name, number in numbered_by.items()
+    }
+    return schema_drift(sources)
+
+
 def coerce_feed_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered items, typed and once each, flagged where a number could not be read."""
     return feed.distinct_items(table(spark, data_dir, "feed_items"))
@@ -85,4 +96,5 @@ def compact_assessments(spark: SparkSession, data_dir: str) -> DataFrame:
 def erase_students(spark: SparkSession, data_dir: str) -> DataFrame:
     """Erase from a copy of the store everyone with no section under way, and give the receipt."""
     store = scratch_store(spark, data_dir, copy=True)
-    return erasure.erase_students(store, erasure.former_students(store.read("materias"))).receipt
+    former = erasure.former_students(store.read("materias"))
+    return erasure.erase_students(store, former).final_receipt()

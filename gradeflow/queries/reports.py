@@ -4,13 +4,15 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gradeflow.analytics import lineage
 from gradeflow.operators import reports, workbooks
 from gradeflow.plans import reporting
+from gradeflow.plans.clustering import cluster_gradebook
 from gradeflow.plans.updates import merge_items
-from gradeflow.queries.context import gradebook, scratch_store, table
+from gradeflow.queries.context import gradebook, overrides, scratch_export, scratch_store, table
 from gradeflow.scheme import EXAMS, GradingScheme
-from gradeflow.sources.exports import FORMATS, Export
-from gradeflow.sources.workspace import work_folder
+from gradeflow.sources.exports import FORMATS
+from gradeflow.sources.feed import read_feed
 
 SINGLE_MAKEUP_SCHEME = GradingScheme(
     components=(*EXAMS, "T1", "T2"),
@@ -40,14 +42,14 @@ def custom_scheme_report(
 
 def detail_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the grade sheet as CSV and read it back."""
-    export = Export(spark, work_folder(spark, "export"))
+    export = scratch_export(spark)
     reporting.export_sheet(gradebook(spark, data_dir), export)
     return reporting.read_exported_sheet(export)
 
 
 def export_report_by_course(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the grade sheet per course in every format, and total what the files hold."""
-    export = Export(spark, work_folder(spark, "export"))
+    export = scratch_export(spark)
     reporting.export_sheet(gradebook(spark, data_dir), export, FORMATS, by_course=True)
     return reporting.control_totals(export)
 
@@ -68,3 +70,17 @@ def report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     reporting.store_report(store)
     students = merge_items(store, table(spark, data_dir, "feed_items"))
     return reporting.refresh_report(store, students).drop("meta_aprovacao")
+
+
+def clustered_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The performance report from a bucketed copy of the gradebook, whose join needs no shuffle."""
+    store = scratch_store(spark, data_dir, ["materias", "avaliacoes", "pesos"])
+    cluster_gradebook(store)
+    return reporting.store_report(store)
+
+
+def score_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace each component of every score after a load to the item, line or row behind it."""
+    items = read_feed(table(spark, data_dir, "feed_payloads"))
+    lines = overrides(spark, data_dir), table(spark, data_dir, "pesos_csv")
+    return lineage.score_lineage(gradebook(spark, data_dir), items, *lines)

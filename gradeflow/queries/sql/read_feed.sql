@@ -1,8 +1,18 @@
-WITH items AS (
+WITH written AS (
     SELECT payload_id, id_aluno, unnest(items) AS item, unnest(range(len(items)))::INTEGER AS pos
     FROM ({{payload_lists}})
     WHERE verdict = 'ok'
 ),
+members AS (
+    SELECT payload_id, id_aluno, pos, key, arg_max_null(value, id) AS value
+    FROM written, json_each(item)
+    GROUP BY ALL
+),
+items AS (
+    SELECT payload_id, id_aluno, pos, json_group_object(coalesce(key, ''), value) AS item
+    FROM written LEFT JOIN members USING (payload_id, id_aluno, pos)
+    GROUP BY payload_id, id_aluno, pos
+),
 texts AS (
     SELECT unnest(json_extract_string(item, ['IDTURMADISC', 'CODPROVA', 'VALOR', 'NOTA'])) AS text
     FROM items
