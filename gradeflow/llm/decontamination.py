@@ -1,27 +1,42 @@
 """Finding copies of benchmark items in training documents, even after edits.
 
-Words are compared without case or punctuation. The rare n-grams of the items are seeds. Each
-training passage that holds a seed is joined to the items with that seed, and a Smith-Waterman
-alignment scores the pair, allowing for changed, added and dropped words.
-
-An n-gram is rare if its words are rare in the corpus, so that it is unlikely to arise by chance.
-How often the n-gram itself occurs plays no part, or a widely leaked item would lose its seeds.
+Words are compared without case or punctuation, and in scripts without spaces each character counts
+as one. The rare n-grams of the items, also those with gaps, are seeds. Each training passage that
+holds a seed is joined to the items with that seed, and a Smith-Waterman alignment scores the pair,
+allowing for changed, added and dropped words.
+
+An n-gram is rare if few items hold it and its words are rare in the corpus, so that it is unlikely
+to arise by chance. How often the corpus holds the n-gram itself plays no part, or a widely leaked
+item would lose its seeds. Text that many items share, such as an instruction, tells nothing of any
+one of them, and gives neither seeds nor score.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradeflow.llm.corpus import KEY, KEY_SCHEMA, keyed_rows, keyed_texts, map_to_rows, whole_text
 from gradeflow.llm.kernels.alignment import MATCH, best_alignments
-from gradeflow.llm.kernels.arrays import run_starts, to_matrix, window_starts
-from gradeflow.llm.kernels.text import blocks, gram_hashes, plain_words
+from gradeflow.llm.kernels.arrays import rows_of, run_starts, to_matrix, window_starts
+from gradeflow.llm.kernels.seeds import (
+    SEED_WORDS,
+    SHAPES,
+    UNSPACED,
+    comparable_words,
+    rare_seeds,
+    seed_hashes,
+    standing_alone,
+)
+from gradeflow.llm.kernels.text import Words, blocks, gram_hashes
 from gradeflow.operators.joins import lookup, without_keys_of
 from gradeflow.sources.workspace import materialize
 
@@ -29,8 +44,13 @@ from gradeflow.sources.workspace import materialize
 # as many words with a margin on each side, so every alignment has a bounded size.
 _CHUNK_WORDS = 64
 _MARGIN_WORDS = 96
+_CHUNK_SCHEMA = (
+    "item_id long, item binary, is_unspaced boolean, item_words array<long>, runs array<long>"
+)
 _PASSAGE_KEY = [*KEY, "stretch"]
 _PAIRS_AT_ONCE = 256
+# However small the corpus, a very short item is rare if chance explains at most this many copies.
+_CHANCE_COPIES = 16
 _MAX_FILTER_CELLS = 1 << 22
 # Where in a hash lie the numbers of the bits that it sets in its cell of the filter.
 _FILTER_SHIFTS = (34, 40, 46, 52, 58)
@@ -41,19 +61,22 @@ class LeakRule:
     """What counts as a copy of an item. Scores are in words: an exact run of ten scores ten.
 
     Attributes:
-        seed_words: the length of a seed. Shorter items have none and match nothing.
         seed_bits: an n-gram is a seed if its words would meet by chance less than once in two to
-            this power. The rarer half of an item's n-grams are seeds in any case.
-        min_share: the share of an item's words that an alignment must score,
-        min_words: but at least this much, or all of a shorter item,
-        enough_words: and never more than this, however long the item.
+            this power. The rarer half of an item's n-grams are seeds in any case. An item of one or
+            two words is its own seed; if it is not rare, it matches only a text with nothing else.
+        min_share: the share of an item's own words that an alignment must score,
+        min_words: but at least this much. An item with fewer own words must be copied exactly.
+        enough_words: the score that always suffices, except in scripts without spaces.
+        shared_words: the words of a run this long are not an item's own,
+        max_items: if more than this many different items hold the run.
     """
 
-    seed_words: int = 3
     seed_bits: float = 24.0
     min_share: float = 0.5
     min_words: int = 7
     enough_words: int = 13
+    shared_words: int = 5
+    max_items: int = 3
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
@@ -61,10 +84,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
 
     ``benchmark`` has ``item_id`` and ``text``; it may be empty and may hold nulls and repeats. A
     leak has the ``item_id``, the ``similarity`` of the best alignment, which is 1 for an exact
-    copy of the item or of 64 of its words, and ``end_word``, the number of the document's words up
-    to the end of that alignment. Null and empty texts have no leaks, and long ones are searched
-    whole. Null ids are kept, repeated rows each get a result row, other columns are ignored, and
-    no documents give an empty result.
+    copy of the item's own words or of 64 of them, and ``end_word``, the number of the document's
+    words up to the end of that alignment. Null and empty texts have no leaks, and long ones are
+    searched whole. Null ids are kept, repeated rows each get a result row, other columns are
+    ignored, and no documents give an empty result.
     """
     texts = keyed_texts(docs)
     leak = F.struct((-F.col("similarity")).alias("order"), "item_id", "similarity", "end_word")
@@ -87,44 +110,82 @@ def drop_contaminated(
 def _leaks(texts: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     """The alignments of a passage with a chunk of an item that score enough."""
     items = benchmark.select(F.col("item_id").cast("long"), whole_text()).distinct()
-    schema = "item_id long, item_words array<long>, grams array<long>"
-    named = map_to_rows(items, partial(_cut_items, n=rule.seed_words), schema)
-    named = materialize(named.withColumn("chunk", F.xxhash64("item_words")))
-    chunks = named.drop("item_id").distinct()
-    seeds = materialize(_rare_grams(chunks, texts, rule))
+    named = map_to_rows(items, partial(_cut_items, run_words=rule.shared_words), _CHUNK_SCHEMA)
+    named = materialize(named.withColumn("chunk", F.xxhash64("item", "item_words")))
+    chunks = materialize(_with_demands(named.drop("item_id").dropDuplicates(["chunk"]), rule))
+    seeds = materialize(_seeds(chunks, texts, rule))
 
-    cut = partial(_cut_passages, n=rule.seed_words, seeds=_hash_filter(seeds.select("seed")))
+    lengths = chunks.where(F.col("length") < SEED_WORDS).agg(F.collect_set("length")).first()[0]
+    cut = partial(_cut_passages, short_lengths=lengths, seeds=_hash_filter(seeds.select("seed")))
     schema = f"{KEY_SCHEMA}, stretch int, start int, words array<long>, seeds array<long>"
     passages = materialize(map_to_rows(texts, cut, schema).dropDuplicates(_PASSAGE_KEY))
     hits = passages.select(*_PASSAGE_KEY, F.explode("seeds").alias("seed"))
     pairs = lookup(hits, seeds, ["seed"]).select(*_PASSAGE_KEY, "chunk").distinct()
     pairs = lookup(pairs, passages.drop("seeds"), _PASSAGE_KEY)
-    pairs = lookup(pairs, chunks.drop("grams"), ["chunk"])
+    pairs = lookup(pairs, chunks.drop("item"), ["chunk"])
+
+    schema = f"{KEY_SCHEMA}, chunk long, similarity double, end_word long"
+    leaks = lookup(pairs.mapInArrow(_align, schema), named.select("chunk", "item_id"), ["chunk"])
+    return leaks.select(*KEY, "item_id", "similarity", "end_word")
 
-    schema = f"{KEY_SCHEMA}, chunk long, length int, score double, end_word long"
-    length, score = F.col("length"), F.col("score")
-    asked = F.greatest(length * rule.min_share, F.lit(rule.min_words))
-    aligned = pairs.mapInArrow(_align, schema)
-    enough = aligned.where(score >= F.least(asked, length, F.lit(rule.enough_words)))
-    leaks = lookup(enough, named.select("chunk", "item_id"), ["chunk"])
-    return leaks.select(*KEY, "item_id", (score / length).alias("similarity"), "end_word")
 
+def _with_demands(chunks: DataFrame, rule: LeakRule) -> DataFrame:
+    """Add which words of a chunk are ``earning``, their number as ``length``, and what is needed.
 
-def _rare_grams(chunks: DataFrame, texts: DataFrame, rule: LeakRule) -> DataFrame:
-    """Each ``seed`` of each ``chunk``, judged by the counts of its words in all texts."""
-    placed = chunks.select("chunk", F.posexplode(F.arrays_zip("item_words", "grams")))
-    placed = placed.select("chunk", "pos", "col.*").toDF("chunk", "place", "word", "seed")
+    A chunk with too few words of its own is dropped, unless its item has no better one.
+    """
+    runs = chunks.select("item", "chunk", F.posexplode("runs").alias("place", "run"))
+    common = _with_holders(runs, "run").where(F.col("holders") > rule.max_items)
+    common = common.groupBy("chunk").agg(F.collect_set("place").alias("common"))
+
+    def is_own(_: Column, place: Column) -> Column:
+        covers = F.exists("common", lambda run: place.between(run, run + rule.shared_words - 1))
+        return ~covers.eqNullSafe(True)
+
+    marked = chunks.join(common, "chunk", "left")
+    marked = marked.withColumn("own", F.transform("item_words", is_own))
+    marked = marked.withColumn("owned", F.size(F.array_remove("own", False)))
+    marked = marked.withColumn("most", F.max("owned").over(Window.partitionBy("item")))
+    owned, size = F.col("owned"), F.size("item_words")
+    is_scant = owned < rule.min_words
+    enough = F.when(~F.col("is_unspaced"), rule.enough_words)
+    asked = F.least(F.greatest(owned * rule.min_share, F.lit(rule.min_words)), enough)
+    return marked.where(~is_scant | (owned == F.col("most"))).select(
+        "item",
+        "chunk",
+        "item_words",
+        F.transform("own", lambda own: own | is_scant).alias("earning"),
+        F.when(is_scant, size).otherwise(owned).alias("length"),
+        F.when(is_scant, size).otherwise(asked).alias("needed"),
+    )
+
+
+def _seeds(chunks: DataFrame, texts: DataFrame, rule: LeakRule) -> DataFrame:
+    """Each ``seed`` of each ``chunk``, judged by the counts of its words in all texts.
+
+    One that many items hold is kept only by chunks that have no rarer one.
+    """
+    placed = chunks.select("chunk", F.posexplode("item_words").alias("place", "word"))
     count = partial(_count_words, wanted=_hash_filter(placed.select("word")))
     counts = texts.select("text").mapInArrow(count, "word long, count long")
     counts = materialize(counts.groupBy("word").agg(F.sum("count").alias("count")))
     total = counts.agg(F.sum("count")).first()[0] or 0
 
-    chunk = Window.partitionBy("chunk")
-    word_bits = F.log2((total + 1) / (F.coalesce("count", F.lit(0)) + 1))
-    bits = F.sum(word_bits).over(chunk.orderBy("place").rowsBetween(0, rule.seed_words - 1))
-    grams = lookup(placed, counts, ["word"], "left").withColumn("bits", bits).dropna(subset="seed")
-    grams = grams.withColumn("bar", F.least(F.median("bits").over(chunk), F.lit(rule.seed_bits)))
-    return grams.where(F.col("bits") >= F.col("bar")).select("seed", "chunk").distinct()
+    word_bits = F.log2((total + 1) / (F.coalesce("count", F.lit(0)) + 1)).alias("bits")
+    in_order = F.sort_array(F.collect_list(F.struct("place", word_bits)))["bits"].alias("bits")
+    bits = lookup(placed, counts, ["word"], "left").groupBy("chunk").agg(in_order)
+    rated = chunks.join(bits, "chunk").select("item", "chunk", "item_words", "bits", "earning")
+    short_bar = min(rule.seed_bits, math.log2((total + 1) / _CHANCE_COPIES))
+    choose = partial(_choose_seeds, bar=rule.seed_bits, short_bar=short_bar)
+    seeds = materialize(map_to_rows(rated, choose, "item binary, chunk long, seed long"))
+    limit = F.greatest(F.min("holders").over(Window.partitionBy("chunk")), F.lit(rule.max_items))
+    seeds = _with_holders(seeds, "seed").withColumn("limit", limit)
+    return seeds.where(F.col("holders") <= F.col("limit")).select("seed", "chunk")
+
+
+def _with_holders(rows: DataFrame, name: str) -> DataFrame:
+    """Add ``holders``, the number of different items with the same value in a column."""
+    return lookup(rows, rows.groupBy(name).agg(F.count_distinct("item").alias("holders")), [name])
 
 
 def _hash_filter(hashes: DataFrame) -> Broadcast:
@@ -132,7 +193,7 @@ def _hash_filter(hashes: DataFrame) -> Broadcast:
 
     It only spares the joins that follow most of their input; they decide exactly.
     """
-    size = min(2 << hashes.count().bit_length(), _MAX_FILTER_CELLS)
+    size = min(4 << hashes.count().bit_length(), _MAX_FILTER_CELLS)
     (name,) = hashes.columns
     bits = (F.expr(f"shiftleft(1L, int(({name} >> {shift}) & 63))") for shift in _FILTER_SHIFTS)
     mask = reduce(lambda some, bit: some.bitwiseOR(bit), bits)
@@ -142,49 +203,87 @@ def _hash_filter(hashes: DataFrame) -> Broadcast:
     return hashes.sparkSession.sparkContext.broadcast(cells)
 
 
-def _passes(cells: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    mask = reduce(np.bitwise_or, (1 << (hashes >> shift & 63) for shift in _FILTER_SHIFTS))
-    return cells[hashes & (len(cells) - 1)] & mask == mask
+def _passing(cells: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The places of the hashes that the filter passes. Few are left after its first bit."""
+    first, *others = _FILTER_SHIFTS
+    own_cells = cells[hashes & (len(cells) - 1)]
+    places = np.flatnonzero((own_cells >> (hashes >> first & 63) & 1).astype(bool))
+    for shift in others:
+        places = places[own_cells[places] >> (hashes[places] >> shift & 63) & 1 == 1]
+    return places
 
 
-def _cut_items(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[tuple]:
+def _cut_items(batches: Iterator[pa.RecordBatch], run_words: int) -> Iterator[tuple]:
     for block in blocks(batches):
-        words = plain_words(block["text"])
-        hashes, grams = words.hashes.view(np.int64), gram_hashes(words.hashes, n).view(np.int64)
+        words = comparable_words(block["text"])
+        hashes = words.hashes.view(np.int64)
+        runs = gram_hashes(words.hashes, run_words).view(np.int64)
+        characters = pc.count_substring_regex(block["text"], UNSPACED).to_pylist()
         for row, item_id in enumerate(block["item_id"].to_pylist()):
             first, end = words.bounds[row : row + 2].tolist()
+            item = xxhash.xxh3_128_digest(hashes[first:end]), 2 * characters[row] > end - first
             last = max(end - _CHUNK_WORDS, first)
-            for start in [*range(first, last, _CHUNK_WORDS // 2), last]:
+            for start in [*range(first, last, _CHUNK_WORDS // 2), last] if first < end else []:
                 stop = min(start + _CHUNK_WORDS, end)
-                if stop - start >= n:
-                    yield item_id, hashes[start:stop].copy(), grams[start : stop - n + 1].copy()
+                whole_runs = runs[start : max(stop - run_words + 1, start)]
+                yield item_id, *item, hashes[start:stop].copy(), whole_runs.copy()
 
 
 def _count_words(batches: Iterator[pa.RecordBatch], wanted: Broadcast) -> Iterator[pa.RecordBatch]:
     """The counts of the wanted words in each block. All other words count as the word 0."""
     for block in blocks(batches):
-        words = plain_words(block["text"]).hashes.view(np.int64)
-        found, counts = np.unique(words[_passes(wanted.value, words)], return_counts=True)
+        words = comparable_words(block["text"]).hashes.view(np.int64)
+        found, counts = np.unique(words[_passing(wanted.value, words)], return_counts=True)
         others = len(words) - counts.sum()
         yield pa.record_batch({"word": np.append(found, 0), "count": np.append(counts, others)})
 
 
-def _cut_passages(batches: Iterator[pa.RecordBatch], n: int, seeds: Broadcast) -> Iterator[tuple]:
+def _choose_seeds(
+    batches: Iterator[pa.RecordBatch], bar: float, short_bar: float
+) -> Iterator[tuple]:
+    for item, chunk, *columns in rows_of(batches):
+        words, bits, earning = map(np.array, columns)
+        if len(words) < SEED_WORDS:
+            seeds = seed_hashes(words, SHAPES[0][: len(words)])[:1]
+            seeds = seeds if bits.sum() >= short_bar else standing_alone(seeds)
+        elif not len(seeds := rare_seeds(words, bits, earning, bar)):
+            seeds = rare_seeds(words, bits, np.ones_like(earning), bar)
+        yield from ((item, chunk, seed) for seed in set(seeds.tolist()))
+
+
+def _cut_passages(
+    batches: Iterator[pa.RecordBatch], short_lengths: Sequence[int], seeds: Broadcast
+) -> Iterator[tuple]:
     """The stretches in which a seed may start, with their margins."""
     for block in blocks(batches):
-        words = plain_words(block["text"])
-        hashes, grams = words.hashes.view(np.int64), gram_hashes(words.hashes, n).view(np.int64)
-        hits = np.flatnonzero(_passes(seeds.value, grams) & window_starts(words.bounds, n))
+        words = comparable_words(block["text"])
+        hits, found = np.hstack(list(_possible_seeds(words, short_lengths, seeds.value)))
+        hits, found = np.sort(hits), found[np.argsort(hits)]
         rows = np.searchsorted(words.bounds, hits, "right") - 1
         stretches = (hits - words.bounds[rows]) // _CHUNK_WORDS
         firsts = run_starts(rows, stretches)
         docs, versions = (block[name].to_numpy() for name in KEY)
-        for first, found in zip(firsts, np.split(grams[hits], firsts)[1:], strict=True):
+        for first, own_seeds in zip(firsts, np.split(found, firsts)[1:], strict=True):
             row, stretch = rows[first], stretches[first]
-            text = hashes[words.bounds[row] : words.bounds[row + 1]]
+            text = words.hashes[words.bounds[row] : words.bounds[row + 1]].view(np.int64)
             start = max(stretch * _CHUNK_WORDS - _MARGIN_WORDS, 0)
             passage = text[start : (stretch + 1) * _CHUNK_WORDS + _MARGIN_WORDS]
-            yield docs[row], versions[row], stretch, start, passage.copy(), found
+            yield docs[row], versions[row], stretch, start, passage.copy(), own_seeds
+
+
+def _possible_seeds(
+    words: Words, short_lengths: Sequence[int], cells: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Shape by shape, the places and hashes of the n-grams that pass the filter."""
+    for shape in (*SHAPES, *(SHAPES[0][:length] for length in short_lengths)):
+        grams = seed_hashes(words.hashes, shape)
+        places = _passing(cells, grams)
+        places = places[window_starts(words.bounds, shape[-1] + 1)[places]]
+        yield places, grams[places]
+        if len(shape) < SEED_WORDS:
+            places = words.bounds[:-1][np.diff(words.bounds) == len(shape)]
+            places = places[_passing(cells, standing_alone(grams[places]))]
+            yield places, standing_alone(grams[places])
 
 
 def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,12 +291,9 @@ def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first in range(0, len(batch), _PAIRS_AT_ONCE):
             pairs = batch.slice(first, _PAIRS_AT_ONCE)
             items, passages = to_matrix(pairs["item_words"], -1), to_matrix(pairs["words"], -2)
-            scores, ends = best_alignments(items, passages)
-            yield pa.record_batch(
-                {name: pairs[name] for name in [*KEY, "chunk"]}
-                | {
-                    "length": pairs["item_words"].value_lengths(),
-                    "score": scores / MATCH,
-                    "end_word": pairs["start"].to_numpy() + ends,
-                }
-            )
+            scores, ends = best_alignments(items, passages, to_matrix(pairs["earning"], False))
+            aligned = {name: pairs[name] for name in [*KEY, "chunk"]} | {
+                "similarity": scores / MATCH / pairs["length"].to_numpy(),
+                "end_word": pairs["start"].to_numpy() + ends,
+            }
+            yield pa.record_batch(aligned).filter(scores / MATCH >= pairs["needed"].to_numpy())

@@ -5,17 +5,21 @@ import numpy as np
 MATCH, MISMATCH, GAP = 2, 1, 1
 
 
-def best_alignments(items: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def best_alignments(
+    items: np.ndarray, passages: np.ndarray, earning: np.ndarray | bool = True
+) -> tuple[np.ndarray, np.ndarray]:
     """For each row of the two matrices, the best local score and where it ends in the passage.
 
-    Equal words earn `MATCH`; a changed word costs `MISMATCH`, and an added or dropped one `GAP`.
-    The two matrices must be filled up with different values that no word has.
+    Equal words earn `MATCH` where the item's word is ``earning``, and else nothing. A changed word
+    costs `MISMATCH`, and an added or dropped one `GAP`. The two matrices must be filled up with
+    different values that no word has.
     """
     pairs, width = passages.shape
     ramp = GAP * np.arange(width + 1, dtype=np.int32)
     scores, best = np.zeros((2, pairs, width + 1), np.int32)
-    for words in items.T:
-        gains = np.where(passages == words[:, None], np.int32(MATCH), np.int32(-MISMATCH))
+    rewards = np.broadcast_to(earning, items.shape) * np.int32(MATCH)
+    for words, reward in zip(items.T, rewards.T, strict=True):
+        gains = np.where(passages == words[:, None], reward[:, None], np.int32(-MISMATCH))
         scores[:, 1:] = np.maximum(np.maximum(scores[:, :-1] + gains, scores[:, 1:] - GAP), 0)
         # Gaps cost the same per word, so the best way in from the left is a running maximum.
         scores = np.maximum.accumulate(scores + ramp, axis=1) - ramp

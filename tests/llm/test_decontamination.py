@@ -1,5 +1,9 @@
 """Finding made-up benchmark items, copied with and without edits."""
 
+import re
+from collections import defaultdict
+from itertools import count
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -40,7 +44,8 @@ def test_exact_and_edited_copies_are_scored_and_chance_overlaps_are_not(spark, b
         (prose("nameless", 20), [(None, 1.0, 20)]),
         (within_prose(" ".join(words[:8])), []),
         (" ".join(reversed(words)), []),
-        *((text, []) for text in (prose("clean", 3000), "two words", "", None)),
+        *((text, []) for text in (prose("clean", 3000), "words two", "", None)),
+        ("Two words!", [(7, 1.0, 2)]),
         *((within_prose(ITEM, n), [(1, 1.0, n + 40)]) for n in range(300)),
     ]
     odd = [(None, ITEM), (-1, ITEM), (-1, ITEM), (-1, "clean")]
@@ -74,6 +79,74 @@ def test_the_query_flags_just_the_realistic_documents_that_hold_an_item(spark):
     assert any(is_leak for _, is_leak in expected)
 
 
+def leaked_items(spark, texts: list[str], items: list[str]) -> list[set[int]]:
+    benchmark = documents(spark, enumerate(items)).withColumnRenamed("doc_id", "item_id")
+    found = values(find_leaks(documents(spark, enumerate(texts)), benchmark))
+    return [{leak.item_id for leak in leaks} for _, leaks in found]
+
+
+def test_seeds_miss_nothing_that_aligning_every_pair_finds_after_dense_edits(spark):
+    numbers = defaultdict(count().__next__)
+
+    def coded(text: str, width: int, filler: int) -> list[int]:
+        return [*map(numbers.__getitem__, text.split()), *[filler] * width][:width]
+
+    rows = given_rows("benchmark", "text", folder="sf0.01")
+    items, texts = [" ".join(re.findall(r"\w+", text.lower())[:64]) for (text,) in rows], []
+    for number, item in enumerate(items):
+        words = item.split()
+        thirds = range(number % 3, len(words), 3)
+        copies = [
+            edited(item, thirds),
+            edited(item, range(1, len(words), 2)),
+            " ".join(word for place, word in enumerate(words) if place not in thirds),
+            " ".join(f"{word} new{at}" if at % 2 else word for at, word in enumerate(words)),
+        ]
+        texts += [within_prose(copy, 20) for copy in copies]
+    passages = np.array([coded(text, 200, -2) for text in texts])
+    expected = [set() for _ in texts]
+    for number, item in enumerate(items):
+        scores, _ = best_alignments(np.array([coded(item, 64, -1)] * len(texts)), passages)
+        for place in np.flatnonzero(scores / 2 >= min(max(len(item.split()) / 2, 7), 13)):
+            expected[place].add(number)
+    assert sum(map(len, expected)) > 2 * len(items)
+    assert leaked_items(spark, texts, items) == expected
+
+
+def test_items_without_spaces_and_rare_short_items_are_found(spark):
+    # Sentences made up for the test.
+    chinese = "小明有十二个苹果，分给三位同学之后还剩下三个，请问每位同学平均分到几个苹果？"
+    thai = "แมวสามตัวนอนอยู่บนหลังคาบ้านของคุณยายทุกเช้า"
+    cases = {
+        chinese: {0},
+        f"练习题{chinese.replace('小明', '小红').replace('十二', '九')}答案略": {0},
+        "小明有十二本书，请问苹果在哪里？": set(),
+        f"วันนี้{thai}เลย": {1},
+        "นกบินอยู่บนหลังคาบ้าน": set(),
+        within_prose("Wumpus, frobnicated"): {2},
+        within_prose("xyzzy"): {3},
+        "The": {4},
+        "the " * 100: set(),
+    }
+    items = [chinese, thai, "wumpus frobnicated", "xyzzy", "the"]
+    assert leaked_items(spark, list(cases), items) == list(cases.values())
+
+
+def test_an_instruction_that_many_items_share_flags_nothing_by_itself(spark):
+    short, long = prose("instruction", 16), prose("examples", 150)
+    items = [f"{short} {prose(number, 12)}" for number in range(30)]
+    items += [f"{long} {prose(number, 3)}" for number in range(30, 40)]
+    cases = {
+        within_prose(short): set(),
+        within_prose(long): set(),
+        within_prose(items[7]): {7},
+        within_prose(edited(prose(8, 12), [5])): {8},
+        within_prose(items[33]): {33},
+        within_prose(prose(34, 3)): set(),
+    }
+    assert leaked_items(spark, list(cases), items) == list(cases.values())
+
+
 @settings(deadline=None)
 @given(WORDS, WORDS)
 def test_alignment_scores_equal_the_textbook_recurrence(item, passage):
