@@ -19,6 +19,7 @@ from gradeflow.llm.near_dedup import drop_near_duplicates
 from gradeflow.llm.pii import mask_personal_data
 from gradeflow.llm.quality import keep_good_documents
 from gradeflow.llm.queries import MIN_QUALITY, SOURCE_WEIGHTS, quality_model, table
+from gradeflow.llm.secret_scan import frequent_identifiers, secret_scanner
 from gradeflow.session import build_session
 from gradeflow.sources.workspace import materialize_outcome
 
@@ -26,7 +27,8 @@ from gradeflow.sources.workspace import materialize_outcome
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the classifier taught by the folder's labelled documents rejects.
 
-    Each row is judged by its text alone; null and empty texts all share one verdict.
+    Each row is judged by its whole text alone, however long; null and empty texts all share one
+    verdict. An empty table stays empty.
     """
     return keep_good_documents(docs, quality_model(spark, sf_dir), MIN_QUALITY)
 
@@ -35,6 +37,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the lowest id of each group of near duplicates, once.
 
     Repeated rows are duplicates, null and blank texts form one group, and a null id comes last.
+    Long texts are compared whole, and an empty table stays empty.
     """
     return drop_near_duplicates(docs)
 
@@ -42,23 +45,26 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a copy, edited or not, of an item of the folder's benchmark.
 
-    Each row is judged by its own text; null and empty texts stay.
+    Each row is judged by its own whole text, however long; null and empty texts stay. An empty
+    table stays empty.
     """
     return drop_contaminated(docs, table(spark, sf_dir, "benchmark"))
 
 
 def mask(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put a mark such as ``[EMAIL]`` in place of all personal data. No document is dropped.
+    """Put a mark such as ``[EMAIL]`` in place of all personal data, and of credentials too.
 
-    Null and empty texts stay as they are, and so does every text in which nothing is found.
+    No row is dropped. Null and empty texts stay as they are, and so does every text in which
+    nothing is found. Long texts are scanned whole, and an empty table stays empty.
     """
-    return mask_personal_data(docs)
+    return mask_personal_data(docs, secret_scanner(frequent_identifiers(docs)))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources meet their weights; ``copy`` counts.
+    """Repeat or leave out documents so that the sources meet their weights, and count the copies.
 
-    A null source is a source of its own, and texts without words are left out.
+    A null source is a source of its own, texts without words are left out, and long ones are taken
+    whole or not at all. An empty table stays empty.
     """
     return mix_sources(docs, SOURCE_WEIGHTS)
 

@@ -1,6 +1,7 @@
 """Stretches of text that a scanner reports, and what is done with them."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -8,6 +9,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gradeflow.llm.corpus import whole_text
+
 FINDINGS_TYPE = "array<struct<kind: string, start: int, end: int, base: boolean>>"
 
 _ARROW_TYPE = pa.list_(
@@ -24,18 +27,60 @@ class Finding(NamedTuple):
     base: bool
 
 
+# From a batch of texts, the findings in each.
+Scanner = Callable[[pa.Array], list[Sequence[Finding]]]
+
+
 def texts_with(texts: pa.Array, trigger: str) -> Iterator[tuple[int, str]]:
     """The texts that match an RE2 pattern, with their places. Others never become Python text."""
     for place in pc.indices_nonzero(pc.match_substring_regex(texts, trigger)).to_pylist():
         yield place, texts[place].as_py()
 
 
-def scan_texts(texts: pa.Array, trigger: str, scan: Callable[[str], list[Finding]]) -> pa.Array:
+def scan_texts(
+    texts: pa.Array, trigger: str, scan: Callable[[str], list[Finding]]
+) -> list[Sequence[Finding]]:
     """The findings in each text. ``trigger`` must match wherever ``scan`` can find anything."""
     found: list[Sequence[Finding]] = [()] * len(texts)
     for place, text in texts_with(texts, trigger):
         found[place] = scan(text)
-    return pa.array(found, _ARROW_TYPE)
+    return found
+
+
+def report_findings(docs: DataFrame, scanner: Scanner) -> DataFrame:
+    """Per document: ``doc_id`` and the scanner's ``findings``."""
+
+    @F.arrow_udf(FINDINGS_TYPE)
+    def findings_in(texts: pa.Array) -> pa.Array:
+        return pa.array(scanner(texts), _ARROW_TYPE)
+
+    return docs.select("doc_id", findings_in(whole_text()).alias("findings"))
+
+
+def mask_findings(docs: DataFrame, scanners: Sequence[Scanner]) -> DataFrame:
+    """The documents `masked` wherever one of the scanners finds something in the original text.
+
+    A column ``n_chars`` gets the new length of a masked text. All other texts, null ones included,
+    and all other columns stay as they are.
+    """
+
+    @F.arrow_udf("string")
+    def masked_or_null(texts: pa.Array) -> pa.Array:
+        changed: list[str | None] = [None] * len(texts)
+        for place, found in enumerate(zip(*(scan(texts) for scan in scanners), strict=True)):
+            if findings := sorted(chain(*found), key=lambda finding: finding.start):
+                changed[place] = masked(texts[place].as_py(), findings)
+        return pa.array(changed, pa.string())
+
+    text = masked_or_null(whole_text())
+    changes = {"text": text, "n_chars": F.length(text)}
+    return docs.withColumns(
+        {
+            name: F.coalesce(value.cast(docs.schema[name].dataType), name)
+            for name, value in changes.items()
+            if name in docs.columns
+        }
+    )
 
 
 def arranged(findings: Iterable[Finding], kinds: Sequence[str]) -> list[Finding]:

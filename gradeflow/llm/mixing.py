@@ -67,11 +67,14 @@ def mix_sources(
 ) -> DataFrame:
     """The mix of `plan_mix` itself: every document once for each time that it is taken.
 
-    The column ``copy`` counts those times from 1, and replaces any column of that name.
+    The column ``copy`` counts those times from 1. If the documents have a column of that name, it
+    is kept, and the count is called ``mix_copy``, or failing that ``mix_mix_copy`` and so on.
     """
-    docs = docs.drop("copy")
+    name = "copy"
+    while name in map(str.lower, docs.columns):
+        name = f"mix_{name}"
     plan = _allocate(docs, F.struct("*"), weights, share, max_copies, preference, seed)
-    each_copy = F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")
+    each_copy = F.explode(F.sequence(F.lit(1), F.col("copies"))).alias(name)
     return plan.where(F.col("copies") > 0).select("row.*", each_copy)
 
 

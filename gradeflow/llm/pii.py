@@ -7,14 +7,19 @@ characters of the source. Nothing is shuffled, and time is linear in the length
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from gradeflow.llm.corpus import whole_text
-from gradeflow.llm.findings import FINDINGS_TYPE, Finding, arranged, masked, scan_texts, texts_with
+from gradeflow.llm.findings import (
+    Finding,
+    Scanner,
+    arranged,
+    mask_findings,
+    report_findings,
+    scan_texts,
+)
 from gradeflow.llm.kernels.transducers import MAY_BE_DISGUISED, undisguise
 
 KINDS = ("email", "ip", "card", "phone")
@@ -42,38 +47,19 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     overlap. Null and empty texts have none; repeated rows each get their own result. Long texts
     are scanned whole, null ids are kept, other columns are ignored, and an empty table stays empty.
     """
+    return report_findings(docs, _scan_batch)
 
-    @F.arrow_udf(FINDINGS_TYPE)
-    def personal_data(texts: pa.Array) -> pa.Array:
-        return scan_texts(texts, MAY_BE_DISGUISED, scan_text)
-
-    return docs.select("doc_id", personal_data(whole_text()).alias("findings"))
 
-
-def mask_personal_data(docs: DataFrame) -> DataFrame:
+def mask_personal_data(docs: DataFrame, *also: Scanner) -> DataFrame:
     """The documents with ``[EMAIL]``, ``[IP]``, ``[CARD]`` or ``[PHONE]`` for each finding.
 
-    A column ``n_chars`` gets the new length of a masked text. All other texts, null ones included,
-    and all other columns stay as they are.
+    What the scanners in ``also`` find is masked in the same pass; see `mask_findings`.
     """
+    return mask_findings(docs, [_scan_batch, *also])
+
 
-    @F.arrow_udf("string")
-    def masked_or_null(texts: pa.Array) -> pa.Array:
-        changed: list[str | None] = [None] * len(texts)
-        for place, text in texts_with(texts, MAY_BE_DISGUISED):
-            if findings := scan_text(text):
-                changed[place] = masked(text, findings)
-        return pa.array(changed, pa.string())
-
-    text = masked_or_null(whole_text())
-    changes = {"text": text, "n_chars": F.length(text)}
-    return docs.withColumns(
-        {
-            name: F.coalesce(value.cast(docs.schema[name].dataType), name)
-            for name, value in changes.items()
-            if name in docs.columns
-        }
-    )
+def _scan_batch(texts: pa.Array) -> list[Sequence[Finding]]:
+    return scan_texts(texts, MAY_BE_DISGUISED, scan_text)
 
 
 def scan_text(text: str) -> list[Finding]:

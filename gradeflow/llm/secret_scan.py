@@ -1,7 +1,13 @@
 """Finding credentials by patterns, and by how badly they compress.
 
 Patterns give the base findings: assignments to names such as ``password``, access key ids and long
-hexadecimal strings. Beyond those, every long token shortly after a sensitive word is a candidate.
+hexadecimal strings. Beyond those, strings in a sensitive context are candidates:
+
+- the password of a URL, and any value assigned to a name such as ``password``;
+- every long token that is no word of prose, from the line of a sensitive word to the end of its
+  paragraph and the first line of the next, however far that is. Such a token mixes kinds of
+  character, stands where a value does, or is longer than words are.
+
 Zstandard, primed with a dictionary of identifiers, compresses the candidate's surroundings with
 and without it. A name or a phrase adds few bytes, because it is made of pieces already seen. A
 random key adds at least the entropy of its alphabet, and is reported as ``novel``. A key that is
@@ -15,6 +21,7 @@ import string
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import pyarrow as pa
 import zstandard
@@ -22,7 +29,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradeflow.llm.corpus import map_to_rows, whole_text
-from gradeflow.llm.findings import FINDINGS_TYPE, Finding, arranged, scan_texts, texts_with
+from gradeflow.llm.findings import (
+    Finding,
+    Scanner,
+    arranged,
+    report_findings,
+    scan_texts,
+    texts_with,
+)
 
 BASE_KINDS = ("assign", "access", "hex")
 KINDS = (*BASE_KINDS, "novel")
@@ -50,7 +64,23 @@ _SENSITIVE = re.compile(
     "|signature|session|cookie|webhook",
     re.IGNORECASE | re.ASCII,
 )
-_TRIGGER = "|".join([f"(?i:{_SENSITIVE.pattern})", *(p.pattern for p in _SELF_EVIDENT.values())])
+_URL_PASSWORD = re.compile(r"""://[^\s/:@]*:([^\s/"']+)@""", re.ASCII)
+_ASSIGNED_VALUE = re.compile(
+    r"""(?:passw(?:or)?d|passphrase|pwd|secret|token|(?:api|secret)[_-]?key|credentials?)"""
+    r"""["']?\]?[ \t]*(?::=|=>|[:=](?![:=]))[ \t]*(?:"([!#-~]+)"|'([!-&(-~]+)'|([!-~]+))""",
+    re.IGNORECASE | re.ASCII,
+)
+# Values that say where a secret is, not what it is: variables, templates, paths and code.
+_REFERENCE = re.compile(
+    r"""[fb]?["'`]*(?:\$[A-Za-z_]+|[$%#]?[{(<]+[\w.:-]+(?:[})>]+s?)?|[.~]*(?:/[\w.-]+)+)["'`,;)]*"""
+)
+_CODE = re.compile(r"""[A-Za-z_]+(?:\.[A-Za-z_]\w*)*(?:[(\[][\w.,=:"'()\[\]]*)?[,;:.)\]]*""")
+_TRIGGER = "|".join(
+    [f"(?i:{_SENSITIVE.pattern})", *(p.pattern for p in (*_SELF_EVIDENT.values(), _URL_PASSWORD))]
+)
+_END_OF_CONTEXT = re.compile(r"\n[ \t\r]*\n\s*[^\n]*|\Z")
+_BEFORE_A_VALUE = re.compile(r"""(?:[:=] ?|["']|Bearer )\Z""")
+_LONGEST_WORD = 23
 _IDENTIFIER = re.compile(r"\b[A-Za-z_]{4,64}\b")
 _IDENTIFIER_PART = re.compile("[A-Z]?[a-z]{3,}|[A-Z]{4,}")
 _MIXED_CHARACTERS = re.compile("[a-z][A-Z]|[A-Za-z][0-9]|[0-9][A-Za-z]")
@@ -76,6 +106,8 @@ _SHOWS_ALPHABET = 4
 _CONTROL_KEYS = 4
 # Zstandard's own headers and tables can shrink by a few bytes when the candidate is added.
 _HEADER_SLACK = 4
+# Zstandard seeks no match in the last bytes of its input, so a known word must not stand there.
+_FILLER = b"\n" * 32
 
 _Span = tuple[int, int]
 
@@ -85,9 +117,8 @@ class NoveltyRule:
     """When a token is reported for being incompressible.
 
     Attributes:
-        min_length: the fewest characters of a candidate. It must also mix letters with digits or
-            lower with upper case, which no ordinary word does.
-        reach: how many characters before it a sensitive word may begin.
+        min_length: the fewest characters of a token.
+        min_value_length: the fewest of a password in a URL or an assignment.
         context: how many characters on each side are compressed with it.
         min_ratio: the added bytes per character that suffice in any alphabet. Short keys in prose
             reach it, and names made of known words add about 0.5.
@@ -97,7 +128,7 @@ class NoveltyRule:
     """
 
     min_length: int = 16
-    reach: int = 80
+    min_value_length: int = 8
     context: int = 1024
     min_ratio: float = 0.8
     min_entropy_share: float = 0.9
@@ -113,18 +144,21 @@ def find_secrets(
     Null and empty texts have no findings; repeated rows each get their own result. Long texts are
     scanned whole, null ids are kept, other columns are ignored, and an empty table stays empty.
     """
+    return report_findings(docs, secret_scanner(identifiers, rule))
+
+
+def secret_scanner(identifiers: Sequence[str] = (), rule: NoveltyRule = NoveltyRule()) -> Scanner:
+    """What `find_secrets` scans with, for masking its findings."""
     words = [*reversed(identifiers), *COMMON_IDENTIFIERS, *_KEYBOARD_RUNS]
     spellings = ("_".join(words).upper(), "".join(map(str.title, words)), "_".join(words))
     content = "\n".join(spellings).encode()
 
-    @F.arrow_udf(FINDINGS_TYPE)
-    def secrets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def scan(texts: pa.Array) -> list[Sequence[Finding]]:
         primer = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
         compressor = zstandard.ZstdCompressor(level=9, dict_data=primer, write_content_size=False)
-        for texts in batches:
-            yield scan_texts(texts, _TRIGGER, lambda text: _scan_text(text, compressor, rule))
+        return scan_texts(texts, _TRIGGER, lambda text: _scan_text(text, compressor, rule))
 
-    return docs.select("doc_id", secrets(whole_text()).alias("findings"))
+    return scan
 
 
 def frequent_identifiers(docs: DataFrame, count: int = 2048) -> list[str]:
@@ -157,7 +191,7 @@ def _scan_text(text: str, compressor: zstandard.ZstdCompressor, rule: NoveltyRul
     reported = bytearray(len(text))
     for _, start, end, _ in findings:
         reported[start:end] = b"\1" * (end - start)
-    for lines in _candidates(text, rule):
+    for lines in chain(_tokens(text, rule), _values(text, rule)):
         unreported = [(start, end) for start, end in lines if 0 in reported[start:end]]
         # Key files repeat their public parts, so one novel line also tells a key.
         singly = ([line] for line in unreported if len(lines) > 1 and _is_token(text, line, rule))
@@ -166,21 +200,42 @@ def _scan_text(text: str, compressor: zstandard.ZstdCompressor, rule: NoveltyRul
     return arranged(findings, KINDS)
 
 
-def _candidates(text: str, rule: NoveltyRule) -> Iterator[list[_Span]]:
-    """The lines of each long mixed token near a sensitive word or right after another candidate."""
-    tokens = re.compile(f"{_KEY_CHARACTER}{{{rule.min_length},}}")
+def _contexts(text: str) -> bytearray:
+    """A mask of the characters that lie in a sensitive context."""
+    mask, start, end = bytearray(len(text)), 0, 0
+    while word := _SENSITIVE.search(text, start):
+        first = max(text.rfind("\n", end, word.start()), end)
+        start, end = _END_OF_CONTEXT.search(text, word.end()).span()
+        mask[first:end] = b"\1" * (end - first)
+    return mask
+
+
+def _tokens(text: str, rule: NoveltyRule) -> Iterator[list[_Span]]:
+    """The lines of each long token in a sensitive context or right after another candidate."""
+    tokens, is_sensitive = re.compile(f"{_KEY_CHARACTER}{{{rule.min_length},}}"), _contexts(text)
     last_end, end = None, 0
     while token := tokens.search(text, end):
         start, end = token.span()
         continues = last_end is not None and start - last_end <= len("\r\n")
-        if _is_token(text, (start, end), rule) and (
-            continues or _SENSITIVE.search(text, max(start - rule.reach, 0), end)
-        ):
+        before = text[max(start - len("Bearer "), 0) : start]
+        is_no_word = end - start > _LONGEST_WORD or _BEFORE_A_VALUE.search(before)
+        is_candidate = (token[0].isalpha() and is_no_word) or _is_token(text, (start, end), rule)
+        if is_candidate and (continues or is_sensitive[start]):
             lines = _wrapped_lines(text, start, end)
             yield lines
             last_end = end = lines[-1][1]
 
 
+def _values(text: str, rule: NoveltyRule) -> Iterator[list[_Span]]:
+    """The passwords in URLs and assignments, whatever characters they are made of."""
+    for match in chain(_URL_PASSWORD.finditer(text), _ASSIGNED_VALUE.finditer(text)):
+        value, span = match[match.lastindex], match.span(match.lastindex)
+        is_code = span[1] == match.end() and _CODE.fullmatch(value)
+        is_literal = value.isascii() and not (is_code or _REFERENCE.fullmatch(value))
+        if is_literal and len(value) >= rule.min_value_length:
+            yield [span]
+
+
 def _is_token(text: str, span: _Span, rule: NoveltyRule) -> bool:
     return span[1] - span[0] >= rule.min_length and bool(_MIXED_CHARACTERS.search(text, *span))
 
@@ -240,6 +295,6 @@ def _surroundings(text: str, start: int, end: int, context: int) -> str:
 
 def _added_bytes(candidate: str, around: str, compressor: zstandard.ZstdCompressor) -> int:
     """What the candidate adds to its compressed surroundings."""
-    context = around.encode()
-    with_it = compressor.compress(context + b" " + candidate.encode())
-    return len(with_it) - len(compressor.compress(context + b" "))
+    context = around.encode() + b" "
+    with_it = compressor.compress(context + candidate.encode() + _FILLER)
+    return len(with_it) - len(compressor.compress(context + _FILLER))

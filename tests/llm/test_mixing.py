@@ -1,11 +1,14 @@
 """Targets, copies and inclusion probabilities of the mix."""
 
+import math
 import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from gradeflow.llm import queries
+from gradeflow.llm.corpus import key_columns
 from gradeflow.llm.mixing import mix_sources, plan_mix
 from tests.llm.support import documents, given_rows
 from tests.support import final_plan, given_tables, values
@@ -48,6 +51,26 @@ def test_each_source_comes_within_half_a_document_of_its_target(plan, rows):
     assert all(abs(words - target) <= 40 for (_, target), words in taken.items())
 
 
+def odds(probability: float) -> float:
+    return probability / (1 - probability)
+
+
+def test_the_sample_is_that_of_sorting_each_whole_source_by_pareto_rank(spark, plan, rows):
+    bits = F.shiftrightunsigned(F.xxhash64(F.lit(0), *key_columns()), 12)
+    drawn = values(documents(spark, rows).select("source", "doc_id", "text", (bits + 0.5) / 2**52))
+    expected = Counter()
+    for source, target in set(values(plan, "source", "target")):
+        own = [(id, len((text or "").split()), u) for name, id, text, u in drawn if name == source]
+        words = sum(size for _, size, _ in own)
+        whole, room = divmod(target, words)
+        scale = room / sum(size * math.log1p(size) for _, size, _ in own)
+        chances = [(id, size, u, scale * math.log1p(size)) for id, size, u in own if size]
+        for id, size, _, _ in sorted(chances, key=lambda row: -odds(row[3]) / odds(row[2])):
+            expected[id] += int(whole) + (size / 2 <= room)
+            room -= size
+    assert Counter(dict(values(plan.groupBy("doc_id").sum("copies")))) == expected
+
+
 def test_a_rerun_in_another_order_agrees_and_uses_no_python(spark, plan, rows):
     assert values(plan_mix(documents(spark, rows[::-1]).repartition(5), [5, 2, 1])) == values(plan)
     assert "Python" not in final_plan(plan)
@@ -63,8 +86,8 @@ def test_documents_are_drawn_in_proportion_to_the_preference(spark):
 def test_the_mix_holds_each_copy_and_no_source_without_a_weight(spark):
     rows = [(1, text_of(200_000), None), (2, text_of(200_000), "unnamed")]
     mixed = mix_sources(documents(spark, rows), {None: 1})
-    assert sorted(mixed.columns) == sorted(documents(spark).columns)
-    assert values(mixed, "doc_id", "copy", "size") == [(1, 1, "extra"), (1, 2, "extra")]
+    assert mixed.columns == [*documents(spark).columns, "mix_copy"]
+    assert values(mixed, "doc_id", "mix_copy", "copy") == [(1, 1, "extra"), (1, 2, "extra")]
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None, "wordless")]], ids=["no rows", "no words"])

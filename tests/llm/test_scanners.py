@@ -198,6 +198,46 @@ def test_long_names_fillers_and_the_line_after_a_key_are_not_novel(spark):
     assert novel_texts(spark, texts) == [[key], [], [], []]
 
 
+def test_keys_are_found_far_from_their_sensitive_word_but_not_beyond_its_paragraph(spark):
+    # Keys and headers made up for the test.
+    chance, texts, expected = random.Random(8), [], []
+    headers = "Version: Wumpus Privacy Guard v2.4.1\nComment: " + prose("comment", 30)
+    for _ in range(20):
+        body = wrapped(chance.randbytes(600))
+        key = "".join(chance.choices(string.ascii_letters + string.digits, k=32))
+        texts += [
+            f"-----BEGIN PGP PRIVATE KEY BLOCK-----\n{headers}\n\n{body}\n-----END",
+            f"api_key:\n  # {prose(1, 200)}\n  {key}",
+            f"BILLING = '{key}'  # the provider's key",
+            f"Keep your key safe.\n\nThank you.\n\nThe picture is called {key}",
+        ]
+        expected += [[body], [key], [key], []]
+    assert novel_texts(spark, texts) == expected
+
+
+def test_passwords_in_urls_with_punctuation_or_in_one_case_are_novel(spark):
+    # Passwords and hosts made up for the test.
+    chance, letters = random.Random(9), string.ascii_letters + string.digits
+    forms = [
+        ("DATABASE=postgres://app:{}@db.invalid:5432/main", letters, 12),
+        ("redis://:{}@cache.invalid", letters + "!$%&*", 20),
+        ('db_password = "{}"', letters + "!#$%&()*,:;<>?@[]^{|}~", 14),
+        ("PWD: {}\n", letters + "!#$%&*?@^", 18),
+        (prose(1, 200) + "\nsigning_key = {}", string.ascii_lowercase, 32),
+    ]
+    secrets = [(form, "".join(chance.choices(drawn, k=k))) for form, drawn, k in forms * 20]
+    harmless = [
+        "postgres://app:${DB_PASSWORD}@db.invalid",
+        "postgres://user:password@db.invalid",
+        'password = os.environ["WUMPUS_PW"]',
+        "token = lexer.advance(),",
+        'secret: "{{vault.wumpus}}"',
+        "The key word is Donaudampfschifffahrt",
+    ]
+    found = novel_texts(spark, [form.format(secret) for form, secret in secrets] + harmless)
+    assert found == [[secret] for _, secret in secrets] + [[]] * len(harmless)
+
+
 def test_the_dictionary_learns_names_but_no_keys(spark):
     texts = ["secret wumpusGizmo abcdef1abcdef"] * 3 + ["plain words"] * 3 + ["token once", None]
     found = secret_scan.frequent_identifiers(documents(spark, enumerate(texts)))
