@@ -15,23 +15,36 @@ class Template(NamedTuple):
     generic: bool = False
 
 
+_CC_TERMS = {
+    "BY": "Attribution",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-SA": "Attribution-ShareAlike",
+}
 # SPDX identifier, family and the names that the license goes by.
 _NAMES = (
     ("AGPL-3.0", "GNU", "the GNU Affero General Public License, version 3", "the AGPLv3"),
     ("Apache-2.0", "Apache", "the Apache License, Version 2.0", "the Apache 2.0 license"),
     ("BSD-2-Clause", "BSD", "the BSD 2-Clause License"),
     ("BSD-3-Clause", "BSD", "the BSD 3-Clause License"),
-    ("CC-BY-4.0", "CC", "CC BY 4.0", "a Creative Commons Attribution 4.0"),
-    ("CC-BY-NC-4.0", "CC", "CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0"),
-    ("CC-BY-NC-ND-4.0", "CC", "CC BY-NC-ND 4.0"),
-    ("CC-BY-NC-SA-4.0", "CC", "CC BY-NC-SA 4.0"),
-    ("CC-BY-ND-4.0", "CC", "CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0"),
-    ("CC-BY-SA-4.0", "CC", "CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0"),
+    *(
+        (
+            f"CC-{code}-4.0",
+            "CC",
+            f"CC {code} 4.0",
+            f"a Creative Commons {terms} 4.0",
+            f"the Creative Commons {terms} 4.0",
+        )
+        for code, terms in _CC_TERMS.items()
+    ),
     ("CC0-1.0", "CC", "CC0 1.0"),
     ("EPL-2.0", "EPL", "the Eclipse Public License 2.0"),
     ("GPL-2.0", "GNU", "the GNU General Public License, version 2", "the GPLv2"),
     ("GPL-3.0", "GNU", "the GNU General Public License, version 3", "the GPLv3"),
     ("ISC", "ISC", "the ISC License"),
+    ("LGPL-2.0", "GNU", "the GNU Library General Public License, version 2"),
     ("LGPL-2.1", "GNU", "the GNU Lesser General Public License, version 2.1"),
     ("LGPL-3.0", "GNU", "the GNU Lesser General Public License, version 3"),
     ("MIT", "MIT", "the MIT License"),
@@ -53,6 +66,7 @@ _NOTICES = (
     Template("GPL-2.0", "GNU", _GNU_NOTICE.format("General", "2")),
     Template("GPL-3.0", "GNU", _GNU_NOTICE.format("General", "3")),
     Template("LGPL-2.0", "GNU", _GNU_NOTICE.format("Library General", "2")),
+    Template("LGPL-2.0", "GNU", _GNU_NOTICE.format("Lesser General", "2")),
     Template("LGPL-2.1", "GNU", _GNU_NOTICE.format("Lesser General", "2.1")),
     Template("LGPL-3.0", "GNU", _GNU_NOTICE.format("Lesser General", "3")),
     Template(
@@ -99,14 +113,6 @@ _BSD_SEQUELS = (
     ),
     *(("BSD-4-Clause", f"{number} All advertising materials") for number in ("*", "3.")),
 )
-_CC_TERMS = {
-    "BY": "Attribution",
-    "BY-NC": "Attribution-NonCommercial",
-    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
-    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
-    "BY-ND": "Attribution-NoDerivatives",
-    "BY-SA": "Attribution-ShareAlike",
-}
 # SPDX identifier, family and a passage that sets the license's full text apart from all others.
 _FULL_TEXTS = (
     ("AGPL-3.0", "GNU", "GNU Affero General Public License Version 3, 19 November 2007"),

@@ -3,9 +3,8 @@
 Texts and templates become shingles of three words, without case or punctuation. A template is cut
 into pieces of ``stride`` shingles, and a text into windows of twice as many that overlap by half,
 so a copied piece lies wholly within some window. A window that shares a MinHash band with a piece
-retrieves its template, and the exact share of the template's shingles in the text decides.
-A full license text holds the shingles of its relatives' notices too, but scattered, so a tie goes
-to the templates that are the best reading of some passage.
+retrieves its template, and the exact share of the template's shingles within one passage decides.
+Related licenses are worded much alike, so they compete for a passage, but not across passages.
 
 Everything here is built from Spark's own functions. Texts are read once and never shuffled.
 """
@@ -28,6 +27,12 @@ from gradeflow.sources.workspace import materialize
 SHINGLE_WORDS = 3
 
 _SEPARATOR = r"[^\p{L}\p{N}]+"
+_SPDX_TAG = "SPDX-License-Identifier:"
+# An identifier of an SPDX expression, with any exception, and then the operator before the next.
+_SPDX_OPERAND = (
+    rf"(?i)((?:{_SPDX_TAG}|\G(?!\A))[ \t(]*[\w.+-]+(?:[ \t]+with[ \t]+[\w.+-]+)?[ \t)]+)"
+    r"(?:and|or)(?=[ \t(])"
+)
 _AFFORDABLE_HASHES = 128
 # By how many words either way an edit may shift a shingle that still counts to the same passage.
 _DRIFT = 3
@@ -70,9 +75,11 @@ def find_licenses(
             searched whole. Null ids are kept, repeated rows each get a result row, other columns
             are ignored, and an empty table gives an empty result.
         templates: the wordings to look for, each of at least three words.
-        min_containment: the share of a template's shingles that a text must hold. Of the licenses
-            of one family only the best is reported, or all that tie for best, ordered by name.
-            In a tie, scattered wordings yield to coherent ones, and generic ones to specific ones.
+        min_containment: the share of a template's shingles that one passage must hold, each within
+            three words of its place. A passage counts unless relatives that fit better cover all of
+            it. If it has no shingle that tells its license from some relative, it is reported under
+            the family's name, which yields to any specific license of that family in the text.
+            Each license is reported once, with its best containment, in order of names.
         probability: how surely a template that is copied to that extent is retrieved, even if it
             is the shortest one and the rest of its window is full of other license words.
         stride: the number of shingles from one window to the next.
@@ -91,15 +98,14 @@ def find_licenses(
 
     vocabulary = [row[0] for row in wordings.select(F.explode(_words())).distinct().collect()]
     texts = keyed_texts(docs)
-    found = materialize(_shingles(texts, KEY, vocabulary))
+    found = materialize(_shingles(_with_single_identifiers(texts), KEY, vocabulary))
     step = F.floor(F.col("place") / stride)
     pieces = _bands(known.withColumn("window", step), ["template"], banding)
     windows = _bands(found.withColumn("window", F.explode(F.array(step - 1, step))), KEY, banding)
-    retrieved = lookup(windows, materialize(pieces.distinct()), ["band"])
+    retrieved = lookup(windows, materialize(pieces.distinct()), ["band"]).drop("band").distinct()
 
-    wanted = materialize(known.drop("place").distinct().join(sizes, "template"))
-    best = _verify(retrieved.select(*KEY, "template").distinct(), wanted, found, min_containment)
-    matches = _settle_ties(materialize(best), known, found, min_containment)
+    passages = _passages(retrieved, materialize(_steps(known)), found, min_containment)
+    matches = _best_readings(passages)
     reported = lookup(texts.drop("text"), matches, KEY, "left")
     return reported.select("doc_id", F.coalesce("matches", F.array()).alias("matches"))
 
@@ -111,6 +117,13 @@ def _template_table(spark: SparkSession, templates: Sequence[Template]) -> DataF
     return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), schema)))
 
 
+def _with_single_identifiers(texts: DataFrame) -> DataFrame:
+    """Give every identifier of an SPDX expression, such as ``MIT AND GPL-3.0``, its own tag."""
+    tagged = F.regexp_replace("text", _SPDX_OPERAND, f"$1{_SPDX_TAG}")
+    has_tag = F.col("text").contains("SPDX") | F.col("text").contains("spdx")
+    return texts.withColumn("text", F.when(has_tag, tagged).otherwise(F.col("text")))
+
+
 def _words() -> Column:
     return F.array_remove(F.split(F.lower("text"), _SEPARATOR), "")
 
@@ -143,57 +156,55 @@ def _bands(shingles: DataFrame, key: list[str], banding: Banding) -> DataFrame:
     return numbered.select(*key, F.xxhash64(*map(minimum, range(banding.rows))).alias("band"))
 
 
-def _verify(
-    candidates: DataFrame, wanted: DataFrame, found: DataFrame, min_containment: float
-) -> DataFrame:
-    """Each family's best retrieved templates, where a document holds enough of their shingles."""
-    needed = lookup(candidates, wanted, ["template"])
-    present = needed.join(found.select(*KEY, "shingle").distinct(), [*KEY, "shingle"], "semi")
-    containment = F.col("containment")
-    return (
-        present.groupBy(*KEY, "template", "license", "family", "generic")
-        .agg((F.count("*") / F.max("size")).alias("containment"))
-        .where(containment >= min_containment)
-        .withColumn("best", F.max(containment).over(Window.partitionBy(*KEY, "family")))
-        .where(containment == F.col("best"))
-        .drop("best")
-    )
-
-
-def _settle_ties(
-    best: DataFrame, known: DataFrame, found: DataFrame, min_containment: float
-) -> DataFrame:
-    """Each document's ``matches``, less those that a coherent or more specific relative beats."""
-    rank = F.struct(F.col("coherent").isNotNull(), ~F.col("generic"))
-    return (
-        best.join(_coherent(best, known, found, min_containment), [*KEY, "template"], "left")
-        .withColumn("top", F.max(rank).over(Window.partitionBy(*KEY, "family")))
-        .where(rank == F.col("top"))
-        .groupBy(*KEY)
-        .agg(F.sort_array(F.collect_set(F.struct("license", "containment"))).alias("matches"))
-    )
+def _steps(known: DataFrame) -> DataFrame:
+    """Each ``step`` of each template, and as ``rivals`` the relatives with its shingle."""
+    holder = F.when(~F.col("generic"), F.struct("license", "template"))
+    holders = F.collect_set(holder).over(Window.partitionBy("family", "shingle"))
+    rivals = F.filter("holders", lambda other: other["license"] != F.col("license"))["template"]
+    length = F.count("*").over(Window.partitionBy("template"))
+    steps = known.withColumns({"holders": holders, "length": length}).withColumn("rivals", rivals)
+    return steps.drop("holders").withColumnRenamed("place", "step")
 
 
-def _coherent(
-    best: DataFrame, known: DataFrame, found: DataFrame, min_containment: float
+def _passages(
+    retrieved: DataFrame, steps: DataFrame, found: DataFrame, min_containment: float
 ) -> DataFrame:
-    """The templates held within one passage, unless relatives that fit better cover all of it."""
-    length = F.count("*").over(Window.partitionBy("template")).alias("length")
-    steps = known.select("template", "shingle", F.col("place").alias("step"), length)
-    start, share = F.col("place") - F.col("step"), F.col("share")
+    """The passages that hold enough of a retrieved template: their ``places`` and what they say."""
+    asked = lookup(retrieved, steps.select("template", "shingle", "length"), ["template"])
+    anywhere = asked.join(found, [*KEY, "shingle"], "semi").groupBy(*KEY, "template", "length")
+    possible = anywhere.count().where(F.col("count") / F.col("length") >= min_containment)
+    hits = lookup(possible.select(*KEY, "template"), steps, ["template"])
+
+    start, containment = F.col("place") - F.col("step"), F.col("containment")
+    fits_a_rival = F.size(F.aggregate("rivals", F.col("rivals")[0], F.array_intersect)) > 0
+    is_vague = fits_a_rival & (containment < 1)
     return (
-        lookup(best.select(*KEY, "template", "family"), steps, ["template"])
+        materialize(hits)
         .join(found, [*KEY, "shingle"])
         .withColumn("start", F.explode(F.sequence(start - _DRIFT, start + _DRIFT)))
-        .groupBy(*KEY, "template", "family", "start")
+        .groupBy(*KEY, "template", "license", "family", "generic", "start")
         .agg(
-            (F.size(F.collect_set("step")) / F.max("length")).alias("share"),
+            (F.size(F.collect_set("step")) / F.max("length")).alias("containment"),
             F.collect_set("place").alias("places"),
+            F.collect_set("rivals").alias("rivals"),
         )
-        .where(share >= min_containment)
-        .select(*KEY, "template", "family", "share", F.explode("places").alias("place"))
-        .withColumn("best", F.max(share).over(Window.partitionBy(*KEY, "family", "place")))
-        .where(share == F.col("best"))
-        .select(*KEY, "template", F.lit(True).alias("coherent"))
-        .distinct()
+        .where(containment >= min_containment)
+        .withColumn("license", F.when(is_vague, F.col("family")).otherwise(F.col("license")))
+        .withColumn("generic", F.col("generic") | is_vague)
+    )
+
+
+def _best_readings(passages: DataFrame) -> DataFrame:
+    """Each document's ``matches``: the passages that no relative beats at some place of theirs."""
+    containment, family = F.col("containment"), [*KEY, "family"]
+    return (
+        passages.select(*family, "license", "generic", containment, F.explode("places").alias("at"))
+        .withColumn("best", F.max(containment).over(Window.partitionBy(*family, "at")))
+        .where(containment == F.col("best"))
+        .groupBy(*family, "license", "generic")
+        .agg(F.max(containment).alias("containment"))
+        .withColumn("only_generic", F.min("generic").over(Window.partitionBy(*family)))
+        .where(F.col("generic") == F.col("only_generic"))
+        .groupBy(*KEY)
+        .agg(F.sort_array(F.collect_list(F.struct("license", "containment"))).alias("matches"))
     )

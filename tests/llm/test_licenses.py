@@ -1,8 +1,10 @@
-"""License notices, against the containment of every template in every text."""
+"""License notices, against the containment of every template in every passage."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 from pathlib import Path
+from typing import NamedTuple
 
 import pytest
 
@@ -13,19 +15,50 @@ from tests.llm.support import documents, edited, given_rows, prose
 from tests.support import given_tables, values
 
 
-def shingles(text: str | None) -> set[tuple]:
+def shingles(text: str | None) -> list[tuple]:
     words = re.findall(r"[^\W_]+", (text or "").lower())
-    return set(zip(words, words[1:], words[2:], strict=False))
+    return list(zip(words, words[1:], words[2:], strict=False))
 
 
 WANTED = [(template, shingles(template.text)) for template in TEMPLATES]
 
 
+class Passage(NamedTuple):
+    template: Template
+    share: float
+    places: set[int]
+
+
+def passages_by_brute_force(text: str | None) -> Iterator[Passage]:
+    """Every template, tried at every place of the text where one of its shingles could lie."""
+    places = defaultdict(list)
+    for place, shingle in enumerate(shingles(text)):
+        places[shingle].append(place)
+    for template, wanted in WANTED:
+        hits = [(step, place) for step, shingle in enumerate(wanted) for place in places[shingle]]
+        for start in {place - step + drift for step, place in hits for drift in range(-3, 4)}:
+            near = [(step, place) for step, place in hits if abs(place - step - start) <= 3]
+            if (share := len(dict(near)) / len(wanted)) < 0.8:
+                continue
+            is_vague = share < 1 and any(
+                {wanted[step] for step, _ in near} <= set(its_shingles)
+                for other, its_shingles in WANTED
+                if other.family == template.family and other.license != template.license
+                if not other.generic
+            )
+            vague = template._replace(license=template.family, generic=True)
+            yield Passage(vague if is_vague else template, share, {place for _, place in near})
+
+
 def matches_by_brute_force(text: str | None) -> tuple:
-    held = shingles(text)
-    scored = [(t.family, t.license, len(wanted & held) / len(wanted)) for t, wanted in WANTED]
-    best = {family: share for family, _, share in sorted(scored, key=lambda row: row[2])}
-    return tuple(sorted({row[1:] for row in scored if row[2] == best[row[0]] >= 0.8}))
+    passages, standing = list(passages_by_brute_force(text)), []
+    for template, share, places in sorted(passages, key=lambda passage: passage.share):
+        better = (p for p in passages if p.template.family == template.family and p.share > share)
+        if places.difference(*(passage.places for passage in better)):
+            standing.append((template, share))
+    named = {template.family for template, _ in standing if not template.generic}
+    best = {t.license: share for t, share in standing if not (t.generic and t.family in named)}
+    return tuple(sorted(best.items()))
 
 
 def test_every_template_is_found_at_any_offset_and_after_small_edits(spark):
@@ -83,6 +116,31 @@ def test_related_licenses_are_told_apart_and_all_reported_when_they_stand_togeth
     assert licenses_in(spark, list(cases)) == list(cases.values())
 
 
+def test_each_passage_is_judged_by_itself(spark):
+    # Documents made up for the test from the licenses' standard notices.
+    far = f" {prose('between', 600)} ".join
+    gnu = (
+        "you can redistribute it and/or modify it under the terms of the GNU {} Public License as "
+        "published by the Free Software Foundation; either version {} of the License"
+    ).format
+    commons = "This work is licensed under a Creative Commons {} 4.0 International License.".format
+    spdx = "SPDX-License-Identifier: {}".format
+    shortened = gnu("Affero General", 3).replace("Software ", "")
+    scattered = ["released under the amnesty", "under the MIT professor", "not the MIT license"]
+    cases = {
+        far([spdx("LGPL-2.1"), shortened]): "AGPL-3.0,LGPL-2.1",
+        far(scattered): "",
+        commons("Attribution-NonCommercial-ShareAlike"): "CC-BY-NC-SA-4.0",
+        commons("Attribution-NonCommercial-NoDerivatives"): "CC-BY-NC-ND-4.0",
+        spdx("MIT AND GPL-3.0-only"): "GPL-3.0,MIT",
+        spdx("(GPL-2.0-or-later WITH Some-exception OR ISC) and MIT"): "GPL-2.0,ISC,MIT",
+        spdx("ISC\nor MIT, a college"): "ISC",
+        gnu("Lesser General", 2): "LGPL-2.0",
+        gnu("General", "X"): "GNU",
+    }
+    assert licenses_in(spark, list(cases)) == list(cases.values())
+
+
 def test_whole_license_texts_are_reported_as_themselves(spark):
     expected = {
         **{name: name for name in ("Apache-2.0", "Artistic", "CC0-1.0", "GFDL-1.2", "GFDL-1.3")},
