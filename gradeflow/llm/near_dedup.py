@@ -7,6 +7,7 @@ pool, and the connected components of the links are the classes.
 Pairs never become rows: a task compares one bounded tile of a pool and reports a spanning forest.
 A pool too large for one tile is split. The links across its tiles are then sought only between
 nodes that are not yet in one class and hold enough shingles of other classes to have such a link.
+Those are pooled anew by their rarest shingles, of which two similar bags always share one.
 """
 
 from collections.abc import Iterator
@@ -18,7 +19,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradeflow.llm.corpus import KEY, KEY_SCHEMA, keyed_rows, keyed_texts, map_to_rows
@@ -70,14 +71,21 @@ def duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataF
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """One row of each class of `duplicate_classes`: that with the lowest id, once."""
-    kept = materialize_outcome(
-        docs.sparkSession, lambda: _classified(docs, likeness).select("kept.*").distinct()
-    )
-    return with_keys_of(keyed_rows(docs).dropDuplicates(KEY), kept, KEY).select("row.*")
+
+    def count_kept_rows() -> DataFrame:
+        is_kept = F.struct(*KEY) == F.struct(*(f"kept.{name}" for name in KEY))
+        return _classified(docs, likeness).where(is_kept).groupBy(*KEY).count()
+
+    kept = materialize_outcome(docs.sparkSession, count_kept_rows)
+    single, repeated = (kept.where(test).select(*KEY) for test in ("count = 1", "count > 1"))
+    rows = lookup(keyed_rows(docs), single, KEY, "semi")
+    if not repeated.isEmpty():
+        rows = rows.union(with_keys_of(keyed_rows(docs), repeated, KEY).dropDuplicates(KEY))
+    return rows.select("row.*")
 
 
 def _classified(docs: DataFrame, likeness: Likeness) -> DataFrame:
-    """Each ``doc_id`` with ``kept``, the key and id of the first document of its class."""
+    """Each key and ``doc_id``, and as ``kept`` those of the first document of its class."""
     texts = keyed_texts(docs)
     schema = f"{KEY_SCHEMA}, doc_id long, digest binary, size long, bands array<long>"
     signed = materialize(texts.mapInArrow(partial(_sign, likeness=likeness), schema))
@@ -90,7 +98,7 @@ def _classified(docs: DataFrame, likeness: Likeness) -> DataFrame:
     nodes = _with_class(nodes, components)
     firsts = nodes.groupBy("class").agg(F.min(F.struct(*KEY, "doc_id")).alias("kept"))
     kept = lookup(nodes.select("digest", "class"), firsts, ["class"])
-    return lookup(signed.select("doc_id", "digest"), kept, ["digest"])
+    return lookup(signed.select(*KEY, "doc_id", "digest"), kept, ["digest"])
 
 
 def _link_nodes(nodes: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -133,6 +141,10 @@ def _links_across_tiles(members: DataFrame, texts: DataFrame, likeness: Likeness
         return members.select("node", "class").toDF("a", "b")
     viable = _may_match_other_class(members, texts, likeness)
     members = materialize(_in_mixed_pools(materialize(with_keys_of(members, viable, ["node"]))))
+    if members.isEmpty():
+        return members.select("node", "class").toDF("a", "b")
+    # Both poolings hold every pair that may still be linked, so the one with fewer pairs is used.
+    members = min(materialize(_prefix_pools(members, texts, likeness)), members, key=_pair_count)
 
     largest = F.max(F.struct("count", "class"))["class"].alias("largest")
     largest_classes = members.groupBy("leader", "class").count().groupBy("leader").agg(largest)
@@ -167,6 +179,47 @@ def _may_match_other_class(members: DataFrame, texts: DataFrame, likeness: Liken
 
     No other node can have a further link. This clears the pools that mere boilerplate has made.
     """
+    nodes = materialize(members.select("node", "class", "size").distinct())
+    shingles = _shingles_of(nodes, texts, likeness)
+    in_common = materialize(_with_several_classes(shingles, "shingle"))
+    counts = lookup(shingles, in_common, ["shingle"], "semi").groupBy("node").count()
+    needed = F.floor(F.col("size") * likeness.threshold)
+    return lookup(counts, nodes, ["node"]).where(F.col("count") >= needed)
+
+
+def _prefix_pools(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """The members in new pools, by the shingles that their prefixes share with other classes.
+
+    With each bag sorted rarest first, two bags overlap at most in what is left of either from their
+    first common shingle on. A bag's prefix is the shingles that leave it enough to be similar to
+    the smallest bag for which the same holds. So two similar bags share one of their prefixes.
+    """
+    nodes = materialize(members.select("node", "class", "size").distinct())
+    shingles = _shingles_of(nodes, texts, likeness)
+    counted = lookup(shingles, shingles.groupBy("shingle").count(), ["shingle"])
+    bag, left, size = Window.partitionBy("node"), F.col("left"), F.col("size")
+    from_the_end = F.row_number().over(bag.orderBy(F.desc("count"), F.desc("shingle")))
+    ranked = counted.withColumns({"left": from_the_end, "size": F.count("*").over(bag)})
+    early = (F.col("count") > 1) & (left >= F.floor(size * likeness.threshold))
+    prefixes = materialize(ranked.where(early))
+    smallest = prefixes.groupBy("shingle").agg(F.min("size").alias("smallest"))
+    needed = F.floor((size + F.col("smallest")) * likeness.threshold / (1 + likeness.threshold))
+    prefixes = materialize(lookup(prefixes, smallest, ["shingle"]).where(left >= needed))
+    shared = lookup(prefixes, _with_several_classes(prefixes, "shingle"), ["shingle"], "semi")
+    bands = shared.groupBy("node").agg(F.collect_list("shingle").alias("bands"))
+    pools = _pools(nodes.join(bands, "node").withColumn("copies", F.lit(1)))
+    return lookup(pools, nodes.select("node", "class"), ["node"])
+
+
+def _pair_count(members: DataFrame) -> float:
+    """How many pairs have a node outside its pool's largest class."""
+    classes = members.groupBy("leader", "class").agg(F.count("*").cast("double").alias("nodes"))
+    pairs = (F.sum("nodes") - F.max("nodes")) * F.sum("nodes")
+    return classes.groupBy("leader").agg(pairs.alias("pairs")).agg(F.sum("pairs")).first()[0] or 0
+
+
+def _shingles_of(nodes: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each occurrence of each ``shingle``, with its ``node`` and ``class``."""
 
     def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
@@ -174,13 +227,8 @@ def _may_match_other_class(members: DataFrame, texts: DataFrame, likeness: Liken
             owners = block.select(["node", "class"]).take(owners_of(bounds))
             yield owners.append_column("shingle", pa.array(shingles.view(np.int64)))
 
-    nodes = materialize(members.select("node", "class", "size").distinct())
     schema = "node long, class long, shingle long"
-    shingles = lookup(texts, nodes, ["node"]).mapInArrow(list_shingles, schema)
-    in_common = materialize(_with_several_classes(shingles, "shingle"))
-    counts = lookup(shingles, in_common, ["shingle"], "semi").groupBy("node").count()
-    needed = F.floor(F.col("size") * likeness.threshold)
-    return lookup(counts, nodes, ["node"]).where(F.col("count") >= needed)
+    return lookup(texts, nodes, ["node"]).mapInArrow(list_shingles, schema)
 
 
 def _with_class(nodes: DataFrame, components: DataFrame) -> DataFrame:

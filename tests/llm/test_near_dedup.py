@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from gradeflow.llm import queries
+from gradeflow.llm import near_dedup, queries
 from gradeflow.llm.kernels.arrays import mix
 from gradeflow.llm.kernels.bags import Bags, bag_min_hash, shingle_bags
 from gradeflow.llm.linking import linked_groups
@@ -57,6 +57,28 @@ def test_classes_are_the_components_of_all_similar_pairs(spark, rows, tile_nodes
     assert Counter(values(found)) == classes_by_brute_force(rows)
 
 
+def test_a_pool_just_under_the_threshold_costs_comparisons_in_proportion(spark, monkeypatch):
+    verify, compared = near_dedup._verify, []
+
+    def counting(tiled, *rest):
+        tiles = values(tiled.groupBy("pool", "tile").count(), "count")
+        compared[-1] += sum(nodes * nodes for (nodes,) in tiles)
+        return verify(tiled, *rest)
+
+    monkeypatch.setattr(near_dedup, "_verify", counting)
+    for size in (100, 400):
+        # Any two texts have a similarity of 0.7 or a little more, yet hardly a shingle is unique.
+        texts = [
+            " ".join([prose("shared", 200), *(prose((n + by) % size, 10) for by in (0, 1, 4, 6))])
+            for n in range(size)
+        ]
+        texts += [f"{text} more" for text in texts[:5]]
+        compared.append(0)
+        found = duplicate_classes(documents(spark, enumerate(texts)), Likeness(tile_nodes=8))
+        assert values(found) == [(id, id % size) for id in range(len(texts))]
+    assert compared[1] < 5 * compared[0]
+
+
 def test_the_query_finds_the_classes_of_realistic_documents(spark):
     found = queries.near_duplicates(spark, given_tables("sf0.001"))
     rows = given_rows("documents", "doc_id", "text")
