@@ -1,13 +1,13 @@
 """Measuring how many of the true nearest neighbours a graph search finds, and holding it to that.
 
 A beam of fixed width finds less as a table grows. A bounded number of the queries are therefore
-also answered by brute force, and the search is repeated with a wider beam while it misses too much.
+also answered exactly. If the search misses too much, these probes alone choose a wider beam, and if
+none is wide enough, all queries are answered exactly.
 """
 
 import math
-import warnings
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -19,15 +19,17 @@ from gradeflow.llm.kernels.arrays import to_matrix
 from gradeflow.llm.neighbour_graph import NeighbourIndex, usable_vectors
 from gradeflow.llm.neighbour_search import search
 from gradeflow.operators.joins import with_keys_of
-from gradeflow.sources.workspace import materialize, materialize_outcome
+from gradeflow.sources.workspace import materialize, materialize_outcome, materialize_portions
+
+_QUERIES_AT_ONCE = 256
 
 
 class MeasuredSearch(NamedTuple):
-    """The rows that `search` has ``found``, their measured ``recall``, and the ``beam`` it took."""
+    """The rows ``found``, their measured ``recall``, and the ``beam``; ``None`` if exact."""
 
     found: DataFrame
     recall: float
-    beam: int
+    beam: int | None
 
 
 def search_with_recall(
@@ -39,25 +41,44 @@ def search_with_recall(
     max_beam: int = 4096,
     max_probes: int = 256,
 ) -> MeasuredSearch:
-    """`search` for all queries, doubling the beam until `measure_recall` reaches ``min_recall``.
+    """`search` for all queries, with a beam at which `measure_recall` reaches ``min_recall``.
 
     The default leaves room for the sampling error of the probes above a true recall of 0.9. Start
     later searches of the same index from the beam returned. ``max_beam`` bounds a task's memory;
-    if even that is too narrow, the last result comes with a warning, and the index needs a higher
-    degree. Odd rows and empty tables are treated as by `search`.
+    if even that is too narrow, `exact_search` answers, so a result never falls short. Odd rows and
+    empty tables are treated as by `search`.
     """
     if not 0 <= min_recall <= 1 or min(k, beam, max_probes) < 1:
         raise ValueError("min_recall must be a share, and k, beam and max_probes positive")
-    nearest, widest = _true_nearest(index, queries, k, max_probes), min(max_beam, index.size)
-    while True:
-        found = materialize_outcome(queries.sparkSession, partial(search, index, queries, k, beam))
-        recall = _share_found(found, nearest)
-        if recall >= min_recall or beam >= widest:
-            break
+    probes, widest = _probes(queries, max_probes), min(max_beam, index.size)
+    nearest = exact_search(index, probes, k)
+
+    def measured(asked: DataFrame, width: int) -> MeasuredSearch:
+        found = materialize_outcome(asked.sparkSession, partial(search, index, asked, k, width))
+        return MeasuredSearch(found, _share_found(found, nearest), width)
+
+    result = measured(queries, beam)
+    while result.recall < min_recall and beam < widest:
         beam = min(2 * beam, widest)
-    if recall < min_recall:
-        warnings.warn(f"recall is only {recall:.3f} with the widest beam, {beam}", stacklevel=2)
-    return MeasuredSearch(found, recall, beam)
+        if measured(probes, beam).recall >= min_recall:
+            result = measured(queries, beam)
+    if result.recall < min_recall:
+        return MeasuredSearch(exact_search(index, queries, k), 1.0, None)
+    return result
+
+
+def exact_search(
+    index: NeighbourIndex, queries: DataFrame, k: int, block_bytes: int = 16 << 20
+) -> DataFrame:
+    """What `search` would return if it missed nothing, at the cost of scoring every row.
+
+    The queries are broadcast in blocks of about ``block_bytes``, each of which reads all rows.
+    """
+    asked = usable_vectors(queries)
+    asked = materialize(asked.withColumn("query", F.monotonically_increasing_id()))
+    count = math.ceil(asked.count() * 8 * (index.dimensions + 2) / block_bytes) or 1
+    blocks = materialize_portions(asked, ["query"], count)
+    return reduce(DataFrame.union, (_exact_block(index, block, k) for block in blocks))
 
 
 def measure_recall(
@@ -68,7 +89,7 @@ def measure_recall(
     At most ``max_probes`` of the queries, drawn repeatably, are broadcast and scored against every
     indexed row. If there is nothing to find, the recall is 1.
     """
-    return _share_found(found, _true_nearest(index, queries, k, max_probes))
+    return _share_found(found, exact_search(index, _probes(queries, max_probes), k))
 
 
 def _share_found(found: DataFrame, nearest: DataFrame) -> float:
@@ -76,29 +97,36 @@ def _share_found(found: DataFrame, nearest: DataFrame) -> float:
     return with_keys_of(found, nearest, ["query_id", "vec_id"]).count() / total if total else 1.0
 
 
-def _true_nearest(index: NeighbourIndex, queries: DataFrame, k: int, max_probes: int) -> DataFrame:
-    drawn = usable_vectors(queries).orderBy(F.xxhash64("vec_id")).limit(max_probes).toArrow()
+def _probes(queries: DataFrame, count: int) -> DataFrame:
+    drawn = usable_vectors(queries).orderBy(F.xxhash64("vec_id")).limit(count)
+    return materialize(drawn.withColumnRenamed("vector", "embedding"))
+
+
+def _exact_block(index: NeighbourIndex, block: DataFrame, k: int) -> DataFrame:
     width = index.dimensions
-    probes = queries.sparkSession.sparkContext.broadcast(
-        (drawn["vec_id"].to_numpy(), to_matrix(drawn["vector"], 0, width)[:, :width])
-    )
+    asked = block.withColumn("vector", F.slice("vector", 1, width)).toArrow()
+    shared = block.sparkSession.sparkContext.broadcast(asked.combine_chunks())
 
     def best_of_each_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        query_ids, wanted = probes.value
         for batch in (batch.sort_by("vec_id") for batch in batches):
-            scores = np.einsum("qd,rd->qr", wanted, to_matrix(batch["vector"], 0, width))
-            best = np.argsort(-scores, axis=1, kind="stable")[:, : k + 1]
-            yield pa.record_batch(
-                {
-                    "query_id": query_ids.repeat(best.shape[1]),
-                    "vec_id": batch["vec_id"].take(best.ravel()),
-                    "score": np.take_along_axis(scores, best, 1).ravel(),
-                }
-            )
-
-    # Every batch reports its best for every probe, so small files are read together.
+            ids, vectors = batch["vec_id"].to_numpy(), to_matrix(batch["vector"], 0, width)
+            for some in shared.value.to_batches(_QUERIES_AT_ONCE):
+                scores = np.einsum("qd,rd->qr", to_matrix(some["vector"], 0, width), vectors)
+                scores[some["vec_id"].to_numpy()[:, None] == ids] = -np.inf
+                best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+                yield pa.record_batch(
+                    {
+                        "query": some["query"].to_numpy().repeat(best.shape[1]),
+                        "query_id": some["vec_id"].to_numpy().repeat(best.shape[1]),
+                        "vec_id": ids[best.ravel()],
+                        "score": np.take_along_axis(scores, best, 1).ravel(),
+                    }
+                )
+
+    # Every batch reports its best for every query, so small files are read together.
     rows = index.rows.coalesce(math.ceil(index.size / index.block_size) or 1)
-    scored = rows.mapInArrow(best_of_each_batch, "query_id long, vec_id long, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    ranked = scored.where("vec_id <> query_id").withColumn("rank", rank)
-    return materialize(ranked.where(F.col("rank") <= k))
+    schema = "query long, query_id long, vec_id long, score double"
+    scored = rows.mapInArrow(best_of_each_batch, schema).where("vec_id <> query_id")
+    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
+    ranked = scored.withColumn("rank", rank).where(F.col("rank") <= k)
+    return materialize(ranked.select("query_id", "rank", "vec_id", "score"))

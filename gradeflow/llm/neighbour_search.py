@@ -2,8 +2,8 @@
 
 Each query keeps a beam of the best nodes that it has met. In every step it follows the links of the
 best ones not followed yet, the blocks that hold the linked nodes score them, and those that beat
-the beam's worst enter it. Neither the graph nor the queries are broadcast or gathered anywhere,
-and queries with equal vectors share one search.
+the beam's worst enter it. A step shuffles only the vectors that it has reached. Neither the graph
+nor the queries are gathered anywhere, and queries with equal vectors share one search.
 """
 
 import math
@@ -27,7 +27,7 @@ from gradeflow.llm.kernels.arrays import (
 )
 from gradeflow.llm.kernels.ranking import best_per_owner, distinct_pairs
 from gradeflow.llm.neighbour_graph import NeighbourIndex, random_nodes, usable_vectors
-from gradeflow.operators.joins import lookup
+from gradeflow.operators.joins import lookup, with_keys_of
 from gradeflow.sources.workspace import materialize, materialize_outcome
 
 _REQUEST_SCHEMA = (
@@ -103,10 +103,11 @@ def _step(
     """The beams after the ``links`` that they have reached were scored."""
     ask = partial(_ask, block_size=index.block_size)
     askers = beams.select("group", "query", "vector", "to_beat").groupBy("group")
+    wanted = with_keys_of(index.nodes, reached.select(F.explode("links").alias("node")), ["node"])
     reached = reached.toDF("its_group", "its_query", "links").groupBy("its_group")
     requests = askers.cogroup(reached).applyInArrow(ask, _REQUEST_SCHEMA)
-    # A block's vectors come first and are held; any number of requests then stream past them.
-    rows = index.with_block(index.nodes).unionByName(requests, allowMissingColumns=True)
+    # A block's wanted vectors come first and are held; any number of requests then stream past.
+    rows = index.with_block(wanted).unionByName(requests, allowMissingColumns=True)
     rows = rows.repartition("block").sortWithinPartitions("block", F.asc_nulls_last("node"))
     answer = partial(_answer, block_size=index.block_size, dimensions=index.dimensions)
     replies = rows.mapInArrow(answer, _REPLY_SCHEMA).groupBy("group")

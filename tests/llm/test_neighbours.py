@@ -9,7 +9,7 @@ import pytest
 
 from gradeflow.llm import queries
 from gradeflow.llm.neighbour_graph import best_neighbours, build_index
-from gradeflow.llm.neighbour_recall import measure_recall, search_with_recall
+from gradeflow.llm.neighbour_recall import exact_search, measure_recall, search_with_recall
 from gradeflow.llm.neighbour_search import search
 from gradeflow.sources.workspace import materialize
 from tests.llm.support import given_rows
@@ -56,15 +56,15 @@ def test_a_sparse_graph_serves_clusters_unequal_lengths_and_a_third_of_copies(sp
     assert measure_recall(index, asked, found.where("rank > 1"), k=5) <= 0.8
 
 
-def test_a_beam_that_misses_too_much_is_widened_or_reported(spark):
+def test_a_beam_that_misses_too_much_is_widened_or_gives_way_to_exact_search(spark):
     vectors = np.random.default_rng(1).normal(size=(3000, 32))
     table = embeddings(spark, list(enumerate(vectors.tolist())))
     index, asked = build_index(table, degree=8), table.where("vec_id % 20 = 0")
-    with pytest.warns(UserWarning, match="widest beam, 22"):
-        narrow = search_with_recall(index, asked, k=10, min_recall=0.9, beam=22, max_beam=22)
+    exact = search_with_recall(index, asked, k=10, min_recall=0.9, beam=22, max_beam=22)
+    assert (exact.beam, exact.recall, recall(values(exact.found), vectors, 10)) == (None, 1, 1)
     wide = search_with_recall(index, asked, k=10, min_recall=0.9, beam=22)
-    assert narrow.recall < 0.9 <= wide.recall
-    assert wide.beam > narrow.beam
+    assert wide.recall >= 0.9
+    assert wide.beam > 22
     assert recall(values(wide.found), vectors, 10) == pytest.approx(wide.recall)
 
 
@@ -93,6 +93,14 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_lower_id(spark):
     assert values(found) == [(1, 1, 3, 2), (1, 2, 4, 2), (1, 3, 5, 1), (1, 4, 2, -1)]
 
 
+def test_exact_search_in_blocks_agrees_on_ties_repeated_ids_and_a_very_long_vector(spark):
+    rows = [(1, [1.0]), (1, [0.0, 3.0]), (2, [1.0, 1.0]), (3, [1.0, 1.0]), (4, [0.5] * 20_000)]
+    table = embeddings(spark, [*rows, (5, None)])
+    index = build_index(table)
+    found = exact_search(index, table, k=2, block_bytes=400_000)
+    assert values(found) == values(search(index, table, k=2))
+
+
 def test_either_table_may_be_empty(spark):
     empty, single = embeddings(spark, []), embeddings(spark, [(1, [1.0])])
     assert values(search(build_index(empty), single, k=3)) == []
