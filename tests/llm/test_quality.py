@@ -66,3 +66,25 @@ def test_coordinate_descent_reaches_the_widest_margin():
     model = fit_hinge([np.array([0]), np.array([1])] * 3, np.array([True, False] * 3), 3, cost=100)
     assert np.sign(model.ratios).tolist() == [1, -1, 0]
     assert model.margins(np.arange(3), np.arange(4)) == pytest.approx([1, -1, 0], abs=0.1)
+
+
+def test_the_objective_equals_that_of_a_dense_projected_gradient_solver():
+    chance, cost = np.random.default_rng(0), 1.0
+    truth = chance.random(200) < 0.4
+    holds = chance.random((200, 40)) < chance.uniform(0.1, 0.4, (2, 40))[truth.astype(int)]
+    model = fit_hinge(list(map(np.flatnonzero, holds)), truth, 40, cost)
+
+    counts = np.array([holds[~truth].sum(axis=0), holds[truth].sum(axis=0)])
+    shares = counts / counts.sum(axis=1, keepdims=True) + 1 / counts.sum(axis=1).min()
+    scaled = holds * np.log(shares[1] / shares[0])
+    scaled /= np.linalg.norm(scaled, axis=1, keepdims=True)
+    signed = np.column_stack([scaled, np.ones(200)]) * np.where(truth, 1, -1)[:, None]
+    duals, step = np.zeros(200), 1 / np.linalg.norm(signed, 2) ** 2
+    for _ in range(20_000):
+        duals = np.clip(duals + step * (1 - signed @ (signed.T @ duals)), 0, cost)
+
+    def objective(weights):
+        return weights @ weights / 2 + cost * np.maximum(1 - signed @ weights, 0).sum()
+
+    fitted = objective(np.append(model.weights, model.bias))
+    assert fitted == pytest.approx(objective(signed.T @ duals), rel=0.01)
