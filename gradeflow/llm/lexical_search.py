@@ -19,7 +19,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -148,21 +148,22 @@ class _Search:
         weighted = materialize(weighted.where(F.col("weight") > 0))
 
         is_scout = F.pmod(F.xxhash64("segment"), F.lit(_SCOUT_EVERY)) == 0
-        early = self._hits(lists.where(is_scout), weighted.withColumn("floor", F.lit(1)))
+        early = self._hits(is_scout, lists, weighted.withColumn("floor", F.lit(1)))
         early = materialize(self._ranked(early))
         floors = early.where(F.col("rank") == self.k).select("query", F.col("score").alias("floor"))
         informed = weighted.join(floors, "query", "left").fillna({"floor": 1})
-        return self._ranked(self._hits(lists.where(~is_scout), informed).union(early.drop("rank")))
+        late = self._hits(~is_scout, lists, informed)
+        return self._ranked(late.union(early.drop("rank")))
 
-    def _hits(self, lists: DataFrame, weighted: DataFrame) -> DataFrame:
-        """Each segment's best documents for each query, as far as they reach its ``floor``."""
+    def _hits(self, chosen: Column, lists: DataFrame, weighted: DataFrame) -> DataFrame:
+        """Each chosen segment's best documents for each query, as far as they reach its ``floor``."""
         block = weighted.toArrow().sort_by([("query", "ascending"), ("term_no", "ascending")])
         shared = lists.sparkSession.sparkContext.broadcast(block)
         search = partial(_search_segment, corpus=self.corpus, scoring=self.scoring, k=self.k)
         # Searching costs far more than these few bytes suggest, so the tasks are not to be merged.
         left, right = (
             table.repartition(shuffle_partitions(table), "segment").groupBy("segment")
-            for table in (self.segments, lists.drop("holders"))
+            for table in (self.segments.where(chosen), lists.where(chosen).drop("holders"))
         )
         return left.cogroup(right).applyInArrow(
             lambda segment, found: search(segment, found, shared.value), from_arrow_schema(_HIT)

@@ -20,13 +20,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradeflow.operators.joins import lookup, with_keys_of
-from gradeflow.operators.sequences import SlicedGroups
+from gradeflow.operators.sequences import SlicedGroups, number_rows
 from gradeflow.sources.files import Location, literal_path
 from gradeflow.sources.workspace import materialize, work_folder
 
 LEAF_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
 _SUBTREE = ["tree", "subtree"]
+_LEAF_ORDER = ["digest", "tree", "place"]
 _SUMMARY_FILE = "manifest.json"
 _PROOF_TYPE = "array<struct<left: string, right: string>>"
 
@@ -37,12 +38,14 @@ class Manifest:
 
     Attributes:
         root: the digest that vouches for the whole dataset; ``None`` if that is empty.
+        fields: the columns that a leaf vouches for.
         stride: how many levels lie between two stored ones.
         language_levels: the stored levels of the languages' trees, from the leaves upwards.
         top_levels: those of the tree over their subroots.
     """
 
     root: str | None
+    fields: Sequence[str]
     stride: int
     language_levels: Sequence[DataFrame]
     top_levels: Sequence[DataFrame]
@@ -55,35 +58,32 @@ class Manifest:
         def levels(part: str) -> list[DataFrame]:
             return [spark.read.parquet(literal_path(f"{path}/{name}")) for name in summary[part]]
 
-        return cls(summary["root"], summary["stride"], levels("languages"), levels("top"))
+        facts = (summary[name] for name in ("root", "fields", "stride"))
+        return cls(*facts, levels("languages"), levels("top"))
 
 
-def leaf_digest(fields: Sequence[Column]) -> Column:
+def leaf_digest(fields: Sequence[str] = LEAF_FIELDS) -> Column:
     """The digest of a row: each field as ``<UTF-8 bytes>:<value>``, or ``-`` if it is null."""
-    texts = (field.cast("string") for field in fields)
+    texts = (F.col(name).cast("string") for name in fields)
     framed = (F.concat(F.octet_length(text).cast("string"), F.lit(":"), text) for text in texts)
     return F.sha2(F.concat(*(F.coalesce(text, F.lit("-")) for text in framed)), 256)
 
 
 def build_manifest(
-    docs: DataFrame,
-    path: str | None = None,
-    fields: Sequence[str] = LEAF_FIELDS,
-    stride: int = 8,
-    note: Column | None = None,
+    docs: DataFrame, path: str | None = None, fields: Sequence[str] = LEAF_FIELDS, stride: int = 8
 ) -> Manifest:
     """Write the manifest of ``docs`` to the new folder ``path``, or else to the shared folder.
 
     A leaf is the `leaf_digest` of ``fields``, so null and empty text differ and a text of any
-    length is hashed whole. ``note`` is stored beside each leaf without being hashed; other columns
-    are ignored. The null language comes first and a null id last. Every row is a leaf, also a
-    repeated one, and rows with one id are ordered by their leaves. An empty table has no root.
+    length is hashed whole. Other columns are ignored. The null language comes first and a null id
+    last. Every row is a leaf, also a repeated one, and rows with one id are ordered by their
+    leaves. An empty table has no root.
     """
     if stride < 1:
         raise ValueError("the stride must be at least 1")
     spark = docs.sparkSession
     path = path or work_folder(spark, "manifest")
-    summary = {"stride": stride, "languages": [], "top": []}
+    summary = {"fields": list(fields), "stride": stride, "languages": [], "top": []}
 
     def writer(part: str) -> Callable[[DataFrame], DataFrame]:
         def write(level: DataFrame) -> DataFrame:
@@ -94,13 +94,8 @@ def build_manifest(
 
         return write
 
-    doc_id = F.col("doc_id").cast("long")
-    leaves = docs.select(
-        F.coalesce(F.concat(F.lit(":"), F.col("lang")), F.lit("")).alias("tree"),
-        F.struct(doc_id.isNull().alias("is_null"), doc_id.alias("doc_id")).alias("order"),
-        leaf_digest([F.col(name) for name in fields]).alias("digest"),
-        (F.lit(None).cast("string") if note is None else note).alias("note"),
-    )
+    tree = F.coalesce(F.concat(F.lit(":"), F.col("lang")), F.lit("")).alias("tree")
+    leaves = docs.select(tree, _id_order(), leaf_digest(fields).alias("digest"))
     subroots = _grow(leaves, stride, writer("languages"))
     in_one_tree = subroots.select(F.lit("").alias("tree"), F.col("tree").alias("order"), "digest")
     top = _grow(in_one_tree, stride, writer("top")).first()
@@ -110,37 +105,44 @@ def build_manifest(
 
 
 def inclusion_proofs(manifest: Manifest, wanted: DataFrame | None = None) -> DataFrame:
-    """Per leaf: ``doc_id``, ``note``, ``leaf``, ``subroot``, ``root`` and ``proof``.
+    """Per leaf: ``doc_id``, ``leaf``, ``subroot``, ``root`` and ``proof``.
 
     A proof has a step per level, from the leaf upwards, with the ``left`` and the ``right``
     sibling, which are empty where there is none. If ``wanted`` is given, only leaves with a
     ``doc_id`` of that table are proved, and of the lowest subtrees only theirs are regenerated.
     """
-    stride, (lowest, *higher) = manifest.stride, manifest.language_levels
-    no_steps = F.array().cast(_PROOF_TYPE).alias("proof")
-    paths = manifest.top_levels[-1].select("tree", F.col("subtree").alias("position"), no_steps)
-    for level in reversed(manifest.top_levels):
-        paths = _descend(level, paths, stride)
-    paths = paths.select(
-        F.col("order").alias("tree"),
-        F.lit(0).cast("long").alias("position"),
-        F.col("digest").alias("subroot"),
-        "proof",
-    )
-    for level in reversed(higher):
-        paths = _descend(level, paths, stride, "subroot")
-    if wanted is not None:
-        members = lowest.select(*_SUBTREE, F.explode("nodes.order.doc_id").alias("doc_id"))
-        lowest = with_keys_of(lowest, with_keys_of(members, wanted, ["doc_id"]), _SUBTREE)
-    proofs = _descend(lowest, materialize(paths), stride, "subroot").select(
-        "order.doc_id",
-        "note",
-        F.col("digest").alias("leaf"),
-        "subroot",
-        F.lit(manifest.root).cast("string").alias("root"),
-        "proof",
-    )
-    return proofs if wanted is None else with_keys_of(proofs, wanted, ["doc_id"])
+    lowest = manifest.language_levels[0]
+    if wanted is None:
+        return _proofs(manifest, lowest)
+    members = lowest.select(*_SUBTREE, F.explode("nodes.order.doc_id").alias("doc_id"))
+    lowest = with_keys_of(lowest, with_keys_of(members, wanted, ["doc_id"]), _SUBTREE)
+    return with_keys_of(_proofs(manifest, lowest), wanted, ["doc_id"])
+
+
+def audit(manifest: Manifest, docs: DataFrame) -> DataFrame:
+    """Hold a copy of a dataset against its manifest.
+
+    Returns the `inclusion_proofs`, each with the ``folded_root`` to which it leads from the copy's
+    row of that id, and whether that row is thus ``verified``. A row that the copy lacks has no
+    folded root, and one that the manifest lacks has nothing but its id. Rows that share an id are
+    paired in the order of their digests, so one changed row may fail others with its id.
+    """
+
+    def counted_per_id(rows: DataFrame, order: list[str]) -> DataFrame:
+        return number_rows(rows, ["order"], order).withColumnRenamed("position", "turn")
+
+    copy = docs.select(_id_order(), leaf_digest(manifest.fields).alias("shown"))
+    copy = materialize(copy.withColumn("row", F.monotonically_increasing_id()))
+    leaves = manifest.language_levels[0].select("tree", "width", F.inline("nodes"))
+    leaves = counted_per_id(leaves.withColumnRenamed("position", "place"), _LEAF_ORDER)
+    paired = leaves.join(counted_per_id(copy, ["shown", "row"]), ["order", "turn"], "full")
+    paired = materialize(paired.withColumnRenamed("place", "position").drop("turn", "row"))
+
+    proofs = _proofs(manifest, _subtrees(paired.dropna(subset="digest"), manifest.stride), "shown")
+    folded = proofs.withColumn("folded_root", fold_proof(F.col("shown"), F.col("proof")))
+    unlisted = paired.where(F.isnull("digest")).select("order.doc_id")
+    rows = folded.drop("shown").unionByName(unlisted, allowMissingColumns=True)
+    return rows.withColumn("verified", (F.col("folded_root") == F.col("root")).eqNullSafe(True))
 
 
 def fold_proof(leaf: Column, proof: Column) -> Column:
@@ -150,6 +152,11 @@ def fold_proof(leaf: Column, proof: Column) -> Column:
     )
 
 
+def _id_order() -> Column:
+    doc_id = F.col("doc_id").cast("long")
+    return F.struct(doc_id.isNull().alias("is_null"), doc_id.alias("doc_id")).alias("order")
+
+
 def _grow(nodes: DataFrame, stride: int, write: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Write every ``stride``-th level of each ``tree``, and return the ``digest`` of its root."""
     # The last part of the order lets any number of equal rows be dealt over many slices.
@@ -160,11 +167,7 @@ def _grow(nodes: DataFrame, stride: int, write: Callable[[DataFrame], DataFrame]
     nodes = placed.withColumn("position", F.col("position") - 1)
     nodes = nodes.withColumnRenamed("group_size", "width")
     for _ in range(0, max(height, 1), stride):
-        content = [name for name in nodes.columns if name not in ("tree", "width", "position")]
-        members = F.sort_array(F.collect_list(F.struct("position", *content)))
-        subtree = F.shiftright("position", stride).alias("subtree")
-        level = write(nodes.groupBy("tree", subtree, "width").agg(members.alias("nodes")))
-        nodes = _with_interior(level, stride).select(
+        nodes = _with_interior(write(_subtrees(nodes, stride)), stride).select(
             "tree",
             F.col("subtree").alias("position"),
             (F.shiftright(F.col("width") - 1, stride) + 1).alias("width"),
@@ -173,6 +176,14 @@ def _grow(nodes: DataFrame, stride: int, write: Callable[[DataFrame], DataFrame]
     return nodes
 
 
+def _subtrees(nodes: DataFrame, stride: int) -> DataFrame:
+    """The nodes of one level, gathered in order under their ancestors ``stride`` levels up."""
+    content = nodes.drop("tree", "width", "position").columns
+    members = F.sort_array(F.collect_list(F.struct("position", *content)))
+    subtree = F.shiftright("position", stride).alias("subtree")
+    return nodes.groupBy("tree", subtree, "width").agg(members.alias("nodes"))
+
+
 def _with_interior(subtrees: DataFrame, stride: int) -> DataFrame:
     """Add ``height_<n>``, the digests that lie ``n`` levels above each subtree's stored nodes."""
 
@@ -188,6 +199,30 @@ def _with_interior(subtrees: DataFrame, stride: int) -> DataFrame:
     return subtrees
 
 
+def _proofs(manifest: Manifest, lowest: DataFrame, *also: str) -> DataFrame:
+    """Go down the stored levels from the root, and then into the given ``lowest`` subtrees."""
+    stride, no_steps = manifest.stride, F.array().cast(_PROOF_TYPE).alias("proof")
+    paths = manifest.top_levels[-1].select("tree", F.col("subtree").alias("position"), no_steps)
+    for level in reversed(manifest.top_levels):
+        paths = _descend(level, paths, stride)
+    paths = paths.select(
+        F.col("order").alias("tree"),
+        F.lit(0).cast("long").alias("position"),
+        F.col("digest").alias("subroot"),
+        "proof",
+    )
+    for level in reversed(manifest.language_levels[1:]):
+        paths = _descend(level, paths, stride, "subroot")
+    return _descend(lowest, materialize(paths), stride, "subroot").select(
+        "order.doc_id",
+        F.col("digest").alias("leaf"),
+        "subroot",
+        F.lit(manifest.root).cast("string").alias("root"),
+        "proof",
+        *also,
+    )
+
+
 def _descend(level: DataFrame, above: DataFrame, stride: int, *handed_down: str) -> DataFrame:
     """The nodes of a stored level with their proofs, given those of the stored level above."""
 

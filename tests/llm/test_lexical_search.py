@@ -4,6 +4,7 @@ import math
 import re
 from collections import Counter
 
+import duckdb
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -13,6 +14,7 @@ from gradeflow.llm import queries
 from gradeflow.llm.kernels.arrays import bounds_of
 from gradeflow.llm.kernels.interval_search import ImpactLists, best_documents
 from gradeflow.llm.lexical_search import TERM, LexicalIndex, build_lexical_index, rank_documents
+from gradeflow.llm.sql import TEN_BEST_DOCUMENTS_BY_BM25
 from tests.llm.support import documents, given_rows, prose
 from tests.support import given_tables, values
 
@@ -129,3 +131,7 @@ def test_realistic_items_get_their_ten_best_documents(spark):
     items = given_rows("benchmark", "item_id", "text")
     found = queries.lexical_search(spark, given_tables("sf0.001"))
     assert Counter(values(found)) == brute_force(rows, items)
+    with duckdb.connect() as database:
+        for name in ("documents", "benchmark"):
+            database.read_parquet(f"{given_tables('sf0.001')}/{name}.parquet").create_view(name)
+        assert sorted(database.sql(TEN_BEST_DOCUMENTS_BY_BM25).fetchall()) == values(found)

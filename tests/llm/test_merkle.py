@@ -1,22 +1,14 @@
 """The manifest and its proofs, against trees built level by level in plain Python."""
 
 import hashlib
-import zlib
 from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from gradeflow.llm import queries
-from gradeflow.llm.merkle import (
-    LEAF_FIELDS,
-    Manifest,
-    build_manifest,
-    fold_proof,
-    inclusion_proofs,
-)
-from tests.llm.support import CLASHING, given_rows, prose
-from tests.support import given_tables, values
+from gradeflow.llm.merkle import Manifest, audit, build_manifest, fold_proof, inclusion_proofs
+from tests.llm.support import CLASHING, prose
+from tests.support import values
 
 SCHEMA = "doc_id long, source string, lang string, n_chars long, text string"
 ODD_ROWS = [
@@ -93,14 +85,23 @@ def test_a_written_manifest_holds_few_levels_and_proves_chosen_documents(spark,
     assert values(verdicts) == [(20, True, False)]
 
 
-def test_an_empty_table_has_no_root_and_no_proofs(spark):
-    manifest = build_manifest(dataset(spark, []))
-    assert (manifest.root, inclusion_proofs(manifest).count()) == (None, 0)
+def test_an_audit_fails_changed_missing_and_added_rows_and_no_others(spark):
+    manifest = build_manifest(dataset(spark, ODD_ROWS))
+    changed, added = (1, "", None, 0, None), [(99, None, None, None, None), ODD_ROWS[0]]
+    audited = audit(manifest, dataset(spark, [ODD_ROWS[0], changed, *ODD_ROWS[3:], *added]))
+    is_listed, is_shown = F.isnotnull("leaf"), F.isnotnull("folded_root")
+    outcomes = values(audited.select("doc_id", is_listed, is_shown, "verified"))
+    assert len(outcomes) == len(ODD_ROWS) + len(added)
+    assert [outcome[:3] for outcome in outcomes if not outcome[3]] == [
+        (1, True, True),
+        (2, True, False),
+        (99, False, False),
+        (None, False, False),
+    ]
 
 
-def test_exactly_the_tampered_documents_fail_their_proofs(spark):
-    found = queries.manifest_proofs(spark, given_tables("sf0.01")).drop("folded_root")
-    expected = brute_force(given_rows("documents", *LEAF_FIELDS, folder="sf0.01"))
-    assert values(found) == sorted(
-        (*row[:4], digest(row[4]), zlib.crc32(str(row[0]).encode()) % 7 != 0) for row in expected
-    )
+def test_an_empty_table_has_no_root_and_no_proofs(spark):
+    empty = dataset(spark, [])
+    manifest = build_manifest(empty)
+    assert manifest.root is None
+    assert inclusion_proofs(manifest).count() == audit(manifest, empty).count() == 0
