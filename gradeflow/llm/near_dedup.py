@@ -72,13 +72,13 @@ def duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataF
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """One row of each class of `duplicate_classes`: that with the lowest id, once."""
 
-    def count_kept_rows() -> DataFrame:
+    def keys_with_surplus() -> DataFrame:
         is_kept = F.struct(*KEY) == F.struct(*(f"kept.{name}" for name in KEY))
-        return _classified(docs, likeness).where(is_kept).groupBy(*KEY).count()
+        counts = _classified(docs, likeness).groupBy(*KEY, is_kept.alias("is_kept")).count()
+        return counts.where("NOT is_kept OR count > 1").drop("count")
 
-    kept = materialize_outcome(docs.sparkSession, count_kept_rows)
-    single, repeated = (kept.where(test).select(*KEY) for test in ("count = 1", "count > 1"))
-    rows = lookup(keyed_rows(docs), single, KEY, "semi")
+    surplus = materialize_outcome(docs.sparkSession, keys_with_surplus)
+    rows, repeated = lookup(keyed_rows(docs), surplus, KEY, "anti"), surplus.where("is_kept")
     if not repeated.isEmpty():
         rows = rows.union(with_keys_of(keyed_rows(docs), repeated, KEY).dropDuplicates(KEY))
     return rows.select("row.*")
