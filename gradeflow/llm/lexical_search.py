@@ -156,7 +156,7 @@ class _Search:
         return self._ranked(late.union(early.drop("rank")))
 
     def _hits(self, chosen: Column, lists: DataFrame, weighted: DataFrame) -> DataFrame:
-        """Each chosen segment's best documents for each query, as far as they reach its ``floor``."""
+        """Each chosen segment's best documents for each query that reach its ``floor``."""
         block = weighted.toArrow().sort_by([("query", "ascending"), ("term_no", "ascending")])
         shared = lists.sparkSession.sparkContext.broadcast(block)
         search = partial(_search_segment, corpus=self.corpus, scoring=self.scoring, k=self.k)
