@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from gradeflow.llm.corpus import KEY, keyed_texts
 from gradeflow.llm.license_templates import TEMPLATES, Template
-from gradeflow.operators.joins import lookup
+from gradeflow.operators.joins import lookup, with_keys_of
 from gradeflow.sources.workspace import materialize
 
 SHINGLE_WORDS = 3
@@ -102,7 +102,7 @@ def find_licenses(
     step = F.floor(F.col("place") / stride)
     pieces = _bands(known.withColumn("window", step), ["template"], banding)
     windows = _bands(found.withColumn("window", F.explode(F.array(step - 1, step))), KEY, banding)
-    retrieved = lookup(windows, materialize(pieces.distinct()), ["band"]).drop("band").distinct()
+    retrieved = lookup(windows, materialize(pieces.distinct()), ["band"]).drop("band")
 
     passages = _passages(retrieved, materialize(_steps(known)), found, min_containment)
     matches = _best_readings(passages)
@@ -170,24 +170,20 @@ def _passages(
     retrieved: DataFrame, steps: DataFrame, found: DataFrame, min_containment: float
 ) -> DataFrame:
     """The passages that hold enough of a retrieved template: their ``places`` and what they say."""
-    asked = lookup(retrieved, steps.select("template", "shingle", "length"), ["template"])
-    anywhere = asked.join(found, [*KEY, "shingle"], "semi").groupBy(*KEY, "template", "length")
-    possible = anywhere.count().where(F.col("count") / F.col("length") >= min_containment)
-    hits = lookup(possible.select(*KEY, "template"), steps, ["template"])
+    hits = lookup(found, steps, ["shingle"])
+    share = (F.size(F.collect_set("step")) / F.max("length")).alias("containment")
+    anywhere = hits.groupBy(*KEY, "template").agg(share)
+    possible = materialize(anywhere.where(F.col("containment") >= min_containment))
+    possible = materialize(with_keys_of(retrieved, possible, [*KEY, "template"]).distinct())
 
     start, containment = F.col("place") - F.col("step"), F.col("containment")
     fits_a_rival = F.size(F.aggregate("rivals", F.col("rivals")[0], F.array_intersect)) > 0
     is_vague = fits_a_rival & (containment < 1)
     return (
-        materialize(hits)
-        .join(found, [*KEY, "shingle"])
+        lookup(hits, possible, [*KEY, "template"], "semi")
         .withColumn("start", F.explode(F.sequence(start - _DRIFT, start + _DRIFT)))
         .groupBy(*KEY, "template", "license", "family", "generic", "start")
-        .agg(
-            (F.size(F.collect_set("step")) / F.max("length")).alias("containment"),
-            F.collect_set("place").alias("places"),
-            F.collect_set("rivals").alias("rivals"),
-        )
+        .agg(share, F.collect_set("place").alias("places"), F.collect_set("rivals").alias("rivals"))
         .where(containment >= min_containment)
         .withColumn("license", F.when(is_vague, F.col("family")).otherwise(F.col("license")))
         .withColumn("generic", F.col("generic") | is_vague)
