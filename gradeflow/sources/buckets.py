@@ -2,6 +2,7 @@
 
 import threading
 from collections.abc import Collection
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,9 +30,25 @@ def bucket_of(column: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(buckets)).cast("int")
 
 
+def finest_bucket(column: str) -> Column:
+    """A number that tells each value's bucket in any table, however many buckets that has."""
+    return bucket_of(column, _MAX_BUCKETS)
+
+
 def buckets_in(column: str) -> Column:
     """Aggregate: the buckets that a column's values lie in, as a `Selection` takes them."""
-    return F.collect_set(bucket_of(column, _MAX_BUCKETS))
+    return F.collect_set(finest_bucket(column))
+
+
+class Vicinity(NamedTuple):
+    """Some values of a column, of which only the `finest_bucket` is known."""
+
+    column: str
+    buckets: Collection[int]
+
+    def buckets_among(self, count: int) -> set[int]:
+        """Where the values lie in a table that has this many buckets of the column."""
+        return {bucket % count for bucket in self.buckets}
 
 
 class Selection:
@@ -60,7 +77,7 @@ class Selection:
             return {0}
         if self._buckets is None:
             self._look()
-        return {bucket % count for bucket in self._buckets}
+        return Vicinity(self.column, self._buckets).buckets_among(count)
 
     def narrow(self, rows: DataFrame) -> DataFrame:
         """The rows with a selected value."""

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from gradeflow.operators.joins import lookup
-from gradeflow.sources.buckets import BUCKET, Selection, bucket_count, bucket_of
+from gradeflow.sources.buckets import BUCKET, Selection, Vicinity, bucket_count, bucket_of
 from gradeflow.sources.files import Location, literal_path
 from gradeflow.sources.manifests import Manifests, Version
 from gradeflow.sources.workspace import empty_table, materialize
@@ -38,7 +38,7 @@ class _Table:
         buckets = tuple(map(tuple, entry["buckets"]))
         return cls(StructType.fromJson(entry["schema"]), buckets, entry["bucket_by"])
 
-    def buckets_of(self, only: Selection | None = None) -> set[int]:
+    def buckets_of(self, only: Selection | Vicinity | None = None) -> set[int]:
         if only and only.column == self.bucket_by:
             return only.buckets_among(len(self.buckets))
         return set(range(len(self.buckets)))
@@ -117,7 +117,7 @@ class Snapshot:
         rows = self.read_around(name, only)
         return only.narrow(rows) if only else rows
 
-    def read_around(self, name: str, selection: Selection | None) -> DataFrame:
+    def read_around(self, name: str, selection: Selection | Vicinity | None) -> DataFrame:
         """All rows of the buckets that hold the selected values."""
         table = self._table(name)
         self._store.manifests.require_readable(self.version)

@@ -8,16 +8,30 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from gradeflow.operators.joins import lookup
 from gradeflow.schemas import ID, schema_of
+from gradeflow.sources.buckets import Vicinity, finest_bucket
 from gradeflow.sources.feed import DecodedFeed
 from gradeflow.sources.store import Draft
 from gradeflow.sources.workspace import Tally
 
 DELIVERY_KEY = ("payload_id", "delivery")
 
-_LEDGER = schema_of(payload_id=ID, delivery=schema_of(arrival_no=ID, digest=ID))
+_LEDGER = schema_of(payload_id=ID, delivery=schema_of(arrival_no=ID, digest=ID, home=IntegerType()))
+
+
+class Revoked(NamedTuple):
+    """The deliveries that no longer count.
+
+    Attributes:
+        deliveries: their `DELIVERY_KEY`, with the ``arrival_no`` that takes their place.
+        students: where their rows lie. The delivery that replaces one may name another student.
+    """
+
+    deliveries: DataFrame
+    students: Vicinity
 
 
 class Admission(NamedTuple):
@@ -25,18 +39,22 @@ class Admission(NamedTuple):
 
     Attributes:
         items: the typed items of the deliveries that count from now on.
-        revoked: the `DELIVERY_KEY` of those that no longer do, with the ``arrival_no`` that takes
-            their place; ``None`` if there are none, as is usual.
+        revoked: those that no longer do; ``None`` if there are none, as is usual.
     """
 
     items: DataFrame
-    revoked: DataFrame | None
+    revoked: Revoked | None
 
 
 def with_delivery(payloads: DataFrame) -> DataFrame:
-    """Add ``delivery``, which orders a document's deliveries. Without numbers, content decides."""
+    """Add ``delivery``, which orders a document's deliveries. Without numbers, content decides.
+
+    Its ``home`` is the student's bucket and not their id, so a ledger of deliveries leads to their
+    rows but has none that an erasure would have to remove.
+    """
     digest = F.xxhash64("id_aluno", "body").alias("digest")
-    return payloads.withColumn("delivery", F.struct("arrival_no", digest))
+    home = finest_bucket("id_aluno").alias("home")
+    return payloads.withColumn("delivery", F.struct("arrival_no", digest, home))
 
 
 def admit(draft: Draft, ledger: str, batch: DecodedFeed) -> Admission:
@@ -48,10 +66,12 @@ def admit(draft: Draft, ledger: str, batch: DecodedFeed) -> Admission:
     firsts = firsts.agg(F.min("delivery").alias("delivery"), F.min("earlier").alias("earlier"))
     firsts = firsts.withColumn("is_new", ~F.col("delivery").eqNullSafe(F.col("earlier")))
     revokes = F.col("delivery") != F.col("earlier")
-    tally = Tally(revokes=F.bool_or(revokes))
+    tally = Tally(homes=F.collect_set(F.when(revokes, F.col("earlier.home"))))
     firsts = draft.overwrite(ledger, tally.on(firsts), batch.payloads)
     items = lookup(batch.items, firsts.where("is_new").select(*DELIVERY_KEY), DELIVERY_KEY, "semi")
+    if not tally["homes"]:
+        return Admission(items, None)
     revoked = firsts.where(revokes).select(
         "payload_id", "delivery.arrival_no", F.col("earlier").alias("delivery")
     )
-    return Admission(items, revoked if tally["revokes"] else None)
+    return Admission(items, Revoked(revoked, Vicinity("id_aluno", tally["homes"])))

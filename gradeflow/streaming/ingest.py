@@ -26,7 +26,7 @@ from gradeflow.sources import feed, sheets
 from gradeflow.sources.buckets import Selection
 from gradeflow.sources.store import Draft, Store
 from gradeflow.sources.workspace import materialize
-from gradeflow.streaming.deliveries import DELIVERY_KEY, admit, with_delivery
+from gradeflow.streaming.deliveries import DELIVERY_KEY, Revoked, admit, with_delivery
 from gradeflow.streaming.edits import CorrectionsInForce, KeptReport, was_saved
 from gradeflow.streaming.precedence import STANDING_CORRECTIONS, merge_newer, take_back
 from gradeflow.streaming.sink import publish_batches, publish_item_batches
@@ -46,9 +46,10 @@ def ingest_stream(
     """Load documents as they arrive in the feed folder, in any order and any number of times.
 
     Of the deliveries of one ``payload_id``, the usable one with the lowest ``arrival_no`` counts,
-    even if it is read after another. The job keeps all items in ``delivered_items``, so that it can
-    then take the other back. Sections, assessments and weights end as after one load of the
-    documents that count, whatever ``max_files`` is.
+    even if it is read after another. The job keeps all items in ``delivered_items``, bucketed by
+    student, so that it can then take the other back from that student's bucket alone. Sections,
+    assessments and weights end as after one load of the documents that count, whatever
+    ``max_files`` is.
     """
     reader = store.spark.readStream
     if max_files:
@@ -97,7 +98,7 @@ def ingest_items(
 def _apply_payloads(draft: Draft, payloads: DataFrame, inputs: load.Inputs) -> None:
     def keep(rows: DataFrame) -> DataFrame:
         lasting = rows.select(*feed.PAYLOAD_LAYOUT.schema.names, "delivery", "sent")
-        draft.create(DELIVERED_ITEMS, lasting.schema)
+        draft.create(DELIVERED_ITEMS, lasting.schema, bucket_by="id_aluno")
         return draft.append(DELIVERED_ITEMS, rows)
 
     known_files = draft.read(load.FEED_FILES) if load.FEED_FILES in draft else None
@@ -105,7 +106,7 @@ def _apply_payloads(draft: Draft, payloads: DataFrame, inputs: load.Inputs) -> N
     batch, now = feed.DecodedFeed.of(payloads, keep), _now()
     items, revoked = admit(draft, COUNTED_PAYLOADS, batch)
     if revoked is not None:
-        _revoke(draft, revoked.select(*DELIVERY_KEY), now)
+        _revoke(draft, revoked, now)
 
     def list_rejected_cells() -> None:
         cells = rejected_cells(items.where("rejected"), feed.PAYLOAD_LAYOUT).distinct()
@@ -121,16 +122,23 @@ def _apply_payloads(draft: Draft, payloads: DataFrame, inputs: load.Inputs) -> N
     )
 
 
-def _revoke(draft: Draft, deliveries: DataFrame, at: datetime) -> None:
+def _revoke(draft: Draft, revoked: Revoked, at: datetime) -> None:
     """Take back the rows and the rejected cells of deliveries that no longer count."""
-    items = draft.read(DELIVERED_ITEMS).dropna(subset="pos").select("*", feed.payload_arrival())
-    standing = lookup(items, draft.read(COUNTED_PAYLOADS), DELIVERY_KEY, "semi")
+    deliveries = revoked.deliveries.select(*DELIVERY_KEY)
+    nearby = draft.read_around(DELIVERED_ITEMS, revoked.students)
+    nearby = nearby.dropna(subset="pos").select("*", feed.payload_arrival())
+    gone = materialize(lookup(nearby, deliveries, DELIVERY_KEY, "semi"))
+    students = Selection(gone)
+    theirs = students.narrow(nearby)
+    counted = draft.read_around(COUNTED_PAYLOADS, Selection(theirs, "payload_id"))
+    standing = lookup(theirs, counted, DELIVERY_KEY, "semi")
+
     source = F.lit(feed.PAYLOAD_LAYOUT.name).alias("source_table")
     records = deliveries.select(F.col("payload_id").alias("record_id"), source)
     no_cells = draft.read(load.REJECTED_CELLS).limit(0)
     concurrently(
         draft.spark,
-        partial(take_back, draft, lookup(items, deliveries, DELIVERY_KEY, "semi"), standing, at),
+        partial(take_back, draft, gone, standing, students, at),
         partial(draft.merge, load.REJECTED_CELLS, no_cells, records.columns, records),
     )
 

@@ -63,21 +63,21 @@ def merge_newer(
     if undoable and tally["has_firsts"]:
         firsts = holders.where("is_first").select(*_SLOT)
         displaced = lookup(_claims(stored), firsts, _SLOT, "semi")
-        writes.append(partial(draft.append, DISPLACED_ROWS, displaced))
+        writes.append(partial(draft.append, DISPLACED_ROWS, displaced, "id_aluno"))
     concurrently(draft.spark, *writes)
 
 
-def take_back(draft: Draft, revoked: DataFrame, standing: DataFrame, at: datetime) -> None:
+def take_back(
+    draft: Draft, revoked: DataFrame, standing: DataFrame, students: Selection, at: datetime
+) -> None:
     """Make the tables what they would be had the ``revoked`` items never been merged.
 
-    ``standing`` has all items that do count. The alert history is never rewritten: a grade that
-    changes back is alerted like any other change.
+    They are items of ``students``, and ``standing`` has all of theirs that do count. The alert
+    history is never rewritten: a grade that changes back is alerted like any other change.
     """
-    revoked = materialize(revoked)
-    students = Selection(revoked)
     claims = _claims(dict.fromkeys(_KEYS, revoked)).withColumn("arrival", F.col("item.arrival"))
     held = lookup(claims, draft.read(LAST_ARRIVALS, students), [*_SLOT, "arrival"], "semi")
-    heirs = _claims(dict.fromkeys(_KEYS, students.narrow(standing)))
+    heirs = _claims(dict.fromkeys(_KEYS, standing))
     heirs = heirs.groupBy(*_SLOT).agg(F.max("item").alias("heir"))
     freed = lookup(lookup(held, heirs, _SLOT, "left"), _corrected(draft, students), _SLOT, "left")
     freed = materialize(freed)

@@ -14,7 +14,7 @@ from gradeflow.session import concurrently
 from gradeflow.sources.feed import DecodedFeed
 from gradeflow.sources.store import Draft, Store
 from gradeflow.sources.workspace import materialize
-from gradeflow.streaming.deliveries import admit, with_delivery
+from gradeflow.streaming.deliveries import Revoked, admit, with_delivery
 from gradeflow.streaming.sink import publish_batches
 
 ALERT_LOG = "alert_log"
@@ -56,7 +56,7 @@ def _log_changes(draft: Draft, arrivals: DataFrame) -> None:
     batch, _ = concurrently(draft.spark, decode, start_from_store)
     items, revoked = admit(draft, ALERTED_PAYLOADS, batch)
     if revoked is not None:
-        _revoke(draft, revoked.drop("delivery"))
+        _revoke(draft, revoked)
     earlier = draft.read_around(DOCUMENT_READINGS, batch.students)
     readings = latest(items.where(fully_keyed(ASSESSMENT_KEY)), _READING_KEY, ["pos"])
     readings = draft.append(DOCUMENT_READINGS, readings.select(*earlier.columns, "arrival_no"))
@@ -64,9 +64,11 @@ def _log_changes(draft: Draft, arrivals: DataFrame) -> None:
     draft.append(ALERT_LOG, alert_changelog(earlier, readings))
 
 
-def _revoke(draft: Draft, revoked: DataFrame) -> None:
+def _revoke(draft: Draft, revoked: Revoked) -> None:
     """Removing readings changes the opposite of what adding them to the rest would."""
-    gone = materialize(lookup(draft.read(DOCUMENT_READINGS), revoked, ["payload_id"]))
+    nearby = draft.read_around(DOCUMENT_READINGS, revoked.students)
+    gone = materialize(lookup(nearby, revoked.deliveries.drop("delivery"), ["payload_id"]))
     draft.merge(DOCUMENT_READINGS, gone.limit(0), _READING_KEY, replacing=gone)
-    rest = with_keys_of(draft.read(DOCUMENT_READINGS), gone, ASSESSMENT_KEY)
+    remaining = draft.read_around(DOCUMENT_READINGS, revoked.students)
+    rest = with_keys_of(remaining, gone, ASSESSMENT_KEY)
     draft.append(ALERT_LOG, alert_changelog(rest, gone).withColumn("delta", -F.col("delta")))

@@ -21,7 +21,7 @@ from gradeflow.sources import workspace
 from gradeflow.sources.buckets import BUCKET_BYTES
 from gradeflow.sources.sheets import UnreadableSheetError
 from gradeflow.sources.store import Draft, Store
-from gradeflow.streaming.ingest import ingest_stream
+from gradeflow.streaming.ingest import DELIVERED_ITEMS, ingest_stream
 from tests.inbox import document, graded
 from tests.support import fill_store, gradebook, values
 
@@ -265,6 +265,33 @@ def test_a_document_can_be_taken_back_twice_and_corrections_stay(store, inbox, t
         assert values(store.read("materias"), "id_aluno") == [(student,)]
 
 
+def test_a_take_back_reads_only_the_bucket_of_the_revoked_student(
+    spark, store, inbox, tmp_path, monkeypatch
+):
+    items, read_around, rows_read = [graded("P1", 4), graded(None, 5)], Draft.read_around, []
+
+    def counting(draft, name, selection):
+        rows = read_around(draft, name, selection)
+        if name == DELIVERED_ITEMS:
+            rows_read.append(rows.count())
+        return rows
+
+    inbox.deliver_text("\n".join(delivery(n, n, *items, student=n) for n in range(1, 201)))
+    stream_deliveries(store, inbox, tmp_path)
+    size = sum(folder.size() for folder in store.snapshot().locations_of(DELIVERED_ITEMS))
+    with settings(spark, {BUCKET_BYTES: size // 3}):
+        inbox.deliver_text(delivery(201, -1, graded("P1", 2), student=7))
+        stream_deliveries(store, inbox, tmp_path)
+    monkeypatch.setattr(Draft, "read_around", counting)
+    inbox.deliver_text(delivery(0, 7, graded("P1", 9), student=999))
+    stream_deliveries(store, inbox, tmp_path)
+
+    assert 0 < sum(rows_read) < 150
+    stored = values(store.read("avaliacoes"), "id_aluno", "prova", "nota_obtida")
+    assert [row for row in stored if row[0] in (7, 999)] == [(7, "P1", 2), (999, "P1", 9)]
+    assert len(stored) == 400
+
+
 def test_a_batch_of_one_item_takes_at_most_twenty_jobs(spark, store, inbox, tmp_path):
     inbox.correct(("T1", 5))
     for label in ("P1", "P2"):
