@@ -4,7 +4,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gradeflow.analytics import repairs
+from gradeflow.analytics import deliveries, repairs
 from gradeflow.analytics.profile import describe_tables
 from gradeflow.analytics.structure import schema_drift
 from gradeflow.plans import erasure, updates
@@ -47,6 +47,16 @@ def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return schema_drift(sources)
 
 
+def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each delivery counts, repeats or contradicts the one that does, or is unusable."""
+    return deliveries.delivery_audit(table(spark, data_dir, "feed_arrivals"))
+
+
+def resend_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that never came whole, or came in versions that disagree."""
+    return deliveries.resend_requests(delivery_audit(spark, data_dir))
+
+
 def coerce_feed_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered items, typed and once each, flagged where a number could not be read."""
     return feed.distinct_items(table(spark, data_dir, "feed_items"))
