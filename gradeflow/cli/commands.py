@@ -109,10 +109,16 @@ def export_command(spark: SparkSession, options: argparse.Namespace) -> None:
     """Export the grade sheet and print where the files lie."""
     book = scoring_gradebook(Store(spark, options.store).snapshot(), options.scheme)
     export = Export(spark, options.to, options.backstage)
-    export_sheet(book, export, options.formats, options.by_course)
+    export_sheet(book, export, options.formats, options.by_course, options.seal)
     print(*export.folders().values(), sep="\n")
 
 
+def verify_command(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Fail unless the files of a sealed export still hold exactly the rows that were written."""
+    Export(spark, options.to, options.backstage).verify()
+    log.info("%s is whole", options.to)
+
+
 def workbook_command(spark: SparkSession, options: argparse.Namespace) -> None:
     """Save one student's grade sheet as a spreadsheet file."""
     book = scoring_gradebook(Store(spark, options.store).snapshot(), options.scheme)

@@ -54,10 +54,13 @@ def build_parser() -> argparse.ArgumentParser:
     report = add(commands.report_command, _store_options, _scheme_options, _display_options)
     report.add_argument("--student", type=int, help="show this student only and store nothing")
 
-    export = add(commands.export_command, _store_options, _scheme_options, _export_options)
+    place = (_export_options, _backstage_options)
+    export = add(commands.export_command, _store_options, _scheme_options, *place)
     export.add_argument("--formats", nargs="+", choices=FORMATS, default=["csv"])
     export.add_argument("--by-course", action="store_true", help="write one folder per course")
-    export.add_argument("--backstage", help="where new and old editions lie; beside it by default")
+    export.add_argument("--seal", action="store_true", help="read the files back before publishing")
+
+    add(commands.verify_command, *place)
 
     workbook = add(commands.workbook_command, _store_options, _scheme_options)
     workbook.add_argument("--student", type=int, default=DEFAULT_STUDENT)
@@ -127,6 +130,10 @@ def _export_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--to", required=True, help="the folder of the export")
 
 
+def _backstage_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--backstage", help="where new and old editions lie; beside it by default")
+
+
 def _model_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--dry-run", action="store_true", help="ask no model, only rehearse")
     parser.add_argument("--concurrency", type=int, help="the most model calls at once")

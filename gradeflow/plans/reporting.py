@@ -57,11 +57,15 @@ def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def export_sheet(
-    book: Gradebook, export: Export, formats: Sequence[str] = ("csv",), by_course: bool = False
+    book: Gradebook,
+    export: Export,
+    formats: Sequence[str] = ("csv",),
+    by_course: bool = False,
+    seal: bool = False,
 ) -> None:
     """Publish the grade sheet under its display headers, optionally a folder per course."""
     split_by = display_headers(book.scheme)["codigo"] if by_course else None
-    export.publish(label_columns(detail_report(book), book.scheme), formats, split_by)
+    export.publish(label_columns(detail_report(book), book.scheme), formats, split_by, seal)
 
 
 def read_exported_sheet(

@@ -32,6 +32,10 @@ _READABLE_CHARACTERS = 40
 _WRITE_ID = re.compile(r"part-\d+-([0-9a-f-]{36})")
 
 
+class DamagedExportError(OSError):
+    """The files of an edition do not read back as the report that was written."""
+
+
 class Export:
     """A folder that holds the current edition of a report, at the fixed path ``<root>/<format>``.
 
@@ -55,13 +59,21 @@ class Export:
         self._own_writes: set[str] = set()
 
     def publish(
-        self, report: DataFrame, formats: Sequence[str] = ("csv",), split_by: str | None = None
+        self,
+        report: DataFrame,
+        formats: Sequence[str] = ("csv",),
+        split_by: str | None = None,
+        seal: bool = False,
     ) -> None:
         """Write ``report`` in each format, optionally with a subfolder per value of a column.
 
         Rows are spread by range over subfolder and content, so a large subfolder is written by
         many tasks and a small one gets a single file. If an earlier run was killed while it
         switched editions, its switch is finished first.
+
+        To ``seal`` an edition is to read it back while it is still backstage. If any format differs
+        from the report, a `DamagedExportError` leaves the earlier edition in force. Otherwise the
+        report's checksum is recorded, so that `verify` can repeat the test at any time.
         """
         if not formats or not set(formats) <= set(FORMATS):
             raise ValueError(f"formats must be among {FORMATS}, not {tuple(formats)}")
@@ -70,6 +82,7 @@ class Export:
             version = self._switch(version)
         staged = NewFolder(self._spark, str(self._editions), "next")
         try:
+            report = materialize(report) if seal else report
             _write(report, staged, formats, split_by)
             samples = (next((staged / name).all_files(), "") for name in formats)
             edition = {
@@ -78,6 +91,9 @@ class Export:
                 "formats": {name: (staged / name).extent() for name in formats},
                 "writes": sorted(filter(None, map(_write_id, samples))),
             }
+            if seal:
+                edition["checksum"] = _checksum(report)
+                self._verify(staged, edition)
             self._own_writes.update(edition["writes"])
             self._switch(self._manifests.publish(version, {"editions": {"next": edition}}))
         finally:
@@ -101,6 +117,27 @@ class Export:
         edition = self._current()
         if file_format not in edition.get("formats", []):
             raise FileNotFoundError(f"{self._root} holds no {file_format} export")
+        return self._scan(self._root, file_format, edition)
+
+    def verify(self) -> None:
+        """Raise `DamagedExportError` if rows of a sealed edition were lost, added or changed."""
+        edition = self._current()
+        if "checksum" not in edition:
+            raise FileNotFoundError(f"{self._root} holds no sealed export")
+        self._verify(self._root, edition)
+
+    def _verify(self, folder: Location, edition: dict) -> None:
+        def is_whole(name: str) -> bool:
+            if not (folder / name).exists():
+                return False
+            return _checksum(self._scan(folder, name, edition)) == edition["checksum"]
+
+        names = list(edition["formats"])
+        verdicts = concurrently(self._spark, *(partial(is_whole, name) for name in names))
+        if damaged := [name for name, whole in zip(names, verdicts, strict=True) if not whole]:
+            raise DamagedExportError(f"{folder} differs from the report in: {', '.join(damaged)}")
+
+    def _scan(self, folder: Location, file_format: str, edition: dict) -> DataFrame:
         reader = self._spark.read.format(file_format).options(**_OPTIONS[file_format])
         if file_format == "csv":
             # A bare empty cell is null regardless. A marker that occurs nowhere leaves "" as text.
@@ -108,7 +145,7 @@ class Export:
         reader = reader.schema(StructType.fromJson(edition["schema"]))
         # By default Spark would start one task per subfolder just to list it.
         with settings(self._spark, {_LISTING_TASKS: self._spark.sparkContext.defaultParallelism}):
-            return reader.load(literal_path(self.path(file_format)), recursiveFileLookup=True)
+            return reader.load(literal_path(str(folder / file_format)), recursiveFileLookup=True)
 
     def _current(self) -> dict:
         return self._manifests.current().section("editions").get("current", {})
@@ -184,6 +221,13 @@ def _write(
     concurrently(spark, *(partial(write, name) for name in formats))
 
 
+def _checksum(rows: DataFrame) -> str:
+    """The count of the rows and the sum of their hashes, which is the same in any order."""
+    hashes = F.xxhash64(F.to_json(F.struct("*"), {"timeZone": "UTC"})).cast("decimal(28)")
+    count, total = rows.agg(F.count("*"), F.sum(hashes)).first()
+    return f"{count}:{total or 0}"
+
+
 def _write_id(file: str) -> str | None:
     found = _WRITE_ID.search(file)
     return found[1] if found else None

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from gradeflow.plans.reporting import export_sheet
 from gradeflow.schemas import ID, TEXT, schema_of
-from gradeflow.sources.exports import FORMATS, Export
+from gradeflow.sources import exports
+from gradeflow.sources.exports import FORMATS, DamagedExportError, Export
 from gradeflow.sources.files import Location
 from tests.awkward import CODES, NAMES
 from tests.support import frame, gradebook, values
@@ -142,6 +143,34 @@ def test_a_failed_export_leaves_the_earlier_one_in_force(spark, tmp_path):
         export.read("json")
 
 
+def test_a_sealed_edition_shows_later_runs_which_formats_have_changed(spark, tmp_path):
+    root = tmp_path / "sheet"
+    rows = report(spark, ["A", "", None], NAMES)
+    Export(spark, str(root)).publish(rows, FORMATS, "code", seal=True)
+    Export(spark, str(root)).verify()
+    next(root.glob("csv/folder=A/*.csv")).unlink()
+    shutil.copy(next(root.glob("json/folder=A/*.json")), root / "json/again.json")
+    with pytest.raises(DamagedExportError, match="in: csv, json$"):
+        Export(spark, str(root)).verify()
+
+
+def test_an_edition_that_reads_back_wrong_is_never_published(spark, tmp_path, monkeypatch):
+    export, write = Export(spark, str(tmp_path / "sheet")), exports._write
+    export.publish(report(spark, ["A"]))
+    with pytest.raises(FileNotFoundError, match="no sealed export"):
+        export.verify()
+    monkeypatch.setattr(exports, "_write", lambda rows, *where: write(rows.fillna(""), *where))
+    with pytest.raises(DamagedExportError):
+        export.publish(report(spark, ["B", None]), seal=True)
+    assert (values(export.read(), "code"), export.unused_folders()) == ([("A",)], [])
+
+
+def test_an_empty_report_can_be_sealed(spark, tmp_path):
+    export = Export(spark, str(tmp_path / "sheet"))
+    export.publish(report(spark, []), FORMATS, "code", seal=True)
+    export.verify()
+
+
 def test_the_grade_sheet_has_its_display_headers(spark, tmp_path):
     export = Export(spark, str(tmp_path))
     export_sheet(gradebook(spark, [{"grades": {"P1": 7}}], [("C", [1])]), export)
