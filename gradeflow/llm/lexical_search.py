@@ -95,6 +95,12 @@ def build_lexical_index(docs: DataFrame, segment_bytes: int = 16 << 20) -> Lexic
     return LexicalIndex(materialize(texts.mapInArrow(index, from_arrow_schema(_INDEX_ROW))))
 
 
+def each_term() -> Column:
+    """A row with a ``term`` for every term of the column ``text``, repeats included."""
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    return F.explode(F.regexp_extract_all(lowered, F.lit(TERM), 0)).alias("term")
+
+
 def rank_documents(
     index: LexicalIndex,
     items: DataFrame,
@@ -115,9 +121,7 @@ def rank_documents(
         raise ValueError("k must be at least 1")
     queries = items.select("item_id", whole_text()).distinct()
     queries = materialize(queries.withColumn("query", F.monotonically_increasing_id()))
-    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    terms = F.explode(F.regexp_extract_all(lowered, F.lit(TERM), 0)).alias("term")
-    asked = materialize(queries.select("query", terms).groupBy("query", "term").count())
+    asked = materialize(queries.select("query", each_term()).groupBy("query", "term").count())
 
     segments = materialize(index.segments)
     lengths = segments.select(F.explode("lengths").alias("length")).where(F.col("length") > 0)

@@ -10,11 +10,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from gradeflow import session
 from gradeflow.llm import queries
 from gradeflow.llm.kernels.arrays import bounds_of
 from gradeflow.llm.kernels.interval_search import ImpactLists, best_documents
 from gradeflow.llm.lexical_search import TERM, LexicalIndex, build_lexical_index, rank_documents
 from gradeflow.llm.sql import TEN_BEST_DOCUMENTS_BY_BM25
+from gradeflow.llm.stored_index import POSTING_LISTS, index_around, index_batch, search_index
+from gradeflow.sources.buckets import BUCKET_BYTES
 from tests.llm.support import documents, given_rows, prose
 from tests.support import given_tables, values
 
@@ -114,6 +117,23 @@ def test_odd_documents_and_items_in_many_segments_and_blocks(spark, tmp_path):
     assert Counter(values(found)) == brute_force(rows, items, k=3)
 
 
+def test_an_index_grown_by_batches_ranks_like_one_built_at_once(spark, store):
+    batches = {
+        "first": [(number, prose(number % 20, 60)) for number in range(40)],
+        "empty": [],
+        "odd": [(None, prose(3, 9)), (3, prose(3, 60)), (50, None), (51, ""), (52, prose(4, 9000))],
+    }
+    items = [(1, prose(3, 2)), (2, None)]
+    with session.settings(spark, {BUCKET_BYTES: 5000}):
+        index_batch(store, documents(spark, batches["first"]), "first")
+    for name, rows in batches.items():
+        snapshot = index_batch(store, documents(spark, rows), name)
+    expected = brute_force([row for rows in batches.values() for row in rows], items)
+    assert Counter(values(search_index(store, items_of(spark, items)))) == expected != Counter()
+    opened = index_around(snapshot, items_of(spark, [(1, prose(3, 1))])).lists
+    assert 0 < opened.count() < snapshot.read(POSTING_LISTS).count() / 3
+
+
 def test_more_documents_than_one_segment_can_name(spark):
     docs = spark.range(70_000, numPartitions=1).selectExpr("id AS doc_id", "'w' || id AS text")
     found = rank_documents(build_lexical_index(docs), items_of(spark, [(1, "w3 w69999 w69999")]))
