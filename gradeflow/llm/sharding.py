@@ -121,5 +121,19 @@ def write_shards(
     ordered.write.partitionBy("shard", "part").parquet(path)
 
 
+def stretch_of(
+    written: DataFrame, start: int, stop: int, shards: int, file_rows: int = 100_000
+) -> DataFrame:
+    """The rows of ``written`` shards from place ``start`` of the shuffled order to ``stop - 1``.
+
+    Places go round the shards, so a run that has seen ``n`` rows resumes at ``n``, with any number
+    of readers. Only the parts that hold the stretch are scanned; beyond the last row there is
+    nothing. ``shards`` and ``file_rows`` are those that `write_shards` was given.
+    """
+    first_part, last_part = (place // shards // file_rows for place in (start, stop - 1))
+    parts = written.where(F.col("part").between(first_part, last_part))
+    return parts.where((F.col("slot") * shards + F.col("shard")).between(start, stop - 1))
+
+
 def _quotient(value: Column, divisor: int) -> Column:
     return F.call_function("div", value, F.lit(divisor).cast("long"))

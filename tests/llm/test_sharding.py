@@ -1,7 +1,9 @@
 """The shuffle is a permutation that can be undone, and the shards are even and gapless."""
 
+import re
 import zlib
 from collections import Counter
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -9,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gradeflow.llm import queries
-from gradeflow.llm.sharding import Permutation, assign_shards, row_at, write_shards
+from gradeflow.llm.sharding import Permutation, assign_shards, row_at, stretch_of, write_shards
 from tests.llm.support import documents, given_rows, prose
 from tests.support import final_plan, given_tables, values
 
@@ -63,6 +65,17 @@ def test_written_shards_hold_every_document_in_the_file_of_its_slot(spark, tmp_p
     assert written == Counter(rows)
 
 
+def test_a_resumed_run_sees_every_row_once_and_scans_only_the_parts_it_needs(spark, tmp_path):
+    rows, path = [(number, None) for number in range(50)], str(tmp_path / "shards")
+    write_shards(documents(spark, rows), path, shards=3, file_rows=4)
+    written = spark.read.parquet(path)
+    stretches = [stretch_of(written, *ends, 3, 4) for ends in pairwise([0, 13, 13, 24, 99])]
+    seen = [values(stretch, "doc_id", "text") for stretch in stretches]
+    assert list(map(len, seen)) == [13, 0, 11, 26]
+    assert sorted(chain.from_iterable(seen)) == rows
+    assert re.search(r"PartitionFilters: [^\]]*>= 1\)[^\]]*<= 1\)", final_plan(stretches[2]))
+
+
 def test_the_document_in_any_slot_can_be_computed(spark):
     rows = sorted(given_rows("documents", "doc_id", "text"))
     placed = queries.shuffled_shards(spark, given_tables("sf0.001"))
