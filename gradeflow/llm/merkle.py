@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -145,6 +146,33 @@ def audit(manifest: Manifest, docs: DataFrame) -> DataFrame:
     return rows.withColumn("verified", (F.col("folded_root") == F.col("root")).eqNullSafe(True))
 
 
+def broken_links(manifest: Manifest) -> DataFrame:
+    """Hold a manifest against itself, which tells damage to it from damage to the dataset.
+
+    Returns the ``part``, ``level``, ``tree`` and ``subtree`` of each stored subtree that does not
+    hash to the node stored above it, or of which one of the two is missing. If there are none, all
+    stored digests lead to the root. No document is read, and a digest per subtree is shuffled.
+    """
+    stride, languages, top = manifest.stride, manifest.language_levels, manifest.top_levels
+
+    def nodes_of(level: DataFrame) -> DataFrame:
+        return level.select("tree", F.inline("nodes")).select("tree", "position", "digest")
+
+    def broken(level: DataFrame, above: DataFrame) -> DataFrame:
+        regrown = F.col(f"height_{stride}")[0].alias("regrown")
+        tops = _with_interior(level, stride).select(*_SUBTREE, regrown)
+        paired = tops.join(above.toDF(*_SUBTREE, "stored"), _SUBTREE, "full")
+        return paired.where(~F.col("regrown").eqNullSafe(F.col("stored"))).select(*_SUBTREE)
+
+    subroots = top[0].select(F.inline("nodes")).select("order", F.lit(0), "digest")
+    root = subroots.sparkSession.range(1).select(F.lit(""), "id", F.lit(manifest.root))
+    links = []
+    for part, levels, crown in (("languages", languages, subroots), ("top", top, root)):
+        for number, found in enumerate(map(broken, levels, [*map(nodes_of, levels[1:]), crown])):
+            links.append(found.select(F.lit(part), F.lit(number * stride), *_SUBTREE))
+    return reduce(DataFrame.union, links).toDF("part", "level", *_SUBTREE)
+
+
 def fold_proof(leaf: Column, proof: Column) -> Column:
     """The root to which a proof leads from ``leaf``; the manifest's only if the leaf is genuine."""
     return F.aggregate(

@@ -2,11 +2,19 @@
 
 import hashlib
 from collections import defaultdict
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
-from gradeflow.llm.merkle import Manifest, audit, build_manifest, fold_proof, inclusion_proofs
+from gradeflow.llm.merkle import (
+    Manifest,
+    audit,
+    broken_links,
+    build_manifest,
+    fold_proof,
+    inclusion_proofs,
+)
 from tests.llm.support import CLASHING, prose
 from tests.support import values
 
@@ -100,8 +108,23 @@ def test_an_audit_fails_changed_missing_and_added_rows_and_no_others(spark):
     ]
 
 
+def test_damage_to_the_manifest_itself_is_traced_to_its_subtrees(spark):
+    manifest = build_manifest(dataset(spark, ODD_ROWS), stride=3)
+    assert values(broken_links(manifest)) == []
+    lowest, upper = manifest.language_levels
+    swapped = F.when(F.expr("tree = ':en' AND subtree = 2"), F.reverse("nodes"))
+    lowest = lowest.withColumn("nodes", F.coalesce(swapped, "nodes"))
+    lowest = lowest.where("tree != ':de' OR subtree != 1")
+    assert values(broken_links(replace(manifest, root="0", language_levels=[lowest, upper]))) == [
+        ("languages", 0, ":de", 1),
+        ("languages", 0, ":en", 2),
+        ("top", 0, "", 0),
+    ]
+
+
 def test_an_empty_table_has_no_root_and_no_proofs(spark):
     empty = dataset(spark, [])
     manifest = build_manifest(empty)
     assert manifest.root is None
     assert inclusion_proofs(manifest).count() == audit(manifest, empty).count() == 0
+    assert values(broken_links(manifest)) == []
