@@ -8,6 +8,7 @@ from functools import partial
 from itertools import islice
 from pathlib import PurePosixPath
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -120,7 +121,7 @@ class Export:
         return self._scan(self._root, file_format, edition)
 
     def verify(self) -> None:
-        """Raise `DamagedExportError` if rows of a sealed edition were lost, added or changed."""
+        """Raise `DamagedExportError` unless a sealed edition still reads as exactly its rows."""
         edition = self._current()
         if "checksum" not in edition:
             raise FileNotFoundError(f"{self._root} holds no sealed export")
@@ -130,7 +131,12 @@ class Export:
         def is_whole(name: str) -> bool:
             if not (folder / name).exists():
                 return False
-            return _checksum(self._scan(folder, name, edition)) == edition["checksum"]
+            try:
+                return _checksum(self._scan(folder, name, edition)) == edition["checksum"]
+            except Py4JJavaError as error:
+                if "FAILED_READ_FILE" not in str(error):
+                    raise
+                return False
 
         names = list(edition["formats"])
         verdicts = concurrently(self._spark, *(partial(is_whole, name) for name in names))

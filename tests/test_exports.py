@@ -152,6 +152,9 @@ def test_a_sealed_edition_shows_later_runs_which_formats_have_changed(spark, tmp
     shutil.copy(next(root.glob("json/folder=A/*.json")), root / "json/again.json")
     with pytest.raises(DamagedExportError, match="in: csv, json$"):
         Export(spark, str(root)).verify()
+    next(root.glob("parquet/folder=A/*.parquet")).write_text("damage made up for the test")
+    with pytest.raises(DamagedExportError, match="in: csv, json, parquet$"):
+        Export(spark, str(root)).verify()
 
 
 def test_an_edition_that_reads_back_wrong_is_never_published(spark, tmp_path, monkeypatch):
