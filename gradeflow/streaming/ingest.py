@@ -127,7 +127,8 @@ def _revoke(draft: Draft, revoked: Revoked, at: datetime) -> None:
     deliveries = revoked.deliveries.select(*DELIVERY_KEY)
     nearby = draft.read_around(DELIVERED_ITEMS, revoked.students)
     nearby = nearby.dropna(subset="pos").select("*", feed.payload_arrival())
-    gone = materialize(lookup(nearby, deliveries, DELIVERY_KEY, "semi"))
+    # A delivery that was read twice has counted once, and so must be taken back once.
+    gone = materialize(lookup(nearby, deliveries, DELIVERY_KEY, "semi").distinct())
     students = Selection(gone)
     theirs = students.narrow(nearby)
     counted = draft.read_around(COUNTED_PAYLOADS, Selection(theirs, "payload_id"))

@@ -1,10 +1,13 @@
 """Input files for tests of the load."""
 
 import json
+from dataclasses import replace
 from pathlib import Path
 
 from gradeflow.plans.load import Inputs
 from gradeflow.schemas import ASSESSMENTS, WEIGHTS
+from gradeflow.sources.store import Store
+from gradeflow.streaming.ingest import ingest_stream
 
 
 class Inbox:
@@ -43,3 +46,17 @@ def document(*items: dict) -> str:
 def graded(label: str | None, grade: object) -> dict:
     """A feed item with a label and a grade."""
     return {"PROVA": label, "NOTA": grade}
+
+
+def delivery(number: int | None, payload_id: int, *items: dict, student: int = 1) -> str:
+    """The line in which a relay delivers a `document`."""
+    line = {"arrival_no": number, "payload_id": payload_id, "id_aluno": student}
+    return json.dumps(line | {"body": document(*items)})
+
+
+def stream_deliveries(
+    store: Store, inbox: Inbox, folder: Path, max_files: int | None = None
+) -> None:
+    """Work off the lines that have arrived, keeping the stream's progress in ``folder``."""
+    inputs = replace(inbox.inputs, feed_format="deliveries")
+    ingest_stream(store, inputs, str(folder / "at"), max_files=max_files).awaitTermination()

@@ -22,7 +22,7 @@ from gradeflow.sources.buckets import BUCKET_BYTES
 from gradeflow.sources.sheets import UnreadableSheetError
 from gradeflow.sources.store import Draft, Store
 from gradeflow.streaming.ingest import DELIVERED_ITEMS, ingest_stream
-from tests.inbox import document, graded
+from tests.inbox import delivery, document, graded, stream_deliveries
 from tests.support import fill_store, gradebook, values
 
 
@@ -216,16 +216,6 @@ def test_only_the_first_usable_delivery_of_a_document_counts(store, inbox, tmp_p
     assert values(store.read(QUARANTINED_PAYLOADS), "payload_id") == [(5,)]
 
 
-def delivery(number, payload_id, *items, student=1):
-    line = {"arrival_no": number, "payload_id": payload_id, "id_aluno": student}
-    return json.dumps(line | {"body": document(*items)})
-
-
-def stream_deliveries(store, inbox, tmp_path, max_files=None):
-    inputs = replace(inbox.inputs, feed_format="deliveries")
-    ingest_stream(store, inputs, str(tmp_path / "at"), max_files=max_files).awaitTermination()
-
-
 @pytest.mark.parametrize(("max_files", "bucket_bytes"), [(None, 1 << 30), (1, 1 << 30), (1, 6000)])
 def test_an_earlier_delivery_that_is_read_later_takes_the_other_back(
     spark, store, inbox, tmp_path, max_files, bucket_bytes
@@ -265,6 +255,16 @@ def test_a_document_can_be_taken_back_twice_and_corrections_stay(store, inbox, t
         assert values(store.read("materias"), "id_aluno") == [(student,)]
 
 
+def test_a_delivery_that_was_read_twice_is_taken_back_once(store, inbox, tmp_path):
+    older = delivery(3, 4, graded("P1", 7), graded(None, 4))
+    twice = delivery(2, 5, graded("P1", 4), graded(None, 4))
+    for lines in ([older, twice, twice], [delivery(1, 5, graded("P2", 9))]):
+        inbox.deliver_text("\n".join(lines))
+        stream_deliveries(store, inbox, tmp_path)
+    assert grades(store) == [("P1", 7), ("P2", 9), (None, 4)]
+    assert store.read("materias").count() == 1
+
+
 def test_a_take_back_reads_only_the_bucket_of_the_revoked_student(
     spark, store, inbox, tmp_path, monkeypatch
 ):
