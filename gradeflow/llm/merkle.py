@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradeflow.operators.joins import lookup, with_keys_of
+from gradeflow.operators.joins import lookup, with_keys_of, without_keys_of
 from gradeflow.operators.sequences import SlicedGroups, number_rows
 from gradeflow.sources.files import Location, literal_path
 from gradeflow.sources.workspace import materialize, work_folder
@@ -82,27 +82,50 @@ def build_manifest(
     """
     if stride < 1:
         raise ValueError("the stride must be at least 1")
-    spark = docs.sparkSession
-    path = path or work_folder(spark, "manifest")
-    summary = {"fields": list(fields), "stride": stride, "languages": [], "top": []}
+    return _write_manifest(_leaves_of(docs, fields), path, fields, stride)
 
-    def writer(part: str) -> Callable[[DataFrame], DataFrame]:
-        def write(level: DataFrame) -> DataFrame:
-            name = f"{part}/level-{len(summary[part]) * stride}"
-            summary[part].append(name)
-            level.write.parquet(f"{path}/{name}")
-            return spark.read.schema(level.schema).parquet(literal_path(f"{path}/{name}"))
 
-        return write
+def revise_manifest(
+    manifest: Manifest, docs: DataFrame, removed: DataFrame | None = None, path: str | None = None
+) -> Manifest:
+    """Write the manifest of a dataset's next release, without reading its unchanged documents.
 
-    tree = F.coalesce(F.concat(F.lit(":"), F.col("lang")), F.lit("")).alias("tree")
-    leaves = docs.select(tree, _id_order(), leaf_digest(fields).alias("digest"))
-    subroots = _grow(leaves, stride, writer("languages"))
-    in_one_tree = subroots.select(F.lit("").alias("tree"), F.col("tree").alias("order"), "digest")
-    top = _grow(in_one_tree, stride, writer("top")).first()
-    summary["root"] = top and top.digest
-    (Location(spark, path) / _SUMMARY_FILE).create(json.dumps(summary))
-    return Manifest.read(spark, path)
+    ``docs`` take the place of all rows with their ids, in whatever language, and the rows with a
+    ``doc_id`` of ``removed`` go. Null counts as one id, and unknown or repeated ids do no harm.
+    The other leaves are taken from ``manifest`` on trust, so check its `broken_links` first if in
+    doubt. The result equals `build_manifest` of the whole new release.
+    """
+    fresh = materialize(_leaves_of(docs, manifest.fields))
+    gone = fresh.select("order")
+    if removed is not None:
+        gone = gone.union(removed.select(_id_order()))
+    stored = manifest.language_levels[0].select("tree", F.inline("nodes")).drop("position")
+    leaves = without_keys_of(stored, gone, ["order"]).unionByName(fresh)
+    return _write_manifest(leaves, path, manifest.fields, manifest.stride)
+
+
+def changed_documents(old: Manifest, new: Manifest) -> DataFrame:
+    """What differs between two releases, told from their manifests alone.
+
+    Per ``doc_id`` that differs: ``rows_removed``, ``rows_added``, and the ``change``, which is
+    ``removed``, ``added`` or, for both, ``changed``. Repeated rows count as often as they occur.
+    Lowest subtrees that agree cancel by one digest, and only the others' leaves are shuffled.
+    """
+    if list(old.fields) != list(new.fields):
+        raise ValueError("the manifests vouch for different fields")
+    sides = ((old, -1), (new, 1))
+    signed = (side.language_levels[0].withColumn("sign", F.lit(sign)) for side, sign in sides)
+    subtrees, balance = reduce(DataFrame.unionByName, signed), F.sum("sign").alias("balance")
+    contents = subtrees.groupBy(*_SUBTREE, F.sha2(F.to_json("nodes"), 256)).agg(balance)
+    unequal = materialize(contents.where("balance != 0").select(*_SUBTREE))
+    leaves = with_keys_of(subtrees, unequal, _SUBTREE).select("sign", F.inline("nodes"))
+    moved = leaves.groupBy("order", "digest").agg(balance).where("balance != 0")
+
+    removed, added = (F.sum(F.greatest(F.col("balance") * sign, F.lit(0))) for _, sign in sides)
+    change = F.when(added == 0, "removed").when(removed == 0, "added").otherwise("changed")
+    return moved.groupBy("order.doc_id").agg(
+        removed.alias("rows_removed"), added.alias("rows_added"), change.alias("change")
+    )
 
 
 def inclusion_proofs(manifest: Manifest, wanted: DataFrame | None = None) -> DataFrame:
@@ -185,6 +208,35 @@ def _id_order() -> Column:
     return F.struct(doc_id.isNull().alias("is_null"), doc_id.alias("doc_id")).alias("order")
 
 
+def _leaves_of(docs: DataFrame, fields: Sequence[str]) -> DataFrame:
+    tree = F.coalesce(F.concat(F.lit(":"), F.col("lang")), F.lit("")).alias("tree")
+    return docs.select(tree, _id_order(), leaf_digest(fields).alias("digest"))
+
+
+def _write_manifest(
+    leaves: DataFrame, path: str | None, fields: Sequence[str], stride: int
+) -> Manifest:
+    spark = leaves.sparkSession
+    path = path or work_folder(spark, "manifest")
+    summary = {"fields": list(fields), "stride": stride, "languages": [], "top": []}
+
+    def writer(part: str) -> Callable[[DataFrame], DataFrame]:
+        def write(level: DataFrame) -> DataFrame:
+            name = f"{part}/level-{len(summary[part]) * stride}"
+            summary[part].append(name)
+            level.write.parquet(f"{path}/{name}")
+            return spark.read.schema(level.schema).parquet(literal_path(f"{path}/{name}"))
+
+        return write
+
+    subroots = _grow(leaves, stride, writer("languages"))
+    in_one_tree = subroots.select(F.lit("").alias("tree"), F.col("tree").alias("order"), "digest")
+    top = _grow(in_one_tree, stride, writer("top")).first()
+    summary["root"] = top and top.digest
+    (Location(spark, path) / _SUMMARY_FILE).create(json.dumps(summary))
+    return Manifest.read(spark, path)
+
+
 def _grow(nodes: DataFrame, stride: int, write: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Write every ``stride``-th level of each ``tree``, and return the ``digest`` of its root."""
     # The last part of the order lets any number of equal rows be dealt over many slices.

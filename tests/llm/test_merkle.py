@@ -12,8 +12,10 @@ from gradeflow.llm.merkle import (
     audit,
     broken_links,
     build_manifest,
+    changed_documents,
     fold_proof,
     inclusion_proofs,
+    revise_manifest,
 )
 from tests.llm.support import CLASHING, prose
 from tests.support import values
@@ -122,9 +124,33 @@ def test_damage_to_the_manifest_itself_is_traced_to_its_subtrees(spark):
     ]
 
 
+def test_a_revised_manifest_equals_a_new_one_and_shows_what_changed(spark):
+    old = build_manifest(dataset(spark, ODD_ROWS), stride=3)
+    translated, same, one_copy = (20, "web", "pt", 1, None), ODD_ROWS[3], ODD_ROWS[5]
+    fresh = [translated, same, one_copy, *[(99, None, "de", 0, "")] * 2]
+    removed = spark.sql("SELECT explode(array(2, 2, 777, NULL)) doc_id")
+    new = revise_manifest(old, dataset(spark, fresh), removed)
+    release = [row for row in ODD_ROWS if row[0] not in (2, 3, 5, 20, None)] + fresh
+    assert new.root == brute_force(release)[0][3]
+    assert values(audit(new, dataset(spark, release)), "verified") == [(True,)] * len(release)
+    assert values(changed_documents(old, new)) == [
+        (2, 1, 0, "removed"),
+        (5, 3, 0, "removed"),
+        (20, 1, 1, "changed"),
+        (99, 0, 2, "added"),
+        (None, 1, 0, "removed"),
+    ]
+    assert changed_documents(new, new).isEmpty()
+    with pytest.raises(ValueError, match="different fields"):
+        changed_documents(old, replace(new, fields=["text"]))
+
+
 def test_an_empty_table_has_no_root_and_no_proofs(spark):
     empty = dataset(spark, [])
     manifest = build_manifest(empty)
     assert manifest.root is None
     assert inclusion_proofs(manifest).count() == audit(manifest, empty).count() == 0
     assert values(broken_links(manifest)) == []
+    first = revise_manifest(manifest, dataset(spark, ODD_ROWS[1:2]))
+    assert first.root == leaf_of(ODD_ROWS[1])
+    assert values(changed_documents(manifest, first)) == [(1, 0, 1, "added")]
