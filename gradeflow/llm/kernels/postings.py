@@ -46,6 +46,15 @@ def invert(texts: pa.Array) -> Inverted:
     return Inverted(lengths, coded.dictionary.cast(pa.string()), holders, lists)
 
 
+def thin_out(postings: pa.Array, stays: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """The sizes and the records of posting lists, left with the places for which ``stays``."""
+    data, bounds = utf8_bytes(postings)
+    records = data.view(POSTING)
+    is_kept = stays[records["place"]]
+    holders = np.diff(bounds_of(is_kept)[bounds // POSTING.itemsize])
+    return holders, _cut(records[is_kept].view(np.uint8), holders * POSTING.itemsize)
+
+
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All terms of some texts, one after another, and how many each text has."""
     nothing, space = pa.scalar("", texts.type), pa.scalar(" ", texts.type)

@@ -3,12 +3,16 @@
 Postings hold raw counts, and the corpus' statistics are worked out by each search. So a new batch
 only adds segments, and scores equal those of an index built from all documents at once. The lists
 are bucketed by term, so a few queries open a few buckets, however large the corpus is.
+Documents are taken out again by thinning the lists of their segments, for which no text is needed.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradeflow.llm.corpus import whole_text
+from gradeflow.llm.kernels.postings import thin_out
 from gradeflow.llm.lexical_search import (
     Bm25,
     LexicalIndex,
@@ -16,9 +20,10 @@ from gradeflow.llm.lexical_search import (
     each_term,
     rank_documents,
 )
+from gradeflow.operators.joins import lookup, with_keys_of
 from gradeflow.sources.buckets import Selection
 from gradeflow.sources.store import Snapshot, Store
-from gradeflow.sources.workspace import Tally, short_lived_steps
+from gradeflow.sources.workspace import Tally, materialize, short_lived_steps
 
 SEGMENTS = "index_segments"
 POSTING_LISTS = "posting_lists"
@@ -47,6 +52,30 @@ def index_batch(store: Store, docs: DataFrame, name: str) -> Snapshot:
     return draft.publish()
 
 
+@short_lived_steps()
+def remove_documents(store: Store, removed: DataFrame) -> Snapshot:
+    """Take every document with a ``doc_id`` of ``removed`` out of the index, in one step.
+
+    Searches then score as if those had never been indexed. Unknown, repeated and null ids do no
+    harm, so the call can be repeated. A document's place in its segment is left blank, so only the
+    lists that held it change, and only their buckets are written. A group is one segment.
+    """
+    draft = store.draft()
+    ids = removed.select(F.col("doc_id").cast("long"), F.lit(True).alias("is_gone"))
+    ids, segments = materialize(ids.distinct()), draft.read(SEGMENTS)
+    touched = with_keys_of(_members(segments), ids, ["doc_id"]).select("segment").distinct()
+    if (touched := materialize(touched)).isEmpty():
+        return draft.publish()
+    blanked = _blanked(with_keys_of(segments, touched, ["segment"]), ids)
+    blanked = draft.merge(SEGMENTS, blanked, ["segment"])
+    lists = with_keys_of(draft.read(POSTING_LISTS), touched, ["segment"])
+    paired = blanked.groupBy("segment").cogroup(lists.groupBy("segment"))
+    thinned = materialize(paired.applyInArrow(_thinned_lists, lists.schema))
+    still_held, terms = thinned.where(F.col("holders") > 0), Selection(thinned, "term")
+    draft.merge(POSTING_LISTS, still_held, ["term", "segment"], replacing=thinned, within=terms)
+    return draft.publish()
+
+
 def index_around(snapshot: Snapshot, items: DataFrame) -> LexicalIndex:
     """The part of a stored index that holds everything needed to answer these items."""
     terms = Selection(items.select(whole_text()).select(each_term()), "term")
@@ -57,3 +86,33 @@ def index_around(snapshot: Snapshot, items: DataFrame) -> LexicalIndex:
 def search_index(store: Store, items: DataFrame, k: int = 10, scoring: Bm25 = Bm25()) -> DataFrame:
     """`rank_documents` over all batches that have been published so far."""
     return rank_documents(index_around(store.snapshot(), items), items, k, scoring)
+
+
+def _members(segments: DataFrame) -> DataFrame:
+    zipped = F.posexplode(F.arrays_zip("doc_ids", "lengths"))
+    members = segments.select("segment", zipped).select("segment", "pos", "col.*")
+    return members.toDF("segment", "place", "doc_id", "length")
+
+
+def _blanked(segments: DataFrame, ids: DataFrame) -> DataFrame:
+    """The segments with neither an id nor any terms in the places of these documents."""
+    stays = F.isnull("is_gone")
+    entry = F.struct(
+        "place",
+        F.when(stays, F.col("doc_id")).alias("doc_ids"),
+        F.when(stays, F.col("length")).otherwise(0).alias("lengths"),
+    )
+    marked = lookup(_members(segments), ids, ["doc_id"], "left").groupBy("segment")
+    entries = marked.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    return entries.select("segment", "entries.doc_ids", "entries.lengths")
+
+
+def _thinned_lists(segment: pa.Table, lists: pa.Table) -> pa.Table:
+    """Those of a segment's lists that name a blank place, without these postings."""
+    if not len(lists):
+        return lists
+    stays = np.array(segment["lengths"][0].as_py()) > 0
+    holders, postings = thin_out(lists["postings"].combine_chunks(), stays)
+    thinned = lists.drop_columns(["holders", "postings"])
+    thinned = thinned.append_column("holders", [holders]).append_column("postings", postings)
+    return thinned.filter(holders < lists["holders"].to_numpy())

@@ -16,7 +16,13 @@ from gradeflow.llm.kernels.arrays import bounds_of
 from gradeflow.llm.kernels.interval_search import ImpactLists, best_documents
 from gradeflow.llm.lexical_search import TERM, LexicalIndex, build_lexical_index, rank_documents
 from gradeflow.llm.sql import TEN_BEST_DOCUMENTS_BY_BM25
-from gradeflow.llm.stored_index import POSTING_LISTS, index_around, index_batch, search_index
+from gradeflow.llm.stored_index import (
+    POSTING_LISTS,
+    index_around,
+    index_batch,
+    remove_documents,
+    search_index,
+)
 from gradeflow.sources.buckets import BUCKET_BYTES
 from tests.llm.support import documents, given_rows, prose
 from tests.support import given_tables, values
@@ -134,6 +140,24 @@ def test_an_index_grown_by_batches_ranks_like_one_built_at_once(spark, store):
     assert 0 < opened.count() < snapshot.read(POSTING_LISTS).count() / 3
 
 
+def test_an_index_ranks_as_if_removed_documents_had_never_been_in_it(spark, store):
+    first = [(number, prose(number % 20, 30 + number)) for number in range(40)]
+    odd = [(None, prose(3, 9)), (3, "unique " + prose(3, 60)), (50, None), (52, prose(4, 9000))]
+    items = [(1, prose(3, 4)), (2, "unique"), (3, prose(4, 50))]
+    removed = documents(spark, [(doc_id, None) for doc_id in (3, 3, 4, 50, 52, 999, None)])
+    with session.settings(spark, {BUCKET_BYTES: 20_000}):
+        for name, rows in {"first": first, "odd": odd, "blank": [(4, "")]}.items():
+            index_batch(store, documents(spark, rows), name)
+        after = remove_documents(store, removed)
+    assert remove_documents(store, removed).version == after.version
+    assert after.read(POSTING_LISTS).where("term = 'unique'").isEmpty()
+
+    rewritten = [(3, prose(3, 5))]
+    index_batch(store, documents(spark, rewritten), "rewritten")
+    left = [row for row in first + odd if row[0] not in (3, 4, 50, 52)] + rewritten
+    assert Counter(values(search_index(store, items_of(spark, items)))) == brute_force(left, items)
+
+
 def test_more_documents_than_one_segment_can_name(spark):
     docs = spark.range(70_000, numPartitions=1).selectExpr("id AS doc_id", "'w' || id AS text")
     found = rank_documents(build_lexical_index(docs), items_of(spark, [(1, "w3 w69999 w69999")]))
