@@ -1,14 +1,16 @@
 """Deciding which delivery of a document counts: the usable one with the lowest ``arrival_no``.
 
 That does not depend on how batches are cut. If a lower number turns up in a later batch, the
-delivery that has counted so far is revoked, and the stream takes back what followed from it.
+delivery that has counted so far is revoked, and the stream takes back what followed from it. Only
+a delivery that the operator has settled is final; see `settlement`.
 """
 
+import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
+from pyspark.sql.types import BooleanType, IntegerType
 
 from gradeflow.operators.joins import lookup
 from gradeflow.schemas import ID, schema_of
@@ -17,9 +19,16 @@ from gradeflow.sources.feed import DecodedFeed
 from gradeflow.sources.store import Draft
 from gradeflow.sources.workspace import Tally
 
+log = logging.getLogger(__name__)
+
 DELIVERY_KEY = ("payload_id", "delivery")
+OVERDUE_DELIVERIES = "overdue_deliveries"
 
-_LEDGER = schema_of(payload_id=ID, delivery=schema_of(arrival_no=ID, digest=ID, home=IntegerType()))
+_LEDGER = schema_of(
+    payload_id=ID,
+    delivery=schema_of(arrival_no=ID, digest=ID, home=IntegerType()),
+    is_settled=BooleanType(),
+)
 
 
 class Revoked(NamedTuple):
@@ -61,13 +70,26 @@ def admit(draft: Draft, ledger: str, batch: DecodedFeed) -> Admission:
     """Enter a batch's usable deliveries in the table ``ledger``, which holds those that count."""
     draft.create(ledger, _LEDGER, bucket_by="payload_id")
     offered = batch.rows.where(F.col("pos") == 0).select(*DELIVERY_KEY)
+    offered = offered.withColumn("is_settled", F.lit(False))
     known = draft.read_around(ledger, batch.payloads).withColumn("earlier", F.col("delivery"))
     firsts = known.unionByName(offered, allowMissingColumns=True).groupBy("payload_id")
-    firsts = firsts.agg(F.min("delivery").alias("delivery"), F.min("earlier").alias("earlier"))
+    lowest, earlier, is_settled = F.min("delivery"), F.min("earlier"), F.bool_or("is_settled")
+    firsts = firsts.agg(
+        F.when(is_settled, earlier).otherwise(lowest).alias("delivery"),
+        earlier.alias("earlier"),
+        is_settled.alias("is_settled"),
+        F.when(is_settled & (lowest != earlier), lowest).alias("overdue"),
+    )
     firsts = firsts.withColumn("is_new", ~F.col("delivery").eqNullSafe(F.col("earlier")))
     revokes = F.col("delivery") != F.col("earlier")
-    tally = Tally(homes=F.collect_set(F.when(revokes, F.col("earlier.home"))))
+    homes = F.collect_set(F.when(revokes, F.col("earlier.home")))
+    tally = Tally(homes=homes, overdue=F.count("overdue"))
     firsts = draft.overwrite(ledger, tally.on(firsts), batch.payloads)
+    if tally["overdue"]:
+        log.warning("%d deliveries came after their documents were settled", tally["overdue"])
+        counted = F.col("delivery.arrival_no").alias("counted_arrival_no")
+        late = firsts.dropna(subset="overdue").select("payload_id", "overdue.arrival_no", counted)
+        draft.append(OVERDUE_DELIVERIES, late)
     items = lookup(batch.items, firsts.where("is_new").select(*DELIVERY_KEY), DELIVERY_KEY, "semi")
     if not tally["homes"]:
         return Admission(items, None)

@@ -49,7 +49,7 @@ def ingest_stream(
     even if it is read after another. The job keeps all items in ``delivered_items``, bucketed by
     student, so that it can then take the other back from that student's bucket alone. Sections,
     assessments and weights end as after one load of the documents that count, whatever
-    ``max_files`` is.
+    ``max_files`` is. `settle_deliveries` keeps that table from growing with the feed.
     """
     reader = store.spark.readStream
     if max_files:
