@@ -46,7 +46,7 @@ class Export:
 
     ``backstage`` must be on the same file system; by default it is ``_<name>-editions`` beside
     ``root``. An edition that this object wrote is deleted once it has failed or been replaced. One
-    from an earlier run of the program is only moved backstage.
+    from an earlier run of the program is only moved backstage, from where `roll_back` can fetch it.
     """
 
     def __init__(self, spark: SparkSession, root: str, backstage: str | None = None) -> None:
@@ -78,9 +78,7 @@ class Export:
         """
         if not formats or not set(formats) <= set(FORMATS):
             raise ValueError(f"formats must be among {FORMATS}, not {tuple(formats)}")
-        version = self._manifests.current()
-        if self._unfinished(version) in self._editions.entries():
-            version = self._switch(version)
+        version = self._finish_switch(self._manifests.current())
         staged = NewFolder(self._spark, str(self._editions), "next")
         try:
             report = materialize(report) if seal else report
@@ -100,6 +98,21 @@ class Export:
         finally:
             staged.remove()
 
+    def roll_back(self) -> None:
+        """Withdraw the current edition and put back the one that it replaced, by renames alone.
+
+        That one must still lie backstage with all its files, and if it was sealed, read as exactly
+        its rows; otherwise nothing changes. There is one step back and none forward, so repeating
+        the call cannot bring a withdrawn edition back. It does finish a call that was killed.
+        """
+        version = self._manifests.current()
+        if not _is_rolling_back(version):
+            version = self._finish_switch(version)
+            previous = version.section("editions").get("previous")
+            self._require_whole(previous)
+            version = self._manifests.publish(version, {"editions": {"next": previous}})
+        self._switch(version)
+
     def path(self, file_format: str = "csv") -> str:
         """Where the files of a format lie, in this edition and in every later one."""
         return str(self._root / file_format)
@@ -127,6 +140,15 @@ class Export:
             raise FileNotFoundError(f"{self._root} holds no sealed export")
         self._verify(self._root, edition)
 
+    def _require_whole(self, edition: dict | None) -> None:
+        if not edition or not (folder := self._editions / edition["folder"]).exists():
+            raise FileNotFoundError(f"no earlier edition of {self._root} is kept")
+        for name, extent in edition["formats"].items():
+            if not (folder / name).exists() or (folder / name).extent() != extent:
+                raise DamagedExportError(f"{folder / name} does not have the files it once had")
+        if "checksum" in edition:
+            self._verify(folder, edition)
+
     def _verify(self, folder: Location, edition: dict) -> None:
         def is_whole(name: str) -> bool:
             if not (folder / name).exists():
@@ -161,19 +183,26 @@ class Export:
         edition = version.section("editions").get("next")
         return edition and str(self._editions / edition["folder"])
 
+    def _finish_switch(self, version: Version) -> Version:
+        was_killed = self._unfinished(version) in self._editions.entries()
+        return self._switch(version) if was_killed else version
+
     def _switch(self, version: Version) -> Version:
         """Rename the recorded next edition into place, or put everything back and forget it."""
         current, edition = (version.section("editions").get(n, {}) for n in ("current", "next"))
         retired = NewFolder(self._spark, str(self._editions), "replaced")
+        is_own = self._own_writes.issuperset(current.get("writes", []))
+        may_return = not (is_own or _is_rolling_back(version))
+        previous = current | {"folder": retired.name} if may_return else None
         with ExitStack() as undo:
             undo.callback(self._manifests.publish, version, {"editions": {"next": None}})
             for source, target in self._moves(self._editions / edition["folder"], retired, current):
                 source.move_to(target)
                 undo.callback(target.move_to, source)
-            switched = {"editions": {"current": edition, "next": None}}
+            switched = {"editions": {"current": edition, "next": None, "previous": previous}}
             version = self._manifests.publish(version, switched)
             undo.pop_all()
-        if self._own_writes.issuperset(current.get("writes", [])):
+        if is_own:
             retired.remove()
         return version
 
@@ -234,6 +263,11 @@ def _checksum(rows: DataFrame) -> str:
     return f"{count}:{total or 0}"
 
 
+def _is_rolling_back(version: Version) -> bool:
+    editions = version.section("editions")
+    return bool(editions.get("next")) and editions["next"] == editions.get("previous")
+
+
 def _write_id(file: str) -> str | None:
     found = _WRITE_ID.search(file)
     return found[1] if found else None

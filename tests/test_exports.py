@@ -168,6 +168,56 @@ def test_an_edition_that_reads_back_wrong_is_never_published(spark, tmp_path, mo
     assert (values(export.read(), "code"), export.unused_folders()) == ([("A",)], [])
 
 
+def test_a_roll_back_puts_the_earlier_edition_back_once_and_spares_others_files(spark, tmp_path):
+    root = tmp_path / "sheet"
+    Export(spark, str(root)).publish(report(spark, ["A", "B"]), ["csv", "json"], "code", seal=True)
+    note = root / "csv/folder=B/_notes.txt"
+    note.write_text("not the export's")
+    Export(spark, str(root)).publish(report(spark, ["B", "C"], ["wrong"]), ["csv", "parquet"])
+    Export(spark, str(root)).roll_back()
+    with pytest.raises(FileNotFoundError, match="no earlier edition"):
+        Export(spark, str(root)).roll_back()
+    found = duckdb.sql(f"SELECT code, name FROM '{root}/**/*.csv' ORDER BY code").fetchall()
+    assert found == [("A", "name"), ("B", "name")]
+    assert sorted(path.name for path in root.iterdir()) == ["csv", "json"]
+    assert note.exists()
+    Export(spark, str(root)).verify()
+    Export(spark, str(root)).publish(report(spark, ["D"]).coalesce(1))
+    assert duckdb.sql(f"SELECT code FROM '{root}/**/*.csv'").fetchall() == [("D",)]
+
+
+@pytest.mark.parametrize("seal", [False, True])
+def test_a_damaged_edition_is_not_put_back(spark, tmp_path, seal):
+    root = str(tmp_path / "sheet")
+    for code in "AB":
+        Export(spark, root).publish(report(spark, [code]).coalesce(1), seal=seal)
+    (file,) = tmp_path.glob("_sheet-editions/replaced-*/csv/*.csv")
+    # Damage made up for the test. Only a seal can tell where the size stays the same.
+    file.write_text(file.read_text().replace("A", "X" if seal else ""))
+    with pytest.raises(DamagedExportError):
+        Export(spark, root).roll_back()
+    assert values(Export(spark, root).read(), "code") == [("B",)]
+
+
+def test_a_killed_roll_back_is_finished_by_repeating_it(spark, tmp_path, monkeypatch):
+    live, frozen, move = tmp_path / "live", tmp_path / "as the kill left it", Location.move_to
+    for code in "AB":
+        Export(spark, f"{live}/sheet").publish(report(spark, [code]))
+
+    def freeze_before_old_files(source, target):
+        if "/replaced-" in str(source):
+            shutil.copytree(live, frozen)
+        move(source, target)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(Location, "move_to", freeze_before_old_files)
+        Export(spark, f"{live}/sheet").roll_back()
+    assert not (frozen / "sheet/csv").exists()
+    export = Export(spark, f"{frozen}/sheet")
+    export.roll_back()
+    assert values(export.read(), "code") == [("A",)]
+
+
 def test_an_empty_report_can_be_sealed(spark, tmp_path):
     export = Export(spark, str(tmp_path / "sheet"))
     export.publish(report(spark, []), FORMATS, "code", seal=True)
