@@ -22,6 +22,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Client = Callable[[str], str]
 ClientFactory = Callable[[], Client]
 
+NOT_ASKED = "not asked, since the model kept failing"
+
 
 @dataclass(frozen=True)
 class CallPolicy:
@@ -38,6 +40,9 @@ class CallPolicy:
         instalment_size: about the most prompts of one such step.
         calls_per_second: the most calls that all tasks together start, repeated ones included.
         burst: how many calls may start at once after a lull, under that limit.
+        quota: the most prompts of one run of a job. The others wait for the next run.
+        give_up_after: how many prompts may fail in a row before a task asks about no more, and the
+            job ends with the step under way. By default every prompt is tried.
     """
 
     attempts: int = 3
@@ -49,12 +54,21 @@ class CallPolicy:
     instalment_size: int = 50_000
     calls_per_second: float | None = None
     burst: int = 1
+    quota: int | None = None
+    give_up_after: int | None = None
 
     def __post_init__(self) -> None:
         if min(self.attempts, self.threads, self.instalments, self.instalment_size) < 1:
             raise ValueError("attempts, threads and instalments must be at least 1")
         if self.burst < 1 or (self.calls_per_second is not None and self.calls_per_second <= 0):
             raise ValueError("the rate must be positive and the burst at least 1")
+        if any(limit is not None and limit < 1 for limit in (self.quota, self.give_up_after)):
+            raise ValueError("the quota and the failures to give up after must be at least 1")
+
+    @property
+    def may_stop_early(self) -> bool:
+        """Whether a run may leave prompts for the next, so that their order matters."""
+        return bool(self.quota or self.give_up_after)
 
 
 DEFAULT_POLICY = CallPolicy()
@@ -85,6 +99,24 @@ class TokenBucket:
         return math.ceil((at_least - self._task) / self._tasks) * self._tasks + self._task
 
 
+class CircuitBreaker:
+    """Counts the prompts that have failed in a row, over all threads of a task."""
+
+    def __init__(self, limit: int | None) -> None:
+        self._limit, self._failures = limit or math.inf, 0
+        self._counting = threading.Lock()
+
+    @property
+    def is_open(self) -> bool:
+        """Whether to start no more prompts. An answer that is still under way closes it again."""
+        return self._failures >= self._limit
+
+    def record(self, failed: bool) -> None:
+        """Note how a prompt has ended, after all its attempts."""
+        with self._counting:
+            self._failures = self._failures + 1 if failed else 0
+
+
 def generate_text(
     prompts: DataFrame,
     client_factory: ClientFactory,
@@ -95,7 +127,7 @@ def generate_text(
 
     Each thread makes one client. A prompt that fails keeps its error and stops no other. Spark
     runs a task again if its executor is lost, and on every action, so write the result once
-    and read it from there.
+    and read it from there. Prompts that a task leaves out under ``give_up_after`` have 0 attempts.
 
     A client that has the parameter ``idempotency_key`` is given a digest of ``scope`` and the whole
     input row. It is the same for every attempt and in a repeated task, so the model's host can
@@ -112,6 +144,7 @@ def generate_text(
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, rate = threading.local(), policy.calls_per_second
         bucket = rate and TokenBucket(rate, policy.burst, TaskContext.get().partitionId(), tasks)
+        breaker = CircuitBreaker(policy.give_up_after)
 
         def call(prompt: str, key: str) -> str:
             if bucket:
@@ -119,10 +152,14 @@ def generate_text(
             return own.client(prompt, idempotency_key=key) if own.takes_key else own.client(prompt)
 
         def reply(prompt: str, key: str) -> tuple[str | None, int, str | None]:
+            if breaker.is_open:
+                return None, 0, NOT_ASKED
             if not hasattr(own, "client"):
                 own.client = client_factory()
                 own.takes_key = _takes_key(own.client)
-            return ask(lambda text: call(text, key), prompt, policy)
+            text, attempts, error = ask(lambda asked: call(asked, key), prompt, policy)
+            breaker.record(failed=error is not None)
+            return text, attempts, error
 
         with ThreadPoolExecutor(threads) as pool:
             for batch in filter(len, batches):

@@ -1,6 +1,8 @@
 """Keeping one written diagnosis per student, paying for each answer only once."""
 
+import logging
 import math
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,22 +14,30 @@ from gradeflow.operators.generation import (
     generate_text,
     require_client,
 )
+from gradeflow.plans.triage import turns
 from gradeflow.schemas import STUDENT_KEY
 from gradeflow.sources.buckets import Selection
 from gradeflow.sources.store import Snapshot, Store
-from gradeflow.sources.workspace import Tally, materialize, materialize_portions
+from gradeflow.sources.workspace import Tally, materialize, materialize_portions, numbered_portions
+
+log = logging.getLogger(__name__)
 
 DIAGNOSES = "diagnoses"
 
 _PENDING = "_pending"
 
 
+class ModelDownError(ConnectionError):
+    """A run has given up on the model. Its answers are saved, and the next run goes on."""
+
+
 def diagnose(
     store: Store,
     prompts: DataFrame,
     client_factory: ClientFactory,
     policy: CallPolicy = DEFAULT_POLICY,
     table: str = DIAGNOSES,
+    urgency: DataFrame | None = None,
 ) -> DataFrame:
     """Bring the stored diagnoses in line with ``prompts``, and return them as stored.
 
@@ -41,6 +51,10 @@ def diagnose(
     The work is a queue with one partition per instalment, so each prompt is read once however many
     there are. Each instalment's answers are published at once. Where they replace stored rows, they
     wait in ``<table>_pending`` to be merged in together, at the end or by the next run.
+
+    Under a ``quota`` or ``give_up_after`` the queue is in the order of `turns`, by each student's
+    ``urgency``. Those whose turn does not come keep what is stored about them. A run that gives up
+    raises `ModelDownError`.
     """
     require_client(client_factory)
     start = _merge_pending(store, table)
@@ -54,8 +68,15 @@ def diagnose(
     if table in start and not tally["students"]:
         return start.read(table)
 
-    count = max(math.ceil((tally["prompts"] or 0) / policy.instalment_size), policy.instalments)
-    for instalment in materialize_portions(work.dropna(subset="prompt"), STUDENT_KEY, count):
+    waiting = tally["prompts"] or 0
+    due = min(waiting, policy.quota or waiting)
+    if policy.may_stop_early:
+        placed = work.join(turns(work.dropna(subset="prompt"), urgency), list(STUDENT_KEY), "left")
+        work = materialize(placed.where(F.isnull("prompt") | (F.col("turn") < due)))
+    if due < waiting:
+        log.warning("The quota leaves %d of %d students for the next run", waiting - due, waiting)
+
+    for instalment in _instalments(work.dropna(subset="prompt"), due, policy):
         answers = generate_text(instalment, client_factory, policy, f"{store.root}/{table}").select(
             *STUDENT_KEY,
             "prompt",
@@ -65,10 +86,15 @@ def diagnose(
             F.lit(run).alias("run"),
             (F.col("earlier_attempts") + F.col("attempts")).alias("total_attempts"),
         )
+        was_asked = F.col("attempts") > 0
+        calls = Tally(due=F.count("*"), asked=F.count_if(was_asked), answered=F.count("diagnosis"))
         draft = store.draft()
-        draft.append(target, answers)
+        draft.append(target, calls.on(answers).where(was_asked))
         draft.marks[f"runs:{table}"] = run
         draft.publish()
+        if policy.give_up_after and _is_down(calls, policy.give_up_after):
+            _merge_pending(store, table)
+            raise ModelDownError(f"{policy.give_up_after} prompts failed in a row; see {table}")
     return _merge_pending(store, table, outdated=work).read(table)
 
 
@@ -93,6 +119,21 @@ def diagnosis_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def _instalments(work: DataFrame, size: int, policy: CallPolicy) -> Iterator[DataFrame]:
+    """A ``turn`` differs from run to run, so it is dropped lest it enter the idempotency key."""
+    count = max(math.ceil(size / policy.instalment_size), policy.instalments)
+    if not policy.may_stop_early:
+        return materialize_portions(work, STUDENT_KEY, count)
+    number = F.floor(F.col("turn") * count / max(size, 1))
+    return (portion.drop("turn") for portion in numbered_portions(work, number, count))
+
+
+def _is_down(calls: Tally, limit: int) -> bool:
+    """Whether a task gave up, or none had enough prompts to but together they had, all failing."""
+    due, asked, answered = (calls[name] or 0 for name in ("due", "asked", "answered"))
+    return asked < due or (not answered and asked >= limit)
+
+
 def _outdated(prompts: DataFrame, stored: DataFrame) -> DataFrame:
     """Students to ask about, and with a null prompt those to remove."""
     known = stored.select(

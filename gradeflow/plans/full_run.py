@@ -14,6 +14,7 @@ from gradeflow.plans.diagnosis import DIAGNOSES, diagnose
 from gradeflow.plans.load import Inputs, load
 from gradeflow.plans.reporting import REPORT
 from gradeflow.plans.setup import create_tables
+from gradeflow.plans.triage import urgency_of
 from gradeflow.scheme import DEFAULT_SCHEME, GradingScheme
 from gradeflow.sources.exports import Export
 from gradeflow.sources.store import Store
@@ -63,7 +64,7 @@ def run_all(
         Export(spark, export_root).publish(label_columns(sheet, scheme))
     with _stage("diagnosis"):
         prompts = build_prompts(report, scheme, template)
-        diagnose(store, prompts, client_factory, policy, diagnoses_table)
+        diagnose(store, prompts, client_factory, policy, diagnoses_table, urgency_of(report))
     return report
 
 

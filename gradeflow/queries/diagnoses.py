@@ -1,6 +1,7 @@
 """Written diagnoses: by a hosted model, by fixed rules, and rehearsed with an offline model."""
 
 import logging
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +13,11 @@ from gradeflow.operators.generation import CallPolicy, ClientFactory
 from gradeflow.operators.reports import performance_report
 from gradeflow.operators.scoring import Gradebook
 from gradeflow.plans.diagnosis import diagnose, diagnosis_changes
+from gradeflow.plans.triage import urgency_of
 from gradeflow.plans.updates import merge_items
 from gradeflow.queries.context import gradebook, scratch_store, table
 from gradeflow.sources.store import Store
+from gradeflow.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -57,6 +60,22 @@ def diagnosis_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnosis_changes(before, diagnose(store, prompts, DigestModel))
 
 
+def diagnosis_triage(spark: SparkSession, data_dir: str, runs: int = 3) -> DataFrame:
+    """Answer everyone under a quota that takes several runs, those furthest from passing first."""
+    store = scratch_store(spark, data_dir, [])
+    report = materialize(performance_report(gradebook(spark, data_dir)))
+    prompts, urgency = materialize(rendering.build_prompts(report)), materialize(urgency_of(report))
+    policy = CallPolicy(quota=math.ceil(urgency.count() / runs) or 1)
+    for _ in range(runs):
+        stored = diagnose(store, prompts, DigestModel, policy, urgency=urgency)
+    return stored.join(urgency, "id_aluno").select(
+        "id_aluno",
+        F.col("urgency").alias("points_missing"),
+        F.col("run").alias("answered_in"),
+        "diagnosis",
+    )
+
+
 def rule_based_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each student's overview, risk analysis and action plan, written by fixed rules."""
     return advice.rule_based_advice(gradebook(spark, data_dir))

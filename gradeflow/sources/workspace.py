@@ -62,11 +62,16 @@ def materialize_portions(rows: DataFrame, key: Sequence[str], count: int) -> Ite
 
     Each portion is a partition of one written table, so reading them all reads every row once.
     """
+    return numbered_portions(rows, F.pmod(F.xxhash64(*key), F.lit(count)), count)
+
+
+def numbered_portions(rows: DataFrame, portion: Column, count: int) -> Iterator[DataFrame]:
+    """`materialize_portions`, with each row's ``portion`` given as a number below ``count``."""
     if count == 1:
         yield rows
         return
     path = _step_path(rows.sparkSession)
-    dealt = rows.withColumn("_portion", F.pmod(F.xxhash64(*key), F.lit(count)))
+    dealt = rows.withColumn("_portion", portion)
     dealt.hint("rebalance", "_portion").write.partitionBy("_portion").parquet(path)
     written = rows.sparkSession.read.schema(dealt.schema).parquet(path)
     for number in range(count):

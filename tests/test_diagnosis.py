@@ -4,6 +4,7 @@ import io
 import json
 import time
 import urllib.request
+from itertools import cycle
 from unittest.mock import Mock
 from urllib.error import HTTPError
 
@@ -22,7 +23,7 @@ from gradeflow.clients import (
 from gradeflow.operators.generation import CallPolicy, TokenBucket, ask, generate_text
 from gradeflow.operators.rendering import build_prompts, render_tables
 from gradeflow.operators.reports import performance_report
-from gradeflow.plans.diagnosis import diagnose, diagnosis_changes
+from gradeflow.plans.diagnosis import ModelDownError, diagnose, diagnosis_changes
 from gradeflow.queries.diagnoses import diagnosis_text
 from gradeflow.schemas import ID, TEXT, schema_of
 from gradeflow.session import settings
@@ -315,3 +316,62 @@ def test_a_repeated_task_sends_the_same_key_and_no_two_rows_share_one(spark):
     assert values(answers, "id_aluno", "diagnosis") == keys
     elsewhere = values(generate_text(asked, connect, NO_WAITING, "another job"), "diagnosis")
     assert len({key for *_, key in keys + elsewhere}) == 6
+
+
+def test_a_quota_serves_the_most_urgent_and_leaves_the_others_their_old_answers(spark, store):
+    diagnose(store, prompts(spark, dict.fromkeys(range(6), "old")), DigestModel, NO_WAITING)
+    urgency = spark.sql("VALUES (2, 1), (3, 7), (3, 0), (4, 1), (5, NULL) AS t(id_aluno, urgency)")
+    asked = prompts(spark, dict.fromkeys(range(1, 6), "new"))
+    policy = CallPolicy(quota=2, instalments=2, concurrency=1)
+    stored = diagnose(store, asked, DigestModel, policy, urgency=urgency)
+    expected = {1: "old", 2: "new", 3: "new", 4: "old", 5: "old"}
+    assert dict(values(stored, "id_aluno", "prompt")) == expected
+
+
+def test_prompts_that_always_fail_do_not_use_up_the_quota_of_later_runs(spark, store):
+    asked = prompts(spark, {1: "refused", 2: "fine"})
+    policy = CallPolicy(quota=1, concurrency=1)
+    for _ in range(2):
+        stored = diagnose(store, asked, lambda: {"fine": "answer"}.get, policy)
+    assert values(stored, "id_aluno", "diagnosis", "run") == [(1, None, 1), (2, "answer", 2)]
+
+
+def test_a_run_gives_up_in_an_outage_and_the_next_goes_on(spark, store, tmp_path):
+    ledger = tmp_path / "calls"
+
+    def client(prompt):
+        with ledger.open("a") as calls:
+            calls.write(".")
+        if len(ledger.read_text()) > 12:
+            raise RuntimeError("503")
+        return prompt
+
+    asked = prompts(spark, {student: str(student) for student in range(30)})
+    policy = CallPolicy(wait_seconds=0, concurrency=1, instalments=3, give_up_after=2)
+    with pytest.raises(ModelDownError):
+        diagnose(store, asked, lambda: client, policy)
+    saved = store.read("diagnoses")
+    assert len(ledger.read_text()) == 12 + 2 * policy.attempts
+    assert values(saved.groupBy("error").count()) == [("503", 2), (None, 12)]
+    assert values(saved.dropna(subset="diagnosis"), "id_aluno")[:10] == [(n,) for n in range(10)]
+
+    finished = diagnose(store, asked, DigestModel, NO_WAITING)
+    assert values(finished.groupBy("run", "error").count()) == [(1, None, 12), (2, None, 18)]
+
+
+def test_an_outage_is_noticed_even_if_no_task_has_enough_prompts_to_give_up(spark, store):
+    asked = prompts(spark, {student: str(student) for student in range(8)})
+    policy = CallPolicy(threads=1, concurrency=4, instalments=2, give_up_after=4)
+    with pytest.raises(ModelDownError):
+        diagnose(store, asked, lambda: {}.get, policy)
+    assert values(store.read("diagnoses"), "id_aluno", "attempts") == [(n, 1) for n in range(4)]
+
+
+def test_failures_between_answers_do_not_add_up_to_an_outage(spark):
+    def connect():
+        replies = cycle([None, None, "answer"])
+        return lambda prompt: next(replies)
+
+    asked = prompts(spark, {student: str(student) for student in range(30)})
+    answers = generate_text(asked, connect, CallPolicy(concurrency=1, give_up_after=3))
+    assert values(answers.groupBy("attempts").count()) == [(1, 30)]
