@@ -21,6 +21,7 @@ from gradeflow.plans.full_run import run_all
 from gradeflow.plans.load import LAST_FEED_COUNTS, Inputs, load
 from gradeflow.plans.reporting import export_sheet, store_report
 from gradeflow.plans.setup import compact_store, create_tables
+from gradeflow.plans.triage import urgency_of
 from gradeflow.queries.catalog import QUERIES
 from gradeflow.schemas import ALERTS, FEED_ARRIVALS, FEED_ITEMS, STORED_TABLES, STUDENT_KEY
 from gradeflow.sources.exports import Export
@@ -34,6 +35,7 @@ from gradeflow.streaming.feed_health import stream_feed_health
 from gradeflow.streaming.ingest import ingest_items, ingest_stream
 from gradeflow.streaming.live_report import stream_live_report
 from gradeflow.streaming.retractions import stream_alert_retractions
+from gradeflow.streaming.settlement import settle_deliveries
 from gradeflow.streaming.sink import arriving_files
 
 log = logging.getLogger(__name__)
@@ -67,6 +69,12 @@ def stream_command(spark: SparkSession, options: argparse.Namespace) -> None:
     ).awaitTermination()
 
 
+def settle_command(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Drop the items that the document stream keeps but can no longer need."""
+    settled = settle_deliveries(Store(spark, options.store), options.before)
+    log.info("%d of %d delivered items are kept", settled.rows_after, settled.rows_before)
+
+
 def watch_command(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep a table current from arriving Parquet files of feed items, deliveries or alerts."""
     schema = {"bundles": ALERTS, "retractions": FEED_ARRIVALS}.get(options.job, FEED_ITEMS)
@@ -119,6 +127,13 @@ def verify_command(spark: SparkSession, options: argparse.Namespace) -> None:
     log.info("%s is whole", options.to)
 
 
+def rollback_command(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Withdraw an export, put back the edition before it, and print where the files lie."""
+    export = Export(spark, options.to, options.backstage)
+    export.roll_back()
+    print(*export.folders().values(), sep="\n")
+
+
 def workbook_command(spark: SparkSession, options: argparse.Namespace) -> None:
     """Save one student's grade sheet as a spreadsheet file."""
     book = scoring_gradebook(Store(spark, options.store).snapshot(), options.scheme)
@@ -134,7 +149,8 @@ def diagnose_command(spark: SparkSession, options: argparse.Namespace) -> None:
     client_factory, store = _client_factory(spark, options), Store(spark, options.store)
     report = performance_report(scoring_gradebook(store.snapshot(), options.scheme))
     prompts = build_prompts(report, options.scheme, options.prompt or DEFAULT_PROMPT)
-    stored = diagnose(store, prompts, client_factory, _policy(options), _diagnoses_table(options))
+    policy, table = _policy(options), _diagnoses_table(options)
+    stored = diagnose(store, prompts, client_factory, policy, table, urgency_of(report))
     log.info("%d answered, %d failed", *stored.agg(F.count("diagnosis"), F.count("error")).first())
     if shown := stored.where(F.col("id_aluno") == options.student).first():
         print(shown.diagnosis or shown.error)
@@ -205,7 +221,7 @@ def _client_factory(spark: SparkSession, options: argparse.Namespace) -> ClientF
 
 
 def _policy(options: argparse.Namespace) -> CallPolicy:
-    chosen = ("concurrency", "instalments", "calls_per_second", "burst")
+    chosen = ("concurrency", "instalments", "calls_per_second", "burst", "quota", "give_up_after")
     return CallPolicy(**{name: getattr(options, name) for name in chosen})
 
 

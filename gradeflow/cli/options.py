@@ -41,6 +41,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     add(commands.stream_command, _store_options, _input_options, _stream_options)
 
+    settle = add(commands.settle_command, _store_options)
+    settle.add_argument("--before", type=int, help="all lower arrival numbers have been read")
+
     watch = add(commands.watch_command, _store_options, _stream_options, _scheme_options)
     jobs = ["items", "grades", "retractions", "report", "health", "bundles", "conflicts"]
     watch.add_argument("job", choices=jobs)
@@ -62,6 +65,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     add(commands.verify_command, *place)
 
+    add(commands.rollback_command, *place)
+
     workbook = add(commands.workbook_command, _store_options, _scheme_options)
     workbook.add_argument("--student", type=int, default=DEFAULT_STUDENT)
     workbook.add_argument("--to", required=True, help="the .xlsx file to create")
@@ -140,6 +145,8 @@ def _model_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--calls-per-second", type=float, help="the most that all tasks start")
     parser.add_argument("--burst", type=int, default=1, help="how many may start after a lull")
     parser.add_argument("--instalments", type=int, default=1, help="save at least this often")
+    parser.add_argument("--quota", type=int, help="the most students of this run, neediest first")
+    parser.add_argument("--give-up-after", type=int, help="stop when so many prompts fail in a row")
     parser.add_argument("--prompt", type=_text_file, help="a file with the prompt template")
 
 
