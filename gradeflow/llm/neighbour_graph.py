@@ -3,13 +3,14 @@
 A neighbour of a neighbour is likely to be a neighbour. From a random graph, each pass joins every
 node's neighbourhood with the vectors of its members, introduces the members to each other, and lets
 every node keep the best that it has met. Nodes are worked on in blocks of bounded size, and a
-vector travels to a block once, however many of the block's neighbourhoods it is in.
+vector travels to a block once, however many of the block's neighbourhoods it is in. It travels with
+one byte a component, which is enough to choose links; a search scores the exact vectors.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,15 +19,19 @@ from pyspark.sql import functions as F
 
 from gradeflow.llm.corpus import numbered
 from gradeflow.llm.kernels.arrays import from_lists, owners_of, run_starts, to_lists, to_matrix
+from gradeflow.llm.kernels.gaps import pack, unpack
 from gradeflow.llm.kernels.ranking import best_per_owner
+from gradeflow.llm.neighbour_blocks import ResidentBlocks
 from gradeflow.operators.joins import lookup
 from gradeflow.sources.workspace import materialize, materialize_outcome
 
 _GRAPH_SCHEMA = "node long, neighbours array<long>, scores array<float>, replaced long"
-_OFFERS_SCHEMA = "block long, nodes array<long>, neighbours array<long>, scores array<float>"
+_OFFERS_SCHEMA = "block long, pairs binary, scores array<float>"
 _BLOCK_BYTES = 64 << 20
 _NEIGHBOURHOODS_AT_ONCE = 128
 _INTRODUCTIONS = 4
+_OFFER_BYTES = 20
+_LARGEST_CODE = 127
 
 
 @dataclass(frozen=True)
@@ -35,7 +40,8 @@ class NeighbourIndex:
 
     Attributes:
         rows: ``vec_id`` and ``vector`` of every usable row.
-        nodes: ``node``, numbered from 0 in the order of the lowest ids, and its ``vector``.
+        nodes: ``node``, its ``vector``, the number of ``copies`` that have it and their lowest
+            ``vec_id``, in whose order the nodes are numbered from 0.
         links: ``node`` and the ``links`` that a search may follow from it.
         size: the number of nodes.
         dimensions: the length of the longest vector.
@@ -53,6 +59,16 @@ class NeighbourIndex:
         """The rows with the ``block`` of their ``node``."""
         return rows.withColumn("block", F.expr(f"node div {self.block_size}"))
 
+    @cached_property
+    def vector_blocks(self) -> ResidentBlocks:
+        """The vectors, filled up with zeros, laid out once for all searches of this index."""
+        return ResidentBlocks(self.with_block(self.nodes), "vector", 0, self.size, self.block_size)
+
+    @cached_property
+    def link_blocks(self) -> ResidentBlocks:
+        """The links likewise, filled up with -1."""
+        return ResidentBlocks(self.with_block(self.links), "links", -1, self.size, self.block_size)
+
 
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
     """``vec_id`` and ``vector`` in doubles, once each, of the rows that take part in a search.
@@ -78,14 +94,15 @@ def build_index(embeddings: DataFrame, degree: int = 32, settled: float = 0.3) -
     if degree < _INTRODUCTIONS or settled <= 0:
         raise ValueError(f"degree must be at least {_INTRODUCTIONS}, and settled positive")
     spark, rows = embeddings.sparkSession, materialize(usable_vectors(embeddings))
-    order = F.struct(F.min("vec_id"), F.xxhash64("vector")).alias("order")
-    nodes = numbered(rows.groupBy("vector").agg(order), F.col("order"), "node")
-    nodes = materialize(nodes.drop("order"))
+    nodes = rows.groupBy("vector").agg(F.min("vec_id"), F.count("*"))
+    nodes = nodes.toDF("vector", "vec_id", "copies")
+    nodes = nodes.withColumn("order", F.struct("vec_id", F.xxhash64("vector")))
+    nodes = materialize(numbered(nodes, F.col("order"), "node").drop("order"))
     largest = F.greatest(F.array_max("vector"), -F.array_min("vector"))
     extent = nodes.agg(F.count("*"), F.max(F.size("vector")), F.max(largest))
     size, dimensions, scale = extent.first()
     block_size = min(
-        _BLOCK_BYTES // (2 * degree * 4 * max(dimensions or 0, 2 * degree)),
+        _BLOCK_BYTES // (2 * degree * max(dimensions or 0, _INTRODUCTIONS * _OFFER_BYTES)),
         math.ceil(size / spark.sparkContext.defaultParallelism),
     )
     links = nodes.select("node", _with_itself(random_nodes("node", 2 * degree, size)))
@@ -93,9 +110,7 @@ def build_index(embeddings: DataFrame, degree: int = 32, settled: float = 0.3) -
     if size <= 2 * degree:
         return index
 
-    # Single precision is enough to find the way; scaling keeps its products in range.
-    single = F.transform("vector", lambda value: (value / scale).cast("float")).alias("vector")
-    points, replaced = materialize(nodes.select("node", single)), 1.0
+    points, replaced = materialize(_coded(nodes.withColumn("largest", largest), scale)), 1.0
     graph = nodes.select(
         "node",
         F.array().cast("array<long>").alias("neighbours"),
@@ -143,6 +158,16 @@ def best_neighbours(
     return pa.record_batch([nodes[firsts], *lists, replaced], names)
 
 
+def _coded(nodes: DataFrame, scale: float) -> DataFrame:
+    """Each vector as byte ``codes`` times a ``step``, scaled so that products stay in range."""
+
+    def code(value: Column) -> Column:
+        return F.rint(value / F.col("largest") * _LARGEST_CODE).cast("byte")
+
+    step = (F.col("largest") / scale / _LARGEST_CODE).cast("float")
+    return nodes.select("node", F.transform("vector", code).alias("codes"), step.alias("step"))
+
+
 def _with_itself(*links: Column | str) -> Column:
     return F.array_distinct(F.concat(F.array("node"), *links)).alias("links")
 
@@ -166,36 +191,63 @@ def _descend(index: NeighbourIndex, points: DataFrame, graph: DataFrame, degree:
     members = index.with_block(index.links).select("block", F.explode("links").alias("node"))
     vectors = lookup(members.distinct(), known, ["node"]).groupBy("block")
 
-    introduce = partial(_introduce, degree=degree, block_size=index.block_size)
-    gathered = index.with_block(index.links).groupBy("block").cogroup(vectors)
-    offers = gathered.applyInArrow(introduce, _OFFERS_SCHEMA)
-    owners = F.array_repeat("node", F.size("neighbours")).alias("nodes")
-    held = index.with_block(graph).select("block", owners, "neighbours", "scores")
-    met = held.withColumn("is_new", F.lit(False)).union(offers.withColumn("is_new", F.lit(True)))
+    layout = {"size": index.size, "block_size": index.block_size}
+    packed, unpacked = partial(_packed_offers, **layout), partial(_unpacked_offers, **layout)
     keep_best = partial(best_neighbours, degree=degree, block_size=index.block_size)
 
+    def introduce(neighbourhoods: pa.Table, members: pa.Table) -> pa.Table:
+        return pa.table(packed(*_introductions(neighbourhoods, members, degree)))
+
+    def hold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            neighbours, bounds = from_lists(batch["neighbours"])
+            owners = batch["node"].to_numpy()[owners_of(bounds)]
+            yield packed(owners, neighbours, from_lists(batch["scores"])[0])
+
     def choose(portions: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield keep_best(portions)
+        yield keep_best(map(unpacked, portions))
+
+    gathered = index.with_block(index.links).groupBy("block").cogroup(vectors)
+    offers = gathered.applyInArrow(introduce, _OFFERS_SCHEMA).withColumn("is_new", F.lit(True))
+    held = graph.mapInArrow(hold, _OFFERS_SCHEMA).withColumn("is_new", F.lit(False))
+    return held.union(offers).groupBy("block").applyInArrow(choose, _GRAPH_SCHEMA)
+
+
+def _packed_offers(
+    nodes: np.ndarray, neighbours: np.ndarray, scores: np.ndarray, size: int, block_size: int
+) -> pa.RecordBatch:
+    """All offers to the nodes of one block travel as one row, with each pair as one number."""
+    order = np.lexsort((neighbours, nodes))
+    blocks, places = np.divmod(nodes[order], block_size)
+    bounds = np.append(run_starts(blocks), len(blocks))
+    pairs, scores = pack(places * size + neighbours[order], bounds), to_lists(scores[order], bounds)
+    return pa.record_batch({"block": blocks[bounds[:-1]], "pairs": pairs, "scores": scores})
+
 
-    return met.groupBy("block").applyInArrow(choose, _GRAPH_SCHEMA)
+def _unpacked_offers(portion: pa.RecordBatch, size: int, block_size: int) -> pa.RecordBatch:
+    pairs, bounds = unpack(portion["pairs"])
+    places, neighbours = np.divmod(pairs, size)
+    nodes = portion["block"][0].as_py() * block_size + places
+    portion = portion.append_column("nodes", to_lists(nodes, bounds))
+    return portion.append_column("neighbours", to_lists(neighbours, bounds))
 
 
-def _introduce(
-    neighbourhoods: pa.Table, members: pa.Table, *, degree: int, block_size: int
-) -> pa.Table:
+def _introductions(
+    neighbourhoods: pa.Table, members: pa.Table, degree: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Offer each member of each neighbourhood the best few others that beat its worst neighbour.
 
-    All offers to the nodes of one block travel as one row.
+    Returns the nodes, the neighbours offered to them, and the scores.
     """
     members = members.sort_by("node")
     nodes, to_beat = members["node"].to_numpy(), members["to_beat"].to_numpy().astype(np.float32)
-    vectors, links = to_matrix(members["vector"], 0), to_matrix(neighbourhoods["links"], -1, 2)
-    places = np.searchsorted(nodes, links)
+    codes, links = to_matrix(members["codes"], 0), to_matrix(neighbourhoods["links"], -1, 2)
+    steps, places = members["step"].to_numpy(), np.searchsorted(nodes, links)
     seats, offers = np.arange(links.shape[1]), []
     for first in range(0, len(links), _NEIGHBOURHOODS_AT_ONCE):
         some = slice(first, first + _NEIGHBOURHOODS_AT_ONCE)
         present, vacant = places[some], links[some] < 0
-        gathered = vectors[present]
+        gathered = codes[present] * steps[present][:, :, None]
         scores = gathered @ gathered.transpose(0, 2, 1).copy()
         scores += np.where(vacant, np.float32(-np.inf), np.float32(0))[:, None, :]
         scores[:, seats, seats] = -np.inf
@@ -208,8 +260,4 @@ def _introduce(
             offers.append((present[good], other[good], score[good]))
     to, of, scores = map(np.concatenate, zip(*offers, strict=True))
     kept = best_per_owner(to, nodes[of], scores, degree)
-    to, of, scores = nodes[to[kept]], nodes[of[kept]], scores[kept]
-    bounds = np.append(run_starts(to // block_size), len(to))
-    lists = [to_lists(values, bounds) for values in (to, of, scores)]
-    blocks = to[bounds[:-1]] // block_size
-    return pa.table([blocks, *lists], ["block", "nodes", "neighbours", "scores"])
+    return nodes[to[kept]], nodes[of[kept]], scores[kept]

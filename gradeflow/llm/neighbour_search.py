@@ -3,7 +3,7 @@
 Each query keeps a beam of the best nodes that it has met. In every step it follows the links of the
 best ones not followed yet, the blocks that hold the linked nodes score them, and those that beat
 the beam's worst enter it. Neither the graph nor the queries are broadcast or gathered anywhere,
-and queries with equal vectors share one search.
+no step shuffles the graph, and queries with equal vectors share one search.
 """
 
 import math
@@ -15,25 +15,29 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from gradeflow.llm.kernels.arrays import (
     bounds_of,
     from_lists,
     owners_of,
     places_of,
-    run_starts,
     to_lists,
     to_matrix,
 )
+from gradeflow.llm.kernels.gaps import pack, unpack
 from gradeflow.llm.kernels.ranking import best_per_owner, distinct_pairs
+from gradeflow.llm.neighbour_blocks import address
 from gradeflow.llm.neighbour_graph import NeighbourIndex, random_nodes, usable_vectors
 from gradeflow.operators.joins import lookup
 from gradeflow.sources.workspace import materialize, materialize_outcome
 
+_FRONTIER_SCHEMA = "block long, group long, query long, nodes binary"
+_REACHED_SCHEMA = "group long, query long, links binary"
 _REQUEST_SCHEMA = (
-    "block long, group long, query long, vector array<double>, to_beat double, nodes array<long>"
+    "block long, group long, query long, vector array<double>, to_beat double, nodes binary"
 )
-_REPLY_SCHEMA = "group long, query long, nodes array<long>, scores array<double>"
+_REPLY_SCHEMA = "group long, query long, nodes binary, scores array<double>"
 _BEAM_SCHEMA = (
     "group long, query long, vector array<double>, to_beat double, nodes array<long>, "
     "scores array<double>, followed array<boolean>, frontier array<long>"
@@ -59,7 +63,7 @@ def search(index: NeighbourIndex, queries: DataFrame, k: int, beam: int = 256) -
     """
     spark, beam = queries.sparkSession, max(beam, 2 * (k + 1))
     queries = usable_vectors(queries)
-    asked = lookup(queries.select("vector").distinct(), index.nodes, ["vector"], "left")
+    asked = _with_own_node(index, queries.select("vector").distinct())
     asked = materialize(asked.withColumn("query", F.monotonically_increasing_id()))
     groups = math.ceil(asked.count() / _QUERIES_PER_GROUP) or 1
     beams = asked.select(
@@ -82,8 +86,7 @@ def search(index: NeighbourIndex, queries: DataFrame, k: int, beam: int = 256) -
         if beams.isEmpty():
             askers = lookup(queries, asked.select("vector", "query"), ["vector"])
             return _rank(index, askers, reduce(DataFrame.union, finished), k)
-        frontier = beams.select("group", "query", F.explode("frontier").alias("node"))
-        reached = lookup(frontier, index.links, ["node"]).drop("node")
+        reached = _follow(index, beams)
 
 
 def inner_product(left: str, right: str) -> Column:
@@ -92,9 +95,46 @@ def inner_product(left: str, right: str) -> Column:
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
+def _with_own_node(index: NeighbourIndex, vectors: DataFrame) -> DataFrame:
+    """Add the ``node`` that has each vector, if any. It is only a start, so a hash may find it."""
+    digest = F.xxhash64("vector").alias("digest")
+    nodes = index.nodes.groupBy(digest).agg(F.min("node").alias("node"))
+    return lookup(vectors.select("vector", digest), nodes, ["digest"], "left").drop("digest")
+
+
 def _entry_points(index: NeighbourIndex, count: int) -> Column:
-    """Random nodes, and the node of the query's own vector if the index has one."""
-    return F.concat(F.array_compact(F.array("node")), random_nodes("vector", count, index.size))
+    """Random nodes, and the node of the query's own vector if the index has one, packed."""
+
+    @F.arrow_udf(BinaryType())
+    def packed(nodes: pa.Array) -> pa.Array:
+        return pack(*from_lists(nodes))
+
+    own = F.array_compact(F.array("node"))
+    return packed(F.sort_array(F.concat(own, random_nodes("vector", count, index.size))))
+
+
+def _follow(index: NeighbourIndex, beams: DataFrame) -> DataFrame:
+    """The ``links`` that lead on from each beam's frontier, once per block that they start in."""
+    block_size = index.block_size
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes, bounds = from_lists(batch["frontier"])
+            askers = pa.table(batch.select(["group", "query"]))
+            yield from address(askers, owners_of(bounds), nodes, block_size).to_batches()
+
+    requests = beams.select("group", "query", "frontier").mapInArrow(ask, _FRONTIER_SCHEMA)
+    answer = partial(_linked_nodes, block_size=block_size)
+    return index.link_blocks.serve(requests, answer, _REACHED_SCHEMA)
+
+
+def _linked_nodes(links: np.ndarray, requests: pa.RecordBatch, block_size: int) -> pa.RecordBatch:
+    nodes, bounds = unpack(requests["nodes"])
+    linked = links[nodes % block_size]
+    is_link = linked >= 0
+    rows, linked = distinct_pairs(owners_of(bounds).repeat(is_link.sum(axis=1)), linked[is_link])
+    bounds = bounds_of(np.bincount(rows, minlength=len(requests)))
+    return requests.select(["group", "query"]).append_column("links", pack(linked, bounds))
 
 
 def _step(
@@ -105,47 +145,31 @@ def _step(
     askers = beams.select("group", "query", "vector", "to_beat").groupBy("group")
     reached = reached.toDF("its_group", "its_query", "links").groupBy("its_group")
     requests = askers.cogroup(reached).applyInArrow(ask, _REQUEST_SCHEMA)
-    # A block's vectors come first and are held; any number of requests then stream past them.
-    rows = index.with_block(index.nodes).unionByName(requests, allowMissingColumns=True)
-    rows = rows.repartition("block").sortWithinPartitions("block", F.asc_nulls_last("node"))
-    answer = partial(_answer, block_size=index.block_size, dimensions=index.dimensions)
-    replies = rows.mapInArrow(answer, _REPLY_SCHEMA).groupBy("group")
+    answer = partial(_good_nodes, block_size=index.block_size)
+    replies = index.vector_blocks.serve(requests, answer, _REPLY_SCHEMA).groupBy("group")
     return beams.groupBy("group").cogroup(replies).applyInArrow(update, _BEAM_SCHEMA)
 
 
 def _ask(askers: pa.Table, reached: pa.Table, *, block_size: int) -> pa.Table:
     """One request for each query and each block that holds nodes which it has reached."""
     askers = askers.sort_by("query")
-    links, bounds = from_lists(reached["links"])
+    links, bounds = unpack(reached["links"])
     rows = np.searchsorted(askers["query"].to_numpy(), reached["its_query"].to_numpy())
-    rows, nodes = distinct_pairs(np.repeat(rows, np.diff(bounds)), links)
-    firsts = run_starts(rows, nodes // block_size)
-    requests = askers.take(rows[firsts]).add_column(0, "block", [nodes[firsts] // block_size])
-    return requests.append_column("nodes", to_lists(nodes, np.append(firsts, len(nodes))))
-
-
-def _answer(
-    batches: Iterator[pa.RecordBatch], block_size: int, dimensions: int
-) -> Iterator[pa.RecordBatch]:
-    """For each request, the nodes that are good enough for its beam, with their scores."""
-    held = np.zeros((block_size, dimensions))
-    for batch in batches:
-        is_node = batch["node"].is_valid().to_numpy(zero_copy_only=False)
-        for start, end in pairwise([*run_starts(batch["block"].to_numpy(), is_node), len(batch)]):
-            rows = batch[start:end]
-            vectors = to_matrix(rows["vector"], 0, dimensions)[:, :dimensions]
-            if is_node[start]:
-                held[rows["node"].to_numpy() % block_size] = vectors
-                continue
-            nodes, bounds = from_lists(rows["nodes"])
-            scores = np.empty(len(nodes))
-            for vector, (first, last) in zip(vectors, pairwise(bounds), strict=True):
-                scores[first:last] = held.take(nodes[first:last] % block_size, axis=0) @ vector
-            good = np.flatnonzero(scores >= np.repeat(rows["to_beat"].to_numpy(), np.diff(bounds)))
-            bounds = np.searchsorted(good, bounds)
-            reply = rows.select(["group", "query"])
-            reply = reply.append_column("nodes", to_lists(nodes[good], bounds))
-            yield reply.append_column("scores", to_lists(scores[good], bounds))
+    return address(askers, np.repeat(rows, np.diff(bounds)), links, block_size)
+
+
+def _good_nodes(vectors: np.ndarray, requests: pa.RecordBatch, block_size: int) -> pa.RecordBatch:
+    """For each request, the nodes that are good enough for its beam, if any, with their scores."""
+    nodes, bounds = unpack(requests["nodes"])
+    width, scores = vectors.shape[1], np.empty(len(nodes))
+    wanted = to_matrix(requests["vector"], 0, width)[:, :width]
+    for vector, (first, last) in zip(wanted, pairwise(bounds), strict=True):
+        scores[first:last] = vectors.take(nodes[first:last] % block_size, axis=0) @ vector
+    good = np.flatnonzero(scores >= np.repeat(requests["to_beat"].to_numpy(), np.diff(bounds)))
+    bounds = np.searchsorted(good, bounds)
+    replies = requests.select(["group", "query"]).append_column("nodes", pack(nodes[good], bounds))
+    replies = replies.append_column("scores", to_lists(scores[good], bounds))
+    return replies.filter(np.diff(bounds) > 0)
 
 
 def _update(
@@ -157,6 +181,8 @@ def _update(
     been followed.
     """
     beams = beams.sort_by("query")
+    found = to_lists(*unpack(replies["nodes"]))
+    replies = replies.drop_columns("nodes").append_column("nodes", found)
     earlier = beams.select(replies.column_names)
     both = pa.concat_tables([earlier, replies], promote_options="permissive")
     (nodes, bounds), (scores, _) = from_lists(both["nodes"]), from_lists(both["scores"])
@@ -192,9 +218,11 @@ def _rank(index: NeighbourIndex, askers: DataFrame, beams: DataFrame, k: int) ->
 
     Of equal vectors only the ``k + 1`` lowest ids can be in any result.
     """
-    copy = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
-    lowest = index.rows.withColumn("copy", copy).where(F.col("copy") <= k + 1)
-    rows = lowest.join(index.nodes, "vector").select("node", "vec_id", "vector")
+    shared = materialize(index.nodes.where("copies > 1").select("node", "vector"))
+    copy = F.row_number().over(Window.partitionBy("node").orderBy("vec_id"))
+    copies = lookup(index.rows, shared, ["vector"]).withColumn("copy", copy)
+    lowest = copies.where(F.col("copy") <= k + 1).drop("copy")
+    rows = index.nodes.where("copies = 1").drop("copies").unionByName(lowest)
     askers = askers.withColumnsRenamed({"vec_id": "query_id", "vector": "wanted"})
     best = beams.select("query", F.explode(F.slice("nodes", 1, 2 * k)).alias("node"))
     found = lookup(lookup(askers, best, ["query"]), rows, ["node"]).where("vec_id <> query_id")
