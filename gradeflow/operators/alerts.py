@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradeflow.operators.joins import lookup
+from gradeflow.operators.joins import matching
 from gradeflow.operators.upsert import fully_keyed
 from gradeflow.schemas import ASSESSMENT_KEY
 
@@ -22,7 +22,7 @@ def grade_changes(before: DataFrame, written: DataFrame, at: datetime) -> DataFr
     narrowed to the written grades, so a small load does not shuffle it.
     """
     graded = written.where(fully_keyed(_GRADED_KEY)).select(*_GRADED_KEY, "cod_prova")
-    known = lookup(before, graded, _GRADED_KEY, "semi").select(*_GRADED_KEY)
+    known = matching(before, graded, _GRADED_KEY).select(*_GRADED_KEY)
     both = graded.unionByName(known.withColumn("known", F.lit(1)), allowMissingColumns=True)
     grades = both.groupBy(*_GRADED_KEY).agg(*(F.max(n).alias(n) for n in ("cod_prova", "known")))
     return grades.where(F.isnull("known")).select(

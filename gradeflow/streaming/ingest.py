@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gradeflow.operators.coercion import InputLayout, rejected_cells
-from gradeflow.operators.joins import lookup
+from gradeflow.operators.joins import lookup, matching
 from gradeflow.operators.scoring import Gradebook
 from gradeflow.operators.upsert import fully_keyed
 from gradeflow.plans import load
@@ -128,7 +128,7 @@ def _revoke(draft: Draft, revoked: Revoked, at: datetime) -> None:
     nearby = draft.read_around(DELIVERED_ITEMS, revoked.students)
     nearby = nearby.dropna(subset="pos").select("*", feed.payload_arrival())
     # A delivery that was read twice has counted once, and so must be taken back once.
-    gone = materialize(lookup(nearby, deliveries, DELIVERY_KEY, "semi").distinct())
+    gone = materialize(matching(nearby, deliveries, DELIVERY_KEY).distinct())
     students = Selection(gone)
     theirs = students.narrow(nearby)
     counted = draft.read_around(COUNTED_PAYLOADS, Selection(theirs, "payload_id"))

@@ -12,7 +12,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradeflow.operators.joins import lookup
+from gradeflow.operators.joins import lookup, matching, unmatched
 from gradeflow.operators.upsert import fully_keyed
 from gradeflow.plans.load import raise_alerts
 from gradeflow.schemas import ASSESSMENT_KEY, SECTION_KEY, STORED_TABLES, TEXT
@@ -62,7 +62,7 @@ def merge_newer(
         writes.append(partial(raise_alerts, draft, stored["avaliacoes"], news["avaliacoes"], at))
     if undoable and tally["has_firsts"]:
         firsts = holders.where("is_first").select(*_SLOT)
-        displaced = lookup(_claims(stored), firsts, _SLOT, "semi")
+        displaced = matching(_claims(stored), firsts, _SLOT)
         writes.append(partial(draft.append, DISPLACED_ROWS, displaced, "id_aluno"))
     concurrently(draft.spark, *writes)
 
@@ -84,16 +84,16 @@ def take_back(
 
     vacant, uncorrected = freed.where(F.isnull("heir")), F.isnull("is_corrected")
     displaced = draft.read_around(DISPLACED_ROWS, students)
-    restored = lookup(displaced, vacant.where(uncorrected), _SLOT, "semi")
+    restored = matching(displaced, vacant.where(uncorrected), _SLOT)
     inherited = freed.where(uncorrected).select(*_SLOT, F.col("heir").alias("item"))
 
     def exchange(name: str) -> None:
         stored, key = draft.read_around(name, students), _KEYS[name]
         gone = _rows_for(name, freed.where(uncorrected))
         back = _rows_for(name, restored.unionByName(inherited))
-        keyed = lookup(stored.where(fully_keyed(key)), gone, key, "anti")
+        moved, unmoved = unmatched(stored.where(fully_keyed(key)), gone, key)
         keyless = stored.where(~fully_keyed(key)).exceptAll(gone)
-        draft.overwrite(name, _stack([back, keyed, keyless]), students)
+        draft.overwrite(name, _stack([back, moved, keyless]), students, unmoved)
         if name == "avaliacoes":
             raise_alerts(draft, stored, back, at)
 

@@ -1,6 +1,7 @@
 """Fixtures shared by all tests."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from gradeflow.session import build_session
 from gradeflow.sources.store import Store
@@ -49,3 +50,16 @@ def store(spark, tmp_path):
 def inbox(tmp_path):
     """Places for input files, all still absent."""
     return Inbox(tmp_path)
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """Every table that has been written as Parquet since the list was last cleared."""
+    tables, write = [], DataFrameWriter.parquet
+
+    def record(writer, path):
+        tables.append(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return tables

@@ -1,8 +1,11 @@
 """Helpers for building small tables and comparing results."""
 
+import io
 import math
 import os
+import re
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime, timezone
 from decimal import Decimal
 from pathlib import Path
@@ -110,6 +113,16 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(tables: Iterable[DataFrame]) -> int:
+    """How many rows pass through shuffles when all these tables are computed."""
+    with redirect_stdout(io.StringIO()) as plans:
+        for rows in tables:
+            rows.collect()
+            rows.explain("formatted")
+    counts = re.findall(r"ShuffleQueryStage.*rowCount=([0-9.E+]+)", plans.getvalue())
+    return round(sum(map(float, counts)))
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB statement over the tables of a folder."""
     with duckdb.connect() as database:
