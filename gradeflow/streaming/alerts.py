@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gradeflow.operators.changelog import net_changes, stored_grades
-from gradeflow.operators.joins import lookup, without_keys_of
-from gradeflow.operators.sequences import Groups, GroupSplit, per_group
+from gradeflow.operators.joins import matching, sieve
+from gradeflow.operators.sequences import Groups, per_group
 from gradeflow.operators.upsert import ITEM_ORDER, fully_keyed, latest
 from gradeflow.schemas import ASSESSMENT_KEY, ID
 from gradeflow.session import concurrently
-from gradeflow.sources.buckets import Selection
+from gradeflow.sources.buckets import Selection, buckets_in
 from gradeflow.sources.store import Draft, Store
 from gradeflow.sources.workspace import Tally, materialize
 from gradeflow.streaming.sink import publish_item_batches
@@ -47,25 +47,26 @@ def standing_announcements(log: DataFrame) -> DataFrame:
 
 
 def _announce(draft: Draft, items: DataFrame) -> None:
+    """One walk through the batch's readings and the earlier ones of its late keys."""
+
     def start_from_store() -> None:
         if LAST_GRADES not in draft:
             first = stored_grades(draft.read("avaliacoes")).toDF(*ASSESSMENT_KEY, "first_grade")
-            draft.replace(LAST_GRADES, _before_any_load(first), "id_aluno")
-
-    keyed, students = items.where(fully_keyed(ASSESSMENT_KEY)), Selection(items)
-    find_large_keys = partial(GroupSplit.of, keyed, ASSESSMENT_KEY)
-    split, _ = concurrently(draft.spark, find_large_keys, start_from_store)
-    draft.create(LOAD_READINGS, keyed.select(*_READING).schema, "id_aluno")
-    known, earlier = (draft.read_around(name, students) for name in (LAST_GRADES, LOAD_READINGS))
-
-    old_load = F.when(F.col("is_old"), F.col("load_id"))
-    old = Tally(lowest=F.min(old_load), highest=F.max(old_load))
-    steps = draft.append(LOAD_READINGS, old.on(split.run(keyed, partial(_steps, known=known))))
-    entries = _announced(steps)
-    if old["lowest"] is not None:
-        nearby = earlier.where(F.col("load_id").between(old["lowest"], old["highest"]))
-        if (late := _late_keys(steps.where("is_old"), nearby)) is not None:
-            steps, entries = _revised(draft, steps, late)
+            start = {"last_load": F.lit(None).cast(ID), "last_grade": F.col("first_grade")}
+            draft.replace(LAST_GRADES, first.withColumns(start), "id_aluno")
+
+    tally = Tally(buckets=buckets_in("id_aluno"), lowest=F.min("load_id"))
+    keyed = tally.on(items.where(fully_keyed(ASSESSMENT_KEY)).select(*_READING))
+    keep_readings = partial(draft.append, LOAD_READINGS, keyed, "id_aluno")
+    readings, _ = concurrently(draft.spark, keep_readings, start_from_store)
+    students = Selection(readings, buckets=tally["buckets"])
+    known = draft.read_around(LAST_GRADES, students)
+
+    if tally["lowest"] is None or known.where(F.col("last_load") >= tally["lowest"]).isEmpty():
+        steps = _walked(readings, known.withColumn("is_late", F.lit(False)))
+        entries = _announced(steps)
+    else:
+        steps, entries = _revised(draft, readings, known)
 
     last_grades = steps.where("is_last").select(
         *ASSESSMENT_KEY,
@@ -81,50 +82,55 @@ def _announce(draft: Draft, items: DataFrame) -> None:
     )
 
 
-def _late_keys(old: DataFrame, earlier: DataFrame) -> DataFrame | None:
-    """The keys of the ``old`` readings that are not mere repeats, if there are any."""
-    repeats = lookup(earlier, old.select(*_ITEM), _ITEM, "semi")
-    keys = without_keys_of(old, repeats, _ITEM).select(*ASSESSMENT_KEY).distinct()
-    tally = Tally(keys=F.count("*"))
-    keys = materialize(tally.on(keys))
-    return keys if tally["keys"] else None
-
-
-def _revised(draft: Draft, steps: DataFrame, late: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """A batch's steps and log entries, with the ``late`` keys gone through from the start."""
-    students = Selection(late)
-    history, known, logged = (
-        lookup(draft.read_around(name, students), late, ASSESSMENT_KEY, "semi")
-        for name in (LOAD_READINGS, LAST_GRADES, ANNOUNCEMENTS)
+def _revised(draft: Draft, readings: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A batch's steps and log entries, with its late keys gone through from the start."""
+    starts = materialize(_starts(readings, known))
+    late = starts.where("is_late").select(*ASSESSMENT_KEY)
+    students, before = Selection(late), draft.base()
+    earlier, logged = (before.read_around(n, students) for n in (LOAD_READINGS, ANNOUNCEMENTS))
+    # What passes the sieve by chance is old if its key is in the batch, and else has no start.
+    history, _ = sieve(earlier, late, ASSESSMENT_KEY)
+    steps = _walked(readings.unionByName(history), starts).dropna(subset="is_late")
+    undone = matching(logged, late, ASSESSMENT_KEY).withColumn("delta", -F.col("delta"))
+    redone = _announced(steps.where("is_late")).unionByName(undone.drop("version"))
+    return steps, _announced(steps.where("NOT is_late")).unionByName(net_changes(redone))
+
+
+def _starts(readings: DataFrame, known: DataFrame) -> DataFrame:
+    """Where each key's walk starts: after its last load, or before any if it ``is_late``."""
+    oldest = readings.groupBy(*ASSESSMENT_KEY).agg(F.min("load_id").alias("load_id"))
+    is_late = (F.col("load_id") <= F.col("last_load")).eqNullSafe(True)
+    return oldest.join(known.hint("merge"), list(ASSESSMENT_KEY), "left").select(
+        *ASSESSMENT_KEY,
+        "first_grade",
+        F.when(~is_late, F.col("last_load")).alias("last_load"),
+        F.when(is_late, F.col("first_grade")).otherwise(F.col("last_grade")).alias("last_grade"),
+        is_late.alias("is_late"),
     )
-    from_the_start = partial(_steps, known=_before_any_load(known))
-    redone = materialize(per_group(history, ASSESSMENT_KEY, from_the_start))
-    undone = logged.drop("version").withColumn("delta", -F.col("delta"))
-    corrections = net_changes(_announced(redone).unionByName(undone))
-    timely = lookup(steps, late, ASSESSMENT_KEY, "anti")
-    return timely.unionByName(redone), _announced(timely).unionByName(corrections)
 
 
-def _before_any_load(known: DataFrame) -> DataFrame:
-    start = {"last_load": F.lit(None).cast(ID), "last_grade": F.col("first_grade")}
-    return known.withColumns(start)
+def _walked(readings: DataFrame, known: DataFrame) -> DataFrame:
+    """The steps that bring news or are their key's last, written down."""
+    steps = per_group(readings, ASSESSMENT_KEY, partial(_steps, known=known))
+    return materialize(steps.where("is_news OR is_last"))
 
 
 def _steps(items: DataFrame, keys: Groups, known: DataFrame) -> DataFrame:
-    """Each load's reading of each key, and whether it is old, brings news or is the last."""
+    """Each load's reading of each key, and whether it brings news or is the last."""
     readings = keys.lookup(latest(items, [*ASSESSMENT_KEY, "load_id"], ["pos"]), known)
     grade, last_load = F.col("nota_obtida"), F.col("last_load")
     is_old = (F.col("load_id") <= last_load).eqNullSafe(True)
     is_first = (F.col("position") == 1) | (F.col("previous_load_id") <= last_load)
     previous = F.when(is_first, F.col("last_grade")).otherwise(F.col("previous_nota_obtida"))
-    return keys.walk(readings, ["load_id"], previous=["nota_obtida", "load_id"]).select(
+    steps = keys.walk(readings, ["load_id"], previous=["nota_obtida", "load_id"]).select(
         *_READING,
         "first_grade",
+        "is_late",
         previous.alias("previous_grade"),
-        is_old.alias("is_old"),
         (~is_old & grade.isNotNull() & ~grade.eqNullSafe(previous)).alias("is_news"),
         (~is_old & (F.col("position") == F.col("group_size"))).alias("is_last"),
     )
+    return steps.drop("pos")
 
 
 def _announced(steps: DataFrame) -> DataFrame:
