@@ -75,7 +75,9 @@ def remove_copies(store: Store, name: str = "avaliacoes") -> DataFrame:
 def screen_payloads(store: Store, payloads: DataFrame) -> DataFrame:
     """Give every payload its verdict and quarantine the malformed ones, loading nothing."""
     kept_body = F.when(F.col("verdict") == "malformed", F.col("body"))
-    opened = materialize(feed.open_payloads(payloads).drop("items").withColumn("body", kept_body))
+    opened = feed.open_payloads(payloads).drop("items").withColumn("body", kept_body)
+    with feed.few_documents_at_once(payloads.sparkSession):
+        opened = materialize(opened)
     draft = store.draft()
     quarantine_payloads(draft, opened, datetime.now(timezone.utc))
     draft.publish()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -22,6 +23,7 @@ from gradeflow.schemas import (
     TIME,
     schema_of,
 )
+from gradeflow.session import settings
 from gradeflow.sources.buckets import Selection, buckets_in
 from gradeflow.sources.listing import list_files
 from gradeflow.sources.workspace import Tally, materialize
@@ -48,6 +50,7 @@ ARRIVAL = schema_of(sent=schema_of(number=ID, name=TEXT), pos=POSITION)
 
 _LOAD_BUCKETS = 1 << 21
 _NUMBER_WIDTH = 20
+_DECODED_BYTES = 2 << 20
 
 _DELIVERY = schema_of(
     arrival_no=ID, payload_id=ID, id_aluno=ID, fetched_at=TEXT, body=TEXT, _corrupt_record=TEXT
@@ -107,7 +110,8 @@ class DecodedFeed:
         }
         columns = ("id_aluno", "payload_id")
         tally = Tally(**counts, **{column: buckets_in(column) for column in columns})
-        rows = write(tally.on(typed))
+        with few_documents_at_once(payloads.sparkSession):
+            rows = write(tally.on(typed))
         selections = (Selection(rows, column, tally[column]) for column in columns)
         return cls(rows, {name: tally[name] or 0 for name in counts}, *selections)
 
@@ -162,6 +166,11 @@ def empty_documents(spark: SparkSession, path: str, student: int = DEFAULT_STUDE
     return _as_payloads(files.withColumns(unread), student, "path")
 
 
+def few_documents_at_once(spark: SparkSession) -> AbstractContextManager[None]:
+    """Hand Python small batches in a block's jobs, as a decoder holds its batch several times."""
+    return settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": _DECODED_BYTES})
+
+
 def open_payloads(payloads: DataFrame) -> DataFrame:
     """Add each payload's ``items``, their ``item_count`` and a ``verdict``.
 
