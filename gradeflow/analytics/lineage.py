@@ -9,6 +9,7 @@ from gradeflow.operators.scoring import Gradebook, join_assessments, join_weight
 from gradeflow.operators.upsert import latest, upsert_sections
 from gradeflow.schemas import ASSESSMENT_KEY, COURSE_KEY, ID, POSITION, SECTION_KEY
 from gradeflow.scheme import GradingScheme, grade_column
+from gradeflow.sources.feed import few_documents_at_once
 from gradeflow.sources.sheets import WEIGHT_LAYOUT
 from gradeflow.sources.workspace import materialize
 
@@ -31,7 +32,8 @@ def score_lineage(
     ``correction`` (``record_id`` is its line). A score is the sum of its unrounded ``points``.
     """
     scheme, course = book.scheme, ["cod_disc", "disciplina"]
-    items = materialize(items.select(*ASSESSMENT_KEY, *course, *_FEED_ORDER, "nota_obtida"))
+    with few_documents_at_once(items.sparkSession):
+        items = materialize(items.select(*ASSESSMENT_KEY, *course, *_FEED_ORDER, "nota_obtida"))
     sections = upsert_sections(book.sections.select(*SECTION_KEY, *course), items, _FEED_ORDER)
     graded = join_assessments(sections, _last_writers(book, items, overrides))
 

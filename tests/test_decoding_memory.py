@@ -3,7 +3,11 @@
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from gradeflow.sources.feed import DecodedFeed
+from gradeflow.analytics.lineage import score_lineage
+from gradeflow.schemas import WEIGHT_LINES
+from gradeflow.sources.feed import DecodedFeed, read_feed
+from gradeflow.sources.sheets import OVERRIDE_LAYOUT
+from tests.support import frame, gradebook
 
 
 def padded_payloads(spark):
@@ -22,3 +26,9 @@ def test_a_load_decodes_a_few_megabytes_at_a_time(spark):
     decoded = DecodedFeed.of(padded_payloads(spark))
     assert decoded.counts["items"] == 2000
     assert decoded.rows.agg(F.max("id_aluno")).first()[0] < 3_000_000
+
+
+def test_tracing_scores_decodes_a_few_megabytes_at_a_time(spark):
+    sheets = frame(spark, OVERRIDE_LAYOUT.schema), frame(spark, WEIGHT_LINES)
+    traced = score_lineage(gradebook(spark, []), read_feed(padded_payloads(spark)), *sheets)
+    assert traced.agg(F.max("id_aluno")).first()[0] < 3_000_000
