@@ -87,6 +87,7 @@ def ingest_items(
         report.catch_up(draft, both.apply_edits(draft))
 
     def apply(draft: Draft, items: DataFrame) -> None:
+        items = materialize(items)
         students = Selection(items)
         merge_newer(draft, items.select("*", feed.item_arrival()), students, _now())
         report.rescore(draft, students)

@@ -42,7 +42,9 @@ def merge_newer(
     claims = _claims(dict.fromkeys(_KEYS, items))
     draft.create(LAST_ARRIVALS, claims.select(*_SLOT, "item.arrival").schema, "id_aluno")
     known = draft.read_around(LAST_ARRIVALS, students)
-    rivals = _stack([claims, known, _corrected(draft, students)]).groupBy(*_SLOT)
+    # Sorted with the student last, classmates' nearly equal rows are neighbours and compress well.
+    by_section = ("slot.id_turma_disc", "slot", "id_aluno")
+    rivals = _stack([claims, known, _corrected(draft, students)]).groupBy(*by_section)
     best = rivals.agg(*(F.max(name).alias(name) for name in ("item", "arrival", "is_corrected")))
     held, claimed = F.col("arrival"), F.col("item.arrival")
     wins = (held.isNull() | (claimed > held)) & F.isnull("is_corrected")

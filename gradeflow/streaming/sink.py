@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from gradeflow.operators.coercion import coerce
 from gradeflow.sources.feed import ITEM_LAYOUT
 from gradeflow.sources.store import Draft, Store
-from gradeflow.sources.workspace import short_lived_steps
+from gradeflow.sources.workspace import short_lived_steps, small_scans
 
 
 def arriving_files(
@@ -78,12 +78,14 @@ def publish_item_batches(
     """`publish_batches` for delivered feed items, which ``apply`` gets typed.
 
     Spark cannot prune the source from inside a batch, so the job names the typed ``columns`` it
-    needs. Typing happens inside, so a pass that only wants keys parses no numbers.
+    needs. Typing happens inside, so a pass that only wants keys parses no numbers. The source
+    also decides the size of the batch's tasks; all else that ``apply`` reads gets `small_scans`.
     """
     layout = ITEM_LAYOUT.only(columns)
 
     def apply_typed(draft: Draft, batch: DataFrame) -> None:
-        apply(draft, coerce(batch, layout))
+        with small_scans(draft.spark), small_scans(batch.sparkSession):
+            apply(draft, coerce(batch, layout))
 
     needed = delivered.select(*map(layout.input_name, layout.schema.names))
     return publish_batches(needed, store, checkpoint, apply_typed, interval, catch_up)
