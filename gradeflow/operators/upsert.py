@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gradeflow.operators.joins import lookup
 from gradeflow.schemas import ASSESSMENT_KEY, SECTION_KEY
-from gradeflow.sources.workspace import materialize
+from gradeflow.sources.workspace import materialize_in_small_scans
 
 ITEM_ORDER = ("load_id", "pos")
 LINE_ORDER = ("line_no",)
@@ -42,14 +42,15 @@ def last_writes(incoming: DataFrame, key: Sequence[str], order: Sequence[str]) -
     Rows equal in ``order`` are deliveries of the same row and count once.
     """
     stands_alone = F.when(~fully_keyed(key), F.struct(*order))
-    return latest(incoming, [*key, stands_alone], order)
+    # Sorted with the student last, classmates' nearly equal rows are neighbours and compress well.
+    return latest(incoming, [*key[1:], key[0], stands_alone], order)
 
 
 def upsert(
     stored: DataFrame, incoming: DataFrame, key: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     """The stored table after applying ``incoming`` in the given order. That is read only once."""
-    written = materialize(last_writes(incoming, key, order).select(*stored.columns))
+    written = materialize_in_small_scans(last_writes(incoming, key, order).select(*stored.columns))
     return written.unionByName(lookup(stored, written.select(*key).dropna(), key, "anti"))
 
 

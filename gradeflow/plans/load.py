@@ -27,7 +27,7 @@ from gradeflow.sources import feed, sheets
 from gradeflow.sources.buckets import Selection, buckets_in
 from gradeflow.sources.files import Location
 from gradeflow.sources.store import Draft, Snapshot, Store
-from gradeflow.sources.workspace import Tally, materialize, short_lived_steps
+from gradeflow.sources.workspace import Tally, materialize_in_small_scans, short_lived_steps
 
 log = logging.getLogger(__name__)
 
@@ -192,7 +192,7 @@ def apply_inputs(
 def write_assessments(draft: Draft, rows: DataFrame, at: datetime) -> DataFrame:
     """Store assessments, at most one per key, and return what `raise_alerts` does for them."""
     tally = Tally(buckets=buckets_in("id_aluno"))
-    rows = materialize(tally.on(rows.select(*ASSESSMENTS.names)))
+    rows = materialize_in_small_scans(tally.on(rows.select(*ASSESSMENTS.names)))
     students = Selection(rows, buckets=tally["buckets"])
     alerts, _ = concurrently(
         draft.spark,

@@ -35,3 +35,12 @@ def test_the_item_ingest_merges_in_small_tasks(spark, store, tmp_path, monkeypat
 
     create_tables(store)
     assert tasks_with_items(spark, tmp_path, start, monkeypatch, ingest, "merge_newer") >= 4
+
+
+def test_a_merge_reads_its_input_in_small_tasks(spark, store, tmp_path):
+    folder, draft = str(tmp_path / "rows"), store.draft()
+    spark.range(0, 10_000, 1, 10).write.parquet(folder)
+    rows = spark.read.parquet(folder).withColumn("task", F.spark_partition_id())
+    draft.create("t", rows.schema)
+    with settings(spark, {"spark.sql.files.minPartitionNum": 1}):
+        assert draft.merge("t", rows, ["id"]).select("task").distinct().count() == 10
