@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gradeflow.plans.setup import create_tables
 from gradeflow.session import settings
 from gradeflow.sources.workspace import TASK_BYTES
-from gradeflow.streaming import ingest
+from gradeflow.streaming import ingest, live_report
 from tests.conveyor import Conveyor
 from tests.support import item
 
@@ -44,3 +44,11 @@ def test_a_merge_reads_its_input_in_small_tasks(spark, store, tmp_path):
     draft.create("t", rows.schema)
     with settings(spark, {"spark.sql.files.minPartitionNum": 1}):
         assert draft.merge("t", rows, ["id"]).select("task").distinct().count() == 10
+
+
+def test_the_live_report_merges_in_small_tasks(spark, store, tmp_path, monkeypatch):
+    def start(rows, progress):
+        return live_report.stream_live_report(rows, None, store, progress)
+
+    create_tables(store)
+    assert tasks_with_items(spark, tmp_path, start, monkeypatch, live_report, "_merge") >= 4
