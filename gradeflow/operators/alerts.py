@@ -5,9 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradeflow.operators.joins import matching
+from gradeflow.operators.joins import is_small, matching, per_owner, sieve
 from gradeflow.operators.upsert import fully_keyed
-from gradeflow.schemas import ASSESSMENT_KEY
+from gradeflow.schemas import ASSESSMENT_KEY, SECTION_KEY
 
 _GRADED_KEY = (*ASSESSMENT_KEY, "nota_obtida")
 
@@ -19,13 +19,16 @@ def grade_changes(before: DataFrame, written: DataFrame, at: datetime) -> DataFr
     """One alert, noticed ``at``, for each written grade that ``before`` did not hold.
 
     Withdrawn grades and rows whose key holds a null raise no alert. The stored table is first
-    narrowed to the written grades, so a small load does not shuffle it.
+    narrowed to the written grades or their sections, so a small load does not shuffle it.
     """
     graded = written.where(fully_keyed(_GRADED_KEY)).select(*_GRADED_KEY, "cod_prova")
-    known = matching(before, graded, _GRADED_KEY).select(*_GRADED_KEY)
-    both = graded.unionByName(known.withColumn("known", F.lit(1)), allowMissingColumns=True)
-    grades = both.groupBy(*_GRADED_KEY).agg(*(F.max(n).alias(n) for n in ("cod_prova", "known")))
-    return grades.where(F.isnull("known")).select(
+    held = before.where(fully_keyed(_GRADED_KEY)).select(*_GRADED_KEY)
+    if is_small(graded.select(*_GRADED_KEY)):
+        news = _unknown_grades(graded, matching(held, graded, _GRADED_KEY))
+    else:
+        nearby, _ = sieve(held, graded, SECTION_KEY)
+        news = per_owner("id_aluno", [graded, nearby], _unknown_grades, sized_by=[graded, held])
+    return news.select(
         *ASSESSMENT_KEY,
         "cod_prova",
         F.col("nota_obtida").alias("nota_nova"),
@@ -42,3 +45,9 @@ def with_alert_ids(alerts: DataFrame, highest: int) -> DataFrame:
     turn = F.row_number().over(Window.partitionBy(series).orderBy(*alerts.columns)).cast("long")
     placed = alerts.withColumn("_offset", (turn - 1) * _ID_SERIES + series + 1)
     return placed.select((highest + F.col("_offset")).alias("id_alerta"), *alerts.columns)
+
+
+def _unknown_grades(graded: DataFrame, known: DataFrame) -> DataFrame:
+    both = graded.unionByName(known.withColumn("known", F.lit(1)), allowMissingColumns=True)
+    grades = both.groupBy(*_GRADED_KEY).agg(*(F.max(n).alias(n) for n in ("cod_prova", "known")))
+    return grades.where(F.isnull("known"))

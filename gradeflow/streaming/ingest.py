@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gradeflow.operators.coercion import InputLayout, rejected_cells
-from gradeflow.operators.joins import lookup, matching
+from gradeflow.operators.joins import lookup, matching, owners_in_place
 from gradeflow.operators.scoring import Gradebook
 from gradeflow.operators.upsert import fully_keyed
 from gradeflow.plans import load
@@ -106,8 +106,6 @@ def _apply_payloads(draft: Draft, payloads: DataFrame, inputs: load.Inputs) -> N
     payloads = with_delivery(inputs.with_empty_files(payloads, besides=known_files))
     batch, now = feed.DecodedFeed.of(payloads, keep), _now()
     items, revoked = admit(draft, COUNTED_PAYLOADS, batch)
-    if revoked is not None:
-        _revoke(draft, revoked, now)
 
     def list_rejected_cells() -> None:
         cells = rejected_cells(items.where("rejected"), feed.PAYLOAD_LAYOUT).distinct()
@@ -115,12 +113,15 @@ def _apply_payloads(draft: Draft, payloads: DataFrame, inputs: load.Inputs) -> N
             load.quarantine_cells(draft, [cells], now)
 
     in_order = items.select("*", feed.payload_arrival())
-    concurrently(
-        draft.spark,
-        partial(merge_newer, draft, in_order, batch.students, now, undoable=True),
-        partial(load.account_for_documents, draft, batch, now),
-        list_rejected_cells,
-    )
+    with owners_in_place(draft.spark):
+        if revoked is not None:
+            _revoke(draft, revoked, now)
+        concurrently(
+            draft.spark,
+            partial(merge_newer, draft, in_order, batch.students, now, undoable=True),
+            partial(load.account_for_documents, draft, batch, now),
+            list_rejected_cells,
+        )
 
 
 def _revoke(draft: Draft, revoked: Revoked, at: datetime) -> None:

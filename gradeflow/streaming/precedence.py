@@ -9,13 +9,20 @@ and failing those to the rows that were stored before the feed first claimed the
 from datetime import datetime
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradeflow.operators.joins import lookup, matching, unmatched
+from gradeflow.operators.joins import lookup, matching, per_owner, unmatched
 from gradeflow.operators.upsert import fully_keyed
 from gradeflow.plans.load import raise_alerts
-from gradeflow.schemas import ASSESSMENT_KEY, SECTION_KEY, STORED_TABLES, TEXT
+from gradeflow.schemas import (
+    ASSESSMENT_KEY,
+    ASSESSMENTS,
+    SECTION_KEY,
+    SECTIONS,
+    STORED_TABLES,
+    TEXT,
+)
 from gradeflow.session import concurrently
 from gradeflow.sources.buckets import Selection
 from gradeflow.sources.feed import ARRIVAL
@@ -41,18 +48,11 @@ def merge_newer(
     stored = {name: draft.read_around(name, students) for name in _KEYS}
     claims = _claims(dict.fromkeys(_KEYS, items))
     draft.create(LAST_ARRIVALS, claims.select(*_SLOT, "item.arrival").schema, "id_aluno")
-    known = draft.read_around(LAST_ARRIVALS, students)
-    # Sorted with the student last, classmates' nearly equal rows are neighbours and compress well.
-    by_section = ("slot.id_turma_disc", "slot", "id_aluno")
-    rivals = _stack([claims, known, _corrected(draft, students)]).groupBy(*by_section)
-    best = rivals.agg(*(F.max(name).alias(name) for name in ("item", "arrival", "is_corrected")))
-    held, claimed = F.col("arrival"), F.col("item.arrival")
-    wins = (held.isNull() | (claimed > held)) & F.isnull("is_corrected")
-    holders = best.select(
-        *_SLOT,
-        F.greatest(held, claimed).alias("arrival"),
-        F.when(wins, F.col("item")).alias("item"),
-        held.isNull().alias("is_first"),
+    holders = per_owner(
+        "id_aluno",
+        [items, draft.read_around(LAST_ARRIVALS, students), _corrected(draft, students)],
+        lambda rows, *rivals: _holders(_leading_claims(rows), *rivals),
+        lambda rows, *rivals: _holders(_claims(dict.fromkeys(_KEYS, rows)), *rivals),
     )
     tally = Tally(has_news=F.bool_or(F.isnotnull("item")), has_firsts=F.bool_or("is_first"))
     holders = draft.overwrite(LAST_ARRIVALS, tally.on(holders.dropna(subset="arrival")), students)
@@ -63,8 +63,9 @@ def merge_newer(
         writes += [partial(draft.merge, n, news[n], _KEYS[n], within=students) for n in _KEYS]
         writes.append(partial(raise_alerts, draft, stored["avaliacoes"], news["avaliacoes"], at))
     if undoable and tally["has_firsts"]:
-        firsts = holders.where("is_first").select(*_SLOT)
-        displaced = matching(_claims(stored), firsts, _SLOT)
+        firsts = holders.where("is_first").select("id_aluno", "slot.*")
+        taken = {name: firsts.where(F.col("table") == name) for name in _KEYS}
+        displaced = _claims({n: matching(stored[n], taken[n], _KEYS[n]) for n in _KEYS})
         writes.append(partial(draft.append, DISPLACED_ROWS, displaced, "id_aluno"))
     concurrently(draft.spark, *writes)
 
@@ -108,6 +109,41 @@ def take_back(
     )
 
 
+def _holders(claims: DataFrame, known: DataFrame, corrected: DataFrame) -> DataFrame:
+    """Each slot's highest ``arrival``, with its ``item`` if that is new and is to be stored."""
+    rivals = _stack([claims, known, corrected]).groupBy(*_SLOT)
+    best = rivals.agg(*(F.max(name).alias(name) for name in ("item", "arrival", "is_corrected")))
+    held, claimed = F.col("arrival"), F.col("item.arrival")
+    wins = (held.isNull() | (claimed > held)) & F.isnull("is_corrected")
+    return best.select(
+        *_SLOT,
+        F.greatest(held, claimed).alias("arrival"),
+        F.when(wins, F.col("item")).alias("item"),
+        held.isNull().alias("is_first"),
+    )
+
+
+def _leading_claims(items: DataFrame) -> DataFrame:
+    """The items' `_claims` on both tables, less those that a newer item beats, in a single pass."""
+    arrival, on_section = F.col("arrival"), F.col("on_section")
+
+    def leads(key: tuple[str, ...]) -> Column:
+        return ~fully_keyed(key) | (arrival == F.max(arrival).over(Window.partitionBy(*key)))
+
+    # The newest item of a section is also the newest of its own assessment.
+    newest = items.withColumn("leads", leads(ASSESSMENT_KEY)).where("leads")
+    kinds = F.when(F.col("leads"), F.lit([False, True])).otherwise(F.lit([False]))
+    rows = newest.withColumn("leads", leads(SECTION_KEY)).withColumn("on_section", F.explode(kinds))
+
+    def cell(name: str) -> Column:
+        is_stored = F.when(on_section, name in SECTIONS.names).otherwise(name in ASSESSMENTS.names)
+        return F.when(is_stored, F.col(name)).alias(name)
+
+    slot = F.when(on_section, _slot("materias", arrival)).otherwise(_slot("avaliacoes", arrival))
+    item = F.struct(arrival, *map(cell, dict.fromkeys(SECTIONS.names + ASSESSMENTS.names)))
+    return rows.select("id_aluno", slot.alias("slot"), item.alias("item"))
+
+
 def _claims(rows_by_table: dict[str, DataFrame]) -> DataFrame:
     """The ``slot`` that each row claims in its table, and the row as ``item``, newest greatest."""
 
