@@ -6,12 +6,13 @@ be revoked any more. Of their items only the newest per key can still inherit a
 state shrinks from the whole feed to the size of the stored assessments and the open deliveries.
 """
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradeflow.operators.joins import lookup
+from gradeflow.operators.joins import lookup, owners_in_place, per_owner
 from gradeflow.operators.upsert import latest
 from gradeflow.schemas import ASSESSMENT_KEY
 from gradeflow.sources.store import Store
@@ -40,7 +41,8 @@ def settle_deliveries(store: Store, before: int | None = None) -> Settlement:
         number = F.col("delivery.arrival_no")
         is_final = F.col("is_settled") | number.isNull() | (number < before)
         ledger = draft.overwrite(COUNTED_PAYLOADS, ledger.withColumn("is_settled", is_final))
-    kept = draft.overwrite(DELIVERED_ITEMS, _still_needed(delivered, ledger))
+    with owners_in_place(store.spark):
+        kept = draft.overwrite(DELIVERED_ITEMS, _still_needed(delivered, ledger))
     draft.publish()
     return Settlement(delivered.count(), kept.count())
 
@@ -51,5 +53,6 @@ def _still_needed(delivered: DataFrame, ledger: DataFrame) -> DataFrame:
     is_open = ~F.col("is_settled")
     own_place = F.when(is_open, F.struct("payload_id", "pos"))
     claimants = counted.where(is_open | F.isnotnull("id_turma_disc"))
-    newest = latest(claimants, [*ASSESSMENT_KEY, own_place], ["sent", "pos"])
+    pick = partial(latest, group=[*ASSESSMENT_KEY, own_place], order=["sent", "pos"])
+    newest = per_owner("id_aluno", [claimants], pick, sized_by=[delivered])
     return newest.select(*delivered.columns)

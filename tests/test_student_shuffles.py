@@ -10,6 +10,7 @@ from gradeflow.operators.joins import MAX_BROADCAST_BYTES, per_owner
 from gradeflow.plans.setup import create_tables
 from gradeflow.session import settings
 from gradeflow.sources.workspace import TASK_BYTES
+from gradeflow.streaming.settlement import settle_deliveries
 from tests.inbox import delivery, graded, stream_deliveries
 from tests.support import fill_store, gradebook, values
 
@@ -69,3 +70,10 @@ def test_the_document_stream_keeps_students_together(store, inbox, shuffles):
     assert grades(store) == [("P1", 7), ("P2", 5), ("T1", 8), (None, 2)]
     assert values(store.read("materias"), "situacao") == [("x",)]
     assert_none_scatters(shuffles)
+
+
+def test_settling_keeps_students_together(store, inbox, shuffles):
+    send(store, inbox, *(delivery(n, n, graded("P1", n), graded("P2", n)) for n in range(1, 5)))
+    shuffles.clear()
+    assert settle_deliveries(store, before=4) == (8, 4)
+    assert_none_scatters(shuffles)
