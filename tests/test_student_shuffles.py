@@ -77,3 +77,12 @@ def test_settling_keeps_students_together(store, inbox, shuffles):
     shuffles.clear()
     assert settle_deliveries(store, before=4) == (8, 4)
     assert_none_scatters(shuffles)
+
+
+def test_late_and_repeated_documents_lose_where_their_students_lie(store, inbox, shuffles):
+    send(store, inbox, delivery(1, 9, graded("P1", 9)))
+    late, repeated = delivery(2, 3, graded("P1", 3), graded("T1", 3)), delivery(3, 9, {})
+    send(store, inbox, late, repeated)
+    assert grades(store) == [("P1", 9), ("P2", 5), ("T1", 3)]
+    assert values(store.read("historico_alertas"), "nota_nova") == [(3,), (9,)]
+    assert_none_scatters(shuffles)
