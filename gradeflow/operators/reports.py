@@ -1,6 +1,7 @@
 """The two reports, and the layout of the detailed one."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql.types import DecimalType
 
 from gradeflow.functions.grading import counted_grade, grade_literal, points_missing, status_text
 from gradeflow.functions.numbers import short_text
+from gradeflow.operators.joins import per_owner
 from gradeflow.operators.scoring import Gradebook
 from gradeflow.schemas import STUDENT_KEY, TEXT
 from gradeflow.scheme import DEFAULT_SCHEME, GradingScheme, grade_column
@@ -22,6 +24,15 @@ def performance_report(book: Gradebook, by: Sequence[str] = STUDENT_KEY) -> Data
     return report_rows(book.scores(by), book.scheme, by)
 
 
+def report_per_student(book: Gradebook) -> DataFrame:
+    """`performance_report` from one shuffle of sections and grades; see `per_owner`."""
+
+    def score(sections: DataFrame, assessments: DataFrame) -> DataFrame:
+        return performance_report(replace(book, sections=sections, assessments=assessments))
+
+    return per_owner("id_aluno", [book.sections, book.assessments], score)
+
+
 def detail_report(book: Gradebook, by: Sequence[str] = STUDENT_KEY) -> DataFrame:
     """The grade sheet: every component as it counts, the pass mark, the score and the status."""
     return as_doubles(sheet_rows(book.scores(by), book.scheme, by))

@@ -79,10 +79,11 @@ class KeptReport:
 
     table: str
     gradebook: Callable[[Draft, Selection | None], Gradebook]
+    score: Callable[[Gradebook], DataFrame] = performance_report
 
     def rescore(self, draft: Draft, students: Selection) -> None:
         """Replace the rows of some students."""
-        report = performance_report(self.gradebook(draft, students))
+        report = self.score(self.gradebook(draft, students))
         draft.merge(self.table, report, STUDENT_KEY, students.values, students)
 
     def catch_up(self, draft: Draft, corrected: DataFrame | None) -> None:
@@ -94,7 +95,7 @@ class KeptReport:
         is_reweighted = is_new(draft, f"source:{used}", " ".join(draft.folders_of("pesos")))
         if used not in draft:
             draft.replace(used, weights)
-            draft.replace(self.table, performance_report(self.gradebook(draft, None)), "id_aluno")
+            draft.replace(self.table, self.score(self.gradebook(draft, None)), "id_aluno")
             return
         concerned = [] if corrected is None else [corrected]
         if is_reweighted:

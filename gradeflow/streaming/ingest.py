@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gradeflow.operators.coercion import InputLayout, rejected_cells
 from gradeflow.operators.joins import lookup, matching, owners_in_place
+from gradeflow.operators.reports import report_per_student
 from gradeflow.operators.scoring import Gradebook
 from gradeflow.operators.upsert import fully_keyed
 from gradeflow.plans import load
@@ -81,13 +82,13 @@ def ingest_items(
         return Gradebook(*tables, draft.read("pesos"), scheme)
 
     both = _Sheets(weights, CorrectionsInForce(STANDING_CORRECTIONS, overrides))
-    report = KeptReport(REPORT, gradebook)
+    report = KeptReport(REPORT, gradebook, report_per_student)
 
     def catch_up(draft: Draft) -> None:
         report.catch_up(draft, both.apply_edits(draft))
 
     def apply(draft: Draft, items: DataFrame) -> None:
-        items = materialize(items)
+        items = materialize(items.drop("fetched_at", "rejected"))
         students = Selection(items)
         merge_newer(draft, items.select("*", feed.item_arrival()), students, _now())
         report.rescore(draft, students)

@@ -1,15 +1,17 @@
 """Applying a stream to the store exactly once."""
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from gradeflow.operators.coercion import coerce
+from gradeflow.operators.joins import owners_in_place
 from gradeflow.sources.feed import ITEM_LAYOUT
 from gradeflow.sources.store import Draft, Store
-from gradeflow.sources.workspace import short_lived_steps, small_scans
+from gradeflow.sources.workspace import dense_files, short_lived_steps
 
 
 def arriving_files(
@@ -79,13 +81,21 @@ def publish_item_batches(
 
     Spark cannot prune the source from inside a batch, so the job names the typed ``columns`` it
     needs. Typing happens inside, so a pass that only wants keys parses no numbers. The source
-    also decides the size of the batch's tasks; all else that ``apply`` reads gets `small_scans`.
+    also decides the size of the batch's tasks; all else runs under `owners_in_place`. What a
+    batch writes is soon rewritten by the next, so it goes into `dense_files`.
     """
     layout = ITEM_LAYOUT.only(columns)
 
     def apply_typed(draft: Draft, batch: DataFrame) -> None:
-        with small_scans(draft.spark), small_scans(batch.sparkSession):
+        with ExitStack() as blocks:
+            for spark in (draft.spark, batch.sparkSession):
+                blocks.enter_context(owners_in_place(spark))
+                blocks.enter_context(dense_files(spark))
             apply(draft, coerce(batch, layout))
 
+    def catch_up_in_place(draft: Draft) -> None:
+        with owners_in_place(draft.spark), dense_files(draft.spark):
+            catch_up(draft)
+
     needed = delivered.select(*map(layout.input_name, layout.schema.names))
-    return publish_batches(needed, store, checkpoint, apply_typed, interval, catch_up)
+    return publish_batches(needed, store, checkpoint, apply_typed, interval, catch_up_in_place)

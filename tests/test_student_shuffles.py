@@ -10,9 +10,11 @@ from gradeflow.operators.joins import MAX_BROADCAST_BYTES, per_owner
 from gradeflow.plans.setup import create_tables
 from gradeflow.session import settings
 from gradeflow.sources.workspace import TASK_BYTES
+from gradeflow.streaming.ingest import ingest_items
 from gradeflow.streaming.settlement import settle_deliveries
+from tests.conveyor import Conveyor
 from tests.inbox import delivery, graded, stream_deliveries
-from tests.support import fill_store, gradebook, values
+from tests.support import fill_store, gradebook, item, values
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": -1, MAX_BROADCAST_BYTES: 1}
 
@@ -86,3 +88,12 @@ def test_late_and_repeated_documents_lose_where_their_students_lie(store, inbox,
     assert grades(store) == [("P1", 9), ("P2", 5), ("T1", 3)]
     assert values(store.read("historico_alertas"), "nota_nova") == [(3,), (9,)]
     assert_none_scatters(shuffles)
+
+
+def test_the_item_stream_keeps_students_together_in_dense_files(spark, store, tmp_path, shuffles):
+    feed = Conveyor(spark, tmp_path, lambda rows, at: ingest_items(rows, None, None, store, at))
+    feed.send(item(2, "9"), item(1, "3"))
+    assert values(store.read("performance_report"), "nota_final_ponderada") == [(7,)]
+    assert_none_scatters(shuffles)
+    assert [key for key in shuffles if key > {"id_aluno"}] == []
+    assert all(".zstd." in name for name in store.read("avaliacoes").inputFiles())
