@@ -7,12 +7,12 @@ incoming row names stay as they are, repeats included.
 
 import operator
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradeflow.operators.joins import lookup
+from gradeflow.operators.joins import lookup, per_owner
 from gradeflow.schemas import ASSESSMENT_KEY, SECTION_KEY
 from gradeflow.sources.workspace import materialize_in_small_scans
 
@@ -41,9 +41,19 @@ def last_writes(incoming: DataFrame, key: Sequence[str], order: Sequence[str]) -
 
     Rows equal in ``order`` are deliveries of the same row and count once.
     """
-    stands_alone = F.when(~fully_keyed(key), F.struct(*order))
     # Sorted with the student last, classmates' nearly equal rows are neighbours and compress well.
-    return latest(incoming, [*key[1:], key[0], stands_alone], order)
+    return latest(incoming, [*key[1:], key[0], _own_place(key, order)], order)
+
+
+def last_writes_per_owner(
+    incoming: DataFrame, key: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """`last_writes` for rows from files, dealt out by the key's first column; see `per_owner`.
+
+    This suits keys whose repeats lie far apart, so that a task could drop few before the shuffle.
+    """
+    pick = partial(latest, group=[*key, _own_place(key, order)], order=order)
+    return per_owner(key[0], [incoming], pick)
 
 
 def upsert(
@@ -76,3 +86,7 @@ def apply_overrides(assessments: DataFrame, overrides: DataFrame) -> DataFrame:
 def standing_overrides(overrides: DataFrame) -> DataFrame:
     """The corrections in force: the last line for each complete key."""
     return latest(overrides.where(fully_keyed(ASSESSMENT_KEY)), ASSESSMENT_KEY, LINE_ORDER)
+
+
+def _own_place(key: Sequence[str], order: Sequence[str]) -> Column:
+    return F.when(~fully_keyed(key), F.struct(*order))

@@ -13,7 +13,8 @@ from pyspark.sql.types import StructField, StructType
 
 from gradeflow.operators.alerts import grade_changes, with_alert_ids
 from gradeflow.operators.coercion import rejected_cells
-from gradeflow.operators.upsert import last_writes
+from gradeflow.operators.joins import owners_in_place
+from gradeflow.operators.upsert import last_writes, last_writes_per_owner
 from gradeflow.schemas import (
     ASSESSMENT_KEY,
     ASSESSMENTS,
@@ -182,11 +183,12 @@ def apply_inputs(
     if assessments:
         # Items have a null line number, which sorts before every correction's.
         incoming = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), assessments)
-        winners = last_writes(incoming, ASSESSMENT_KEY, order)
+        winners = last_writes_per_owner(incoming, ASSESSMENT_KEY, order)
         writes.append(partial(write_assessments, draft, winners, at))
     if rejected:
         writes.append(partial(quarantine_cells, draft, rejected, at))
-    concurrently(draft.spark, *writes)
+    with owners_in_place(draft.spark):
+        concurrently(draft.spark, *writes)
 
 
 def write_assessments(draft: Draft, rows: DataFrame, at: datetime) -> DataFrame:
@@ -194,11 +196,12 @@ def write_assessments(draft: Draft, rows: DataFrame, at: datetime) -> DataFrame:
     tally = Tally(buckets=buckets_in("id_aluno"))
     rows = materialize_in_small_scans(tally.on(rows.select(*ASSESSMENTS.names)))
     students = Selection(rows, buckets=tally["buckets"])
-    alerts, _ = concurrently(
-        draft.spark,
-        partial(raise_alerts, draft, draft.read_around("avaliacoes", students), rows, at),
-        partial(draft.merge, "avaliacoes", rows, ASSESSMENT_KEY, within=students),
-    )
+    with owners_in_place(draft.spark):
+        alerts, _ = concurrently(
+            draft.spark,
+            partial(raise_alerts, draft, draft.read_around("avaliacoes", students), rows, at),
+            partial(draft.merge, "avaliacoes", rows, ASSESSMENT_KEY, within=students),
+        )
     return alerts
 
 

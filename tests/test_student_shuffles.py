@@ -1,12 +1,14 @@
 """Large loads shuffle a student's rows together, once. All documents and grades are made up."""
 
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from gradeflow.operators.joins import MAX_BROADCAST_BYTES, per_owner
+from gradeflow.plans.load import load
 from gradeflow.plans.setup import create_tables
 from gradeflow.session import settings
 from gradeflow.sources.workspace import TASK_BYTES
@@ -97,3 +99,11 @@ def test_the_item_stream_keeps_students_together_in_dense_files(spark, store, tm
     assert_none_scatters(shuffles)
     assert [key for key in shuffles if key > {"id_aluno"}] == []
     assert all(".zstd." in name for name in store.read("avaliacoes").inputFiles())
+
+
+def test_a_repeated_load_keeps_students_together(store, inbox, shuffles):
+    inbox.deliver(graded("P1", 6), graded("P1", 7), graded(None, 1))
+    for _ in range(2):
+        load(store, replace(inbox.inputs, student=1))
+    assert grades(store) == [("P1", 7), ("P2", 5), (None, 1), (None, 1)]
+    assert_none_scatters(shuffles)
