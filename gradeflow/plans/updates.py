@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradeflow.operators.coercion import rejected_cells
-from gradeflow.operators.upsert import LINE_ORDER, last_writes
+from gradeflow.operators.joins import owners_in_place
+from gradeflow.operators.upsert import ITEM_ORDER, LINE_ORDER, last_writes
 from gradeflow.plans.load import quarantine_cells, quarantine_payloads, write_assessments
 from gradeflow.schemas import ASSESSMENT_KEY, SECTION_KEY
 from gradeflow.session import concurrently
 from gradeflow.sources import feed, sheets
-from gradeflow.sources.store import Draft, Store
-from gradeflow.sources.workspace import materialize
+from gradeflow.sources.buckets import Selection, buckets_in
+from gradeflow.sources.store import Store
+from gradeflow.sources.workspace import Tally, materialize
 
 
 def merge_overrides(store: Store, overrides: DataFrame) -> DataFrame:
@@ -25,9 +27,10 @@ def merge_overrides(store: Store, overrides: DataFrame) -> DataFrame:
 
 
 def merge_into(store: Store, name: str, key: Sequence[str], delivered: DataFrame) -> DataFrame:
-    """Merge delivered feed items into one table, reading them once, and return it as stored."""
+    """Merge delivered feed items into one table, and return it as stored."""
     draft = store.draft()
-    _merge(draft, name, key, delivered)
+    with owners_in_place(store.spark):
+        draft.merge(name, feed.last_items(delivered, key), key)
     return draft.publish().read(name)
 
 
@@ -36,12 +39,17 @@ def merge_items(store: Store, delivered: DataFrame) -> DataFrame:
 
     Returns the sections written, which name every student whose report may have changed.
     """
-    draft = store.draft()
-    sections, _ = concurrently(
-        store.spark,
-        partial(_merge, draft, "materias", SECTION_KEY, delivered),
-        partial(_merge, draft, "avaliacoes", ASSESSMENT_KEY, delivered),
-    )
+    draft, tally = store.draft(), Tally(buckets=buckets_in("id_aluno"))
+    with owners_in_place(store.spark):
+        # A section's last item is also the last of its assessment, so the feed is sorted only once.
+        items = materialize(tally.on(feed.last_items(delivered, ASSESSMENT_KEY).drop("fetched_at")))
+        students = Selection(items, buckets=tally["buckets"])
+        last_of_sections = last_writes(items, SECTION_KEY, ITEM_ORDER)
+        sections, _ = concurrently(
+            store.spark,
+            partial(draft.merge, "materias", last_of_sections, SECTION_KEY),
+            partial(draft.merge, "avaliacoes", items, ASSESSMENT_KEY, within=students),
+        )
     draft.publish()
     return sections
 
@@ -97,7 +105,3 @@ def screen_cells(
     cells = quarantine_cells(draft, lists, datetime.now(timezone.utc))
     draft.publish()
     return cells.drop("found_at")
-
-
-def _merge(draft: Draft, name: str, key: Sequence[str], delivered: DataFrame) -> DataFrame:
-    return draft.merge(name, feed.last_items(delivered, key), key)

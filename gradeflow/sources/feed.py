@@ -12,13 +12,14 @@ from pyspark.sql.streaming import DataStreamReader
 
 from gradeflow.functions.documents import document_items
 from gradeflow.operators.coercion import InputLayout, coerce
-from gradeflow.operators.upsert import ITEM_ORDER, last_writes
+from gradeflow.operators.upsert import ITEM_ORDER, last_writes, last_writes_per_owner
 from gradeflow.schemas import (
     DEFAULT_STUDENT,
     FEED_PAYLOADS,
     GRADE,
     ID,
     POSITION,
+    SECTION_KEY,
     TEXT,
     TIME,
     schema_of,
@@ -233,7 +234,9 @@ def typed_items(delivered: DataFrame) -> DataFrame:
 
 def last_items(delivered: DataFrame, key: Sequence[str]) -> DataFrame:
     """The typed items that a merge on ``key`` stores. Only their numbers are parsed."""
-    return typed_items(last_writes(delivered, list(map(ITEM_LAYOUT.input_name, key)), ITEM_ORDER))
+    # A load lists a section's items together, so most of those are dropped before any shuffle.
+    pick = last_writes if tuple(key) == SECTION_KEY else last_writes_per_owner
+    return typed_items(pick(delivered, list(map(ITEM_LAYOUT.input_name, key)), ITEM_ORDER))
 
 
 def distinct_items(delivered: DataFrame) -> DataFrame:

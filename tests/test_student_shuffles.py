@@ -8,15 +8,17 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from gradeflow.operators.joins import MAX_BROADCAST_BYTES, per_owner
+from gradeflow.plans import updates
 from gradeflow.plans.load import load
 from gradeflow.plans.setup import create_tables
+from gradeflow.schemas import FEED_ITEMS
 from gradeflow.session import settings
 from gradeflow.sources.workspace import TASK_BYTES
 from gradeflow.streaming.ingest import ingest_items
 from gradeflow.streaming.settlement import settle_deliveries
 from tests.conveyor import Conveyor
 from tests.inbox import delivery, graded, stream_deliveries
-from tests.support import fill_store, gradebook, item, values
+from tests.support import fill_store, frame, gradebook, item, values
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": -1, MAX_BROADCAST_BYTES: 1}
 
@@ -107,3 +109,13 @@ def test_a_repeated_load_keeps_students_together(store, inbox, shuffles):
         load(store, replace(inbox.inputs, student=1))
     assert grades(store) == [("P1", 7), ("P2", 5), (None, 1), (None, 1)]
     assert_none_scatters(shuffles)
+
+
+def test_sections_and_assessments_come_from_one_pass_over_the_feed(spark, store, tmp_path, written):
+    items = [item(1, "6", situacao="old"), item(2, "7", prova=None, situacao="new")]
+    frame(spark, FEED_ITEMS, items).write.parquet(str(tmp_path / "items"))
+    delivered = spark.read.parquet(str(tmp_path / "items"))
+    create_tables(store)
+    assert values(updates.merge_items(store, delivered), "situacao") == [("new",)]
+    assert grades(store) == [("P1", 6), (None, 7)]
+    assert sum(delivered.inputFiles()[0] in rows.inputFiles() for rows in written) == 1
