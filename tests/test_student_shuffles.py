@@ -11,6 +11,8 @@ from gradeflow.operators.joins import MAX_BROADCAST_BYTES, per_owner
 from gradeflow.plans import updates
 from gradeflow.plans.load import load
 from gradeflow.plans.setup import create_tables
+from gradeflow.queries.catalog import QUERIES
+from gradeflow.queries.sql import statement
 from gradeflow.schemas import FEED_ITEMS
 from gradeflow.session import settings
 from gradeflow.sources.workspace import TASK_BYTES
@@ -18,7 +20,7 @@ from gradeflow.streaming.ingest import ingest_items
 from gradeflow.streaming.settlement import settle_deliveries
 from tests.conveyor import Conveyor
 from tests.inbox import delivery, graded, stream_deliveries
-from tests.support import fill_store, frame, gradebook, item, values
+from tests.support import assert_same_table, fill_store, frame, gradebook, item, run_sql, values
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": -1, MAX_BROADCAST_BYTES: 1}
 
@@ -119,3 +121,9 @@ def test_sections_and_assessments_come_from_one_pass_over_the_feed(spark, store,
     assert values(updates.merge_items(store, delivered), "situacao") == [("new",)]
     assert grades(store) == [("P1", 6), (None, 7)]
     assert sum(delivered.inputFiles()[0] in rows.inputFiles() for rows in written) == 1
+
+
+def test_a_refresh_keeps_students_together_and_finds_all_changes(spark, awkward_dir, shuffles):
+    changes = QUERIES["report_refresh"](spark, awkward_dir).toArrow()
+    assert_same_table(changes, run_sql(statement("report_refresh"), awkward_dir))
+    assert_none_scatters(shuffles)
