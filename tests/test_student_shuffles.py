@@ -127,3 +127,10 @@ def test_a_refresh_keeps_students_together_and_finds_all_changes(spark, awkward_
     changes = QUERIES["report_refresh"](spark, awkward_dir).toArrow()
     assert_same_table(changes, run_sql(statement("report_refresh"), awkward_dir))
     assert_none_scatters(shuffles)
+
+
+def test_grades_are_compared_where_their_students_lie(spark, store, shuffles):
+    items = [item(1, "4"), item(2, "6", prova="P2"), item(3, None, prova="P3")]
+    raised = updates.merge_grades(store, frame(spark, FEED_ITEMS, items))
+    assert values(raised, "prova", "nota_nova") == [("P2", 6)]
+    assert_none_scatters(shuffles)
