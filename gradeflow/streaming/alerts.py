@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gradeflow.operators.changelog import net_changes, stored_grades
-from gradeflow.operators.joins import matching, sieve
+from gradeflow.operators.joins import matching, per_owner, sieve
 from gradeflow.operators.sequences import Groups, per_group
 from gradeflow.operators.upsert import ITEM_ORDER, fully_keyed, latest
 from gradeflow.schemas import ASSESSMENT_KEY, ID
@@ -90,7 +90,8 @@ def _revised(draft: Draft, readings: DataFrame, known: DataFrame) -> tuple[DataF
     earlier, logged = (before.read_around(n, students) for n in (LOAD_READINGS, ANNOUNCEMENTS))
     # What passes the sieve by chance is old if its key is in the batch, and else has no start.
     history, _ = sieve(earlier, late, ASSESSMENT_KEY)
-    steps = _walked(readings.unionByName(history), starts).dropna(subset="is_late")
+    steps = _walked(readings.unionByName(history), starts, [readings, earlier, starts])
+    steps = steps.dropna(subset="is_late")
     undone = matching(logged, late, ASSESSMENT_KEY).withColumn("delta", -F.col("delta"))
     redone = _announced(steps.where("is_late")).unionByName(undone.drop("version"))
     return steps, _announced(steps.where("NOT is_late")).unionByName(net_changes(redone))
@@ -109,15 +110,29 @@ def _starts(readings: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
-def _walked(readings: DataFrame, known: DataFrame) -> DataFrame:
+def _walked(
+    readings: DataFrame, known: DataFrame, sized_by: list[DataFrame] | None = None
+) -> DataFrame:
     """The steps that bring news or are their key's last, written down."""
-    steps = per_group(readings, ASSESSMENT_KEY, partial(_steps, known=known))
+    one_per_load = partial(latest, group=[*ASSESSMENT_KEY, "load_id"], order=["pos"])
+
+    def in_place(items: DataFrame, starts: DataFrame) -> DataFrame:
+        # Spark would deal both sides anew, by the whole key, if both came straight from a shuffle.
+        keys, starts = Groups(ASSESSMENT_KEY), starts.distinct().hint("shuffle_hash")
+        return _steps(one_per_load(keys.lookup(items, starts)), keys)
+
+    def by_key(items: DataFrame, starts: DataFrame) -> DataFrame:
+        def walk(part: DataFrame, keys: Groups) -> DataFrame:
+            return _steps(keys.lookup(one_per_load(part), starts), keys)
+
+        return per_group(items, ASSESSMENT_KEY, walk)
+
+    steps = per_owner("id_aluno", [readings, known], in_place, by_key, sized_by)
     return materialize(steps.where("is_news OR is_last"))
 
 
-def _steps(items: DataFrame, keys: Groups, known: DataFrame) -> DataFrame:
+def _steps(readings: DataFrame, keys: Groups) -> DataFrame:
     """Each load's reading of each key, and whether it brings news or is the last."""
-    readings = keys.lookup(latest(items, [*ASSESSMENT_KEY, "load_id"], ["pos"]), known)
     grade, last_load = F.col("nota_obtida"), F.col("last_load")
     is_old = (F.col("load_id") <= last_load).eqNullSafe(True)
     is_first = (F.col("position") == 1) | (F.col("previous_load_id") <= last_load)

@@ -16,6 +16,7 @@ from gradeflow.queries.sql import statement
 from gradeflow.schemas import FEED_ITEMS
 from gradeflow.session import settings
 from gradeflow.sources.workspace import TASK_BYTES
+from gradeflow.streaming import alerts
 from gradeflow.streaming.ingest import ingest_items
 from gradeflow.streaming.settlement import settle_deliveries
 from tests.conveyor import Conveyor
@@ -134,3 +135,14 @@ def test_grades_are_compared_where_their_students_lie(spark, store, shuffles):
     raised = updates.merge_grades(store, frame(spark, FEED_ITEMS, items))
     assert values(raised, "prova", "nota_nova") == [("P2", 6)]
     assert_none_scatters(shuffles)
+
+
+def test_the_alert_stream_keeps_students_together(spark, store, tmp_path, shuffles):
+    feed = Conveyor(spark, tmp_path, lambda rows, at: alerts.stream_grade_alerts(rows, store, at))
+    feed.send(item(1, "4"), item(2, "6"))
+    shuffles.clear()
+    with settings(spark, {"spark.sql.shuffle.partitions": 200}):
+        feed.send(item(3, "6"), item(4, "1"), item(4, "7", pos=1))
+    log = store.read(alerts.ANNOUNCEMENTS)
+    assert values(log, "load_id", "previous_grade", "nota_nova") == [(2, 4, 6), (4, 6, 7)]
+    assert_none_scatters(shuffles)
