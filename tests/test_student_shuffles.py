@@ -13,7 +13,7 @@ from gradeflow.plans.load import load
 from gradeflow.plans.setup import create_tables
 from gradeflow.queries.catalog import QUERIES
 from gradeflow.queries.sql import statement
-from gradeflow.schemas import FEED_ITEMS
+from gradeflow.schemas import ASSESSMENT_KEY, FEED_ITEMS
 from gradeflow.session import settings
 from gradeflow.sources.workspace import TASK_BYTES
 from gradeflow.streaming import alerts
@@ -146,3 +146,10 @@ def test_the_alert_stream_keeps_students_together(spark, store, tmp_path, shuffl
     log = store.read(alerts.ANNOUNCEMENTS)
     assert values(log, "load_id", "previous_grade", "nota_nova") == [(2, 4, 6), (4, 6, 7)]
     assert_none_scatters(shuffles)
+
+
+def test_a_merge_of_items_keeps_students_together(spark, store, shuffles):
+    items = [item(2, None), item(1, "9"), *[item(3, "1", prova=None)] * 2]
+    updates.merge_into(store, "avaliacoes", ASSESSMENT_KEY, frame(spark, FEED_ITEMS, items))
+    assert grades(store) == [("P1", None), ("P2", 5), (None, 1)]
+    assert_none_scatters(shuffles)
