@@ -26,7 +26,7 @@ from gradeflow.session import concurrently
 from gradeflow.sources import feed, sheets
 from gradeflow.sources.buckets import Selection
 from gradeflow.sources.store import Draft, Store
-from gradeflow.sources.workspace import materialize
+from gradeflow.sources.workspace import dense_files, materialize
 from gradeflow.streaming.deliveries import DELIVERY_KEY, Revoked, admit, with_delivery
 from gradeflow.streaming.edits import CorrectionsInForce, KeptReport, was_saved
 from gradeflow.streaming.precedence import STANDING_CORRECTIONS, merge_newer, take_back
@@ -57,8 +57,16 @@ def ingest_stream(
         reader = reader.option("maxFilesPerTrigger", max_files)
     payloads = inputs.payloads(store.spark, reader)
     corrections = CorrectionsInForce(STANDING_CORRECTIONS, inputs.overrides, inputs.student)
-    catch_up = _Sheets(inputs.weights, corrections).apply_edits
-    apply = partial(_apply_payloads, inputs=inputs)
+    both = _Sheets(inputs.weights, corrections)
+
+    def catch_up(draft: Draft) -> None:
+        with dense_files(draft.spark):
+            both.apply_edits(draft)
+
+    def apply(draft: Draft, batch: DataFrame) -> None:
+        with dense_files(draft.spark), dense_files(batch.sparkSession):
+            _apply_payloads(draft, batch, inputs)
+
     return publish_batches(payloads, store, checkpoint, apply, interval, catch_up)
 
 
