@@ -12,7 +12,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradeflow.operators.joins import lookup, per_owner
+from gradeflow.operators.joins import is_small, lookup, per_owner, sieve
 from gradeflow.schemas import ASSESSMENT_KEY, SECTION_KEY
 from gradeflow.sources.workspace import materialize_in_small_scans
 
@@ -46,14 +46,19 @@ def last_writes(incoming: DataFrame, key: Sequence[str], order: Sequence[str]) -
 
 
 def last_writes_per_owner(
-    incoming: DataFrame, key: Sequence[str], order: Sequence[str]
+    incoming: DataFrame, key: Sequence[str], order: Sequence[str], resent: bool = False
 ) -> DataFrame:
     """`last_writes` for rows from files, dealt out by the key's first column; see `per_owner`.
 
     This suits keys whose repeats lie far apart, so that a task could drop few before the shuffle.
+    If the same keys are ``resent`` in load after load, which the first column of ``order`` numbers,
+    a pass over the keys alone first finds the loads that still hold a last write.
     """
     pick = partial(latest, group=[*key, _own_place(key, order)], order=order)
-    return per_owner(key[0], [incoming], pick)
+    rows = incoming
+    if resent and not is_small(incoming):
+        rows = _without_superseded_loads(incoming, key, order[0])
+    return per_owner(key[0], [rows], pick, sized_by=[incoming])
 
 
 def upsert(
@@ -88,5 +93,20 @@ def standing_overrides(overrides: DataFrame) -> DataFrame:
     return latest(overrides.where(fully_keyed(ASSESSMENT_KEY)), ASSESSMENT_KEY, LINE_ORDER)
 
 
+def _without_superseded_loads(incoming: DataFrame, key: Sequence[str], load: str) -> DataFrame:
+    """Drop, unshuffled, most rows of the loads whose keys have all been written again later."""
+
+    def loads_in_force(keys: DataFrame) -> DataFrame:
+        newest = keys.groupBy(*key, _own_place(key, [load])).agg(F.max(load).alias(load))
+        return newest.select(key[0], load, keyed).distinct()
+
+    # A load's keyless rows always stay, and must not keep its other rows with them.
+    keyed = fully_keyed(key).alias("_keyed")
+    in_force = per_owner(key[0], [incoming.select(*key, load)], loads_in_force, sized_by=[incoming])
+    in_force = materialize_in_small_scans(in_force)
+    kept, _ = sieve(incoming.select("*", keyed), in_force, in_force.columns)
+    return kept.drop("_keyed")
+
+
 def _own_place(key: Sequence[str], order: Sequence[str]) -> Column:
     return F.when(~fully_keyed(key), F.struct(*order))

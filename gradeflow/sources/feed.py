@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -235,7 +236,7 @@ def typed_items(delivered: DataFrame) -> DataFrame:
 def last_items(delivered: DataFrame, key: Sequence[str]) -> DataFrame:
     """The typed items that a merge on ``key`` stores. Only their numbers are parsed."""
     # A load lists a section's items together, so most of those are dropped before any shuffle.
-    pick = last_writes if tuple(key) == SECTION_KEY else last_writes_per_owner
+    pick = last_writes if tuple(key) == SECTION_KEY else partial(last_writes_per_owner, resent=True)
     return typed_items(pick(delivered, list(map(ITEM_LAYOUT.input_name, key)), ITEM_ORDER))
 
 
