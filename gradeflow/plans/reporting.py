@@ -1,12 +1,13 @@
 """Keeping the performance report in the store, and exporting the grade sheet."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradeflow.operators.joins import with_keys_of
+from gradeflow.operators.joins import is_small, owners_in_place, per_owner, sieve
 from gradeflow.operators.reports import (
     detail_report,
     display_headers,
@@ -18,9 +19,10 @@ from gradeflow.operators.scoring import Gradebook
 from gradeflow.plans.clustering import scoring_gradebook
 from gradeflow.schemas import SCORE, STUDENT_KEY
 from gradeflow.scheme import DEFAULT_SCHEME, GradingScheme
+from gradeflow.sources.buckets import Selection
 from gradeflow.sources.exports import Export
 from gradeflow.sources.store import Store
-from gradeflow.sources.workspace import materialize
+from gradeflow.sources.workspace import dense_files, materialize
 
 REPORT = "performance_report"
 
@@ -40,11 +42,18 @@ def refresh_report(
     Returns the changes: each distinct report row whose number of copies moved, with that
     ``delta``. Only the buckets of the students who have such a row are written.
     """
-    draft = store.draft()
-    before = with_keys_of(draft.read(REPORT), students, STUDENT_KEY)
-    after = materialize(performance_report(Gradebook.read(draft, scheme).of_students(students)))
-    changes = materialize(row_changes(before, after))
-    draft.merge(REPORT, with_keys_of(after, changes, STUDENT_KEY), STUDENT_KEY, replacing=changes)
+    draft, chosen = store.draft(), Selection(students)
+    before, book = draft.read(REPORT), Gradebook.read(draft, scheme)
+
+    def score(sections: DataFrame, assessments: DataFrame) -> DataFrame:
+        return performance_report(replace(book, sections=sections, assessments=assessments))
+
+    with owners_in_place(store.spark), dense_files(store.spark):
+        after = materialize(_for_students(chosen, [book.sections, book.assessments], score))
+        changes = materialize(_for_students(chosen, [before, after], row_changes))
+        changed = Selection(changes)
+        rows = _for_students(changed, [after], lambda theirs: theirs)
+        draft.merge(REPORT, rows, STUDENT_KEY, replacing=changed.values, within=changed)
     draft.publish()
     return changes
 
@@ -92,3 +101,23 @@ def control_totals(export: Export, scheme: GradingScheme = DEFAULT_SCHEME) -> Da
             F.coalesce(F.sum(F.length("disciplina")), F.lit(0)).alias("name_chars"),
         )
     )
+
+
+def _for_students(
+    students: Selection, tables: Sequence[DataFrame], job: Callable[..., DataFrame]
+) -> DataFrame:
+    """Run ``job`` `per_owner` on the rows of ``students``. Few others pass the `sieve`."""
+    column = students.column
+
+    def narrowed(_: DataFrame, *parts: DataFrame) -> DataFrame:
+        return job(*map(students.narrow, parts))
+
+    def in_place(listed: DataFrame, *parts: DataFrame) -> DataFrame:
+        # Spark would move a semi join to before the shuffle by student.
+        listed = listed.hint("shuffle_hash")
+        return job(*(rows.join(listed, column).select(*rows.columns) for rows in parts))
+
+    if all(map(is_small, tables)):
+        return narrowed(students.values, *tables)
+    nearby = (sieve(rows, students.values, [column])[0] for rows in tables)
+    return per_owner(column, [students.values, *nearby], in_place, narrowed, sized_by=tables)
