@@ -36,14 +36,21 @@ def grade_changes(before: DataFrame, written: DataFrame, at: datetime) -> DataFr
     )
 
 
-def with_alert_ids(alerts: DataFrame, highest: int) -> DataFrame:
+def with_alert_ids(alerts: DataFrame, highest: int, sized_by: DataFrame | None = None) -> DataFrame:
     """Give new alerts unique ids above ``highest``.
 
     Ids have gaps, but need no global counter and come out the same when a task is retried.
+    The number of tasks that sort the alerts follows their number, or that of the assessments in
+    ``sized_by`` if those are cheaper to read.
     """
-    series = F.pmod(F.xxhash64(*ASSESSMENT_KEY), F.lit(_ID_SERIES))
-    turn = F.row_number().over(Window.partitionBy(series).orderBy(*alerts.columns)).cast("long")
-    placed = alerts.withColumn("_offset", (turn - 1) * _ID_SERIES + series + 1)
+    series = F.pmod(F.xxhash64(*ASSESSMENT_KEY), F.lit(_ID_SERIES)).alias("_series")
+    turn = F.row_number().over(Window.partitionBy("_series").orderBy(*alerts.columns)).cast("long")
+    placed = per_owner(
+        "_series",
+        [alerts.select("*", series)],
+        lambda rows: rows.withColumn("_offset", (turn - 1) * _ID_SERIES + F.col("_series") + 1),
+        sized_by=None if sized_by is None else [sized_by.select("*", series)],
+    )
     return placed.select((highest + F.col("_offset")).alias("id_alerta"), *alerts.columns)
 
 

@@ -215,7 +215,7 @@ def raise_alerts(draft: Draft, before: DataFrame, written: DataFrame, at: dateti
     if highest is None:
         highest = max(draft.read("historico_alertas").agg(F.max("id_alerta")).first()[0] or 0, 0)
     tally = Tally(highest=F.max("id_alerta"))
-    alerts = with_alert_ids(grade_changes(before, written, at), highest)
+    alerts = with_alert_ids(grade_changes(before, written, at), highest, sized_by=written)
     alerts = draft.append("historico_alertas", tally.on(alerts))
     draft.marks[_LAST_ALERT_ID] = tally["highest"] or highest
     return alerts
