@@ -28,7 +28,12 @@ from gradeflow.sources import feed, sheets
 from gradeflow.sources.buckets import Selection, buckets_in
 from gradeflow.sources.files import Location
 from gradeflow.sources.store import Draft, Snapshot, Store
-from gradeflow.sources.workspace import Tally, materialize_in_small_scans, short_lived_steps
+from gradeflow.sources.workspace import (
+    Tally,
+    dense_files,
+    materialize_in_small_scans,
+    short_lived_steps,
+)
 
 log = logging.getLogger(__name__)
 
@@ -136,7 +141,8 @@ def load(
         partial(optional_weights, store.spark, inputs.weights),
         partial(optional_overrides, store.spark, inputs.overrides, inputs.student),
     )
-    apply_inputs(draft, payloads, weight_lines, override_lines, at=at)
+    with dense_files(store.spark):
+        apply_inputs(draft, payloads, weight_lines, override_lines, at=at)
     return draft.publish()
 
 
